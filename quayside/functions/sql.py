@@ -1,0 +1,50 @@
+"""Building blocks for Spark SQL expression text."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quote(name: str) -> str:
+    """Write any name as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Write names as a comma-separated list of identifiers."""
+    return ", ".join(map(quote, names))
+
+
+def column_definitions(columns: Mapping[str, str]) -> str:
+    """Write a mapping of names to types as a schema string."""
+    return ", ".join(f"{quote(name)} {kind}" for name, kind in columns.items())
+
+
+def literal(value: str | int | date | datetime) -> str:
+    """Write a constant. A time is wall-clock time, so the session's zone never shifts it."""
+    if isinstance(value, datetime):
+        if value.tzinfo is not None:
+            raise ValueError(f"Expected a time without a zone, got {value!r}.")
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        # The dollar sign is escaped because Spark would expand ${...} as a variable.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
+    return str(value)
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of strings, handed to Spark as one value however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def fully_matches(text: str, pattern: str) -> str:
+    """Whether the whole text matches a pattern; unlike with ``$``, a final line break counts."""
+    return f"{text} RLIKE r'\\A(?:{pattern})\\z'"

@@ -1,0 +1,62 @@
+"""Upkeep of stamped targets: taking back what failed runs added, and exporting in order."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quayside.operators.aggregates import summarize
+from quayside.operators.joins import Lookup, lookup, row_hash
+from quayside.operators.materialize import pin
+from quayside.schemas import DESTINATION
+from quayside.session import shuffle_partitions
+from quayside.sources.tables import Table
+
+# Spark numbers its files with five digits, so beyond this many their names no longer sort.
+MAX_SORTED_FILES = 100_000
+
+
+def roll_back(target: Table, quarantine: Table, failed_runs: DataFrame) -> DataFrame:
+    """Move to the quarantine the rows that failed runs both added and wrote last, and report by destination.
+
+    A row that such a run only updated stays, since its old values are lost; it counts as suspect.
+    Running this again, also after a stop, moves nothing twice.
+    """
+    failed = Lookup(failed_runs.selectExpr("task_key", "true AS failed"), ["task_key"])
+
+    def judged(rows: DataFrame) -> DataFrame:
+        added = failed.join(rows, on=["insert_task_key"]).withColumnRenamed("failed", "insert_failed")
+        verdict = "CASE WHEN failed AND insert_failed THEN 'removed' WHEN failed THEN 'suspect' ELSE 'sound' END"
+        return failed.join(added, on=["etl_task_key"]).selectExpr("*", f"{verdict} AS verdict").drop("failed", "insert_failed")
+
+    removed = pin(judged(target.read()).where("verdict = 'removed'"))
+    quarantine.append(removed.select(*quarantine.columns()).exceptAll(quarantine.read()))
+    target.rewrite(lambda rows: judged(rows).where("verdict <> 'removed'"), touching=removed)
+    return summarize(
+        judged(target.read()).unionByName(removed),
+        DESTINATION,
+        n_before="count(*)",
+        n_removed="count_if(verdict = 'removed')",
+        n_after="count_if(verdict <> 'removed')",
+        n_suspect="count_if(verdict = 'suspect')",
+    )
+
+
+def export_sorted(rows: DataFrame, order: Sequence[str | Column], folder: str) -> None:
+    """Write Parquet files to a new folder so that, read in name order, they give the rows in ``order``."""
+    if shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES:
+        raise ValueError(f"A sorted export needs spark.sql.shuffle.partitions of at most {MAX_SORTED_FILES}.")
+    # A last, scattering sort key lets a long stretch of equal rows be split between tasks.
+    ordered = rows.withColumn("_scatter", F.expr(row_hash(rows))).orderBy(*order, "_scatter").drop("_scatter")
+    ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
+
+
+def read_sorted(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read a sorted export back with each row's ``position`` in it, from 1."""
+    rows = spark.read.schema(schema).parquet(folder).selectExpr("*", "_metadata.file_name", "_metadata.row_index")
+    sizes = summarize(rows, ["file_name"], n_rows="count(*)")
+    starts = sizes.selectExpr("file_name", "sum(n_rows) OVER (ORDER BY file_name) - n_rows AS n_before")
+    return lookup(rows, starts, ["file_name"]).selectExpr("n_before + row_index + 1 AS position", *schema.names)

@@ -1,0 +1,30 @@
+"""Running a load statement that a user keeps in a file."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+from quayside.audit.requests import NO_ERROR, SUCCESS
+from quayside.sources.files import read_text
+
+
+class StepStatus(NamedTuple):
+    """What a scheduler is told of a step."""
+
+    status: str
+    error_message: str
+
+
+def run_sql_step(spark: SparkSession, statement_file: str, parameters: Mapping[str, Any] | None = None) -> StepStatus:
+    """Run the Spark SQL statement in a file to its end, dropping any result rows. Errors are raised.
+
+    ``:name`` in the statement is bound to the parameter as a value, never pasted in as text. A table
+    can be a parameter too, written ``IDENTIFIER(:name)``.
+    """
+    result = spark.sql(read_text(statement_file), args=dict(parameters or {}))
+    if result.columns:
+        result.write.format("noop").mode("append").save()
+    return StepStatus(SUCCESS, NO_ERROR)

@@ -1,0 +1,117 @@
+"""Loading a stream of changes into stored targets."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from quayside.audit.ledger import Ledger
+from quayside.audit.requests import BY_DATE, make_requests
+from quayside.audit.runs import IS_SUCCESS
+from quayside.functions.sql import listed, literal
+from quayside.functions.times import time_or_now
+from quayside.operators.aggregates import latest_per_key, summarize
+from quayside.operators.joins import lookup
+from quayside.operators.materialize import pin, pin_and_measure
+from quayside.operators.merge import merge_latest
+from quayside.plans.audited import DEFAULT_PARTITIONS
+from quayside.schemas import DESTINATION, PERSON, ROUTE, SOURCE, STAMPS
+from quayside.sources.tables import Table, Warehouse
+from quayside.streaming.options import StreamOptions
+
+
+class AuditedAppend:
+    """A ``foreachBatch`` sink that appends each batch to a stamped table under a ledger run of its own.
+
+    The run is labelled with the stream's id and the batch's number, and owns one partition of the
+    target. A replayed batch finds its run again and, unless that was closed, refills that partition.
+    """
+
+    def __init__(
+        self,
+        ledger: Ledger,
+        warehouse: Warehouse,
+        source: Sequence[str],
+        destination: Sequence[str],
+        columns: Mapping[str, str],
+        *,
+        user: str = "loader",
+    ):
+        database, schema, name = destination
+        self.ledger = ledger
+        self.target = warehouse.namespace(f"{database}__{schema}").table(name)
+        self.target.create({**columns, **STAMPS}, partition_by="etl_task_key")
+        self._route = dict(zip(ROUTE, map(literal, (*source, *destination)), strict=True))
+        self._task_name, self._user = f"stream {name}", user
+
+    def start(self, changes: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Start loading a stream."""
+        return options.start(changes.sparkSession, changes.writeStream.foreachBatch(self))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = literal(f"{stream_id}/{batch_id}")
+        run, found = pin_and_measure(
+            self.ledger.runs().where(f"pipeline_run_id = {label}"), opened="count(*)", closed=f"count_if({IS_SUCCESS})"
+        )
+        if found["closed"]:
+            return
+        if not found["opened"]:
+            run = self.ledger.open_runs(self._request(label), self._stamp_counts())
+        task_key = run.first().task_key
+        with self.ledger.logging_failures(run):
+            stamp = [f"{task_key}L", literal(time_or_now(None)), literal(self._user)]
+            stamped = batch.selectExpr("*", *(f"{value} AS {name}" for name, value in zip(STAMPS, 2 * stamp, strict=True)))
+            self.target.replace(stamped, [task_key])
+            self.ledger.close_runs(run, self._stamp_counts())
+
+    def rows_with_runs(self) -> DataFrame:
+        """The loaded rows, each with its run's success flag and recorded row count."""
+        outcomes = self.ledger.runs().selectExpr(
+            "task_key AS etl_task_key",
+            "successful_processing_ind AS run_succeeded",
+            "extract_row_count AS run_extract_row_count",
+        )
+        return lookup(self.target.read(), outcomes, ["etl_task_key"])
+
+    def _request(self, label: str) -> DataFrame:
+        return make_requests(
+            self.ledger.spark.sql("SELECT 1 AS id"),
+            "id",
+            pipeline_run_id=label,
+            task_name=literal(self._task_name),
+            cdc_type=str(BY_DATE),
+            source_type="'Stream'",
+            **self._route,
+        )
+
+    def _stamp_counts(self) -> DataFrame:
+        counts = summarize(self.target.read(), ["etl_task_key"], n_rows="count(*)")
+        return counts.selectExpr(*(f"{self._route[name]} AS {name}" for name in DESTINATION), "*")
+
+
+def stream_upsert_target(
+    changes: DataFrame,
+    target: Table,
+    options: StreamOptions,
+    *,
+    keys: Sequence[str] = ("user_id",),
+    columns: Sequence[str] = tuple(PERSON),
+    n_partitions: int = DEFAULT_PARTITIONS,
+) -> StreamingQuery:
+    """Keep each source row's latest state in ``target``; a deleted row stays, flagged.
+
+    The table itself is the state. Only a higher version replaces a row, so repeats, replays and
+    changes out of order do no harm.
+    """
+    order, keys = ["change_version", "change_id"], [*keys, *SOURCE]
+    states = changes.selectExpr(*SOURCE, *columns, *order, "operation = 'D' AS is_deleted")
+    target.create(dict(states.dtypes), partition_by=f"pmod(xxhash64({listed(SOURCE)}), {n_partitions})")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = pin(latest_per_key(batch, keys, order))
+        target.rewrite(lambda stored: merge_latest(stored, latest, keys, order), touching=latest)
+
+    return options.start(changes.sparkSession, states.writeStream.foreachBatch(merge))
