@@ -21,7 +21,7 @@ QUARTER_NAMES = "First Second Third Fourth".split()
 
 def _named(number: str, names: list[str]) -> str:
     choices = ", ".join(f"'{name}'" for name in names)
-    return f"element_at(array({choices}), {number})"
+    return f"elt({number}, {choices})"
 
 
 def _occurrence_in(period: str) -> str:

@@ -17,8 +17,6 @@ def summarize(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: str) -> DataFrame:
     """Each key's row with the greatest ``order`` columns, plus any aggregates over all its rows."""
-    others = [name for name in rows.columns if name not in keys]
-    newest = f"max_by(struct({listed(others)}), struct({listed(order)}))"
-    latest = summarize(rows, keys, _latest=newest, **measures)
-    columns = [quote(name) if name in keys else f"_latest.{quote(name)}" for name in rows.columns]
-    return latest.selectExpr(*columns, *measures)
+    newest = f"max_by(struct(* EXCEPT ({listed(keys)})), struct({listed(order)}))"
+    latest = summarize(rows, keys, _latest=newest, **measures).selectExpr("*", "_latest.*")
+    return latest.select(*map(quote, rows.columns), *measures)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
@@ -63,10 +63,10 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(renamed, F.expr(condition), how).drop(*aliases)
 
 
-def row_hash(rows: DataFrame) -> str:
+def row_hash(rows: DataFrame) -> Column:
     """A number that scatters rows, copies included, and is the same when a task is run again."""
     flat = [quote(field.name) for field in rows.schema if not isinstance(field.dataType, _NESTED)]
-    return f"xxhash64({', '.join([*flat, 'spark_partition_id()'])})"
+    return F.xxhash64(*flat, F.spark_partition_id())
 
 
 def _salt(
@@ -83,13 +83,13 @@ def _salt(
     share = sampled["total"] // (4 * shuffle_partitions(rows.sparkSession)) + 1
     hot = F.broadcast(counts.where(f"count > {share}").selectExpr(*names, f"ceil(count / {share}) AS _ways"))
 
-    def with_ways(side: DataFrame, side_keys: Sequence[str], added: str) -> DataFrame:
+    def with_ways(side: DataFrame, side_keys: Sequence[str], added: Column) -> DataFrame:
         marked = side.join(hot, F.expr(_pairwise(side_keys, "<=>", names)), "left")
-        return marked.selectExpr("*", added).drop(*names, "_ways")
+        return marked.select("*", added).drop(*names, "_ways")
 
     return (
-        with_ways(rows, keys, f"pmod({row_hash(rows)}, coalesce(_ways, 1)) AS _salt"),
-        with_ways(table, table_keys, "explode(sequence(0L, coalesce(_ways, 1) - 1)) AS _copy"),
+        with_ways(rows, keys, F.pmod(row_hash(rows), F.expr("coalesce(_ways, 1)")).alias("_salt")),
+        with_ways(table, table_keys, F.expr("explode(sequence(0L, coalesce(_ways, 1) - 1)) AS _copy")),
     )
 
 

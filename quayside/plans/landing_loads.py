@@ -9,8 +9,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.audit.ledger import Ledger
@@ -33,6 +34,8 @@ from quayside.sources.tables import Warehouse
 LANDED_AT, TASK_KEY = "__landed_at", "__etl_task_key"
 _STAMPS = {LANDED_AT: "timestamp_ntz", TASK_KEY: "bigint"}
 
+_IS_LOADABLE = "reason IS NULL AND record_key IS NOT NULL"
+_IS_BAD_FILE = "reason IS NOT NULL AND record_key IS NULL"
 _SOURCE_OF_ENTITY = ("'landing' AS source_db", "'files' AS source_schema", "entity AS source_tbl")
 
 
@@ -56,20 +59,19 @@ class Delivery:
             "md5(entity) AS part",
         )
         folder = work_folder(files.sparkSession, "delivery")
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        written = Observation()
+        filled = F.expr(f"array_join(collect_set(IF({_IS_LOADABLE}, entity, NULL)), '/') AS entities")
+        rows.hint("rebalance", "part").observe(written, filled).write.partitionBy("part").parquet(folder)
+        self.filled_entities = set(written.get["entities"].split("/"))
         self.rows = files.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    def fields(self) -> DataFrame:
-        """The discovered ``(entity, field)`` pairs, those of overlong records included."""
-        return self.rows.selectExpr("entity", "explode_outer(map_keys(fields)) AS field").distinct()
-
     def bad_files(self) -> DataFrame:
         """A row per file that has no usable document."""
-        return self.rows.where("reason IS NOT NULL AND record_key IS NULL")
+        return self.rows.where(_IS_BAD_FILE)
 
     def records(self, entity: str | None = None) -> DataFrame:
         """The records that can be loaded, of all entities or of one."""
-        loadable = self.rows.where("reason IS NULL AND record_key IS NOT NULL")
+        loadable = self.rows.where(_IS_LOADABLE)
         if entity is None:
             return loadable
         return loadable.where(f"part = '{hashlib.md5(entity.encode(), usedforsecurity=False).hexdigest()}'")
@@ -88,40 +90,32 @@ class LandingLoader:
 
     def stage(self, files: DataFrame) -> None:
         """Refill every stage table with one row per record of the files."""
-        delivery, _ = self._receive(files)
+        (delivery,) = self._receive(files)
         self.tables.for_each(lambda entity: self.tables.ensure("stage", entity).replace(self._rows(delivery, entity)))
 
     def append(self, files: DataFrame) -> None:
         """Add one row per record to the targets. Earlier rows read null in columns that are new."""
-        delivery, filled = self._receive(files)
+        (delivery,) = self._receive(files)
 
         def load(entity: str) -> None:
             target = self.tables.ensure("target", entity, **_STAMPS)
-            if entity in filled:
+            if entity in delivery.filled_entities:
                 target.append(self._rows(delivery, entity))
 
         self.tables.for_each(load)
 
-    def merge(self, files: DataFrame, task_keys: Mapping[str, int] | None = None) -> Delivery:
-        """Refill the stages and merge them into the targets, which keep each record's latest version.
+    def merge(self, *deliveries: DataFrame) -> None:
+        """Stage and merge sets of files in turn, so that the targets hold each record's latest version.
 
-        Latest goes by landing time and then by file name, so deliveries may be split, repeated or
-        loaded out of order. ``task_keys`` gives the run to stamp each entity's rows with.
+        Columns are settled over all the sets first. Latest goes by landing time and then by file
+        name, so deliveries may be split, repeated or loaded out of order.
         """
-        delivery, filled = self._receive(files)
-
-        def load(entity: str) -> None:
-            stage, target = (self.tables.ensure(layer, entity, **_STAMPS) for layer in ("stage", "target"))
-            stage.replace(self._rows(delivery, entity, (task_keys or {}).get(entity)))
-            if entity in filled:
-                target.rewrite(lambda rows: merge_latest(rows, stage.read(), ["ID"], [LANDED_AT, "source_file", TASK_KEY]))
-
-        self.tables.for_each(load)
-        return delivery
+        for delivery in self._receive(*deliveries):
+            self._merge(delivery, {})
 
-    def merge_folder(self, root: str) -> None:
-        """Merge all files under a landing folder into the targets."""
-        self.merge(scan_landing(self.spark, root))
+    def merge_folders(self, *roots: str) -> None:
+        """Merge the files under each landing folder as one delivery."""
+        self.merge(*concurrently(self.spark, *(partial(scan_landing, self.spark, root) for root in roots)))
 
     def merge_new(self, files: DataFrame, ledger: Ledger, at: datetime | None = None) -> DataFrame:
         """Merge the files landed since each entity's checkpoint, under one audited run per entity.
@@ -138,7 +132,8 @@ class LandingLoader:
         keys = runs.selectExpr("source_tbl AS entity", "task_key", "task_name")
         with ledger.logging_failures(runs, at):
             fresh = incremental_extract(landed, runs, BY_LANDING_TIME).select(*files.columns)
-            delivery = self.merge(fresh, dict(keys.drop("task_name").collect()))
+            (delivery,) = self._receive(fresh)
+            self._merge(delivery, dict(keys.drop("task_name").collect()))
             ledger.log_failures(
                 delivery.bad_files()
                 .join(F.broadcast(keys), "entity")
@@ -152,22 +147,31 @@ class LandingLoader:
                 )
             )
             ledger.close_runs(runs, self._stamp_counts(), at)
-        taken = delivery.rows.selectExpr("entity", "source_file", "reason IS NOT NULL AND record_key IS NULL AS is_bad")
+        taken = delivery.rows.selectExpr("entity", "source_file", f"{_IS_BAD_FILE} AS is_bad")
         counts = summarize(taken.distinct(), ["entity"], n_files="count(*)", n_bad_files="count_if(is_bad)")
         return keys.join(counts, "entity", "left").select("task_key", "n_files", "n_bad_files").fillna(0)
 
-    def _receive(self, files: DataFrame) -> tuple[Delivery, set[str]]:
-        """Parse the files, register their fields and set their rejects aside; also name the entities with records."""
-        delivery = Delivery(files)
+    def _receive(self, *sets_of_files: DataFrame) -> list[Delivery]:
+        """Parse the files, register their fields and set their rejects aside."""
+        deliveries = concurrently(self.spark, *(partial(Delivery, files) for files in sets_of_files))
+        rows = reduce(DataFrame.union, (delivery.rows for delivery in deliveries))
         if self._strict:
-            require_good(delivery.bad_files())
-        filled, *_ = concurrently(
+            require_good(rows.where(_IS_BAD_FILE))
+        concurrently(
             self.spark,
-            lambda: delivery.records().selectExpr("collect_set(entity)").first()[0],
-            lambda: self.tables.register(delivery.fields()),
-            lambda: self.quarantine.add(delivery.rows.where("reason IS NOT NULL")),
+            lambda: self.tables.register(rows.selectExpr("entity", "explode_outer(map_keys(fields)) AS field").distinct()),
+            lambda: self.quarantine.add(rows.where("reason IS NOT NULL")),
         )
-        return delivery, set(filled)
+        return deliveries
+
+    def _merge(self, delivery: Delivery, task_keys: Mapping[str, int]) -> None:
+        def load(entity: str) -> None:
+            stage, target = (self.tables.ensure(layer, entity, **_STAMPS) for layer in ("stage", "target"))
+            stage.replace(self._rows(delivery, entity, task_keys.get(entity)))
+            if entity in delivery.filled_entities:
+                target.rewrite(lambda rows: merge_latest(rows, stage.read(), ["ID"], [LANDED_AT, "source_file", TASK_KEY]))
+
+        self.tables.for_each(load)
 
     def _rows(self, delivery: Delivery, entity: str, task_key: int | None = None) -> DataFrame:
         stamps = {LANDED_AT: "landed_at", TASK_KEY: f"bigint({'NULL' if task_key is None else task_key})"}

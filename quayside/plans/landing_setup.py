@@ -34,7 +34,8 @@ class Quarantine:
 
     def add(self, rejects: DataFrame) -> None:
         """Store the rejects that are not there yet."""
-        self.table.append(join_matching_nulls(rejects, self.table.read(), ["source_file", "record_key"], "left_anti"))
+        key = ["source_file", "landed_at", "record_key"]
+        self.table.append(join_matching_nulls(rejects.select(*_QUARANTINE).distinct(), self.table.read(), key, "left_anti"))
 
 
 def validate_folder(spark: SparkSession, root: str, quarantine: Quarantine, *, skip_bad_files: bool = False) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.aggregates import summarize
@@ -50,7 +49,7 @@ def export_sorted(rows: DataFrame, order: Sequence[str | Column], folder: str) -
     if shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES:
         raise ValueError(f"A sorted export needs spark.sql.shuffle.partitions of at most {MAX_SORTED_FILES}.")
     # A last, scattering sort key lets a long stretch of equal rows be split between tasks.
-    ordered = rows.withColumn("_scatter", F.expr(row_hash(rows))).orderBy(*order, "_scatter").drop("_scatter")
+    ordered = rows.withColumn("_scatter", row_hash(rows)).orderBy(*order, "_scatter").drop("_scatter")
     ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
 
 
