@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.landing import history, invoices, nested, profiles, records, renames
-from quayside.sources.datasets import read_dataset
+from quayside.sources.datasets import read_dataset, read_landed_files
 from quayside.sources.tables import Warehouse
 
 
@@ -63,10 +63,9 @@ def typed_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the landed invoices as a typed fact table, beside a report of unconverted values."""
     namespace = Warehouse.scratch(spark).namespace("dw__core")
     facts = namespace.table("invoices")
-    invoices.load_invoices(read_dataset(spark, sf_dir, "landed_files"), facts, namespace.table("unconverted_values"))
+    invoices.load_invoices(read_landed_files(spark, sf_dir), facts, namespace.table("unconverted_values"))
     return facts.read()
 
 
 def _records(spark: SparkSession, folder: str, *, names_only: bool = False) -> DataFrame:
-    files = read_dataset(spark, folder, "landed_files")
-    return records.unwrap_records(records.parse_documents(files, names_only=names_only))
+    return records.unwrap_records(records.parse_documents(read_landed_files(spark, folder), names_only=names_only))

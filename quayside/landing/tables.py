@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 from typing import Any
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.sql import column_definitions, literal, quote, text_array
 from quayside.landing.ddl import DEFAULT_LAYERS, Layers
 from quayside.landing.schema import COLUMN_LIST, COLUMN_TYPE, Layout, collect_layouts, order_columns
+from quayside.operators.aggregates import summarize
 from quayside.operators.materialize import pin
 from quayside.session import concurrently
 from quayside.sources.datasets import local_rows
@@ -98,12 +99,10 @@ class EntityTables:
         columns = dict.fromkeys(("entity", "source_file", "record_key", "column_name", "value"), "string")
         return self._stack(columns, self.for_each(of_entity)).where("value IS NOT NULL")
 
-    def row_counts(self, layer: str, by: Iterable[str] = ()) -> DataFrame:
-        """``n_rows`` per entity, and per value of any ``bigint`` columns that all its tables share."""
-        by = list(by)
-        labelled = self.for_each(lambda entity: self.table(layer, entity).read().selectExpr(literal(entity), *by))
-        rows = self._stack({"entity": "string", **dict.fromkeys(by, "bigint")}, labelled)
-        return rows.groupBy("entity", *by).agg(F.expr("count(*) AS n_rows"))
+    def shared_columns(self, layer: str, columns: Mapping[str, str]) -> DataFrame:
+        """All rows of a layer with their ``entity``, cut down to columns that every table has."""
+        parts = self.for_each(lambda entity: self.table(layer, entity).read().selectExpr(literal(entity), *columns))
+        return self._stack({"entity": "string", **columns}, parts)
 
     def describe(self) -> DataFrame:
         """Every column of every table as the catalog describes it, with the table's row count."""
@@ -121,7 +120,8 @@ class EntityTables:
             [row for rows in self.for_each(of_entity) for row in rows],
             "layer string, entity string, table_name string, ordinal int, column_name string, data_type string",
         )
-        counts = reduce(DataFrame.union, (self.row_counts(layer).withColumn("layer", F.lit(layer)) for layer in LAYERS))
+        rows = reduce(DataFrame.union, (self.shared_columns(layer, {}).withColumn("layer", F.lit(layer)) for layer in LAYERS))
+        counts = summarize(rows, ["layer", "entity"], n_rows="count(*)")
         return columns.join(counts, ["layer", "entity"], "left").fillna({"n_rows": 0})
 
     def _stack(self, columns: dict[str, str], parts: list[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from quayside.operators.aggregates import latest_per_key, summarize
 from quayside.operators.joins import Lookup, lookup
 from quayside.operators.materialize import pin
 from quayside.operators.ordered import with_previous
-from quayside.schemas import DESTINATION, PERSON, ROUTE, SOURCE
+from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, ROUTE, SOURCE
 from quayside.session import concurrently
 
 
@@ -102,12 +102,11 @@ def source_target_reconciliation(runs: DataFrame, changes: DataFrame, target_row
     """
     routes = runs.select(*ROUTE).distinct()
     fed = pin(lookup(routes, changes.select(*SOURCE).distinct(), SOURCE, "left_semi"))
-    order = ["change_version", "change_id"]
     values = changes.where("user_id IS NOT NULL").selectExpr(
-        "user_id", *SOURCE, *order, "struct(user_name, email, operation = 'D' AS is_deleted) AS content"
+        "user_id", *SOURCE, *CHANGE_ORDER, "struct(user_name, email, operation = 'D' AS is_deleted) AS content"
     )
-    expected = lookup(latest_per_key(values, ["user_id", *SOURCE], order), fed, SOURCE, "inner").selectExpr(
-        *DESTINATION, "user_id", f"struct({', '.join(order)}, content) AS change"
+    expected = lookup(latest_per_key(values, ["user_id", *SOURCE], CHANGE_ORDER), fed, SOURCE, "inner").selectExpr(
+        *DESTINATION, "user_id", f"struct({', '.join(CHANGE_ORDER)}, content) AS change"
     )
     judged = lookup(target_rows.where("user_id IS NOT NULL"), fed.select(*DESTINATION).distinct(), DESTINATION, "left_semi")
     stored = judged.selectExpr(*DESTINATION, "user_id", "struct(user_name, email, is_deleted <=> true AS is_deleted) AS stored")

@@ -25,15 +25,17 @@ class Lookup:
     The table is pinned and measured once. If it is within Spark's broadcast threshold it is
     broadcast, and the rows joined to it never move. Otherwise the join shuffles, with the
     commonest keys of the rows salted over as many tasks as their share calls for.
+    Any further ``measures`` of its other columns are taken in the same pass, and kept in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False):
+    def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False, **measures: str):
         self._keys = list(keys)
         self._aliases = [f"_key_{index}" for index in range(len(self._keys))]
         self._equals = "<=>" if nulls_match else "="
         renamed = table.withColumnsRenamed(dict(zip(self._keys, self._aliases)))
-        self._table, size = pin_and_measure(renamed, n_bytes=f"coalesce(sum({_row_bytes(renamed)}), 0)")
-        self._fits = size["n_bytes"] <= _broadcast_threshold(table.sparkSession)
+        n_bytes = f"coalesce(sum({_row_bytes(renamed)}), 0)"
+        self._table, self.measured = pin_and_measure(renamed, n_bytes=n_bytes, **measures)
+        self._fits = self.measured["n_bytes"] <= _broadcast_threshold(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left", *, on: Sequence[str] | None = None) -> DataFrame:
         """Join the rows to the table; ``on`` names their key columns if those differ from the table's."""

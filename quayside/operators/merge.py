@@ -31,9 +31,10 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
 def split_by_keys(target: DataFrame, stage: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split the target into the rows whose key is not staged and those whose key is.
 
-    Null matches null. Only the staged keys are shipped, so a small stage leaves the target unshuffled.
+    The stage holds each key once, and null matches null. Only its keys are shipped, so a small
+    stage leaves the target unshuffled.
     """
-    staged = Lookup(stage.selectExpr(*map(quote, keys)).distinct(), keys, nulls_match=True)
+    staged = Lookup(stage.selectExpr(*map(quote, keys)), keys, nulls_match=True)
     return staged.join(target, "left_anti"), staged.join(target, "left_semi")
 
 

@@ -20,11 +20,11 @@ from quayside.audit.runs import IS_SUCCESS
 from quayside.functions.sql import listed, literal, quote
 from quayside.operators.aggregates import latest_per_key, summarize
 from quayside.operators.joins import join_matching_nulls, lookup
-from quayside.operators.materialize import pin, pin_and_measure
+from quayside.operators.materialize import pin_and_measure
 from quayside.operators.merge import split_by_keys
-from quayside.plans.extract import BY_CHANGE_VERSION, BY_TIME, Axis, hand_to_runs, incremental_extract
+from quayside.plans.extract import BY_CHANGE_VERSION, BY_TIME, Axis, RunWindows
 from quayside.plans.maintenance import roll_back
-from quayside.schemas import DESTINATION, PERSON, STAMPS
+from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, STAMPS
 from quayside.sources.tables import Namespace
 
 DEFAULT_PARTITIONS = 8
@@ -38,6 +38,11 @@ def by_destination(n_partitions: int = DEFAULT_PARTITIONS) -> str:
     return f"pmod(xxhash64({listed(DESTINATION)}), {n_partitions})"
 
 
+def stamps(task_key: str, time: str, user: str) -> list[str]:
+    """SQL for the insert and update stamps of a new row, from SQL for its run's key and time."""
+    return [f"{value} AS {name}" for name, value in zip(STAMPS, 2 * [task_key, time, literal(user)], strict=True)]
+
+
 class ChangeLoader:
     """Loads a change feed into the table ``name``, beside which it keeps a stage and a quarantine.
 
@@ -66,8 +71,7 @@ class ChangeLoader:
 
     def run(self, requests: DataFrame, load: Load, at: datetime | None = None) -> DataFrame:
         """Open a run for each of these requests, call ``load`` with the runs, and close them."""
-        requests = pin(requests)
-        partitions = self.target.partitions_of(requests)
+        requests, partitions = self.target.place(requests)
         runs = self.ledger.open_runs(requests, stamp_counts(self.target.read(partitions)), at)
         with self.ledger.logging_failures(runs, at):
             reached = load(runs)
@@ -83,9 +87,7 @@ class ChangeLoader:
         """Append one stamped row for each distinct change in a run's time window."""
 
         def load(runs: DataFrame) -> None:
-            taken = incremental_extract(changes, runs, BY_TIME)
-            distinct = taken.select(*BY_TIME.window, "change_id", "operation", *self._columns).distinct()
-            self.target.append(self._stamped(distinct, runs, BY_TIME))
+            self.target.append(self._stamped(changes, runs, BY_TIME, DataFrame.distinct))
 
         return self.run(first_per_destination(requests), load, at)
 
@@ -108,10 +110,8 @@ class ChangeLoader:
 
         def load(runs: DataFrame) -> None:
             fresh = self._latest_changes(changes, runs, BY_TIME).drop("change_version")
-            reloaded = runs.select(*DESTINATION)
-            self.target.rewrite(
-                lambda rows: lookup(rows, reloaded, DESTINATION, "left_anti").unionByName(fresh), touching=reloaded
-            )
+            reloaded, partitions = self.target.place(runs.select(*DESTINATION))
+            self.target.rewrite(lambda rows: lookup(rows, reloaded, DESTINATION, "left_anti").unionByName(fresh), partitions)
 
         return self.run(first_per_destination(requests).where(IS_FULL_LOAD), load, at)
 
@@ -125,25 +125,29 @@ class ChangeLoader:
             roll_back(self.target, self.quarantine, unclosed)
         return self.append(requests, changes, at)
 
-    def _stamped(self, extracted: DataFrame, runs: DataFrame, axis: Axis, *carried: str) -> DataFrame:
-        stamp = ["task_key", "execution_start_date", literal(self._user)]
-        return hand_to_runs(extracted, runs, axis, *DESTINATION, "execution_start_date").selectExpr(
+    def _stamped(
+        self, changes: DataFrame, runs: DataFrame, axis: Axis, reduce: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Target rows for the changes in the runs' windows that ``reduce`` keeps."""
+        windows = RunWindows(runs, axis, *DESTINATION, "execution_start_date")
+        taken = windows.extract(changes).select(*axis.window, *CHANGE_ORDER, "operation", *map(quote, self._columns))
+        return windows.hand_out(reduce(taken)).selectExpr(
             *DESTINATION,
             *map(quote, self._columns),
-            *(f"{value} AS {name}" for name, value in zip(STAMPS, 2 * stamp, strict=True)),
+            *stamps("task_key", "execution_start_date", self._user),
             "operation = 'D' AS is_deleted",
-            *carried,
+            "change_version",
         )
 
     def _latest_changes(self, changes: DataFrame, runs: DataFrame, axis: Axis) -> DataFrame:
-        order = ["change_version", "change_id"]
-        taken = incremental_extract(changes, runs, axis).select(*axis.window, *order, "operation", *self._columns)
-        return self._stamped(latest_per_key(taken, [*self._keys, *axis.window], order), runs, axis, "change_version")
+        keys = [*self._keys, *axis.window]
+        return self._stamped(changes, runs, axis, lambda taken: latest_per_key(taken, keys, CHANGE_ORDER))
 
     def _merge(self, changes: DataFrame, runs: DataFrame, axis: Axis) -> None:
         self.stage.replace(self._latest_changes(changes, runs, axis))
         staged = self.stage.read().drop("change_version")
-        self.target.rewrite(lambda rows: merge_stamped(rows, staged, [*self._keys, *DESTINATION]), touching=staged)
+        _, partitions = self.target.place(staged.select(*DESTINATION).distinct())
+        self.target.rewrite(lambda rows: merge_stamped(rows, staged, [*self._keys, *DESTINATION]), partitions)
 
 
 def merge_stamped(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quayside.functions.sql import literal
-from quayside.operators.joins import lookup
-from quayside.operators.materialize import pin_and_measure
+from quayside.operators.joins import Lookup
 from quayside.schemas import SOURCE
+from quayside.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -35,22 +35,31 @@ BY_LANDING_TIME = Axis("landed_at", "cdc_min_date", "cdc_max_date")
 BY_CHANGE_VERSION = Axis("change_version", "sys_change_version_start")
 
 
-def incremental_extract(feed: DataFrame, runs: DataFrame, axis: Axis) -> DataFrame:
-    """The feed's rows in each distinct window of the runs, with that window's bounds.
+class RunWindows:
+    """The windows of runs that were opened together, prepared for extraction.
 
-    Runs opened together share their source's window, so a source with a thousand destinations is
-    extracted once; :func:`hand_to_runs` copies the rows out after any reduction. The outermost
-    bounds are also applied as constants, which lets the scan skip files and row groups.
+    Such runs share their source's window, so a source with a thousand destinations is extracted
+    once, and copied out to its runs only after any reduction. ``columns`` are the run columns to copy.
     """
-    windows, outer = pin_and_measure(
-        runs.select(*axis.window).distinct(), low=f"string(min({axis.low}))", high=f"string(max({axis.window[-1]}))"
-    )
-    kind = dict(feed.dtypes)[axis.column]
-    low, high = (f"try_cast({literal(outer[end] or '')} AS {kind})" for end in ("low", "high"))
-    candidates = feed.where(axis.within(low, high))
-    return lookup(candidates, windows, SOURCE, "inner").where(axis.within(axis.low, axis.high))
-
-
-def hand_to_runs(extracted: DataFrame, runs: DataFrame, axis: Axis, *columns: str) -> DataFrame:
-    """Give every run a copy of its window's rows, with the run's ``task_key`` and further columns."""
-    return lookup(extracted, runs.select(*axis.window, "task_key", *columns), axis.window, "inner")
+
+    def __init__(self, runs: DataFrame, axis: Axis, *columns: str):
+        self.axis = axis
+        outermost = {"low": f"string(min({axis.low}))", "high": f"string(max({axis.window[-1]}))"}
+        self._windows, self._runs = concurrently(
+            runs.sparkSession,
+            lambda: Lookup(runs.select(*axis.window).distinct(), SOURCE, **outermost),
+            lambda: Lookup(runs.select(*axis.window, "task_key", *columns), axis.window),
+        )
+
+    def extract(self, feed: DataFrame) -> DataFrame:
+        """The feed's rows in each distinct window, with that window's bounds.
+
+        The outermost bounds are also applied as constants, which lets the scan skip files and row groups.
+        """
+        axis, kind = self.axis, dict(feed.dtypes)[self.axis.column]
+        low, high = (f"try_cast({literal(self._windows.measured[end] or '')} AS {kind})" for end in ("low", "high"))
+        return self._windows.join(feed.where(axis.within(low, high)), "inner").where(axis.within(axis.low, axis.high))
+
+    def hand_out(self, extracted: DataFrame) -> DataFrame:
+        """Give every run a copy of its window's rows, with its ``task_key``."""
+        return self._runs.join(extracted, "inner")

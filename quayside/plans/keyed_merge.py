@@ -17,7 +17,7 @@ from quayside.operators.joins import Lookup, join_matching_nulls, lookup
 from quayside.operators.materialize import pin
 from quayside.operators.merge import split_by_keys
 from quayside.plans.audited import by_destination
-from quayside.schemas import DESTINATION, PERSON, SOURCE
+from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, SOURCE
 from quayside.session import concurrently
 from quayside.sources.tables import Namespace
 
@@ -42,13 +42,14 @@ class KeyedMerge:
         """
         checked = pin(self._check_keys(first_per_destination(requests)))
         usable = checked.where("reason IS NULL").select(*SOURCE, *DESTINATION, "key_mask")
-        concurrently(
+        masks, (_, partitions), *_ = concurrently(
             requests.sparkSession,
+            lambda: Lookup(usable.drop(*SOURCE), DESTINATION),
+            lambda: self.target.place(usable),
             lambda: self.skipped.replace(checked.where("reason IS NOT NULL")),
             lambda: self.stage.replace(self._latest_changes(changes, usable)),
         )
-        masks = Lookup(usable.drop(*SOURCE), DESTINATION)
-        self.target.rewrite(lambda rows: self._merged(masks.join(rows), self.stage.read()), touching=usable)
+        self.target.rewrite(lambda rows: self._merged(masks.join(rows), self.stage.read()), partitions)
         return masks.join(self.target.read(), "left_semi")
 
     def _check_keys(self, requests: DataFrame) -> DataFrame:
@@ -72,10 +73,10 @@ class KeyedMerge:
 
     def _latest_changes(self, changes: DataFrame, usable: DataFrame) -> DataFrame:
         """Reduce each source once per choice of key, and only then copy it to its destinations."""
-        order, choice = ["change_version", "change_id"], [*SOURCE, "key_mask"]
-        upserts = changes.where("operation <> 'D'").select(*SOURCE, *self._columns, *order)
+        choice = [*SOURCE, "key_mask"]
+        upserts = changes.where("operation <> 'D'").select(*SOURCE, *self._columns, *CHANGE_ORDER)
         keyed = self._with_match_columns(lookup(upserts, usable.select(*choice).distinct(), SOURCE, "inner"))
-        return lookup(latest_per_key(keyed, [*self._matched_on, *choice], order), usable, choice, "inner")
+        return lookup(latest_per_key(keyed, [*self._matched_on, *choice], CHANGE_ORDER), usable, choice, "inner")
 
     def _merged(self, stored: DataFrame, staged: DataFrame) -> DataFrame:
         keys, shown = [*self._matched_on, *DESTINATION], [*DESTINATION, *map(quote, self._columns)]

@@ -7,6 +7,7 @@ parsed and records that do not fit the columns go to a quarantine instead of fai
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
@@ -14,6 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quayside.audit.closing import stamp_counts
 from quayside.audit.ledger import Ledger
 from quayside.audit.requests import BY_DATE, make_requests
 from quayside.functions.sql import literal
@@ -22,9 +24,9 @@ from quayside.landing.ddl import DEFAULT_LAYERS, Layers
 from quayside.landing.records import FILE, parse_documents, require_good, unwrap_records, with_entity
 from quayside.landing.schema import MAX_CELL_LENGTH
 from quayside.landing.tables import EntityTables
-from quayside.operators.aggregates import summarize
-from quayside.operators.merge import merge_latest
-from quayside.plans.extract import BY_LANDING_TIME, incremental_extract
+from quayside.operators.aggregates import latest_per_key, summarize
+from quayside.operators.joins import Lookup
+from quayside.plans.extract import BY_LANDING_TIME, RunWindows
 from quayside.plans.landing_setup import Quarantine
 from quayside.session import concurrently, work_folder
 from quayside.sources.files import scan_landing
@@ -60,9 +62,9 @@ class Delivery:
         )
         folder = work_folder(files.sparkSession, "delivery")
         written = Observation()
-        filled = F.expr(f"array_join(collect_set(IF({_IS_LOADABLE}, entity, NULL)), '/') AS entities")
+        filled = F.expr(f"to_json(collect_set(IF({_IS_LOADABLE}, entity, NULL))) AS entities")
         rows.hint("rebalance", "part").observe(written, filled).write.partitionBy("part").parquet(folder)
-        self.filled_entities = set(written.get["entities"].split("/"))
+        self.filled_entities = set(json.loads(written.get["entities"]))
         self.rows = files.sparkSession.read.schema(rows.schema).parquet(folder)
 
     def bad_files(self) -> DataFrame:
@@ -131,7 +133,7 @@ class LandingLoader:
         runs = ledger.open_runs(requests, self._stamp_counts(), until)
         keys = runs.selectExpr("source_tbl AS entity", "task_key", "task_name")
         with ledger.logging_failures(runs, at):
-            fresh = incremental_extract(landed, runs, BY_LANDING_TIME).select(*files.columns)
+            fresh = RunWindows(runs, BY_LANDING_TIME).extract(landed).select(*files.columns)
             (delivery,) = self._receive(fresh)
             self._merge(delivery, dict(keys.drop("task_name").collect()))
             ledger.log_failures(
@@ -165,19 +167,38 @@ class LandingLoader:
         return deliveries
 
     def _merge(self, delivery: Delivery, task_keys: Mapping[str, int]) -> None:
-        def load(entity: str) -> None:
-            stage, target = (self.tables.ensure(layer, entity, **_STAMPS) for layer in ("stage", "target"))
-            stage.replace(self._rows(delivery, entity, task_keys.get(entity)))
-            if entity in delivery.filled_entities:
-                target.rewrite(lambda rows: merge_latest(rows, stage.read(), ["ID"], [LANDED_AT, "source_file", TASK_KEY]))
+        def refill_stage(entity: str) -> None:
+            self.tables.ensure("stage", entity, **_STAMPS).replace(self._rows(delivery, entity, task_keys.get(entity)))
 
-        self.tables.for_each(load)
+        winners, _ = concurrently(self.spark, lambda: self._winners(delivery), lambda: self.tables.for_each(refill_stage))
+
+        def merge(entity: str) -> None:
+            target, stage = (self.tables.ensure(layer, entity, **_STAMPS) for layer in ("target", "stage"))
+            rows = target.read().selectExpr("*", "string(NULL) AS __staged_file")
+            rows = rows.unionByName(stage.read().selectExpr("*", "source_file AS __staged_file"))
+            judged = winners.join(rows.withColumn("__entity", F.lit(entity)), on=["__entity", "ID"])
+            target.replace(judged.where("__staged_file <=> __winning_file"))
+
+        self.tables.for_each(merge, delivery.filled_entities)
+
+    def _winners(self, delivery: Delivery) -> Lookup:
+        """The file to take each record from, unless its stored version is newer than any delivered.
+
+        This is settled for all entities at once and on keys alone, so no wide row is aggregated.
+        """
+        key = ["entity", "record_key"]
+        delivered = delivery.records().selectExpr(*key, "landed_at", "source_file", "true AS is_delivered")
+        stored = self._stored("ID", LANDED_AT, "source_file").selectExpr("*", "false")
+        latest = latest_per_key(delivered.union(stored), key[::-1], ["landed_at", "source_file", "is_delivered"])
+        return Lookup(latest.where("is_delivered").selectExpr(*key, "source_file AS __winning_file"), key)
+
+    def _stored(self, *columns: str) -> DataFrame:
+        self.tables.for_each(lambda entity: self.tables.ensure("target", entity, **_STAMPS))
+        return self.tables.shared_columns("target", {name: _STAMPS.get(name, "string") for name in columns})
 
     def _rows(self, delivery: Delivery, entity: str, task_key: int | None = None) -> DataFrame:
         stamps = {LANDED_AT: "landed_at", TASK_KEY: f"bigint({'NULL' if task_key is None else task_key})"}
         return self.tables.flatten(entity, delivery.records(entity), **stamps)
 
     def _stamp_counts(self) -> DataFrame:
-        self.tables.for_each(lambda entity: self.tables.ensure("target", entity, **_STAMPS))
-        counts = self.tables.row_counts("target", [TASK_KEY])
-        return counts.selectExpr(*self._destination, f"{TASK_KEY} AS etl_task_key", "n_rows")
+        return stamp_counts(self._stored(TASK_KEY).selectExpr(*self._destination, f"{TASK_KEY} AS etl_task_key"))

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.aggregates import summarize
 from quayside.operators.joins import Lookup, lookup, row_hash
-from quayside.operators.materialize import pin
 from quayside.schemas import DESTINATION
 from quayside.session import shuffle_partitions
 from quayside.sources.tables import Table
@@ -31,9 +30,9 @@ def roll_back(target: Table, quarantine: Table, failed_runs: DataFrame) -> DataF
         verdict = "CASE WHEN failed AND insert_failed THEN 'removed' WHEN failed THEN 'suspect' ELSE 'sound' END"
         return failed.join(added, on=["etl_task_key"]).selectExpr("*", f"{verdict} AS verdict").drop("failed", "insert_failed")
 
-    removed = pin(judged(target.read()).where("verdict = 'removed'"))
+    removed, partitions = target.place(judged(target.read()).where("verdict = 'removed'"))
     quarantine.append(removed.select(*quarantine.columns()).exceptAll(quarantine.read()))
-    target.rewrite(lambda rows: judged(rows).where("verdict <> 'removed'"), touching=removed)
+    target.rewrite(lambda rows: judged(rows).where("verdict <> 'removed'"), partitions)
     return summarize(
         judged(target.read()).unionByName(removed),
         DESTINATION,

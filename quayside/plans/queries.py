@@ -23,7 +23,7 @@ from quayside.operators.materialize import pin
 from quayside.operators.merge import update_where
 from quayside.plans.audited import ChangeLoader
 from quayside.plans.batches import run_batches
-from quayside.plans.extract import BY_CHANGE_VERSION, hand_to_runs, incremental_extract
+from quayside.plans.extract import BY_CHANGE_VERSION, RunWindows
 from quayside.plans.keyed_merge import KeyedMerge
 from quayside.plans.landing_loads import LandingLoader
 from quayside.plans.maintenance import export_sorted, read_sorted, roll_back
@@ -68,10 +68,10 @@ def audited_version_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the loads that go by change version, and return each run's versions and counts."""
     loader, requests, changes = _loading_state(spark, sf_dir)
     runs = loader.upsert_by_version(requests, changes, AS_OF)
-    taken = incremental_extract(changes, runs, BY_CHANGE_VERSION)
-    sizes = summarize(taken, BY_CHANGE_VERSION.window, n_changes="count(DISTINCT change_id)")
+    windows = RunWindows(runs, BY_CHANGE_VERSION)
+    sizes = summarize(windows.extract(changes), BY_CHANGE_VERSION.window, n_changes="count(DISTINCT change_id)")
     stored = loader.ledger.runs().join(runs.select("task_key", "request_id"), "task_key")
-    return stored.join(hand_to_runs(sizes, runs, BY_CHANGE_VERSION).select("task_key", "n_changes"), "task_key", "left").selectExpr(
+    return stored.join(windows.hand_out(sizes).select("task_key", "n_changes"), "task_key", "left").selectExpr(
         "request_id",
         *DESTINATION,
         "sys_change_version_start",

@@ -91,6 +91,9 @@ SOURCE_CHANGES = {
     "arrived_at": "timestamp_ntz",
 }
 
+# A key's latest change is the one that is greatest in these columns.
+CHANGE_ORDER = ("change_version", "change_id")
+
 STAMPS = {
     "insert_task_key": "bigint",
     "inserted_at": "timestamp_ntz",

@@ -37,6 +37,15 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(_declared(name)).parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``landed_files`` for parsing.
+
+    JSON compresses so well that a scan may have fewer tasks than there are cores; it is then spread out.
+    """
+    files, n_cores = read_dataset(spark, folder, "landed_files"), spark.sparkContext.defaultParallelism
+    return files if 2 * files.rdd.getNumPartitions() > n_cores else files.repartition(n_cores, "source_file")
+
+
 def stream_dataset(spark: SparkSession, inbox: str, name: str, *, files_per_batch: int = 1000) -> DataFrame:
     """Read the Parquet files that arrive in ``inbox`` as a stream with a data set's schema."""
     return spark.readStream.schema(_declared(name)).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)

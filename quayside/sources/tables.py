@@ -9,6 +9,7 @@ One job writes to a table at a time.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import literal, quote
+from quayside.operators.materialize import pin, pin_and_measure
 from quayside.session import work_folder
 
 PARTITION = "_partition"
@@ -124,11 +126,12 @@ class Table:
             rows = rows.where(f"{PARTITION} IN ({', '.join(map(str, partitions)) or 'NULL'})")
         return rows.drop(PARTITION)
 
-    def partitions_of(self, rows: DataFrame) -> list[int] | None:
-        """The partitions that such rows belong in, or ``None`` if the table has none."""
+    def place(self, rows: DataFrame) -> tuple[DataFrame, list[int] | None]:
+        """Pin some rows, and name the partitions that they fall in; ``None`` if the table has none."""
         if not self._partition_by:
-            return None
-        return rows.selectExpr(f"collect_set(bigint({self._partition_by}))").first()[0]
+            return pin(rows), None
+        rows, found = pin_and_measure(rows, partitions=f"to_json(collect_set(bigint({self._partition_by})))")
+        return rows, json.loads(found["partitions"])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
@@ -152,9 +155,8 @@ class Table:
         else:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder)}")
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], *, touching: DataFrame | None = None) -> None:
-        """Replace the rows by ``change(rows)``, in only the partitions that ``touching`` falls in."""
-        partitions = None if touching is None else self.partitions_of(touching)
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: list[int] | None = None) -> None:
+        """Replace the rows by ``change(rows)``. Given partitions, no others are read or written."""
         if partitions != []:
             self.replace(change(self.read(partitions)), partitions)
 

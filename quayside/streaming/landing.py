@@ -13,6 +13,10 @@ from quayside.landing.records import FILE, parse_documents, unwrap_records
 from quayside.streaming.options import StreamOptions
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Landed files are mostly small, so a task should take many.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 _UNWRAPPED = {
     "entity": "string",
     "source_file": "string",
@@ -50,7 +54,7 @@ def stream_discover_fields(files: DataFrame, folder: str, options: StreamOptions
     """Append each ``(entity, field)`` to ``folder`` the first time it is seen. The state is one row per pair."""
     records = unwrap_records(parse_documents(files, names_only=True))
     fields = records.selectExpr("entity", "explode_outer(field_names) AS field").where("field IS NOT NULL").distinct()
-    return options.start(files.sparkSession, fields.writeStream.format("parquet").option("path", folder))
+    return options.start(files.sparkSession, fields.writeStream.format("parquet").option("path", folder), _SMALL_FILES)
 
 
 def announced_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +71,7 @@ def stream_landing_records(files: DataFrame, folder: str, options: StreamOptions
         "*", "CASE WHEN reason IS NOT NULL THEN 'quarantine' WHEN record_key IS NOT NULL THEN 'record' END AS outcome"
     )
     writer = rows.where("outcome IS NOT NULL").select(*_UNWRAPPED).writeStream.format("parquet").partitionBy("outcome")
-    return options.start(files.sparkSession, writer.option("path", folder))
+    return options.start(files.sparkSession, writer.option("path", folder), _SMALL_FILES)
 
 
 def landed_records(spark: SparkSession, folder: str) -> DataFrame:

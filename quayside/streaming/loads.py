@@ -11,13 +11,12 @@ from quayside.audit.ledger import Ledger
 from quayside.audit.requests import BY_DATE, make_requests
 from quayside.audit.runs import IS_SUCCESS
 from quayside.functions.sql import listed, literal
-from quayside.functions.times import time_or_now
 from quayside.operators.aggregates import latest_per_key, summarize
 from quayside.operators.joins import lookup
-from quayside.operators.materialize import pin, pin_and_measure
+from quayside.operators.materialize import pin_and_measure
 from quayside.operators.merge import merge_latest
-from quayside.plans.audited import DEFAULT_PARTITIONS
-from quayside.schemas import DESTINATION, PERSON, ROUTE, SOURCE, STAMPS
+from quayside.plans.audited import DEFAULT_PARTITIONS, stamps
+from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, ROUTE, SOURCE, STAMPS
 from quayside.sources.tables import Table, Warehouse
 from quayside.streaming.options import StreamOptions
 
@@ -60,11 +59,9 @@ class AuditedAppend:
             return
         if not found["opened"]:
             run = self.ledger.open_runs(self._request(label), self._stamp_counts())
-        task_key = run.first().task_key
+        task_key, started = run.select("task_key", "execution_start_date").first()
         with self.ledger.logging_failures(run):
-            stamp = [f"{task_key}L", literal(time_or_now(None)), literal(self._user)]
-            stamped = batch.selectExpr("*", *(f"{value} AS {name}" for name, value in zip(STAMPS, 2 * stamp, strict=True)))
-            self.target.replace(stamped, [task_key])
+            self.target.replace(batch.selectExpr("*", *stamps(f"{task_key}L", literal(started), self._user)), [task_key])
             self.ledger.close_runs(run, self._stamp_counts())
 
     def rows_with_runs(self) -> DataFrame:
@@ -106,12 +103,12 @@ def stream_upsert_target(
     The table itself is the state. Only a higher version replaces a row, so repeats, replays and
     changes out of order do no harm.
     """
-    order, keys = ["change_version", "change_id"], [*keys, *SOURCE]
-    states = changes.selectExpr(*SOURCE, *columns, *order, "operation = 'D' AS is_deleted")
+    keys = [*keys, *SOURCE]
+    states = changes.selectExpr(*SOURCE, *columns, *CHANGE_ORDER, "operation = 'D' AS is_deleted")
     target.create(dict(states.dtypes), partition_by=f"pmod(xxhash64({listed(SOURCE)}), {n_partitions})")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = pin(latest_per_key(batch, keys, order))
-        target.rewrite(lambda stored: merge_latest(stored, latest, keys, order), touching=latest)
+        latest, partitions = target.place(latest_per_key(batch, keys, CHANGE_ORDER))
+        target.rewrite(lambda stored: merge_latest(stored, latest, keys, CHANGE_ORDER), partitions)
 
     return options.start(changes.sparkSession, states.writeStream.foreachBatch(merge))

@@ -9,7 +9,6 @@ from quayside.audit.runs import key_from_text
 from quayside.functions.sql import column_definitions
 from quayside.functions.times import seconds_between, start_of_hour
 from quayside.operators.aggregates import summarize
-from quayside.operators.materialize import pin
 from quayside.operators.merge import merge_latest
 from quayside.sources.tables import Table
 from quayside.streaming.options import STATE_ON_DISK, StreamOptions
@@ -60,7 +59,7 @@ def stream_failure_counts(messages: DataFrame, counts: Table, options: StreamOpt
     counts.create(dict(totals.dtypes), partition_by="year(hour_start) * 100 + month(hour_start)")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        updated = pin(batch)
-        counts.rewrite(lambda stored: merge_latest(stored, updated, keys, ["n_messages"]), touching=updated)
+        updated, partitions = counts.place(batch)
+        counts.rewrite(lambda stored: merge_latest(stored, updated, keys, ["n_messages"]), partitions)
 
     return options.start(messages.sparkSession, totals.writeStream.outputMode("update").foreachBatch(store))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayside.session import settings_applied
+from quayside.session import settings_applied, shuffle_partitions
 
 # For state that grows with the data, which must not be held on the executors' heaps.
 STATE_ON_DISK = {
@@ -33,6 +33,10 @@ class StreamOptions:
     def start(self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> StreamingQuery:
         """Start a stream. It takes a copy of the settings, so the session's own stay as they were."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with settings_applied(spark, {**partitions, **(settings or {})}):
+        common = {
+            "spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_partitions(spark)),
+            # A file stream looks its batch's files up again, by default with a task for each.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        }
+        with settings_applied(spark, {**common, **(settings or {})}):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
