@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayside.audit.runs import IS_SUCCESS, successful_runs, with_state
-from quayside.functions.sql import literal
-from quayside.functions.times import BEGINNING_OF_TIME
-from quayside.operators.aggregates import latest_per_key, summarize
+from quayside.audit.runs import is_success, successful_runs, with_state
+from quayside.functions.rows import stacked
+from quayside.functions.times import BEGINNING_OF_TIME, wall_clock
+from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import lookup
-from quayside.operators.ordered import running
+from quayside.operators.materialize import pin
+from quayside.operators.ordered import running, running_max
 from quayside.schemas import ROUTE, SOURCE
 
 NO_VERSION = -1
@@ -19,11 +21,20 @@ NO_VERSION = -1
 # The success that stopped last is the checkpoint, and a tie goes to the highest key.
 FINISH_ORDER = ("execution_stop_date", "task_key")
 
-_CARRIED = (*FINISH_ORDER, "cdc_max_date", "sys_change_version_end")
-_IF_SUCCESS = f"IF({IS_SUCCESS}, struct({', '.join(_CARRIED)}), NULL)"
+_UPPER_BOUNDS = ("cdc_max_date", "sys_change_version_end")
 
 
-def last_success(runs: DataFrame, by: Sequence[str], columns: Sequence[str] = (), **measures: str) -> DataFrame:
+def start_date_after(loaded_until: Column | str) -> Column:
+    """Where a date window starts: at its checkpoint's end, or at the beginning of time without one."""
+    return F.coalesce(loaded_until, wall_clock(BEGINNING_OF_TIME))
+
+
+def start_version_after(loaded_version: Column | str) -> Column:
+    """Where a version window starts: at its checkpoint's end, or below all versions without one."""
+    return F.coalesce(loaded_version, F.lit(NO_VERSION))
+
+
+def last_success(runs: DataFrame, by: Sequence[str], columns: Sequence[str] = (), **measures: Column) -> DataFrame:
     """Key, stop time and further columns of each group's success that stopped last."""
     successes = successful_runs(runs).select(*by, "task_key", "execution_stop_date", *columns)
     return latest_per_key(successes, by, FINISH_ORDER, **measures)
@@ -31,7 +42,7 @@ def last_success(runs: DataFrame, by: Sequence[str], columns: Sequence[str] = ()
 
 def source_checkpoints(runs: DataFrame, by: Sequence[str] = SOURCE) -> DataFrame:
     """The checkpoint of every source that has a success, and how many successes it has."""
-    return last_success(runs, by, ["cdc_max_date", "sys_change_version_end"], n_successes="count(*)")
+    return last_success(runs, by, _UPPER_BOUNDS, n_successes=F.count("*"))
 
 
 def destination_checkpoints(runs: DataFrame) -> DataFrame:
@@ -39,16 +50,17 @@ def destination_checkpoints(runs: DataFrame) -> DataFrame:
 
     ``would_skip`` marks those that would miss changes by starting from the shared one.
     """
-    routes = summarize(runs, ROUTE, own=f"max({_IF_SUCCESS})")
-    sources = summarize(routes, SOURCE, shared="max(own)", n_destinations="count(*)")
-    return lookup(routes, sources, SOURCE).selectExpr(
+    routes = pin(runs.groupBy(*ROUTE).agg(F.max(_as_checkpoint()).alias("own")))
+    sources = routes.groupBy(*SOURCE).agg(F.max("own").alias("shared"), F.count("*").alias("n_destinations"))
+    own_date, shared_date = F.col("own.cdc_max_date"), F.col("shared.cdc_max_date")
+    return lookup(routes, sources, SOURCE).select(
         *ROUTE,
-        "own.task_key AS own_task_key",
-        "own.cdc_max_date AS own_cdc_max_date",
-        "shared.task_key AS shared_task_key",
-        "shared.cdc_max_date AS shared_cdc_max_date",
+        F.col("own.task_key").alias("own_task_key"),
+        own_date.alias("own_cdc_max_date"),
+        F.col("shared.task_key").alias("shared_task_key"),
+        shared_date.alias("shared_cdc_max_date"),
         "n_destinations",
-        "shared IS NOT NULL AND (own IS NULL OR own.cdc_max_date < shared.cdc_max_date) AS would_skip",
+        (shared_date.isNotNull() & (own_date.isNull() | (own_date < shared_date))).alias("would_skip"),
     )
 
 
@@ -59,32 +71,40 @@ def checkpoint_as_of(runs: DataFrame) -> DataFrame:
     stop so far. A run that stopped no later than it started would find itself that way; what its
     own stop saw is then the answer.
     """
-    events = runs.selectExpr(
+    events = runs.select(
         *SOURCE,
         "task_key",
         "cdc_min_date",
         "execution_start_date",
-        f"""stack(2, execution_stop_date, false, {_IF_SUCCESS}, execution_start_date, true, NULL)
-            AS (moment, is_start, offered)""",
+        stacked(
+            ("moment", "is_start", "offered"),
+            ("execution_stop_date", False, _as_checkpoint()),
+            ("execution_start_date", True, None),
+        ),
     ).where("is_start OR offered IS NOT NULL")
-    swept = running(events, SOURCE, ["moment", "is_start", "task_key"], seen=("max", "offered"))
-    found = summarize(
-        swept.where("moment <= execution_start_date"),
-        ["task_key", "cdc_min_date"],
-        seen="max(IF(seen.task_key <> task_key, seen, NULL))",
+    found = (
+        running(events, SOURCE, ["moment", "is_start", "task_key"], seen=running_max("offered"))
+        .where("moment <= execution_start_date")
+        .groupBy("task_key", "cdc_min_date")
+        .agg(F.max(F.when(F.col("seen.task_key") != F.col("task_key"), F.col("seen"))).alias("seen"))
     )
-    expected_date = f"coalesce(seen.cdc_max_date, {literal(BEGINNING_OF_TIME)})"
-    return found.selectExpr(
+    expected_date = start_date_after("seen.cdc_max_date")
+    return found.select(
         "task_key",
-        "seen.task_key AS checkpoint_task_key",
-        f"{expected_date} AS expected_cdc_min_date",
-        f"coalesce(seen.sys_change_version_end, {NO_VERSION}) AS expected_version_start",
-        f"cdc_min_date = {expected_date} AS date_matches",
+        F.col("seen.task_key").alias("checkpoint_task_key"),
+        expected_date.alias("expected_cdc_min_date"),
+        start_version_after("seen.sys_change_version_end").alias("expected_version_start"),
+        (F.col("cdc_min_date") == expected_date).alias("date_matches"),
     )
 
 
 def latest_runs(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Each source's run with the highest key, whatever its outcome, with its lower bounds and state."""
     shown = [*SOURCE, "task_key", "sys_change_version_start", "cdc_min_date"]
-    newest = latest_per_key(runs.select(*shown, "successful_processing_ind", "execution_stop_date"), SOURCE, ["task_key"])
-    return with_state(newest, messages).select(*shown, "state")
+    outcomes = runs.select(*shown, "successful_processing_ind", "execution_stop_date")
+    return with_state(latest_per_key(outcomes, SOURCE, ["task_key"]), messages).select(*shown, "state")
+
+
+def _as_checkpoint() -> Column:
+    """A success as a value that sorts in finish order; null for any other run."""
+    return F.when(is_success(), F.struct(*FINISH_ORDER, *_UPPER_BOUNDS))

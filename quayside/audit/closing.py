@@ -2,32 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.audit.requests import FAILURE, NO_ERROR, SUCCESS
-from quayside.audit.runs import IS_MASTER, key_from_text
-from quayside.operators.aggregates import summarize
-from quayside.operators.joins import Lookup, lookup
+from quayside.audit.runs import is_master, key_from_text
+from quayside.operators.aggregates import or_zero
+from quayside.operators.joins import Lookup
 from quayside.schemas import DESTINATION, ETL_TASK
+from quayside.session import concurrently
 
 RESULTS = ("execution_stop_date", "sys_change_version_end", "extract_row_count", "target_final_row_count")
 CLOSES = {"task_key": "bigint", "call_id": "bigint", **{name: ETL_TASK[name] for name in RESULTS}}
 
-
-def stamp_counts(target_rows: DataFrame) -> DataFrame:
-    """``n_rows`` per destination and ``etl_task_key``: all that the ledger needs to know of a target."""
-    return summarize(target_rows, [*DESTINATION, "etl_task_key"], n_rows="count(*)")
-
-
-def with_load_counts(runs: DataFrame, counts: DataFrame, key: str = "task_key") -> DataFrame:
-    """Add ``extract_row_count`` and ``target_final_row_count`` from stamp counts; a Master's are 0."""
-    # The row without a stamp holds the destination's total, so one prepared table serves both joins.
-    both = counts.selectExpr(*DESTINATION, "n_rows", "explode(array_distinct(array(etl_task_key, NULL))) AS stamp")
-    table = Lookup(summarize(both, [*DESTINATION, "stamp"], n_rows="sum(n_rows)"), [*DESTINATION, "stamp"], nulls_match=True)
-    for name, stamp in (("extract_row_count", key), ("target_final_row_count", "bigint(NULL)")):
-        counted = table.join(runs.selectExpr("*", f"{stamp} AS stamp"))
-        runs = counted.selectExpr(*runs.columns, f"IF({IS_MASTER}, 0, coalesce(n_rows, 0)) AS {name}")
-    return runs
+# The 24-column ledger: every started run, overlaid with its latest close.
+CURRENT_LEDGER = """
+SELECT
+    task_key,
+    parent_task_key,
+    task_name,
+    task_group,
+    execution_start_date,
+    coalesce(latest.execution_stop_date, execution_stop_date) AS execution_stop_date,
+    cdc_type,
+    cdc_min_date,
+    cdc_max_date,
+    sys_change_version_start,
+    coalesce(latest.sys_change_version_end, sys_change_version_end) AS sys_change_version_end,
+    primary_source_database_name,
+    primary_source_schema_name,
+    primary_source_table_name,
+    target_initial_row_count,
+    coalesce(latest.extract_row_count, extract_row_count) AS extract_row_count,
+    coalesce(latest.target_final_row_count, target_final_row_count) AS target_final_row_count,
+    source_type,
+    destination_database_name,
+    destination_schema_name,
+    destination_table_name,
+    destination_object_view_name,
+    pipeline_run_id,
+    IF(latest IS NULL, successful_processing_ind, true) AS successful_processing_ind
+FROM {starts}
+LEFT JOIN (
+    SELECT
+        task_key,
+        max_by(
+            struct(execution_stop_date, sys_change_version_end, extract_row_count, target_final_row_count),
+            struct(execution_stop_date, call_id)
+        ) AS latest
+    FROM {closes}
+    GROUP BY task_key
+) USING (task_key)
+"""
+
+
+class LoadCounts:
+    """The targets' stamp counts, prepared for looking up what runs wrote."""
+
+    def __init__(self, counts: DataFrame):
+        # The row without a stamp holds the destination's total, so one table answers both questions.
+        stamp = F.explode(F.array_distinct(F.array("etl_task_key", F.lit(None))))
+        sums = counts.withColumn("stamp", stamp).groupBy(*DESTINATION, "stamp").agg(F.sum("n_rows").alias("n_rows"))
+        self._sums = Lookup(sums, [*DESTINATION, "stamp"], nulls_match=True)
+
+    def add_to(self, runs: DataFrame, task_key: Column) -> DataFrame:
+        """Add ``extract_row_count`` and ``target_final_row_count``; a Master's are 0."""
+        count = F.when(is_master(), 0).otherwise(or_zero("n_rows"))
+        for name, stamp in (("extract_row_count", task_key), ("target_final_row_count", F.lit(None).cast("bigint"))):
+            runs = self._sums.join(runs.withColumn("stamp", stamp)).withColumn(name, count).drop("stamp", "n_rows")
+        return runs
 
 
 def answer_close_calls(calls: DataFrame, runs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -35,48 +78,34 @@ def answer_close_calls(calls: DataFrame, runs: DataFrame, counts: DataFrame) ->
 
     A call fails if its key is not a run's, or if it names no destination and is not a Master's.
     """
-    keyed = calls.distinct().selectExpr("*", f"{key_from_text('task_key')} AS run_key")
-    known = lookup(keyed, runs.selectExpr("task_key AS run_key", "true AS is_known"), ["run_key"])
-    no_destination = " OR ".join(f"{name} IS NULL" for name in DESTINATION)
-    judged = with_load_counts(known, counts, "run_key").selectExpr(
-        "*",
-        "called_at AS execution_stop_date",
-        "0L AS sys_change_version_end",
-        f"""CASE WHEN is_known IS NULL THEN 'The ledger has no run with this task key'
-            WHEN NOT {IS_MASTER} AND ({no_destination}) THEN 'The destination is not fully named' END AS fault""",
+    known, loads = concurrently(
+        calls.sparkSession,
+        lambda: Lookup(runs.select("task_key", F.lit(True).alias("is_known")), ["task_key"]),
+        lambda: LoadCounts(counts),
+    )
+    keyed = known.join(calls.distinct().withColumn("run_key", key_from_text("task_key")), on=["run_key"])
+    fault = F.when(F.isnull("is_known"), "The ledger has no run with this task key").when(
+        ~is_master() & F.concat(*DESTINATION).isNull(), "The destination is not fully named"
     )
-    return judged.selectExpr(
+    judged = loads.add_to(keyed, F.col("run_key")).withColumns(
+        {"execution_stop_date": F.col("called_at"), "sys_change_version_end": F.lit(0).cast("bigint"), "fault": fault}
+    )
+    succeeded = F.isnull("fault")
+    return judged.select(
         "call_id",
         "task_key",
         "task_name",
-        f"IF(fault IS NULL, '{SUCCESS}', '{FAILURE}') AS status",
-        f"coalesce(fault, '{NO_ERROR}') AS error_message",
-        *(f"IF(fault IS NULL, {name}, NULL) AS {name}" for name in RESULTS),
+        F.when(succeeded, SUCCESS).otherwise(FAILURE).alias("status"),
+        F.coalesce("fault", F.lit(NO_ERROR)).alias("error_message"),
+        *(F.when(succeeded, F.col(name)).alias(name) for name in RESULTS),
     )
 
 
 def closes_of(answers: DataFrame) -> DataFrame:
     """The closes to record for the calls that succeeded."""
-    return answers.where(f"status = '{SUCCESS}'").selectExpr(
-        f"{key_from_text('task_key')} AS task_key", "call_id", *RESULTS
-    )
-
-
-def current_ledger_sql(started: str, closes: str) -> str:
-    """The query for the 24-column ledger: every started run, overlaid with its latest close."""
-    overlaid = {name: f"coalesce(c.latest.{name}, s.{name})" for name in RESULTS}
-    overlaid["successful_processing_ind"] = "IF(c.task_key IS NULL, s.successful_processing_ind, true)"
-    columns = ", ".join(f"{overlaid.get(name, f's.{name}')} AS {name}" for name in ETL_TASK)
-    return f"""
-        SELECT {columns}
-        FROM {started} AS s
-        LEFT JOIN (
-            SELECT task_key, max_by(struct({", ".join(RESULTS)}), struct(execution_stop_date, call_id)) AS latest
-            FROM {closes}
-            GROUP BY task_key
-        ) AS c ON c.task_key = s.task_key"""
+    return answers.where(F.col("status") == SUCCESS).withColumn("task_key", key_from_text("task_key")).select(*CLOSES)
 
 
 def apply_completions(ledger_rows: DataFrame, closes: DataFrame) -> DataFrame:
     """Ledger rows as they are once the closes are applied, without storing anything."""
-    return ledger_rows.sparkSession.sql(current_ledger_sql("{started}", "{closes}"), started=ledger_rows, closes=closes)
+    return ledger_rows.sparkSession.sql(CURRENT_LEDGER, starts=ledger_rows, closes=closes)

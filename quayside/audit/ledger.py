@@ -1,4 +1,4 @@
-"""The stored ledger and message log.
+"""The stored run ledger.
 
 Starts and closes are appended to separate tables under the view ``etl_task``, so no history is ever
 rewritten. Every method handles any number of runs in one go. A ledger has one writer at a time,
@@ -7,36 +7,34 @@ since new keys continue from the highest stored one. Wherever ``at`` is left out
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.audit import closing
-from quayside.audit.checkpoints import NO_VERSION, source_checkpoints
-from quayside.audit.requests import FAILURE, IS_FULL_LOAD, NO_ERROR, SUCCESS, invalid_requests, valid_requests
+from quayside.audit.checkpoints import source_checkpoints, start_date_after, start_version_after
+from quayside.audit.messages import DEFAULT_LOCATION, MessageLog
+from quayside.audit.requests import invalid_requests, is_full_load, valid_requests
 from quayside.audit.runs import SHORT_NAMES, as_runs
-from quayside.functions.sql import fully_matches, literal
-from quayside.functions.times import BEGINNING_OF_TIME, time_or_now
-from quayside.operators.aggregates import summarize
+from quayside.functions.times import time_or_now, wall_clock
+from quayside.operators.aggregates import or_zero
 from quayside.operators.joins import Lookup
 from quayside.operators.materialize import pin
-from quayside.operators.ordered import assign_keys
-from quayside.schemas import DESTINATION, ETL_MESSAGE_LOG, ETL_TASK, RUN_REQUESTS, SOURCE, unbounded
+from quayside.operators.ordered import assign_keys, highest_key
+from quayside.schemas import DESTINATION, ETL_MESSAGE_LOG, ETL_TASK, RUN_REQUESTS, SOURCE
 from quayside.session import concurrently
-from quayside.sources.tables import Table, Warehouse
+from quayside.sources.tables import Warehouse
 
-logger = logging.getLogger(__name__)
+DEFAULT_DATABASE = "dw"
 
-# What the log gives as a message's origin unless told otherwise.
-DEFAULT_MESSAGE_LOCATION = "ADF"
+_REJECTED_REQUESTS = {**RUN_REQUESTS, "reason": "string", "rejected_at": "timestamp_ntz"}
+_LONG_NAMES = {short: long for long, short in SHORT_NAMES.items()}
 
 
 class Ledger:
-    """The audit tables in ``<database>__audit``.
+    """The audit tables in ``<database>__audit``: the runs, their message ``log`` and the rejected requests.
 
     ``checkpoint_by`` names the columns that share a checkpoint. By default all destinations of a
     source do; pass ``ROUTE`` to give each its own.
@@ -45,63 +43,46 @@ class Ledger:
     def __init__(
         self,
         warehouse: Warehouse,
-        database: str = "dw",
+        database: str = DEFAULT_DATABASE,
         *,
         checkpoint_by: Sequence[str] = SOURCE,
-        message_location: str = DEFAULT_MESSAGE_LOCATION,
+        message_location: str = DEFAULT_LOCATION,
     ):
         self.spark = warehouse.spark
         self._checkpoint_by = checkpoint_by
-        self._message_location = message_location
         namespace = warehouse.namespace(f"{database}__audit")
         self._starts = namespace.table("etl_task_start")
         self._closes = namespace.table("etl_task_close")
         self.etl_task = namespace.table("etl_task")
-        self.message_log = namespace.table("etl_message_log")
+        self.log = MessageLog(namespace.table("etl_message_log"), message_location)
         self.rejected_requests = namespace.table("rejected_requests")
 
     def create(self, *, replace: bool = False) -> Ledger:
         """Set up the tables. Running this again keeps their history, unless ``replace`` is set."""
-        definitions = {
-            self._starts: ETL_TASK,
-            self._closes: closing.CLOSES,
-            self.message_log: ETL_MESSAGE_LOG,
-            self.rejected_requests: RUN_REQUESTS | {"reason": "string", "rejected_at": "timestamp_ntz"},
-        }
-        for table, columns in definitions.items():
-            table.create(columns, replace=replace)
-        query = closing.current_ledger_sql(self._starts.name, self._closes.name)
+        self._starts.create(ETL_TASK, replace=replace)
+        self._closes.create(closing.CLOSES, replace=replace)
+        self.log.table.create(ETL_MESSAGE_LOG, replace=replace)
+        self.rejected_requests.create(_REJECTED_REQUESTS, replace=replace)
+        query = closing.CURRENT_LEDGER.format(starts=self._starts.name, closes=self._closes.name)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.etl_task.name} AS {query}")
         return self
 
-    def import_runs(self, ledger_rows: DataFrame) -> None:
+    def import_history(self, ledger_rows: DataFrame) -> None:
         """Take over the rows of another ledger. Keys already stored are left as they are."""
         self._starts.append(ledger_rows.join(self._starts.read(), "task_key", "left_anti"))
 
-    def import_messages(self, messages: DataFrame) -> None:
-        """Take over the rows of another log, cutting long text. Keys already stored are left as they are."""
-        self.message_log.append(_fit_log(messages).join(self.message_log.read(), "message_log_key", "left_anti"))
-
     def runs(self) -> DataFrame:
         """All runs as they now stand."""
         return as_runs(self.etl_task.read())
 
-    def describe(self) -> DataFrame:
-        """Every column of the ledger and the log as stored, with how many of its values are filled."""
-
-        def of_table(name: str, table: Table) -> DataFrame:
-            columns = ", ".join(
-                f"named_struct('ordinal', {ordinal}, 'column_name', '{column}', 'data_type', '{kind}', "
-                f"'n_rows', count(*), 'n_filled', count({column}))"
-                for ordinal, (column, kind) in enumerate(table.columns().items(), start=1)
-            )
-            return table.read().selectExpr(f"array({columns}) AS c").selectExpr(f"'{name}' AS table_name", "inline(c)")
-
-        return of_table("etl_task", self.etl_task).union(of_table("etl_message_log", self.message_log))
-
-    def set_aside_invalid(self, requests: DataFrame, at: datetime | None = None) -> None:
-        """Store the requests that cannot be run, each with its reason."""
-        self.rejected_requests.append(invalid_requests(requests).selectExpr("*", f"{literal(time_or_now(at))} AS rejected_at"))
+    def start_runs(self, requests: DataFrame, counts: DataFrame, at: datetime | None = None) -> DataFrame:
+        """Open the valid requests as :meth:`open_runs` does, and store the others with their reasons."""
+        at = time_or_now(at)
+        rejected = invalid_requests(requests).withColumn("rejected_at", wall_clock(at))
+        opened, _ = concurrently(
+            self.spark, lambda: self.open_runs(requests, counts, at), lambda: self.rejected_requests.append(rejected)
+        )
+        return opened
 
     def open_runs(self, requests: DataFrame, counts: DataFrame, at: datetime | None = None) -> DataFrame:
         """Open a run for every valid request, with keys in ``request_id`` order.
@@ -110,124 +91,49 @@ class Ledger:
         time. ``counts`` are the targets' stamp counts. The result is the requests with their key,
         window and initial row count: the very rows that were stored, which no later load changes.
         """
-        at, by = time_or_now(at), self._checkpoint_by
-        checkpoints = source_checkpoints(self.runs(), by).selectExpr(
-            *by, "cdc_max_date AS loaded_until", "sys_change_version_end AS loaded_version"
-        )
-        numbered, highest, *tables = concurrently(
+        by, now = self._checkpoint_by, wall_clock(time_or_now(at))
+        loaded = source_checkpoints(self.runs(), by).select(*by, "cdc_max_date", "sys_change_version_end")
+        checkpoints, sizes, highest = concurrently(
             self.spark,
-            partial(assign_keys, valid_requests(requests), ["request_id"], "number"),
-            partial(_highest, self._starts, "task_key"),
-            partial(Lookup, checkpoints, by),
-            partial(Lookup, summarize(counts, DESTINATION, n_rows="sum(n_rows)"), DESTINATION),
-        )
-        beginning = literal(BEGINNING_OF_TIME)
-        opened = pin(
-            reduce(lambda rows, table: table.join(rows), tables, numbered).selectExpr(
-                *requests.columns,
-                f"number + {highest} AS task_key",
-                f"{literal(at)} AS execution_start_date",
-                f"IF({IS_FULL_LOAD}, {beginning}, coalesce(loaded_until, {beginning})) AS cdc_min_date",
-                f"{literal(at)} AS cdc_max_date",
-                f"coalesce(loaded_version, {NO_VERSION}) AS sys_change_version_start",
-                "coalesce(n_rows, 0) AS target_initial_row_count",
-            )
+            lambda: Lookup(loaded.toDF(*by, "loaded_until", "loaded_version"), by),
+            lambda: Lookup(counts.groupBy(*DESTINATION).agg(F.sum("n_rows").alias("n_rows")), DESTINATION),
+            lambda: highest_key(self._starts.read(), "task_key"),
         )
-        values = SHORT_NAMES | dict.fromkeys((*closing.RESULTS, "successful_processing_ind"), "NULL")
-        self._starts.append(
-            opened.selectExpr(*(f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in ETL_TASK.items()))
+        started = sizes.join(checkpoints.join(valid_requests(requests))).withColumns(
+            {
+                "execution_start_date": now,
+                "cdc_min_date": start_date_after(F.when(~is_full_load(), F.col("loaded_until"))),
+                "cdc_max_date": now,
+                "sys_change_version_start": start_version_after("loaded_version"),
+                "target_initial_row_count": or_zero("n_rows"),
+            }
         )
+        started = started.drop("loaded_until", "loaded_version", "n_rows")
+        opened = assign_keys(started, ["request_id"], "task_key", after=highest)
+        unset = dict.fromkeys((*closing.RESULTS, "successful_processing_ind"), F.lit(None))
+        stored = opened.withColumns({**unset, "cdc_type": F.col("cdc_type").cast("bigint")})
+        self._starts.append(stored.withColumnsRenamed(_LONG_NAMES))
         return opened
 
     def close_runs(
-        self, opened: DataFrame, counts: DataFrame, at: datetime | None = None, *, end_version: str = "0"
+        self, opened: DataFrame, counts: DataFrame, at: datetime | None = None, *, end_version: Column | int = 0
     ) -> None:
         """Close runs as successes, given the targets' stamp counts after the load.
 
-        ``end_version`` is SQL over ``opened`` for the change version that each run reached.
+        ``end_version`` is the change version that each run reached, if it loads by version.
         """
-        closed = opened.selectExpr(
+        closed = opened.select(
             "task_key",
             "source_type",
             *DESTINATION,
-            "bigint(NULL) AS call_id",
-            f"{literal(time_or_now(at))} AS execution_stop_date",
-            f"bigint({end_version}) AS sys_change_version_end",
+            F.lit(None).cast("bigint").alias("call_id"),
+            wall_clock(time_or_now(at)).alias("execution_stop_date"),
+            F.lit(end_version).alias("sys_change_version_end"),
         )
-        self._closes.append(closing.with_load_counts(closed, counts))
+        self._closes.append(closing.LoadCounts(counts).add_to(closed, F.col("task_key")))
 
     def end_runs(self, calls: DataFrame, counts: DataFrame) -> DataFrame:
         """Apply queued close calls and answer each. A run's latest successful call wins."""
         answers = pin(closing.answer_close_calls(calls, self._starts.read(), counts))
         self._closes.append(closing.closes_of(answers))
         return answers
-
-    def log_failures(self, calls: DataFrame) -> DataFrame:
-        """Append queued failure calls to the log, and answer each distinct one with its log row.
-
-        A call that cannot be logged is answered with ``Failure``. Nothing is raised, so trouble with
-        the log never hides the error that was being reported.
-        """
-        has_key = f"coalesce({fully_matches('task_key', '-?[0-9]{1,18}')}, false)"
-        try:
-            logged = self._append_failures(calls.where(has_key).distinct())
-        except Exception as error:
-            logger.exception("The message log could not be written.")
-            return _refusals(calls, f"The message log could not be written: {error}")
-        answered = logged.selectExpr(
-            "call_id", f"'{SUCCESS}' AS status", f"'{NO_ERROR}' AS error_message", *ETL_MESSAGE_LOG
-        )
-        return answered.union(_refusals(calls.where(f"NOT {has_key}"), "The task key is not a number"))
-
-    @contextmanager
-    def logging_failures(self, opened: DataFrame, at: datetime | None = None) -> Iterator[None]:
-        """Log an error raised in the block once for each run, then let it go on. The runs stay unclosed."""
-        try:
-            yield
-        except Exception as error:
-            self.log_failures(
-                opened.selectExpr(
-                    "task_key AS call_id",
-                    "pipeline_run_id AS pipeline_id",
-                    "string(task_key) AS task_key",
-                    "task_name",
-                    f"{literal(f'{type(error).__name__}: {error}')} AS message",
-                    f"{literal(time_or_now(at))} AS called_at",
-                )
-            )
-            raise
-
-    def _append_failures(self, calls: DataFrame) -> DataFrame:
-        keyed = assign_keys(calls, ["call_id"], "message_log_key", after=_highest(self.message_log, "message_log_key"))
-        messages = keyed.selectExpr(
-            "call_id",
-            "message_log_key",
-            "pipeline_id AS pipeline_run_id",
-            "bigint(task_key) AS task_key",
-            "task_name",
-            "'FAILURE' AS message_type",
-            "called_at AS message_date",
-            f"{literal(self._message_location)} AS message_location",
-            "message",
-        )
-        messages = _fit_log(messages)
-        self.message_log.append(messages)
-        return messages
-
-
-def _highest(table: Table, key: str) -> int:
-    return table.read().selectExpr(f"coalesce(max({key}), 0)").first()[0]
-
-
-def _fit_log(messages: DataFrame) -> DataFrame:
-    """Cut text to the length of the log's columns."""
-    limits = {name: kind.strip("varchar()") for name, kind in ETL_MESSAGE_LOG.items() if kind.startswith("varchar")}
-    return messages.selectExpr(
-        *(f"left({name}, {limits[name]}) AS {name}" if name in limits else name for name in messages.columns)
-    )
-
-
-def _refusals(calls: DataFrame, error_message: str) -> DataFrame:
-    no_row = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in unbounded(ETL_MESSAGE_LOG).items()]
-    status = [f"'{FAILURE}' AS status", f"{literal(error_message)} AS error_message"]
-    return calls.select("call_id").distinct().selectExpr("call_id", *status, *no_row)

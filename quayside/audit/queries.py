@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.audit import checkpoints, closing, requests
 from quayside.audit.ledger import Ledger
 from quayside.audit.runs import read_runs
+from quayside.audit.stamps import stamp_counts
+from quayside.functions.text import text_array
 from quayside.schemas import DESTINATION, ROUTE, SOURCE
 from quayside.session import concurrently
 from quayside.sources.datasets import AS_OF, read_dataset
-from quayside.sources.tables import Warehouse
+from quayside.sources.tables import Table, Warehouse
 
 
 def create_audit_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,22 +24,23 @@ def create_audit_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     ledger = Ledger(warehouse).create()
     concurrently(
         spark,
-        lambda: ledger.import_runs(read_dataset(spark, sf_dir, "etl_task")),
-        lambda: ledger.import_messages(read_dataset(spark, sf_dir, "etl_message_log")),
+        lambda: ledger.import_history(read_dataset(spark, sf_dir, "etl_task")),
+        lambda: ledger.log.import_history(read_dataset(spark, sf_dir, "etl_message_log")),
     )
-    return Ledger(warehouse).create().describe()
+    reopened = Ledger(warehouse).create()
+    return _filled_columns("etl_task", reopened.etl_task).union(_filled_columns("etl_message_log", reopened.log.table))
 
 
-def start_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def start_runs(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Open a run for every valid request: its key, its change window and its destination's row count."""
-    return _open_requested_runs(spark, sf_dir).selectExpr(
+    return _start_requested_runs(spark, sf_dir, at).select(
         "request_id",
         "task_key",
         "parent_task_key",
         "task_name",
         "task_group",
         "execution_start_date",
-        "bigint(cdc_type) AS cdc_type",
+        F.col("cdc_type").cast("bigint"),
         "cdc_min_date",
         "cdc_max_date",
         "sys_change_version_start",
@@ -47,9 +53,9 @@ def start_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def run_contexts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_contexts(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Open a run for every valid request, and give the JSON context that its scheduler is handed."""
-    return requests.run_contexts(_open_requested_runs(spark, sf_dir))
+    return requests.run_contexts(_start_requested_runs(spark, sf_dir, at))
 
 
 def rejected_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,22 +66,21 @@ def rejected_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def end_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the queued close calls to the ledger, and answer each with its status and row counts."""
-    counts = closing.stamp_counts(read_dataset(spark, sf_dir, "target_rows"))
-    return _ledger_with_history(Warehouse.scratch(spark), sf_dir).end_runs(read_dataset(spark, sf_dir, "close_calls"), counts)
+    calls = read_dataset(spark, sf_dir, "close_calls")
+    return _ledger_with_history(spark, sf_dir).end_runs(calls, _target_counts(spark, sf_dir))
 
 
 def log_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the queued failure calls to the message log, and answer each with its stored row."""
-    ledger = Ledger(Warehouse.scratch(spark)).create()
-    ledger.import_messages(read_dataset(spark, sf_dir, "etl_message_log"))
-    return ledger.log_failures(read_dataset(spark, sf_dir, "failure_calls")).drop("error_message")
+    log = Ledger(Warehouse.scratch(spark)).create().log
+    log.import_history(read_dataset(spark, sf_dir, "etl_message_log"))
+    return log.log_failures(read_dataset(spark, sf_dir, "failure_calls")).drop("error_message")
 
 
 def apply_completions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger's times and counts as they will be once the queued close calls are applied."""
-    ledger_rows = read_dataset(spark, sf_dir, "etl_task")
-    counts = closing.stamp_counts(read_dataset(spark, sf_dir, "target_rows"))
-    answers = closing.answer_close_calls(read_dataset(spark, sf_dir, "close_calls"), ledger_rows, counts)
+    ledger_rows, calls = read_dataset(spark, sf_dir, "etl_task"), read_dataset(spark, sf_dir, "close_calls")
+    answers = closing.answer_close_calls(calls, ledger_rows, _target_counts(spark, sf_dir))
     return closing.apply_completions(ledger_rows, closing.closes_of(answers)).select(
         "task_key", "execution_start_date", "target_initial_row_count", *closing.RESULTS, "successful_processing_ind"
     )
@@ -101,18 +106,30 @@ def latest_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checkpoints.latest_runs(read_runs(spark, sf_dir), read_dataset(spark, sf_dir, "etl_message_log"))
 
 
-def _ledger_with_history(warehouse: Warehouse, folder: str) -> Ledger:
-    """A stored ledger that holds the runs of a data set folder."""
-    ledger = Ledger(warehouse).create()
-    ledger.import_runs(read_dataset(warehouse.spark, folder, "etl_task"))
+def _ledger_with_history(spark: SparkSession, folder: str) -> Ledger:
+    ledger = Ledger(Warehouse.scratch(spark)).create()
+    ledger.import_history(read_dataset(spark, folder, "etl_task"))
     return ledger
 
 
-def _open_requested_runs(spark: SparkSession, folder: str) -> DataFrame:
-    counts = closing.stamp_counts(read_dataset(spark, folder, "target_rows"))
-    ledger = _ledger_with_history(Warehouse.scratch(spark), folder)
+def _target_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stamp_counts(read_dataset(spark, folder, "target_rows"))
+
+
+def _start_requested_runs(spark: SparkSession, folder: str, at: datetime) -> DataFrame:
     queued = read_dataset(spark, folder, "run_requests")
-    opened, _ = concurrently(
-        spark, lambda: ledger.open_runs(queued, counts, AS_OF), lambda: ledger.set_aside_invalid(queued, AS_OF)
+    return _ledger_with_history(spark, folder).start_runs(queued, _target_counts(spark, folder), at)
+
+
+def _filled_columns(name: str, table: Table) -> DataFrame:
+    """Every column of a table as the catalog describes it, with how many of its values are filled."""
+    columns = table.columns()
+    counts = table.read().agg(F.count("*").alias("n_rows"), F.array(*map(F.count, columns)).alias("filled"))
+    return counts.select("n_rows", F.posexplode("filled").alias("place", "n_filled")).select(
+        F.lit(name).alias("table_name"),
+        (F.col("place") + 1).alias("ordinal"),
+        F.get(text_array(columns), "place").alias("column_name"),
+        F.get(text_array(columns.values()), "place").alias("data_type"),
+        "n_rows",
+        "n_filled",
     )
-    return opened

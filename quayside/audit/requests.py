@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayside.functions.sql import fully_matches
-from quayside.operators.aggregates import summarize
+from quayside.functions.text import fully_matches
 from quayside.schemas import DESTINATION, REQUEST_ARGUMENTS, ROUTE
 
 # The values of cdc_type.
 LOADS_NOTHING, BY_DATE, BY_VERSION = 0, 1, 2
 
-IS_FULL_LOAD = "coalesce(full_load_ind <> 'N', false)"
-
+# The statuses that a caller is answered with, and the error message that means no error.
 SUCCESS, FAILURE, NO_ERROR = "Success", "Failure", "None"
 
-_FAULT = f"""CASE {" ".join(f"WHEN {name} IS NULL THEN '{name} is missing'" for name in ROUTE)}
-    WHEN NOT coalesce({fully_matches("cdc_type", "[0-9]{1,18}")}, false) THEN 'cdc_type is not a number' END"""
-
-# The members of a run context, in order, each with the SQL for its value.
-_CONTEXT = {
+# The members of a run context, in order, each with the column that it is taken from.
+_CONTEXT_MEMBERS = {
     "TaskName": "task_name",
     "TaskGroup": "task_group",
     "TaskKey": "task_key",
@@ -27,7 +23,7 @@ _CONTEXT = {
     "CDC_MIN_DATE": "cdc_min_date",
     "CDC_MAX_DATE": "cdc_max_date",
     "SYS_CHANGE_VERSION_START": "sys_change_version_start",
-    "SYS_CHANGE_VERSION_END": "'-1'",
+    "SYS_CHANGE_VERSION_END": "sys_change_version_end",
     "SQLContainer": "sql_container",
     "SQLDirectory": "sql_directory",
     "SQLInsertFileName": "sql_insert_file_name",
@@ -42,39 +38,56 @@ _CONTEXT = {
     "SourceType": "source_type",
     "BlobContainer": "blob_container",
     "AuditDB": "audit_db",
-    "Status": f"'{SUCCESS}'",
-    "ErrorMessage": f"'{NO_ERROR}'",
+    "Status": "status",
+    "ErrorMessage": "error_message",
 }
+_CONTEXT_CONSTANTS = {"sys_change_version_end": "-1", "status": SUCCESS, "error_message": NO_ERROR}
+_CONTEXT_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def make_requests(rows: DataFrame, request_id: str, **arguments: str) -> DataFrame:
+def make_requests(rows: DataFrame, request_id: Column, **arguments: Column | str | int) -> DataFrame:
     """Build a request from each row.
 
-    An argument is the SQL given for it, else the row's column of that name, else null.
-    ``request_id`` may be anything that orders the requests.
+    An argument is the expression or constant given for it, else the row's column of that name, else
+    null. ``request_id`` may be anything that orders the requests.
     """
-    values = {name: arguments.get(name, name if name in rows.columns else "NULL") for name in REQUEST_ARGUMENTS}
-    return rows.selectExpr(f"{request_id} AS request_id", *(f"string({sql}) AS {name}" for name, sql in values.items()))
+    unknown = sorted(set(arguments) - set(REQUEST_ARGUMENTS))
+    if unknown:
+        raise ValueError(f"Unknown request arguments: {', '.join(unknown)}.")
+    values = {name: F.col(name) for name in rows.columns if name in REQUEST_ARGUMENTS} | arguments
+    texts = [F.lit(values.get(name)).cast("string") for name in REQUEST_ARGUMENTS]
+    return rows.select(request_id, *texts).toDF("request_id", *REQUEST_ARGUMENTS)
+
+
+def is_full_load() -> Column:
+    """Whether a request asks for a full load: its flag is anything but null or ``N``."""
+    return F.coalesce("full_load_ind", F.lit("N")) != "N"
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The requests that name a whole source and destination and have a numeric ``cdc_type``."""
-    return requests.where(f"{_FAULT} IS NULL")
+    return requests.dropna(subset=list(ROUTE)).where(_has_cdc_type())
 
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """The other requests, each with the ``reason`` why no run can be opened for it."""
-    return requests.selectExpr("*", f"{_FAULT} AS reason").where("reason IS NOT NULL")
+    missing = [F.when(F.isnull(name), f"{name} is missing") for name in ROUTE]
+    reason = F.coalesce(*missing, F.when(~_has_cdc_type(), "cdc_type is not a number"))
+    return requests.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def first_per_destination(requests: DataFrame) -> DataFrame:
     """Each destination's earliest valid request; two runs must not write to one table at once."""
-    first = summarize(valid_requests(requests), DESTINATION, request=f"min_by(struct({', '.join(requests.columns)}), request_id)")
-    return first.select("request.*")
+    earliest = F.min_by(F.struct("*"), "request_id").alias("request")
+    return valid_requests(requests).groupBy(*DESTINATION).agg(earliest).select("request.*")
 
 
 def run_contexts(opened: DataFrame) -> DataFrame:
     """``(request_id, context)``: each opened run as the JSON object that its later steps are handed."""
-    members = ", ".join(f"'{name}', {sql}" for name, sql in _CONTEXT.items())
-    options = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    return opened.selectExpr("request_id", f"to_json(named_struct({members}), {options}) AS context")
+    completed = opened.withColumns({name: F.lit(value) for name, value in _CONTEXT_CONSTANTS.items()})
+    members = completed.select("request_id", *_CONTEXT_MEMBERS.values()).toDF("request_id", *_CONTEXT_MEMBERS)
+    return members.select("request_id", F.to_json(F.struct(*_CONTEXT_MEMBERS), _CONTEXT_FORMAT).alias("context"))
+
+
+def _has_cdc_type() -> Column:
+    return fully_matches("cdc_type", "[0-9]{1,18}")

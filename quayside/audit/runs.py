@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.functions.sql import fully_matches, literal
+from quayside.functions.text import fully_matches
+from quayside.functions.times import seconds_between
 from quayside.schemas import SOURCE
 from quayside.sources.datasets import read_dataset
 
@@ -20,10 +22,8 @@ SHORT_NAMES = {
     "destination_object_view_name": "dest_view",
 }
 
-# A Master run loads nothing; it only starts other runs.
+# The source type of a run that loads nothing and only starts other runs.
 MASTER = "Master"
-IS_MASTER = f"(source_type <=> '{MASTER}')"
-IS_SUCCESS = "(successful_processing_ind <=> true AND execution_stop_date IS NOT NULL)"
 
 
 def as_runs(ledger_rows: DataFrame) -> DataFrame:
@@ -36,15 +36,37 @@ def read_runs(spark: SparkSession, folder: str) -> DataFrame:
     return as_runs(read_dataset(spark, folder, "etl_task"))
 
 
+def is_master() -> Column:
+    """Whether a run, request or call is a Master's; a null source type is not."""
+    return F.equal_null("source_type", F.lit(MASTER))
+
+
+def is_success() -> Column:
+    """Whether a run was closed: it has a true flag and a stop time. Never null."""
+    return F.equal_null("successful_processing_ind", F.lit(True)) & F.isnotnull("execution_stop_date")
+
+
+def duration() -> Column:
+    """The exact seconds from a run's start to its stop."""
+    return seconds_between(F.col("execution_start_date"), F.col("execution_stop_date"))
+
+
+def key_from_text(text: str) -> Column:
+    """The key that a text column spells exactly; null for ``'07'``, ``' 7'`` or ``'undefined'``."""
+    return F.when(fully_matches(text, "0|-?[1-9][0-9]*"), F.col(text).try_cast("bigint"))
+
+
 def successful_runs(runs: DataFrame, source: Sequence[str] | None = None) -> DataFrame:
     """The runs that were closed as successes, of all sources or of one ``(db, schema, table)``."""
-    of_source = [f"{name} = {literal(value)}" for name, value in zip(SOURCE, source or ())]
-    return runs.where(" AND ".join([IS_SUCCESS, *of_source]))
+    if source is not None:
+        for name, value in zip(SOURCE, source, strict=True):
+            runs = runs.where(F.col(name) == value)
+    return runs.where(is_success())
 
 
 def loading_runs(runs: DataFrame) -> DataFrame:
     """The runs that move data: all but the Masters."""
-    return runs.where(f"NOT {IS_MASTER}")
+    return runs.where(~is_master())
 
 
 def with_state(runs: DataFrame, messages: DataFrame) -> DataFrame:
@@ -52,12 +74,6 @@ def with_state(runs: DataFrame, messages: DataFrame) -> DataFrame:
 
     The ledger alone cannot tell a failed run from one still going, since neither is closed.
     """
-    logged = messages.selectExpr("task_key", "true AS is_logged").distinct()
-    state = f"CASE WHEN {IS_SUCCESS} THEN 'success' WHEN is_logged THEN 'failed' ELSE 'open' END AS state"
-    return runs.join(logged, "task_key", "left").selectExpr(*runs.columns, state)
-
-
-def key_from_text(text: str) -> str:
-    """SQL for the key that a text spells exactly; null for ``'07'``, ``' 7'`` or ``'undefined'``."""
-    number = f"try_cast({text} AS BIGINT)"
-    return f"IF({fully_matches(text, '0|-?[1-9][0-9]*')}, {number}, NULL)"
+    logged = messages.select("task_key", F.lit(True).alias("is_logged")).distinct()
+    state = F.when(is_success(), "success").when(F.col("is_logged"), "failed").otherwise("open")
+    return runs.join(logged, "task_key", "left").withColumn("state", state).drop("is_logged")

@@ -1,33 +1,30 @@
 """Business-day arithmetic under each invoice's own holiday calendar.
 
 Every day gets the number of business days up to and including it. A distance is then a difference
-of two numbers and an offset is a sum, so no invoice is ever expanded into its days.
+of two numbers and an offset is a sum, so no invoice is ever expanded into its days. The numbered
+days are a few times the calendar's size, which bounds their broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.calendars.dimension import DEFAULT_CALENDAR, Calendar
-from quayside.functions.sql import literal
+from quayside.functions.text import text_array
+from quayside.operators.aggregates import or_zero
 
 # The calendar column that flags each country's holidays. Other countries rest only at weekends.
 HOLIDAY_FLAGS = {"US": "is_holiday_usa", "UK": "is_holiday_uk"}
 
-_SCHEME = f"coalesce(int(array_position(array({', '.join(map(literal, HOLIDAY_FLAGS))}), country)), 0) AS scheme"
-
 
 def business_day_numbers(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """``(scheme, date, is_open, number)`` for every day under each holiday scheme; scheme 0 has none."""
     flags = list(HOLIDAY_FLAGS.values())
-    days = calendar.days(spark, ["date", "is_weekday", *flags]).selectExpr(
-        "date", "is_weekday", f"posexplode(array(false, {', '.join(flags)})) AS (scheme, is_holiday)"
-    )
-    marked = days.selectExpr("scheme", "date", "is_weekday AND NOT is_holiday AS is_open")
-    return marked.selectExpr(
-        "*", "count_if(is_open) OVER (PARTITION BY scheme ORDER BY date ROWS UNBOUNDED PRECEDING) AS number"
-    )
+    days = calendar.days(spark, ["date", "is_weekday", *flags])
+    schemes = days.select("*", F.posexplode(F.array(F.lit(False), *flags)).alias("scheme", "is_holiday"))
+    marked = schemes.select("scheme", "date", (F.col("is_weekday") & ~F.col("is_holiday")).alias("is_open"))
+    return marked.withColumn("number", F.count_if("is_open").over(Window.partitionBy("scheme").orderBy("date")))
 
 
 def business_days_to_pay(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -36,11 +33,12 @@ def business_days_to_pay(invoices: DataFrame, calendar: Calendar = DEFAULT_CALEN
     Both are null if a date is missing or outside the calendar, or the payment came first.
     """
     numbers = business_day_numbers(invoices.sparkSession, calendar)
-    issued = _with_number(invoices.selectExpr("*", _SCHEME), numbers, "invoice_date", "issued_number")
-    paid = _with_number(issued, numbers, "paid_date", "paid_number").selectExpr(
-        *invoices.columns, "IF(paid_date >= invoice_date, int(paid_number - issued_number), NULL) AS business_days"
+    issued = _with_number(_with_scheme(invoices), numbers, "invoice_date", "issued_number")
+    paid = _with_number(issued, numbers, "paid_date", "paid_number")
+    elapsed = F.when(F.col("paid_date") >= F.col("invoice_date"), F.col("paid_number") - F.col("issued_number"))
+    return paid.select(
+        *invoices.columns, elapsed.cast("int").alias("business_days"), (elapsed > F.col("terms_days")).alias("is_late")
     )
-    return paid.selectExpr("*", "business_days > terms_days AS is_late")
 
 
 def due_dates(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -48,17 +46,21 @@ def due_dates(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Dat
 
     It is null for missing or negative terms, and if either date lies outside the calendar.
     """
-    numbers = business_day_numbers(invoices.sparkSession, calendar)
-    issued = _with_number(invoices.selectExpr("*", _SCHEME), numbers, "invoice_date", "issued_number")
-    open_days = numbers.where("is_open").selectExpr("scheme", "number AS due_number", "date AS open_day")
-    due = issued.selectExpr("*", "issued_number + terms_days AS due_number")
-    return due.join(F.broadcast(open_days), ["scheme", "due_number"], "left").selectExpr(
-        *invoices.columns,
-        """CASE WHEN terms_days > 0 THEN open_day
-            WHEN terms_days = 0 AND issued_number IS NOT NULL THEN invoice_date END AS due_date""",
+    numbers, terms = business_day_numbers(invoices.sparkSession, calendar), F.col("terms_days")
+    issued = _with_number(_with_scheme(invoices), numbers, "invoice_date", "issued_number")
+    open_days = numbers.where("is_open").select("scheme", "number", F.col("date").alias("open_day"))
+    due = issued.withColumn("number", F.col("issued_number") + terms)
+    due_date = F.when(terms > 0, F.col("open_day")).when((terms == 0) & F.isnotnull("number"), F.col("invoice_date"))
+    return due.join(F.broadcast(open_days), ["scheme", "number"], "left").select(
+        *invoices.columns, due_date.alias("due_date")
     )
 
 
+def _with_scheme(invoices: DataFrame) -> DataFrame:
+    scheme = or_zero(F.array_position(text_array(HOLIDAY_FLAGS), F.col("country")))
+    return invoices.withColumn("scheme", scheme.cast("int"))
+
+
 def _with_number(invoices: DataFrame, numbers: DataFrame, column: str, name: str) -> DataFrame:
-    role = numbers.selectExpr("scheme", f"date AS {column}", f"number AS {name}")
+    role = numbers.select("scheme", "date", "number").toDF("scheme", column, name)
     return invoices.join(F.broadcast(role), ["scheme", column], "left")

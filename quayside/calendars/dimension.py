@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import date_attribute, with_date_attributes
-from quayside.functions.sql import literal, quote
+from quayside.functions.dates import date_key, with_date_attributes
+from quayside.functions.text import quote
 from quayside.sources.tables import Table
 
+# The dimension's columns, in order.
 COLUMNS = (
     "date_key",
     "date",
@@ -52,9 +53,10 @@ COLUMNS = (
     "holiday_uk",
 )
 
-# The unknown member's key, and its other values by column type.
+# The unknown member's key, its other values by column type, and the two columns that differ from those.
 UNKNOWN_KEY = -1
-UNKNOWN_VALUES = {"int": 0, "string": "NA", "boolean": False, "date": date(1990, 1, 1)}
+_UNKNOWN_BY_TYPE = {"int": 0, "string": "NA", "boolean": False, "date": date(1990, 1, 1)}
+_UNKNOWN_BY_NAME = {"date_key": UNKNOWN_KEY, "full_date_uk": "1/1/1990", "full_date_usa": "1/1/1990"}
 
 # Four Gregorian centuries. The limit is what makes a calendar safe to broadcast.
 MAX_DAYS = 146_097
@@ -80,38 +82,36 @@ class Calendar:
         """The number of days; none if the end is not after the start."""
         return max((self.end - self.start).days, 0)
 
-    def covers(self, day: str) -> str:
-        """SQL for whether a date lies in the calendar."""
-        return f"({day} >= {literal(self.start)} AND {day} < {literal(self.end)})"
+    def covers(self, day: Column) -> Column:
+        """Whether a date lies in the calendar."""
+        return (day >= _date(self.start)) & (day < _date(self.end))
 
-    def key(self, day: str) -> str:
-        """SQL for a date's key, which is the unknown member's for a null or uncovered date."""
-        return f"IF({self.covers(day)}, {date_attribute('date_key', day)}, {UNKNOWN_KEY})"
+    def key(self, day: Column) -> Column:
+        """A date's key, which is the unknown member's for a null or uncovered date."""
+        return F.when(self.covers(day), date_key(day)).otherwise(UNKNOWN_KEY)
 
     def days(self, spark: SparkSession, columns: Sequence[str] = COLUMNS) -> DataFrame:
         """One row per day."""
-        spine = spark.range(0, self.n_days, numPartitions=1).selectExpr(
-            f"date_add({literal(self.start)}, int(id)) AS _day"
-        )
-        described = with_date_attributes(spine, "_day", columns, literal_holidays=self.literal_holidays)
-        return described.drop("_day")
+        offsets = spark.range(0, self.n_days, numPartitions=1)
+        spine = offsets.select(F.date_add(_date(self.start), F.col("id").cast("int")).alias("_day"))
+        return with_date_attributes(spine, "_day", columns, literal_holidays=self.literal_holidays).drop("_day")
 
     def dimension(self, spark: SparkSession, columns: Sequence[str] = COLUMNS) -> DataFrame:
         """The days and the unknown member. That row has a real date, so join on ``date_key``."""
         days = self.days(spark, columns)
-        unknown = [UNKNOWN_KEY if name == "date_key" else UNKNOWN_VALUES[kind] for name, kind in days.dtypes]
-        return days.union(spark.sql(f"SELECT {', '.join(map(literal, unknown))}"))
+        unknown = [F.lit(_UNKNOWN_BY_NAME.get(name, _UNKNOWN_BY_TYPE[kind])) for name, kind in days.dtypes]
+        return days.union(spark.range(0, 1, numPartitions=1).select(*unknown))
 
     def attach(self, facts: DataFrame, column: str, columns: Sequence[str], *, prefix: str = "") -> DataFrame:
         """Add ``date_key`` and other calendar columns for a date or time column of the facts.
 
         No fact is lost or repeated. ``prefix`` tells the roles apart when a fact has several dates.
         """
-        names = ["date_key", *(name for name in columns if name != "date_key")]
-        role = self.dimension(facts.sparkSession, names).toDF(*(prefix + name for name in names))
-        keyed = facts.withColumn("_date_key", F.expr(self.key(f"date({quote(column)})")))
-        joined = keyed.join(F.broadcast(role), F.expr(f"_date_key = {quote(prefix + 'date_key')}"), "left")
-        return joined.drop("_date_key")
+        names = [name for name in columns if name != "date_key"]
+        role = self.dimension(facts.sparkSession, ["date_key", *names]).toDF("_member", *(prefix + n for n in names))
+        key = prefix + "date_key"
+        keyed = facts.withColumn(key, self.key(F.col(quote(column)).cast("date")))
+        return keyed.join(F.broadcast(role), F.col(quote(key)) == F.col("_member"), "left").drop("_member")
 
     def publish(self, table: Table) -> None:
         """Store the whole dimension in a table, in place of whatever it held."""
@@ -120,3 +120,7 @@ class Calendar:
 
 
 DEFAULT_CALENDAR = Calendar()
+
+
+def _date(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")

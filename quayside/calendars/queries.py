@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.calendars import business_days, totals, weekdays
 from quayside.calendars.dimension import DEFAULT_CALENDAR
 from quayside.functions import dates
-from quayside.functions.holidays import MONDAY
+from quayside.functions.holidays import MONDAY, UK_LITERAL_HOLIDAYS, holiday_name
 from quayside.sources.datasets import read_dataset
 from quayside.sources.tables import Warehouse
 
@@ -37,9 +38,9 @@ def us_holidays(spark: SparkSession, sf_dir: str) -> DataFrame:
 def uk_holidays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The UK holiday that each invoice is dated on, by the true dates and by the fixed ones."""
     invoices = _invoices(spark, sf_dir, "invoice_date")
-    fixed = dates.date_attribute("holiday_uk", "invoice_date", literal_holidays=True)
     marked = dates.with_date_attributes(invoices, "invoice_date", ["holiday_uk", "is_holiday_uk"])
-    return marked.selectExpr("*", f"{fixed} AS holiday_uk_literal").drop("invoice_date")
+    fixed = holiday_name(F.col("invoice_date"), UK_LITERAL_HOLIDAYS)
+    return marked.withColumn("holiday_uk_literal", fixed).drop("invoice_date")
 
 
 def attach_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def attach_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def invoices_by_calendar_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the full date dimension, and give each of its rows the invoices that fall on it."""
-    table = Warehouse.scratch(spark).namespace("dw__core").table("dim_date")
+    table = Warehouse.scratch(spark).table("dw", "core", "dim_date")
     DEFAULT_CALENDAR.publish(table)
     return totals.totals_by_member(_invoices(spark, sf_dir, "invoice_date", "amount"), table.read())
 

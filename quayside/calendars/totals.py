@@ -6,31 +6,37 @@ bounded by the calendar however many facts one account or country has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.calendars.dimension import COLUMNS, DEFAULT_CALENDAR, UNKNOWN_KEY, Calendar
+from quayside.calendars.dimension import DEFAULT_CALENDAR, UNKNOWN_KEY, Calendar
 from quayside.functions.dates import with_date_attributes
-from quayside.operators.aggregates import summarize
-from quayside.operators.joins import join_matching_nulls
+from quayside.functions.text import text_array
+from quayside.operators.aggregates import or_zero, total
 from quayside.operators.materialize import pin
+from quayside.sources.datasets import local_rows
 
-AMOUNT = "CAST(coalesce(sum(amount), 0) AS DECIMAL(24, 2))"
+MONEY = "decimal(24,2)"
 
+_REVENUE = "decimal(28,2)"
+_PERIODS = ("year", "quarter", "month")
+_WEEK = ("year", "week_of_year")
 
-def daily_totals(invoices: DataFrame) -> DataFrame:
-    """``(date, n_invoices, amount)`` for each date that has invoices."""
-    dated = invoices.selectExpr("invoice_date AS date", "amount")
-    return summarize(dated, ["date"], n_invoices="count(*)", amount=AMOUNT)
+
+def total_amount() -> Column:
+    """The sum of the amounts that are not null."""
+    return total("amount").cast(MONEY).alias("amount")
+
+
+def with_invoice_totals(days: DataFrame, invoices: DataFrame, key: str, invoice_key: Column) -> DataFrame:
+    """Add to calendar rows the ``n_invoices`` and ``amount`` of the invoices whose key is theirs; 0 if none."""
+    totals = invoices.groupBy(invoice_key.alias(key)).agg(F.count("*").alias("n_invoices"), total_amount())
+    return days.join(totals, key, "left").withColumns({name: or_zero(name) for name in ("n_invoices", "amount")})
 
 
 def totals_by_member(invoices: DataFrame, dimension: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every row of a stored dimension, the unknown member too, with the invoices that fall on it."""
-    keyed = invoices.selectExpr(f"{calendar.key('invoice_date')} AS date_key", "amount")
-    totals = summarize(keyed, ["date_key"], n_invoices="count(*)", amount=AMOUNT)
-    return dimension.join(totals, "date_key", "left").selectExpr(
-        *COLUMNS, "coalesce(n_invoices, 0) AS n_invoices", "coalesce(amount, 0) AS amount"
-    )
+    return with_invoice_totals(dimension, invoices, "date_key", calendar.key(F.col("invoice_date")))
 
 
 def revenue_by_day_type(orders: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -38,68 +44,75 @@ def revenue_by_day_type(orders: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
 
     Prices are rounded to cents and summed exactly; one that is no finite number adds nothing.
     """
-    priced = orders.selectExpr("date(o_orderdate) AS day", "try_cast(o_totalprice AS DECIMAL(28, 2)) AS price")
-    daily = summarize(priced, ["day"], n_orders="count(*)", revenue="sum(price)")
-    typed = calendar.attach(daily, "day", ["year", "is_holiday_usa", "is_weekday"]).selectExpr(
-        "*",
-        f"""CASE WHEN date_key = {UNKNOWN_KEY} THEN 'unknown' WHEN is_holiday_usa THEN 'holiday'
-            WHEN is_weekday THEN 'weekday' ELSE 'weekend' END AS day_type""",
+    daily = orders.groupBy(F.to_date("o_orderdate").alias("day")).agg(
+        F.count("*").alias("n_orders"), F.sum(F.col("o_totalprice").try_cast(_REVENUE)).alias("revenue")
     )
-    return summarize(
-        typed,
-        ["year", "day_type"],
-        n_orders="sum(n_orders)",
-        revenue="CAST(coalesce(sum(revenue), 0) AS DECIMAL(28, 2))",
+    day_type = (
+        F.when(F.col("date_key") == UNKNOWN_KEY, "unknown")
+        .when(F.col("is_holiday_usa"), "holiday")
+        .when(F.col("is_weekday"), "weekday")
+        .otherwise("weekend")
+    )
+    return (
+        calendar.attach(daily, "day", ["year", "is_holiday_usa", "is_weekday"])
+        .groupBy("year", day_type.alias("day_type"))
+        .agg(F.sum("n_orders").alias("n_orders"), total("revenue").cast(_REVENUE).alias("revenue"))
     )
 
 
 def calendar_rollup(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Invoices, exact distinct accounts and amounts by month, quarter, year and all time."""
-    periods = ["year", "quarter", "month"]
-    dated = calendar.attach(invoices, "invoice_date", periods)
-    by_account = summarize(dated, [*periods, "account_id"], n_invoices="count(*)", amount="sum(amount)")
+    by_account = (
+        calendar.attach(invoices, "invoice_date", _PERIODS)
+        .groupBy(*_PERIODS, "account_id")
+        .agg(F.count("*").alias("n_invoices"), total_amount())
+    )
     # A rollup of no rows is empty, so a row that counts for nothing keeps the grand total present.
-    seeded = by_account.unionByName(invoices.sparkSession.sql("SELECT 0L AS n_invoices"), allowMissingColumns=True)
-    rolled = seeded.rollup(*periods).agg(
-        F.expr("array('month', 'quarter', 'year', 'all')[bit_count(grouping_id())] AS grain"),
-        F.expr("sum(n_invoices) AS n_invoices"),
-        F.expr("count(DISTINCT account_id) AS n_accounts"),
-        F.expr(f"{AMOUNT} AS amount"),
+    nothing = local_rows(invoices.sparkSession, [{"n_invoices": 0}], dict(by_account.dtypes))
+    rolled = (
+        by_account.union(nothing)
+        .rollup(*_PERIODS)
+        .agg(
+            text_array(["month", "quarter", "year", "all"])[F.bit_count(F.grouping_id())].alias("grain"),
+            F.sum("n_invoices").alias("n_invoices"),
+            F.count_distinct("account_id").alias("n_accounts"),
+            total_amount(),
+        )
     )
     present = rolled.where("n_invoices > 0 OR grain = 'all'")
-    return present.select("grain", *periods, "n_invoices", "n_accounts", "amount")
+    return present.select("grain", *_PERIODS, "n_invoices", "n_accounts", "amount")
 
 
 def period_to_date(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every account's month-, quarter- and year-to-date totals on each day it was invoiced."""
-    daily = summarize(
-        invoices.where(calendar.covers("invoice_date")), ["account_id", "invoice_date"], day_amount=AMOUNT
+    daily = (
+        invoices.where(calendar.covers(F.col("invoice_date")))
+        .groupBy("account_id", "invoice_date")
+        .agg(total_amount().alias("day_amount"))
     )
-    dated = with_date_attributes(daily, "invoice_date", ["year", "quarter", "month"])
 
-    def to_date(*periods: str) -> str:
-        window = f"PARTITION BY account_id, {', '.join(periods)} ORDER BY invoice_date ROWS UNBOUNDED PRECEDING"
-        return f"CAST(sum(day_amount) OVER ({window}) AS DECIMAL(24, 2)) AS {periods[-1]}_to_date"
+    def to_date(period: str) -> Column:
+        window = Window.partitionBy("account_id", "year", period).orderBy("invoice_date")
+        return F.sum("day_amount").over(window).cast(MONEY).alias(f"{period}_to_date")
 
     # One shuffle by account and year, of at most 366 rows each, serves all three windows.
-    return dated.repartition("account_id", "year").selectExpr(
-        *daily.columns, to_date("year", "month"), to_date("year", "quarter"), to_date("year")
-    )
+    years = with_date_attributes(daily, "invoice_date", _PERIODS).repartition("account_id", "year")
+    return years.select(*daily.columns, *map(to_date, reversed(_PERIODS)))
 
 
 def weekly_year_over_year(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each country's total in every week, empty ones too, against the same week a year earlier."""
-    week = ["year", "week_of_year"]
-    covered = invoices.selectExpr(
-        "country", "amount", f"IF({calendar.covers('invoice_date')}, invoice_date, NULL) AS day"
-    )
-    totals = pin(summarize(with_date_attributes(covered, "day", week), ["country", *week], amount=AMOUNT))
-    weeks = summarize(calendar.days(invoices.sparkSession, week), week, n_days="int(count(*))")
-    years = f"explode(sequence({calendar.start.year}, {calendar.end.year})) AS year"
-    grid = totals.select("country").distinct().selectExpr("country", years).join(F.broadcast(weeks), "year")
-    filled = join_matching_nulls(grid, totals, ["country", *week]).selectExpr(
-        "country", *week, "n_days", "coalesce(amount, 0) AS amount"
+    totals = pin(calendar.attach(invoices, "invoice_date", _WEEK).groupBy("country", *_WEEK).agg(total_amount()))
+    weeks = calendar.days(invoices.sparkSession, _WEEK).groupBy(*_WEEK).agg(F.count("*").cast("int").alias("n_days"))
+    years = F.explode(F.sequence(F.lit(calendar.start.year), F.lit(calendar.end.year)))
+    grid = totals.select("country").distinct().withColumn("year", years).join(F.broadcast(weeks), "year")
+    filled = (
+        grid.unionByName(totals, allowMissingColumns=True)
+        .groupBy("country", *_WEEK)
+        .agg(F.max("n_days").alias("n_days"), total_amount())
+        .where("n_days IS NOT NULL")
     )
-    year_before = "PARTITION BY country, week_of_year ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    compared = filled.selectExpr("*", f"max(amount) OVER ({year_before}) AS prior_amount")
-    return compared.selectExpr("*", "try_divide(double(amount - prior_amount), double(abs(prior_amount))) AS growth")
+    year_before = Window.partitionBy("country", "week_of_year").orderBy("year").rangeBetween(-1, -1)
+    prior = F.col("prior_amount")
+    growth = F.try_divide((F.col("amount") - prior).cast("double"), F.abs(prior).cast("double"))
+    return filled.withColumn("prior_amount", F.max("amount").over(year_before)).withColumn("growth", growth)

@@ -12,48 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.calendars.dimension import DEFAULT_CALENDAR, Calendar
-from quayside.calendars.totals import AMOUNT, daily_totals
-from quayside.functions.dates import date_attribute
-from quayside.functions.sql import literal, quote
-from quayside.operators.aggregates import summarize
+from quayside.calendars.totals import total_amount, with_invoice_totals
+from quayside.functions.dates import date_key
+from quayside.functions.text import quote
 
 _MONTH_AND_WEEKDAY = ("year", "month", "day_of_week_usa")
-_POSITIONS = {"first": "n = 1", "last": "date_add(date, 7) > last_day(date)"}
 
 
 def weekday_extents(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each weekday's first date, last date and count in every month, with what was invoiced on them."""
-    days = calendar.days(invoices.sparkSession, ["date", "date_key", *_MONTH_AND_WEEKDAY])
-    extents = summarize(
-        days.join(daily_totals(invoices.where(calendar.covers("invoice_date"))), "date", "left"),
-        _MONTH_AND_WEEKDAY,
-        first_key="min(date_key)",
-        last_key="max(date_key)",
-        n_days="int(count(*))",
-        n_invoices="coalesce(sum(n_invoices), 0)",
-        amount=AMOUNT,
+    days, dated = calendar.days(invoices.sparkSession, ["date", "date_key", *_MONTH_AND_WEEKDAY]), F.col("invoice_date")
+    extents = (
+        with_invoice_totals(days, invoices.where(calendar.covers(dated)), "date", dated)
+        .groupBy(*_MONTH_AND_WEEKDAY)
+        .agg(
+            F.min("date_key").alias("first_key"),
+            F.max("date_key").alias("last_key"),
+            F.count("*").cast("int").alias("n_days"),
+            F.sum("n_invoices").alias("n_invoices"),
+            total_amount(),
+        )
     )
-    return extents.selectExpr("*", "double(amount) / n_days AS amount_per_day")
+    return extents.withColumn("amount_per_day", F.col("amount").cast("double") / F.col("n_days"))
 
 
-def rank_weekdays(
-    spark: SparkSession, month: int, weekday: int, calendar: Calendar = DEFAULT_CALENDAR
-) -> DataFrame:
+def rank_weekdays(spark: SparkSession, month: int, weekday: int, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """``(date, date_key, year, n)`` for a month's Mondays, or other weekday, numbered within each year."""
     if not (1 <= month <= 12 and 1 <= weekday <= 7):
         raise ValueError(f"Expected a month of 1 to 12 and a weekday of 1 to 7, got {month} and {weekday}.")
     days = calendar.days(spark, ["date", "date_key", "day_of_week_in_month", *_MONTH_AND_WEEKDAY])
-    chosen = days.where(f"month = {month} AND day_of_week_usa = {weekday}")
-    return chosen.selectExpr("date", "date_key", "year", "day_of_week_in_month AS n")
+    chosen = days.where((F.col("month") == month) & (F.col("day_of_week_usa") == weekday))
+    return chosen.select("date", "date_key", "year", F.col("day_of_week_in_month").alias("n"))
 
 
 def first_or_last_weekday(
     spark: SparkSession, month: int, weekday: int, which: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """``(date, date_key)`` of every year's ``"first"`` or ``"last"`` given weekday of a month."""
-    if which not in _POSITIONS:
+    if which not in ("first", "last"):
         raise ValueError(f"which must be 'first' or 'last', not {which!r}.")
-    return rank_weekdays(spark, month, weekday, calendar).where(_POSITIONS[which]).select("date", "date_key")
+    is_chosen = F.col("n") == 1 if which == "first" else F.date_add("date", 7) > F.last_day("date")
+    return rank_weekdays(spark, month, weekday, calendar).where(is_chosen).select("date", "date_key")
 
 
 def facts_on_weekdays(
@@ -64,26 +63,24 @@ def facts_on_weekdays(
 ) -> DataFrame:
     """The facts dated on each named ``(month, weekday, "first" | "last")``, found in one scan."""
     chosen = [
-        first_or_last_weekday(facts.sparkSession, *selection, calendar).selectExpr(
-            f"date AS {quote(column)}", f"{literal(name)} AS selection", "date_key"
-        )
+        first_or_last_weekday(facts.sparkSession, *selection, calendar).withColumn("selection", F.lit(name))
         for name, selection in selections.items()
     ]
-    return facts.where(calendar.covers(quote(column))).join(F.broadcast(reduce(DataFrame.union, chosen)), column)
+    days = reduce(DataFrame.union, chosen).withColumnRenamed("date", column)
+    return facts.where(calendar.covers(F.col(quote(column)))).join(F.broadcast(days), column)
 
 
 def day_after_nth_weekday(
     invoices: DataFrame, month: int, weekday: int, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Number a month's given weekdays in every year, and total the invoices of the day after each."""
-    anchors = rank_weekdays(invoices.sparkSession, month, weekday, calendar)
-    following = anchors.selectExpr("year", "n", "date_key AS anchor_key", "date_add(date, 1) AS date")
-    totals = daily_totals(invoices.where(f"dayofweek(invoice_date) = {weekday % 7 + 1}"))
-    return following.join(totals, "date", "left").selectExpr(
+    following = rank_weekdays(invoices.sparkSession, month, weekday, calendar).withColumn("date", F.date_add("date", 1))
+    on_next_weekday = invoices.where(F.dayofweek("invoice_date") == weekday % 7 + 1)
+    return with_invoice_totals(following, on_next_weekday, "date", F.col("invoice_date")).select(
         "year",
         "n",
-        "anchor_key",
-        f"{date_attribute('date_key', 'date')} AS next_key",
-        "coalesce(n_invoices, 0) AS n_invoices",
-        "coalesce(amount, 0) AS amount",
+        F.col("date_key").alias("anchor_key"),
+        date_key(F.col("date")).alias("next_key"),
+        "n_invoices",
+        "amount",
     )

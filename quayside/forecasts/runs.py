@@ -7,113 +7,129 @@ outcomes of those runs of the same load that had stopped by then.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.audit.runs import IS_SUCCESS, loading_runs
-from quayside.functions.sql import literal
-from quayside.functions.times import BEGINNING_OF_TIME, seconds_between
+from quayside.audit.runs import duration, is_success, loading_runs
+from quayside.functions.rows import stacked
+from quayside.functions.times import BEGINNING_OF_TIME, wall_clock
+from quayside.operators.aggregates import or_zero
 from quayside.operators.materialize import pin_and_measure
-from quayside.operators.ordered import running
+from quayside.operators.ordered import running, running_count, running_max, running_sum
 from quayside.schemas import ROUTE
 
-_SECONDS = f"greatest(double({seconds_between('execution_start_date', 'execution_stop_date')}), 0)"
+# The source types that get a feature of their own.
+_SOURCE_TYPES = ("Api", "File", "Warehouse")
 
-_START_FEATURES = {
-    "is_full_load": f"cdc_min_date = {literal(BEGINNING_OF_TIME)}",
-    "target_size": "log1p(greatest(target_initial_row_count, 0))",
-    **{f"is_{kind.lower()}": f"source_type <=> '{kind}'" for kind in ("Api", "File", "Warehouse")},
-}
-
-_RISK_FEATURES = {
-    "previous_not_closed": "n_started > 0 AND NOT last_start <=> last_successful_start",
-    "failure_rate": "(n_started - n_succeeded + 0.5) / (n_started + 5)",
-    **{name: name for name in _START_FEATURES},
-}
-
-# A load's own record says most. What is known at the start stands in for it until there is one.
-_DURATION_FEATURES = {
-    "usual": "IF(n_succeeded > 0, total_log_seconds / n_succeeded, 0)",
-    "is_new": "n_succeeded = 0",
-    "is_reload": "n_succeeded > 0 AND is_full_load",
-    **{f"new_{name}": f"IF(n_succeeded = 0, double({name}), 0)" for name in _START_FEATURES},
-}
+# A load without a record is taken to have had half a failure in five runs.
+_PRIOR_FAILURES, _PRIOR_RUNS = 0.5, 5
 
 _RIDGE = 0.001
 
 
 def known_at_start(runs: DataFrame) -> DataFrame:
     """Each run with its outcome, and with its load's record up to but not including its start."""
-    described = loading_runs(runs).selectExpr(
+    described = loading_runs(runs).select(
         *ROUTE,
         "task_key",
-        "execution_start_date AS started",
-        f"IF({IS_SUCCESS}, execution_stop_date, NULL) AS succeeded_at",
-        f"IF({IS_SUCCESS}, {_SECONDS}, NULL) AS seconds",
-        *(f"{sql} AS {name}" for name, sql in _START_FEATURES.items()),
+        "source_type",
+        "target_initial_row_count",
+        (F.col("cdc_min_date") == wall_clock(BEGINNING_OF_TIME)).alias("is_full_load"),
+        F.col("execution_start_date").alias("started"),
+        F.when(is_success(), F.col("execution_stop_date")).alias("succeeded_at"),
+        F.when(is_success(), F.greatest(duration().cast("double"), F.lit(0.0))).alias("seconds"),
     )
     # A stop never sorts before its own start, even where the clocks disagreed.
-    events = described.selectExpr("*", "stack(2, started, false, greatest(started, succeeded_at), true) AS (moment, is_stop)")
+    moments = stacked(("moment", "is_stop"), ("started", False), (F.greatest("started", "succeeded_at"), True))
+    is_stop = F.col("is_stop")
     recorded = running(
-        events.where("NOT is_stop OR succeeded_at IS NOT NULL"),
+        described.select("*", moments).where("NOT is_stop OR succeeded_at IS NOT NULL"),
         ROUTE,
         ["moment", "is_stop", "task_key"],
-        n_started=("sum", "int(NOT is_stop)"),
-        n_succeeded=("sum", "int(is_stop)"),
-        total_log_seconds=("sum", "IF(is_stop, CAST(log1p(seconds) AS DECIMAL(8, 6)), NULL)"),
-        last_start=("max", "started"),
-        last_successful_start=("max", "IF(is_stop, started, NULL)"),
+        n_started=running_count(~is_stop),
+        n_succeeded=running_count(is_stop),
+        total_log_seconds=running_sum(F.when(is_stop, F.log1p("seconds").cast("decimal(8,6)"))),
+        last_start=running_max("started"),
+        last_successful_start=running_max(F.when(is_stop, F.col("started"))),
     )
-    return recorded.where("NOT is_stop").drop(*ROUTE, "moment", "is_stop")
+    return recorded.where(~is_stop).drop(*ROUTE, "moment", "is_stop")
 
 
 def run_failure_risk(runs: DataFrame, cutoff: datetime) -> DataFrame:
     """Score the runs started from ``cutoff`` on, by a logistic regression learned from those before it."""
-    is_training, had_failed = f"started < {literal(cutoff)}", f"coalesce(succeeded_at >= {literal(cutoff)}, true)"
+    is_training, unsuccessful = F.col("started") < wall_clock(cutoff), F.isnull("succeeded_at")
+    had_failed = unsuccessful | (F.col("succeeded_at") >= wall_clock(cutoff))
     known, seen = pin_and_measure(
-        known_at_start(runs), runs=f"count_if({is_training})", failures=f"count_if({is_training} AND {had_failed})"
+        known_at_start(runs), n_runs=F.count_if(is_training), n_failures=F.count_if(is_training & had_failed)
     )
-    if 0 < seen["failures"] < seen["runs"]:
+    n_failures, n_successes = seen["n_failures"], seen["n_runs"] - seen["n_failures"]
+    if n_failures and n_successes:
         learner = LogisticRegression(regParam=_RIDGE, tol=1e-4)
-        log_odds = _fit(learner, known.where(is_training), _RISK_FEATURES, had_failed)
+        log_odds = _fit(learner, known.where(is_training), _risk_features(), had_failed)
     else:
-        log_odds = f"double({math.log((seen['failures'] + 1) / (seen['runs'] - seen['failures'] + 1))})"
-    return known.where(f"NOT {is_training}").selectExpr(
-        "task_key", "succeeded_at IS NULL AS unsuccessful", f"1 / (1 + exp(-{log_odds})) AS risk"
-    )
+        log_odds = F.lit(math.log((n_failures + 1) / (n_successes + 1)))
+    risk = 1 / (1 + F.exp(-log_odds))
+    return known.where(~is_training).select("task_key", unsuccessful.alias("unsuccessful"), risk.alias("risk"))
 
 
 def run_duration_forecast(runs: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict the successes started from ``cutoff`` on, by a regression on the log durations of those before it."""
-    is_training = f"greatest(started, succeeded_at) < {literal(cutoff)}"
+    is_training = F.greatest("started", "succeeded_at") < wall_clock(cutoff)
+    learned_from = F.when(is_training, F.col("seconds"))
     known, seen = pin_and_measure(
         known_at_start(runs).where("succeeded_at IS NOT NULL"),
-        shortest=f"coalesce(min(IF({is_training}, seconds, NULL)), 0)",
-        longest=f"coalesce(max(IF({is_training}, seconds, NULL)), 0)",
+        shortest=or_zero(F.min(learned_from)),
+        longest=or_zero(F.max(learned_from)),
     )
     if seen["shortest"] < seen["longest"]:
         learner = LinearRegression(regParam=_RIDGE, solver="normal")
-        log_seconds = _fit(learner, known.where(is_training), _DURATION_FEATURES, "log1p(seconds)")
+        log_seconds = _fit(learner, known.where(is_training), _duration_features(), F.log1p("seconds"))
     else:
-        log_seconds = f"IF(n_succeeded > 0, {_DURATION_FEATURES['usual']}, log1p({seen['longest']}))"
-    return known.where(f"started >= {literal(cutoff)}").selectExpr(
-        "task_key", "seconds AS actual_seconds", f"expm1(greatest({log_seconds}, 0)) AS predicted_seconds"
+        log_seconds = F.coalesce(_usual_log_seconds(), F.lit(math.log1p(seen["longest"])))
+    return known.where(F.col("started") >= wall_clock(cutoff)).select(
+        "task_key",
+        F.col("seconds").alias("actual_seconds"),
+        F.expm1(F.greatest(log_seconds, F.lit(0.0))).alias("predicted_seconds"),
     )
 
 
-def _fit(learner: LogisticRegression | LinearRegression, rows: DataFrame, features: Mapping[str, str], label: str) -> str:
-    """Train a linear model and return its score as SQL.
+def _start_features() -> list[Column]:
+    target_size = F.log1p(F.greatest("target_initial_row_count", F.lit(0)))
+    return [F.col("is_full_load"), target_size, *(F.equal_null("source_type", F.lit(kind)) for kind in _SOURCE_TYPES)]
+
+
+def _risk_features() -> list[Column]:
+    n_started = F.col("n_started")
+    previous_not_closed = ~F.equal_null("last_start", "last_successful_start")
+    failure_rate = (n_started - F.col("n_succeeded") + _PRIOR_FAILURES) / (n_started + _PRIOR_RUNS)
+    return [previous_not_closed, failure_rate, *_start_features()]
+
+
+def _duration_features() -> list[Column]:
+    """A load's own record says most. What is known at the start stands in for it until there is one."""
+    is_new = F.col("n_succeeded") == 0
+    stand_ins = [F.when(is_new, feature.cast("double")).otherwise(0) for feature in _start_features()]
+    return [or_zero(_usual_log_seconds()), is_new, ~is_new & F.col("is_full_load"), *stand_ins]
+
+
+def _usual_log_seconds() -> Column:
+    return F.try_divide(F.col("total_log_seconds").cast("double"), "n_succeeded")
+
+
+def _fit(
+    learner: LogisticRegression | LinearRegression, rows: DataFrame, features: Sequence[Column], label: Column
+) -> Column:
+    """Train a linear model and return its score as an expression.
 
     The weights are cut to six decimals, which hides the noise from the order in which tasks finish.
     """
-    values = [f"double({sql})" for sql in features.values()]
-    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-    model = learner.fit(rows.select(vector.alias("features"), F.expr(f"double({label}) AS label")))
-    terms = [f"{weight:.6f}D * {value}" for weight, value in zip(model.coefficients.toArray(), values, strict=True)]
-    return f"({model.intercept:.6f}D + {' + '.join(terms)})"
+    values = [feature.cast("double") for feature in features]
+    model = learner.fit(rows.select(array_to_vector(F.array(*values)), label.cast("double")).toDF("features", "label"))
+    weights = [round(weight, 6) for weight in model.coefficients.toArray().tolist()]
+    return round(model.intercept, 6) + sum(weight * value for weight, value in zip(weights, values, strict=True))

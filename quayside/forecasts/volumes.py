@@ -6,15 +6,15 @@ day. A source's own weekly pattern then corrects that, the more so the more chan
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.calendars.dimension import Calendar
-from quayside.functions.holidays import US_HOLIDAYS
-from quayside.functions.sql import literal
-from quayside.operators.aggregates import summarize
+from quayside.functions.dates import is_weekday
+from quayside.functions.holidays import US_HOLIDAYS, holiday_name
+from quayside.operators.aggregates import or_zero, total
 from quayside.operators.materialize import pin_and_measure
 from quayside.schemas import SOURCE
 
@@ -32,40 +32,49 @@ def change_volume_forecast(changes: DataFrame, start: date, cutoff: date, end: d
     """
     if not start < cutoff < end:
         raise ValueError(f"Expected start < cutoff < end, got {start}, {cutoff} and {end}.")
-    calendar, is_past = Calendar(start, end), f"date < {literal(cutoff)}"
-    arrivals = changes.selectExpr("change_id", *SOURCE, "date(arrived_at) AS date").where(calendar.covers("date"))
+    span, past, day = Calendar(start, end), Calendar(start, cutoff), F.col("date")
+    is_past = past.covers(day)
+    past_changes = F.when(is_past, F.col("n_changes"))
+    arrivals = changes.select("change_id", *SOURCE, F.to_date("arrived_at").alias("date")).where(span.covers(day))
     daily, seen = pin_and_measure(
-        summarize(arrivals.distinct(), [*SOURCE, "date"], n="count(*)"), total=f"greatest(sum(IF({is_past}, n, 0)), 1)"
+        arrivals.distinct().groupBy(*SOURCE, "date").agg(F.count("*").alias("n_changes")), n_past=total(past_changes)
     )
-    past = daily.where(is_past)
-    days = calendar.days(changes.sparkSession, ["date"]).selectExpr("date", f"{_kind_of_day()} AS kind")
-    mean = f"avg(IF({is_past}, coalesce(n, 0), NULL))"
-    shares = days.join(summarize(past, ["date"], n="sum(n)"), "date", "left").selectExpr(
-        "date",
-        "kind",
-        f"""coalesce({mean} OVER (PARTITION BY kind), {mean} OVER (PARTITION BY dayofweek(date)),
-            {seen["total"]} / {(cutoff - start).days}) / {seen["total"]} AS share""",
+    grid = (
+        daily.where(is_past)
+        .groupBy(*SOURCE)
+        .agg(F.sum("n_changes").alias("volume"))
+        .withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(end))))
+        .join(F.broadcast(_daily_shares(daily, span, past, seen["n_past"])), "date")
+        .join(daily, [*SOURCE, "date"], "left")
     )
-    every_day = f"explode(sequence({literal(start)}, {literal(end - timedelta(days=1))})) AS date"
-    grid = summarize(past, SOURCE, volume="sum(n)").selectExpr("*", every_day).join(F.broadcast(shares), "date")
     # A window here holds one source's days of one kind, so the calendar bounds it.
-    alike = f"OVER (PARTITION BY {', '.join(SOURCE)}, kind)"
-    observed, expected = f"coalesce(sum(IF({is_past}, n, 0)) {alike}, 0)", f"volume * share * count_if({is_past}) {alike}"
-    forecast = grid.join(daily, [*SOURCE, "date"], "left").selectExpr(
-        *SOURCE,
-        "date",
-        "coalesce(n, 0) AS actual_changes",
-        f"volume * share * ({observed} + {PRIOR_CHANGES}) / ({expected} + {PRIOR_CHANGES}) AS predicted_changes",
-    )
-    return forecast.where(f"NOT {is_past}")
+    alike, shared_forecast = Window.partitionBy(*SOURCE, "kind"), F.col("volume") * F.col("share")
+    observed = or_zero(F.sum(past_changes).over(alike))
+    expected = shared_forecast * F.count_if(is_past).over(alike)
+    predicted = shared_forecast * (observed + PRIOR_CHANGES) / (expected + PRIOR_CHANGES)
+    forecast = grid.withColumns({"actual_changes": or_zero("n_changes"), "predicted_changes": predicted})
+    return forecast.where(~is_past).select(*SOURCE, "date", "actual_changes", "predicted_changes")
+
+
+def _daily_shares(daily: DataFrame, span: Calendar, past: Calendar, n_past: int) -> DataFrame:
+    """``(date, kind, share)``: the part of all past changes that an average past day of that kind had.
+
+    For a kind not seen before, the weekday's average stands in, and failing that the overall one.
+    """
+    days = span.days(daily.sparkSession, ["date", "day_of_week_usa"]).withColumn("kind", _kind_of_day(F.col("date")))
+    volumes = days.join(daily.groupBy("date").agg(F.sum("n_changes").alias("n_changes")), "date", "left")
+    mean = F.avg(F.when(past.covers(F.col("date")), or_zero("n_changes")))
+    by_kind, by_weekday = mean.over(Window.partitionBy("kind")), mean.over(Window.partitionBy("day_of_week_usa"))
+    share = F.coalesce(by_kind, by_weekday, F.lit(n_past / past.n_days)) / max(n_past, 1)
+    return volumes.select("date", "kind", share.alias("share"))
 
 
-def _kind_of_day() -> str:
-    """A shutdown, a weekday next to one, or else just the day of the week."""
+def _kind_of_day(day: Column) -> Column:
+    """A weekday with a shutdown, a weekday next to one, or else just the day of the week."""
 
-    def is_shutdown(day: str) -> str:
-        return " OR ".join(f"({US_HOLIDAYS[name].format(d=day)})" for name in SHUTDOWNS)
+    def is_shutdown(other: Column) -> Column:
+        return holiday_name(other, {name: US_HOLIDAYS[name] for name in SHUTDOWNS}).isNotNull()
 
-    return f"""CASE WHEN weekday(date) < 5 AND ({is_shutdown("date")}) THEN 'shutdown'
-        WHEN weekday(date) < 5 AND ({is_shutdown("date_add(date, 1)")} OR {is_shutdown("date_sub(date, 1)")}) THEN 'bridge'
-        ELSE string(dayofweek(date)) END"""
+    is_bridge = F.exists(F.array(F.date_sub(day, 1), F.date_add(day, 1)), is_shutdown)
+    special = F.when(is_shutdown(day), "shutdown").when(is_bridge, "bridge")
+    return F.coalesce(F.when(is_weekday(day), special), F.dayofweek(day).cast("string"))

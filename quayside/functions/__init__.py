@@ -1 +1 @@
-"""Row-level expressions, written as Spark SQL text so that they run inside the JVM."""
+"""Column expressions for dates, holidays, times, text and JSON. All are built from Spark's own functions."""

@@ -7,110 +7,143 @@ which works in the session's time zone.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions import holidays
-from quayside.functions.sql import quote
+from quayside.functions.holidays import Holidays, holiday_name
+from quayside.functions.text import quote, text_array
 
 DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 QUARTER_NAMES = "First Second Third Fourth".split()
 
+Attributes = dict[str, Callable[[Column], Column]]
 
-def _named(number: str, names: list[str]) -> str:
-    choices = ", ".join(f"'{name}'" for name in names)
-    return f"elt({number}, {choices})"
 
+def date_key(date: Column) -> Column:
+    """The date as the number ``yyyyMMdd``."""
+    return F.year(date) * 10_000 + F.month(date) * 100 + F.day(date)
 
-def _occurrence_in(period: str) -> str:
-    """Which occurrence of its weekday the date is in the period."""
-    return f"int(datediff({{d}}, trunc({{d}}, '{period}')) div 7 + 1)"
 
+def is_weekday(date: Column) -> Column:
+    """Whether the date is a Monday to Friday, holiday or not."""
+    return F.weekday(date) < 5
 
-def _week_of(period: str) -> str:
-    """Week 1 holds the period's first day and every Sunday starts a new week; these are not ISO weeks."""
-    first = f"trunc({{d}}, '{period}')"
-    return f"int((datediff({{d}}, {first}) + dayofweek({first}) - 1) div 7 + 1)"
 
+def day_suffix(date: Column) -> Column:
+    """The day of the month with its English ending: ``1st``, ``2nd``, ``11th``."""
+    day = F.day(date)
+    ending = F.when(day.isin(1, 21, 31), "st").when(day.isin(2, 22), "nd").when(day.isin(3, 23), "rd").otherwise("th")
+    return F.concat(day.cast("string"), ending)
 
-_DD = "lpad(string(day({d})), 2, '0')"
-_MM = "lpad(string(month({d})), 2, '0')"
-_YYYY = "lpad(string(year({d})), 4, '0')"
-_MONTH_NAME = _named("month({d})", MONTH_NAMES)
 
-DATE_KEYS = {
-    "date_key": "year({d}) * 10000 + month({d}) * 100 + day({d})",
-    "date": "{d}",
-    "full_date_uk": f"concat({_DD}, '/', {_MM}, '/', {_YYYY})",
-    "full_date_usa": f"concat({_MM}, '/', {_DD}, '/', {_YYYY})",
+def weekday_ordinal(date: Column, period: str) -> Column:
+    """Which occurrence of its weekday the date is in its ``"month"``, ``"quarter"`` or ``"year"``."""
+    return (F.datediff(date, F.trunc(date, period)) / 7).cast("int") + 1
+
+
+def week_number(date: Column, period: str) -> Column:
+    """The date's week in the period. Week 1 holds its first day and Sundays start the others, unlike ISO weeks."""
+    return (F.datediff(date, start_of_week(F.trunc(date, period))) / 7).cast("int") + 1
+
+
+def start_of_week(date: Column) -> Column:
+    """The Sunday on or before the date."""
+    return F.date_sub(date, F.dayofweek(date) - 1)
+
+
+def _digits(number: Column, width: int = 2) -> Column:
+    return F.lpad(number.cast("string"), width, "0")
+
+
+def _year_digits(date: Column) -> Column:
+    return _digits(F.year(date), 4)
+
+
+def _named(number: Column, names: Sequence[str]) -> Column:
+    return F.element_at(text_array(names), number)
+
+
+def _holiday_attributes(uk: Holidays, usa: Holidays) -> Attributes:
+    return {
+        "holiday_uk": lambda date: holiday_name(date, uk),
+        "is_holiday_uk": lambda date: holiday_name(date, uk).isNotNull(),
+        "holiday_usa": lambda date: holiday_name(date, usa),
+        "is_holiday_usa": lambda date: holiday_name(date, usa).isNotNull(),
+    }
+
+
+DATE_KEYS: Attributes = {
+    "date_key": date_key,
+    "date": lambda date: date,
+    "full_date_uk": lambda date: F.concat(
+        _digits(F.day(date)), F.lit("/"), _digits(F.month(date)), F.lit("/"), _year_digits(date)
+    ),
+    "full_date_usa": lambda date: F.concat(
+        _digits(F.month(date)), F.lit("/"), _digits(F.day(date)), F.lit("/"), _year_digits(date)
+    ),
 }
 
-PARTS_AND_LABELS = {
-    "day_of_month": "day({d})",
-    "day_suffix": """concat(string(day({d})), CASE WHEN day({d}) IN (1, 21, 31) THEN 'st'
-        WHEN day({d}) IN (2, 22) THEN 'nd' WHEN day({d}) IN (3, 23) THEN 'rd' ELSE 'th' END)""",
-    "day_name": _named("dayofweek({d})", DAY_NAMES),
-    "day_of_year": "dayofyear({d})",
-    "month": "month({d})",
-    "month_name": _MONTH_NAME,
-    "month_of_quarter": "string((month({d}) - 1) % 3 + 1)",
-    "quarter": "quarter({d})",
-    "quarter_name": _named("quarter({d})", QUARTER_NAMES),
-    "year": "year({d})",
-    "year_name": "concat('CY ', string(year({d})))",
-    "month_year": f"concat(left({_MONTH_NAME}, 3), '-', {_YYYY})",
-    "mmyyyy": f"concat({_MM}, {_YYYY})",
+PARTS_AND_LABELS: Attributes = {
+    "day_of_month": F.day,
+    "day_suffix": day_suffix,
+    "day_name": lambda date: _named(F.dayofweek(date), DAY_NAMES),
+    "day_of_year": F.dayofyear,
+    "month": F.month,
+    "month_name": lambda date: _named(F.month(date), MONTH_NAMES),
+    "month_of_quarter": lambda date: ((F.month(date) - 1) % 3 + 1).cast("string"),
+    "quarter": F.quarter,
+    "quarter_name": lambda date: _named(F.quarter(date), QUARTER_NAMES),
+    "year": F.year,
+    "year_name": lambda date: F.concat(F.lit("CY "), F.year(date).cast("string")),
+    "month_year": lambda date: F.concat(
+        _named(F.month(date), [name[:3] for name in MONTH_NAMES]), F.lit("-"), _year_digits(date)
+    ),
+    "mmyyyy": lambda date: F.concat(_digits(F.month(date)), _year_digits(date)),
 }
 
-WEEK_NUMBERS = {
-    "day_of_week_usa": "dayofweek({d})",
-    "day_of_week_uk": "weekday({d}) + 1",
-    "is_weekday": "weekday({d}) < 5",
-    "day_of_week_in_month": _occurrence_in("month"),
-    "day_of_quarter": _occurrence_in("quarter"),
-    "day_of_week_in_year": _occurrence_in("year"),
-    "week_of_month": _week_of("month"),
-    "week_of_quarter": _occurrence_in("quarter"),
-    "week_of_year": _week_of("year"),
+# Despite their names, day_of_quarter and week_of_quarter both count the weekday's occurrences.
+WEEK_NUMBERS: Attributes = {
+    "day_of_week_usa": F.dayofweek,
+    "day_of_week_uk": lambda date: F.weekday(date) + 1,
+    "is_weekday": is_weekday,
+    "day_of_week_in_month": lambda date: weekday_ordinal(date, "month"),
+    "day_of_quarter": lambda date: weekday_ordinal(date, "quarter"),
+    "day_of_week_in_year": lambda date: weekday_ordinal(date, "year"),
+    "week_of_month": lambda date: week_number(date, "month"),
+    "week_of_quarter": lambda date: weekday_ordinal(date, "quarter"),
+    "week_of_year": lambda date: week_number(date, "year"),
 }
 
-PERIOD_BOUNDS = {
-    "first_day_of_month": "trunc({d}, 'month')",
-    "last_day_of_month": "last_day({d})",
-    "first_day_of_quarter": "trunc({d}, 'quarter')",
-    "last_day_of_quarter": "last_day(add_months(trunc({d}, 'quarter'), 2))",
-    "first_day_of_year": "trunc({d}, 'year')",
-    "last_day_of_year": "make_date(year({d}), 12, 31)",
+PERIOD_BOUNDS: Attributes = {
+    "first_day_of_month": lambda date: F.trunc(date, "month"),
+    "last_day_of_month": F.last_day,
+    "first_day_of_quarter": lambda date: F.trunc(date, "quarter"),
+    "last_day_of_quarter": lambda date: F.last_day(F.add_months(F.trunc(date, "quarter"), 2)),
+    "first_day_of_year": lambda date: F.trunc(date, "year"),
+    "last_day_of_year": lambda date: F.make_date(F.year(date), F.lit(12), F.lit(31)),
 }
 
-HOLIDAYS = holidays.holiday_attributes(holidays.UK_HOLIDAYS, holidays.US_HOLIDAYS)
-LITERAL_HOLIDAYS = holidays.holiday_attributes(holidays.UK_LITERAL_HOLIDAYS, holidays.US_LITERAL_HOLIDAYS)
+HOLIDAYS = _holiday_attributes(holidays.UK_HOLIDAYS, holidays.US_HOLIDAYS)
+LITERAL_HOLIDAYS = _holiday_attributes(holidays.UK_LITERAL_HOLIDAYS, holidays.US_LITERAL_HOLIDAYS)
 
 ATTRIBUTES = DATE_KEYS | PARTS_AND_LABELS | WEEK_NUMBERS | PERIOD_BOUNDS | HOLIDAYS
 
 
-def date_attribute(name: str, date: str, *, literal_holidays: bool = False) -> str:
-    """SQL for one attribute of the date expression ``date``."""
-    attributes = ATTRIBUTES | LITERAL_HOLIDAYS if literal_holidays else ATTRIBUTES
-    if name not in attributes:
-        raise ValueError(f"Unknown calendar attribute {name!r}; choose from {', '.join(attributes)}.")
-    return f"({attributes[name].format(d=date)})"
-
-
 def with_date_attributes(
     rows: DataFrame, column: str, names: Iterable[str], *, prefix: str = "", literal_holidays: bool = False
 ) -> DataFrame:
-    """Add the named attributes of a date or time column. They hold in any year."""
-    date = f"date({quote(column)})"
-    added = [
-        f"{date_attribute(name, date, literal_holidays=literal_holidays)} AS {quote(prefix + name)}"
-        for name in names
-    ]
-    return rows.selectExpr("*", *added)
-
+    """Add the named :data:`ATTRIBUTES` of a date or time column. They hold in any year.
 
-def start_of_week(date: str) -> str:
-    """The Sunday on or before the date."""
-    return f"date_sub({date}, dayofweek({date}) - 1)"
+    A null date gives nulls, except in the holiday flags, which are false.
+    """
+    attributes = ATTRIBUTES | LITERAL_HOLIDAYS if literal_holidays else ATTRIBUTES
+    date, added = F.col(quote(column)).cast("date"), {}
+    for name in names:
+        if name not in attributes:
+            raise ValueError(f"Unknown calendar attribute {name!r}; choose from {', '.join(attributes)}.")
+        added[prefix + name] = attributes[name](date)
+    return rows.withColumns(added)

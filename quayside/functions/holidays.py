@@ -1,105 +1,125 @@
-"""UK and US holidays, as conditions on a date that hold in any Gregorian year.
+"""UK and US holidays, as rules that hold in any Gregorian year.
 
-A rule is SQL text in which ``{d}`` stands for the date. Observances such as Halloween count as
-holidays. There are no substitute days for holidays on a weekend, and no one-off moves.
+Observances such as Halloween count as holidays. There are no substitute days for holidays on a
+weekend, and no one-off moves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from quayside.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = range(1, 8)
 
+# The earliest day of the month on which a weekday's first, second, ... occurrence can fall.
+FIRST, SECOND, THIRD, FOURTH, LAST_OF_31 = 1, 8, 15, 22, 25
 
-def on_day(month: int, day: int) -> str:
+
+@dataclass(frozen=True)
+class Fixed:
     """The same date every year."""
-    return f"month({{d}}) = {month} AND day({{d}}) = {day}"
 
+    month: int
+    day: int
+
+    def falls_on(self, date: Column) -> Column:
+        """Whether the holiday is on that date."""
+        return (F.month(date) == self.month) & (F.day(date) == self.day)
+
+
+@dataclass(frozen=True)
+class Floating:
+    """The first given weekday on or after a day of the month, from the year ``since`` if one is named."""
+
+    month: int
+    earliest_day: int
+    weekday: int
+    since: int | None = None
+
+    def falls_on(self, date: Column) -> Column:
+        """Whether the holiday is on that date."""
+        in_week = F.day(date).between(self.earliest_day, self.earliest_day + 6)
+        matches = (F.dayofweek(date) == self.weekday) & (F.month(date) == self.month) & in_week
+        return matches if self.since is None else matches & (F.year(date) >= self.since)
 
-def weekday_from(month: int, day: int, weekday: int) -> str:
-    """The first given weekday on or after a day of the month."""
-    in_week = f"day({{d}}) >= {day} AND day({{d}}) < {day + 7}"
-    return f"month({{d}}) = {month} AND {in_week} AND dayofweek({{d}}) = {weekday}"
 
+@dataclass(frozen=True)
+class FromEaster:
+    """A number of days after Easter Sunday, or before it if negative."""
 
-def nth_weekday(month: int, n: int, weekday: int) -> str:
-    """The n-th given weekday of a month."""
-    return weekday_from(month, 7 * n - 6, weekday)
+    days: int
 
+    def falls_on(self, date: Column) -> Column:
+        """Whether the holiday is on that date."""
+        on_weekday = F.dayofweek(date) == self.days % 7 + SUNDAY
+        return on_weekday & (F.datediff(date, easter_sunday(F.year(date))) == self.days)
 
-def from_easter(days: int) -> str:
-    """A day in Easter week, by Gauss's Easter formula in Lichtenberg's form."""
-    century, cycle = "(year({d}) div 100)", "(year({d}) % 19)"
-    skipped_leap_days = f"((3 * {century} + 3) div 4)"
-    moon = f"pmod(19 * {cycle} + 15 + {skipped_leap_days} - (8 * {century} + 13) div 25, 30)"
-    after_equinox = f"int({moon} - ({moon} + {cycle} div 11) div 29)"
-    full_moon = f"date_add(make_date(year({{d}}), 3, 21), {after_equinox})"
-    return f"month({{d}}) IN (3, 4) AND datediff({{d}}, next_day({full_moon}, 'Sunday')) = {days}"
 
+Holidays = Mapping[str, Fixed | Floating | FromEaster]
 
-UK_HOLIDAYS = {
-    "New Year's Day": on_day(1, 1),
-    "Good Friday": from_easter(-2),
-    "Easter Monday": from_easter(1),
-    "Early May Bank Holiday": nth_weekday(5, 1, MONDAY),
-    "Spring Bank Holiday": weekday_from(5, 25, MONDAY),
-    "Summer Bank Holiday": weekday_from(8, 25, MONDAY),
-    "Christmas Day": on_day(12, 25),
-    "Boxing Day": on_day(12, 26),
+UK_HOLIDAYS: Holidays = {
+    "New Year's Day": Fixed(1, 1),
+    "Good Friday": FromEaster(-2),
+    "Easter Monday": FromEaster(1),
+    "Early May Bank Holiday": Floating(5, FIRST, MONDAY),
+    "Spring Bank Holiday": Floating(5, LAST_OF_31, MONDAY),
+    "Summer Bank Holiday": Floating(8, LAST_OF_31, MONDAY),
+    "Christmas Day": Fixed(12, 25),
+    "Boxing Day": Fixed(12, 26),
 }
 
-US_HOLIDAYS = {
-    "New Year's Day": on_day(1, 1),
-    "Martin Luther King Jr Day": nth_weekday(1, 3, MONDAY) + " AND year({d}) >= 1983",
-    "Valentine's Day": on_day(2, 14),
-    "President's Day": nth_weekday(2, 3, MONDAY),
-    "Saint Patrick's Day": on_day(3, 17),
-    "Mother's Day": nth_weekday(5, 2, SUNDAY),
-    "Memorial Day": weekday_from(5, 25, MONDAY),
-    "Father's Day": nth_weekday(6, 3, SUNDAY),
-    "Independence Day": on_day(7, 4),
-    "Labor Day": nth_weekday(9, 1, MONDAY),
-    "Halloween": on_day(10, 31),
-    "Election Day": weekday_from(11, 2, TUESDAY),
-    "Thanksgiving Day": nth_weekday(11, 4, THURSDAY),
-    "Christmas Day": on_day(12, 25),
+US_HOLIDAYS: Holidays = {
+    "New Year's Day": Fixed(1, 1),
+    "Martin Luther King Jr Day": Floating(1, THIRD, MONDAY, since=1983),
+    "Valentine's Day": Fixed(2, 14),
+    "President's Day": Floating(2, THIRD, MONDAY),
+    "Saint Patrick's Day": Fixed(3, 17),
+    "Mother's Day": Floating(5, SECOND, SUNDAY),
+    "Memorial Day": Floating(5, LAST_OF_31, MONDAY),
+    "Father's Day": Floating(6, THIRD, SUNDAY),
+    "Independence Day": Fixed(7, 4),
+    "Labor Day": Floating(9, FIRST, MONDAY),
+    "Halloween": Fixed(10, 31),
+    "Election Day": Floating(11, 2, TUESDAY),
+    "Thanksgiving Day": Floating(11, FOURTH, THURSDAY),
+    "Christmas Day": Fixed(12, 25),
 }
 
 # Names and dates as older date dimensions store them: nothing moves, and one name is misspelled.
-UK_LITERAL_HOLIDAYS = {
-    "New Year's Day": on_day(1, 1),
-    "Good Friday": on_day(4, 18),
-    "Easter Monday": on_day(4, 21),
-    "Early May Bank Holiday": on_day(5, 5),
-    "Spring Bank Holiday": on_day(5, 26),
-    "Summer Bank Holiday": on_day(8, 25),
-    "Christmas Day": on_day(12, 25),
-    "Boxing Day": on_day(12, 26),
+UK_LITERAL_HOLIDAYS: Holidays = {
+    "New Year's Day": Fixed(1, 1),
+    "Good Friday": Fixed(4, 18),
+    "Easter Monday": Fixed(4, 21),
+    "Early May Bank Holiday": Fixed(5, 5),
+    "Spring Bank Holiday": Fixed(5, 26),
+    "Summer Bank Holiday": Fixed(8, 25),
+    "Christmas Day": Fixed(12, 25),
+    "Boxing Day": Fixed(12, 26),
 }
 
-US_LITERAL_HOLIDAYS = {
-    "New Year's Day": on_day(1, 1),
-    "Valentine's Day": on_day(2, 14),
-    "Saint Patrick's Day": on_day(3, 17),
-    "Independance Day": on_day(7, 4),
-    "Halloween": on_day(10, 31),
-    "Christmas Day": on_day(12, 25),
+US_LITERAL_HOLIDAYS: Holidays = {
+    "New Year's Day": Fixed(1, 1),
+    "Valentine's Day": Fixed(2, 14),
+    "Saint Patrick's Day": Fixed(3, 17),
+    "Independance Day": Fixed(7, 4),
+    "Halloween": Fixed(10, 31),
+    "Christmas Day": Fixed(12, 25),
 }
 
 
-def holiday_name(rules: Mapping[str, str]) -> str:
-    """The name of the holiday on ``{d}``, or null on any other day."""
-    branches = " ".join(f"WHEN {rule} THEN {literal(name)}" for name, rule in rules.items())
-    return f"CASE {branches} END"
+def holiday_name(date: Column, holidays: Holidays) -> Column:
+    """The name of the holiday on the date, or null on any other day."""
+    return F.coalesce(*(F.when(rule.falls_on(date), name) for name, rule in holidays.items()))
 
 
-def holiday_attributes(uk: Mapping[str, str], usa: Mapping[str, str]) -> dict[str, str]:
-    """The calendar's four holiday columns under the given rules. The flags are never null."""
-    return {
-        "holiday_uk": holiday_name(uk),
-        "is_holiday_uk": f"{holiday_name(uk)} IS NOT NULL",
-        "holiday_usa": holiday_name(usa),
-        "is_holiday_usa": f"{holiday_name(usa)} IS NOT NULL",
-    }
+def easter_sunday(year: Column) -> Column:
+    """Easter Sunday of a Gregorian year, by Gauss's formula in Lichtenberg's form."""
+    century, cycle = F.floor(year / 100), year % 19
+    skipped_leap_days = F.floor((3 * century + 3) / 4)
+    moon = F.pmod(19 * cycle + 15 + skipped_leap_days - F.floor((8 * century + 13) / 25), 30)
+    after_equinox = moon - F.floor((moon + F.floor(cycle / 11)) / 29)
+    full_moon = F.date_add(F.make_date(year, F.lit(3), F.lit(21)), after_equinox.cast("int"))
+    return F.next_day(full_moon, "Sunday")

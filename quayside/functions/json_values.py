@@ -7,16 +7,22 @@ here close those gaps. Members of nested objects come back sorted by name.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-# Unicode reserves this noncharacter for a program's private use.
+# Marks a number that travels as a string. Unicode reserves this noncharacter for a program's own use.
 _NUMBER_TAG = "\ufdd0number:"
+_TAGGED_NUMBER = rf'\A{_NUMBER_TAG}|"{_NUMBER_TAG}([-+.0-9eE]+)"'
 
+# JSON tokens. A safe number is one that the parser gives back as it was written.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _SAFE_NUMBER = r"(?:-?(?:0|[1-9][0-9]{0,17})\.[0-9]{0,17}[1-9]|-?[1-9][0-9]{0,36}|0)(?![0-9.eE])"
 _NEXT_UNSAFE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SAFE_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
+# The JSON kind of each variant type. All other types are numbers.
+_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Make a name repeated in one object keep its last value.
@@ -26,47 +32,51 @@ def allow_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_sealed(text: str, *, exact_numbers: bool = True) -> str:
+def parse_sealed(text: Column, *, exact_numbers: bool = True) -> Column:
     """Parse ``[<text>, <hash of text>]``, or give null; the value itself lies at ``$[0]``.
 
-    With ``exact_numbers``, numbers that the parser would respell travel as tagged strings, which
-    :func:`compact_json` turns back. Jobs that read only names can save that pass over the text.
+    With ``exact_numbers``, numbers that the parser would respell become tagged strings, which
+    :func:`json_text` and :func:`json_kind` know. Jobs that read only names can save that pass.
     """
-    sealed = f"concat('[', {text}, ',', string(xxhash64({text})), ']')"
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
     if exact_numbers:
-        sealed = f"""regexp_replace({sealed}, r'{_NEXT_UNSAFE_NUMBER}', '$1"{_NUMBER_TAG}$2"')"""
-    return f"try_parse_json({sealed})"
+        sealed = F.regexp_replace(sealed, _NEXT_UNSAFE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    return F.try_parse_json(sealed)
 
 
-def is_one_value(sealed: str, text: str) -> str:
+def is_one_value(sealed: Column, text: Column) -> Column:
     """Whether the text was exactly one JSON value: only then is its hash the second element."""
-    return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text}) AND is_valid_utf8({text}))"
+    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text)) & F.is_valid_utf8(text)
+
+
+def json_kind(value: Column) -> Column:
+    """A parsed value's kind: ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
+    kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
+    by_type = F.coalesce(kinds[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
+    return F.when(value.cast("string").startswith(_NUMBER_TAG), "number").otherwise(by_type)
 
 
-def compact_json(value: str) -> str:
-    """A parsed value as compact JSON, its numbers spelled as they were written."""
-    return f"""regexp_replace(to_json({value}), '"{_NUMBER_TAG}([-+.0-9eE]+)"', '$1')"""
+def json_text(value: Column) -> Column:
+    """A parsed value's text: a string without quotes or escapes, null for null, else compact JSON."""
+    return _untagged(value.cast("string"))
 
 
-def json_kind(json: str) -> str:
-    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``, from compact JSON."""
-    return f"""CASE left({json}, 1) WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
+def json_texts(members: Column) -> Column:
+    """A map of parsed values as a map of their texts."""
+    return F.transform_values(members.cast("map<string,string>"), lambda _, text: _untagged(text))
 
 
-def json_text(json: str) -> str:
-    """A value's text: a string without quotes or escapes, null for null, else the JSON itself."""
-    return f"""CASE WHEN {json} = 'null' THEN NULL
-        WHEN NOT startswith({json}, '"') THEN {json}
-        WHEN contains({json}, '\\\\') THEN CAST(parse_json({json}) AS STRING)
-        ELSE substr({json}, 2, length({json}) - 2) END"""
+def is_bigint(number: Column) -> Column:
+    """Whether a number's text has a whole value that fits 64 bits, as ``12``, ``12.0`` and ``1.2e1`` do."""
+    n_whole_digits = F.length(F.regexp_extract(number, "[0-9]+", 0))
+    n_digits_to_last_nonzero = F.length(F.regexp_replace(number, r"[.0]*(?:[eE].*)?\z|[-.]", ""))
+    exponent = F.coalesce(F.regexp_substr(number, F.lit("(?<=[eE]).+")).cast("double"), F.lit(0))
+    return (
+        F.when(number.rlike(r"\A-?[0-9]{1,18}\z") | (n_digits_to_last_nonzero == 0), True)
+        .when(n_digits_to_last_nonzero > n_whole_digits + exponent, False)
+        .otherwise(number.try_cast("decimal(38,0)").try_cast("bigint").isNotNull())
+    )
 
 
-def is_bigint(number: str) -> str:
-    """Whether a JSON number has a whole value that fits 64 bits, as ``12``, ``12.0`` and ``1.2e1`` do."""
-    whole_digits = f"regexp_extract({number}, '[0-9]+', 0)"
-    digits = f"trim(TRAILING '0' FROM replace(regexp_extract({number}, '[0-9.]+', 0), '.'))"
-    exponent = f"coalesce(double(regexp_substr({number}, '(?<=[eE]).+')), 0)"
-    return f"""CASE WHEN {digits} = '' THEN true
-        WHEN length({digits}) > length({whole_digits}) + {exponent} THEN false
-        ELSE try_cast(try_cast({number} AS DECIMAL(38, 0)) AS BIGINT) IS NOT NULL END"""
+def _untagged(text: Column) -> Column:
+    return F.when(text.contains(_NUMBER_TAG), F.regexp_replace(text, _TAGGED_NUMBER, "$1")).otherwise(text)

@@ -8,7 +8,11 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 BEGINNING_OF_TIME = datetime(1900, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def time_or_now(at: datetime | None) -> datetime:
@@ -16,17 +20,28 @@ def time_or_now(at: datetime | None) -> datetime:
     return at or datetime.now(UTC).replace(tzinfo=None)
 
 
-def seconds_between(start: str, stop: str) -> str:
+def wall_clock(at: datetime) -> Column:
+    """A constant ``timestamp_ntz``; ``lit`` would read the time in the local zone."""
+    if at.tzinfo is not None:
+        raise ValueError(f"Expected a time without a zone, got {at!r}.")
+    return F.expr(f"TIMESTAMP_NTZ '{at.isoformat()}'")
+
+
+def seconds_between(start: Column, stop: Column) -> Column:
     """``stop - start`` in seconds, as an exact decimal."""
-    return f"CAST({stop} - {start} AS DECIMAL(18, 6))"
+    return (stop - start).cast("decimal(18,6)")
 
 
-def epoch_micros(time: str) -> str:
+def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    seconds = seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", time)
-    return f"CAST({seconds} * 1000000 AS BIGINT)"
+    return (seconds_between(wall_clock(EPOCH), time) * 1_000_000).cast("bigint")
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """What the clocks in UTC showed at a zoned ``timestamp``."""
+    return wall_clock(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
-def start_of_hour(time: str) -> str:
+def start_of_hour(time: Column) -> Column:
     """The first instant of the clock hour."""
-    return f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.functions.sql import literal
+from quayside.functions.rows import stacked
+from quayside.functions.text import quoted
 from quayside.landing.schema import COLUMN_TYPE
-from quayside.operators.aggregates import summarize
 from quayside.operators.ordered import assign_keys
 
 # The layout of one statement.
@@ -31,22 +32,19 @@ DEFAULT_LAYERS = Layers()
 
 def create_statements(columns: DataFrame, layers: Layers = DEFAULT_LAYERS) -> DataFrame:
     """``(layer, entity, position, ddl)``: all targets and then all stages, with every name quoted."""
-    definitions = summarize(
-        columns.selectExpr("entity", "ordinal", f"concat({_quoted('column_name')}, ' {COLUMN_TYPE}') AS definition"),
-        ["entity"],
-        body=f"array_join(sort_array(collect_list(struct(ordinal, definition))).definition, {literal(_COLUMN_SEPARATOR)})",
+    definition = F.concat_ws(" ", quoted(F.col("column_name")), F.lit(COLUMN_TYPE)).alias("definition")
+    in_order = F.sort_array(F.collect_list(F.struct("ordinal", definition)))["definition"]
+    bodies = columns.groupBy("entity").agg(F.array_join(in_order, _COLUMN_SEPARATOR).alias("body"))
+    tables = bodies.select(
+        "entity",
+        "body",
+        stacked(
+            ("section", "layer", "namespace", "table_name"),
+            (1, F.lit("target"), F.lit(layers.target_namespace), "entity"),
+            (2, F.lit("stage"), F.lit(layers.stage_namespace), F.concat(F.lit(layers.stage_prefix), "entity")),
+        ),
     )
-    tables = definitions.selectExpr(
-        "*",
-        f"""stack(2,
-            1, 'target', {literal(layers.target_namespace)}, entity,
-            2, 'stage', {literal(layers.stage_namespace)}, concat({literal(layers.stage_prefix)}, entity)
-        ) AS (section, layer, namespace_name, table_name)""",
-    )
-    ddl = f"format_string({literal(_STATEMENT)}, {_quoted('namespace_name')}, {_quoted('table_name')}, body) AS ddl"
-    numbered = assign_keys(tables.selectExpr("section", "layer", "entity", ddl), ["section", "entity"], "position")
-    return numbered.selectExpr("layer", "entity", "int(position) AS position", "ddl")
-
-
-def _quoted(name: str) -> str:
-    return f"concat('`', replace({name}, '`', '``'), '`')"
+    ddl = F.format_string(_STATEMENT, quoted(F.col("namespace")), quoted(F.col("table_name")), "body")
+    statements = tables.select("section", "layer", "entity", ddl.alias("ddl"))
+    numbered = assign_keys(statements, ["section", "entity"], "position")
+    return numbered.select("layer", "entity", F.col("position").cast("int"), "ddl")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from quayside.functions.dates import start_of_week
-from quayside.operators.aggregates import summarize
+from quayside.functions.rows import explode_and_null, stacked
 from quayside.operators.materialize import pin
 from quayside.operators.ordered import with_previous
 
@@ -14,46 +15,54 @@ def schema_drift(records: DataFrame) -> DataFrame:
     """The fields that are ``new``, ``returned`` or ``dropped`` against the entity's previous active week.
 
     Weeks start on Sunday, and one is active if the entity has a record in it. Records are first
-    reduced to a count per field and week, so the windows below see only those.
+    reduced to a count per field and week, so a window below holds at most one row per week.
     """
     # The null name marks a week as active even if its records have no fields.
-    names = records.selectExpr(
-        "entity", f"{start_of_week('date(landed_at)')} AS week", "explode(concat(field_names, array(NULL))) AS field"
+    names = records.withColumn("week", start_of_week(F.to_date("landed_at"))).select(
+        "entity", "week", explode_and_null("field_names").alias("field")
     )
-    seen = pin(summarize(names, ["entity", "week", "field"], n_records="count(*)"))
-    by_entity = "OVER (PARTITION BY entity ORDER BY week)"
-    active = seen.where("field IS NULL").selectExpr(
-        "entity", "week", f"lag(week) {by_entity} AS week_before", f"lead(week) {by_entity} AS week_after"
+    seen = pin(names.groupBy("entity", "week", "field").agg(F.count("*").alias("n_records")))
+    by_week = Window.partitionBy("entity", "field").orderBy("week")
+    seen = seen.withColumns({"seen_before": F.lag("week").over(by_week), "seen_after": F.lead("week").over(by_week)})
+    active = seen.where("field IS NULL").select(
+        "entity", "week", F.col("seen_before").alias("week_before"), F.col("seen_after").alias("week_after")
     )
-    by_field = "OVER (PARTITION BY entity, field ORDER BY week)"
-    sightings = seen.where("field IS NOT NULL").selectExpr(
-        "*", f"lag(week) {by_field} AS seen_before", f"lead(week) {by_field} AS seen_after"
+    arrival = F.when(F.isnull("seen_before"), "new").otherwise("returned")
+    drifts = stacked(
+        ("week_start", "drift"),
+        ("week", F.when(~F.equal_null("seen_before", "week_before"), arrival)),
+        ("week_after", F.when(~F.equal_null("seen_after", "week_after"), "dropped")),
     )
-    drifts = sightings.join(active, ["entity", "week"]).selectExpr(
-        "entity",
-        "field",
-        "n_records",
-        """stack(2,
-            week, CASE WHEN NOT seen_before <=> week_before THEN IF(seen_before IS NULL, 'new', 'returned') END,
-            week_after, CASE WHEN NOT seen_after <=> week_after THEN 'dropped' END) AS (week_start, drift)""",
+    return (
+        seen.where("field IS NOT NULL")
+        .join(active, ["entity", "week"])
+        .select("entity", "field", "n_records", drifts)
+        .where("drift IS NOT NULL")
+        .select("entity", "week_start", "field", "drift", "n_records")
     )
-    return drifts.where("drift IS NOT NULL").select("entity", "week_start", "field", "drift", "n_records")
 
 
 def record_field_changes(records: DataFrame) -> DataFrame:
     """The fields ``added``, ``removed`` or ``changed`` in each delivery of a record since the one before."""
-    key, order = ["entity", "record_key"], ["landed_at", "source_file"]
+    key, order = ["record_key", "entity"], ["landed_at", "source_file"]
     deliveries = pin(records.select(*key, *order, "fields"))
     pairs = with_previous(deliveries, key, order, ["fields"]).where("previous_fields IS NOT NULL")
-    # Boxing the texts tells a field that is null from one that is absent.
-    before, after = (f"transform_values({side}, (name, text) -> array(text))" for side in ("previous_fields", "fields"))
-    zipped = f"map_zip_with({before}, {after}, (name, was, now) -> named_struct('was', was, 'now', now))"
-    compared = pairs.selectExpr(*key, "source_file", f"explode({zipped}) AS (field, pair)")
-    return compared.where("NOT pair.was <=> pair.now").selectExpr(
-        *key,
+
+    def boxed(fields: str) -> Column:
+        """Wrap each text, which tells a field that is null from one that is absent."""
+        return F.transform_values(fields, lambda _, text: F.array(text))
+
+    side_by_side = F.map_zip_with(
+        boxed("previous_fields"), boxed("fields"), lambda _, old, new: F.struct(old.alias("old"), new.alias("new"))
+    )
+    compared = pairs.select(*key, "source_file", F.explode(side_by_side).alias("field", "pair"))
+    old, new = F.col("pair.old"), F.col("pair.new")
+    return compared.where(~old.eqNullSafe(new)).select(
+        "entity",
+        "record_key",
         "source_file",
         "field",
-        "CASE WHEN pair.was IS NULL THEN 'added' WHEN pair.now IS NULL THEN 'removed' ELSE 'changed' END AS change",
-        "pair.was[0] AS old_value",
-        "pair.now[0] AS new_value",
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change"),
+        old[0].alias("old_value"),
+        new[0].alias("new_value"),
     )

@@ -2,78 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.calendars.dimension import DEFAULT_CALENDAR, Calendar
-from quayside.functions.sql import fully_matches, literal
+from quayside.functions.rows import stacked
+from quayside.functions.text import fully_matches
 from quayside.landing.records import parse_documents, unwrap_records
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.materialize import pin
 from quayside.session import concurrently
 from quayside.sources.tables import Table
 
+# The spellings that convert.
 _AMOUNT = r"-?[0-9]{1,12}(\.[0-9]{1,2})?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 
 
+def load_invoices(files: DataFrame, facts: Table, report: Table, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+    """Refill the fact table and the report of unconverted values from the landed files."""
+    converted = pin(convert_invoices(files))
+
+    def refill(table: Table, rows: DataFrame) -> None:
+        table.create(dict(rows.dtypes)).replace(rows)
+
+    concurrently(
+        files.sparkSession,
+        lambda: refill(facts, invoice_facts(converted, calendar)),
+        lambda: refill(report, unconverted_values(converted)),
+    )
+
+
 def convert_invoices(files: DataFrame, entity: str = "Invoices") -> DataFrame:
     """Each invoice's latest record, with ``total`` and ``issued_on`` both as text and converted.
 
     Nothing is trimmed or rounded: a text that is not exactly an amount or a date converts to null.
     """
-    own_files = files.where(f"startswith(source_file, {literal(entity + '/')})")
-    texts = unwrap_records(parse_documents(own_files)).selectExpr(
+    own_files, fields = files.where(F.col("source_file").startswith(f"{entity}/")), F.col("fields")
+    texts = unwrap_records(parse_documents(own_files)).select(
         "record_key",
         "source_file",
         "landed_at",
-        "fields['status'] AS status",
-        "coalesce(fields['total'], fields['Total']) AS total_text",
-        "IF(fields['total'] IS NULL, 'Total', 'total') AS total_field",
-        "fields['issued_on'] AS issued_text",
+        fields["status"].alias("status"),
+        F.coalesce(fields["total"], fields["Total"]).alias("total_text"),
+        F.when(fields["total"].isNull(), "Total").otherwise("total").alias("total_field"),
+        fields["issued_on"].alias("issued_on_text"),
     )
-    iso_date = f"""CASE WHEN {fully_matches("issued_text", _ISO_DATE)} THEN issued_text
-        WHEN {fully_matches("issued_text", _US_DATE)} THEN regexp_replace(issued_text, '{_US_DATE}', '$3-$1-$2') END"""
-    return latest_per_key(texts, ["record_key"], ["landed_at", "source_file"]).selectExpr(
-        "*",
-        f"IF({fully_matches('total_text', _AMOUNT)}, CAST(total_text AS DECIMAL(14, 2)), NULL) AS total",
-        f"try_cast({iso_date} AS DATE) AS issued_on",
+    return latest_per_key(texts, ["record_key"], ["landed_at", "source_file"]).withColumns(
+        {"total": _to_amount(F.col("total_text")), "issued_on": _to_date(F.col("issued_on_text"))}
     )
 
 
 def invoice_facts(converted: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The typed facts with their calendar key; ``has_bad_value`` marks those with an unconverted text."""
-    return converted.selectExpr(
+    return converted.select(
         "record_key",
         "source_file",
         "status",
         "total",
         "issued_on",
-        f"{calendar.key('issued_on')} AS date_key",
-        "total_text IS NOT NULL AND total IS NULL OR issued_text IS NOT NULL AND issued_on IS NULL AS has_bad_value",
+        calendar.key(F.col("issued_on")).alias("date_key"),
+        F.coalesce(_unconverted("total"), _unconverted("issued_on")).isNotNull().alias("has_bad_value"),
     )
 
 
 def unconverted_values(converted: DataFrame) -> DataFrame:
     """``(source_file, record_key, field, value)`` for every text that did not convert."""
-    attempts = converted.selectExpr(
-        "source_file",
-        "record_key",
-        """stack(2, total_field, total_text, total IS NULL, 'issued_on', issued_text, issued_on IS NULL)
-            AS (field, value, failed)""",
+    attempts = stacked(
+        ("field", "value"), ("total_field", _unconverted("total")), (F.lit("issued_on"), _unconverted("issued_on"))
     )
-    return attempts.where("failed AND value IS NOT NULL").drop("failed")
+    return converted.select("source_file", "record_key", attempts).where("value IS NOT NULL")
 
 
-def load_invoices(files: DataFrame, facts: Table, report: Table, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """Refill the fact table and the report of unconverted values from the landed files."""
-    converted = pin(convert_invoices(files))
+def _to_amount(text: Column) -> Column:
+    return F.when(fully_matches(text, _AMOUNT), text.try_cast("decimal(14,2)"))
 
-    def refill(table: Table, rows: DataFrame) -> None:
-        table.create(dict(rows.dtypes)).replace(rows)
 
-    concurrently(
-        files.sparkSession,
-        lambda: refill(facts, invoice_facts(converted, calendar)),
-        lambda: refill(report, unconverted_values(converted)),
-    )
+def _to_date(text: Column) -> Column:
+    reordered = F.regexp_replace(text, _US_DATE, "$3-$1-$2")
+    return F.when(fully_matches(text, _ISO_DATE), text).when(fully_matches(text, _US_DATE), reordered).try_cast("date")
+
+
+def _unconverted(name: str) -> Column:
+    return F.when(F.isnull(name), F.col(f"{name}_text"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
 
-from quayside.functions.json_values import compact_json, json_kind
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quayside.functions.json_values import json_kind
 from quayside.landing.records import field_values
-from quayside.operators.aggregates import summarize
 from quayside.operators.materialize import pin_and_measure
 
-LEVELS_PER_PASS = 4
+LEVELS_PER_PASS = 8
 
 _PATH = ("entity", "path", "kind", "depth")
 
@@ -17,49 +19,46 @@ _PATH = ("entity", "path", "kind", "depth")
 def nested_field_paths(records: DataFrame) -> DataFrame:
     """Count the values of each JSON kind at every path of every entity, at any depth.
 
-    A member adds ``.name`` to the path and an array element adds ``[]``. Each pass opens a few more
-    levels and counts what it found; containers still unopened wait, as JSON, for the next pass.
+    A member adds ``.name`` to the path and an array element adds ``[]``. The first pass counts the
+    top-level values and keeps each distinct container once. Every further pass opens a few more levels
+    of what is left, so the work shrinks quickly.
     """
-    values = field_values(records).selectExpr(
-        "entity",
-        f"{_escaped('field')} AS path",
-        "1 AS depth",
-        "1L AS n_values",
-        "string(NULL) AS kind",
-        "parsed",
-    )
-    counts = None
+    top_level = _value(_escaped(F.col("field")), F.lit(1), F.col("parsed"))
+    values = field_values(records).select("entity", F.lit(1).alias("n_values"), F.inline(F.array(top_level)))
+    counted = []
     while True:
-        for _ in range(LEVELS_PER_PASS):
-            values = _open_one_level(values)
-        waiting = values.selectExpr(*_PATH, "n_values", "to_json(parsed) AS json")
+        waiting = F.when(F.col("kind").isin("object", "array"), F.to_json("parsed")).alias("json")
         found, left = pin_and_measure(
-            summarize(waiting, [*_PATH, "json"], n_values="sum(n_values)"), unopened="count(json)"
+            values.groupBy(*_PATH, waiting).agg(F.sum("n_values").alias("n_values")), n_unopened=F.count("json")
         )
-        done = found.where("json IS NULL")
-        counts = done if counts is None else counts.union(done)
-        if not left["unopened"]:
-            return summarize(counts, _PATH, n_values="sum(n_values)")
-        values = found.where("json IS NOT NULL").selectExpr(*_PATH, "n_values", "parse_json(json) AS parsed")
+        counted.append(found)
+        if not left["n_unopened"]:
+            return reduce(DataFrame.union, counted).groupBy(*_PATH).agg(F.sum("n_values").alias("n_values"))
+        containers = found.where("json IS NOT NULL").withColumn("parsed", F.parse_json("json"))
+        children = _children()
+        values = containers.select("entity", "n_values", F.inline(children))
+        opened = F.array(F.struct("path", "depth", "kind", F.lit(None).cast("variant").alias("parsed")))
+        for _ in range(LEVELS_PER_PASS - 1):
+            values = values.select("entity", "n_values", F.inline(F.coalesce(F.concat(opened, children), opened)))
 
 
-def _open_one_level(values: DataFrame) -> DataFrame:
-    """Give each value that is still ``parsed`` its kind, and add a row for each of its children."""
+def _children() -> Column:
+    """The values directly inside one that is still ``parsed``; null unless that is a container."""
+    parsed, depth = F.col("parsed"), F.col("depth") + 1
+    members = F.transform(
+        F.map_entries(parsed.cast("map<string,variant>")),
+        lambda member: _value(F.concat_ws(".", "path", _escaped(member["key"])), depth, member["value"]),
+    )
+    elements = F.transform(
+        parsed.cast("array<variant>"), lambda element: _value(F.concat("path", F.lit("[]")), depth, element)
+    )
+    return F.when(F.col("kind") == "object", members).when(F.col("kind") == "array", elements)
 
-    def row(path: str, depth: str, kind: str, parsed: str) -> str:
-        return f"named_struct('path', {path}, 'depth', {depth}, 'kind', {kind}, 'parsed', {parsed})"
 
-    own = row("path", "depth", f"coalesce(kind, {json_kind('json')})", "CAST(NULL AS VARIANT)")
-    member = row(f"concat(path, '.', {_escaped('member.key')})", "depth + 1", "string(NULL)", "member.value")
-    element = row("concat(path, '[]')", "depth + 1", "string(NULL)", "element")
-    children = f"""CASE left(json, 1)
-        WHEN '{{' THEN transform(map_entries(CAST(parsed AS map<string, variant>)), member -> {member})
-        WHEN '[' THEN transform(CAST(parsed AS array<variant>), element -> {element})
-        ELSE array() END"""
-    spelled = values.selectExpr("*", f"{compact_json('parsed')} AS json")
-    return spelled.selectExpr("entity", "n_values", f"inline(concat(array({own}), {children}))")
+def _value(path: Column, depth: Column, parsed: Column) -> Column:
+    return F.struct(path.alias("path"), depth.alias("depth"), json_kind(parsed).alias("kind"), parsed.alias("parsed"))
 
 
-def _escaped(name: str) -> str:
+def _escaped(name: Column) -> Column:
     """Put a backslash before each character that has a meaning in a path."""
-    return rf"regexp_replace({name}, r'[.\[\\]', r'\\$0')"
+    return F.regexp_replace(name, r"[.\[\\]", r"\\$0")

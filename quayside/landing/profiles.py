@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from quayside.functions.json_values import is_bigint
+from quayside.functions.rows import explode_and_null
 from quayside.landing.records import KEY_MEMBER, record_fields, with_entity
 from quayside.landing.schema import MAX_CELL_LENGTH
-from quayside.operators.aggregates import summarize
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -18,73 +19,86 @@ def landing_inventory(files: DataFrame) -> DataFrame:
 
     Copies are told by a SHA-256 digest, so no content is shuffled.
     """
-    sized = with_entity(files).selectExpr(
-        "entity", "landed_at", "octet_length(payload) AS size", "sha2(payload, 256) AS digest"
-    )
-    return summarize(
-        sized,
-        ["entity"],
-        n_files="count(*)",
-        n_bytes="sum(size)",
-        n_empty="count_if(size = 0)",
-        n_copies="count(*) - count(DISTINCT digest)",
-        first_landed_at="min(landed_at)",
-        last_landed_at="max(landed_at)",
+    size = F.octet_length("payload")
+    return (
+        with_entity(files)
+        .groupBy("entity")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum(size).alias("n_bytes"),
+            F.count_if(size == 0).alias("n_empty"),
+            (F.count("*") - F.count_distinct(F.sha2("payload", 256))).alias("n_copies"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
     )
 
 
 def field_coverage(records: DataFrame) -> DataFrame:
     """In how many of its entity's records each field is present, and in how many it is not null."""
-    # One extra, null entry per record counts the records in the same pass over the JSON.
-    entries = records.selectExpr("entity", "explode(concat(map_entries(members), array(NULL))) AS entry")
-    counted = summarize(
-        entries.selectExpr("entity", "entry.key AS field", "NOT is_variant_null(entry.value) AS is_filled"),
-        ["entity", "field"],
-        n_present="count(*)",
-        n_filled="count_if(is_filled)",
+    entries = records.select("entity", explode_and_null(F.map_entries("members")).alias("entry"))
+    counted = entries.groupBy("entity", F.col("entry.key").alias("field")).agg(
+        F.count("*").alias("n_present"), F.count_if(~F.is_variant_null("entry.value")).alias("n_filled")
     )
-    totalled = counted.selectExpr("*", "max(n_present) OVER (PARTITION BY entity) AS n_records")
-    return totalled.where(f"field <> '{KEY_MEMBER}'").selectExpr(
-        "entity", "field", "n_records", "n_present", "n_filled", "n_present / n_records AS coverage"
+    return (
+        counted.withColumn("n_records", F.max("n_present").over(Window.partitionBy("entity")))
+        .where(F.col("field") != KEY_MEMBER)
+        .select("entity", "field", "n_records", "n_present", "n_filled")
+        .withColumn("coverage", F.col("n_present") / F.col("n_records"))
     )
 
 
 def field_type_profile(records: DataFrame) -> DataFrame:
     """Each field's values by JSON kind, its longest string, and the narrowest type that holds them all."""
-    counted = summarize(
-        record_fields(records),
-        ["entity", "field"],
-        n_null="count_if(kind = 'null')",
-        n_boolean="count_if(kind = 'boolean')",
-        n_number="count_if(kind = 'number')",
-        n_string="count_if(kind = 'string')",
-        n_nested="count_if(kind IN ('object', 'array'))",
-        max_length="max(IF(kind = 'string', length(value), NULL))",
-        n_too_long=f"count_if(kind = 'string' AND length(value) > {MAX_CELL_LENGTH})",
-        n_bigint=f"count_if(IF(kind = 'number', {is_bigint('value')}, false))",
-        n_filled="count(value)",
+    kind = F.col("kind")
+    string_length = F.when(kind == "string", F.length("value"))
+    counted = (
+        record_fields(records)
+        .groupBy("entity", "field")
+        .agg(
+            *(F.count_if(kind == name).alias(f"n_{name}") for name in ("null", "boolean", "number", "string")),
+            F.count_if(kind.isin("object", "array")).alias("n_nested"),
+            F.max(string_length).alias("max_length"),
+            F.count_if(string_length > MAX_CELL_LENGTH).alias("n_too_long"),
+            F.count_if(F.when(kind == "number", is_bigint(F.col("value")))).alias("n_bigint"),
+            F.count("value").alias("n_filled"),
+        )
+    )
+    n_filled = F.col("n_filled")
+    suggestion = (
+        F.when(n_filled == 0, "unknown")
+        .when(n_filled == F.col("n_boolean"), "boolean")
+        .when(n_filled == F.col("n_bigint"), "bigint")
+        .when(n_filled == F.col("n_number"), "decimal")
+        .when(n_filled == F.col("n_nested"), "json")
+        .otherwise("string")
     )
-    suggestion = """CASE n_filled WHEN 0 THEN 'unknown' WHEN n_boolean THEN 'boolean' WHEN n_bigint THEN 'bigint'
-        WHEN n_number THEN 'decimal' WHEN n_nested THEN 'json' ELSE 'string' END AS suggested_type"""
-    return counted.selectExpr("*", suggestion).drop("n_bigint", "n_filled")
+    return counted.withColumn("suggested_type", suggestion).drop("n_bigint", "n_filled")
 
 
 def record_shapes(records: DataFrame) -> DataFrame:
     """The sets of field names that each entity's records come with, and a file that shows each."""
-    shapes = summarize(records, ["entity", "field_names"], n_records="count(*)", example_file="min(source_file)")
-    return shapes.selectExpr(
-        "entity", "to_json(field_names) AS shape", "size(field_names) AS n_fields", "n_records", "example_file"
+    shapes = records.groupBy("entity", "field_names").agg(
+        F.count("*").alias("n_records"), F.min("source_file").alias("example_file")
+    )
+    return shapes.select(
+        "entity",
+        F.to_json("field_names").alias("shape"),
+        F.size("field_names").alias("n_fields"),
+        "n_records",
+        "example_file",
     )
 
 
 def approx_field_cardinality(records: DataFrame) -> DataFrame:
     """About how many different texts each field's strings, numbers and booleans have."""
-    scalars = record_fields(records).selectExpr(
-        "entity", "field", "IF(kind IN ('string', 'number', 'boolean'), xxhash64(value), NULL) AS digest"
-    )
     # The sketch is fed digests because it would ignore the empty string.
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(digest, {_SKETCH_PRECISION}))"
-    sketched = summarize(
-        scalars, ["entity", "field"], n_values="count(digest)", approx_distinct=f"least({estimate}, count(digest))"
+    digest = F.when(F.col("kind").isin("string", "number", "boolean"), F.xxhash64("value"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("digest", _SKETCH_PRECISION))
+    return (
+        record_fields(records)
+        .withColumn("digest", digest)
+        .groupBy("entity", "field")
+        .agg(F.count("digest").alias("n_values"), F.least(estimate, F.count("digest")).alias("approx_distinct"))
+        .where("n_values > 0")
     )
-    return sketched.where("n_values > 0")

@@ -51,7 +51,7 @@ def record_field_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nested_field_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The paths and kinds inside nested values, at any depth."""
-    return nested.nested_field_paths(_records(spark, sf_dir))
+    return nested.nested_field_paths(_records(spark, sf_dir, names_only=True))
 
 
 def field_rename_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions import json_values
 
@@ -18,7 +19,7 @@ class BadLandingFile(ValueError):
 
 def with_entity(files: DataFrame) -> DataFrame:
     """Add ``entity``, the file's first folder. Files outside any folder are left out."""
-    return files.where("instr(source_file, '/') > 1").selectExpr("substring_index(source_file, '/', 1) AS entity", "*")
+    return files.where(F.instr("source_file", "/") > 1).withColumn("entity", F.substring_index("source_file", "/", 1))
 
 
 def parse_documents(files: DataFrame, *, names_only: bool = False) -> DataFrame:
@@ -29,27 +30,23 @@ def parse_documents(files: DataFrame, *, names_only: bool = False) -> DataFrame:
     ``names_only`` is quicker, but does not keep the spelling of numbers.
     """
     json_values.allow_repeated_names(files.sparkSession)
-    kept = [*FILE, "payload"]
-    sealed = with_entity(files).selectExpr(
-        *kept, "lower(entity) AS member", f"{json_values.parse_sealed('payload', exact_numbers=not names_only)} AS sealed"
+    payload, sealed, document, records = map(F.col, ("payload", "sealed", "document", "records"))
+    member = F.lower("entity")
+    parsed = (
+        with_entity(files)
+        .withColumn("sealed", json_values.parse_sealed(payload, exact_numbers=not names_only))
+        .withColumn("document", F.try_variant_get(sealed, "$[0]", "map<string,variant>"))
+        .withColumn("records", document[member].try_cast("map<string,map<string,variant>>"))
     )
-    opened = sealed.selectExpr(
-        *kept,
-        "member",
-        f"{json_values.is_one_value('sealed', 'payload')} AS is_json",
-        "try_variant_get(sealed, '$[0]', 'map<string, variant>') AS document",
-    ).selectExpr("*", "try_cast(document[member] AS map<string, map<string, variant>>) AS records")
-    judged = opened.selectExpr(
-        *kept,
-        "records AS found",
-        """CASE WHEN NOT is_json THEN 'bad_json'
-            WHEN document IS NULL OR NOT map_contains_key(document, member) THEN 'missing_member'
-            WHEN records IS NULL THEN 'member_not_object'
-            WHEN exists(map_values(records), record -> record IS NULL) THEN 'record_not_object' END AS fault""",
+    fault = (
+        F.when(~json_values.is_one_value(sealed, payload), "bad_json")
+        .when(document.isNull() | ~F.map_contains_key(document, member), "missing_member")
+        .when(records.isNull(), "member_not_object")
+        .when(F.exists(F.map_values(records), F.isnull), "record_not_object")
     )
     # Filters cannot move below a generator, so none on these columns makes Spark parse a second time.
-    outcome = "named_struct('reason', fault, 'records', IF(fault IS NULL, found, NULL))"
-    return judged.selectExpr(*kept, f"inline(array({outcome}))")
+    outcome = F.struct(F.col("fault").alias("reason"), F.when(F.isnull("fault"), records).alias("records"))
+    return parsed.withColumn("fault", fault).select(*FILE, "payload", F.inline(F.array(outcome)))
 
 
 def reject_documents(documents: DataFrame) -> DataFrame:
@@ -59,9 +56,10 @@ def reject_documents(documents: DataFrame) -> DataFrame:
 
 def require_good(documents: DataFrame) -> None:
     """Raise :class:`BadLandingFile`, naming the first bad file, if there is any."""
-    n_bad, first = documents.where("reason IS NOT NULL").selectExpr("count(*)", "min(struct(source_file, reason))").first()
+    bad = documents.where("reason IS NOT NULL")
+    n_bad, first = bad.agg(F.count("*"), F.min(F.struct("source_file", "reason"))).first()
     if n_bad:
-        raise BadLandingFile(f"{n_bad} landed file(s) cannot be loaded; the first is {first[0]!r}: {first[1]}.")
+        raise BadLandingFile(f"{n_bad} file(s) cannot be loaded; the first is {first.source_file!r}: {first.reason}.")
 
 
 def unwrap_records(documents: DataFrame, *, keep_files: bool = False) -> DataFrame:
@@ -71,33 +69,28 @@ def unwrap_records(documents: DataFrame, *, keep_files: bool = False) -> DataFra
     field's text; Spark computes only those that are used. With ``keep_files``, a file without
     records gives one row with a null ``record_key``, and a bad one also its ``reason`` and ``payload``.
     """
-    explode = "explode_outer" if keep_files else "explode"
-    records = documents.selectExpr(*FILE, "reason", "payload", f"{explode}(records) AS (record_key, members)")
-    values = f"map_filter(members, (name, value) -> name <> '{KEY_MEMBER}')"
-    as_json = f"transform_values({values}, (name, value) -> {json_values.compact_json('value')})"
-    return records.selectExpr(
+    explode = F.explode_outer if keep_files else F.explode
+    # Only a bad file keeps its payload, which would otherwise be copied to each of a good file's records.
+    slimmed = documents.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+    records = slimmed.select(*FILE, "reason", "payload", explode("records").alias("record_key", "members"))
+    return records.select(
         *FILE,
         "record_key",
         "members",
-        f"sort_array(array_remove(map_keys(members), '{KEY_MEMBER}')) AS field_names",
-        f"transform_values({as_json}, (name, json) -> {json_values.json_text('json')}) AS fields",
-        *(["reason", "IF(reason IS NULL, NULL, payload) AS payload"] if keep_files else []),
+        F.sort_array(F.array_remove(F.map_keys("members"), KEY_MEMBER)).alias("field_names"),
+        json_values.json_texts(F.map_filter("members", lambda name, _: name != KEY_MEMBER)).alias("fields"),
+        *(["reason", "payload"] if keep_files else []),
     )
 
 
 def field_values(records: DataFrame) -> DataFrame:
     """One row per record and top-level ``field``, with its value still ``parsed``."""
-    members = records.selectExpr(*FILE, "record_key", "explode(members) AS (field, parsed)")
-    return members.where(f"field <> '{KEY_MEMBER}'")
+    members = records.select(*FILE, "record_key", F.explode("members").alias("field", "parsed"))
+    return members.where(F.col("field") != KEY_MEMBER)
 
 
 def record_fields(records: DataFrame) -> DataFrame:
     """One row per record and top-level ``field``, with the JSON ``kind`` and the text of its ``value``."""
-    values = field_values(records).selectExpr("*", f"{json_values.compact_json('parsed')} AS json")
-    return values.selectExpr(
-        *FILE,
-        "record_key",
-        "field",
-        f"{json_values.json_kind('json')} AS kind",
-        f"{json_values.json_text('json')} AS value",
-    )
+    parsed = F.col("parsed")
+    described = {"kind": json_values.json_kind(parsed), "value": json_values.json_text(parsed)}
+    return field_values(records).withColumns(described).drop("parsed")

@@ -6,10 +6,12 @@ only with the commonest field of its buckets, so the comparisons grow with the n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from quayside.functions.rows import explode_and_null
 from quayside.landing.records import record_fields
-from quayside.operators.aggregates import latest_per_key, summarize
+from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import lookup
 from quayside.operators.materialize import pin
 
@@ -18,8 +20,10 @@ N_HASHES = 16
 # Two fields must be common enough to meet this often by chance before their never meeting means anything.
 MIN_CHANCE_MEETINGS = 5
 
-# A name without case, punctuation, an "is" or "has" prefix, or a plural ending.
-_BARE_NAME = r"regexp_replace(lower(field), r'\A(is|has)[_ .-]|[^\p{L}\p{N}]|(?<=[^s])s\z', '')"
+# What a bare name leaves out besides case: an "is" or "has" prefix, punctuation, and a plural ending.
+_DECORATION = r"\A(is|has)[_ .-]|[^\p{L}\p{N}]|(?<=[^s])s\z"
+
+_FIELD = ["entity", "field"]
 
 
 def field_rename_suggestions(records: DataFrame, *, min_confidence: float = 0.5) -> DataFrame:
@@ -31,54 +35,66 @@ def field_rename_suggestions(records: DataFrame, *, min_confidence: float = 0.5)
     settle; it lowers the ``confidence``, which runs from 0 to 1.
     """
     candidates = pin(_candidates(records))
-    texts = records.selectExpr("entity", "fields", "explode(concat(map_keys(fields), array(NULL))) AS field")
-    paired = lookup(texts, candidates.select("entity", "field", "merge_into"), ["entity", "field"])
-    # The null field has one row per record, and so counts the entity's records.
-    checks = summarize(
-        paired, ["entity", "field", "merge_into"], n="count(*)", n_conflicts="count_if(fields[merge_into] <> fields[field])"
-    ).selectExpr("*", "max(n) OVER (PARTITION BY entity) AS n_entity_records")
-    by_chance = "n_values * (n_values_of_target / n_entity_records)"
-    scored = candidates.join(checks, ["entity", "field", "merge_into"]).selectExpr(
-        "entity",
-        "field",
-        "merge_into",
-        "IF(same_name, 'name', 'values') AS evidence",
-        "n_values",
-        "n_values_of_target",
-        "n_conflicts",
-        "value_overlap",
-        f"""CASE WHEN same_name THEN (0.9 + 0.1 * value_overlap) * (1 - n_conflicts / n_values)
-            WHEN {by_chance} >= {MIN_CHANCE_MEETINGS} THEN 0.9 * value_overlap * (1 - 4 * n_conflicts / ({by_chance}))
-            END AS confidence""",
+    present = explode_and_null(F.map_keys("fields")).alias("field")
+    paired = lookup(records.select("entity", "fields", present), candidates.select(*_FIELD, "merge_into"), _FIELD)
+    fields = F.col("fields")
+    checks = pin(
+        paired.groupBy(*_FIELD, "merge_into").agg(
+            F.count("*").alias("n_records"),
+            F.count_if(fields[F.col("merge_into")] != fields[F.col("field")]).alias("n_conflicts"),
+        )
+    )
+    scored = (
+        candidates.join(checks.drop("n_records"), [*_FIELD, "merge_into"])
+        .join(checks.where("field IS NULL").select("entity", "n_records"), "entity")
+        .select(
+            *_FIELD,
+            "merge_into",
+            F.when(F.col("same_name"), "name").otherwise("values").alias("evidence"),
+            "n_values",
+            "n_values_of_target",
+            "n_conflicts",
+            "value_overlap",
+            _confidence().alias("confidence"),
+        )
     )
-    likely = scored.where(f"confidence >= {min_confidence}")
-    return latest_per_key(likely, ["entity", "field"], ["confidence", "n_values_of_target", "merge_into"])
+    likely = scored.where(F.col("confidence") >= min_confidence)
+    return latest_per_key(likely, _FIELD, ["confidence", "n_values_of_target", "merge_into"])
 
 
 def _candidates(records: DataFrame) -> DataFrame:
     """Each field paired with the commonest field of every bucket that it falls in."""
-    hashes = ", ".join(f"min(xxhash64({seed}, value))" for seed in range(N_HASHES))
-    profiles = summarize(
-        record_fields(records).where("kind <> 'null'"),
-        ["entity", "field"],
-        n_values="count(*)",
-        kind="mode(kind, true)",
-        signature=f"array({hashes})",
+    values = record_fields(records).where("kind <> 'null'").withColumn("digest", F.xxhash64("value"))
+    profiles = values.groupBy(*_FIELD).agg(
+        F.count("*").alias("n_values"),
+        F.mode("kind", deterministic=True).alias("kind"),
+        F.array(*(F.min(F.xxhash64(F.lit(seed), "digest")) for seed in range(N_HASHES))).alias("signature"),
     )
-    bucketed = profiles.selectExpr(
+    bare_name = F.xxhash64(F.regexp_replace(F.lower("field"), _DECORATION, ""))
+    bucket = ["entity", "kind", "slot", "hash"]
+    members = pin(profiles).select(
         "entity",
         "kind",
-        "struct(n_values, field, signature) AS own",
-        f"posexplode(concat(array(xxhash64({_BARE_NAME})), signature)) AS (slot, bucket)",
+        F.struct("n_values", "field", "signature").alias("own"),
+        F.posexplode(F.concat(F.array(bare_name), "signature")).alias("slot", "hash"),
     )
-    led = bucketed.selectExpr("*", "max(own) OVER (PARTITION BY entity, kind, slot, bucket) AS leader")
-    pairs = summarize(led.where("own.field <> leader.field"), ["entity", "own", "leader"], same_name="min(slot) = 0")
-    return pairs.selectExpr(
+    led = members.join(members.groupBy(*bucket).agg(F.max("own").alias("leader")), bucket)
+    pairs = led.where("own.field <> leader.field").groupBy("entity", "own", "leader")
+    return pairs.agg((F.min("slot") == 0).alias("same_name")).select(
         "entity",
         "own.field",
-        "leader.field AS merge_into",
+        F.col("leader.field").alias("merge_into"),
         "own.n_values",
-        "leader.n_values AS n_values_of_target",
+        F.col("leader.n_values").alias("n_values_of_target"),
         "same_name",
-        f"size(array_intersect(own.signature, leader.signature)) / {N_HASHES} AS value_overlap",
+        (F.size(F.array_intersect("own.signature", "leader.signature")) / N_HASHES).alias("value_overlap"),
     )
+
+
+def _confidence() -> Column:
+    """A shared name counts for much; shared values count only if conflicts are far rarer than by chance."""
+    overlap, n_conflicts = F.col("value_overlap"), F.col("n_conflicts")
+    by_chance = F.col("n_values") * (F.col("n_values_of_target") / F.col("n_records"))
+    by_name = (0.9 + 0.1 * overlap) * (1 - n_conflicts / F.col("n_values"))
+    by_values = 0.9 * overlap * (1 - 4 * n_conflicts / by_chance)
+    return F.when(F.col("same_name"), by_name).when(by_chance >= MIN_CHANCE_MEETINGS, by_values)

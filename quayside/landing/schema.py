@@ -6,14 +6,15 @@ schemas, not as the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from quayside.functions.sql import literal
+from quayside.functions.rows import stacked
 from quayside.landing.records import unwrap_records
-from quayside.operators.aggregates import summarize
 
 # Every discovered table starts with the record's key and its file, and all its columns are text.
-LEADING_COLUMNS = ("ID", "source_file")
+KEY_COLUMN = "ID"
+LEADING_COLUMNS = (KEY_COLUMN, "source_file")
 MAX_CELL_LENGTH = 5000
 COLUMN_TYPE = f"varchar({MAX_CELL_LENGTH})"
 
@@ -24,10 +25,14 @@ Layout = dict[str, str | None]
 """An entity's column names in order, each with the field it holds; the leading ones hold none."""
 
 
-def discover_fields(documents: DataFrame) -> DataFrame:
+def distinct_fields(records: DataFrame) -> DataFrame:
     """The distinct ``(entity, field)`` pairs, case-sensitive. A null field only says that the entity exists."""
-    records = unwrap_records(documents, keep_files=True)
-    return records.selectExpr("entity", "explode_outer(field_names) AS field").distinct()
+    return records.select("entity", F.explode_outer("field_names").alias("field")).distinct()
+
+
+def discover_schema(documents: DataFrame) -> DataFrame:
+    """The ordered columns of every entity, also of one without records or good files."""
+    return order_columns(distinct_fields(unwrap_records(documents, keep_files=True)))
 
 
 def order_columns(fields: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -37,39 +42,32 @@ def order_columns(fields: DataFrame, existing: DataFrame | None = None) -> DataF
     column has, ignoring case, gains the first of ``_2``, ``_3``, ... that no field or column uses.
     With ``existing`` columns, these keep their names and places, and only the additions are returned.
     """
-    leading = ", ".join(f"{place}, {literal(name)}" for place, name in enumerate(LEADING_COLUMNS))
-    of_field = len(LEADING_COLUMNS)
-    wanted = (
-        fields.selectExpr("entity", f"stack({of_field + 1}, {leading}, {of_field}, field) AS (place, name)")
-        .where("name IS NOT NULL")
-        .selectExpr("*", "int(NULL) AS ordinal", "string(NULL) AS column_name")
+    # Each leading column is a section of its own, and all fields share the last.
+    field_section = len(LEADING_COLUMNS)
+    wanted = fields.select(
+        "entity",
+        F.posexplode(F.array(*map(F.lit, LEADING_COLUMNS), "field")).alias("section", "name"),
+        F.lit(None).cast("int").alias("ordinal"),
+        F.lit(None).cast("string").alias("column_name"),
     )
     if existing is not None:
-        wanted = wanted.union(
-            existing.selectExpr(
-                "entity", f"least(ordinal - 1, {of_field})", "coalesce(field, column_name)", "ordinal", "column_name"
-            )
-        )
-    columns = summarize(wanted, ["entity", "place", "name"], ordinal="max(ordinal)", column_name="max(column_name)")
-    order = "PARTITION BY entity ORDER BY ordinal NULLS LAST, place, lower(name), name"
-    numbered = _resolve_collisions(columns).selectExpr(
-        "entity",
-        f"row_number() OVER ({order}) AS new_ordinal",
-        "column_name",
-        f"IF(place = {of_field}, name, NULL) AS field",
-        "ordinal IS NULL AS is_new",
+        section, name = F.least(F.col("ordinal") - 1, F.lit(field_section)), F.coalesce("field", "column_name")
+        wanted = wanted.union(existing.select("entity", section, name, "ordinal", "column_name"))
+    columns = (
+        wanted.where("name IS NOT NULL")
+        .groupBy("entity", "section", "name")
+        .agg(F.max("ordinal").alias("ordinal"), F.max("column_name").alias("column_name"))
     )
-    return numbered.where("is_new").drop("is_new").toDF(*COLUMN_LIST)
-
-
-def discover_schema(documents: DataFrame) -> DataFrame:
-    """The ordered columns of every entity, also of one without records or good files."""
-    return order_columns(discover_fields(documents))
+    in_order = Window.partitionBy("entity").orderBy(F.asc_nulls_last("ordinal"), "section", F.lower("name"), "name")
+    numbered = _resolve_collisions(columns).withColumns(
+        {"ordinal": F.row_number().over(in_order), "field": F.when(F.col("section") == field_section, F.col("name"))}
+    )
+    return numbered.where("is_new").select(*COLUMN_LIST)
 
 
 def collect_layouts(columns: DataFrame) -> dict[str, Layout]:
     """Fetch the column lists for issuing DDL, by entity in code point order."""
-    rows = columns.select(*COLUMN_LIST).orderBy("entity", "ordinal").limit(MAX_CATALOG_COLUMNS + 1).collect()
+    rows = columns.select(*COLUMN_LIST).orderBy("entity", "ordinal").take(MAX_CATALOG_COLUMNS + 1)
     if len(rows) > MAX_CATALOG_COLUMNS:
         raise ValueError(f"Found over {MAX_CATALOG_COLUMNS} columns; such records fit a long table, not wide ones.")
     layouts: dict[str, Layout] = {}
@@ -79,27 +77,25 @@ def collect_layouts(columns: DataFrame) -> dict[str, Layout]:
 
 
 def _resolve_collisions(columns: DataFrame) -> DataFrame:
-    """Fill in the missing ``column_name`` values.
+    """Fill in the missing ``column_name`` values, and mark those rows ``is_new``.
 
-    Names that are equal ignoring case compete as one ``stem``. A name such as ``total_2`` also
-    reports to the stem ``total`` that its suffix is taken.
+    Names that are equal ignoring case are rivals for one ``stem``. A name such as ``total_2`` also
+    tells the stem ``total`` that its suffix is taken.
     """
-    folded = columns.selectExpr("*", "lower(coalesce(column_name, name)) AS folded")
-    suffixed = folded.selectExpr("*", r"regexp_substr(folded, r'(?<=_)[1-9][0-9]{0,8}\z') AS digits")
-    claims = suffixed.selectExpr(
-        "entity",
-        """stack(2,
-            folded, struct(ordinal IS NULL AS is_new, place, name, ordinal, column_name), NULL,
-            left(folded, length(folded) - length(digits) - 1), NULL, int(digits)) AS (stem, rival, suffix)""",
-    ).where("stem IS NOT NULL")
-    stems = summarize(claims, ["entity", "stem"], rivals="sort_array(collect_list(rival))", taken="collect_set(suffix)")
-    free = "slice(array_except(sequence(2, 2 + size(rivals) + size(taken)), taken), 1, size(rivals)) AS free"
-    ranked = stems.selectExpr("entity", "rivals", free).selectExpr("entity", "free", "posexplode(rivals) AS (rank, rival)")
-    return ranked.selectExpr(
-        "entity",
-        "rival.place",
-        "rival.name",
-        "rival.ordinal",
-        """coalesce(rival.column_name,
-            IF(rank = 0, rival.name, concat(rival.name, '_', string(free[rank - 1])))) AS column_name""",
+    folded = F.lower(F.coalesce("column_name", "name"))
+    rival = F.struct(F.isnull("ordinal").alias("is_new"), "section", "name", "ordinal", "column_name")
+    digits = F.regexp_substr(folded, F.lit(r"(?<=_)[1-9][0-9]{0,8}\z"))
+    before_digits = F.left(folded, F.length(folded) - F.length(digits) - 1)
+    claims = columns.select(
+        "entity", stacked(("stem", "rival", "suffix"), (folded, rival, None), (before_digits, None, digits.cast("int")))
+    )
+    stems = (
+        claims.where("stem IS NOT NULL")
+        .groupBy("entity", "stem")
+        .agg(F.sort_array(F.collect_list("rival")).alias("rivals"), F.collect_set("suffix").alias("taken"))
     )
+    free = F.array_except(F.sequence(F.lit(2), 2 + F.size("rivals") + F.size("taken")), "taken")
+    ranked = stems.withColumn("free", free).select("entity", "free", F.posexplode("rivals").alias("rank", "rival"))
+    suffix = F.get("free", F.col("rank") - 1).cast("string")
+    named = F.coalesce("column_name", F.concat_ws("_", "name", suffix))
+    return ranked.select("entity", "free", "rank", "rival.*").withColumn("column_name", named).drop("free", "rank")

@@ -9,16 +9,25 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import column_definitions, literal, quote, text_array
+from quayside.functions.text import quote, text_array
 from quayside.landing.ddl import DEFAULT_LAYERS, Layers
-from quayside.landing.schema import COLUMN_LIST, COLUMN_TYPE, Layout, collect_layouts, order_columns
-from quayside.operators.aggregates import summarize
+from quayside.landing.schema import COLUMN_LIST, COLUMN_TYPE, KEY_COLUMN, Layout, collect_layouts, order_columns
 from quayside.operators.materialize import pin
 from quayside.session import concurrently
 from quayside.sources.datasets import local_rows
 from quayside.sources.tables import Table, Warehouse
 
-LAYERS = ("target", "stage")
+TARGET, STAGE = LAYERS = ("target", "stage")
+
+_CELLS = dict.fromkeys(("entity", "source_file", "record_key", "column_name", "value"), "string")
+_DESCRIPTION = {
+    "layer": "string",
+    "entity": "string",
+    "table_name": "string",
+    "ordinal": "int",
+    "column_name": "string",
+    "data_type": "string",
+}
 
 
 class EntityTables:
@@ -26,19 +35,18 @@ class EntityTables:
 
     def __init__(self, warehouse: Warehouse, layers: Layers = DEFAULT_LAYERS):
         self.spark = warehouse.spark
-        self._targets = warehouse.namespace(layers.target_namespace)
-        self._stages = warehouse.namespace(layers.stage_namespace)
-        self._stage_prefix = layers.stage_prefix
-        self.control = warehouse.namespace(layers.control_namespace)
-        self.column_list = self.control.table("entity_columns").create(COLUMN_LIST)
+        self._homes = {
+            TARGET: (warehouse.namespace(layers.target_namespace), ""),
+            STAGE: (warehouse.namespace(layers.stage_namespace), layers.stage_prefix),
+        }
+        self.column_list = warehouse.namespace(layers.control_namespace).table("entity_columns").create(COLUMN_LIST)
         self.layouts: dict[str, Layout] = collect_layouts(self.column_list.read())
-        self._ensured: dict[tuple[str, str], tuple[Table, dict[str, str]]] = {}
+        self._ensured: dict[str, dict[str, str]] = {}
 
     def table(self, layer: str, entity: str) -> Table:
-        """An entity's ``"target"`` or ``"stage"`` table."""
-        if layer not in LAYERS:
-            raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}.")
-        return self._targets.table(entity) if layer == "target" else self._stages.table(self._stage_prefix + entity)
+        """An entity's ``TARGET`` or ``STAGE`` table."""
+        namespace, prefix = self._homes[layer]
+        return namespace.table(prefix + entity)
 
     def for_each(self, action: Callable[[str], Any], entities: Iterable[str] | None = None) -> list[Any]:
         """Run an action for every entity, or for the given ones, side by side."""
@@ -49,14 +57,15 @@ class EntityTables:
         """Create both tables of every entity in a discovered schema, replacing any that exist by empty ones."""
         columns = pin(columns)
         layouts = collect_layouts(columns)
-        self.column_list.rewrite(lambda stored: stored.join(columns, "entity", "left_anti").unionByName(columns))
-        self.layouts |= layouts
 
         def recreate(entity: str) -> None:
             for layer in LAYERS:
                 self.table(layer, entity).create(dict.fromkeys(layouts[entity], COLUMN_TYPE), replace=True)
 
         self.for_each(recreate, layouts)
+        self.column_list.rewrite(lambda stored: stored.join(columns, "entity", "left_anti").unionByName(columns))
+        self.layouts |= layouts
+        self._ensured.clear()
 
     def register(self, fields: DataFrame) -> None:
         """Give columns to the ``(entity, field)`` pairs not seen before. No earlier column changes."""
@@ -67,62 +76,55 @@ class EntityTables:
         for entity, layout in layouts.items():
             self.layouts[entity] = self.layouts.get(entity, {}) | layout
 
-    def ensure(self, layer: str, entity: str, **extra_columns: str) -> Table:
+    def ensure(self, layer: str, entity: str, extra_columns: Mapping[str, str] | None = None) -> Table:
         """An entity's table, created or widened so that it has all registered columns and the extra ones."""
-        columns = dict.fromkeys(self.layouts[entity], COLUMN_TYPE) | extra_columns
-        table, known = self._ensured.get((layer, entity)) or (self.table(layer, entity).create(columns), None)
-        if columns != known:
-            table.add_columns(columns)
-            self._ensured[layer, entity] = table, columns
+        columns = {**dict.fromkeys(self.layouts[entity], COLUMN_TYPE), **(extra_columns or {})}
+        table = self.table(layer, entity)
+        if self._ensured.get(table.name) != columns:
+            if table.exists():
+                table.add_columns(columns)
+            else:
+                table.create(columns)
+            self._ensured[table.name] = columns
         return table
 
-    def flatten(self, entity: str, records: DataFrame, **extra_values: str) -> DataFrame:
+    def flatten(self, entity: str, records: DataFrame, extra_columns: Iterable[str] = ()) -> DataFrame:
         """Spread ``(record_key, source_file, fields)`` over the entity's columns; an absent field is null."""
         layout = self.layouts[entity]
-        cells = [f"fields[{literal(field)}]" for field in layout.values() if field is not None]
-        return records.selectExpr("record_key", "source_file", *cells, *extra_values.values()).toDF(*layout, *extra_values)
+        names = [field for field in layout.values() if field is not None]
+        listed = records.withColumn("_names", text_array(names))
+        cells = [f"fields[_names[{index}]]" for index in range(len(names))]
+        return listed.selectExpr("record_key", "source_file", *cells, *extra_columns).toDF(*layout, *extra_columns)
 
     def cells(self, layer: str) -> DataFrame:
         """Read a layer back in long form: a row per cell that is not null."""
 
         def of_entity(entity: str) -> DataFrame:
-            names = list(self.layouts[entity])
-            places = [f"cell_{index}" for index in range(len(names))]
-            rows = self.table(layer, entity).read().select(*map(quote, names)).toDF(*places)
-            return rows.withColumn("names", text_array(names)).selectExpr(
-                f"{literal(entity)} AS entity",
-                "cell_1 AS source_file",
-                "cell_0 AS record_key",
-                f"inline(arrays_zip(names, array({', '.join(places)}))) AS (column_name, value)",
-            )
-
-        columns = dict.fromkeys(("entity", "source_file", "record_key", "column_name", "value"), "string")
-        return self._stack(columns, self.for_each(of_entity)).where("value IS NOT NULL")
+            names = self.layouts[entity]
+            cells = F.inline(F.arrays_zip(text_array(names), F.array(*map(quote, names))))
+            return self.table(layer, entity).read().select(F.lit(entity), "source_file", KEY_COLUMN, cells)
+
+        return self._stack(_CELLS, self.for_each(of_entity)).where("value IS NOT NULL")
 
     def shared_columns(self, layer: str, columns: Mapping[str, str]) -> DataFrame:
         """All rows of a layer with their ``entity``, cut down to columns that every table has."""
-        parts = self.for_each(lambda entity: self.table(layer, entity).read().selectExpr(literal(entity), *columns))
+        parts = self.for_each(lambda entity: self.table(layer, entity).read().select(F.lit(entity), *columns))
         return self._stack({"entity": "string", **columns}, parts)
 
     def describe(self) -> DataFrame:
         """Every column of every table as the catalog describes it, with the table's row count."""
 
-        def of_entity(entity: str) -> list[tuple]:
-            tables = {layer: self.table(layer, entity) for layer in LAYERS}
+        def of_entity(entity: str) -> list[dict]:
             return [
-                (layer, entity, table.name, ordinal, name, kind)
-                for layer, table in tables.items()
-                for ordinal, (name, kind) in enumerate(table.columns().items(), start=1)
+                dict(zip(_DESCRIPTION, (layer, entity, self.table(layer, entity).name, ordinal, *column), strict=True))
+                for layer in LAYERS
+                for ordinal, column in enumerate(self.table(layer, entity).columns().items(), start=1)
             ]
 
-        columns = local_rows(
-            self.spark,
-            [row for rows in self.for_each(of_entity) for row in rows],
-            "layer string, entity string, table_name string, ordinal int, column_name string, data_type string",
-        )
-        rows = reduce(DataFrame.union, (self.shared_columns(layer, {}).withColumn("layer", F.lit(layer)) for layer in LAYERS))
-        counts = summarize(rows, ["layer", "entity"], n_rows="count(*)")
+        columns = local_rows(self.spark, (row for rows in self.for_each(of_entity) for row in rows), _DESCRIPTION)
+        targets, stages = (self.shared_columns(layer, {}).withColumn("layer", F.lit(layer)) for layer in LAYERS)
+        counts = targets.union(stages).groupBy("layer", "entity").agg(F.count("*").alias("n_rows"))
         return columns.join(counts, ["layer", "entity"], "left").fillna({"n_rows": 0})
 
-    def _stack(self, columns: dict[str, str], parts: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, parts, local_rows(self.spark, [], column_definitions(columns)))
+    def _stack(self, columns: Mapping[str, str], parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, parts, local_rows(self.spark, [], columns))

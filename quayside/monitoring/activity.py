@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.audit.runs import IS_SUCCESS, loading_runs, successful_runs, with_state
+from quayside.audit.runs import duration, is_success, loading_runs, successful_runs, with_state
 from quayside.calendars.dimension import DEFAULT_CALENDAR, Calendar
-from quayside.functions.dates import date_attribute
-from quayside.functions.times import seconds_between
-from quayside.operators.aggregates import summarize
-from quayside.operators.ordered import assign_keys, look_back, running
+from quayside.functions.dates import is_weekday
+from quayside.functions.rows import stacked
+from quayside.operators.aggregates import or_zero, total
+from quayside.operators.joins import lookup
+from quayside.operators.materialize import pin
+from quayside.operators.ordered import look_back, running, running_count
 from quayside.schemas import ROUTE, SOURCE
+from quayside.session import concurrently
 
-DURATION = seconds_between("execution_start_date", "execution_stop_date")
-
-_ROWS_EXTRACTED = f"coalesce(sum(IF({IS_SUCCESS}, extract_row_count, NULL)), 0)"
+_BATCH = "pipeline_run_id"
+_DURATION_PERCENTILES = {"median_seconds": 50, "p95_seconds": 95}
 
 
 def run_outcomes(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Each run's window, flag and closing counts, with the number of messages logged for it."""
-    logged = runs.join(summarize(messages, ["task_key"], n_messages="count(*)"), "task_key", "left")
-    return logged.selectExpr(
+    logged = messages.groupBy("task_key").agg(F.count("*").alias("n_messages"))
+    return runs.join(logged, "task_key", "left").select(
         "task_key",
         *SOURCE,
         "cdc_max_date",
@@ -29,79 +31,80 @@ def run_outcomes(runs: DataFrame, messages: DataFrame) -> DataFrame:
         "successful_processing_ind",
         "extract_row_count",
         "target_final_row_count",
-        "coalesce(n_messages, 0) AS n_messages",
+        or_zero("n_messages").alias("n_messages"),
     )
 
 
 def run_statistics(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Outcomes, rows loaded and the exact median and 95th-percentile duration of every load.
 
-    All runs are numbered in one sort, a load's successes last and by duration. A percentile is then
-    the run with a known number, and no load's durations are ever gathered in one place.
+    A load's successes are ranked by duration, and a percentile is then the one with a known rank, so
+    no load's durations are ever gathered in one place.
     """
-    timed = with_state(runs, messages).selectExpr(
-        *ROUTE,
-        "task_key",
-        "state",
-        f"IF({IS_SUCCESS}, extract_row_count, NULL) AS n_rows",
-        f"IF({IS_SUCCESS}, {DURATION}, NULL) AS seconds",
+    state, by_load = F.col("state"), with_state(runs, messages).groupBy(*ROUTE)
+    outcomes = by_load.agg(
+        F.count("*").alias("n_runs"),
+        F.count_if(state == "success").alias("n_successes"),
+        F.count_if(state == "failed").alias("n_failed"),
+        F.count_if(state == "open").alias("n_open"),
+        _rows_extracted(),
     )
-    ranked = assign_keys(timed, [*ROUTE, "seconds", "task_key"], "place")
-    loads = summarize(
-        ranked,
-        ROUTE,
-        n_runs="count(*)",
-        n_successes="count(seconds)",
-        n_failed="count_if(state = 'failed')",
-        n_open="count_if(state = 'open')",
-        rows_extracted="coalesce(sum(n_rows), 0)",
-        first_place="min(IF(seconds IS NULL, NULL, place))",
+    timed = successful_runs(runs).select(*ROUTE, "task_key", duration().alias("seconds"))
+    loads, ranked = concurrently(
+        runs.sparkSession,
+        lambda: pin(outcomes),
+        lambda: running(timed, ROUTE, ["seconds", "task_key"], n_faster=running_count(F.lit(True))),
     )
-    for name, percent in (("median_seconds", 50), ("p95_seconds", 95)):
-        wanted = loads.selectExpr("*", f"first_place + ({percent} * n_successes - 1) div 100 AS place")
-        loads = wanted.join(ranked.selectExpr("place", f"double(seconds) AS {name}"), "place", "left").drop("place")
-    return loads.drop("first_place")
+
+    def percentile(percent: int) -> Column:
+        is_wanted = F.col("n_faster") + 1 == F.ceil(F.col("n_successes") * percent / 100)
+        return F.max(F.when(is_wanted, F.col("seconds"))).cast("double")
+
+    sized = lookup(ranked, loads.select(*ROUTE, "n_successes"), ROUTE, "inner")
+    usual = sized.groupBy(*ROUTE).agg(*(percentile(p).alias(name) for name, p in _DURATION_PERCENTILES.items()))
+    return loads.join(usual, list(ROUTE), "left")
 
 
 def batch_summary(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Each scheduler batch's runs, rows, time span and first message. It has finished once all runs succeeded."""
-    batch = "pipeline_run_id"
-    ran = summarize(
-        runs.where(f"{batch} IS NOT NULL"),
-        [batch],
-        n_runs="count(*)",
-        n_successes=f"count_if({IS_SUCCESS})",
-        rows_extracted=_ROWS_EXTRACTED,
-        started_at="min(execution_start_date)",
-        finished_at=f"IF(bool_and({IS_SUCCESS}), max(execution_stop_date), NULL)",
+    ran = runs.groupBy(_BATCH).agg(
+        F.count("*").alias("n_runs"),
+        F.count_if(is_success()).alias("n_successes"),
+        _rows_extracted(),
+        F.min("execution_start_date").alias("started_at"),
+        F.when(F.bool_and(is_success()), F.max("execution_stop_date")).alias("finished_at"),
     )
-    logged = summarize(
-        messages.where(f"{batch} IS NOT NULL"),
-        [batch],
-        n_messages="count(*)",
-        first_message="min_by(message, struct(message_date, message_log_key))",
+    logged = messages.groupBy(_BATCH).agg(
+        F.count("*").alias("n_messages"),
+        F.min_by("message", F.struct("message_date", "message_log_key")).alias("first_message"),
     )
-    return ran.join(logged, batch, "full").fillna(0, ["n_runs", "n_successes", "rows_extracted", "n_messages"])
+    batches = ran.dropna(subset=_BATCH).join(logged.dropna(subset=_BATCH), _BATCH, "full")
+    return batches.fillna(0, ["n_runs", "n_successes", "rows_extracted", "n_messages"])
 
 
 def daily_load_calendar(runs: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """A row for every day from each source's first run to its last, also for days on which nothing ran."""
-    dated = loading_runs(runs).selectExpr("*", "date(execution_start_date) AS day")
-    measures = {"n_runs": "count(*)", "n_successes": f"count_if({IS_SUCCESS})", "rows_extracted": _ROWS_EXTRACTED}
+    active = (
+        loading_runs(runs)
+        .groupBy(*SOURCE, F.to_date("execution_start_date").alias("day"))
+        .agg(F.count("*").alias("n_runs"), F.count_if(is_success()).alias("n_successes"), _rows_extracted())
+    )
     # The window sees one row per day, however many runs a source has.
-    window = f"OVER (PARTITION BY {', '.join(SOURCE)} ORDER BY day)"
-    active = summarize(dated, [*SOURCE, "day"], **measures).selectExpr(
-        "*",
-        f"coalesce(date_sub(lead(day) {window}, 1), day) AS quiet_until",
-        f"max(IF(n_successes > 0, day, NULL)) {window} AS last_success",
+    by_day, day, date = Window.partitionBy(*SOURCE).orderBy("day"), F.col("day"), F.col("date")
+    spans = active.withColumns(
+        {
+            "quiet_until": F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), day),
+            "last_success": F.max(F.when(F.col("n_successes") > 0, day)).over(by_day),
+        }
     )
-    return active.selectExpr("*", "explode(sequence(day, quiet_until)) AS date").selectExpr(
+    counts = ("n_runs", "n_successes", "rows_extracted")
+    return spans.withColumn("date", F.explode(F.sequence(day, "quiet_until"))).select(
         *SOURCE,
         "date",
-        f"{calendar.key('date')} AS date_key",
-        f"{date_attribute('is_weekday', 'date')} AS is_weekday",
-        *(f"IF(date = day, {name}, 0) AS {name}" for name in measures),
-        "datediff(date, last_success) AS days_since_success",
+        calendar.key(date).alias("date_key"),
+        is_weekday(date).alias("is_weekday"),
+        *(F.when(date == day, F.col(name)).otherwise(0).alias(name) for name in counts),
+        F.datediff(date, "last_success").alias("days_since_success"),
     )
 
 
@@ -111,40 +114,54 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
     The runs that overlap one are those started before it stopped, less those stopped by the time it
     started. Both are running counts, so no pairs are formed.
     """
-    # At one instant, stops come first, then starts, then the look at what is active.
-    events = successful_runs(runs).where("execution_stop_date > execution_start_date").selectExpr(
-        *SOURCE,
-        "task_key",
-        "posexplode(array(execution_stop_date, execution_start_date, execution_start_date)) AS (step, moment)",
+    # At one instant, stops come first, then starts, then each starting run's look at what is active.
+    moments = F.array("execution_stop_date", "execution_start_date", "execution_start_date")
+    is_stop, is_start, is_look = (F.col("step") == step for step in range(3))
+    events = (
+        successful_runs(runs)
+        .where("execution_stop_date > execution_start_date")
+        .select(*SOURCE, "task_key", F.posexplode(moments).alias("step", "moment"))
     )
-    stop, start, look = (f"step = {step}" for step in range(3))
     counted = running(
-        events, SOURCE, ["moment", "step", "task_key"], started=("sum", f"int({start})"), stopped=("sum", f"int({stop})")
+        events, SOURCE, ["moment", "step", "task_key"], started=running_count(is_start), stopped=running_count(is_stop)
     )
-    overlaps = summarize(
-        counted.where(f"NOT {start}"),
-        ["task_key", *SOURCE],
-        n_overlapping=f"sum(IF({stop}, started, -stopped)) - 1",
-        n_active_at_start=f"sum(IF({look}, started - stopped, 0)) - 1",
+    started, stopped = F.col("started"), F.col("stopped")
+    return (
+        counted.where(~is_start)
+        .groupBy("task_key", *SOURCE)
+        .agg(
+            (F.sum(F.when(is_stop, started).otherwise(-stopped)) - 1).alias("n_overlapping"),
+            (F.sum(F.when(is_look, started - stopped)) - 1).alias("n_active_at_start"),
+        )
+        .where("n_overlapping > 0")
     )
-    return overlaps.where("n_overlapping > 0")
 
 
-def unusual_runs(runs: DataFrame, *, history: int = 10, min_history: int = 5, factor: int = 3) -> DataFrame:
-    """The successes whose rows or duration are off by more than ``factor`` from the median of their load's last runs."""
-    measures = {"rows": "extract_row_count", "milliseconds": f"bigint(floor({DURATION} * 1000))"}
-    measured = successful_runs(loading_runs(runs)).where("extract_row_count IS NOT NULL").selectExpr(
-        *ROUTE, "execution_start_date", "task_key", *(f"{sql} AS `{name}`" for name, sql in measures.items())
-    )
+def unusual_runs(runs: DataFrame, *, history: int = 10, min_history: int = 5, factor: float = 3) -> DataFrame:
+    """The successes whose rows or duration are off by more than ``factor`` from their load's recent median."""
+    measures = {"rows": F.col("extract_row_count"), "milliseconds": F.floor(duration() * 1000).cast("bigint")}
+    order = ["execution_start_date", "task_key"]
+    counted = successful_runs(loading_runs(runs)).where("extract_row_count IS NOT NULL")
 
-    def recent(window: WindowSpec) -> dict[str, Column]:
+    def recent_values(window: WindowSpec) -> dict[str, Column]:
         return {f"recent_{name}": F.collect_list(name).over(window.rowsBetween(-history, -1)) for name in measures}
 
-    compared = look_back(measured, ROUTE, ["execution_start_date", "task_key"], recent, reach=history)
-    stacked = ", ".join(f"'{name}', `{name}`, sort_array(recent_{name})" for name in measures)
-    long = compared.selectExpr("task_key", f"stack({len(measures)}, {stacked}) AS (measure, observed, recent)")
-    middle = [f"double(get(recent, int({place} div 2)))" for place in ("(size(recent) - 1)", "size(recent)")]
-    judged = long.where(f"size(recent) >= {min_history}").selectExpr(
-        "task_key", "measure", "observed", f"({' + '.join(middle)}) / 2 AS usual"
+    measured = counted.withColumns(measures).select(*ROUTE, *order, *measures)
+    per_measure = [(F.lit(name), name, F.sort_array(f"recent_{name}")) for name in measures]
+    observed, usual = F.col("observed").cast("double"), F.col("usual")
+    return (
+        look_back(measured, ROUTE, order, recent_values, reach=history)
+        .select("task_key", stacked(("measure", "observed", "recent"), *per_measure))
+        .where(F.size("recent") >= min_history)
+        .select("task_key", "measure", "observed", _median_of_sorted("recent").alias("usual"))
+        .where((usual > 0) & ((observed > factor * usual) | (factor * observed < usual)))
     )
-    return judged.where(f"usual > 0 AND (observed > {factor} * usual OR {factor} * double(observed) < usual)")
+
+
+def _rows_extracted() -> Column:
+    return total(F.when(is_success(), F.col("extract_row_count"))).alias("rows_extracted")
+
+
+def _median_of_sorted(values: str) -> Column:
+    lower, upper = (F.get(values, (place / 2).cast("int")) for place in (F.size(values) - 1, F.size(values)))
+    return (lower.cast("double") + upper) / 2

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions.times import seconds_between
-from quayside.operators.aggregates import summarize
 from quayside.schemas import SOURCE
 
 PERCENTILES = (50, 90, 99)
@@ -13,10 +13,10 @@ PERCENTILES = (50, 90, 99)
 
 def approx_arrival_lag(changes: DataFrame, *, accuracy: int = 10_000) -> DataFrame:
     """Percentiles of each source's lag in seconds, from a sketch whose rank error is ``1 / accuracy``."""
-    lags = changes.where("modified_at IS NOT NULL").selectExpr(
-        "change_id", *SOURCE, f"double({seconds_between('modified_at', 'arrived_at')}) AS lag"
+    lag = seconds_between(F.col("modified_at"), F.col("arrived_at")).cast("double")
+    lags = changes.where("modified_at IS NOT NULL").select("change_id", *SOURCE, lag.alias("lag")).distinct()
+    estimates = F.percentile_approx("lag", [percent / 100 for percent in PERCENTILES], accuracy)
+    return lags.groupBy(*SOURCE).agg(
+        F.count("*").alias("n_changes"),
+        *(estimates[index].alias(f"lag_p{percent}") for index, percent in enumerate(PERCENTILES)),
     )
-    shares = ", ".join(str(percent / 100) for percent in PERCENTILES)
-    sketch = f"percentile_approx(lag, array({shares}), {accuracy})"
-    estimates = {f"lag_p{percent}": f"{sketch}[{index}]" for index, percent in enumerate(PERCENTILES)}
-    return summarize(lags.distinct(), SOURCE, n_changes="count(*)", **estimates)

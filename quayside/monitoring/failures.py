@@ -2,47 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.audit.runs import loading_runs, with_state
-from quayside.operators.aggregates import summarize
-from quayside.operators.ordered import running
+from quayside.operators.ordered import running, running_min
 from quayside.schemas import ROUTE, SOURCE
 
-ERROR_CODE = "nullif(regexp_extract(message, 'Code: ([0-9]*)'), '') AS error_code"
-ERROR_STATE = "nullif(regexp_extract(message, 'State: ([A-Za-z0-9]*)'), '') AS error_state"
+# Where a message states its error: after the first of each of these labels.
+ERROR_PATTERNS = {"error_code": "Code: ([0-9]*)", "error_state": "State: ([A-Za-z0-9]*)"}
 
-_SPAN = {"n_messages": "count(*)", "first_message_date": "min(message_date)", "last_message_date": "max(message_date)"}
+
+def with_error_codes(messages: DataFrame) -> DataFrame:
+    """Add ``error_code`` and ``error_state``; each is null if its label is missing or nothing follows it."""
+    found = {name: F.regexp_extract("message", pattern, 1) for name, pattern in ERROR_PATTERNS.items()}
+    return messages.withColumns({name: F.nullif(value, F.lit("")) for name, value in found.items()})
+
+
+def tally(messages: DataFrame, *by: str) -> DataFrame:
+    """Per group, the number of messages, their first and last date, and the ``latest`` one."""
+    return messages.groupBy(*by).agg(
+        F.count("*").alias("n_messages"),
+        F.min("message_date").alias("first_message_date"),
+        F.max("message_date").alias("last_message_date"),
+        F.max(F.struct("message_date", "message_log_key", "message")).alias("latest"),
+    )
+
+
+def merged_tallies(*counts: Column) -> list[Column]:
+    """The aggregates that merge tallies into larger groups, with further counts after the first."""
+    return [
+        F.sum("n_messages").alias("n_messages"),
+        *counts,
+        F.min("first_message_date").alias("first_message_date"),
+        F.max("last_message_date").alias("last_message_date"),
+    ]
 
 
 def failure_report(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """Message counts and the latest message per task name and source; those of no run have a null source."""
-    per_run = summarize(
-        messages, ["task_key", "task_name"], **_SPAN, latest="max(struct(message_date, message_log_key, message))"
-    )
-    return summarize(
-        per_run.join(runs.selectExpr("task_key", *SOURCE, "true AS is_run"), "task_key", "left"),
-        ["task_name", *SOURCE],
-        n_messages="sum(n_messages)",
-        n_runs="count(is_run)",
-        first_message_date="min(first_message_date)",
-        last_message_date="max(last_message_date)",
-        last_message="max(latest).message",
+    return (
+        tally(messages, "task_key", "task_name")
+        .join(runs.select("task_key", *SOURCE, F.lit(True).alias("is_run")), "task_key", "left")
+        .groupBy("task_name", *SOURCE)
+        .agg(*merged_tallies(F.count("is_run").alias("n_runs")), F.max("latest")["message"].alias("last_message"))
     )
 
 
 def failure_codes(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """How many messages and sources each pair of error code and state has."""
-    error = ["error_code", "error_state"]
-    coded = messages.selectExpr("task_key", "message_date", ERROR_CODE, ERROR_STATE)
-    sources = runs.selectExpr("task_key", f"struct({', '.join(SOURCE)}) AS source")
-    return summarize(
-        summarize(coded, ["task_key", *error], **_SPAN).join(sources, "task_key", "left"),
-        error,
-        n_messages="sum(n_messages)",
-        n_sources="count(DISTINCT source)",
-        first_message_date="min(first_message_date)",
-        last_message_date="max(last_message_date)",
+    return (
+        tally(with_error_codes(messages), "task_key", *ERROR_PATTERNS)
+        .join(runs.select("task_key", F.struct(*SOURCE).alias("source")), "task_key", "left")
+        .groupBy(*ERROR_PATTERNS)
+        .agg(*merged_tallies(F.count_distinct("source").alias("n_sources")))
     )
 
 
@@ -51,23 +64,25 @@ def failure_streaks(runs: DataFrame, messages: DataFrame) -> DataFrame:
 
     The runs of one series are those that have the same next success.
     """
-    start = ["execution_start_date", "task_key"]
-    stated = with_state(loading_runs(runs), messages).select(*ROUTE, *start, "execution_stop_date", "state")
-    if_success = f"IF(state = 'success', struct({', '.join(start)}, execution_stop_date), NULL)"
-    followed = running(stated, ROUTE, start, descending=True, recovery=("min", if_success))
-    streaks = summarize(
-        followed.where("state <> 'success'"),
-        [*ROUTE, "recovery"],
-        opener=f"min(struct({', '.join(start)}))",
-        n_runs="count(*)",
-        n_logged="count_if(state = 'failed')",
+    order, state = ["execution_start_date", "task_key"], F.col("state")
+    stated = with_state(loading_runs(runs), messages).select(*ROUTE, *order, "execution_stop_date", "state")
+    if_success = F.when(state == "success", F.struct(*order, "execution_stop_date"))
+    streaks = (
+        running(stated, ROUTE, order, descending=True, recovery=running_min(if_success))
+        .where(state != "success")
+        .groupBy(*ROUTE, "recovery")
+        .agg(
+            F.min(F.struct(*order)).alias("opener"),
+            F.count("*").alias("n_runs"),
+            F.count_if(state == "failed").alias("n_logged"),
+        )
     )
-    return streaks.selectExpr(
-        "opener.task_key AS first_task_key",
+    return streaks.select(
+        F.col("opener.task_key").alias("first_task_key"),
         *ROUTE,
-        "opener.execution_start_date AS started_at",
+        F.col("opener.execution_start_date").alias("started_at"),
         "n_runs",
         "n_logged",
-        "recovery.task_key AS recovery_task_key",
-        "recovery.execution_stop_date AS recovered_at",
+        F.col("recovery.task_key").alias("recovery_task_key"),
+        F.col("recovery.execution_stop_date").alias("recovered_at"),
     )

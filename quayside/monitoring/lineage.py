@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.audit.runs import key_from_text, loading_runs
-from quayside.operators.aggregates import summarize
+from quayside.functions.rows import stacked
 from quayside.operators.graphs import find_roots, longest_chains, shortest_paths
 from quayside.operators.materialize import pin
 from quayside.schemas import DESTINATION, SOURCE
@@ -17,8 +18,8 @@ _TABLE = ("table_db", "table_schema", "table_name")
 
 def run_hierarchy(runs: DataFrame) -> DataFrame:
     """Every run's top run and its depth below it; ``in_loop`` marks runs whose parents never reach a top."""
-    links = runs.selectExpr("task_key AS node", f"{key_from_text('parent_task_key')} AS parent")
-    return find_roots(links).selectExpr("node AS task_key", "root AS root_task_key", "depth", "root IS NULL AS in_loop")
+    links = runs.select("task_key", key_from_text("parent_task_key")).toDF("node", "parent")
+    return find_roots(links).toDF("task_key", "root_task_key", "depth").withColumn("in_loop", F.isnull("root_task_key"))
 
 
 def table_lineage(runs: DataFrame) -> DataFrame:
@@ -29,16 +30,17 @@ def table_lineage(runs: DataFrame) -> DataFrame:
 
 def load_order(runs: DataFrame) -> DataFrame:
     """The ``wave`` in which each table can be loaded after all that feed it; null on or below a loop."""
-    feeds = pin(_feeds(runs))
-    mentions = feeds.selectExpr("stack(2, origin, false, target, origin <> target) AS (target, is_input)")
-    tables = summarize(mentions, ["target"], n_inputs="count_if(is_input)")
-    waves = tables.join(longest_chains(feeds.where("origin <> target")), "target", "left")
-    return waves.selectExpr("target.*", "n_inputs", "IF(n_inputs = 0, 0, length) AS wave")
+    feeds, is_link = pin(_feeds(runs)), F.col("origin") != F.col("target")
+    mentions = feeds.select(stacked(("table", "is_fed"), ("origin", False), ("target", is_link)))
+    tables = mentions.groupBy("table").agg(F.count_if("is_fed").alias("n_inputs"))
+    chains = longest_chains(feeds.where(is_link)).toDF("table", "length")
+    wave = F.when(F.col("n_inputs") == 0, 0).otherwise(F.col("length"))
+    return tables.join(chains, "table", "left").select("table.*", "n_inputs", wave.alias("wave"))
 
 
 def _feeds(runs: DataFrame) -> DataFrame:
-    return loading_runs(runs).selectExpr(f"{_table(SOURCE)} AS origin", f"{_table(DESTINATION)} AS target").distinct()
+    return loading_runs(runs).select(_table(SOURCE).alias("origin"), _table(DESTINATION).alias("target")).distinct()
 
 
-def _table(columns: Sequence[str]) -> str:
-    return f"struct({', '.join(f'{column} AS {name}' for column, name in zip(columns, _TABLE))})"
+def _table(columns: Sequence[str]) -> Column:
+    return F.struct(*(F.col(column).alias(name) for column, name in zip(columns, _TABLE, strict=True)))

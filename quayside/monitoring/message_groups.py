@@ -8,17 +8,17 @@ no two messages are ever compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayside.functions.sql import literal
-from quayside.monitoring.failures import ERROR_CODE, ERROR_STATE
-from quayside.operators.aggregates import summarize
+from quayside.monitoring.failures import ERROR_PATTERNS, merged_tallies, tally, with_error_codes
 from quayside.operators.joins import lookup
 from quayside.operators.materialize import pin
 
 WILDCARD = "<*>"
 
-# Patterns and their replacements, applied in this order. An apostrophe inside a word ends no quote.
+# Patterns and their replacements, applied in this order: the stack trace, the header before the
+# message proper, quoted values, words with a digit or an inner separator, and runs of white space.
 _MASKS = (
     (r"(?s)Stack Trace:.*", ""),
     (r"(?s)\A.*?Message: ", ""),
@@ -27,7 +27,7 @@ _MASKS = (
     (r"\s+", " "),
 )
 
-_SHAPE = ("error_code", "error_state", "n_words", "first_word")
+_SHAPE = (*ERROR_PATTERNS, "n_words", "first_word")
 
 
 def failure_message_groups(messages: DataFrame, *, min_variants: int = 3) -> DataFrame:
@@ -36,30 +36,34 @@ def failure_message_groups(messages: DataFrame, *, min_variants: int = 3) -> Dat
     A position becomes a wildcard if at least ``min_variants`` words occur in it, unless that would
     blank out half of the message. Null and empty messages share the empty template.
     """
-    gist = "coalesce(message, '')"
-    for pattern, replacement in _MASKS:
-        gist = f"regexp_replace({gist}, {literal(pattern)}, {literal(replacement)})"
-    worded = messages.selectExpr("*", ERROR_CODE, ERROR_STATE, f"split(trim({gist}), ' ') AS words")
-    variants = summarize(
-        worded.selectExpr("*", "size(words) AS n_words", "words[0] AS first_word"),
-        [*_SHAPE, "words"],
-        n_messages="count(*)",
-        first_message_date="min(message_date)",
-        latest="max(struct(message_date, message_log_key, message))",
-    )
-    variants = pin(variants)
-    places = summarize(
-        variants.selectExpr(*_SHAPE, "posexplode(words) AS (place, word)"), [*_SHAPE, "place"], n="count(DISTINCT word)"
+    variants = pin(tally(_with_words(with_error_codes(messages)), *_SHAPE, "words"))
+    varying = (
+        variants.select(*_SHAPE, F.posexplode("words").alias("place", "word"))
+        .groupBy(*_SHAPE, "place")
+        .agg(F.count_distinct("word").alias("n_variants"))
+        .where(F.col("n_variants") >= min_variants)
+        .groupBy(*_SHAPE)
+        .agg(F.collect_list("place").alias("places"))
+        .where("2 * size(places) < n_words")
     )
-    varying = summarize(places.where(f"n >= {min_variants}"), _SHAPE, places="collect_list(place)")
-    template = f"array_join(transform(words, (word, place) -> IF(array_contains(places, place), '{WILDCARD}', word)), ' ')"
-    templated = lookup(variants, varying.where("2 * size(places) < n_words"), _SHAPE, nulls_match=True)
-    return summarize(
-        templated.selectExpr("*", f"{template} AS template"),
-        ["template", "error_code", "error_state"],
-        n_messages="sum(n_messages)",
-        first_message_date="min(first_message_date)",
-        last_message_date="max(latest).message_date",
-        example_message_log_key="max(latest).message_log_key",
-        example_message="max(latest).message",
+
+    def generalized(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
+
+    return (
+        lookup(variants, varying, _SHAPE, nulls_match=True)
+        .groupBy(F.array_join(F.transform("words", generalized), " ").alias("template"), *ERROR_PATTERNS)
+        .agg(
+            *merged_tallies(),
+            F.max("latest")["message_log_key"].alias("example_message_log_key"),
+            F.max("latest")["message"].alias("example_message"),
+        )
     )
+
+
+def _with_words(messages: DataFrame) -> DataFrame:
+    gist = F.coalesce("message", F.lit(""))
+    for pattern, replacement in _MASKS:
+        gist = F.regexp_replace(gist, pattern, replacement)
+    worded = messages.withColumn("words", F.split(F.trim(gist), " "))
+    return worded.withColumns({"n_words": F.size("words"), "first_word": F.get("words", 0)})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.audit.runs import read_runs
-from quayside.monitoring import activity, arrivals, failures, lineage, message_groups, targets, windows
+from quayside.monitoring import activity, arrivals, coverage, failures, lineage, message_groups, targets, windows
 from quayside.sources.datasets import AS_OF, read_dataset
 
 
@@ -61,12 +61,12 @@ def window_gaps_and_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def replay_run_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every past run should have taken from the feed."""
-    return windows.replay_run_windows(read_runs(spark, sf_dir), _changes(spark, sf_dir))
+    return coverage.replay_run_windows(read_runs(spark, sf_dir), _changes(spark, sf_dir))
 
 
 def missed_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The changes that loads by date have passed over, to be backfilled."""
-    return windows.missed_changes(read_runs(spark, sf_dir), _changes(spark, sf_dir))
+    return coverage.missed_changes(read_runs(spark, sf_dir), _changes(spark, sf_dir))
 
 
 def source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.audit.checkpoints import FINISH_ORDER, last_success
-from quayside.audit.runs import IS_MASTER, loading_runs, successful_runs, with_state
-from quayside.operators.aggregates import latest_per_key, summarize
+from quayside.audit.runs import is_master, loading_runs, successful_runs, with_state
+from quayside.functions.rows import stacked
+from quayside.operators.aggregates import latest_per_key, or_zero
 from quayside.operators.joins import Lookup, lookup
 from quayside.operators.materialize import pin
 from quayside.operators.ordered import with_previous
@@ -18,33 +20,43 @@ from quayside.session import concurrently
 
 def destination_row_counts(target_rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Each destination's rows now, against the total that its last success recorded."""
-    counted = summarize(target_rows, DESTINATION, n_rows="count(*)", n_deleted="count_if(is_deleted)")
+    counted = target_rows.groupBy(*DESTINATION).agg(
+        F.count("*").alias("n_rows"), F.count_if("is_deleted").alias("n_deleted")
+    )
     recorded = last_success(loading_runs(runs), DESTINATION, ["target_final_row_count"])
-    return counted.join(recorded, list(DESTINATION), "left").selectExpr(
+    return counted.join(recorded, list(DESTINATION), "left").select(
         *counted.columns,
-        "task_key AS last_task_key",
-        "target_final_row_count AS recorded_row_count",
-        "n_rows - target_final_row_count AS difference",
+        F.col("task_key").alias("last_task_key"),
+        F.col("target_final_row_count").alias("recorded_row_count"),
+        (F.col("n_rows") - F.col("target_final_row_count")).alias("difference"),
     )
 
 
 def run_load_counts(runs: DataFrame, target_rows: DataFrame) -> DataFrame:
     """How many rows of its destination still bear each run's stamps, and how many it has lost since closing."""
-    stamps = target_rows.selectExpr(*DESTINATION, "stack(2, etl_task_key, false, insert_task_key, true) AS (task_key, added)")
-    own = summarize(stamps, ["task_key", *DESTINATION], n_stamped="count_if(NOT added)", n_inserted="count_if(added)")
-    totals = summarize(target_rows, DESTINATION, n_destination_rows="count(*)")
-    counted = lookup(runs, totals, DESTINATION).join(own, ["task_key", *DESTINATION], "left")
-    counts = [f"IF({IS_MASTER}, 0, coalesce({name}, 0)) AS {name}" for name in ("n_stamped", "n_inserted", "n_destination_rows")]
-    settled = counted.selectExpr("task_key", *counts, "extract_row_count")
-    return settled.selectExpr("*", "extract_row_count - n_stamped AS n_superseded").drop("extract_row_count")
+    stamps = stacked(("task_key", "is_insert"), ("etl_task_key", False), ("insert_task_key", True))
+    own = (
+        target_rows.select(*DESTINATION, stamps)
+        .groupBy("task_key", *DESTINATION)
+        .agg(F.count_if(~F.col("is_insert")).alias("n_stamped"), F.count_if("is_insert").alias("n_inserted"))
+    )
+    totals = target_rows.groupBy(*DESTINATION).agg(F.count("*").alias("n_destination_rows"))
+    counts = ("n_stamped", "n_inserted", "n_destination_rows")
+    return (
+        lookup(runs.select("task_key", *DESTINATION, "source_type", "extract_row_count"), totals, DESTINATION)
+        .join(own, ["task_key", *DESTINATION], "left")
+        .withColumns({name: F.when(is_master(), 0).otherwise(or_zero(name)) for name in counts})
+        .select("task_key", *counts, (F.col("extract_row_count") - F.col("n_stamped")).alias("n_superseded"))
+    )
 
 
 def rows_of_runs(target_rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that the given runs wrote last in their own destinations, with the ``action`` on each."""
     stamp = [*DESTINATION, "etl_task_key"]
-    written = lookup(target_rows, runs.selectExpr(*DESTINATION, "task_key AS etl_task_key"), stamp, "left_semi")
-    action = "CASE WHEN is_deleted THEN 'deleted' WHEN insert_task_key = etl_task_key THEN 'inserted' ELSE 'updated' END"
-    return written.selectExpr(*stamp, *PERSON, f"{action} AS action")
+    written = lookup(target_rows, runs.select(*DESTINATION, "task_key").toDF(*stamp), stamp, "left_semi")
+    is_own = F.col("insert_task_key") == F.col("etl_task_key")
+    action = F.when(F.col("is_deleted"), "deleted").when(is_own, "inserted").otherwise("updated")
+    return written.select(*stamp, *PERSON, action.alias("action"))
 
 
 def rows_of_latest_run(target_rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -54,68 +66,79 @@ def rows_of_latest_run(target_rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 def row_lineage(target_rows: DataFrame, runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Every target row with the batches that added and last wrote it, its source, and that load's state."""
-    inserters = runs.selectExpr("task_key AS insert_task_key", "pipeline_run_id AS inserted_by_batch")
-    writers = with_state(runs, messages).selectExpr(
-        "task_key AS etl_task_key", "pipeline_run_id AS written_by_batch", *SOURCE, "state"
+    adders = runs.select("task_key", "pipeline_run_id").toDF("insert_task_key", "inserted_by_batch")
+    writers = with_state(runs, messages).select(
+        F.col("task_key").alias("etl_task_key"), F.col("pipeline_run_id").alias("written_by_batch"), *SOURCE, "state"
     )
-    inserted, written = concurrently(
-        runs.sparkSession, partial(Lookup, inserters, ["insert_task_key"]), partial(Lookup, writers, ["etl_task_key"])
+    added, written = concurrently(
+        runs.sparkSession, partial(Lookup, adders, ["insert_task_key"]), partial(Lookup, writers, ["etl_task_key"])
+    )
+    state = (
+        F.when(F.isnull("etl_task_key"), "unstamped")
+        .when(F.isnull("state"), "unknown")
+        .when(F.col("state") == "success", "committed")
+        .otherwise(F.col("state"))
     )
     stamped = target_rows.select(*DESTINATION, "user_id", "insert_task_key", "etl_task_key")
-    return written.join(inserted.join(stamped)).selectExpr(
-        *DESTINATION,
-        "user_id",
-        "etl_task_key",
-        "inserted_by_batch",
-        "written_by_batch",
-        *SOURCE,
-        """CASE WHEN etl_task_key IS NULL THEN 'unstamped' WHEN state IS NULL THEN 'unknown'
-            WHEN state = 'success' THEN 'committed' ELSE state END AS state""",
+    return written.join(added.join(stamped)).select(
+        *DESTINATION, "user_id", "etl_task_key", "inserted_by_batch", "written_by_batch", *SOURCE, state.alias("state")
     )
 
 
 def row_count_checks(runs: DataFrame) -> DataFrame:
     """The successes whose recorded counts do not add up, within the run or since the destination's last one."""
-    counts = successful_runs(loading_runs(runs)).selectExpr(
-        *DESTINATION,
-        *FINISH_ORDER,
-        "target_initial_row_count AS initial",
-        "extract_row_count AS stamped",
-        "target_final_row_count AS final",
+    counts = ("target_initial_row_count", "extract_row_count", "target_final_row_count")
+    initial, stamped, final = map(F.col, counts)
+    rules = stacked(
+        ("rule", "difference"),
+        (F.lit("shrunk"), F.least(final - initial, F.lit(0))),
+        (F.lit("unstamped_growth"), F.greatest(final - initial - stamped, F.lit(0))),
+        (F.lit("changed_between_runs"), initial - F.col("previous_target_final_row_count")),
     )
-    checked = with_previous(counts, DESTINATION, FINISH_ORDER, ["final"]).selectExpr(
-        "task_key",
-        *DESTINATION,
-        """stack(3,
-            'shrunk', least(final - initial, 0),
-            'unstamped_growth', greatest(final - initial - stamped, 0),
-            'changed_between_runs', initial - previous_final) AS (rule, difference)""",
+    successes = successful_runs(loading_runs(runs)).select(*DESTINATION, *FINISH_ORDER, *counts)
+    return (
+        with_previous(successes, DESTINATION, FINISH_ORDER, ["target_final_row_count"])
+        .select("task_key", *DESTINATION, rules)
+        .where("difference <> 0")
+        .select("task_key", "rule", *DESTINATION, "difference")
     )
-    return checked.where("difference <> 0").select("task_key", "rule", *DESTINATION, "difference")
 
 
 def source_target_reconciliation(runs: DataFrame, changes: DataFrame, target_rows: DataFrame) -> DataFrame:
     """The keys on which a destination disagrees with the latest state of its sources.
 
     A key is ``extra``, ``missing``, ``duplicate`` or ``different``. Destinations whose sources have
-    no changes at all are not judged.
+    no changes at all are not judged. Both sides meet in one aggregate, so a key may repeat freely.
     """
-    routes = runs.select(*ROUTE).distinct()
-    fed = pin(lookup(routes, changes.select(*SOURCE).distinct(), SOURCE, "left_semi"))
-    values = changes.where("user_id IS NOT NULL").selectExpr(
-        "user_id", *SOURCE, *CHANGE_ORDER, "struct(user_name, email, operation = 'D' AS is_deleted) AS content"
-    )
-    expected = lookup(latest_per_key(values, ["user_id", *SOURCE], CHANGE_ORDER), fed, SOURCE, "inner").selectExpr(
-        *DESTINATION, "user_id", f"struct({', '.join(CHANGE_ORDER)}, content) AS change"
-    )
-    judged = lookup(target_rows.where("user_id IS NOT NULL"), fed.select(*DESTINATION).distinct(), DESTINATION, "left_semi")
-    stored = judged.selectExpr(*DESTINATION, "user_id", "struct(user_name, email, is_deleted <=> true AS is_deleted) AS stored")
-    compared = summarize(
-        expected.unionByName(stored, allowMissingColumns=True),
-        ["user_id", *DESTINATION],
-        finding="""CASE WHEN max(change) IS NULL THEN 'extra' WHEN count(stored) = 0 THEN 'missing'
-            WHEN count(stored) > 1 THEN 'duplicate' WHEN max(change).content <> max(stored) THEN 'different' END""",
-        change_id="max(change).change_id",
-        n_target_rows="count(stored)",
-    )
-    return compared.where("finding IS NOT NULL").select(*DESTINATION, "user_id", "finding", "change_id", "n_target_rows")
+    routes = pin(lookup(runs.select(*ROUTE).distinct(), changes.select(*SOURCE).distinct(), SOURCE, "left_semi"))
+    by_source, judged = concurrently(
+        runs.sparkSession,
+        partial(Lookup, routes, SOURCE),
+        partial(Lookup, routes.select(*DESTINATION).distinct(), DESTINATION),
+    )
+
+    def content(is_deleted: Column) -> Column:
+        return F.struct("user_name", "email", is_deleted.eqNullSafe(True).alias("is_deleted"))
+
+    states = changes.where("user_id IS NOT NULL").select(
+        "user_id", *SOURCE, *CHANGE_ORDER, content(F.col("operation") == "D").alias("content")
+    )
+    expected = by_source.join(latest_per_key(states, ["user_id", *SOURCE], CHANGE_ORDER), "inner").select(
+        *DESTINATION, "user_id", F.struct(*CHANGE_ORDER, "content").alias("change")
+    )
+    stored = target_rows.where("user_id IS NOT NULL").select(
+        *DESTINATION, "user_id", content(F.col("is_deleted")).alias("stored")
+    )
+    finding = (
+        F.when(F.isnull("change"), "extra")
+        .when(F.col("n_target_rows") == 0, "missing")
+        .when(F.col("n_target_rows") > 1, "duplicate")
+        .when(F.col("change.content") != F.col("stored"), "different")
+    )
+    return (
+        expected.unionByName(judged.join(stored, "left_semi"), allowMissingColumns=True)
+        .groupBy("user_id", *DESTINATION)
+        .agg(F.max("change").alias("change"), F.max("stored").alias("stored"), F.count("stored").alias("n_target_rows"))
+        .select(*DESTINATION, "user_id", finding.alias("finding"), "change.change_id", "n_target_rows")
+        .where("finding IS NOT NULL")
+    )

@@ -1,134 +1,59 @@
-"""Whether the runs' change windows cover the feed: gaps, overlaps and changes that slipped through."""
+"""How each source's load windows follow one another, and how far behind the last one is."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.audit.checkpoints import last_success
-from quayside.audit.requests import BY_VERSION
-from quayside.audit.runs import IS_SUCCESS, loading_runs, successful_runs
-from quayside.functions.sql import literal
-from quayside.functions.times import BEGINNING_OF_TIME, epoch_micros, seconds_between
-from quayside.operators.aggregates import summarize
-from quayside.operators.intervals import Tiling
-from quayside.operators.joins import Lookup, lookup
-from quayside.operators.materialize import pin
-from quayside.operators.ordered import running, with_previous
+from quayside.audit.checkpoints import last_success, start_date_after
+from quayside.audit.runs import is_success, loading_runs, successful_runs
+from quayside.functions.times import BEGINNING_OF_TIME, seconds_between, wall_clock
+from quayside.operators.joins import Lookup
+from quayside.operators.ordered import with_previous
 from quayside.schemas import SOURCE
-from quayside.session import concurrently
-
-_BY_VERSION = f"cdc_type <=> {BY_VERSION}"
 
 
 def window_gaps_and_overlaps(runs: DataFrame) -> DataFrame:
     """The successes whose window does not start where that of their source's previous success ended."""
     windows = successful_runs(loading_runs(runs)).select("task_key", *SOURCE, "cdc_min_date", "cdc_max_date")
     chained = with_previous(windows, SOURCE, ["cdc_max_date", "task_key"], ["task_key", "cdc_max_date"])
-    return chained.where("cdc_min_date <> previous_cdc_max_date").selectExpr(
+    start, previous_end = F.col("cdc_min_date"), F.col("previous_cdc_max_date")
+    is_full_load = start == wall_clock(BEGINNING_OF_TIME)
+    return chained.where(start != previous_end).select(
         "task_key",
         *SOURCE,
         "previous_task_key",
-        f"""CASE WHEN cdc_min_date > previous_cdc_max_date THEN 'gap'
-            WHEN cdc_min_date = {literal(BEGINNING_OF_TIME)} THEN 'full_load' ELSE 'overlap' END AS finding""",
-        "least(cdc_min_date, previous_cdc_max_date) AS from_time",
-        "greatest(cdc_min_date, previous_cdc_max_date) AS to_time",
-    )
-
-
-def replay_run_windows(runs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes and deletions in each success's window, and how many had not arrived when it started.
-
-    Windows overlap freely, so joining them to the changes could multiply these many times over.
-    Instead changes are counted per tile, and a run adds up the few tiles that make its window.
-    """
-    successes = successful_runs(loading_runs(runs))
-    axis = [*SOURCE, "by_version"]
-    windows = successes.selectExpr(
-        *SOURCE,
-        f"{_BY_VERSION} AS by_version",
-        "task_key",
-        "execution_start_date AS started",
-        f"IF({_BY_VERSION}, sys_change_version_start, {epoch_micros('cdc_min_date')}) AS low",
-        f"IF({_BY_VERSION}, sys_change_version_end, {epoch_micros('cdc_max_date')}) AS high",
-    )
-    tiling, spans = concurrently(
-        runs.sparkSession,
-        lambda: Tiling(windows, axis, "low", "high"),
-        lambda: Lookup(summarize(windows, axis, low="min(low)", high="max(high)"), axis),
-    )
-    on_both_axes = changes.selectExpr(
-        "change_id",
-        *SOURCE,
-        "operation = 'D' AS is_delete",
-        "arrived_at",
-        f"stack(2, true, change_version, false, {epoch_micros('modified_at')}) AS (by_version, point)",
-    )
-    points = spans.join(on_both_axes, "inner").where("point > low AND point <= high").drop("low", "high").distinct()
-    tiles = summarize(tiling.pieces, ["tile"], first_start="min(started)")
-    located = tiling.locate(
-        points, "point", "change_id", tiles, tiles="collect_list(IF(first_start IS NULL, NULL, struct(tile, first_start)))"
-    )
-    # A change that arrived before any run of the tile started needs no time, so most collapse into one row.
-    arrivals = located.selectExpr("is_delete", "arrived_at", "inline(tiles)").selectExpr(
-        "tile", "is_delete", "IF(arrived_at > first_start, arrived_at, NULL) AS moment"
-    )
-    tallies = pin(summarize(arrivals, ["tile", "moment"], n="count(*)", n_deletes="count_if(is_delete)"))
-    events = tiling.pieces.selectExpr("tile", "started AS moment", "task_key").unionByName(
-        tallies.where("moment IS NOT NULL").drop("n_deletes"), allowMissingColumns=True
-    )
-    later = running(events, ["tile"], ["moment", "task_key"], descending=True, n_unseen=("sum", "n"))
-    totals = summarize(tallies, ["tile"], n_changes="sum(n)", n_deletes="sum(n_deletes)")
-    pieces = lookup(later.where("task_key IS NOT NULL"), totals, ["tile"], "inner")
-    return summarize(
-        pieces.unionByName(successes.select("task_key"), allowMissingColumns=True),
-        ["task_key"],
-        **{name: f"coalesce(sum({name}), 0)" for name in ("n_changes", "n_deletes", "n_unseen")},
-    )
-
-
-def missed_changes(runs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes behind a date checkpoint that no success saw, and that no later load will take.
-
-    One is ``undated``, or ``late`` if it arrived after every run whose window holds it had started,
-    or ``uncovered`` if no window holds it.
-    """
-    checkpoints = last_success(runs, SOURCE, ["cdc_type", "cdc_max_date"]).where(f"NOT {_BY_VERSION}")
-    windows = successful_runs(runs).select(*SOURCE, "task_key", "execution_start_date", "cdc_min_date", "cdc_max_date")
-    tiling, loaded = concurrently(
-        runs.sparkSession,
-        lambda: Tiling(windows, SOURCE, "cdc_min_date", "cdc_max_date"),
-        lambda: Lookup(checkpoints.select(*SOURCE, "cdc_max_date"), SOURCE),
-    )
-    shown = ["change_id", *SOURCE, "user_id", "modified_at", "arrived_at"]
-    passed = loaded.join(changes, "inner").where("modified_at IS NULL OR modified_at <= cdc_max_date")
-    tiles = summarize(tiling.pieces, ["tile"], started="max(execution_start_date)")
-    located = tiling.locate(passed.select(*shown).distinct(), "modified_at", "change_id", tiles, last_look="max(started)")
-    return located.where("last_look IS NULL OR arrived_at > last_look").selectExpr(
-        *shown,
-        "CASE WHEN modified_at IS NULL THEN 'undated' WHEN last_look IS NULL THEN 'uncovered' ELSE 'late' END AS reason",
+        F.when(start > previous_end, "gap").when(is_full_load, "full_load").otherwise("overlap").alias("finding"),
+        F.least(start, previous_end).alias("from_time"),
+        F.greatest(start, previous_end).alias("to_time"),
     )
 
 
 def source_freshness(runs: DataFrame, changes: DataFrame, at: datetime) -> DataFrame:
     """How far each source's checkpoint lies behind ``at``, the runs tried since, and the changes waiting."""
-    checkpoints = last_success(runs, SOURCE, ["cdc_max_date"])
-    loaded = Lookup(checkpoints.selectExpr(*SOURCE, "cdc_max_date AS loaded_until", "execution_stop_date AS stopped"), SOURCE)
-    tried = loaded.join(runs).selectExpr(
-        *SOURCE, "loaded_until", f"stopped IS NULL OR NOT {IS_SUCCESS} AND execution_start_date > stopped AS is_since"
-    )
-    is_pending = f"modified_at > coalesce(loaded_until, {literal(BEGINNING_OF_TIME)}) AND modified_at <= {literal(at)}"
+    checkpoints = last_success(runs, SOURCE, ["cdc_max_date"]).select(*SOURCE, "cdc_max_date", "execution_stop_date")
+    loaded, now = Lookup(checkpoints.toDF(*SOURCE, "loaded_until", "stopped"), SOURCE), wall_clock(at)
+
+    is_since = F.isnull("stopped") | (~is_success() & (F.col("execution_start_date") > F.col("stopped")))
+    outcomes = runs.select(*SOURCE, "execution_start_date", "execution_stop_date", "successful_processing_ind")
+    tried = loaded.join(outcomes).select(*SOURCE, "loaded_until", is_since.alias("is_since"))
+
     # Blanking the other changes leaves one row that keeps a source with nothing pending in the result.
-    waiting = loaded.join(changes).selectExpr(
-        *SOURCE, *(f"IF({is_pending}, {name}, NULL) AS {name}" for name in ("change_id", "modified_at"))
-    )
-    return summarize(
-        tried.unionByName(waiting.distinct(), allowMissingColumns=True),
-        SOURCE,
-        loaded_until="max(loaded_until)",
-        hours_behind=f"double({seconds_between('max(loaded_until)', literal(at))}) / 3600",
-        n_runs_since="count_if(is_since)",
-        n_pending="count(change_id)",
-        oldest_pending="min(modified_at)",
+    is_pending = (F.col("modified_at") > start_date_after("loaded_until")) & (F.col("modified_at") <= now)
+    change = ("change_id", "modified_at")
+    waiting = loaded.join(changes.select(*SOURCE, *change)).select(
+        *SOURCE, *(F.when(is_pending, F.col(name)).alias(name) for name in change)
+    )
+    return (
+        tried.unionByName(waiting.distinct(), allowMissingColumns=True)
+        .groupBy(*SOURCE)
+        .agg(
+            F.max("loaded_until").alias("loaded_until"),
+            (seconds_between(F.max("loaded_until"), now).cast("double") / 3600).alias("hours_behind"),
+            F.count_if("is_since").alias("n_runs_since"),
+            F.count("change_id").alias("n_pending"),
+            F.min("modified_at").alias("oldest_pending"),
+        )
     )

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import listed, quote
+from quayside.functions.text import quote
 
 
-def summarize(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    """One row per group, with a column for each named SQL aggregate."""
-    return rows.groupBy(*map(quote, by)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+def total(values: Column | str) -> Column:
+    """The sum of the values, which is 0 rather than null if there are none."""
+    return F.coalesce(F.sum(values), F.lit(0))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: str) -> DataFrame:
+def or_zero(value: Column | str) -> Column:
+    """The value, or 0 where an outer join left it null."""
+    return F.coalesce(value, F.lit(0))
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:
     """Each key's row with the greatest ``order`` columns, plus any aggregates over all its rows."""
-    newest = f"max_by(struct(* EXCEPT ({listed(keys)})), struct({listed(order)}))"
-    latest = summarize(rows, keys, _latest=newest, **measures).selectExpr("*", "_latest.*")
-    return latest.select(*map(quote, rows.columns), *measures)
+    others = [quote(name) for name in rows.columns if name not in keys]
+    latest = rows.groupBy(*map(quote, keys)).agg(
+        F.max_by(F.struct(*others), F.struct(*map(quote, order))).alias("_latest"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    unpacked = [quote(name) if name in keys else f"_latest.{quote(name)}" for name in rows.columns]
+    return latest.select(*unpacked, *measures)

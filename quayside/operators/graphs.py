@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.operators.aggregates import summarize
-from quayside.operators.joins import lookup
-from quayside.operators.materialize import pin_and_measure
+from quayside.functions.rows import stacked
+from quayside.operators.aggregates import or_zero
+from quayside.operators.joins import Lookup, lookup
+from quayside.operators.materialize import pin, pin_and_measure
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -15,26 +17,29 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     A node whose parent is null or no node is a root. Nodes on or below a loop get null for both.
     Every step doubles the length of the jumps, so the steps grow with the logarithm of the depth.
     """
-    known = nodes.selectExpr("node AS parent", "true AS has_parent")
-    state = lookup(nodes, known, ["parent"]).selectExpr(
+    has_parent, settled = F.col("has_parent"), F.col("settled")
+    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
+    state = lookup(nodes, known, ["parent"]).select(
         "node",
-        "IF(has_parent, parent, node) AS ancestor",
-        "IF(has_parent, 1L, 0L) AS depth",
-        "has_parent IS NULL AS settled",
+        F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
+        has_parent.isNotNull().cast("bigint").alias("depth"),
+        has_parent.isNull().alias("settled"),
     )
     n_settled = 0
     while True:
-        state, found = pin_and_measure(state, settled="count_if(settled)", nodes="count(*)")
-        if found["settled"] in (n_settled, found["nodes"]):
-            return state.selectExpr(
-                "node", "IF(settled, ancestor, NULL) AS root", "int(IF(settled, depth, NULL)) AS depth"
-            )
-        n_settled = found["settled"]
+        state, found = pin_and_measure(state, n_settled=F.count_if(settled), n_nodes=F.count("*"))
+        if found["n_settled"] in (n_settled, found["n_nodes"]):
+            break
+        n_settled = found["n_settled"]
         jumps = state.toDF("ancestor", "next_ancestor", "further", "reaches_root")
-        moved = lookup(state.where("NOT settled"), jumps, ["ancestor"], "inner")
-        state = state.where("settled").union(
-            moved.selectExpr("node", "next_ancestor", "depth + further", "reaches_root")
-        )
+        moved = lookup(state.where(~settled), jumps, ["ancestor"], "inner")
+        moved = moved.select("node", "next_ancestor", F.col("depth") + F.col("further"), "reaches_root")
+        state = state.where(settled).union(moved)
+    return state.select(
+        "node",
+        F.when(settled, F.col("ancestor")).alias("root"),
+        F.when(settled, F.col("depth")).cast("int").alias("depth"),
+    )
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -43,36 +48,47 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     Once all paths of up to n hops are known, any longer shortest path starts with one of exactly
     n hops. Extending only those doubles n in each step.
     """
-    paths, reach = links.where("origin <> target").selectExpr("origin", "target", "1 AS hops"), 1
+    paths, reach = links.where("origin <> target").withColumn("hops", F.lit(1)), 1
     while True:
-        paths, found = pin_and_measure(paths, longest="coalesce(max(hops), 0)")
+        paths, found = pin_and_measure(paths, longest=or_zero(F.max("hops")))
         if found["longest"] < reach:
             return paths
-        heads = paths.where(f"hops = {reach}").selectExpr("origin", "target AS via")
-        tails = paths.selectExpr("origin AS via", "target", f"hops + {reach} AS hops")
+        heads = paths.where(F.col("hops") == reach).select("origin", F.col("target").alias("via"))
+        tails = paths.select(F.col("origin").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
         longer = lookup(tails, heads, ["via"], "inner").where("origin <> target").drop("via")
-        paths = summarize(paths.unionByName(longer), ["origin", "target"], hops="min(hops)")
+        paths = paths.unionByName(longer).groupBy("origin", "target").agg(F.min("hops").alias("hops"))
         reach *= 2
 
 
 def longest_chains(links: DataFrame) -> DataFrame:
     """From distinct ``(origin, target)`` links, the ``length`` of the longest chain into each target.
 
-    The length is null on or below a loop. Each step peels off the links whose origin is no longer
-    fed by any other, so the work shrinks as it goes.
+    The length is null on or below a loop. The state is a set of lower bounds: a target's length is at
+    least ``length`` more than its origin's, or just ``length`` where the origin is null. Each step
+    writes out the origins that themselves wait for at most one other. That halves a plain chain and
+    never multiplies the links into a node by those out of it.
     """
-    remaining, peeled, length = links, [], 0
+    origin, length = F.col("origin"), F.col("length")
+    bounds, n_waiting = pin(links.withColumn("length", F.lit(1))), None
     while True:
-        length += 1
-        fed = remaining.selectExpr("target AS origin", "true AS waits").distinct()
-        marked, found = pin_and_measure(
-            lookup(remaining, fed, ["origin"]), waiting="count(waits)", links="count(*)"
+        targets = bounds.groupBy("target").agg(
+            F.count(origin).alias("n_awaited"),
+            F.max(F.when(origin.isNull(), length)).alias("reached"),
+            F.max(F.when(origin.isNotNull(), F.struct(origin, length))).alias("awaited"),
         )
-        peeled.append(marked.where("waits IS NULL").selectExpr("target", f"{length} AS length"))
-        remaining = marked.where("waits").drop("waits")
-        if found["waiting"] in (0, found["links"]):
-            break
-    lengths = remaining.selectExpr("target", "int(NULL) AS length")
-    for layer in peeled:
-        lengths = lengths.union(layer)
-    return summarize(lengths, ["target"], length="IF(count(length) = count(*), max(length), NULL)")
+        known = Lookup(targets, ["target"], n_waiting=F.count_if(F.col("n_awaited") > 0))
+        if known.measured["n_waiting"] in (0, n_waiting):
+            return targets.select("target", F.when(F.col("n_awaited") == 0, F.col("reached")).alias("length"))
+        n_waiting = known.measured["n_waiting"]
+        stays = F.col("n_awaited") > 1
+        # Lengths around a loop double without end; they may overflow to null, since they are never used.
+        rewritten = known.join(bounds, on=["origin"]).select(
+            "target",
+            stacked(
+                ("next_origin", "next_length"),
+                (F.when(stays, origin), F.when(stays, length).otherwise(F.try_add(length, or_zero("reached")))),
+                (F.when(~stays, F.col("awaited.origin")), F.when(~stays, F.try_add(length, "awaited.length"))),
+            ),
+        )
+        longest = rewritten.groupBy("target", F.col("next_origin").alias("origin"))
+        bounds = pin(longest.agg(F.max("next_length").alias("length")))

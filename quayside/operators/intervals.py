@@ -1,72 +1,110 @@
-"""Relating points to the intervals that hold them, without forming point-interval pairs.
+"""Relating points to the intervals ``(low, high]`` of their group that hold them.
 
-The ends of all intervals cut a group's axis into *segments*. Aligned runs of 1, 2, 4, ... segments
-are *tiles*. Every interval is the disjoint union of a logarithmic number of tiles, and every
-segment lies in one tile of each size. Points and intervals can therefore meet in aggregates per
-tile, at a cost that does not depend on how many intervals overlap.
+Where a group has few intervals, a join can compare each point with all of them. In a *crowded* group
+that would be quadratic, and even the matches alone may be, since intervals overlap freely. There the
+intervals are cut into tiles, as in a segment tree, and meet the points only in aggregates per tile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayside.operators.aggregates import summarize
-from quayside.operators.joins import lookup
-from quayside.operators.materialize import pin_and_measure
-from quayside.operators.ordered import assign_keys, running
+from quayside.operators.aggregates import or_zero
+from quayside.operators.joins import Lookup, lookup
+from quayside.operators.materialize import pin, pin_and_measure
+from quayside.operators.ordered import assign_keys, running, running_min
+from quayside.session import concurrently
 
-# A tile's number is 64 times its position among the tiles of its size, plus the size's exponent.
-# Of the tiles of one size that fit inside an interval, only the outermost can lack their sibling.
-_TILES_OF_INTERVAL = """flatten(transform(
-    transform(sequence(0, length(bin(_last - _before)) - 1), level -> named_struct(
-        'level', level,
-        'first', shiftright(_before, level) + 1,
-        'last', shiftright(_last + 1, level) - 1)),
-    fit -> filter(
-        array(IF(fit.first % 2 = 1, fit.first * 64 + fit.level, NULL),
-              IF(fit.last % 2 = 0, fit.last * 64 + fit.level, NULL)),
-        tile -> tile IS NOT NULL AND fit.first <= fit.last)))"""
+# The session setting for the most intervals that a point is compared with one by one.
+MAX_DIRECT_INTERVALS = "spark.quayside.maxDirectIntervals"
+DEFAULT_MAX_DIRECT_INTERVALS = 1024
+
+Method = Callable[[DataFrame, DataFrame], DataFrame]
+"""Works out a result from intervals and points."""
+
+
+def by_crowding(
+    intervals: DataFrame, points: DataFrame, by: Sequence[str], *, direct: Method, tiled: Method
+) -> DataFrame:
+    """Apply ``tiled`` to the crowded groups and ``direct`` to all others, and unite the results."""
+    spark = intervals.sparkSession
+    limit = int(spark.conf.get(MAX_DIRECT_INTERVALS, str(DEFAULT_MAX_DIRECT_INTERVALS)))
+    crowded = Lookup(intervals.groupBy(*by).count().where(F.col("count") > limit).drop("count"), by)
+    if crowded.is_empty:
+        return direct(intervals, points)
+    on_others = partial(direct, crowded.join(intervals, "left_anti"), crowded.join(points, "left_anti"))
+    crowded_points = crowded.join(points, "left_semi")
+    if crowded_points.isEmpty():
+        return on_others()
+    few, many = concurrently(spark, on_others, partial(tiled, crowded.join(intervals, "left_semi"), crowded_points))
+    return few.unionByName(many)
+
+
+def holds_point() -> Column:
+    """Whether a joined interval holds the ``point``."""
+    return (F.col("point") > F.col("low")) & (F.col("point") <= F.col("high"))
 
 
 class Tiling:
-    """Intervals ``(low, high]`` of the groups ``by``, cut into tiles.
+    """The intervals of the groups ``by``, cut into tiles.
+
+    The ends of all intervals cut a group's axis into numbered *segments*. A *tile* is an aligned run
+    of 1, 2, 4, ... segments. Every interval is the disjoint union of a logarithmic number of tiles,
+    and every point lies in one tile of each size.
 
     ``pieces`` has a row per interval and ``tile``, with the interval's other columns, which must
     tell the intervals apart. Empty intervals and those with a null end have no pieces.
     """
 
-    def __init__(self, intervals: DataFrame, by: Sequence[str], low: str, high: str):
+    def __init__(self, intervals: DataFrame, by: Sequence[str]):
         self._by = list(by)
-        others = [name for name in intervals.columns if name not in (*by, low, high)]
-        ends = intervals.where(f"{low} < {high}").selectExpr(
-            *by, *others, f"explode(array({low}, {high})) AS _end"
+        others = [name for name in intervals.columns if name not in (*by, "low", "high")]
+        ends = intervals.where("low < high").select(*by, *others, F.explode(F.array("low", "high")).alias("point"))
+        # A segment has the number of the end that closes it.
+        self._ends = assign_keys(ends, [*by, "point", *others], "_segment")
+        spans = self._ends.groupBy(*others).agg(
+            (F.min("_segment") + 1).alias("_from"), (F.max("_segment") + 1).alias("_until")
         )
-        self._segments = assign_keys(ends, [*by, "_end", *others], "_segment")
-        spans = summarize(self._segments, others, _before="min(_segment)", _last="max(_segment)")
-        self.pieces, found = pin_and_measure(
-            spans.selectExpr(*others, f"explode({_TILES_OF_INTERVAL}) AS tile"),
-            top_level="coalesce(max(tile % 64), 0)",
+        spans, found = pin_and_measure(spans, longest=or_zero(F.max(F.col("_until") - F.col("_from"))))
+        self._sizes = [2**level for level in range(max(found["longest"].bit_length(), 1))]
+
+        # Of the tiles of one size that fit in a span, only the outermost can lack their sibling.
+        size = F.col("_size")
+        first = F.col("_from") + F.pmod(-F.col("_from"), size)
+        until = F.col("_until") - F.col("_until") % size
+        unpaired = F.array(
+            F.when(first % (2 * size) != 0, _tile(first, size)),
+            F.when(until % (2 * size) != 0, _tile(until - size, size)),
         )
-        self._top_level = found["top_level"]
+        fitting = self._with_sizes(spans).where(first < until)
+        self.pieces = fitting.select(*others, F.explode(unpaired).alias("tile")).where("tile IS NOT NULL")
 
-    def locate(self, points: DataFrame, at: str, point_id: str, tiles: DataFrame, /, **measures: str) -> DataFrame:
+    def locate(self, points: DataFrame, point_id: str, tiles: DataFrame, /, **measures: Column) -> DataFrame:
         """Add to each point aggregates over the tiles that hold it.
 
         ``tiles`` has one row per ``tile``, usually a summary of ``pieces``. The measures are null or
-        empty for a point that no interval holds.
+        empty for a point that no interval holds. They are worked out once per segment, and one sweep
+        down the axis hands them to the points.
         """
-        holders = f"transform(sequence(0, {self._top_level}), level -> shiftright(_segment, level) * 64 + level)"
-        nested = self._segments.selectExpr(*self._by, f"_end AS {at}", "_segment", f"explode({holders}) AS tile")
-        marks = summarize(lookup(nested, tiles, ["tile"]), [*self._by, at, "_segment"], **measures).selectExpr(
-            *self._by,
-            at,
-            f"_segment AS {point_id}",
-            "true AS _is_end",
-            f"struct(_segment, {', '.join(measures)}) AS _mark",
-        )
-        events = points.selectExpr("*", "false AS _is_end").unionByName(marks, allowMissingColumns=True)
-        swept = running(events, self._by, [at, "_is_end", point_id], descending=True, _holder=("min", "_mark"))
-        found = [f"IF({at} IS NULL, NULL, _holder.{name}) AS {name}" for name in measures]
-        return swept.where("NOT _is_end").selectExpr(*points.columns, *found)
+        segment, size = F.col("_segment"), F.col("_size")
+        holders = self._with_sizes(self._ends.select(*self._by, "point", "_segment"))
+        holders = lookup(holders.withColumn("tile", _tile(segment - segment % size, size)), tiles, ["tile"])
+        mark = F.struct("_segment", *(measure.alias(name) for name, measure in measures.items()))
+        marks = holders.groupBy(*self._by, "point", "_segment").agg(mark.alias("_mark"))
+        events = points.unionByName(marks.withColumnRenamed("_segment", point_id), allowMissingColumns=True)
+        events = pin(events.withColumn("_is_end", F.isnotnull("_mark")))
+        swept = running(events, self._by, ["point", "_is_end", point_id], descending=True, _held=running_min("_mark"))
+        found = [F.when(F.isnotnull("point"), F.col("_held")[name]).alias(name) for name in measures]
+        return swept.where("NOT _is_end").select(*points.columns, *found)
+
+    def _with_sizes(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_size", F.explode(F.lit(self._sizes).cast("array<bigint>")))
+
+
+def _tile(first_segment: Column, size: Column) -> Column:
+    """A tile's number, twice its midpoint: no two aligned tiles share one."""
+    return 2 * first_segment + size

@@ -7,15 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import StringType
 
-from quayside.functions.sql import quote
+from quayside.functions.text import quote
+from quayside.operators.aggregates import total
 from quayside.operators.materialize import pin_and_measure
-from quayside.session import shuffle_partitions
+from quayside.operators.skew import NESTED_TYPES, HotKeys, keys_equal, row_hash
 
-HOT_KEY_SAMPLE = 0.02
-
-_NESTED = (ArrayType, MapType, StructType, VariantType)
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -23,31 +21,44 @@ class Lookup:
     """A table prepared for joining by key, as often as needed.
 
     The table is pinned and measured once. If it is within Spark's broadcast threshold it is
-    broadcast, and the rows joined to it never move. Otherwise the join shuffles, with the
-    commonest keys of the rows salted over as many tasks as their share calls for.
-    Any further ``measures`` of its other columns are taken in the same pass, and kept in ``measured``.
+    broadcast, and the rows joined to it never move. Otherwise the join shuffles, and the hot keys of
+    the rows are salted. Any further ``measures`` are taken in the same pass, and kept in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False, **measures: str):
-        self._keys = list(keys)
-        self._aliases = [f"_key_{index}" for index in range(len(self._keys))]
-        self._equals = "<=>" if nulls_match else "="
-        renamed = table.withColumnsRenamed(dict(zip(self._keys, self._aliases)))
-        n_bytes = f"coalesce(sum({_row_bytes(renamed)}), 0)"
-        self._table, self.measured = pin_and_measure(renamed, n_bytes=n_bytes, **measures)
-        self._fits = self.measured["n_bytes"] <= _broadcast_threshold(table.sparkSession)
-
-    def join(self, rows: DataFrame, how: str = "left", *, on: Sequence[str] | None = None) -> DataFrame:
-        """Join the rows to the table; ``on`` names their key columns if those differ from the table's."""
+    def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False, **measures: Column):
+        pinned, self.measured = pin_and_measure(
+            table, n_rows=F.count("*"), n_text_bytes=total(_text_bytes(table)), **measures
+        )
+        n_bytes = 8 * (len(table.columns) + 1) * self.measured["n_rows"] + self.measured["n_text_bytes"]
+        self.is_empty = self.measured["n_rows"] == 0
+        self.is_broadcast = n_bytes <= _broadcast_threshold(table.sparkSession)
+        self._keys, self._nulls_match = list(keys), nulls_match
+        self._table, self._aliases = _with_aliased_keys(pinned, keys)
+
+    def join(
+        self, rows: DataFrame, how: str = "left", *, on: Sequence[str] | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """Join the rows to the table.
+
+        ``on`` names their key columns if those differ from the table's, and ``where`` is a further
+        condition for a match.
+        """
         if how not in _JOIN_TYPES:
             raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}.")
-        keys = [quote(key) for key in on or self._keys]
-        condition = _pairwise(keys, self._equals, self._aliases)
-        if self._fits:
-            return rows.join(F.broadcast(self._table), F.expr(condition), how).drop(*self._aliases)
-        salted, copies = _salt(rows, keys, self._table, self._aliases)
-        joined = salted.join(copies, F.expr(f"{condition} AND _salt = _copy"), how)
-        return joined.drop(*self._aliases, "_salt", "_copy")
+        keys = on or self._keys
+        condition = keys_equal(keys, self._aliases, nulls_match=self._nulls_match)
+        if where is not None:
+            condition &= where
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self._table), condition, how).drop(*self._aliases)
+        hot_keys = HotKeys(rows, keys)
+        if not hot_keys.exist:
+            return rows.join(self._table, condition, how).drop(*self._aliases)
+        # A hot key's rows are dealt out to several salts, and its table rows are copied for each.
+        salted = hot_keys.mark(rows, keys).withColumn("_salt", F.pmod(row_hash(rows), "_ways") + 1).drop("_ways")
+        copies = hot_keys.mark(self._table, self._aliases).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_ways")))
+        joined = salted.join(copies, condition & (F.col("_salt") == F.col("_copy")), how)
+        return joined.drop(*self._aliases, "_ways", "_salt", "_copy")
 
 
 def lookup(
@@ -59,55 +70,20 @@ def lookup(
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A plain join in which null equals null, for sides that hold each key about once."""
-    aliases = [f"_key_{index}" for index in range(len(keys))]
-    renamed = right.withColumnsRenamed(dict(zip(keys, aliases)))
-    condition = _pairwise([quote(key) for key in keys], "<=>", aliases)
-    return left.join(renamed, F.expr(condition), how).drop(*aliases)
-
+    right, aliases = _with_aliased_keys(right, keys)
+    return left.join(right, keys_equal(keys, aliases, nulls_match=True), how).drop(*aliases)
 
-def row_hash(rows: DataFrame) -> Column:
-    """A number that scatters rows, copies included, and is the same when a task is run again."""
-    flat = [quote(field.name) for field in rows.schema if not isinstance(field.dataType, _NESTED)]
-    return F.xxhash64(*flat, F.spark_partition_id())
 
+def _with_aliased_keys(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    aliases = [f"_key_{index}" for index in range(len(keys))]
+    return table.withColumnsRenamed(dict(zip(keys, aliases, strict=True))), aliases
 
-def _salt(
-    rows: DataFrame, keys: Sequence[str], table: DataFrame, table_keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Deal a hot key's rows out to several salts, and copy its table rows once for each salt.
 
-    The sample only decides how work is divided; every row is joined whatever it shows.
-    """
-    names = [f"_hot_{index}" for index in range(len(keys))]
-    sample = rows.selectExpr(*keys).toDF(*names).sample(HOT_KEY_SAMPLE, seed=0)
-    counts, sampled = pin_and_measure(sample.groupBy(*names).count(), total="coalesce(sum(count), 0)")
-    # Fewer than four keys per partition can exceed this share, which bounds the broadcast.
-    share = sampled["total"] // (4 * shuffle_partitions(rows.sparkSession)) + 1
-    hot = F.broadcast(counts.where(f"count > {share}").selectExpr(*names, f"ceil(count / {share}) AS _ways"))
-
-    def with_ways(side: DataFrame, side_keys: Sequence[str], added: Column) -> DataFrame:
-        marked = side.join(hot, F.expr(_pairwise(side_keys, "<=>", names)), "left")
-        return marked.select("*", added).drop(*names, "_ways")
-
-    return (
-        with_ways(rows, keys, F.pmod(row_hash(rows), F.expr("coalesce(_ways, 1)")).alias("_salt")),
-        with_ways(table, table_keys, F.expr("explode(sequence(0L, coalesce(_ways, 1) - 1)) AS _copy")),
-    )
-
-
-def _pairwise(left: Sequence[str], operator: str, right: Sequence[str]) -> str:
-    return " AND ".join(f"{a} {operator} {b}" for a, b in zip(left, right, strict=True))
-
-
-def _row_bytes(rows: DataFrame) -> str:
-    """SQL for a row's size in memory: a word per column, plus its values of variable length."""
-    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length({quote(field.name)}), 0)")
-        elif isinstance(field.dataType, _NESTED):
-            sizes.append(f"coalesce(octet_length(to_json({quote(field.name)})), 0)")
-    return " + ".join(sizes)
+def _text_bytes(rows: DataFrame) -> Column:
+    """The size of a row's values of variable length."""
+    texts = [quote(field.name) for field in rows.schema if isinstance(field.dataType, StringType)]
+    nested = [F.to_json(quote(field.name)) for field in rows.schema if isinstance(field.dataType, NESTED_TYPES)]
+    return F.octet_length(F.concat_ws("", *texts, *nested))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

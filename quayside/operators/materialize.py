@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation
 
 from quayside.session import shared_folder
 
@@ -19,8 +18,8 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Pin the rows, and evaluate SQL aggregates over all of them in the same pass."""
+def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Pin the rows, and evaluate aggregates over all of them in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return pin(observed), observation.get

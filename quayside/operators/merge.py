@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import quote
+from quayside.functions.text import quote
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import Lookup
 
@@ -34,7 +34,7 @@ def split_by_keys(target: DataFrame, stage: DataFrame, keys: Sequence[str]) -> t
     The stage holds each key once, and null matches null. Only its keys are shipped, so a small
     stage leaves the target unshuffled.
     """
-    staged = Lookup(stage.selectExpr(*map(quote, keys)), keys, nulls_match=True)
+    staged = Lookup(stage.select(*map(quote, keys)), keys, nulls_match=True)
     return staged.join(target, "left_anti"), staged.join(target, "left_semi")
 
 

@@ -1,120 +1,148 @@
 """Window functions for groups of any size.
 
-A Spark window sends a whole group to one task. The operators here first cut the rows into even
-ranges of their sort order, so a large group spans many tasks, and then hand across each cut the
-little that the next range needs. Every ``order`` should be unique within a group.
+A Spark window sends a whole group to one task, which suits all but the hot groups. Those are cut
+into even ranges of their sort order, so that they span many tasks, and the little that a range
+needs from the ones before is handed across. Every ``order`` should be unique within a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import listed, quote
-from quayside.operators.aggregates import summarize
-from quayside.operators.materialize import pin_and_measure
+from quayside.operators.aggregates import or_zero
+from quayside.operators.materialize import pin, pin_and_measure
+from quayside.operators.skew import split_hot_groups
 
 BLOCK_ROWS = 4096
 
-# How a running value within a range is combined with the value carried in from earlier ranges.
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}
-
 
 def assign_keys(rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0) -> DataFrame:
     """Number all rows in ``order``, without gaps, starting at ``after + 1``.
 
-    The sorted rows are pinned, so the numbers never change when the result is read again.
+    Each range of a distributed sort numbers its own rows, counting on from the sizes of the ranges
+    before it. The sorted rows are pinned, so the numbers never change when they are read again.
     """
-    placed = rows.orderBy(*order).selectExpr(
-        "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() % {2**33} AS _place"
+    # The id holds the partition in its upper bits and the row's place in the lower 33.
+    placed = rows.orderBy(*order).withColumns(
+        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % 2**33}
     )
-    placed, found = pin_and_measure(placed, last_range="coalesce(max(_range), 0)")
+    placed, found = pin_and_measure(placed, last_range=or_zero(F.max("_range")))
     sizes = dict(placed.groupBy("_range").count().collect()) if found["last_range"] else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(found["last_range"])), initial=after + 1)
-    first_keys = ", ".join(f"{first}L" for first in firsts)
-    keyed = placed.withColumn(name, F.expr(f"array({first_keys})[_range] + _place"))
-    return keyed.drop("_range", "_place")
+    first_key = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[F.col("_range")]
+    return placed.withColumn(name, first_key + F.col("_place")).drop("_range", "_place")
+
+
+def highest_key(rows: DataFrame, name: str) -> int:
+    """The key that new ones must follow; 0 if there are no rows."""
+    return rows.agg(or_zero(F.max(name))).first()[0]
 
 
 def look_back(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: Callable[[WindowSpec], dict[str, Column]],
     *,
     reach: int = 1,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add window columns that read at most ``reach`` earlier rows of the group.
 
-    ``columns`` gets the ordered window to build them on. The rows are worked on in blocks, each
+    ``columns`` gets the ordered window to build them on. A hot group is worked on in blocks, each
     preceded by a copy of the last ``reach`` rows of the block before.
     """
-    size = max(block_rows, reach)
-    own = f"_row div {size}"
-    blocks = f"IF(_row % {size} >= {size - reach}, array({own}, {own} + 1), array({own}))"
-    numbered = assign_keys(rows, [*by, *order], "_row").selectExpr("*", f"explode({blocks}) AS _block")
-    window = Window.partitionBy("_block", *by).orderBy("_row")
-    return numbered.withColumns(dict(columns(window))).where(f"_block = {own}").drop("_row", "_block")
+    ordinary, hot = split_hot_groups(rows, by)
+    result = ordinary.withColumns(columns(Window.partitionBy(*by).orderBy(*order)))
+    if hot is None:
+        return result
+    size, number = max(block_rows, reach), F.col("_row")
+    own_block = F.floor(number / size)
+    blocks = F.when(number % size >= size - reach, F.array(own_block, own_block + 1)).otherwise(F.array(own_block))
+    blocked = assign_keys(hot, [*by, *order], "_row").withColumn("_block", F.explode(blocks))
+    windowed = blocked.withColumns(columns(Window.partitionBy("_block", *by).orderBy("_row")))
+    return result.unionByName(windowed.where(F.col("_block") == own_block).drop("_row", "_block"))
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Add ``previous_<name>`` from the group's preceding row; null in its first row."""
-    return look_back(rows, by, order, lambda window: {f"previous_{n}": F.lag(n).over(window) for n in names})
+    return look_back(rows, by, order, lambda window: {f"previous_{name}": F.lag(name).over(window) for name in names})
 
 
-def running(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    *,
-    descending: bool = False,
-    **measures: tuple[str, str],
-) -> DataFrame:
-    """Add aggregates over all earlier rows of the group, the row itself left out.
+class Running(NamedTuple):
+    """An aggregate, and how its values over two adjoining stretches of rows give that over both."""
 
-    A measure is ``("sum" | "min" | "max", sql)``. Over no values a sum is 0 and the others are null.
-    """
-    sort = [F.desc(name) if descending else F.asc(name) for name in order]
-    ranged = rows.repartitionByRange(*by, *sort).selectExpr("*", "spark_partition_id() AS _range")
-    ranged, found = pin_and_measure(ranged, last_range="coalesce(max(_range), 0)")
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column | str) -> Running:
+    """The sum of the earlier values; 0 if there are none."""
+    return Running(value, F.sum, lambda first, second: or_zero(first) + or_zero(second))
+
+
+def running_count(condition: Column) -> Running:
+    """The number of earlier rows for which a condition is true."""
+    return running_sum(condition.cast("int"))
 
-    direction = "DESC" if descending else "ASC"
-    window = _earlier_rows(["_range", *by], [f"{quote(name)} {direction}" for name in order])
-    within = ranged.selectExpr(
-        "*", *(f"{function}({sql}) {window} AS _within_{name}" for name, (function, sql) in measures.items())
-    )
-    if found["last_range"]:
-        same_group = F.expr(f"_range = _into AND struct({listed(by)}) = _group")
-        within = within.join(F.broadcast(_carried(ranged, by, measures)), same_group, "left")
 
-    def combined(name: str, function: str) -> str:
-        carried = f"_carried_{name}" if found["last_range"] else "NULL"
-        return f"{_COMBINE[function].format(f'_within_{name}', carried)} AS {name}"
+def running_max(value: Column | str) -> Running:
+    """The greatest earlier value; null if there is none."""
+    return Running(value, F.max, F.greatest)
 
-    added = [combined(name, function) for name, (function, _) in measures.items()]
-    return within.selectExpr(*map(quote, rows.columns), *added)
 
+def running_min(value: Column | str) -> Running:
+    """The least earlier value; null if there is none."""
+    return Running(value, F.min, F.least)
+
+
+def running(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], *, descending: bool = False, **measures: Running
+) -> DataFrame:
+    """Add aggregates over all earlier rows of the group, the row itself left out."""
+    sort = [F.desc(name) if descending else F.asc(name) for name in order]
 
-def _carried(ranged: DataFrame, by: Sequence[str], measures: Mapping[str, tuple[str, str]]) -> DataFrame:
+    def within(part: DataFrame, group: Sequence[str], carried: Callable[[str], Column]) -> DataFrame:
+        window = _earlier_rows(group, sort)
+        return part.withColumns(
+            {
+                name: combine(aggregate(value).over(window), carried(name))
+                for name, (value, aggregate, combine) in measures.items()
+            }
+        )
+
+    ordinary, hot = split_hot_groups(rows, by)
+    result = within(ordinary, by, lambda name: F.lit(None))
+    if hot is None:
+        return result
+    ranged = pin(hot.repartitionByRange(*by, *sort).withColumn("_range", F.spark_partition_id()))
+    continues = (F.col("_range") == F.col("_into")) & (F.struct(*by) == F.col("_group"))
+    ranged = ranged.join(F.broadcast(_carried(ranged, by, measures)), continues, "left")
+    split = within(ranged, ["_range", *by], lambda name: F.col("_carried")[name])
+    return result.unionByName(split.drop("_range", "_into", "_group", "_carried"))
+
+
+def _carried(ranged: DataFrame, by: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
     """What groups bring along from earlier ranges.
 
     Only a range's first group can have begun earlier, so there is at most one row per range.
     """
-    totals = {f"_total_{name}": f"{function}({sql})" for name, (function, sql) in measures.items()}
+    totals = ranged.groupBy("_range", *by).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
     window = _earlier_rows(by, ["_range"])
-    carried = summarize(ranged, ["_range", *by], **totals).selectExpr(
-        "_range AS _into",
-        f"struct({listed(by)}) AS _group",
-        f"count(*) {window} AS _ranges_before",
-        *(f"{function}(_total_{name}) {window} AS _carried_{name}" for name, (function, _) in measures.items()),
+    carried = totals.select(
+        F.col("_range").alias("_into"),
+        F.struct(*by).alias("_group"),
+        F.struct(*(m.aggregate(name).over(window).alias(name) for name, m in measures.items())).alias("_carried"),
+        F.count("*").over(window).alias("_ranges_before"),
     )
-    return carried.where("_ranges_before > 0")
+    return carried.where("_ranges_before > 0").drop("_ranges_before")
 
 
-def _earlier_rows(by: Sequence[str], order: Sequence[str]) -> str:
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"OVER (PARTITION BY {listed(by)} ORDER BY {', '.join(order)} {frame})"
+def _earlier_rows(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -12,37 +12,26 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.audit.closing import stamp_counts
 from quayside.audit.ledger import Ledger
-from quayside.audit.requests import BY_VERSION, IS_FULL_LOAD, first_per_destination
-from quayside.audit.runs import IS_SUCCESS
-from quayside.functions.sql import listed, literal, quote
-from quayside.operators.aggregates import latest_per_key, summarize
-from quayside.operators.joins import join_matching_nulls, lookup
-from quayside.operators.materialize import pin_and_measure
+from quayside.audit.requests import BY_VERSION, first_per_destination, is_full_load
+from quayside.audit.runs import is_success
+from quayside.audit.stamps import DEFAULT_USER, INSERT_STAMP, stamp_counts, with_stamps
+from quayside.functions.text import quote
+from quayside.operators.aggregates import latest_per_key
+from quayside.operators.joins import Lookup, join_matching_nulls, lookup
 from quayside.operators.merge import split_by_keys
-from quayside.plans.extract import BY_CHANGE_VERSION, BY_TIME, Axis, RunWindows
-from quayside.plans.maintenance import roll_back
+from quayside.plans.extract import BY_CHANGE_VERSION, BY_TIME, Axis, Windows
+from quayside.plans.rollback import Rollback
 from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, STAMPS
-from quayside.sources.tables import Namespace
-
-DEFAULT_PARTITIONS = 8
+from quayside.session import concurrently
+from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace, Partitioning
 
 Load = Callable[[DataFrame], DataFrame | None]
 """Moves the data of opened runs. It may return ``(task_key, end_version)`` for the versions reached."""
 
 
-def by_destination(n_partitions: int = DEFAULT_PARTITIONS) -> str:
-    """A table partitioning that keeps each destination in one partition."""
-    return f"pmod(xxhash64({listed(DESTINATION)}), {n_partitions})"
-
-
-def stamps(task_key: str, time: str, user: str) -> list[str]:
-    """SQL for the insert and update stamps of a new row, from SQL for its run's key and time."""
-    return [f"{value} AS {name}" for name, value in zip(STAMPS, 2 * [task_key, time, literal(user)], strict=True)]
-
-
 class ChangeLoader:
     """Loads a change feed into the table ``name``, beside which it keeps a stage and a quarantine.
 
@@ -59,13 +48,13 @@ class ChangeLoader:
         *,
         columns: Mapping[str, str] = PERSON,
         keys: Sequence[str] = ("user_id",),
-        user: str = "loader",
+        user: str = DEFAULT_USER,
         n_partitions: int = DEFAULT_PARTITIONS,
     ):
         self.ledger = ledger
-        self._columns, self._keys, self._user = list(columns), list(keys), user
+        self._columns, self._keys, self._user = [quote(column) for column in columns], list(keys), user
         stamped = {**dict.fromkeys(DESTINATION, "string"), **columns, **STAMPS, "is_deleted": "boolean"}
-        self.target = namespace.table(name).create(stamped, partition_by=by_destination(n_partitions))
+        self.target = namespace.table(name).create(stamped, partitioning=Partitioning.hashed(DESTINATION, n_partitions))
         self.stage = namespace.table(f"{name}_stage").create({**stamped, "change_version": "bigint"})
         self.quarantine = namespace.table(f"{name}_rolled_back").create(stamped)
 
@@ -73,13 +62,13 @@ class ChangeLoader:
         """Open a run for each of these requests, call ``load`` with the runs, and close them."""
         requests, partitions = self.target.place(requests)
         runs = self.ledger.open_runs(requests, stamp_counts(self.target.read(partitions)), at)
-        with self.ledger.logging_failures(runs, at):
+        with self.ledger.log.reporting_errors(runs, at):
             reached = load(runs)
             counts = stamp_counts(self.target.read(partitions))
             if reached is None:
                 self.ledger.close_runs(runs, counts, at)
             else:
-                version = "greatest(end_version, sys_change_version_start)"
+                version = F.greatest("end_version", "sys_change_version_start")
                 self.ledger.close_runs(runs.join(reached, "task_key", "left"), counts, at, end_version=version)
         return runs
 
@@ -87,10 +76,20 @@ class ChangeLoader:
         """Append one stamped row for each distinct change in a run's time window."""
 
         def load(runs: DataFrame) -> None:
-            self.target.append(self._stamped(changes, runs, BY_TIME, DataFrame.distinct))
+            self.target.append(self._stamped(changes, runs, BY_TIME, lambda taken: taken.distinct()))
 
         return self.run(first_per_destination(requests), load, at)
 
+    def resume(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
+        """Append after a possible stop, first quarantining what unclosed runs added to these destinations.
+
+        Their windows are taken again, so nothing is lost or loaded twice.
+        """
+        wanted = first_per_destination(requests).select(*DESTINATION)
+        unclosed = lookup(self.ledger.runs().where(~is_success()), wanted, DESTINATION, "left_semi")
+        Rollback(unclosed).apply(self.target, self.quarantine)
+        return self.append(requests, changes, at)
+
     def upsert(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
         """Let each key's latest change in a run's time window replace or add its target row."""
         return self.run(first_per_destination(requests), lambda runs: self._merge(changes, runs, BY_TIME), at)
@@ -100,10 +99,10 @@ class ChangeLoader:
 
         def load(runs: DataFrame) -> DataFrame:
             self._merge(changes, runs, BY_CHANGE_VERSION)
-            staged = self.stage.read().withColumnRenamed("etl_task_key", "task_key")
-            return summarize(staged, ["task_key"], end_version="max(change_version)")
+            by_run = self.stage.read().groupBy(F.col("etl_task_key").alias("task_key"))
+            return by_run.agg(F.max("change_version").alias("end_version"))
 
-        return self.run(first_per_destination(requests.where(f"cdc_type = '{BY_VERSION}'")), load, at)
+        return self.run(first_per_destination(requests.where(F.col("cdc_type") == str(BY_VERSION))), load, at)
 
     def reload(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
         """Empty the destinations that ask for a full load, and refill them with each key's latest change."""
@@ -111,33 +110,25 @@ class ChangeLoader:
         def load(runs: DataFrame) -> None:
             fresh = self._latest_changes(changes, runs, BY_TIME).drop("change_version")
             reloaded, partitions = self.target.place(runs.select(*DESTINATION))
-            self.target.rewrite(lambda rows: lookup(rows, reloaded, DESTINATION, "left_anti").unionByName(fresh), partitions)
-
-        return self.run(first_per_destination(requests).where(IS_FULL_LOAD), load, at)
-
-    def resume(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
-        """Append after a possible stop, first quarantining the rows of runs that never closed.
+            self.target.rewrite(
+                lambda rows: lookup(rows, reloaded, DESTINATION, "left_anti").unionByName(fresh), partitions
+            )
 
-        Their windows are taken again, so nothing is lost or loaded twice. No other load may be under way.
-        """
-        unclosed, found = pin_and_measure(self.ledger.runs().where(f"NOT {IS_SUCCESS}").select("task_key"), n="count(*)")
-        if found["n"]:
-            roll_back(self.target, self.quarantine, unclosed)
-        return self.append(requests, changes, at)
+        return self.run(first_per_destination(requests).where(is_full_load()), load, at)
 
     def _stamped(
-        self, changes: DataFrame, runs: DataFrame, axis: Axis, reduce: Callable[[DataFrame], DataFrame]
+        self, changes: DataFrame, runs: DataFrame, axis: Axis, condense: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Target rows for the changes in the runs' windows that ``reduce`` keeps."""
-        windows = RunWindows(runs, axis, *DESTINATION, "execution_start_date")
-        taken = windows.extract(changes).select(*axis.window, *CHANGE_ORDER, "operation", *map(quote, self._columns))
-        return windows.hand_out(reduce(taken)).selectExpr(
-            *DESTINATION,
-            *map(quote, self._columns),
-            *stamps("task_key", "execution_start_date", self._user),
-            "operation = 'D' AS is_deleted",
-            "change_version",
+        """Target rows for the changes in the runs' windows that ``condense`` keeps."""
+        windows, takers = concurrently(
+            runs.sparkSession,
+            lambda: Windows(runs, axis),
+            lambda: Lookup(runs.select(*axis.window, *DESTINATION, "task_key", "execution_start_date"), axis.window),
         )
+        taken = windows.extract(changes).select(*axis.window, *CHANGE_ORDER, "operation", *self._columns)
+        copied = takers.join(condense(taken), "inner").withColumn("is_deleted", F.col("operation") == "D")
+        stamped = with_stamps(copied, F.col("task_key"), F.col("execution_start_date"), self._user)
+        return stamped.select(*DESTINATION, *self._columns, *STAMPS, "is_deleted", "change_version")
 
     def _latest_changes(self, changes: DataFrame, runs: DataFrame, axis: Axis) -> DataFrame:
         keys = [*self._keys, *axis.window]
@@ -152,13 +143,9 @@ class ChangeLoader:
 
 def merge_stamped(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each staged row replace all target rows of its key, keeping their earliest insert stamp."""
-    insert_stamp = ["insert_task_key", "inserted_at", "inserted_by"]
     untouched, replaced = split_by_keys(target, staged, keys)
-    origins = summarize(replaced.where("insert_task_key IS NOT NULL"), keys, origin=f"min(struct({listed(insert_stamp)}))")
-    merged = join_matching_nulls(staged, origins, keys).selectExpr(
-        *(
-            f"IF(origin IS NULL, {name}, origin.{name}) AS {name}" if name in insert_stamp else quote(name)
-            for name in staged.columns
-        )
-    )
-    return untouched.unionByName(merged)
+    stamped = replaced.where("insert_task_key IS NOT NULL")
+    origins = stamped.groupBy(*map(quote, keys)).agg(F.min(F.struct(*INSERT_STAMP)).alias("_origin"))
+    origin = F.coalesce("_origin", F.struct(*INSERT_STAMP))
+    merged = join_matching_nulls(staged, origins, keys).withColumns({name: origin[name] for name in INSERT_STAMP})
+    return untouched.unionByName(merged.drop("_origin"))

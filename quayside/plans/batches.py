@@ -5,19 +5,22 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.audit.closing import stamp_counts
+from quayside.audit.messages import failure_calls
 from quayside.audit.requests import LOADS_NOTHING, invalid_requests, make_requests
-from quayside.audit.runs import IS_MASTER, MASTER
-from quayside.functions.sql import literal
-from quayside.functions.times import time_or_now
-from quayside.operators.aggregates import summarize
+from quayside.audit.runs import MASTER, is_master, loading_runs
+from quayside.audit.stamps import stamp_counts
+from quayside.operators.aggregates import or_zero, total
 from quayside.operators.joins import lookup
 from quayside.plans.audited import ChangeLoader
 from quayside.schemas import ROUTE
 
 _BATCH = "pipeline_run_id"
 
+# What a Master run has for the names of its source and destination.
+_NO_TABLE = "NA"
+
 
 def run_batches(loader: ChangeLoader, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
     """Append every batch's loads as children of a new Master run, and sum up each batch.
@@ -25,49 +28,56 @@ def run_batches(loader: ChangeLoader, requests: DataFrame, changes: DataFrame, a
     A load that cannot be opened is logged under its Master's key and does not hold up the others,
     but that Master stays unclosed. A load is skipped if an earlier request has its destination.
     """
-    ledger = loader.ledger
-    batched = requests.where(f"{_BATCH} IS NOT NULL")
-    no_rows = stamp_counts(loader.target.read([]))
+    ledger, no_rows = loader.ledger, stamp_counts(loader.target.read([]))
+    batched = requests.where(F.isnotnull(_BATCH))
     masters = ledger.open_runs(_master_requests(batched), no_rows, at)
-    parents = masters.selectExpr(_BATCH, "string(task_key) AS parent_task_key")
-    loads = lookup(batched.where(f"NOT {IS_MASTER}").drop("parent_task_key"), parents, [_BATCH], "inner")
+    parents = masters.select(_BATCH, F.col("task_key").cast("string").alias("parent_task_key"))
+    loads = lookup(loading_runs(batched).drop("parent_task_key"), parents, [_BATCH], "inner")
+
     failed = invalid_requests(loads)
-    reports = failed.selectExpr(
-        "request_id AS call_id",
-        f"{_BATCH} AS pipeline_id",
-        "parent_task_key AS task_key",
-        "task_name",
-        "concat('Request ', string(request_id), ' was not run: ', reason) AS message",
-        f"{literal(time_or_now(at))} AS called_at",
-    )
-    ledger.log_failures(reports)
-    with ledger.logging_failures(masters, at):
+    message = F.format_string("Request %s was not run: %s", "request_id", "reason")
+    reports = failure_calls(failed.withColumnRenamed("parent_task_key", "task_key"), "request_id", message, at)
+    ledger.log.log_failures(reports)
+
+    with ledger.log.reporting_errors(masters, at):
         children = loader.append(loads, changes, at)
-        ledger.close_runs(masters.join(failed.select(_BATCH).distinct(), _BATCH, "left_anti"), no_rows, at)
+        ledger.close_runs(masters.join(_count_per_batch(failed, "n_failed"), _BATCH, "left_anti"), no_rows, at)
 
-    stored = ledger.runs().join(masters.select("task_key").union(children.select("task_key")), "task_key", "left_semi")
-    events = stored.selectExpr(
-        _BATCH, f"IF({IS_MASTER}, 'master', 'loaded') AS event", "extract_row_count", "successful_processing_ind"
-    )
-    for event, rows in (("requested", loads), ("failed", failed)):
-        events = events.unionByName(rows.selectExpr(_BATCH, f"'{event}' AS event"), allowMissingColumns=True)
-    return summarize(
-        events,
-        [_BATCH],
-        n_loaded="count_if(event = 'loaded')",
-        n_failed="count_if(event = 'failed')",
-        n_skipped="count_if(event = 'requested') - count_if(event IN ('loaded', 'failed'))",
-        rows_loaded="coalesce(sum(extract_row_count), 0)",
-        master_succeeded="max(IF(event = 'master', successful_processing_ind, NULL))",
-    )
+    opened = masters.select("task_key").union(children.select("task_key"))
+    return _sum_up(ledger.runs().join(opened, "task_key", "left_semi"), loads, failed)
 
 
 def _master_requests(batched: DataFrame) -> DataFrame:
     return make_requests(
-        summarize(batched, [_BATCH], first_request="min(request_id)"),
-        "first_request",
-        task_name="'run batch'",
-        cdc_type=str(LOADS_NOTHING),
-        source_type=literal(MASTER),
-        **dict.fromkeys(ROUTE, "'NA'"),
+        batched.groupBy(_BATCH).agg(F.min("request_id").alias("first_request")),
+        F.col("first_request"),
+        task_name="run batch",
+        cdc_type=LOADS_NOTHING,
+        source_type=MASTER,
+        **dict.fromkeys(ROUTE, _NO_TABLE),
     )
+
+
+def _sum_up(runs: DataFrame, loads: DataFrame, failed: DataFrame) -> DataFrame:
+    """What became of each batch's loads, by its runs as the ledger now has them."""
+    outcomes = runs.groupBy(_BATCH).agg(
+        F.count_if(~is_master()).alias("n_loaded"),
+        total("extract_row_count").alias("rows_loaded"),
+        F.max(F.when(is_master(), F.col("successful_processing_ind"))).alias("master_succeeded"),
+    )
+    return (
+        outcomes.join(_count_per_batch(loads, "n_requested"), _BATCH, "left")
+        .join(_count_per_batch(failed, "n_failed"), _BATCH, "left")
+        .select(
+            _BATCH,
+            "n_loaded",
+            or_zero("n_failed").alias("n_failed"),
+            (or_zero("n_requested") - or_zero("n_failed") - F.col("n_loaded")).alias("n_skipped"),
+            "rows_loaded",
+            "master_succeeded",
+        )
+    )
+
+
+def _count_per_batch(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(_BATCH).agg(F.count("*").alias(name))

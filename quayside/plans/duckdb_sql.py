@@ -148,3 +148,16 @@ SELECT entity, cdc_max_date, cdc_min_date, count(DISTINCT source_file) FILTER (i
     count(DISTINCT record_key) FILTER (is_new) AS extract_row_count,
     count(DISTINCT record_key) AS target_final_row_count
 FROM landed GROUP BY ALL"""
+
+AUDITED_SQL_LOAD = """
+WITH runs (task_key, cdc_min_date, cdc_max_date) AS (
+    VALUES (1::BIGINT, TIMESTAMP '1900-01-01', TIMESTAMP '2019-12-01'),
+        (2, TIMESTAMP '2019-12-01', TIMESTAMP '2020-01-01')
+),
+taken AS (
+    SELECT task_key, cdc_min_date, cdc_max_date, count(DISTINCT change_id) AS n
+    FROM runs LEFT JOIN source_changes ON arrived_at > cdc_min_date AND arrived_at <= cdc_max_date GROUP BY ALL
+)
+SELECT task_key, cdc_min_date, cdc_max_date, (sum(n) OVER so_far - n)::BIGINT AS target_initial_row_count,
+    n AS extract_row_count, (sum(n) OVER so_far)::BIGINT AS target_final_row_count, true AS successful_processing_ind
+FROM taken WINDOW so_far AS (ORDER BY task_key)"""

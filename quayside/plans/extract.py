@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayside.functions.sql import literal
 from quayside.operators.joins import Lookup
 from quayside.schemas import SOURCE
-from quayside.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -23,11 +22,12 @@ class Axis:
     @property
     def window(self) -> list[str]:
         """The run columns that identify a window."""
-        return [*SOURCE, self.low, *filter(None, [self.high])]
+        return [*SOURCE, self.low, self.high] if self.high else [*SOURCE, self.low]
 
-    def within(self, low: str, high: str | None) -> str:
-        """SQL for whether a row lies between two bounds."""
-        return f"{self.column} > {low}" + (f" AND {self.column} <= {high}" if self.high else "")
+    def between(self, low: Column, high: Column) -> Column:
+        """Whether a feed row lies between two bounds. An axis without an upper bound ignores the second."""
+        above = F.col(self.column) > low
+        return above & (F.col(self.column) <= high) if self.high else above
 
 
 BY_TIME = Axis("modified_at", "cdc_min_date", "cdc_max_date")
@@ -35,31 +35,29 @@ BY_LANDING_TIME = Axis("landed_at", "cdc_min_date", "cdc_max_date")
 BY_CHANGE_VERSION = Axis("change_version", "sys_change_version_start")
 
 
-class RunWindows:
-    """The windows of runs that were opened together, prepared for extraction.
+class Windows:
+    """The distinct windows of runs that were opened together.
 
     Such runs share their source's window, so a source with a thousand destinations is extracted
-    once, and copied out to its runs only after any reduction. ``columns`` are the run columns to copy.
+    once. Join the result to the runs on ``axis.window``, after any reduction, to copy it out to them.
     """
 
-    def __init__(self, runs: DataFrame, axis: Axis, *columns: str):
-        self.axis = axis
-        outermost = {"low": f"string(min({axis.low}))", "high": f"string(max({axis.window[-1]}))"}
-        self._windows, self._runs = concurrently(
-            runs.sparkSession,
-            lambda: Lookup(runs.select(*axis.window).distinct(), SOURCE, **outermost),
-            lambda: Lookup(runs.select(*axis.window, "task_key", *columns), axis.window),
+    def __init__(self, runs: DataFrame, axis: Axis):
+        self._axis = axis
+        self._bounds = F.col(axis.low), F.col(axis.high or axis.low)
+        self._windows = Lookup(
+            runs.select(*axis.window).distinct(),
+            SOURCE,
+            lowest=F.min(self._bounds[0]).cast("string"),
+            highest=F.max(self._bounds[1]).cast("string"),
         )
 
     def extract(self, feed: DataFrame) -> DataFrame:
-        """The feed's rows in each distinct window, with that window's bounds.
+        """The feed's rows in each window, with that window's bounds.
 
         The outermost bounds are also applied as constants, which lets the scan skip files and row groups.
         """
-        axis, kind = self.axis, dict(feed.dtypes)[self.axis.column]
-        low, high = (f"try_cast({literal(self._windows.measured[end] or '')} AS {kind})" for end in ("low", "high"))
-        return self._windows.join(feed.where(axis.within(low, high)), "inner").where(axis.within(axis.low, axis.high))
-
-    def hand_out(self, extracted: DataFrame) -> DataFrame:
-        """Give every run a copy of its window's rows, with its ``task_key``."""
-        return self._runs.join(extracted, "inner")
+        kind = feed.schema[self._axis.column].dataType
+        outermost = (F.lit(self._windows.measured[end]).cast(kind) for end in ("lowest", "highest"))
+        candidates = feed.where(self._axis.between(*outermost))
+        return self._windows.join(candidates, "inner", where=self._axis.between(*self._bounds))

@@ -9,29 +9,40 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.audit.requests import first_per_destination
-from quayside.functions.sql import literal, quote
+from quayside.functions.text import quote, text_array
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import Lookup, join_matching_nulls, lookup
 from quayside.operators.materialize import pin
 from quayside.operators.merge import split_by_keys
-from quayside.plans.audited import by_destination
 from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, SOURCE
 from quayside.session import concurrently
-from quayside.sources.tables import Namespace
+from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace, Partitioning
+
+_DESTINATION = dict.fromkeys(DESTINATION, "string")
+_SKIPPED = {**_DESTINATION, "request_id": "bigint", "reason": "string"}
 
 
 class KeyedMerge:
     """A target whose rows say what the latest merge did to them, its stage, and a report of skips."""
 
-    def __init__(self, namespace: Namespace, name: str = "merged_rows", columns: Mapping[str, str] = PERSON):
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str = "merged_rows",
+        *,
+        columns: Mapping[str, str] = PERSON,
+        n_partitions: int = DEFAULT_PARTITIONS,
+    ):
         self._columns = list(columns)
-        self._matched_on = [f"match_{index}" for index in range(len(columns))]
-        destination = dict.fromkeys(DESTINATION, "string")
-        self.target = namespace.table(name).create({**destination, **columns, "action": "string"}, partition_by=by_destination())
-        self.stage = namespace.table(f"{name}_stage").create({**destination, **columns, "key_mask": "bigint"})
-        self.skipped = namespace.table(f"{name}_skipped").create({**destination, "request_id": "bigint", "reason": "string"})
+        self._matched_on = [f"_match_{index}" for index in range(len(columns))]
+        self.target = namespace.table(name).create(
+            {**_DESTINATION, **columns, "action": "string"}, partitioning=Partitioning.hashed(DESTINATION, n_partitions)
+        )
+        self.stage = namespace.table(f"{name}_stage").create({**_DESTINATION, **columns, "key_mask": "bigint"})
+        self.skipped = namespace.table(f"{name}_skipped").create(_SKIPPED)
 
     def merge(self, requests: DataFrame, changes: DataFrame) -> DataFrame:
         """Merge each destination's source into it, and return all rows of the merged destinations.
@@ -50,39 +61,41 @@ class KeyedMerge:
             lambda: self.stage.replace(self._latest_changes(changes, usable)),
         )
         self.target.rewrite(lambda rows: self._merged(masks.join(rows), self.stage.read()), partitions)
-        return masks.join(self.target.read(), "left_semi")
+        return masks.join(self.target.read(partitions), "left_semi")
 
     def _check_keys(self, requests: DataFrame) -> DataFrame:
         """Add ``key_mask``, with a bit for each key column, and the ``reason`` if the keys are unusable."""
-        known = ", ".join(map(literal, self._columns))
-        named = requests.selectExpr("*", "transform(split(lower(primary_join_keys), ','), name -> trim(name)) AS names")
-        bits = [f"IF(array_contains(names, {literal(name)}), {1 << bit}L, 0L)" for bit, name in enumerate(self._columns)]
-        return named.selectExpr(
-            "request_id",
-            *SOURCE,
-            *DESTINATION,
-            f"{' + '.join(bits)} AS key_mask",
-            f"""CASE WHEN names IS NULL THEN 'No key columns are named'
-                WHEN exists(names, name -> name NOT IN ({known}))
-                THEN concat('Unknown key column in: ', primary_join_keys) END AS reason""",
+        names = F.transform(F.split(F.lower("primary_join_keys"), ","), lambda name: F.trim(name))
+        bits = [F.when(F.array_contains(names, name), 1 << bit).otherwise(0) for bit, name in enumerate(self._columns)]
+        unknown = F.array_except(names, text_array(self._columns))
+        reason = F.when(names.isNull(), "No key columns are named").when(
+            F.size(unknown) > 0, F.concat(F.lit("Unknown key columns: "), F.to_json(unknown))
         )
+        key_mask = sum(bits).cast("bigint")
+        return requests.select("request_id", *SOURCE, *DESTINATION, key_mask.alias("key_mask"), reason.alias("reason"))
 
     def _with_match_columns(self, rows: DataFrame) -> DataFrame:
-        pairs = enumerate(zip(self._columns, self._matched_on))
-        return rows.selectExpr("*", *(f"IF(getbit(key_mask, {bit}) = 1, {quote(name)}, NULL) AS {match}" for bit, (name, match) in pairs))
+        return rows.withColumns(
+            {
+                self._matched_on[bit]: F.when(F.getbit("key_mask", F.lit(bit)) == 1, F.col(quote(name)))
+                for bit, name in enumerate(self._columns)
+            }
+        )
 
     def _latest_changes(self, changes: DataFrame, usable: DataFrame) -> DataFrame:
         """Reduce each source once per choice of key, and only then copy it to its destinations."""
         choice = [*SOURCE, "key_mask"]
-        upserts = changes.where("operation <> 'D'").select(*SOURCE, *self._columns, *CHANGE_ORDER)
+        upserts = changes.where("operation <> 'D'").select(*SOURCE, *map(quote, self._columns), *CHANGE_ORDER)
         keyed = self._with_match_columns(lookup(upserts, usable.select(*choice).distinct(), SOURCE, "inner"))
         return lookup(latest_per_key(keyed, [*self._matched_on, *choice], CHANGE_ORDER), usable, choice, "inner")
 
     def _merged(self, stored: DataFrame, staged: DataFrame) -> DataFrame:
         keys, shown = [*self._matched_on, *DESTINATION], [*DESTINATION, *map(quote, self._columns)]
         staged = self._with_match_columns(staged)
-        kept, replaced = split_by_keys(self._with_match_columns(stored), staged, keys)
-        written = join_matching_nulls(staged, replaced.selectExpr(*keys, "true AS existed").distinct(), keys)
-        return kept.selectExpr(*shown, "IF(key_mask IS NULL, action, 'kept') AS action").union(
-            written.selectExpr(*shown, "IF(existed, 'updated', 'inserted')")
+        unmatched, replaced = split_by_keys(self._with_match_columns(stored), staged, keys)
+        written = join_matching_nulls(staged, replaced.select(*keys, F.lit(True).alias("existed")).distinct(), keys)
+        # Rows without a mask belong to destinations that merely share a partition with a merged one.
+        kept = F.when(F.isnull("key_mask"), F.col("action")).otherwise("kept")
+        return unmatched.select(*shown, kept.alias("action")).union(
+            written.select(*shown, F.when(F.col("existed"), "updated").otherwise("inserted"))
         )

@@ -6,199 +6,124 @@ parsed and records that do not fit the columns go to a quarantine instead of fai
 
 from __future__ import annotations
 
-import hashlib
-import json
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.audit.closing import stamp_counts
-from quayside.audit.ledger import Ledger
-from quayside.audit.requests import BY_DATE, make_requests
-from quayside.functions.sql import literal
-from quayside.functions.times import time_or_now
 from quayside.landing.ddl import DEFAULT_LAYERS, Layers
-from quayside.landing.records import FILE, parse_documents, require_good, unwrap_records, with_entity
-from quayside.landing.schema import MAX_CELL_LENGTH
-from quayside.landing.tables import EntityTables
-from quayside.operators.aggregates import latest_per_key, summarize
+from quayside.landing.delivery import Delivery
+from quayside.landing.quarantine import Quarantine
+from quayside.landing.records import require_good
+from quayside.landing.schema import KEY_COLUMN
+from quayside.landing.tables import STAGE, TARGET, EntityTables
+from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import Lookup
-from quayside.plans.extract import BY_LANDING_TIME, RunWindows
-from quayside.plans.landing_setup import Quarantine
-from quayside.session import concurrently, work_folder
+from quayside.session import concurrently
 from quayside.sources.files import scan_landing
 from quayside.sources.tables import Warehouse
 
 # A target also keeps, per row, when its file landed and which run wrote it.
-LANDED_AT, TASK_KEY = "__landed_at", "__etl_task_key"
+LANDED_AT, TASK_KEY = "_etl_landed_at", "_etl_task_key"
 _STAMPS = {LANDED_AT: "timestamp_ntz", TASK_KEY: "bigint"}
 
-_IS_LOADABLE = "reason IS NULL AND record_key IS NOT NULL"
-_IS_BAD_FILE = "reason IS NOT NULL AND record_key IS NULL"
-_SOURCE_OF_ENTITY = ("'landing' AS source_db", "'files' AS source_schema", "entity AS source_tbl")
-
-
-class Delivery:
-    """A set of files, parsed once and set down by entity so that each table's load reads only its part.
-
-    ``rows`` has a row per record and per file without records; a ``reason`` marks what cannot be loaded.
-    """
-
-    def __init__(self, files: DataFrame):
-        cells = "concat(array(record_key, source_file), map_values(fields))"
-        judged = unwrap_records(parse_documents(files), keep_files=True).selectExpr(
-            "*", f"exists({cells}, cell -> length(cell) > {MAX_CELL_LENGTH}) AS is_too_long"
-        )
-        rows = judged.selectExpr(
-            *FILE,
-            "record_key",
-            "fields",
-            "IF(is_too_long, 'cell_too_long', reason) AS reason",
-            "IF(is_too_long, to_json(fields), payload) AS payload",
-            "md5(entity) AS part",
-        )
-        folder = work_folder(files.sparkSession, "delivery")
-        written = Observation()
-        filled = F.expr(f"to_json(collect_set(IF({_IS_LOADABLE}, entity, NULL))) AS entities")
-        rows.hint("rebalance", "part").observe(written, filled).write.partitionBy("part").parquet(folder)
-        self.filled_entities = set(json.loads(written.get["entities"]))
-        self.rows = files.sparkSession.read.schema(rows.schema).parquet(folder)
-
-    def bad_files(self) -> DataFrame:
-        """A row per file that has no usable document."""
-        return self.rows.where(_IS_BAD_FILE)
-
-    def records(self, entity: str | None = None) -> DataFrame:
-        """The records that can be loaded, of all entities or of one."""
-        loadable = self.rows.where(_IS_LOADABLE)
-        if entity is None:
-            return loadable
-        return loadable.where(f"part = '{hashlib.md5(entity.encode(), usedforsecurity=False).hexdigest()}'")
-
 
 class LandingLoader:
-    """Loads deliveries of ``(source_file, landed_at, payload)``. With ``strict``, a bad file fails the load."""
+    """Loads deliveries of ``(source_file, landed_at, payload)``. Without ``skip_bad_files``, one fails the load."""
 
-    def __init__(self, warehouse: Warehouse, layers: Layers = DEFAULT_LAYERS, *, strict: bool = False):
-        self.spark = warehouse.spark
+    def __init__(self, warehouse: Warehouse, layers: Layers = DEFAULT_LAYERS, *, skip_bad_files: bool = True):
+        self.spark, self.layers = warehouse.spark, layers
         self.tables = EntityTables(warehouse, layers)
-        self.quarantine = Quarantine(self.tables.control)
-        self._strict = strict
-        database, _, schema = layers.target_namespace.partition("__")
-        self._destination = (f"{literal(database)} AS dest_db", f"{literal(schema)} AS dest_schema", "entity AS dest_tbl")
+        self.quarantine = Quarantine(warehouse, layers)
+        self._skip_bad_files = skip_bad_files
 
     def stage(self, files: DataFrame) -> None:
         """Refill every stage table with one row per record of the files."""
-        (delivery,) = self._receive(files)
-        self.tables.for_each(lambda entity: self.tables.ensure("stage", entity).replace(self._rows(delivery, entity)))
+        self._stage(*self.receive(files))
 
     def append(self, files: DataFrame) -> None:
         """Add one row per record to the targets. Earlier rows read null in columns that are new."""
-        (delivery,) = self._receive(files)
+        (delivery,) = self.receive(files)
 
         def load(entity: str) -> None:
-            target = self.tables.ensure("target", entity, **_STAMPS)
+            target = self.tables.ensure(TARGET, entity, _STAMPS)
             if entity in delivery.filled_entities:
-                target.append(self._rows(delivery, entity))
+                stamped = delivery.records(entity).withColumns({LANDED_AT: F.col("landed_at"), TASK_KEY: F.lit(None)})
+                target.append(self.tables.flatten(entity, stamped, _STAMPS))
 
         self.tables.for_each(load)
 
-    def merge(self, *deliveries: DataFrame) -> None:
+    def merge(self, *sets_of_files: DataFrame) -> None:
         """Stage and merge sets of files in turn, so that the targets hold each record's latest version.
 
         Columns are settled over all the sets first. Latest goes by landing time and then by file
         name, so deliveries may be split, repeated or loaded out of order.
         """
-        for delivery in self._receive(*deliveries):
-            self._merge(delivery, {})
+        for delivery in self.receive(*sets_of_files):
+            winners, _ = concurrently(self.spark, partial(self._winners, delivery), partial(self._stage, delivery))
+            self._merge(delivery, winners, lambda entity: self.tables.table(STAGE, entity).read(), {})
 
     def merge_folders(self, *roots: str) -> None:
         """Merge the files under each landing folder as one delivery."""
         self.merge(*concurrently(self.spark, *(partial(scan_landing, self.spark, root) for root in roots)))
 
-    def merge_new(self, files: DataFrame, ledger: Ledger, at: datetime | None = None) -> DataFrame:
-        """Merge the files landed since each entity's checkpoint, under one audited run per entity.
+    def merge_stamped(self, delivery: Delivery, task_keys: Mapping[str, int]) -> None:
+        """Merge a received delivery straight into the targets, stamping each entity's rows with its run's key."""
+        self._merge(delivery, self._winners(delivery), partial(self._flattened, delivery), task_keys)
 
-        Every bad file is logged. Returns ``(task_key, n_files, n_bad_files)`` for each run.
-        """
-        until = time_or_now(at)
-        landed = with_entity(files.where(f"landed_at <= {literal(until)}")).selectExpr("*", *_SOURCE_OF_ENTITY)
-        entities = landed.select("entity").distinct().selectExpr("entity", *_SOURCE_OF_ENTITY, *self._destination)
-        requests = make_requests(
-            entities, "entity", task_name="concat('load ', entity)", cdc_type=str(BY_DATE), source_type="'File'"
-        )
-        runs = ledger.open_runs(requests, self._stamp_counts(), until)
-        keys = runs.selectExpr("source_tbl AS entity", "task_key", "task_name")
-        with ledger.logging_failures(runs, at):
-            fresh = RunWindows(runs, BY_LANDING_TIME).extract(landed).select(*files.columns)
-            (delivery,) = self._receive(fresh)
-            self._merge(delivery, dict(keys.drop("task_name").collect()))
-            ledger.log_failures(
-                delivery.bad_files()
-                .join(F.broadcast(keys), "entity")
-                .selectExpr(
-                    "source_file AS call_id",
-                    "string(NULL) AS pipeline_id",
-                    "string(task_key) AS task_key",
-                    "task_name",
-                    "concat('File set aside as ', reason, ': ', source_file) AS message",
-                    f"{literal(time_or_now(at))} AS called_at",
-                )
-            )
-            ledger.close_runs(runs, self._stamp_counts(), at)
-        taken = delivery.rows.selectExpr("entity", "source_file", f"{_IS_BAD_FILE} AS is_bad")
-        counts = summarize(taken.distinct(), ["entity"], n_files="count(*)", n_bad_files="count_if(is_bad)")
-        return keys.join(counts, "entity", "left").select("task_key", "n_files", "n_bad_files").fillna(0)
-
-    def _receive(self, *sets_of_files: DataFrame) -> list[Delivery]:
-        """Parse the files, register their fields and set their rejects aside."""
+    def receive(self, *sets_of_files: DataFrame) -> list[Delivery]:
+        """Parse sets of files, give their new fields columns, and set their rejects aside."""
         deliveries = concurrently(self.spark, *(partial(Delivery, files) for files in sets_of_files))
-        rows = reduce(DataFrame.union, (delivery.rows for delivery in deliveries))
-        if self._strict:
-            require_good(rows.where(_IS_BAD_FILE))
+
+        def of_all(part: Callable[[Delivery], DataFrame]) -> DataFrame:
+            return reduce(DataFrame.union, map(part, deliveries))
+
+        if not self._skip_bad_files:
+            require_good(of_all(Delivery.bad_files))
         concurrently(
             self.spark,
-            lambda: self.tables.register(rows.selectExpr("entity", "explode_outer(map_keys(fields)) AS field").distinct()),
-            lambda: self.quarantine.add(rows.where("reason IS NOT NULL")),
+            lambda: self.tables.register(of_all(Delivery.fields)),
+            lambda: self.quarantine.add(of_all(Delivery.rejects)),
         )
         return deliveries
 
-    def _merge(self, delivery: Delivery, task_keys: Mapping[str, int]) -> None:
-        def refill_stage(entity: str) -> None:
-            self.tables.ensure("stage", entity, **_STAMPS).replace(self._rows(delivery, entity, task_keys.get(entity)))
+    def stored_versions(self) -> DataFrame:
+        """``(entity, record_key, source_file, landed_at, etl_task_key)`` for every target row."""
+        self.tables.for_each(lambda entity: self.tables.ensure(TARGET, entity, _STAMPS))
+        stored = self.tables.shared_columns(TARGET, {KEY_COLUMN: "string", "source_file": "string", **_STAMPS})
+        return stored.toDF("entity", "record_key", "source_file", "landed_at", "etl_task_key")
 
-        winners, _ = concurrently(self.spark, lambda: self._winners(delivery), lambda: self.tables.for_each(refill_stage))
+    def _flattened(self, delivery: Delivery, entity: str) -> DataFrame:
+        return self.tables.flatten(entity, delivery.records(entity))
 
-        def merge(entity: str) -> None:
-            target, stage = (self.tables.ensure(layer, entity, **_STAMPS) for layer in ("target", "stage"))
-            rows = target.read().selectExpr("*", "string(NULL) AS __staged_file")
-            rows = rows.unionByName(stage.read().selectExpr("*", "source_file AS __staged_file"))
-            judged = winners.join(rows.withColumn("__entity", F.lit(entity)), on=["__entity", "ID"])
-            target.replace(judged.where("__staged_file <=> __winning_file"))
+    def _stage(self, delivery: Delivery) -> None:
+        def refill(entity: str) -> None:
+            self.tables.ensure(STAGE, entity).replace(self._flattened(delivery, entity))
 
-        self.tables.for_each(merge, delivery.filled_entities)
+        self.tables.for_each(refill)
 
     def _winners(self, delivery: Delivery) -> Lookup:
-        """The file to take each record from, unless its stored version is newer than any delivered.
+        """The file to take each record from and when it landed, unless the stored version is newer.
 
         This is settled for all entities at once and on keys alone, so no wide row is aggregated.
         """
-        key = ["entity", "record_key"]
-        delivered = delivery.records().selectExpr(*key, "landed_at", "source_file", "true AS is_delivered")
-        stored = self._stored("ID", LANDED_AT, "source_file").selectExpr("*", "false")
-        latest = latest_per_key(delivered.union(stored), key[::-1], ["landed_at", "source_file", "is_delivered"])
-        return Lookup(latest.where("is_delivered").selectExpr(*key, "source_file AS __winning_file"), key)
-
-    def _stored(self, *columns: str) -> DataFrame:
-        self.tables.for_each(lambda entity: self.tables.ensure("target", entity, **_STAMPS))
-        return self.tables.shared_columns("target", {name: _STAMPS.get(name, "string") for name in columns})
-
-    def _rows(self, delivery: Delivery, entity: str, task_key: int | None = None) -> DataFrame:
-        stamps = {LANDED_AT: "landed_at", TASK_KEY: f"bigint({'NULL' if task_key is None else task_key})"}
-        return self.tables.flatten(entity, delivery.records(entity), **stamps)
-
-    def _stamp_counts(self) -> DataFrame:
-        return stamp_counts(self._stored(TASK_KEY).selectExpr(*self._destination, f"{TASK_KEY} AS etl_task_key"))
+        key, version = ["record_key", "entity"], ["landed_at", "source_file"]
+        delivered = delivery.records().select(*key, *version, F.lit(True).alias("is_delivered"))
+        stored = self.stored_versions().select(*key, *version, F.lit(False))
+        latest = latest_per_key(delivered.union(stored), key, [*version, "is_delivered"])
+        return Lookup(latest.where("is_delivered").select(*key, *version).toDF(*key, LANDED_AT, "_etl_winner"), key)
+
+    def _merge(
+        self, delivery: Delivery, winners: Lookup, new_rows: Callable[[str], DataFrame], task_keys: Mapping[str, int]
+    ) -> None:
+        key, has_won = [KEY_COLUMN, "_etl_entity"], F.col("source_file") == F.col("_etl_winner")
+
+        def merge(entity: str) -> None:
+            target = self.tables.table(TARGET, entity)
+            stored, new = (rows.withColumn("_etl_entity", F.lit(entity)) for rows in (target.read(), new_rows(entity)))
+            written = winners.join(new, "inner", on=key, where=has_won).drop("_etl_winner")
+            stamped = written.withColumn(TASK_KEY, F.lit(task_keys.get(entity)))
+            target.replace(winners.join(stored, "left_anti", on=key).unionByName(stamped))
+
+        self.tables.for_each(merge, delivery.filled_entities)

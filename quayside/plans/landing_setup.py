@@ -6,53 +6,35 @@ A bad file fails these jobs with its name and reason, unless ``skip_bad_files``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.landing.ddl import DEFAULT_LAYERS, Layers, create_statements
+from quayside.landing.quarantine import Quarantine
 from quayside.landing.records import parse_documents, reject_documents, require_good, unwrap_records
 from quayside.landing.schema import order_columns
 from quayside.landing.tables import EntityTables
-from quayside.operators.joins import join_matching_nulls
 from quayside.operators.materialize import pin
-from quayside.sources.files import scan_landing, write_text
-from quayside.sources.tables import Namespace, Warehouse
+from quayside.sources.files import scan_landing
+from quayside.sources.locations import Location
+from quayside.sources.tables import Warehouse
 
-_QUARANTINE = {
-    "entity": "string",
-    "source_file": "string",
-    "landed_at": "timestamp_ntz",
-    "record_key": "string",
-    "reason": "string",
-    "payload": "string",
-}
 
-
-class Quarantine:
-    """What could not be loaded, with its content and the reason; ``record_key`` is null for a whole file."""
-
-    def __init__(self, namespace: Namespace):
-        self.table = namespace.table("quarantine").create(_QUARANTINE)
-
-    def add(self, rejects: DataFrame) -> None:
-        """Store the rejects that are not there yet."""
-        key = ["source_file", "landed_at", "record_key"]
-        self.table.append(join_matching_nulls(rejects.select(*_QUARANTINE).distinct(), self.table.read(), key, "left_anti"))
-
-
-def validate_folder(spark: SparkSession, root: str, quarantine: Quarantine, *, skip_bad_files: bool = False) -> DataFrame:
-    """Check every file, quarantine the bad ones, and return them."""
-    rejects = pin(reject_documents(parse_documents(scan_landing(spark, root), names_only=True)))
-    quarantine.add(rejects.selectExpr("*", "string(NULL) AS record_key"))
+def validate_folder(
+    warehouse: Warehouse, root: str, layers: Layers = DEFAULT_LAYERS, *, skip_bad_files: bool = False
+) -> DataFrame:
+    """Check every file, quarantine the bad ones, and list them as ``(source_file, entity, reason)``."""
+    rejects = pin(reject_documents(parse_documents(scan_landing(warehouse.spark, root), names_only=True)))
+    Quarantine(warehouse, layers).add(rejects.withColumn("record_key", F.lit(None).cast("string")))
     if not skip_bad_files:
         require_good(rejects)
-    return rejects
+    return rejects.select("source_file", "entity", "reason")
 
 
 def discover_folder(spark: SparkSession, root: str, *, skip_bad_files: bool = False) -> DataFrame:
     """The ordered columns of every entity, from one reading of all its files."""
     records = unwrap_records(parse_documents(scan_landing(spark, root), names_only=True), keep_files=True)
-    findings = records.selectExpr(
-        "entity", "reason", "IF(reason IS NULL, NULL, source_file) AS source_file", "explode_outer(field_names) AS field"
-    ).distinct()
+    bad_file = F.when(F.isnotnull("reason"), F.col("source_file")).alias("source_file")
+    findings = records.select("entity", "reason", bad_file, F.explode_outer("field_names").alias("field")).distinct()
     if not skip_bad_files:
         findings = pin(findings)
         require_good(findings)
@@ -64,7 +46,7 @@ def export_ddl(
 ) -> DataFrame:
     """Write the script that creates all entities' tables, in place of any earlier one, and return its statements."""
     statements = create_statements(discover_folder(spark, root, skip_bad_files=skip_bad_files), layers)
-    write_text(script, (row.ddl for row in statements.orderBy("position").toLocalIterator()))
+    Location(spark, script).write_lines(row.ddl for row in statements.orderBy("position").toLocalIterator())
     return statements
 
 

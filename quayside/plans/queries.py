@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from functools import reduce
 from pathlib import Path
@@ -12,30 +14,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.audit.ledger import Ledger
+from quayside.audit.requests import BY_DATE
 from quayside.audit.runs import read_runs, with_state
-from quayside.functions.sql import literal
+from quayside.audit.stamps import DEFAULT_USER
+from quayside.functions.times import wall_clock
 from quayside.landing.records import parse_documents
 from quayside.landing.schema import discover_schema
-from quayside.landing.tables import EntityTables
-from quayside.operators.aggregates import summarize
+from quayside.landing.tables import TARGET, EntityTables
+from quayside.operators.aggregates import or_zero
 from quayside.operators.joins import lookup
 from quayside.operators.materialize import pin
 from quayside.operators.merge import update_where
 from quayside.plans.audited import ChangeLoader
 from quayside.plans.batches import run_batches
-from quayside.plans.extract import BY_CHANGE_VERSION, RunWindows
+from quayside.plans.export import export_sorted, read_sorted
+from quayside.plans.extract import BY_CHANGE_VERSION, Windows
 from quayside.plans.keyed_merge import KeyedMerge
+from quayside.plans.landing_audited import load_new_files
 from quayside.plans.landing_loads import LandingLoader
-from quayside.plans.maintenance import export_sorted, read_sorted, roll_back
-from quayside.plans.sql_step import run_sql_step
+from quayside.plans.rollback import Rollback
+from quayside.plans.steps import LoadSteps, run_sql_step
 from quayside.plans.surrogate_keys import SurrogateKeys, source_rows
-from quayside.schemas import DESTINATION, PERSON, SOURCE, STAMPS, TARGET_ROWS
+from quayside.schemas import DESTINATION, PERSON, ROUTE, SOURCE, SOURCE_CHANGES, STAMPS, TARGET_ROWS
 from quayside.session import concurrently, work_folder
-from quayside.sources.datasets import AS_OF, LATEST_PERIOD, read_dataset
+from quayside.sources.datasets import AS_OF, LATEST_PERIOD, read_dataset, read_landed_files
 from quayside.sources.tables import Namespace, Table, Warehouse
 
 MONTHLY_LOADS = (datetime(2019, 11, 1), LATEST_PERIOD, AS_OF)
 
+# The statements that come with the package lie on this machine, whatever the default file system is.
+STATEMENTS = f"file:{Path(__file__).parent / 'statements'}"
+
 _TARGET_NAMESPACE = "dw__core"
 _KEY_STAMPED = (*DESTINATION, *PERSON, "insert_task_key", "etl_task_key", "is_deleted")
 _ROW_COUNTS = ("target_initial_row_count", "extract_row_count", "target_final_row_count")
@@ -47,90 +56,105 @@ _CHANGE_SUMMARY = {
 }
 
 
-def audited_append_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def audited_append_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Run the next incremental load of every destination, and return the rows it appended."""
     loader, requests, changes = _loading_state(spark, sf_dir)
     before = read_dataset(spark, sf_dir, "target_rows").select(*loader.target.columns())
-    first_key = loader.append(requests, changes, AS_OF).agg(F.min("task_key")).first()[0]
+    first_key = loader.append(requests, changes, at).agg(F.min("task_key")).first()[0]
     # Rows stamped by hand may already bear one of the new keys; they are not this load's.
     is_recent = F.col("etl_task_key") >= F.lit(first_key)
-    return loader.target.read().where(is_recent).exceptAll(before.where(is_recent))
+    recent, strays = loader.target.read().where(is_recent), before.where(is_recent)
+    return recent if strays.isEmpty() else recent.exceptAll(strays)
 
 
-def audited_upsert_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def audited_upsert_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Run the next incremental load of every destination as a merge, and return all target rows."""
     loader, requests, changes = _loading_state(spark, sf_dir)
-    loader.upsert(requests, changes, AS_OF)
+    loader.upsert(requests, changes, at)
     return loader.target.read().select(*_KEY_STAMPED)
 
 
-def audited_version_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def audited_version_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Run the loads that go by change version, and return each run's versions and counts."""
     loader, requests, changes = _loading_state(spark, sf_dir)
-    runs = loader.upsert_by_version(requests, changes, AS_OF)
-    windows = RunWindows(runs, BY_CHANGE_VERSION)
-    sizes = summarize(windows.extract(changes), BY_CHANGE_VERSION.window, n_changes="count(DISTINCT change_id)")
+    runs, window = loader.upsert_by_version(requests, changes, at), BY_CHANGE_VERSION.window
+    taken = Windows(runs, BY_CHANGE_VERSION).extract(changes)
+    sizes = taken.groupBy(*window).agg(F.count_distinct("change_id").alias("n_changes"))
     stored = loader.ledger.runs().join(runs.select("task_key", "request_id"), "task_key")
-    return stored.join(windows.hand_out(sizes).select("task_key", "n_changes"), "task_key", "left").selectExpr(
+    return lookup(stored, sizes, window).select(
         "request_id",
         *DESTINATION,
         "sys_change_version_start",
         "sys_change_version_end",
-        "coalesce(n_changes, 0) AS n_changes",
+        or_zero("n_changes").alias("n_changes"),
         *_ROW_COUNTS,
     )
 
 
-def audited_full_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+def audited_full_reload(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Empty and refill the destinations that ask for a full load, and return their rows."""
     loader, requests, changes = _loading_state(spark, sf_dir)
-    reloaded = loader.reload(requests, changes, AS_OF).select(*DESTINATION)
+    reloaded = loader.reload(requests, changes, at).select(*DESTINATION)
     return lookup(loader.target.read(), reloaded, DESTINATION, "left_semi").select(*_KEY_STAMPED)
 
 
-def audited_master_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+def audited_master_batch(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Run each scheduler batch under a Master run, and return what became of its loads."""
-    return run_batches(*_loading_state(spark, sf_dir), AS_OF)
+    return run_batches(*_loading_state(spark, sf_dir), at)
+
+
+def audited_sql_load(spark: SparkSession, sf_dir: str, times: Sequence[datetime] = (LATEST_PERIOD, AS_OF)) -> DataFrame:
+    """Archive the change feed by a stored statement, one audited run at each time, and return the runs."""
+    warehouse = Warehouse.scratch(spark)
+    ledger, destination = Ledger(warehouse).create(), ("dw", "raw", "change_archive")
+    warehouse.table(*destination).create({**SOURCE_CHANGES, "etl_task_key": "bigint"})
+    request = {
+        **dict(zip(ROUTE, ("feed", "cdc", "source_changes", *destination), strict=True)),
+        "task_name": "archive changes",
+        "cdc_type": str(BY_DATE),
+        "sql_insert_file_name": "append_arrived_changes.sql",
+    }
+    with _as_view(read_dataset(spark, sf_dir, "source_changes")) as changes:
+        for at in times:
+            LoadSteps(warehouse, ledger).run_load(request, STATEMENTS, {"changes": changes}, at)
+    return ledger.runs().select("task_key", "cdc_min_date", "cdc_max_date", *_ROW_COUNTS, "successful_processing_ind")
+
+
+def sql_load_step(spark: SparkSession, sf_dir: str, task_key: int = 7, loaded_by: str = "night's load") -> DataFrame:
+    """Fill a table by a stored statement, and return its rows after a later step has failed."""
+    summary = _scratch_namespace(spark).table("daily_change_summary").create(_CHANGE_SUMMARY)
+    statement = f"{STATEMENTS}/daily_change_summary.sql"
+    with _as_view(read_dataset(spark, sf_dir, "source_changes")) as changes:
+        parameters = {"target": summary.name, "changes": changes, "task_key": task_key, "loaded_by": loaded_by}
+        run_sql_step(spark, statement, parameters)
+    # With its input gone the statement now raises, which must leave the loaded rows as they are.
+    with suppress(AnalysisException):
+        run_sql_step(spark, statement, parameters)
+    return summary.read()
 
 
 def upsert_from_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge each destination on the key columns that its request names, and return the merged rows."""
     merge = KeyedMerge(_scratch_namespace(spark))
-    merge.target.append(read_dataset(spark, sf_dir, "target_rows").selectExpr("*", "string(NULL) AS action"))
+    merge.target.append(read_dataset(spark, sf_dir, "target_rows").withColumn("action", F.lit(None)))
     return merge.merge(read_dataset(spark, sf_dir, "run_requests"), read_dataset(spark, sf_dir, "source_changes"))
 
 
-def assign_surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+def assign_surrogate_keys(spark: SparkSession, sf_dir: str, split_at: datetime = LATEST_PERIOD) -> DataFrame:
     """Key the source rows in two loads, the second continuing from the first, and return the key table."""
     keys = SurrogateKeys(_scratch_namespace(spark))
     rows = pin(source_rows(read_dataset(spark, sf_dir, "source_changes")))
-    keys.assign(rows.where(f"first_arrived_at < {literal(LATEST_PERIOD)}"), 1)
+    keys.assign(rows.where(F.col("first_arrived_at") < wall_clock(split_at)), 1)
     keys.assign(rows, 2)
     return keys.table.read()
 
 
-def sql_load_step(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fill a table by a stored statement, and return its rows after a later step has failed."""
-    namespace = _scratch_namespace(spark)
-    summary = namespace.table("daily_change_summary").create(_CHANGE_SUMMARY)
-    feed = f"{namespace.name}_changes"
-    read_dataset(spark, sf_dir, "source_changes").createTempView(feed)
-    statement = str(Path(__file__).parent / "statements" / "daily_change_summary.sql")
-    parameters = {"target": summary.name, "changes": feed, "task_key": 7, "loaded_by": "night's load"}
-    try:
-        run_sql_step(spark, statement, parameters)
-    finally:
-        spark.catalog.dropTempView(feed)
-    # With its input gone the statement now raises, which must leave the loaded rows as they are.
-    with suppress(AnalysisException):
-        run_sql_step(spark, statement, parameters)
-    return summary.read()
-
-
-def restamp_rows(spark: SparkSession, sf_dir: str, first_user_id: int = 792733, task_key: int = 7) -> DataFrame:
+def restamp_rows(
+    spark: SparkSession, sf_dir: str, first_user_id: int = 792733, task_key: int = 7, at: datetime = AS_OF
+) -> DataFrame:
     """Give the stored rows from one user id upward to another run, and return all rows."""
     target = _stored_target(_scratch_namespace(spark), sf_dir)
-    stamp = {"etl_task_key": F.lit(task_key), "updated_at": F.expr(literal(AS_OF)), "updated_by": F.lit("loader")}
+    stamp = {"etl_task_key": F.lit(task_key), "updated_at": wall_clock(at), "updated_by": F.lit(DEFAULT_USER)}
     target.rewrite(lambda rows: update_where(rows, F.col("user_id") >= first_user_id, stamp))
     return target.read().select(*DESTINATION, *PERSON, *STAMPS, "is_deleted")
 
@@ -139,8 +163,11 @@ def rollback_failed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove the rows that logged failures added, and return each destination's counts."""
     namespace = _scratch_namespace(spark)
     runs = with_state(read_runs(spark, sf_dir), read_dataset(spark, sf_dir, "etl_message_log"))
-    quarantine = namespace.table("target_rows_rolled_back").create(TARGET_ROWS)
-    return roll_back(_stored_target(namespace, sf_dir), quarantine, runs.where("state = 'failed'"))
+    target, rollback = concurrently(
+        spark, lambda: _stored_target(namespace, sf_dir), lambda: Rollback(runs.where("state = 'failed'"))
+    )
+    removed = rollback.apply(target, namespace.table("target_rows_rolled_back").create(TARGET_ROWS))
+    return rollback.report(target.read(), removed)
 
 
 def sorted_target_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -153,33 +180,31 @@ def sorted_target_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def provision_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create every landed entity's empty target and stage table, and describe them from the catalog."""
     tables = EntityTables(Warehouse.scratch(spark))
-    tables.provision(discover_schema(parse_documents(read_dataset(spark, sf_dir, "landed_files"), names_only=True)))
+    tables.provision(discover_schema(parse_documents(read_landed_files(spark, sf_dir), names_only=True)))
     return tables.describe()
 
 
-def landing_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
+def landing_schema_evolution(spark: SparkSession, sf_dir: str, split_at: datetime = LATEST_PERIOD) -> DataFrame:
     """Append two deliveries, and return every column, whether the second added it, and its filled cells."""
-    files = read_dataset(spark, sf_dir, "landed_files")
+    files, is_early = read_landed_files(spark, sf_dir), F.col("landed_at") < wall_clock(split_at)
     loader = LandingLoader(Warehouse.scratch(spark))
-    loader.append(files.where(f"landed_at < {literal(LATEST_PERIOD)}"))
-    widths = pin(summarize(loader.tables.column_list.read(), ["entity"], first_width="count(*)"))
-    loader.append(files.where(f"landed_at >= {literal(LATEST_PERIOD)}"))
+    loader.append(files.where(is_early))
+    first_widths = pin(loader.tables.column_list.read().groupBy("entity").agg(F.count("*").alias("first_width")))
+    loader.append(files.where(~is_early))
+    filled = loader.tables.cells(TARGET).groupBy("entity", "column_name").agg(F.count("*").alias("n_filled"))
     columns = loader.tables.column_list.read()
-    filled = summarize(loader.tables.cells("target"), ["entity", "column_name"], n_filled="count(*)")
-    described = columns.join(widths, "entity", "left").join(filled, ["entity", "column_name"], "left")
-    return described.selectExpr(
-        *columns.columns, "ordinal > coalesce(first_width, 0) AS is_added", "coalesce(n_filled, 0) AS n_filled"
-    )
+    described = columns.join(first_widths, "entity", "left").join(filled, ["entity", "column_name"], "left")
+    is_added = F.col("ordinal") > or_zero("first_width")
+    return described.select(*columns.columns, is_added.alias("is_added"), or_zero("n_filled").alias("n_filled"))
 
 
-def landing_audited_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the newly landed files month after month, and return the ledger's account of each run."""
-    files = read_dataset(spark, sf_dir, "landed_files")
-    warehouse = Warehouse.scratch(spark)
+def landing_audited_load(spark: SparkSession, sf_dir: str, times: Sequence[datetime] = MONTHLY_LOADS) -> DataFrame:
+    """Load the newly landed files at each time, and return the ledger's account of each run."""
+    files, warehouse = read_dataset(spark, sf_dir, "landed_files"), Warehouse.scratch(spark)
     loader, ledger = LandingLoader(warehouse), Ledger(warehouse).create()
-    taken = reduce(DataFrame.union, [loader.merge_new(files, ledger, at) for at in MONTHLY_LOADS])
+    taken = reduce(DataFrame.union, [load_new_files(loader, ledger, files, at) for at in times])
     runs = ledger.runs().join(taken, "task_key")
-    return runs.selectExpr("source_tbl AS entity", "cdc_max_date", "cdc_min_date", "n_files", "n_bad_files", *_ROW_COUNTS)
+    return runs.select("entity", "cdc_max_date", "cdc_min_date", "n_files", "n_bad_files", *_ROW_COUNTS)
 
 
 def _scratch_namespace(spark: SparkSession) -> Namespace:
@@ -198,7 +223,18 @@ def _loading_state(spark: SparkSession, folder: str) -> tuple[ChangeLoader, Data
     loader = ChangeLoader(Ledger(warehouse).create(), warehouse.namespace(_TARGET_NAMESPACE))
     concurrently(
         spark,
-        lambda: loader.ledger.import_runs(read_dataset(spark, folder, "etl_task")),
+        lambda: loader.ledger.import_history(read_dataset(spark, folder, "etl_task")),
         lambda: loader.target.append(read_dataset(spark, folder, "target_rows")),
     )
     return loader, read_dataset(spark, folder, "run_requests"), read_dataset(spark, folder, "source_changes")
+
+
+@contextmanager
+def _as_view(rows: DataFrame) -> Iterator[str]:
+    """Give the rows a name that SQL can read them by, for the length of a block."""
+    name = f"input_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)

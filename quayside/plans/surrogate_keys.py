@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.operators.aggregates import summarize
-from quayside.operators.ordered import assign_keys
+from quayside.operators.ordered import assign_keys, highest_key
 from quayside.schemas import SOURCE
 from quayside.sources.tables import Namespace
 
@@ -21,8 +21,11 @@ _KEY_TABLE = {
 
 def source_rows(changes: DataFrame) -> DataFrame:
     """Every keyed row that the feed mentions, with its first arrival and its lowest change."""
-    keyed = changes.where("user_id IS NOT NULL")
-    return summarize(keyed, _NATURAL_KEY, first_arrived_at="min(arrived_at)", first_change_id="min(change_id)")
+    return (
+        changes.where("user_id IS NOT NULL")
+        .groupBy(*_NATURAL_KEY)
+        .agg(F.min("arrived_at").alias("first_arrived_at"), F.min("change_id").alias("first_change_id"))
+    )
 
 
 class SurrogateKeys:
@@ -31,10 +34,9 @@ class SurrogateKeys:
     def __init__(self, namespace: Namespace, name: str = "surrogate_keys"):
         self.table = namespace.table(name).create(_KEY_TABLE)
 
-    def assign(self, rows: DataFrame, load_round: int) -> None:
+    def assign(self, rows: DataFrame, load_number: int) -> None:
         """Number the source rows that have no key yet, in order of arrival, above the highest stored key."""
         stored = self.table.read()
-        highest = stored.selectExpr("coalesce(max(surrogate_key), 0)").first()[0]
-        new = rows.join(stored, _NATURAL_KEY, "left_anti")
+        new, highest = rows.join(stored, _NATURAL_KEY, "left_anti"), highest_key(stored, "surrogate_key")
         keyed = assign_keys(new, ["first_arrived_at", "first_change_id"], "surrogate_key", after=highest)
-        self.table.append(keyed.selectExpr("*", f"{load_round} AS load_round"))
+        self.table.append(keyed.withColumn("load_round", F.lit(load_number)))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from quayside.functions.text import quote
+
 SOURCE = ("source_db", "source_schema", "source_tbl")
 DESTINATION = ("dest_db", "dest_schema", "dest_tbl")
 ROUTE = SOURCE + DESTINATION
@@ -94,6 +96,7 @@ SOURCE_CHANGES = {
 # A key's latest change is the one that is greatest in these columns.
 CHANGE_ORDER = ("change_version", "change_id")
 
+# The run, time and user that added a target row, and those that wrote it last.
 STAMPS = {
     "insert_task_key": "bigint",
     "inserted_at": "timestamp_ntz",
@@ -120,6 +123,16 @@ INVOICE_FACTS = {
 ORDERS = {"o_orderkey": "bigint", "o_totalprice": "double", "o_orderdate": "timestamp_ntz"}
 
 
+def max_lengths(columns: Mapping[str, str]) -> dict[str, int]:
+    """The ``varchar`` columns with their lengths."""
+    return {name: int(kind[len("varchar(") : -1]) for name, kind in columns.items() if kind.startswith("varchar(")}
+
+
 def unbounded(columns: Mapping[str, str]) -> dict[str, str]:
     """The same columns as a DataFrame holds them: only tables know ``varchar`` lengths."""
-    return {name: "string" if kind.startswith("varchar") else kind for name, kind in columns.items()}
+    return {**columns, **dict.fromkeys(max_lengths(columns), "string")}
+
+
+def schema_of(columns: Mapping[str, str]) -> str:
+    """The columns as the schema string that Spark's readers take."""
+    return ", ".join(f"{quote(name)} {kind}" for name, kind in unbounded(columns).items())

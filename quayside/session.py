@@ -14,12 +14,14 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 12
 
+# A load is many short jobs, so these mostly lower the cost of planning and compiling each.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 

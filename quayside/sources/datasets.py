@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from quayside import schemas
-from quayside.functions.sql import column_definitions
 
-# The ready-made queries run as of this time, and treat the month before it as the latest period.
-# The functions behind them take both as arguments.
+# Unless told otherwise, the ready-made queries run as of this time and treat the month before it as
+# the latest period.
 AS_OF = datetime(2020, 1, 1)
 LATEST_PERIOD = datetime(2019, 12, 1)
 
@@ -34,7 +32,7 @@ SCHEMAS = {
 
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a data set under its declared schema, which spares the job that would infer it."""
-    return spark.read.schema(_declared(name)).parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schemas.schema_of(SCHEMAS[name])).parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,15 +46,16 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dataset(spark: SparkSession, inbox: str, name: str, *, files_per_batch: int = 1000) -> DataFrame:
     """Read the Parquet files that arrive in ``inbox`` as a stream with a data set's schema."""
-    return spark.readStream.schema(_declared(name)).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = spark.readStream.schema(schemas.schema_of(SCHEMAS[name]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of metadata held in Python, such as column lists, that needs no Python worker."""
-    element = StructType.fromDDL(schema)
-    encoded = json.dumps([dict(zip(element.names, row, strict=True)) for row in rows])
-    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(encoded), ArrayType(element))))
+def local_rows(spark: SparkSession, rows: Iterable[Mapping], columns: Mapping[str, str]) -> DataFrame:
+    """A few rows held in Python, such as one request or a column list; what a row leaves out is null.
 
-
-def _declared(name: str) -> str:
-    return column_definitions(schemas.unbounded(SCHEMAS[name]))
+    They travel as one constant, so reading them needs no Python worker.
+    """
+    encoded = json.dumps(list(rows), default=datetime.isoformat)
+    schema = f"array<struct<{schemas.schema_of(columns)}>>"
+    decoded = F.from_json(F.lit(encoded), schema, {"mode": "FAILFAST"})
+    return spark.range(0, 1, numPartitions=1).select(F.inline(decoded))

@@ -9,86 +9,59 @@ The functions that run in tasks are self-contained, so executors need PyArrow bu
 
 from __future__ import annotations
 
-import os
-import posixpath
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.operators.aggregates import total
 from quayside.operators.materialize import pin_and_measure
+from quayside.sources.datasets import local_rows
+from quayside.sources.locations import Location
 
-FOLDERS_PER_TASK = 64
+FOLDERS_PER_TASK = 256
 FILES_PER_TASK = 5000
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
 
 
-def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path behind a plain path or a Hadoop-style URI."""
-    location = re.sub(r"^file:(//(?=/))?", "", str(location))
-    store = re.match(r"([a-z][a-z0-9+.-]*)://([^/]*)(.*)", location, re.DOTALL)
-    if not store:
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    scheme, authority, path = store.groups()
-    system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system, base.rstrip("/") + path.rstrip("/")
-
-
-def read_text(location: str) -> str:
-    """Read one small text file, such as a SQL statement."""
-    system, path = open_location(location)
-    with system.open_input_stream(path, compression=None) as stream:
-        return stream.read().decode("utf-8-sig")
-
-
-def write_text(location: str, lines: Iterable[str]) -> None:
-    """Write lines as one text file, in place of any earlier content."""
-    system, path = open_location(location)
-    content = "".join(f"{line}\n" for line in lines).encode()
-    system.create_dir(posixpath.dirname(path))
-    with system.open_output_stream(path, compression=None) as stream:
-        stream.write(content)
-
-
 def list_files(spark: SparkSession, root: str, *, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
     """List ``(source_file, landed_at, n_bytes)`` for every file under a root, at any depth.
 
     ``source_file`` is relative to the root and ``landed_at`` is the modification time in UTC. A task
     opens a limited number of folders and hands back the rest, to be shared out in a further pass.
     """
-    system, base = open_location(root)
-    columns = pa.schema(
-        [("source_file", pa.string()), ("landed_at", pa.timestamp("us")), ("n_bytes", pa.int64())]
-    )
+    system, base = Location(spark, root).for_tasks()
+    columns = pa.schema([("source_file", pa.string()), ("landed_at", pa.timestamp("us")), ("n_bytes", pa.int64())])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (folder for batch in batches for folder in batch[0].to_pylist()):
+        for start in (folder for batch in batches for folder in batch["source_file"].to_pylist()):
             folders, n_opened = [start], 0
             while n_opened < min(len(folders), folders_per_task):
-                entries = system.get_file_info(fs.FileSelector(f"{base}/{folders[n_opened]}".rstrip("/")))
+                files = []
+                for entry in system.get_file_info(fs.FileSelector(f"{base}/{folders[n_opened]}".rstrip("/"))):
+                    name = entry.path[len(base) + 1 :]
+                    if entry.is_file:
+                        files.append({"source_file": name, "landed_at": entry.mtime_ns // 1000, "n_bytes": entry.size})
+                    elif entry.type == fs.FileType.Directory:
+                        folders.append(name)
                 n_opened += 1
-                folders += [e.path[len(base) + 1 :] for e in entries if e.type == fs.FileType.Directory]
-                files = [(e.path[len(base) + 1 :], e.mtime_ns // 1000, e.size) for e in entries if e.is_file]
-                if files:
-                    yield pa.record_batch([list(values) for values in zip(*files)], schema=columns)
-            unopened = [{"source_file": folder} for folder in folders[n_opened:]]
-            yield pa.RecordBatch.from_pylist(unopened, schema=columns)
-
-    pending, passes = spark.sql("SELECT '' AS source_file"), []
+                yield pa.RecordBatch.from_pylist(files, schema=columns)
+            yield pa.RecordBatch.from_pylist([{"source_file": name} for name in folders[n_opened:]], schema=columns)
+
+    pending, passes = local_rows(spark, [{"source_file": ""}], {"source_file": "string"}), []
+    is_folder = F.isnull("n_bytes")
     while True:
-        found, counted = pin_and_measure(
-            pending.mapInArrow(walk, "source_file string, landed_at timestamp_ntz, n_bytes bigint"),
-            unopened="count_if(n_bytes IS NULL)",
-        )
-        passes.append(found.where("n_bytes IS NOT NULL"))
-        if not counted["unopened"]:
+        entries = pending.mapInArrow(walk, "source_file string, landed_at timestamp_ntz, n_bytes bigint")
+        entries, found = pin_and_measure(entries, n_folders=F.count_if(is_folder))
+        passes.append(entries.where(~is_folder))
+        if not found["n_folders"]:
             return reduce(DataFrame.union, passes)
-        n_tasks = min(counted["unopened"], 4 * spark.sparkContext.defaultParallelism)
-        pending = found.where("n_bytes IS NULL").select("source_file").repartition(n_tasks, "source_file")
+        n_tasks = min(found["n_folders"], 4 * spark.sparkContext.defaultParallelism)
+        pending = entries.where(is_folder).select("source_file").repartition(n_tasks, "source_file")
 
 
 def read_files(root: str, listing: DataFrame) -> DataFrame:
@@ -97,27 +70,26 @@ def read_files(root: str, listing: DataFrame) -> DataFrame:
     The listing comes from :func:`list_files` or from a store's inventory. Filter it first, and the
     other files are never opened.
     """
-    system, base = open_location(root)
-    bytes_per_batch = BYTES_PER_BATCH
+    spark = listing.sparkSession
+    system, base = Location(spark, root).for_tasks()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, n_bytes = [], 0
-            for n_read, name in enumerate(batch[0].to_pylist(), start=1):
+            for n_read, name in enumerate(batch["source_file"].to_pylist(), start=1):
                 with system.open_input_stream(f"{base}/{name}", compression=None) as stream:
                     contents.append(stream.read())
                 n_bytes += len(contents[-1])
-                if n_bytes >= bytes_per_batch or n_read == len(batch):
+                if n_bytes >= BYTES_PER_BATCH or n_read == len(batch):
                     done = batch.slice(n_read - len(contents), len(contents))
                     yield done.append_column("content", pa.array(contents, pa.binary()))
                     contents, n_bytes = [], 0
 
-    n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
-    n_cores = listing.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, n_files // FILES_PER_TASK, n_bytes // BYTES_PER_TASK)
+    n_files, total_bytes = listing.agg(F.count("*"), total("n_bytes")).first()
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK, total_bytes // BYTES_PER_TASK)
     shares = listing.select("source_file", "landed_at").repartition(n_tasks, "source_file")
     contents = shares.mapInArrow(read, "source_file string, landed_at timestamp_ntz, content binary")
-    return contents.selectExpr("source_file", "landed_at", "CAST(content AS STRING) AS payload")
+    return contents.select("source_file", "landed_at", F.col("content").cast("string").alias("payload"))
 
 
 def scan_landing(spark: SparkSession, root: str) -> DataFrame:

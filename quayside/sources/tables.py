@@ -9,23 +9,23 @@ One job writes to a table at a time.
 from __future__ import annotations
 
 import hashlib
-import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import literal, quote
+from quayside.functions.text import quote
 from quayside.operators.materialize import pin, pin_and_measure
 from quayside.session import work_folder
+from quayside.sources.locations import Location
+from quayside.sources.snapshots import Snapshots
 
-PARTITION = "_partition"
+DEFAULT_PARTITIONS = 8
 
-_PARTITION_PROPERTY = "quayside.partition_by"
+_PARTITION_PREFIX = "_quayside_partition_"
 _DIGEST_LENGTH = 12
 
 
@@ -57,13 +57,12 @@ class Warehouse:
         """Open a namespace, creating it if need be. Write ``db.schema`` as ``db__schema``."""
         legal = catalog_name(name.lower())
         namespace = Namespace(self.spark, self.prefix + legal, f"{self.root.rstrip('/')}/{legal}")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace.name)} LOCATION {literal(namespace.folder)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace.name)} LOCATION {_text(namespace.folder)}")
         return namespace
 
-    def read_table(self, database: str, schema: str, table: str) -> DataFrame:
-        """Read a table or view by its three-part name."""
-        namespace = self.prefix + catalog_name(f"{database}__{schema}".lower())
-        return self.spark.table(f"{quote(namespace)}.{quote(catalog_name(table))}").drop(PARTITION)
+    def table(self, database: str, schema: str, name: str) -> Table:
+        """A handle on a table by its three-part name."""
+        return self.namespace(f"{database}__{schema}").table(name)
 
 
 @dataclass(frozen=True)
@@ -80,31 +79,57 @@ class Namespace:
         return Table(self.spark, f"{quote(self.name)}.{quote(legal)}", f"{self.folder}/{legal}")
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A whole number, worked out from each row, by which a table is partitioned.
+
+    The label becomes part of a hidden column's name, so a table refuses any other partitioning later.
+    """
+
+    label: str
+    value: Column
+
+    @classmethod
+    def hashed(cls, columns: Sequence[str], n_partitions: int = DEFAULT_PARTITIONS) -> Partitioning:
+        """Rows that agree in the columns share one of ``n_partitions``."""
+        return cls(f"hash_of_{n_partitions}", F.pmod(F.xxhash64(*map(quote, columns)), n_partitions))
+
+    @property
+    def column(self) -> str:
+        """The name of the hidden column."""
+        return _PARTITION_PREFIX + self.label
+
+
 class Table:
-    """One catalog table whose snapshots lie under ``folder``."""
+    """One catalog table whose snapshots lie under ``folder``. Call :meth:`create` before writing to it."""
 
     def __init__(self, spark: SparkSession, name: str, folder: str):
-        self.spark, self.name, self.folder = spark, name, folder
+        self.spark, self.name = spark, name
+        self._snapshots = Snapshots(spark, folder)
+        self._partitioning: Partitioning | None = None
 
-    def create(self, columns: Mapping[str, str], *, partition_by: str = "", replace: bool = False) -> Table:
-        """Create the table empty. One that exists is kept as it is, unless ``replace`` is set.
+    def create(
+        self, columns: Mapping[str, str], *, partitioning: Partitioning | None = None, replace: bool = False
+    ) -> Table:
+        """Make sure that the table exists. It keeps the rows stored so far, unless ``replace`` is set.
 
-        ``partition_by`` is an integer SQL expression over the columns. It is stored with the table,
-        so that all later writers place rows alike.
+        A catalog that does not know the table yet, as in a new session without a metastore, is pointed
+        at whatever earlier sessions left in its folder.
         """
+        self._partitioning = partitioning
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        layout = ""
-        if partition_by:
-            columns = {**columns, PARTITION: "bigint"}
-            layout = f"PARTITIONED BY ({PARTITION}) TBLPROPERTIES ('{_PARTITION_PROPERTY}' = {literal(partition_by)})"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_definitions(columns)}) USING parquet "
-            f"{layout} LOCATION {literal(self._new_folder())}"
-        )
-        self.__dict__.pop("_partition_by", None)
+            self._snapshots.start_over()
+        if not self.exists():
+            self._register(columns)
+        else:
+            self._check_partitioning(self._partition_columns(self.spark.table(self.name)))
         return self
 
+    def exists(self) -> bool:
+        """Whether the catalog knows the table."""
+        return self.spark.catalog.tableExists(self.name)
+
     def columns(self) -> dict[str, str]:
         """Column names and types as the catalog describes them, in order."""
         return {
@@ -114,85 +139,107 @@ class Table:
 
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Add those of the columns that are missing. Stored rows are not rewritten; they read null."""
-        present = self.columns()
+        present = self.read().columns
         missing = {name: kind for name, kind in columns.items() if name not in present}
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_definitions(missing)})")
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(f"{PARTITION} IN ({', '.join(map(str, partitions)) or 'NULL'})")
-        return rows.drop(PARTITION)
+            rows = rows.where(F.col(self._partitioning.column).isin(*partitions))
+        hidden = self._partition_columns(rows)
+        return rows.drop(*hidden) if hidden else rows
 
     def place(self, rows: DataFrame) -> tuple[DataFrame, list[int] | None]:
         """Pin some rows, and name the partitions that they fall in; ``None`` if the table has none."""
-        if not self._partition_by:
+        if self._partitioning is None:
             return pin(rows), None
-        rows, found = pin_and_measure(rows, partitions=f"to_json(collect_set(bigint({self._partition_by})))")
-        return rows, json.loads(found["partitions"])
+        rows, found = pin_and_measure(rows, partitions=F.collect_set(self._partitioning.value))
+        return rows, sorted(found["partitions"])
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name."""
-        self._insert(rows, self.name)
+        """Add rows, matching columns by name. Text too long for a ``varchar`` column is refused."""
+        self._conformed(rows).write.insertInto(self.name)
         # Rows of a micro-batch belong to a copy of the session, whose writes this one does not notice.
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[int] | None = None) -> None:
-        """Make the rows the table's content, or that of some partitions. They may be read from it."""
-        folder = self._new_folder()
-        draft = f"{self.name[:-1]}_draft_{uuid.uuid4().hex[:8]}`"
-        self.spark.sql(f"CREATE TABLE {draft} LIKE {self.name} LOCATION {literal(folder)}")
-        try:
-            self._insert(rows, draft)
-            written = self._stored_partitions(draft) if self._partition_by else set()
-        finally:
-            self.spark.sql(f"DROP TABLE {draft}")
-        if self._partition_by:
-            self._swap_partitions(folder, written, partitions)
+    def replace(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
+        """Make the rows the table's content, or that of some partitions. They may be read from the table.
+
+        The files are written directly, so it is for the caller to keep text within ``varchar`` lengths.
+        """
+        folder = self._snapshots.new_folder(partial=self._partitioning is not None)
+        if self._partitioning is None:
+            self._conformed(rows).write.parquet(folder)
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(folder)}")
         else:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder)}")
+            self._conformed(rows).write.partitionBy(self._partitioning.column).parquet(folder)
+            self._swap_partitions(folder, partitions)
+        self._snapshots.mark_complete(folder)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: list[int] | None = None) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: Sequence[int] | None = None) -> None:
         """Replace the rows by ``change(rows)``. Given partitions, no others are read or written."""
-        if partitions != []:
+        if partitions is None or partitions:
             self.replace(change(self.read(partitions)), partitions)
 
-    @cached_property
-    def _partition_by(self) -> str:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        return properties.get(_PARTITION_PROPERTY, "")
+    def _register(self, columns: Mapping[str, str]) -> None:
+        folders = self._snapshots.current()
+        stored = self._snapshots.partitions(folders)
+        if stored:
+            self._check_partitioning({name.partition("=")[0] for name in stored})
+        layout = f"PARTITIONED BY ({self._partitioning.column} bigint)" if self._partitioning else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({_definitions(columns)}) USING parquet {layout} LOCATION {_text(folders[0])}"
+        )
+        self._add_partitions(stored)
+
+    def _check_partitioning(self, found: Iterable[str]) -> None:
+        expected = [self._partitioning.column] if self._partitioning else []
+        if list(found) != expected:
+            raise ValueError(f"{self.name} is partitioned by {list(found)}, not by {expected}.")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        if self._partitioning is not None:
+            rows = rows.withColumn(self._partitioning.column, self._partitioning.value)
+        schema = self.spark.table(self.name).schema
+        missing = sorted(set(schema.names) - set(rows.columns))
+        if missing:
+            raise ValueError(f"Rows for {self.name} lack the columns {', '.join(missing)}.")
+        return rows.to(schema)
+
+    def _swap_partitions(self, folder: str, partitions: Sequence[int] | None) -> None:
+        written = set(self._snapshots.partitions([folder]))
+        if partitions is None:
+            replaced = written | set(self._snapshots.partitions(self._snapshots.current()))
+        else:
+            replaced = {f"{self._partitioning.column}={value}" for value in partitions}
+        if written - replaced:
+            raise ValueError(f"Some rows fall outside the partitions of {self.name} that are being replaced.")
+        for emptied in replaced - written:
+            Location(self.spark, f"{folder}/{emptied}").make_folder()
+        locations = {name: f"{folder}/{name}" for name in sorted(replaced)}
+        self._add_partitions(locations)
+        for name, location in locations.items():
+            self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({name}) SET LOCATION {_text(location)}")
 
-    def _new_folder(self) -> str:
-        return f"{self.folder}/{uuid.uuid4().hex}"
+    def _add_partitions(self, locations: Mapping[str, str]) -> None:
+        if locations:
+            added = " ".join(f"PARTITION ({name}) LOCATION {_text(folder)}" for name, folder in locations.items())
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
 
-    def _insert(self, rows: DataFrame, name: str) -> None:
-        if self._partition_by:
-            rows = rows.withColumn(PARTITION, F.expr(f"bigint({self._partition_by})"))
-        order = self.spark.table(name).columns
-        (rows if rows.columns == order else rows.select(*map(quote, order))).write.insertInto(name)
+    @staticmethod
+    def _partition_columns(rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name.startswith(_PARTITION_PREFIX)]
 
-    def _stored_partitions(self, name: str) -> set[int]:
-        return {int(row[0].partition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
 
-    def _swap_partitions(self, folder: str, written: set[int], replaced: Iterable[int] | None) -> None:
-        stored = self._stored_partitions(self.name)
-        replaced = stored | written if replaced is None else set(replaced)
-        if written - replaced:
-            raise ValueError(f"Some rows fall outside the partitions of {self.name} that are being replaced.")
-        for value in sorted(replaced & (stored | written)):
-            partition = f"PARTITION ({PARTITION} = {value})"
-            location = f"LOCATION {literal(f'{folder}/{PARTITION}={value}')}"
-            if value not in written:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP {partition}")
-            elif value in stored:
-                self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
-            else:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD {partition} {location}")
+def _text(value: str) -> str:
+    """Write a string constant for DDL. The dollar sign is escaped because Spark would expand ``${...}``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def _definitions(columns: Mapping[str, str]) -> str:
     """Column definitions whose names travel as string constants, since they may come from the data."""
-    return ", ".join(f"IDENTIFIER({literal(quote(name))}) {kind}" for name, kind in columns.items())
+    return ", ".join(f"IDENTIFIER({_text(quote(name))}) {kind}" for name, kind in columns.items())

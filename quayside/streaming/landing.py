@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.sql import column_definitions, literal
+from quayside.functions.times import utc_wall_clock
 from quayside.landing.records import FILE, parse_documents, unwrap_records
+from quayside.landing.schema import distinct_fields
+from quayside.schemas import schema_of
+from quayside.sources.locations import Location
 from quayside.streaming.options import StreamOptions
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,7 +23,7 @@ _UNWRAPPED = {
     "source_file": "string",
     "landed_at": "timestamp_ntz",
     "record_key": "string",
-    "fields": "map<string, string>",
+    "fields": "map<string,string>",
     "reason": "string",
     "payload": "string",
     "outcome": "string",
@@ -30,7 +31,7 @@ _UNWRAPPED = {
 
 
 def watch_landing(spark: SparkSession, root: str, *, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that appear under a landing folder, each read whole and only once.
+    """The files that appear under a landing folder, each read whole and only once, however old it is.
 
     Unlike a batch scan, Spark's file stream passes over empty files and names that start with ``_``
     or ``.``, so a producer can write under such a name and then rename.
@@ -41,19 +42,17 @@ def watch_landing(spark: SparkSession, root: str, *, files_per_batch: int = 100_
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .load(root)
     )
-    folder = re.sub(r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", root)
-    prefix = literal(os.path.abspath(folder or "/").rstrip("/") + "/")
-    return files.selectExpr(
-        f"substr(regexp_replace(path, '^[^:/]+:(//[^/]*)?', ''), length({prefix}) + 1) AS source_file",
-        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001) AS landed_at",
-        "CAST(content AS STRING) AS payload",
+    without_store = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
+    return files.select(
+        F.substr(without_store, F.lit(len(Location(spark, root).absolute_path()) + 2)).alias("source_file"),
+        utc_wall_clock(F.col("modificationTime")).alias("landed_at"),
+        F.col("content").cast("string").alias("payload"),
     )
 
 
 def stream_discover_fields(files: DataFrame, folder: str, options: StreamOptions) -> StreamingQuery:
     """Append each ``(entity, field)`` to ``folder`` the first time it is seen. The state is one row per pair."""
-    records = unwrap_records(parse_documents(files, names_only=True))
-    fields = records.selectExpr("entity", "explode_outer(field_names) AS field").where("field IS NOT NULL").distinct()
+    fields = distinct_fields(unwrap_records(parse_documents(files, names_only=True))).where("field IS NOT NULL")
     return options.start(files.sparkSession, fields.writeStream.format("parquet").option("path", folder), _SMALL_FILES)
 
 
@@ -67,16 +66,15 @@ def stream_landing_records(files: DataFrame, folder: str, options: StreamOptions
 
     Records and quarantine are two partitions of one sink, so a batch commits both or neither.
     """
-    rows = unwrap_records(parse_documents(files), keep_files=True).selectExpr(
-        "*", "CASE WHEN reason IS NOT NULL THEN 'quarantine' WHEN record_key IS NOT NULL THEN 'record' END AS outcome"
-    )
+    outcome = F.when(F.isnotnull("reason"), "quarantine").when(F.isnotnull("record_key"), "record")
+    rows = unwrap_records(parse_documents(files), keep_files=True).withColumn("outcome", outcome)
     writer = rows.where("outcome IS NOT NULL").select(*_UNWRAPPED).writeStream.format("parquet").partitionBy("outcome")
     return options.start(files.sparkSession, writer.option("path", folder), _SMALL_FILES)
 
 
 def landed_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records that :func:`stream_landing_records` has stored."""
-    return _stored(spark, folder, "record").selectExpr(*FILE, "record_key", "fields", "size(fields) AS n_fields")
+    return _stored(spark, folder, "record").select(*FILE, "record_key", "fields", F.size("fields").alias("n_fields"))
 
 
 def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,4 +83,4 @@ def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
-    return spark.read.schema(column_definitions(_UNWRAPPED)).parquet(folder).where(f"outcome = '{outcome}'")
+    return spark.read.schema(schema_of(_UNWRAPPED)).parquet(folder).where(F.col("outcome") == outcome)

@@ -5,19 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.audit.ledger import Ledger
-from quayside.audit.requests import BY_DATE, make_requests
-from quayside.audit.runs import IS_SUCCESS
-from quayside.functions.sql import listed, literal
-from quayside.operators.aggregates import latest_per_key, summarize
+from quayside.audit.requests import BY_DATE
+from quayside.audit.runs import is_success
+from quayside.audit.stamps import DEFAULT_USER, table_stamp_counts, with_stamps
+from quayside.functions.times import wall_clock
+from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import lookup
 from quayside.operators.materialize import pin_and_measure
 from quayside.operators.merge import merge_latest
-from quayside.plans.audited import DEFAULT_PARTITIONS, stamps
-from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, ROUTE, SOURCE, STAMPS
-from quayside.sources.tables import Table, Warehouse
+from quayside.schemas import CHANGE_ORDER, PERSON, ROUTE, RUN_REQUESTS, SOURCE, STAMPS
+from quayside.sources.datasets import local_rows
+from quayside.sources.tables import DEFAULT_PARTITIONS, Partitioning, Table, Warehouse
 from quayside.streaming.options import StreamOptions
 
 
@@ -32,61 +34,51 @@ class AuditedAppend:
         self,
         ledger: Ledger,
         warehouse: Warehouse,
-        source: Sequence[str],
-        destination: Sequence[str],
+        source: tuple[str, str, str],
+        destination: tuple[str, str, str],
         columns: Mapping[str, str],
         *,
-        user: str = "loader",
+        user: str = DEFAULT_USER,
     ):
-        database, schema, name = destination
         self.ledger = ledger
-        self.target = warehouse.namespace(f"{database}__{schema}").table(name)
-        self.target.create({**columns, **STAMPS}, partition_by="etl_task_key")
-        self._route = dict(zip(ROUTE, map(literal, (*source, *destination)), strict=True))
-        self._task_name, self._user = f"stream {name}", user
+        by_run = Partitioning("task_key", F.col("etl_task_key"))
+        self.target = warehouse.table(*destination).create({**columns, **STAMPS}, partitioning=by_run)
+        self._destination, self._user = destination, user
+        self._request = {
+            "request_id": 0,
+            **dict(zip(ROUTE, (*source, *destination), strict=True)),
+            "task_name": f"stream {destination[-1]}",
+            "cdc_type": str(BY_DATE),
+            "source_type": "Stream",
+        }
 
     def start(self, changes: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Start loading a stream."""
-        return options.start(changes.sparkSession, changes.writeStream.foreachBatch(self))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = literal(f"{stream_id}/{batch_id}")
-        run, found = pin_and_measure(
-            self.ledger.runs().where(f"pipeline_run_id = {label}"), opened="count(*)", closed=f"count_if({IS_SUCCESS})"
-        )
-        if found["closed"]:
+        return options.start(changes.sparkSession, changes.writeStream.foreachBatch(self.load_batch))
+
+    def load_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Load one batch, unless it was loaded before."""
+        label = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+        earlier = self.ledger.runs().where(F.col("pipeline_run_id") == label)
+        run, found = pin_and_measure(earlier, n_opened=F.count("*"), n_closed=F.count_if(is_success()))
+        if found["n_closed"]:
             return
-        if not found["opened"]:
-            run = self.ledger.open_runs(self._request(label), self._stamp_counts())
+        if not found["n_opened"]:
+            request = local_rows(self.ledger.spark, [{**self._request, "pipeline_run_id": label}], RUN_REQUESTS)
+            run = self.ledger.open_runs(request, self._counts())
         task_key, started = run.select("task_key", "execution_start_date").first()
-        with self.ledger.logging_failures(run):
-            self.target.replace(batch.selectExpr("*", *stamps(f"{task_key}L", literal(started), self._user)), [task_key])
-            self.ledger.close_runs(run, self._stamp_counts())
+        with self.ledger.log.reporting_errors(run):
+            self.target.replace(with_stamps(batch, F.lit(task_key), wall_clock(started), self._user), [task_key])
+            self.ledger.close_runs(run, self._counts())
 
     def rows_with_runs(self) -> DataFrame:
         """The loaded rows, each with its run's success flag and recorded row count."""
-        outcomes = self.ledger.runs().selectExpr(
-            "task_key AS etl_task_key",
-            "successful_processing_ind AS run_succeeded",
-            "extract_row_count AS run_extract_row_count",
-        )
+        outcomes = self.ledger.runs().select("task_key", "successful_processing_ind", "extract_row_count")
+        outcomes = outcomes.toDF("etl_task_key", "run_succeeded", "run_extract_row_count")
         return lookup(self.target.read(), outcomes, ["etl_task_key"])
 
-    def _request(self, label: str) -> DataFrame:
-        return make_requests(
-            self.ledger.spark.sql("SELECT 1 AS id"),
-            "id",
-            pipeline_run_id=label,
-            task_name=literal(self._task_name),
-            cdc_type=str(BY_DATE),
-            source_type="'Stream'",
-            **self._route,
-        )
-
-    def _stamp_counts(self) -> DataFrame:
-        counts = summarize(self.target.read(), ["etl_task_key"], n_rows="count(*)")
-        return counts.selectExpr(*(f"{self._route[name]} AS {name}" for name in DESTINATION), "*")
+    def _counts(self) -> DataFrame:
+        return table_stamp_counts(self.target.read(), self._destination)
 
 
 def stream_upsert_target(
@@ -100,12 +92,12 @@ def stream_upsert_target(
 ) -> StreamingQuery:
     """Keep each source row's latest state in ``target``; a deleted row stays, flagged.
 
-    The table itself is the state. Only a higher version replaces a row, so repeats, replays and
-    changes out of order do no harm.
+    The table itself is the state, and a batch rewrites only the partitions of its sources. Only a
+    higher version replaces a row, so repeats, replays and changes out of order do no harm.
     """
     keys = [*keys, *SOURCE]
-    states = changes.selectExpr(*SOURCE, *columns, *CHANGE_ORDER, "operation = 'D' AS is_deleted")
-    target.create(dict(states.dtypes), partition_by=f"pmod(xxhash64({listed(SOURCE)}), {n_partitions})")
+    states = changes.select(*SOURCE, *columns, *CHANGE_ORDER, (F.col("operation") == "D").alias("is_deleted"))
+    target.create(dict(states.dtypes), partitioning=Partitioning.hashed(SOURCE, n_partitions))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest, partitions = target.place(latest_per_key(batch, keys, CHANGE_ORDER))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.audit.messages import FAILURE_TYPE
 from quayside.audit.runs import key_from_text
-from quayside.functions.sql import column_definitions
 from quayside.functions.times import seconds_between, start_of_hour
-from quayside.operators.aggregates import summarize
 from quayside.operators.merge import merge_latest
-from quayside.sources.tables import Table
+from quayside.schemas import schema_of
+from quayside.sources.tables import Partitioning, Table
 from quayside.streaming.options import STATE_ON_DISK, StreamOptions
 
 _COMPLETIONS = {
@@ -32,20 +33,24 @@ def stream_run_completions(
     over ``spread`` keys, in case a caller repeats itself under ever new ids; like the number of
     state partitions, that must stay the same across restarts.
     """
-    started = starts.selectExpr("task_key", "task_name", "execution_start_date", f"explode(sequence(0L, {spread - 1}L)) AS salt")
-    called = calls.selectExpr(
-        "call_id", f"{key_from_text('task_key')} AS task_key", "called_at", f"pmod(xxhash64(call_id), {spread}) AS salt"
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("salt")
+    own_salt = F.pmod(F.hash("call_id"), spread).alias("salt")
+    started = starts.select("task_key", "task_name", "execution_start_date", every_salt)
+    called = calls.select("call_id", key_from_text("task_key").alias("task_key"), "called_at", own_salt)
+    seconds = seconds_between(F.col("execution_start_date"), F.col("called_at"))
+    matches = (
+        started.join(called.where("task_key IS NOT NULL").distinct(), ["task_key", "salt"])
+        .where(seconds.between(0, 3600 * max_hours))
+        .withColumn("seconds", seconds.cast("double"))
+        .select(*_COMPLETIONS)
     )
-    seconds = seconds_between("execution_start_date", "called_at")
-    matched = started.join(called.where("task_key IS NOT NULL").distinct(), ["task_key", "salt"])
-    timed = matched.where(f"{seconds} >= 0 AND {seconds} <= {3600 * max_hours}").selectExpr("*", f"double({seconds}) AS seconds")
-    writer = timed.select(*_COMPLETIONS).writeStream.format("parquet").option("path", folder)
+    writer = matches.writeStream.format("parquet").option("path", folder)
     return options.start(starts.sparkSession, writer, STATE_ON_DISK)
 
 
 def completed_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that :func:`stream_run_completions` has stored."""
-    return spark.read.schema(column_definitions(_COMPLETIONS)).parquet(folder)
+    return spark.read.schema(schema_of(_COMPLETIONS)).parquet(folder)
 
 
 def stream_failure_counts(messages: DataFrame, counts: Table, options: StreamOptions) -> StreamingQuery:
@@ -54,12 +59,18 @@ def stream_failure_counts(messages: DataFrame, counts: Table, options: StreamOpt
     A batch emits the new totals of the hours it touched, so writing it twice changes nothing.
     """
     keys = ["hour_start", "task_name"]
-    failures = messages.where("message_type = 'FAILURE'").selectExpr("*", f"{start_of_hour('message_date')} AS hour_start")
-    totals = summarize(failures, keys, n_messages="count(*)", last_message_date="max(message_date)")
-    counts.create(dict(totals.dtypes), partition_by="year(hour_start) * 100 + month(hour_start)")
+    totals = (
+        messages.where(F.col("message_type") == FAILURE_TYPE)
+        .withColumn("hour_start", start_of_hour(F.col("message_date")))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_messages"), F.max("message_date").alias("last_message_date"))
+    )
+    by_month = Partitioning("month", F.year("hour_start") * 100 + F.month("hour_start"))
+    counts.create(dict(totals.dtypes), partitioning=by_month)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        updated, partitions = counts.place(batch)
-        counts.rewrite(lambda stored: merge_latest(stored, updated, keys, ["n_messages"]), partitions)
+        updated, months = counts.place(batch)
+        counts.rewrite(lambda stored: merge_latest(stored, updated, keys, ["n_messages"]), months)
 
-    return options.start(messages.sparkSession, totals.writeStream.outputMode("update").foreachBatch(store))
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    return options.start(messages.sparkSession, writer, STATE_ON_DISK)

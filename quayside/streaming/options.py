@@ -12,7 +12,9 @@ from quayside.session import settings_applied, shuffle_partitions
 
 # For state that grows with the data, which must not be held on the executors' heaps.
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -30,7 +32,9 @@ class StreamOptions:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         """Start a stream. It takes a copy of the settings, so the session's own stay as they were."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         common = {

@@ -59,7 +59,7 @@ MESSAGES = [
 ]
 
 ENTITIES = ["Invoices", "Invoices", "invoices", "odd `name`.1"]
-FIELD_NAMES = ["id", "ID", "Id", "id_2", "source_file", "a.b", "a[0]", "x`y", " pad", "É", "é", "it's", "${user.name}", "b\\"]
+FIELD_NAMES = [*"id ID Id id_2 source_file a.b a[0] x`y".split(), " pad", "É", "é", "it's", "${user.name}", "b\\"]
 VALUES = [None, True, 5, "5", -0.25, 10**21, "", "true", "{}", 'q"\\\n😀', [], {"k": [1, {"x.y": None}]}, [[[[[[1]]]]]]]
 TOTALS = [None, 12, 10.5, "-3.25", "1,5", " 1", "1\n", 1.125, 10**12, 123456789012.25, [1]]
 ISSUE_DATES = [None, "2019-02-28", "2019-02-30", "2/3/2019", "02/29/2020", "13/1/2019", "2019-2-3", "1994-12-31", 2019]

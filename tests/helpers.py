@@ -13,8 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.catalog import queries_of
-from quayside.functions.sql import column_definitions
-from quayside.schemas import unbounded
+from quayside.schemas import schema_of
 from quayside.sources.datasets import SCHEMAS
 from tests.awkward_data import arrow_table
 
@@ -23,7 +22,7 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 def frame(spark: SparkSession, columns: Mapping[str, str], *rows: Mapping) -> DataFrame:
     """A DataFrame with the given columns; what a row leaves out is null."""
-    return spark.createDataFrame(arrow_table(columns, rows), column_definitions(unbounded(columns)))
+    return spark.createDataFrame(arrow_table(columns, rows), schema_of(columns))
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
