@@ -21,7 +21,7 @@ def record_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def field_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each field is present and filled."""
-    return profiles.field_coverage(_records(spark, sf_dir, names_only=True))
+    return profiles.field_coverage(_records(spark, sf_dir))
 
 
 def field_type_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def record_field_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nested_field_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The paths and kinds inside nested values, at any depth."""
-    return nested.nested_field_paths(_records(spark, sf_dir, names_only=True))
+    return nested.nested_field_paths(_records(spark, sf_dir))
 
 
 def field_rename_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from quayside.functions import json_values
 
@@ -27,16 +28,16 @@ def parse_documents(files: DataFrame, *, names_only: bool = False) -> DataFrame:
 
     The reason is the first that applies of ``bad_json``, ``missing_member``, ``member_not_object``
     and ``record_not_object``. Members of the document other than the entity's own are ignored.
-    ``names_only`` is quicker, but does not keep the spelling of numbers.
+    ``names_only`` takes half the time, but keeps only the names of a record's members.
     """
     json_values.allow_repeated_names(files.sparkSession)
     payload, sealed, document, records = map(F.col, ("payload", "sealed", "document", "records"))
-    member = F.lower("entity")
+    member, value_type = F.lower("entity"), "struct<>" if names_only else "variant"
     parsed = (
         with_entity(files)
         .withColumn("sealed", json_values.parse_sealed(payload, exact_numbers=not names_only))
         .withColumn("document", F.try_variant_get(sealed, "$[0]", "map<string,variant>"))
-        .withColumn("records", document[member].try_cast("map<string,map<string,variant>>"))
+        .withColumn("records", document[member].try_cast(f"map<string,map<string,{value_type}>>"))
     )
     fault = (
         F.when(~json_values.is_one_value(sealed, payload), "bad_json")
@@ -63,24 +64,22 @@ def require_good(documents: DataFrame) -> None:
 
 
 def unwrap_records(documents: DataFrame, *, keep_files: bool = False) -> DataFrame:
-    """One row per record of a good file.
+    """One row per record of a good file, with its ``field_names`` in order.
 
-    ``members`` holds its parsed values, ``field_names`` its field names in order, and ``fields`` each
-    field's text; Spark computes only those that are used. With ``keep_files``, a file without
-    records gives one row with a null ``record_key``, and a bad one also its ``reason`` and ``payload``.
+    Unless only names were parsed, ``members`` holds its parsed values and ``fields`` each field's
+    text; Spark computes only what is used. With ``keep_files``, a file without records gives one row
+    with a null ``record_key``, and a bad one also its ``reason`` and ``payload``.
     """
     explode = F.explode_outer if keep_files else F.explode
     # Only a bad file keeps its payload, which would otherwise be copied to each of a good file's records.
     slimmed = documents.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
-    records = slimmed.select(*FILE, "reason", "payload", explode("records").alias("record_key", "members"))
-    return records.select(
-        *FILE,
-        "record_key",
-        "members",
-        F.sort_array(F.array_remove(F.map_keys("members"), KEY_MEMBER)).alias("field_names"),
-        json_values.json_texts(F.map_filter("members", lambda name, _: name != KEY_MEMBER)).alias("fields"),
-        *(["reason", "payload"] if keep_files else []),
-    )
+    of_file = [*FILE, "reason", "payload"] if keep_files else FILE
+    records = slimmed.select(*of_file, explode("records").alias("record_key", "members"))
+    named = records.withColumn("field_names", F.sort_array(F.array_remove(F.map_keys("members"), KEY_MEMBER)))
+    if records.schema["members"].dataType.valueType != VariantType():
+        return named.drop("members")
+    fields = F.map_filter("members", lambda name, _: name != KEY_MEMBER)
+    return named.withColumn("fields", json_values.json_texts(fields))
 
 
 def field_values(records: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ def field_rename_suggestions(records: DataFrame, *, min_confidence: float = 0.5)
     ``n_conflicts`` counts the records that give them different values, which a merge would have to
     settle; it lowers the ``confidence``, which runs from 0 to 1.
     """
+    # The records are read twice, and parsing them costs far more than pinning them.
+    records = pin(records.drop("field_names"))
     candidates = pin(_candidates(records))
     present = explode_and_null(F.map_keys("fields")).alias("field")
     paired = lookup(records.select("entity", "fields", present), candidates.select(*_FIELD, "merge_into"), _FIELD)

@@ -104,12 +104,20 @@ class EntityTables:
             cells = F.inline(F.arrays_zip(text_array(names), F.array(*map(quote, names))))
             return self.table(layer, entity).read().select(F.lit(entity), "source_file", KEY_COLUMN, cells)
 
-        return self._stack(_CELLS, self.for_each(of_entity)).where("value IS NOT NULL")
+        no_cells = local_rows(self.spark, [], _CELLS)
+        return reduce(DataFrame.union, self.for_each(of_entity), no_cells).where("value IS NOT NULL")
 
     def shared_columns(self, layer: str, columns: Mapping[str, str]) -> DataFrame:
         """All rows of a layer with their ``entity``, cut down to columns that every table has."""
-        parts = self.for_each(lambda entity: self.table(layer, entity).read().select(F.lit(entity), *columns))
-        return self._stack({"entity": "string", **columns}, parts)
+        if not self.layouts:
+            return local_rows(self.spark, [], {"entity": "string", **columns})
+        selected = "".join(f", {quote(name)}" for name in columns)
+        scans = [
+            f"SELECT {index} AS _table{selected} FROM {self.table(layer, entity).name}"
+            for index, entity in enumerate(self.layouts)
+        ]
+        entity = F.get(text_array(self.layouts), "_table").alias("entity")
+        return self.spark.sql(" UNION ALL ".join(scans)).select(entity, *map(quote, columns))
 
     def describe(self) -> DataFrame:
         """Every column of every table as the catalog describes it, with the table's row count."""
@@ -125,6 +133,3 @@ class EntityTables:
         targets, stages = (self.shared_columns(layer, {}).withColumn("layer", F.lit(layer)) for layer in LAYERS)
         counts = targets.union(stages).groupBy("layer", "entity").agg(F.count("*").alias("n_rows"))
         return columns.join(counts, ["layer", "entity"], "left").fillna({"n_rows": 0})
-
-    def _stack(self, columns: Mapping[str, str], parts: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, parts, local_rows(self.spark, [], columns))

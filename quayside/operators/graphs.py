@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.rows import stacked
 from quayside.operators.aggregates import or_zero
 from quayside.operators.joins import Lookup, lookup
-from quayside.operators.materialize import pin, pin_and_measure
+from quayside.operators.materialize import pin, pin_and_measure, write_out
+
+_STEPS_PER_FRESH_START = 5
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -17,29 +21,25 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     A node whose parent is null or no node is a root. Nodes on or below a loop get null for both.
     Every step doubles the length of the jumps, so the steps grow with the logarithm of the depth.
     """
-    has_parent, settled = F.col("has_parent"), F.col("settled")
-    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
+    has_parent, at_root = F.isnotnull("is_node"), F.col("at_root")
+    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("is_node"))
     state = lookup(nodes, known, ["parent"]).select(
         "node",
         F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
-        has_parent.isNotNull().cast("bigint").alias("depth"),
-        has_parent.isNull().alias("settled"),
+        has_parent.cast("bigint").alias("depth"),
+        (~has_parent).alias("at_root"),
     )
     n_settled = 0
-    while True:
-        state, found = pin_and_measure(state, n_settled=F.count_if(settled), n_nodes=F.count("*"))
-        if found["n_settled"] in (n_settled, found["n_nodes"]):
+    for step in count(1):
+        jumps = Lookup(_carried_over(state, step), ["node"], n_settled=F.count_if(at_root))
+        if jumps.measured["n_settled"] in (n_settled, jumps.measured["n_rows"]):
             break
-        n_settled = found["n_settled"]
-        jumps = state.toDF("ancestor", "next_ancestor", "further", "reaches_root")
-        moved = lookup(state.where(~settled), jumps, ["ancestor"], "inner")
-        moved = moved.select("node", "next_ancestor", F.col("depth") + F.col("further"), "reaches_root")
-        state = state.where(settled).union(moved)
-    return state.select(
-        "node",
-        F.when(settled, F.col("ancestor")).alias("root"),
-        F.when(settled, F.col("depth")).cast("int").alias("depth"),
-    )
+        n_settled = jumps.measured["n_settled"]
+        travellers = jumps.pinned.drop("at_root").toDF("node", "via", "travelled")
+        depth = F.col("travelled") + F.col("depth")
+        state = jumps.join(travellers, "inner", on=["via"]).select("node", "ancestor", depth.alias("depth"), "at_root")
+    root, depth = F.when(at_root, F.col("ancestor")), F.when(at_root, F.col("depth")).cast("int")
+    return jumps.pinned.select("node", root.alias("root"), depth.alias("depth"))
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -48,16 +48,17 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     Once all paths of up to n hops are known, any longer shortest path starts with one of exactly
     n hops. Extending only those doubles n in each step.
     """
-    paths, reach = links.where("origin <> target").withColumn("hops", F.lit(1)), 1
-    while True:
-        paths, found = pin_and_measure(paths, longest=or_zero(F.max("hops")))
+    paths = links.where("origin <> target").withColumn("hops", F.lit(1))
+    for step in count(1):
+        reach = 2 ** (step - 1)
+        paths, found = pin_and_measure(_carried_over(paths, step), longest=or_zero(F.max("hops")))
         if found["longest"] < reach:
-            return paths
+            break
         heads = paths.where(F.col("hops") == reach).select("origin", F.col("target").alias("via"))
         tails = paths.select(F.col("origin").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
         longer = lookup(tails, heads, ["via"], "inner").where("origin <> target").drop("via")
         paths = paths.unionByName(longer).groupBy("origin", "target").agg(F.min("hops").alias("hops"))
-        reach *= 2
+    return paths
 
 
 def longest_chains(links: DataFrame) -> DataFrame:
@@ -65,30 +66,37 @@ def longest_chains(links: DataFrame) -> DataFrame:
 
     The length is null on or below a loop. The state is a set of lower bounds: a target's length is at
     least ``length`` more than its origin's, or just ``length`` where the origin is null. Each step
-    writes out the origins that themselves wait for at most one other. That halves a plain chain and
+    substitutes the origins that themselves wait for at most one other. That halves a plain chain and
     never multiplies the links into a node by those out of it.
     """
-    origin, length = F.col("origin"), F.col("length")
-    bounds, n_waiting = pin(links.withColumn("length", F.lit(1))), None
-    while True:
+    origin, length, n_awaited = F.col("origin"), F.col("length"), F.col("n_awaited")
+    stays = n_awaited > 1
+    # Lengths around a loop double without end; they may overflow to null, since they are never used.
+    substituted = stacked(
+        ("next_origin", "next_length"),
+        (F.when(stays, origin), F.when(stays, length).otherwise(F.try_add(length, or_zero("reached")))),
+        (F.when(~stays, F.col("awaited.origin")), F.when(~stays, F.try_add(length, "awaited.length"))),
+    )
+    bounds, n_waiting = links.withColumn("length", F.lit(1)), None
+    for step in count(1):
         targets = bounds.groupBy("target").agg(
             F.count(origin).alias("n_awaited"),
             F.max(F.when(origin.isNull(), length)).alias("reached"),
             F.max(F.when(origin.isNotNull(), F.struct(origin, length))).alias("awaited"),
         )
-        known = Lookup(targets, ["target"], n_waiting=F.count_if(F.col("n_awaited") > 0))
+        known = Lookup(targets, ["target"], n_waiting=F.count_if(n_awaited > 0))
         if known.measured["n_waiting"] in (0, n_waiting):
-            return targets.select("target", F.when(F.col("n_awaited") == 0, F.col("reached")).alias("length"))
+            break
         n_waiting = known.measured["n_waiting"]
-        stays = F.col("n_awaited") > 1
-        # Lengths around a loop double without end; they may overflow to null, since they are never used.
-        rewritten = known.join(bounds, on=["origin"]).select(
-            "target",
-            stacked(
-                ("next_origin", "next_length"),
-                (F.when(stays, origin), F.when(stays, length).otherwise(F.try_add(length, or_zero("reached")))),
-                (F.when(~stays, F.col("awaited.origin")), F.when(~stays, F.try_add(length, "awaited.length"))),
-            ),
-        )
-        longest = rewritten.groupBy("target", F.col("next_origin").alias("origin"))
-        bounds = pin(longest.agg(F.max("next_length").alias("length")))
+        by_link = known.join(bounds, on=["origin"]).select("target", substituted).groupBy("target", "next_origin")
+        bounds = pin(_carried_over(by_link.max("next_length").toDF("target", "origin", "length"), step))
+    return known.pinned.select("target", F.when(n_awaited == 0, F.col("reached")).alias("length"))
+
+
+def _carried_over(state: DataFrame, step: int) -> DataFrame:
+    """The state for the next step, written out every so often.
+
+    A checkpoint keeps the optimizer's size estimate, and each self-join squares it. Left alone, that
+    number would grow too long to compute with.
+    """
+    return state if step % _STEPS_PER_FRESH_START else write_out(state)

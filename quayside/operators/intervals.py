@@ -91,7 +91,8 @@ class Tiling:
         down the axis hands them to the points.
         """
         segment, size = F.col("_segment"), F.col("_size")
-        holders = self._with_sizes(self._ends.select(*self._by, "point", "_segment"))
+        # Of several equal ends, only the first closes a segment that can hold a point.
+        holders = self._with_sizes(self._ends.groupBy(*self._by, "point").agg(F.min(segment).alias("_segment")))
         holders = lookup(holders.withColumn("tile", _tile(segment - segment % size, size)), tiles, ["tile"])
         mark = F.struct("_segment", *(measure.alias(name) for name, measure in measures.items()))
         marks = holders.groupBy(*self._by, "point", "_segment").agg(mark.alias("_mark"))

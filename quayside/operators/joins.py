@@ -26,14 +26,14 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False, **measures: Column):
-        pinned, self.measured = pin_and_measure(
+        self.pinned, self.measured = pin_and_measure(
             table, n_rows=F.count("*"), n_text_bytes=total(_text_bytes(table)), **measures
         )
         n_bytes = 8 * (len(table.columns) + 1) * self.measured["n_rows"] + self.measured["n_text_bytes"]
         self.is_empty = self.measured["n_rows"] == 0
         self.is_broadcast = n_bytes <= _broadcast_threshold(table.sparkSession)
         self._keys, self._nulls_match = list(keys), nulls_match
-        self._table, self._aliases = _with_aliased_keys(pinned, keys)
+        self._table, self._aliases = _with_aliased_keys(self.pinned, keys)
 
     def join(
         self, rows: DataFrame, how: str = "left", *, on: Sequence[str] | None = None, where: Column | None = None

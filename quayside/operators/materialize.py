@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from quayside.session import shared_folder
+from quayside.session import shared_folder, work_folder
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -23,3 +23,14 @@ def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return pin(observed), observation.get
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Write the rows to a new Parquet folder and read them back.
+
+    Unlike a checkpoint, the result inherits neither the partitions nor the size estimate of the plan
+    that made it.
+    """
+    folder = work_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -6,8 +6,6 @@ A sample finds them. It only decides how the work is divided, never which rows t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,5 +69,5 @@ def row_hash(rows: DataFrame) -> Column:
 
 def keys_equal(left: Sequence[str], right: Sequence[str], *, nulls_match: bool) -> Column:
     """Whether two lists of columns are equal pair by pair."""
-    pairs = [(quote(a), quote(b)) for a, b in zip(left, right, strict=True)]
-    return reduce(and_, (F.equal_null(a, b) if nulls_match else F.col(a) == F.col(b) for a, b in pairs))
+    equals = "<=>" if nulls_match else "="
+    return F.expr(" AND ".join(f"{quote(a)} {equals} {quote(b)}" for a, b in zip(left, right, strict=True)))

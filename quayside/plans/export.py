@@ -10,12 +10,18 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.text import quote
 from quayside.operators.skew import row_hash
+from quayside.schemas import DESTINATION
 from quayside.session import shuffle_partitions
 
 # Spark numbers its files with five digits, so beyond this many their names no longer sort.
 MAX_SORTED_FILES = 100_000
 
 
+def export_target(target_rows: DataFrame, folder: str) -> None:
+    """Export target rows by destination, and within each by falling user id and task key, nulls last."""
+    export_sorted(target_rows, [*DESTINATION, F.desc_nulls_last("user_id"), F.desc_nulls_last("etl_task_key")], folder)
+
+
 def export_sorted(rows: DataFrame, order: Sequence[str | Column], folder: str) -> None:
     """Write Parquet files to a new folder so that, read in name order, they give the rows in ``order``."""
     if shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES:

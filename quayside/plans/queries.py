@@ -27,7 +27,7 @@ from quayside.operators.materialize import pin
 from quayside.operators.merge import update_where
 from quayside.plans.audited import ChangeLoader
 from quayside.plans.batches import run_batches
-from quayside.plans.export import export_sorted, read_sorted
+from quayside.plans.export import export_target, read_sorted
 from quayside.plans.extract import BY_CHANGE_VERSION, Windows
 from quayside.plans.keyed_merge import KeyedMerge
 from quayside.plans.landing_audited import load_new_files
@@ -173,7 +173,7 @@ def rollback_failed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sorted_target_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export all target rows by destination, highest user id first, and return each row's position."""
     rows, folder = read_dataset(spark, sf_dir, "target_rows"), work_folder(spark, "export")
-    export_sorted(rows, [*DESTINATION, F.desc_nulls_last("user_id"), F.desc_nulls_last("etl_task_key")], folder)
+    export_target(rows, folder)
     return read_sorted(spark, folder, rows.schema).select("position", *DESTINATION, "user_id", "etl_task_key")
 
 
@@ -200,7 +200,7 @@ def landing_schema_evolution(spark: SparkSession, sf_dir: str, split_at: datetim
 
 def landing_audited_load(spark: SparkSession, sf_dir: str, times: Sequence[datetime] = MONTHLY_LOADS) -> DataFrame:
     """Load the newly landed files at each time, and return the ledger's account of each run."""
-    files, warehouse = read_dataset(spark, sf_dir, "landed_files"), Warehouse.scratch(spark)
+    files, warehouse = read_landed_files(spark, sf_dir), Warehouse.scratch(spark)
     loader, ledger = LandingLoader(warehouse), Ledger(warehouse).create()
     taken = reduce(DataFrame.union, [load_new_files(loader, ledger, files, at) for at in times])
     runs = ledger.runs().join(taken, "task_key")

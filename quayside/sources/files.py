@@ -34,7 +34,10 @@ def list_files(spark: SparkSession, root: str, *, folders_per_task: int = FOLDER
     ``source_file`` is relative to the root and ``landed_at`` is the modification time in UTC. A task
     opens a limited number of folders and hands back the rest, to be shared out in a further pass.
     """
-    system, base = Location(spark, root).for_tasks()
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"There is no folder {root}.")
+    system, base = location.for_tasks()
     columns = pa.schema([("source_file", pa.string()), ("landed_at", pa.timestamp("us")), ("n_bytes", pa.int64())])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,9 +16,13 @@ class Location:
     """A file or folder. A path without a scheme lies on the cluster's default file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The location with its scheme and from the root, so that it means the same to everyone."""
+        return self._system.makeQualified(self._path).toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without a final slash."""
         return self._system.makeQualified(self._path).toUri().getPath().rstrip("/")

@@ -56,7 +56,7 @@ class Warehouse:
     def namespace(self, name: str) -> Namespace:
         """Open a namespace, creating it if need be. Write ``db.schema`` as ``db__schema``."""
         legal = catalog_name(name.lower())
-        namespace = Namespace(self.spark, self.prefix + legal, f"{self.root.rstrip('/')}/{legal}")
+        namespace = Namespace(self.spark, self.prefix + legal, Location(self.spark, f"{self.root}/{legal}").qualified())
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace.name)} LOCATION {_text(namespace.folder)}")
         return namespace
 

@@ -18,6 +18,8 @@ _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content
 # Landed files are mostly small, so a task should take many.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _UNWRAPPED = {
     "entity": "string",
     "source_file": "string",
@@ -36,6 +38,10 @@ def watch_landing(spark: SparkSession, root: str, *, files_per_batch: int = 100_
     Unlike a batch scan, Spark's file stream passes over empty files and names that start with ``_``
     or ``.``, so a producer can write under such a name and then rename.
     """
+    # The stream looks each batch's files up again, by default with a task for every file. It reads this
+    # limit from the session as it runs, so the limit has to stay set.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
     files = (
         spark.readStream.format("binaryFile")
         .schema(_WHOLE_FILES)

@@ -37,10 +37,6 @@ class StreamOptions:
     ) -> StreamingQuery:
         """Start a stream. It takes a copy of the settings, so the session's own stay as they were."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        common = {
-            "spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_partitions(spark)),
-            # A file stream looks its batch's files up again, by default with a task for each.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        }
-        with settings_applied(spark, {**common, **(settings or {})}):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_partitions(spark))}
+        with settings_applied(spark, {**partitions, **(settings or {})}):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()

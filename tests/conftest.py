@@ -1,31 +1,43 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from quayside.session import build_session, settings_applied
+from quayside.audit.ledger import Ledger
+from quayside.operators.intervals import MAX_DIRECT_INTERVALS
+from quayside.operators.skew import HOT_KEY_ROWS
+from quayside.session import build_session
 from quayside.sources.tables import Warehouse
-from tests.awkward_data import write_awkward_tables
+from tests.awkward_data import write_awkward_tables, write_tables
+from tests.helpers import assert_matches_sql
 
-# Under these settings small inputs take the paths of large ones: nothing is broadcast on account of its
-# size, and sorted data stays in several ranges. The zone has a half-hour offset and daylight saving.
+# Under these settings small inputs take the paths of large ones: nothing is broadcast on account of its size,
+# modest groups count as hot, and sorted data stays in several ranges. The zone has a half-hour offset and
+# daylight saving.
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Australia/Adelaide",
+    HOT_KEY_ROWS: "20",
+    MAX_DIRECT_INTERVALS: "40",
 }
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "quayside-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            # Tests are short, so quick compilation pays more than thorough optimization.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -36,30 +48,72 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def like_a_cluster(spark):
-    with settings_applied(spark, LIKE_A_CLUSTER):
-        yield
+def cluster(spark) -> SparkSession:
+    """A session in which small inputs are treated like large ones."""
+    return _session_with(spark, LIKE_A_CLUSTER)
+
+
+@pytest.fixture(params=["spark", "cluster"])
+def any_session(request) -> SparkSession:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def warehouse(spark):
+def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def ledger(warehouse) -> Ledger:
+    return Ledger(warehouse).create()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def supplied_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["supplied", "awkward"])
-def data_dir(request) -> str:
-    """The smallest supplied tables, then the awkward ones under cluster-like settings."""
-    if request.param == "supplied":
-        return str(request.getfixturevalue("data_root") / "sf0.001")
-    request.getfixturevalue("like_a_cluster")
-    return request.getfixturevalue("awkward_dir")
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
+def comparisons(request, spark):
+    """Compare the selected ``CASES`` of a test module with DuckDB, several at a time, and give each one's future.
+
+    The awkward tables are run under cluster-like settings.
+    """
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    settings = LIKE_A_CLUSTER if request.param == "awkward" else {}
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "comparisons" in item.fixturenames
+        if item.callspec.params["comparisons"] == request.param
+    ]
+
+    def compare(name: str) -> None:
+        query, sql = request.module.CASES[name]
+        assert_matches_sql(query(_session_with(spark, settings), folder), sql, folder)
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session

@@ -1,30 +1,81 @@
-"""Building small DataFrames and comparing results."""
+"""Building small inputs and comparing results."""
 
 from __future__ import annotations
 
 import contextlib
 import io
+import os
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from datetime import UTC, datetime
+from pathlib import Path
 from types import ModuleType
 
 import duckdb
-import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.catalog import queries_of
-from quayside.schemas import schema_of
+from quayside.catalog import Query, queries_of
+from quayside.schemas import DESTINATION, SOURCE, schema_of
 from quayside.sources.datasets import SCHEMAS
+from quayside.sources.tables import Warehouse
 from tests.awkward_data import arrow_table
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def day(number: int, hour: int = 0) -> datetime:
+    """A time in March 2021."""
+    return datetime(2021, 3, number, hour)
+
+
+def source(name: str) -> dict[str, str]:
+    return dict(zip(SOURCE, ("crm", "dbo", name), strict=True))
+
+
+def destination(name: str) -> dict[str, str]:
+    return dict(zip(DESTINATION, ("dw", "raw", name), strict=True))
+
+
+def request(request_id: int, name: str, **arguments: str | None) -> dict:
+    """A valid request to load the source of a name into the destination of that name."""
+    return {"request_id": request_id, **source(name), **destination(name), "cdc_type": "1", **arguments}
+
+
+def change(change_id: int, name: str, user_id: int | None, modified_at: datetime | None, **others) -> dict:
+    """An update whose version is its id, and which arrived when it was made."""
+    row = {"change_id": change_id, **source(name), "user_id": user_id, "user_name": f"v{change_id}", "operation": "U"}
+    return {**row, "change_version": change_id, "modified_at": modified_at, "arrived_at": modified_at, **others}
+
+
 def frame(spark: SparkSession, columns: Mapping[str, str], *rows: Mapping) -> DataFrame:
     """A DataFrame with the given columns; what a row leaves out is null."""
     return spark.createDataFrame(arrow_table(columns, rows), schema_of(columns))
 
 
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with a column whose evaluation fails, as if a task had died."""
+    return rows.withColumn(column, F.raise_error("the task died").cast(rows.schema[column].dataType))
+
+
+def land(root: Path, files: Mapping[str, str | bytes], at: datetime | None = None) -> str:
+    """Write files under a root, dated ``at`` in UTC."""
+    for name, content in files.items():
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+        if at:
+            os.utime(path, 2 * (at.replace(tzinfo=UTC).timestamp(),))
+    return str(root)
+
+
+def with_catalog_lost(warehouse: Warehouse) -> Warehouse:
+    """The same folders under names that the catalog has never seen, as in a new session without a metastore."""
+    return replace(warehouse, prefix=f"again{uuid.uuid4().hex[:12]}_")
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with fractions cut to twelve digits."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -34,32 +85,30 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     got, wanted = bag(actual), bag(expected)
     extra, missing = list((got - wanted).elements()), list((wanted - got).elements())
-    assert not extra and not missing, f"{len(extra)} unexpected, e.g. {extra[:3]}; {len(missing)} missing, e.g. {missing[:3]}"
+    assert not (extra or missing), f"{len(extra)} extra, such as {extra[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def duck(folder: str):
-    """A DuckDB connection with a view for each input table."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return connection
+def fetch(folder: str, sql: str) -> list[tuple]:
+    """Run a query in DuckDB, with a view for each input table of the folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        return connection.execute(sql).fetchall()
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    connection = duck(folder)
-    described = [(name, kind.lower()) for name, kind, *_ in connection.execute(f"DESCRIBE {sql}").fetchall()]
+    described = [(name, kind.lower()) for name, kind, *_ in fetch(folder, f"DESCRIBE {sql}")]
     assert actual.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in described]
-    assert_same_rows(actual, connection.execute(sql).fetchall())
+    assert_same_rows(actual, fetch(folder, sql))
 
 
-def with_sql(queries: ModuleType, statements: ModuleType):
-    """Run a test for every ``query`` of a module that has ``sql`` of the same name in another."""
-    cases = [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
+def with_sql(queries: ModuleType, statements: ModuleType) -> dict[str, tuple[Query, str]]:
+    """Every query of a module that has SQL of the same name in another."""
+    return {
+        name: (query, getattr(statements, name.upper()))
         for name, query in queries_of(queries).items()
         if hasattr(statements, name.upper())
-    ]
-    return pytest.mark.parametrize(("query", "sql"), cases)
+    }
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -1,4 +1,6 @@
-"""Every query whose result SQL can state, against DuckDB."""
+"""Every query whose result SQL can state, against DuckDB on supplied, awkward and empty tables."""
+
+import pytest
 
 from quayside.audit import duckdb_sql as audit_sql
 from quayside.audit import queries as audit
@@ -10,29 +12,17 @@ from quayside.monitoring import duckdb_sql as monitoring_sql
 from quayside.monitoring import queries as monitoring
 from quayside.plans import duckdb_sql as plans_sql
 from quayside.plans import queries as plans
-from tests.helpers import assert_matches_sql, with_sql
-
-
-@with_sql(calendars, calendars_sql)
-def test_calendars(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-
-@with_sql(landing, landing_sql)
-def test_landing(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-
-@with_sql(audit, audit_sql)
-def test_audit(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
+from tests.helpers import with_sql
 
-@with_sql(monitoring, monitoring_sql)
-def test_monitoring(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+CASES = {
+    **with_sql(plans, plans_sql),
+    **with_sql(monitoring, monitoring_sql),
+    **with_sql(audit, audit_sql),
+    **with_sql(landing, landing_sql),
+    **with_sql(calendars, calendars_sql),
+}
 
 
-@with_sql(plans, plans_sql)
-def test_plans(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
