@@ -66,7 +66,7 @@ def _append(spark: SparkSession, arguments: Arguments) -> None:
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
     """Stage the records and merge them, so that the targets hold each one's latest version."""
-    _loader(spark, arguments).merge_folders(arguments.root)
+    _loader(spark, arguments).merge_folder(arguments.root)
 
 
 def _load_new(spark: SparkSession, arguments: Arguments) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.cli import arguments as shared
 from quayside.cli.arguments import Arguments, Commands, Parser, add_command, add_group, table_name
-from quayside.schemas import SOURCE_CHANGES
-from quayside.sources.datasets import stream_dataset
+from quayside.schemas import CLOSE_CALLS, ETL_MESSAGE_LOG, ETL_TASK, SOURCE_CHANGES
+from quayside.sources.datasets import stream_rows
 from quayside.sources.tables import Table
 from quayside.streaming import landing, loads, monitors
 from quayside.streaming.options import StreamOptions
@@ -17,8 +17,8 @@ from quayside.streaming.options import StreamOptions
 def add_commands(commands: Commands) -> None:
     """Add ``stream`` and its jobs."""
     jobs = add_group(commands, "stream", "Follow a folder as files arrive in it.")
-    add_command(jobs, "fields", _fields, _with_inbox, _with_folder)
-    add_command(jobs, "records", _records, _with_inbox, _with_folder)
+    add_command(jobs, "fields", _fields, _with_inbox, _with_folder, _with_notifications)
+    add_command(jobs, "records", _records, _with_inbox, _with_folder, _with_notifications)
     append = add_command(jobs, "append", _append, _with_inbox, _with_table, shared.with_ledger)
     append.add_argument("--source", type=table_name, required=True, help="what the ledger calls the feed")
     add_command(jobs, "upsert", _upsert, _with_inbox, _with_table, shared.with_warehouse, shared.with_partitions)
@@ -37,48 +37,56 @@ def _with_folder(parser: Parser) -> None:
     parser.add_argument("folder", help="the Parquet folder to append to")
 
 
+def _with_notifications(parser: Parser) -> None:
+    parser.add_argument("--notifications", metavar="FOLDER", help="where listings of new files arrive, if anywhere")
+
+
 def _with_table(parser: Parser) -> None:
     parser.add_argument("table", type=table_name, help="the table to keep, as DATABASE.SCHEMA.TABLE")
 
 
 def _fields(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     """Announce each entity's fields once as JSON files land."""
-    files = landing.watch_landing(spark, arguments.inbox)
-    return landing.stream_discover_fields(files, arguments.folder, _options(arguments))
+    return landing.stream_discover_fields(_landed_files(spark, arguments), arguments.folder, _options(arguments))
 
 
 def _records(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     """Unwrap landing JSON files into records, and quarantine the bad ones."""
-    files = landing.watch_landing(spark, arguments.inbox)
-    return landing.stream_landing_records(files, arguments.folder, _options(arguments))
+    return landing.stream_landing_records(_landed_files(spark, arguments), arguments.folder, _options(arguments))
 
 
 def _append(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     """Append arriving changes to a stamped table, with one ledger run per batch."""
     ledger, warehouse = shared.ledger_of(spark, arguments), shared.warehouse_of(spark, arguments)
     sink = loads.AuditedAppend(ledger, warehouse, arguments.source, arguments.table, SOURCE_CHANGES)
-    return sink.start(stream_dataset(spark, arguments.inbox, "source_changes"), _options(arguments))
+    return sink.start(stream_rows(spark, arguments.inbox, SOURCE_CHANGES), _options(arguments))
 
 
 def _upsert(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     """Keep every source row's latest state as changes arrive."""
-    changes, target = stream_dataset(spark, arguments.inbox, "source_changes"), _table(spark, arguments)
+    changes, target = stream_rows(spark, arguments.inbox, SOURCE_CHANGES), _table(spark, arguments)
     return loads.stream_upsert_target(changes, target, _options(arguments), n_partitions=arguments.partitions)
 
 
 def _completions(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     """Match arriving run starts with their close calls."""
-    starts = stream_dataset(spark, arguments.inbox, "etl_task")
-    calls = stream_dataset(spark, arguments.calls, "close_calls")
+    starts = stream_rows(spark, arguments.inbox, ETL_TASK)
+    calls = stream_rows(spark, arguments.calls, CLOSE_CALLS)
     return monitors.stream_run_completions(starts, calls, arguments.folder, _options(arguments))
 
 
 def _failure_counts(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     """Keep hourly failure counts as log messages arrive."""
-    messages = stream_dataset(spark, arguments.inbox, "etl_message_log")
+    messages = stream_rows(spark, arguments.inbox, ETL_MESSAGE_LOG)
     return monitors.stream_failure_counts(messages, _table(spark, arguments), _options(arguments))
 
 
+def _landed_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.notifications:
+        return landing.follow_notifications(spark, arguments.inbox, arguments.notifications)
+    return landing.watch_landing(spark, arguments.inbox)
+
+
 def _options(arguments: Arguments) -> StreamOptions:
     return StreamOptions(arguments.checkpoint, arguments.interval)
 

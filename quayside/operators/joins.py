@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from quayside.functions.text import quote
 from quayside.operators.aggregates import total
 from quayside.operators.materialize import pin_and_measure
-from quayside.operators.skew import NESTED_TYPES, HotKeys, keys_equal, row_hash
+from quayside.operators.skew import NESTED_TYPES, HotKeys, hot_key_rows, keys_equal, row_hash
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -22,7 +22,8 @@ class Lookup:
 
     The table is pinned and measured once. If it is within Spark's broadcast threshold it is
     broadcast, and the rows joined to it never move. Otherwise the join shuffles, and the hot keys of
-    the rows are salted. Any further ``measures`` are taken in the same pass, and kept in ``measured``.
+    the rows are salted, as are those of the table in an inner join. Any further ``measures`` are taken
+    in the same pass, and kept in ``measured``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False, **measures: Column):
@@ -51,14 +52,13 @@ class Lookup:
             condition &= where
         if self.is_broadcast:
             return rows.join(F.broadcast(self._table), condition, how).drop(*self._aliases)
-        hot_keys = HotKeys(rows, keys)
-        if not hot_keys.exist:
-            return rows.join(self._table, condition, how).drop(*self._aliases)
-        # A hot key's rows are dealt out to several salts, and its table rows are copied for each.
-        salted = hot_keys.mark(rows, keys).withColumn("_salt", F.pmod(row_hash(rows), "_ways") + 1).drop("_ways")
-        copies = hot_keys.mark(self._table, self._aliases).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_ways")))
-        joined = salted.join(copies, condition & (F.col("_salt") == F.col("_copy")), how)
-        return joined.drop(*self._aliases, "_ways", "_salt", "_copy")
+        rows, table, salts = _salted(rows, keys, self._table, self._aliases, "_row")
+        if how == "inner" and self.measured["n_rows"] > hot_key_rows(rows.sparkSession):
+            table, rows, table_salts = _salted(table, self._aliases, rows, keys, "_table")
+            salts += table_salts
+        if salts:
+            condition &= keys_equal(salts[::2], salts[1::2], nulls_match=False)
+        return rows.join(table, condition, how).drop(*self._aliases, *salts)
 
 
 def lookup(
@@ -74,6 +74,21 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right, keys_equal(keys, aliases, nulls_match=True), how).drop(*aliases)
 
 
+def _salted(
+    dealt: DataFrame, dealt_keys: Sequence[str], copied: DataFrame, copied_keys: Sequence[str], side: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal each hot key's rows on one side out to several salts, and copy its rows on the other for each.
+
+    Also returns the two new columns that must agree, or none if no key is hot.
+    """
+    hot_keys, salt, copy = HotKeys(dealt, dealt_keys), f"{side}_salt", f"{side}_copy"
+    if not hot_keys.exist:
+        return dealt, copied, []
+    dealt = hot_keys.mark(dealt, dealt_keys).withColumn(salt, F.pmod(row_hash(dealt), "_ways") + 1)
+    copied = hot_keys.mark(copied, copied_keys).withColumn(copy, F.explode(F.sequence(F.lit(1), "_ways")))
+    return dealt.drop("_ways"), copied.drop("_ways"), [salt, copy]
+
+
 def _with_aliased_keys(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     aliases = [f"_key_{index}" for index in range(len(keys))]
     return table.withColumnsRenamed(dict(zip(keys, aliases, strict=True))), aliases

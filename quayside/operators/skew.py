@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
@@ -25,6 +25,11 @@ NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows that one key may have without being split."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 class HotKeys:
     """The hot keys of some rows, each with the number of tasks that its share calls for.
 
@@ -34,7 +39,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
-        limit = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+        limit = hot_key_rows(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         self._names = [f"_hot_{index}" for index in range(len(keys))]
         sample = rows.select(*map(quote, keys)).toDF(*self._names).sample(fraction, seed=0)

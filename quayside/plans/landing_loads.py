@@ -6,12 +6,14 @@ parsed and records that do not fit the columns go to a quarantine instead of fai
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.times import wall_clock
 from quayside.landing.ddl import DEFAULT_LAYERS, Layers
 from quayside.landing.delivery import Delivery
 from quayside.landing.quarantine import Quarantine
@@ -21,7 +23,7 @@ from quayside.landing.tables import STAGE, TARGET, EntityTables
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import Lookup
 from quayside.session import concurrently
-from quayside.sources.files import scan_landing
+from quayside.sources.files import list_files, read_files
 from quayside.sources.tables import Warehouse
 
 # A target also keeps, per row, when its file landed and which run wrote it.
@@ -64,9 +66,14 @@ class LandingLoader:
             winners, _ = concurrently(self.spark, partial(self._winners, delivery), partial(self._stage, delivery))
             self._merge(delivery, winners, lambda entity: self.tables.table(STAGE, entity).read(), {})
 
-    def merge_folders(self, *roots: str) -> None:
-        """Merge the files under each landing folder as one delivery."""
-        self.merge(*concurrently(self.spark, *(partial(scan_landing, self.spark, root) for root in roots)))
+    def merge_folder(self, root: str, *, inventory: DataFrame | None = None, split_at: Sequence[datetime] = ()) -> None:
+        """Merge the files under a landing folder, starting a new delivery at each of the times ``split_at``.
+
+        A store's ``inventory`` saves listing the folder, and its landing times survive a copy of the files.
+        """
+        listing = list_files(self.spark, root) if inventory is None else inventory
+        number = sum(((F.col("landed_at") >= wall_clock(time)).cast("int") for time in split_at), F.lit(0))
+        self.merge(*(read_files(root, listing.where(number == n)) for n in range(len(split_at) + 1)))
 
     def merge_stamped(self, delivery: Delivery, task_keys: Mapping[str, int]) -> None:
         """Merge a received delivery straight into the targets, stamping each entity's rows with its run's key."""

@@ -110,6 +110,9 @@ TARGET_ROWS = {**PERSON, **STAMPS, "is_deleted": "boolean", **dict.fromkeys(DEST
 
 LANDED_FILES = {"source_file": "string", "landed_at": "timestamp_ntz", "payload": "string"}
 
+# A landing folder's files without their content, as a listing, an inventory or notifications give them.
+FILE_LISTING = {"source_file": "string", "landed_at": "timestamp_ntz", "n_bytes": "bigint"}
+
 INVOICE_FACTS = {
     "invoice_id": "bigint",
     "account_id": "bigint",

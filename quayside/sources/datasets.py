@@ -44,9 +44,9 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return files if 2 * files.rdd.getNumPartitions() > n_cores else files.repartition(n_cores, "source_file")
 
 
-def stream_dataset(spark: SparkSession, inbox: str, name: str, *, files_per_batch: int = 1000) -> DataFrame:
-    """Read the Parquet files that arrive in ``inbox`` as a stream with a data set's schema."""
-    reader = spark.readStream.schema(schemas.schema_of(SCHEMAS[name]))
+def stream_rows(spark: SparkSession, inbox: str, columns: Mapping[str, str], files_per_batch: int = 1000) -> DataFrame:
+    """Read the Parquet files that arrive in ``inbox`` as a stream with declared columns."""
+    reader = spark.readStream.schema(schemas.schema_of(columns))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 

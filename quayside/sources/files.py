@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.aggregates import total
 from quayside.operators.materialize import pin_and_measure
+from quayside.schemas import FILE_LISTING, schema_of
 from quayside.sources.datasets import local_rows
 from quayside.sources.locations import Location
 
@@ -58,7 +59,7 @@ def list_files(spark: SparkSession, root: str, *, folders_per_task: int = FOLDER
     pending, passes = local_rows(spark, [{"source_file": ""}], {"source_file": "string"}), []
     is_folder = F.isnull("n_bytes")
     while True:
-        entries = pending.mapInArrow(walk, "source_file string, landed_at timestamp_ntz, n_bytes bigint")
+        entries = pending.mapInArrow(walk, schema_of(FILE_LISTING))
         entries, found = pin_and_measure(entries, n_folders=F.count_if(is_folder))
         passes.append(entries.where(~is_folder))
         if not found["n_folders"]:
@@ -70,8 +71,8 @@ def list_files(spark: SparkSession, root: str, *, folders_per_task: int = FOLDER
 def read_files(root: str, listing: DataFrame) -> DataFrame:
     """Read the listed files whole, as ``(source_file, landed_at, payload)``.
 
-    The listing comes from :func:`list_files` or from a store's inventory. Filter it first, and the
-    other files are never opened.
+    The listing comes from :func:`list_files`, from a store's inventory, or as a stream of its
+    notifications. Filter it first, and the other files are never opened.
     """
     spark = listing.sparkSession
     system, base = Location(spark, root).for_tasks()
@@ -88,8 +89,10 @@ def read_files(root: str, listing: DataFrame) -> DataFrame:
                     yield done.append_column("content", pa.array(contents, pa.binary()))
                     contents, n_bytes = [], 0
 
-    n_files, total_bytes = listing.agg(F.count("*"), total("n_bytes")).first()
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK, total_bytes // BYTES_PER_TASK)
+    n_tasks = spark.sparkContext.defaultParallelism
+    if not listing.isStreaming:
+        n_files, total_bytes = listing.agg(F.count("*"), total("n_bytes")).first()
+        n_tasks = max(n_tasks, n_files // FILES_PER_TASK, total_bytes // BYTES_PER_TASK)
     shares = listing.select("source_file", "landed_at").repartition(n_tasks, "source_file")
     contents = shares.mapInArrow(read, "source_file string, landed_at timestamp_ntz, content binary")
     return contents.select("source_file", "landed_at", F.col("content").cast("string").alias("payload"))

@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.times import utc_wall_clock
 from quayside.landing.records import FILE, parse_documents, unwrap_records
 from quayside.landing.schema import distinct_fields
-from quayside.schemas import schema_of
+from quayside.schemas import FILE_LISTING, schema_of
+from quayside.sources.datasets import stream_rows
+from quayside.sources.files import read_files
 from quayside.sources.locations import Location
 from quayside.streaming.options import StreamOptions
 
@@ -32,11 +34,20 @@ _UNWRAPPED = {
 }
 
 
+def follow_notifications(spark: SparkSession, root: str, inbox: str) -> DataFrame:
+    """The files under a landing folder that are announced by listings arriving in ``inbox``.
+
+    The folder itself is never listed, so a batch costs the same however many files landed before.
+    """
+    return read_files(root, stream_rows(spark, inbox, FILE_LISTING))
+
+
 def watch_landing(spark: SparkSession, root: str, *, files_per_batch: int = 100_000) -> DataFrame:
     """The files that appear under a landing folder, each read whole and only once, however old it is.
 
-    Unlike a batch scan, Spark's file stream passes over empty files and names that start with ``_``
-    or ``.``, so a producer can write under such a name and then rename.
+    This needs no notifications, but lists the whole folder for every batch. Spark's file stream also
+    passes over empty files and names that start with ``_`` or ``.``, so a producer can write under
+    such a name and then rename.
     """
     # The stream looks each batch's files up again, by default with a task for every file. It reads this
     # limit from the session as it runs, so the limit has to stay set.

@@ -63,7 +63,7 @@ def test_resuming_after_a_stop_loads_no_change_twice(spark, warehouse, loader, m
     again.resume(requests(spark, request(1, "a"), request(2, "silent")), feed, day(2))
     assert_same_rows(again.target.read().select("user_name", "etl_task_key"), [("v1", 3), ("v2", 3), ("v3", 2)])
     assert_same_rows(again.quarantine.read().select("user_name", "etl_task_key"), [("v1", 1)])
-    assert_same_rows(again.ledger.runs().where("successful_processing_ind").select(*COUNTS), [(3, 0, 2, 2), (4, 0, 0, 0)])
+    assert_same_rows(again.ledger.runs().select(*COUNTS).dropna(), [(3, 0, 2, 2), (4, 0, 0, 0)])
 
 
 def test_a_version_load_takes_undated_changes_and_then_nothing_more(spark, loader):

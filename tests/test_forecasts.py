@@ -36,7 +36,8 @@ def test_risk_ranks_held_out_runs(spark, data_root):
 
 def test_durations_beat_the_median_on_held_out_runs(spark, data_root):
     folder = str(data_root / "sf0.01")
-    ((median,),) = fetch(folder, f"SELECT median(seconds) FROM {RUNS} WHERE is_success AND execution_stop_date < '2019-12-01'")
+    training = f"{RUNS} WHERE is_success AND execution_stop_date < '2019-12-01'"
+    ((median,),) = fetch(folder, f"SELECT median(seconds) FROM {training}")
     forecast = queries.run_duration_forecast(spark, folder).collect()
 
     def error(predict) -> float:
@@ -47,8 +48,9 @@ def test_durations_beat_the_median_on_held_out_runs(spark, data_root):
 
 def test_volumes_beat_each_sources_mean_on_held_out_days(spark, data_root):
     folder = str(data_root / "sf0.01")
-    sql = "SELECT (source_db, source_schema, source_tbl), arrived_at::DATE, count(DISTINCT change_id) FROM source_changes"
-    daily, means = {(source, when): n for source, when, n in fetch(folder, f"{sql} GROUP BY ALL")}, {}
+    sql = """SELECT (source_db, source_schema, source_tbl), arrived_at::DATE, count(DISTINCT change_id)
+        FROM source_changes GROUP BY ALL"""
+    daily, means = {(source, when): n for source, when, n in fetch(folder, sql)}, {}
     for (source, when), n in daily.items():
         if date(2019, 10, 1) <= when < date(2019, 12, 1):
             means[source] = means.get(source, 0) + n / 61
@@ -63,8 +65,10 @@ def test_volumes_beat_each_sources_mean_on_held_out_days(spark, data_root):
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_odd_runs_all_get_usable_scores(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    risks, durations = queries.run_failure_risk(spark, folder).collect(), queries.run_duration_forecast(spark, folder).collect()
-    assert_same_rows([row[:2] for row in risks], fetch(folder, f"SELECT task_key, NOT is_success FROM {RUNS} WHERE is_scored"))
+    risks = queries.run_failure_risk(spark, folder).collect()
+    outcomes = fetch(folder, f"SELECT task_key, NOT is_success FROM {RUNS} WHERE is_scored")
+    assert_same_rows([row[:2] for row in risks], outcomes)
+    durations = queries.run_duration_forecast(spark, folder).collect()
     timed = fetch(folder, f"SELECT task_key, seconds FROM {RUNS} WHERE is_scored AND is_success")
     assert_same_rows([row[:2] for row in durations], timed)
     assert all(0 <= row.risk <= 1 for row in risks)
@@ -75,8 +79,8 @@ def test_odd_runs_all_get_usable_scores(spark, request, tables):
 @pytest.mark.parametrize("forecast", [runs.run_failure_risk, runs.run_duration_forecast])
 def test_a_score_depends_neither_on_later_outcomes_nor_on_partitioning(spark, cluster, supplied_dir, forecast):
     moment, stop = wall_clock(datetime(2019, 12, 16)), F.col("execution_stop_date")
-    delayed = F.when(stop > moment, stop + F.expr("INTERVAL 9 HOURS")).otherwise(stop)
-    ledgers = read_runs(spark, supplied_dir), read_runs(cluster, supplied_dir).withColumn("execution_stop_date", delayed)
+    delayed = {"execution_stop_date": F.when(stop > moment, stop + F.expr("INTERVAL 9 HOURS")).otherwise(stop)}
+    ledgers = read_runs(spark, supplied_dir), read_runs(cluster, supplied_dir).withColumns(delayed)
     early = {run.task_key for run in ledgers[0].where(F.col("execution_start_date") <= moment).collect()}
     before, after = ({key: score for key, _, score in forecast(rows, LATEST_PERIOD).collect()} for rows in ledgers)
     assert early & before.keys()

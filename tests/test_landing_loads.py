@@ -51,7 +51,7 @@ def test_a_bad_file_fails_a_job_unless_skipping_is_asked_for(spark, warehouse, t
     with pytest.raises(BadLandingFile):
         landing_setup.discover_folder(spark, root)
     with pytest.raises(BadLandingFile):
-        LandingLoader(warehouse, skip_bad_files=False).merge_folders(root)
+        LandingLoader(warehouse, skip_bad_files=False).merge_folder(root)
     assert landing_setup.validate_folder(warehouse, root, skip_bad_files=True).count() == 2
     kept = Quarantine(warehouse).read().select("source_file", F.col("payload").cast("binary"), "reason")
     assert_same_rows(kept, [("users/latin", files["users/latin"], "bad_json"), ("users/empty", b"", "bad_json")])
@@ -67,7 +67,7 @@ def test_the_script_holds_the_statements_in_order_and_is_replaced(spark, tmp_pat
 
 def test_provisioning_empties_filled_tables_which_refuse_long_text(spark, warehouse, tmp_path):
     root = land(tmp_path, {"users/1": users(a={"name": "x"}), "Users/1": users(a={"age": 1})})
-    LandingLoader(warehouse).merge_folders(root)
+    LandingLoader(warehouse).merge_folder(root)
     tables = landing_setup.provision_tables(warehouse, root)
     described = tables.describe().groupBy("table_name", "data_type", "n_rows").count()
     assert_same_rows(described.drop("table_name"), [("varchar(5000)", 0, 3)] * 4)

@@ -37,7 +37,8 @@ def test_started_runs_are_stored_as_returned_and_invalid_requests_are_set_aside(
     invalid = [request(2, "a", dest_tbl=None), request(3, "a", cdc_type="1.0")]
     opened = start(ledger, day(1), request(9, "b", task_name="it's"), request(1, "a"), *invalid)
     shown = ["task_key", "source_tbl", "task_name", "cdc_min_date", "cdc_max_date", "sys_change_version_start"]
-    assert_same_rows(opened.select(shown), [(1, "a", None, BEGINNING, day(1), -1), (2, "b", "it's", BEGINNING, day(1), -1)])
+    first_window = (BEGINNING, day(1), -1)
+    assert_same_rows(opened.select(shown), [(1, "a", None, *first_window), (2, "b", "it's", *first_window)])
     assert_same_rows(ledger.runs().where("execution_stop_date IS NULL").select(shown), opened.select(shown))
     rejected = ledger.rejected_requests.read().select("request_id", "reason")
     assert_same_rows(rejected, [(2, "dest_tbl is missing"), (3, "cdc_type is not a number")])
@@ -48,7 +49,8 @@ def test_only_a_success_moves_the_checkpoint(spark, warehouse, ledger):
     start(ledger, day(2), request(1, "a"))
     requests = [request(1, "a"), request(2, "a", full_load_ind="Y"), request(3, "a", dest_tbl="other")]
     bounds = ["request_id", "cdc_min_date", "sys_change_version_start"]
-    assert_same_rows(start(ledger, day(3), *requests).select(bounds), [(1, day(1), 5), (2, BEGINNING, 5), (3, day(1), 5)])
+    shared = start(ledger, day(3), *requests).select(bounds)
+    assert_same_rows(shared, [(1, day(1), 5), (2, BEGINNING, 5), (3, day(1), 5)])
 
     own = start(Ledger(warehouse, checkpoint_by=ROUTE), day(4), *requests).select(bounds)
     assert_same_rows(own, [(1, day(1), 5), (2, BEGINNING, 5), (3, BEGINNING, -1)])
@@ -61,7 +63,8 @@ def test_a_runs_latest_successful_close_wins_in_whatever_order_calls_come(spark,
     def call(call_id, at, **others):
         return {"call_id": call_id, "task_key": "1", **destination("a"), "called_at": at, **others}
 
-    ledger.end_runs(frame(spark, CLOSE_CALLS, call(1, day(3)), call(2, day(4), dest_db=None)), counts(spark, 1, 1, None))
+    first_calls = frame(spark, CLOSE_CALLS, call(1, day(3)), call(2, day(4), dest_db=None))
+    ledger.end_runs(first_calls, counts(spark, 1, 1, None))
     ledger.end_runs(frame(spark, CLOSE_CALLS, call(3, day(2))), counts(spark))
     results = ["execution_stop_date", "extract_row_count", "target_final_row_count", "successful_processing_ind"]
     assert_same_rows(ledger.runs().select("task_key", *results), [(1, day(3), 2, 3, True), (2, None, None, None, None)])

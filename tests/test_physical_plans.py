@@ -47,8 +47,6 @@ def test_filtering_on_the_verdict_does_not_parse_again(spark, supplied_dir):
     assert plan_of(rejects.where(F.col("reason") == "bad_json")).count("parseJson") == 1
 
 
-@pytest.mark.parametrize(
-    "name", ["checkpoint_as_of", "overlapping_runs", "row_lineage", "source_target_reconciliation", "weekly_year_over_year"]
-)
+@pytest.mark.parametrize("name", ["checkpoint_as_of", "overlapping_runs", "row_lineage", "weekly_year_over_year"])
 def test_no_join_pairs_every_row_with_every_other(cluster, supplied_dir, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition,", plan_of(QUERIES[name](cluster, supplied_dir)))

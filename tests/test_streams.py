@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside.schemas import SOURCE_CHANGES
-from quayside.sources.datasets import SCHEMAS, stream_dataset
+from quayside.sources.datasets import SCHEMAS, stream_rows
 from quayside.streaming import landing, loads, monitors
 from quayside.streaming.options import StreamOptions
 from tests.awkward_data import arrow_table
@@ -22,7 +22,7 @@ class Inbox:
     def __init__(self, spark, root: Path, name: str):
         self._folder, self._name = root / name, name
         self._folder.mkdir()
-        self.stream = stream_dataset(spark, str(self._folder), name)
+        self.stream = stream_rows(spark, str(self._folder), SCHEMAS[name])
 
     def deliver(self, *rows) -> None:
         number = len(list(self._folder.iterdir()))
