@@ -109,6 +109,20 @@ SELECT invoice_id, holiday_uk, holiday_uk IS NOT NULL AS is_holiday_uk,
     (SELECT holiday_uk FROM calendar WHERE y = 2014 AND md = days.md) AS holiday_uk_literal
 {_DATED}"""
 
+HOLIDAY_CORRECTIONS = f"""
+WITH {_DAYS},
+both_ways AS (
+    SELECT d AS date, 'UK' AS country, holiday_uk AS holiday,
+        (SELECT holiday_uk FROM days WHERE y = 2014 AND md = calendar.md) AS literal_holiday
+    FROM calendar
+    UNION ALL
+    SELECT d, 'US', holiday_usa, if(count(DISTINCT md) OVER (PARTITION BY holiday_usa) = 1, holiday_usa, NULL)
+    FROM calendar
+)
+SELECT b.*, count(invoice_id) AS n_invoices, {_AMOUNT} AS amount
+FROM both_ways b LEFT JOIN invoices i ON invoice_date = date AND i.country = b.country
+WHERE (holiday IS NULL) <> (literal_holiday IS NULL) GROUP BY ALL"""
+
 ATTACH_CALENDAR = f"""
 WITH {_DAYS}
 SELECT invoice_id,

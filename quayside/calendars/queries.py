@@ -58,6 +58,11 @@ def invoices_by_calendar_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals.totals_by_member(_invoices(spark, sf_dir, "invoice_date", "amount"), table.read())
 
 
+def holiday_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days that are holidays by the true rules or by the literal ones but not both, with their invoices."""
+    return totals.holiday_corrections(_invoices(spark, sf_dir, "country", "invoice_date", "amount"))
+
+
 def weekday_extents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each weekday's first date, last date and count in every month, with the amount per such day."""
     return weekdays.weekday_extents(_invoices(spark, sf_dir, "invoice_date", "amount"))

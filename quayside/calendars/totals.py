@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.calendars.dimension import DEFAULT_CALENDAR, UNKNOWN_KEY, Calendar
 from quayside.functions.dates import with_date_attributes
+from quayside.functions.rows import stacked
 from quayside.functions.text import text_array
 from quayside.operators.aggregates import or_zero, total
 from quayside.operators.materialize import pin
@@ -28,15 +29,30 @@ def total_amount() -> Column:
     return total("amount").cast(MONEY).alias("amount")
 
 
-def with_invoice_totals(days: DataFrame, invoices: DataFrame, key: str, invoice_key: Column) -> DataFrame:
-    """Add to calendar rows the ``n_invoices`` and ``amount`` of the invoices whose key is theirs; 0 if none."""
-    totals = invoices.groupBy(invoice_key.alias(key)).agg(F.count("*").alias("n_invoices"), total_amount())
-    return days.join(totals, key, "left").withColumns({name: or_zero(name) for name in ("n_invoices", "amount")})
+def with_invoice_totals(days: DataFrame, invoices: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to calendar rows the ``n_invoices`` and ``amount`` of the invoices that share their keys; 0 if none."""
+    totals = invoices.groupBy(*keys).agg(F.count("*").alias("n_invoices"), total_amount())
+    return days.join(totals, keys, "left").withColumns({name: or_zero(name) for name in ("n_invoices", "amount")})
 
 
 def totals_by_member(invoices: DataFrame, dimension: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every row of a stored dimension, the unknown member too, with the invoices that fall on it."""
-    return with_invoice_totals(dimension, invoices, "date_key", calendar.key(F.col("invoice_date")))
+    keyed = invoices.withColumn("date_key", calendar.key(F.col("invoice_date")))
+    return with_invoice_totals(dimension, keyed, ["date_key"])
+
+
+def holiday_corrections(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The days that gain or lose a holiday when a dimension with literal holidays is rebuilt with the true ones.
+
+    Each comes with that country's invoices of the day, whose reports the change would alter.
+    """
+    names = ("holiday_uk", "holiday_usa")
+    days = with_date_attributes(calendar.days(invoices.sparkSession, ["date"]), "date", names)
+    days = with_date_attributes(days, "date", names, prefix="literal_", literal_holidays=True)
+    by_country = [(F.lit(country), name, f"literal_{name}") for country, name in zip(("UK", "US"), names, strict=True)]
+    holidays = days.select("date", stacked(("country", "holiday", "literal_holiday"), *by_country))
+    changed = holidays.where(F.isnull("holiday") != F.isnull("literal_holiday"))
+    return with_invoice_totals(changed, invoices.withColumnRenamed("invoice_date", "date"), ["date", "country"])
 
 
 def revenue_by_day_type(orders: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

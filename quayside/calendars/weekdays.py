@@ -21,9 +21,10 @@ _MONTH_AND_WEEKDAY = ("year", "month", "day_of_week_usa")
 
 def weekday_extents(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each weekday's first date, last date and count in every month, with what was invoiced on them."""
-    days, dated = calendar.days(invoices.sparkSession, ["date", "date_key", *_MONTH_AND_WEEKDAY]), F.col("invoice_date")
+    days = calendar.days(invoices.sparkSession, ["date", "date_key", *_MONTH_AND_WEEKDAY])
+    covered = invoices.withColumnRenamed("invoice_date", "date").where(calendar.covers(F.col("date")))
     extents = (
-        with_invoice_totals(days, invoices.where(calendar.covers(dated)), "date", dated)
+        with_invoice_totals(days, covered, ["date"])
         .groupBy(*_MONTH_AND_WEEKDAY)
         .agg(
             F.min("date_key").alias("first_key"),
@@ -75,8 +76,8 @@ def day_after_nth_weekday(
 ) -> DataFrame:
     """Number a month's given weekdays in every year, and total the invoices of the day after each."""
     following = rank_weekdays(invoices.sparkSession, month, weekday, calendar).withColumn("date", F.date_add("date", 1))
-    on_next_weekday = invoices.where(F.dayofweek("invoice_date") == weekday % 7 + 1)
-    return with_invoice_totals(following, on_next_weekday, "date", F.col("invoice_date")).select(
+    on_next_weekday = invoices.withColumnRenamed("invoice_date", "date").where(F.dayofweek("date") == weekday % 7 + 1)
+    return with_invoice_totals(following, on_next_weekday, ["date"]).select(
         "year",
         "n",
         F.col("date_key").alias("anchor_key"),

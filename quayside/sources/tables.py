@@ -190,6 +190,7 @@ class Table:
         stored = self._snapshots.partitions(folders)
         if stored:
             self._check_partitioning({name.partition("=")[0] for name in stored})
+        Location(self.spark, folders[0]).make_folder()
         layout = f"PARTITIONED BY ({self._partitioning.column} bigint)" if self._partitioning else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({_definitions(columns)}) USING parquet {layout} LOCATION {_text(folders[0])}"
