@@ -76,14 +76,17 @@ class Ledger:
         return as_runs(self.etl_task.read())
 
     def start_runs(self, requests: DataFrame, counts: DataFrame, at: datetime | None = None) -> DataFrame:
-        """Open the valid requests as :meth:`open_runs` does, and store the others with their reasons."""
+        """Open the valid requests as :meth:`open_runs` does, and set the others aside."""
         at = time_or_now(at)
-        rejected = invalid_requests(requests).withColumn("rejected_at", wall_clock(at))
         opened, _ = concurrently(
-            self.spark, lambda: self.open_runs(requests, counts, at), lambda: self.rejected_requests.append(rejected)
+            self.spark, lambda: self.open_runs(requests, counts, at), lambda: self.set_aside_invalid(requests, at)
         )
         return opened
 
+    def set_aside_invalid(self, requests: DataFrame, at: datetime | None = None) -> None:
+        """Store the requests for which no run can be opened, each with its reason."""
+        self.rejected_requests.append(invalid_requests(requests).withColumn("rejected_at", wall_clock(time_or_now(at))))
+
     def open_runs(self, requests: DataFrame, counts: DataFrame, at: datetime | None = None) -> DataFrame:
         """Open a run for every valid request, with keys in ``request_id`` order.
 
@@ -137,3 +140,8 @@ class Ledger:
         answers = pin(closing.answer_close_calls(calls, self._starts.read(), counts))
         self._closes.append(closing.closes_of(answers))
         return answers
+
+    def compact(self) -> None:
+        """Merge the small files that many appends leave behind. No row changes."""
+        tables = (self._starts, self._closes, self.log.table, self.rejected_requests)
+        concurrently(self.spark, *(table.compact for table in tables))

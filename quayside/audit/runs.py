@@ -77,3 +77,8 @@ def with_state(runs: DataFrame, messages: DataFrame) -> DataFrame:
     logged = messages.select("task_key", F.lit(True).alias("is_logged")).distinct()
     state = F.when(is_success(), "success").when(F.col("is_logged"), "failed").otherwise("open")
     return runs.join(logged, "task_key", "left").withColumn("state", state).drop("is_logged")
+
+
+def failed_runs(runs: DataFrame, messages: DataFrame) -> DataFrame:
+    """The runs that are no success and have a message in the log."""
+    return with_state(runs.where(~is_success()), messages).where("state = 'failed'")

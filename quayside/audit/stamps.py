@@ -11,6 +11,8 @@ INSERT_STAMP = ("insert_task_key", "inserted_at", "inserted_by")
 
 DEFAULT_USER = "loader"
 
+STAMP_COUNTS = {**dict.fromkeys(DESTINATION, "string"), "etl_task_key": "bigint", "n_rows": "bigint"}
+
 
 def with_stamps(rows: DataFrame, task_key: Column, time: Column, user: str = DEFAULT_USER) -> DataFrame:
     """Stamp new rows as both added and last written by a run."""

@@ -52,6 +52,11 @@ def table_name(text: str) -> tuple[str, ...]:
     return names
 
 
+def add_table(parser: Parser, default: str) -> None:
+    """Add the option that names a command's table."""
+    parser.add_argument("--table", type=table_name, default=default, help="default: %(default)s")
+
+
 def with_warehouse(parser: Parser) -> None:
     """Where the tables are stored."""
     parser.add_argument("--warehouse", required=True, metavar="FOLDER", help="where the tables are stored")

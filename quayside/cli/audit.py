@@ -23,6 +23,7 @@ def add_commands(commands: Commands) -> None:
     add_command(jobs, "start", _start_queued, *on_queue, shared.with_time)
     add_command(jobs, "end", _end_queued, *on_queue)
     add_command(jobs, "log", _log_queued, *on_queue)
+    add_command(jobs, "compact", _compact, shared.with_ledger)
     add_command(jobs, "runs", _runs, shared.with_ledger, shared.with_output)
     add_command(jobs, "messages", _messages, shared.with_ledger, shared.with_output)
 
@@ -74,6 +75,11 @@ def _log_queued(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return shared.ledger_of(spark, arguments).log.log_failures(read_dataset(spark, arguments.data, "failure_calls"))
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files of the audit tables."""
+    shared.ledger_of(spark, arguments).compact()
+
+
 def _runs(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Read the ledger."""
     return shared.ledger_of(spark, arguments).etl_task.read()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.cli import arguments as shared
 from quayside.cli.arguments import Arguments, Commands, Parser, add_command, add_group
+from quayside.landing.invoices import invoice_files, load_invoices
 from quayside.plans import landing_setup
 from quayside.plans.landing_audited import load_new_from_folder
 from quayside.plans.landing_loads import LandingLoader
-from quayside.sources.files import scan_landing
+from quayside.sources.files import list_files, read_files, scan_landing
 
 
 def add_commands(commands: Commands) -> None:
@@ -23,6 +24,9 @@ def add_commands(commands: Commands) -> None:
     add_command(jobs, "append", _append, _with_root, shared.with_warehouse)
     add_command(jobs, "merge", _merge, _with_root, shared.with_warehouse)
     add_command(jobs, "load-new", _load_new, _with_root, shared.with_ledger, shared.with_time, shared.with_output)
+    invoices = add_command(jobs, "invoices", _invoices, shared.with_warehouse)
+    invoices.add_argument("root", help="the landing folder")
+    shared.add_table(invoices, "dw.core.invoices")
 
 
 def _with_root(parser: Parser) -> None:
@@ -75,6 +79,13 @@ def _load_new(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return load_new_from_folder(loader, ledger, arguments.root, arguments.at)
 
 
+def _invoices(spark: SparkSession, arguments: Arguments) -> None:
+    """Refill a typed invoice table, and beside it a report of the values that do not convert."""
+    warehouse, (*namespace, name) = shared.warehouse_of(spark, arguments), arguments.table
+    facts, report = warehouse.table(*namespace, name), warehouse.table(*namespace, f"{name}_unconverted")
+    load_invoices(read_files(arguments.root, invoice_files(list_files(spark, arguments.root))), facts, report)
+
+
 def _loader(spark: SparkSession, arguments: Arguments) -> LandingLoader:
     warehouse, layers = shared.warehouse_of(spark, arguments), shared.layers_of(arguments)
     return LandingLoader(warehouse, layers, skip_bad_files=arguments.skip_bad_files)

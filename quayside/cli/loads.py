@@ -7,16 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.audit.runs import with_state
+from quayside.audit.runs import failed_runs
 from quayside.calendars.dimension import DEFAULT_CALENDAR, Calendar
 from quayside.cli import arguments as shared
-from quayside.cli.arguments import Arguments, Commands, Parser, add_command, add_group, assignment, table_name
+from quayside.cli.arguments import Arguments, Commands, Parser, add_command, add_group, assignment
 from quayside.operators.merge import update_where
 from quayside.plans.audited import ChangeLoader
 from quayside.plans.batches import run_batches
 from quayside.plans.export import export_target
+from quayside.plans.keyed_merge import KeyedMerge
 from quayside.plans.rollback import Rollback
+from quayside.plans.surrogate_keys import SurrogateKeys, source_rows
 from quayside.sources.datasets import read_dataset
+from quayside.sources.tables import Namespace
+
+_DEFAULT_TARGET = "dw.core.target_rows"
 
 _MODES = {
     "append": ChangeLoader.append,
@@ -29,7 +34,7 @@ _MODES = {
 
 
 def add_commands(commands: Commands) -> None:
-    """Add ``load``, ``target`` and ``calendar``."""
+    """Add the commands that write the change feed and the calendar to tables."""
     load = add_command(commands, "load", _load, _with_target, shared.with_data, shared.with_time, shared.with_output)
     load.add_argument("mode", choices=_MODES, help="how the changes are applied")
 
@@ -41,23 +46,46 @@ def add_commands(commands: Commands) -> None:
     update.add_argument("--where", required=True, metavar="SQL", help="the condition that rows must meet")
     update.add_argument("assignments", type=assignment, nargs="+", metavar="COLUMN=SQL", help="the new values")
 
+    from_feed = (shared.with_warehouse, shared.with_data)
+    merge = add_command(commands, "keyed-merge", _keyed_merge, *from_feed, shared.with_partitions, shared.with_output)
+    shared.add_table(merge, "dw.core.merged_rows")
+    keys = add_command(commands, "surrogate-keys", _surrogate_keys, *from_feed)
+    keys.add_argument("load_number", type=int, help="recorded with each new key")
+    shared.add_table(keys, "dw.core.surrogate_keys")
+
     calendar = add_command(commands, "calendar", _calendar, shared.with_warehouse)
-    calendar.add_argument("--table", type=table_name, default="dw.core.dim_date", help="default: %(default)s")
+    shared.add_table(calendar, "dw.core.dim_date")
     calendar.add_argument("--start", type=date.fromisoformat, default=DEFAULT_CALENDAR.start, help="the first day")
     calendar.add_argument("--end", type=date.fromisoformat, default=DEFAULT_CALENDAR.end, help="the day after the last")
     calendar.add_argument("--literal-holidays", action="store_true", help="let no holiday move from year to year")
 
+    superseded = add_command(commands, "superseded", _superseded, shared.with_warehouse)
+    shared.add_table(superseded, _DEFAULT_TARGET)
+
 
 def _with_target(parser: Parser) -> None:
     shared.with_ledger(parser)
     shared.with_partitions(parser)
-    parser.add_argument("--target", type=table_name, default="dw.core.target_rows", help="default: %(default)s")
+    shared.add_table(parser, _DEFAULT_TARGET)
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run the audited loads in run_requests from source_changes."""
-    requests, changes = (read_dataset(spark, arguments.data, name) for name in ("run_requests", "source_changes"))
-    return _MODES[arguments.mode](_loader(spark, arguments), requests, changes, arguments.at)
+    loader, (requests, changes) = _loader(spark, arguments), _requests_and_changes(spark, arguments)
+    loader.ledger.set_aside_invalid(requests, arguments.at)
+    return _MODES[arguments.mode](loader, requests, changes, arguments.at)
+
+
+def _keyed_merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Merge source_changes into each destination on the key columns that its request names."""
+    merge = KeyedMerge(*_place_of(spark, arguments), n_partitions=arguments.partitions)
+    return merge.merge(*_requests_and_changes(spark, arguments))
+
+
+def _surrogate_keys(spark: SparkSession, arguments: Arguments) -> None:
+    """Give warehouse keys to the rows in source_changes that have none yet."""
+    rows = source_rows(read_dataset(spark, arguments.data, "source_changes"))
+    SurrogateKeys(*_place_of(spark, arguments)).assign(rows, arguments.load_number)
 
 
 def _import(spark: SparkSession, arguments: Arguments) -> None:
@@ -68,7 +96,7 @@ def _import(spark: SparkSession, arguments: Arguments) -> None:
 def _rollback(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Move the rows that logged failures added to the quarantine."""
     loader = _loader(spark, arguments)
-    rollback = Rollback(with_state(loader.ledger.runs(), loader.ledger.log.read()).where("state = 'failed'"))
+    rollback = Rollback(failed_runs(loader.ledger.runs(), loader.ledger.log.read()))
     removed = rollback.apply(loader.target, loader.quarantine)
     return rollback.report(loader.target.read(), removed)
 
@@ -90,7 +118,21 @@ def _calendar(spark: SparkSession, arguments: Arguments) -> None:
     calendar.publish(shared.warehouse_of(spark, arguments).table(*arguments.table))
 
 
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the snapshot folders that a table no longer reads."""
+    for folder in shared.warehouse_of(spark, arguments).table(*arguments.table).superseded_folders():
+        print(folder)
+
+
 def _loader(spark: SparkSession, arguments: Arguments) -> ChangeLoader:
-    database, schema, name = arguments.target
-    namespace = shared.warehouse_of(spark, arguments).namespace(f"{database}__{schema}")
-    return ChangeLoader(shared.ledger_of(spark, arguments), namespace, name, n_partitions=arguments.partitions)
+    ledger = shared.ledger_of(spark, arguments)
+    return ChangeLoader(ledger, *_place_of(spark, arguments), n_partitions=arguments.partitions)
+
+
+def _place_of(spark: SparkSession, arguments: Arguments) -> tuple[Namespace, str]:
+    database, schema, name = arguments.table
+    return shared.warehouse_of(spark, arguments).namespace(f"{database}__{schema}"), name
+
+
+def _requests_and_changes(spark: SparkSession, arguments: Arguments) -> list[DataFrame]:
+    return [read_dataset(spark, arguments.data, name) for name in ("run_requests", "source_changes")]

@@ -27,6 +27,7 @@ class Delivery:
         rows = records.select(
             *FILE,
             "record_key",
+            "field_names",
             "fields",
             F.when(F.col("is_too_long"), TOO_LONG).otherwise(F.col("reason")).alias("reason"),
             F.when(F.col("is_too_long"), F.to_json("fields")).otherwise(F.col("payload")).alias("payload"),
@@ -46,7 +47,7 @@ class Delivery:
 
     def fields(self) -> DataFrame:
         """The distinct ``(entity, field)`` pairs, those of overlong records included."""
-        return distinct_fields(self._rows.withColumn("field_names", F.map_keys("fields")))
+        return distinct_fields(self._rows)
 
     def rejects(self) -> DataFrame:
         """The bad files and the records with a cell too long for its column."""

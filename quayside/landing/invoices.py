@@ -14,6 +14,8 @@ from quayside.operators.materialize import pin
 from quayside.session import concurrently
 from quayside.sources.tables import Table
 
+ENTITY = "Invoices"
+
 # The spellings that convert.
 _AMOUNT = r"-?[0-9]{1,12}(\.[0-9]{1,2})?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -34,13 +36,18 @@ def load_invoices(files: DataFrame, facts: Table, report: Table, calendar: Calen
     )
 
 
-def convert_invoices(files: DataFrame, entity: str = "Invoices") -> DataFrame:
+def invoice_files(files: DataFrame) -> DataFrame:
+    """Those of the files, or of a listing, that belong to the invoice entity."""
+    return files.where(F.col("source_file").startswith(f"{ENTITY}/"))
+
+
+def convert_invoices(files: DataFrame) -> DataFrame:
     """Each invoice's latest record, with ``total`` and ``issued_on`` both as text and converted.
 
     Nothing is trimmed or rounded: a text that is not exactly an amount or a date converts to null.
     """
-    own_files, fields = files.where(F.col("source_file").startswith(f"{entity}/")), F.col("fields")
-    texts = unwrap_records(parse_documents(own_files)).select(
+    fields = F.col("fields")
+    texts = unwrap_records(parse_documents(invoice_files(files))).select(
         "record_key",
         "source_file",
         "landed_at",

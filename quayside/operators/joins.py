@@ -7,14 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from quayside.functions.text import quote
 from quayside.operators.aggregates import total
 from quayside.operators.materialize import pin_and_measure
-from quayside.operators.skew import NESTED_TYPES, HotKeys, hot_key_rows, keys_equal, row_hash
+from quayside.operators.skew import HotKeys, hot_key_rows, keys_equal, row_hash
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 
 
 class Lookup:
@@ -96,8 +97,8 @@ def _with_aliased_keys(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
 
 def _text_bytes(rows: DataFrame) -> Column:
     """The size of a row's values of variable length."""
-    texts = [quote(field.name) for field in rows.schema if isinstance(field.dataType, StringType)]
-    nested = [F.to_json(quote(field.name)) for field in rows.schema if isinstance(field.dataType, NESTED_TYPES)]
+    texts = [quote(field.name) for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
+    nested = [F.to_json(quote(field.name)) for field in rows.schema if isinstance(field.dataType, _NESTED_TYPES)]
     return F.octet_length(F.concat_ws("", *texts, *nested))
 
 

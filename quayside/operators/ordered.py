@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.operators.aggregates import or_zero
-from quayside.operators.materialize import pin, pin_and_measure
+from quayside.operators.materialize import pin_and_measure
 from quayside.operators.skew import split_hot_groups
 
 BLOCK_ROWS = 4096
@@ -28,12 +28,9 @@ def assign_keys(rows: DataFrame, order: Sequence[str], name: str, *, after: int
     before it. The sorted rows are pinned, so the numbers never change when they are read again.
     """
     # The id holds the partition in its upper bits and the row's place in the lower 33.
-    placed = rows.orderBy(*order).withColumns(
-        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % 2**33}
-    )
-    placed, found = pin_and_measure(placed, last_range=or_zero(F.max("_range")))
-    sizes = dict(placed.groupBy("_range").count().collect()) if found["last_range"] else {}
-    firsts = accumulate((sizes.get(index, 0) for index in range(found["last_range"])), initial=after + 1)
+    placed, n_ranges = _pin_ranges(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id() % 2**33))
+    sizes = dict(placed.groupBy("_range").count().collect()) if n_ranges > 1 else {}
+    firsts = accumulate((sizes.get(index, 0) for index in range(n_ranges - 1)), initial=after + 1)
     first_key = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[F.col("_range")]
     return placed.withColumn(name, first_key + F.col("_place")).drop("_range", "_place")
 
@@ -121,13 +118,21 @@ def running(
     result = within(ordinary, by, lambda name: F.lit(None))
     if hot is None:
         return result
-    ranged = pin(hot.repartitionByRange(*by, *sort).withColumn("_range", F.spark_partition_id()))
+    ranged, n_ranges = _pin_ranges(hot.repartitionByRange(*by, *sort))
     continues = (F.col("_range") == F.col("_into")) & (F.struct(*by) == F.col("_group"))
-    ranged = ranged.join(F.broadcast(_carried(ranged, by, measures)), continues, "left")
-    split = within(ranged, ["_range", *by], lambda name: F.col("_carried")[name])
+    # Hashing would send several ranges to one task and none to others.
+    spread = ranged.repartitionById(n_ranges, "_range")
+    continued = spread.join(F.broadcast(_carried(ranged, by, measures)), continues, "left")
+    split = within(continued, ["_range", *by], lambda name: F.col("_carried")[name])
     return result.unionByName(split.drop("_range", "_into", "_group", "_carried"))
 
 
+def _pin_ranges(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Pin range-partitioned rows with the number of their ``_range``, and tell how many ranges there are."""
+    ranged, found = pin_and_measure(rows.withColumn("_range", F.spark_partition_id()), last=or_zero(F.max("_range")))
+    return ranged, found["last"] + 1
+
+
 def _carried(ranged: DataFrame, by: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
     """What groups bring along from earlier ranges.
 

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from quayside.functions.text import quote
 from quayside.operators.aggregates import total
@@ -20,8 +19,6 @@ from quayside.session import shuffle_partitions
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
-
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
@@ -68,8 +65,8 @@ def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Dat
 
 def row_hash(rows: DataFrame) -> Column:
     """A number that scatters rows, copies included, and is the same when a task is run again."""
-    flat = [quote(field.name) for field in rows.schema if not isinstance(field.dataType, NESTED_TYPES)]
-    return F.xxhash64(*flat, F.spark_partition_id())
+    hashable = [quote(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*hashable, F.spark_partition_id())
 
 
 def keys_equal(left: Sequence[str], right: Sequence[str], *, nulls_match: bool) -> Column:

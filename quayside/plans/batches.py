@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from quayside.audit.messages import failure_calls
 from quayside.audit.requests import LOADS_NOTHING, invalid_requests, make_requests
 from quayside.audit.runs import MASTER, is_master, loading_runs
-from quayside.audit.stamps import stamp_counts
+from quayside.audit.stamps import STAMP_COUNTS
 from quayside.operators.aggregates import or_zero, total
 from quayside.operators.joins import lookup
 from quayside.plans.audited import ChangeLoader
 from quayside.schemas import ROUTE
+from quayside.sources.datasets import local_rows
 
 _BATCH = "pipeline_run_id"
 
@@ -28,7 +29,7 @@ def run_batches(loader: ChangeLoader, requests: DataFrame, changes: DataFrame, a
     A load that cannot be opened is logged under its Master's key and does not hold up the others,
     but that Master stays unclosed. A load is skipped if an earlier request has its destination.
     """
-    ledger, no_rows = loader.ledger, stamp_counts(loader.target.read([]))
+    ledger, no_rows = loader.ledger, local_rows(requests.sparkSession, [], STAMP_COUNTS)
     batched = requests.where(F.isnotnull(_BATCH))
     masters = ledger.open_runs(_master_requests(batched), no_rows, at)
     parents = masters.select(_BATCH, F.col("task_key").cast("string").alias("parent_task_key"))

@@ -71,9 +71,11 @@ class LandingLoader:
 
         A store's ``inventory`` saves listing the folder, and its landing times survive a copy of the files.
         """
-        listing = list_files(self.spark, root) if inventory is None else inventory
-        number = sum(((F.col("landed_at") >= wall_clock(time)).cast("int") for time in split_at), F.lit(0))
-        self.merge(*(read_files(root, listing.where(number == n)) for n in range(len(split_at) + 1)))
+        listings = [list_files(self.spark, root) if inventory is None else inventory]
+        for time in sorted(split_at):
+            rest, is_early = listings.pop(), F.col("landed_at") < wall_clock(time)
+            listings += [rest.where(is_early), rest.where(~is_early)]
+        self.merge(*(read_files(root, listing) for listing in listings))
 
     def merge_stamped(self, delivery: Delivery, task_keys: Mapping[str, int]) -> None:
         """Merge a received delivery straight into the targets, stamping each entity's rows with its run's key."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.audit.ledger import Ledger
 from quayside.audit.requests import BY_DATE
-from quayside.audit.runs import read_runs, with_state
+from quayside.audit.runs import failed_runs, read_runs
 from quayside.audit.stamps import DEFAULT_USER
 from quayside.functions.times import wall_clock
 from quayside.landing.records import parse_documents
@@ -162,10 +162,8 @@ def restamp_rows(
 def rollback_failed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove the rows that logged failures added, and return each destination's counts."""
     namespace = _scratch_namespace(spark)
-    runs = with_state(read_runs(spark, sf_dir), read_dataset(spark, sf_dir, "etl_message_log"))
-    target, rollback = concurrently(
-        spark, lambda: _stored_target(namespace, sf_dir), lambda: Rollback(runs.where("state = 'failed'"))
-    )
+    failed = failed_runs(read_runs(spark, sf_dir), read_dataset(spark, sf_dir, "etl_message_log"))
+    target, rollback = concurrently(spark, lambda: _stored_target(namespace, sf_dir), lambda: Rollback(failed))
     removed = rollback.apply(target, namespace.table("target_rows_rolled_back").create(TARGET_ROWS))
     return rollback.report(target.read(), removed)
 

@@ -17,7 +17,8 @@ class Rollback:
     """
 
     def __init__(self, failed_runs: DataFrame):
-        self._failed = Lookup(failed_runs.select("task_key", F.lit(True).alias("failed")), ["task_key"])
+        flagged = failed_runs.select("task_key", F.lit(True).alias("failed"))
+        self._failed = Lookup(flagged, ["task_key"], first_key=F.min("task_key"))
 
     def apply(self, target: Table, quarantine: Table) -> DataFrame:
         """Move the rows from the target to the quarantine, and return them.
@@ -27,7 +28,9 @@ class Rollback:
         """
         if self._failed.is_empty:
             return target.read().where(F.lit(False))
-        removed, partitions = target.place(self._judged(target.read()).where("verdict = 'removed'").drop("verdict"))
+        # Keys rise with time, so this lets the scan skip the files written before the first failure.
+        recent = target.read().where(F.col("insert_task_key") >= self._failed.measured["first_key"])
+        removed, partitions = target.place(self._judged(recent).where("verdict = 'removed'").drop("verdict"))
         quarantine.append(removed.select(*quarantine.columns()).exceptAll(quarantine.read()))
         target.rewrite(lambda rows: self._judged(rows).where("verdict <> 'removed'"), partitions)
         return removed

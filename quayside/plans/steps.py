@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.audit.ledger import Ledger
 from quayside.audit.requests import NO_ERROR, SUCCESS, invalid_requests, run_contexts
 from quayside.audit.runs import MASTER
-from quayside.audit.stamps import table_stamp_counts
+from quayside.audit.stamps import STAMP_COUNTS, table_stamp_counts
 from quayside.functions.times import time_or_now, wall_clock
 from quayside.schemas import CLOSE_CALLS, DESTINATION, FAILURE_CALLS, RUN_REQUESTS, SOURCE
 from quayside.sources.datasets import local_rows
@@ -119,7 +119,7 @@ class LoadSteps:
     def _counts(self, arguments: Arguments) -> DataFrame:
         names = tuple(arguments.get(name) for name in DESTINATION)
         if None in names or (arguments.get("source_type") == MASTER and not self._destination(arguments).exists()):
-            return table_stamp_counts(local_rows(self._spark, [], {"etl_task_key": "bigint"}), names)
+            return local_rows(self._spark, [], STAMP_COUNTS)
         return table_stamp_counts(self._destination(arguments).read(), names)
 
 

@@ -1,51 +1,50 @@
 """The numbered folders that hold a table's successive contents.
 
 A snapshot holds either the whole table or only some of its partitions. It counts once it has been
-marked complete, so the folders alone tell what the table holds, even if the catalog is lost.
+marked as one or the other, so the folders alone tell what the table holds, even if the catalog is lost.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import SparkSession
 
 from quayside.sources.locations import Location
 
-_FIRST = f"{0:010d}"
-_PARTIAL = "-partial"
-_COMPLETE = "_COMPLETE"
+_WHOLE, _PARTIAL = "_WHOLE", "_PARTIAL"
 
 
 class Snapshots:
-    """The snapshots under one table's folder."""
+    """The snapshots under one table's folder. Number 0 is the table as it was created, and needs no mark."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
+        self._next_number: int | None = None
 
-    def new_folder(self, *, partial: bool = False) -> str:
-        """Name the folder for the next snapshot."""
-        number = max((int(name.removesuffix(_PARTIAL)) for name in self._names()), default=0) + 1
-        return f"{self._folder}/{number:010d}{_PARTIAL if partial else ''}"
+    def new_folder(self) -> str:
+        """Name the folder for the next snapshot. The earlier ones, which may be many, are listed only once."""
+        self._next_number = self._next_number or max(self._numbers(), default=0) + 1
+        while Location(self._spark, self._folder_of(self._next_number)).exists():
+            self._next_number += 1
+        return self._folder_of(self._next_number)
 
-    def mark_complete(self, folder: str) -> None:
+    def mark_complete(self, folder: str, *, partial: bool = False) -> None:
         """Make a snapshot count."""
-        Location(self._spark, f"{folder}/{_COMPLETE}").touch()
+        Location(self._spark, f"{folder}/{_PARTIAL if partial else _WHOLE}").touch()
 
     def start_over(self) -> None:
         """Let an empty snapshot follow any that exist."""
-        if self._names():
+        if Location(self._spark, self._folder).exists():
             self.mark_complete(self.new_folder())
 
     def current(self) -> list[str]:
         """The latest whole snapshot, followed by the partial ones since, oldest first."""
-        folders = []
-        for name in reversed(self._names()):
-            if Location(self._spark, f"{self._folder}/{name}/{_COMPLETE}").exists():
-                folders.append(f"{self._folder}/{name}")
-                if not name.endswith(_PARTIAL):
-                    return folders[::-1]
-        return [f"{self._folder}/{_FIRST}", *reversed(folders)]
+        partial = []
+        for folder in map(self._folder_of, reversed(self._numbers())):
+            if Location(self._spark, f"{folder}/{_WHOLE}").exists():
+                return [folder, *reversed(partial)]
+            if Location(self._spark, f"{folder}/{_PARTIAL}").exists():
+                partial.append(folder)
+        return [self._folder_of(0), *reversed(partial)]
 
     def partitions(self, folders: list[str]) -> dict[str, str]:
         """Where each ``column=value`` partition of some snapshots lies; a later snapshot overrides an earlier."""
@@ -56,6 +55,15 @@ class Snapshots:
             if "=" in name
         }
 
-    def _names(self) -> list[str]:
-        names = Location(self._spark, self._folder).names()
-        return [name for name in names if re.fullmatch(rf"[0-9]{{10}}({_PARTIAL})?", name)]
+    def superseded(self) -> list[str]:
+        """The snapshots that are older than the newest in use, and hold none of the table's rows."""
+        current = self.current()
+        in_use = {current[0], *(folder.rpartition("/")[0] for folder in self.partitions(current).values())}
+        folders = map(self._folder_of, self._numbers())
+        return [folder for folder in folders if folder < max(in_use) and folder not in in_use]
+
+    def _numbers(self) -> list[int]:
+        return [int(name) for name in Location(self._spark, self._folder).names() if name.isdecimal()]
+
+    def _folder_of(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}"

@@ -171,20 +171,29 @@ class Table:
 
         The files are written directly, so it is for the caller to keep text within ``varchar`` lengths.
         """
-        folder = self._snapshots.new_folder(partial=self._partitioning is not None)
+        folder = self._snapshots.new_folder()
         if self._partitioning is None:
             self._conformed(rows).write.parquet(folder)
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(folder)}")
         else:
             self._conformed(rows).write.partitionBy(self._partitioning.column).parquet(folder)
             self._swap_partitions(folder, partitions)
-        self._snapshots.mark_complete(folder)
+        self._snapshots.mark_complete(folder, partial=self._partitioning is not None)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: Sequence[int] | None = None) -> None:
         """Replace the rows by ``change(rows)``. Given partitions, no others are read or written."""
         if partitions is None or partitions:
             self.replace(change(self.read(partitions)), partitions)
 
+    def compact(self) -> None:
+        """Write the same rows again as fewer, evenly sized files."""
+        rows = self.spark.table(self.name)
+        self.replace(rows.hint("rebalance", *self._partition_columns(rows)))
+
+    def superseded_folders(self) -> list[str]:
+        """The snapshot folders that a retention policy may remove once no earlier reader is at work."""
+        return self._snapshots.superseded()
+
     def _register(self, columns: Mapping[str, str]) -> None:
         folders = self._snapshots.current()
         stored = self._snapshots.partitions(folders)

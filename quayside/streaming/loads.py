@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.audit.ledger import Ledger
 from quayside.audit.requests import BY_DATE
 from quayside.audit.runs import is_success
-from quayside.audit.stamps import DEFAULT_USER, table_stamp_counts, with_stamps
+from quayside.audit.stamps import DEFAULT_USER, STAMP_COUNTS, table_stamp_counts, with_stamps
 from quayside.functions.times import wall_clock
-from quayside.operators.aggregates import latest_per_key
+from quayside.operators.aggregates import latest_per_key, total
 from quayside.operators.joins import lookup
-from quayside.operators.materialize import pin_and_measure
+from quayside.operators.materialize import pin
 from quayside.operators.merge import merge_latest
-from quayside.schemas import CHANGE_ORDER, PERSON, ROUTE, RUN_REQUESTS, SOURCE, STAMPS
+from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, ROUTE, RUN_REQUESTS, SOURCE, STAMPS
 from quayside.sources.datasets import local_rows
 from quayside.sources.tables import DEFAULT_PARTITIONS, Partitioning, Table, Warehouse
 from quayside.streaming.options import StreamOptions
@@ -28,6 +28,7 @@ class AuditedAppend:
 
     The run is labelled with the stream's id and the batch's number, and owns one partition of the
     target. A replayed batch finds its run again and, unless that was closed, refills that partition.
+    Only that partition is counted; the rows of earlier batches are known from the ledger.
     """
 
     def __init__(
@@ -59,17 +60,21 @@ class AuditedAppend:
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Load one batch, unless it was loaded before."""
         label = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
-        earlier = self.ledger.runs().where(F.col("pipeline_run_id") == label)
-        run, found = pin_and_measure(earlier, n_opened=F.count("*"), n_closed=F.count_if(is_success()))
-        if found["n_closed"]:
+        spark, is_this_batch = self.ledger.spark, F.col("pipeline_run_id") == label
+        runs = self.ledger.runs().where(F.array(*DESTINATION) == F.lit(list(self._destination)))
+        n_opened, n_closed, n_stored = runs.agg(
+            F.count_if(is_this_batch), F.count_if(is_this_batch & is_success()), total("extract_row_count")
+        ).first()
+        if n_closed:
             return
-        if not found["n_opened"]:
-            request = local_rows(self.ledger.spark, [{**self._request, "pipeline_run_id": label}], RUN_REQUESTS)
-            run = self.ledger.open_runs(request, self._counts())
+        stored = local_rows(spark, [{**self._request, "n_rows": n_stored}], STAMP_COUNTS)
+        request = local_rows(spark, [{**self._request, "pipeline_run_id": label}], RUN_REQUESTS)
+        run = pin(runs.where(is_this_batch)) if n_opened else self.ledger.open_runs(request, stored)
         task_key, started = run.select("task_key", "execution_start_date").first()
         with self.ledger.log.reporting_errors(run):
             self.target.replace(with_stamps(batch, F.lit(task_key), wall_clock(started), self._user), [task_key])
-            self.ledger.close_runs(run, self._counts())
+            written = table_stamp_counts(self.target.read([task_key]), self._destination)
+            self.ledger.close_runs(run, stored.unionByName(written))
 
     def rows_with_runs(self) -> DataFrame:
         """The loaded rows, each with its run's success flag and recorded row count."""
@@ -77,9 +82,6 @@ class AuditedAppend:
         outcomes = outcomes.toDF("etl_task_key", "run_succeeded", "run_extract_row_count")
         return lookup(self.target.read(), outcomes, ["etl_task_key"])
 
-    def _counts(self) -> DataFrame:
-        return table_stamp_counts(self.target.read(), self._destination)
-
 
 def stream_upsert_target(
     changes: DataFrame,

@@ -83,6 +83,24 @@ def test_rewriting_some_partitions_leaves_the_files_of_the_others(spark, warehou
     assert_same_rows(table.read(), [(11, "b"), (21, "c")])
 
 
+@pytest.mark.parametrize(("partitioned", "numbers"), [(False, [0, 1, 2]), (True, [2])])
+def test_only_snapshots_without_current_rows_are_superseded(spark, warehouse, partitioned, numbers):
+    table = open_table(warehouse, partitioned=partitioned)
+    for number in (1, 11, 12):
+        table.replace(rows(spark, (number, "a")), [number // 10] if partitioned else None)
+    assert [int(folder.rpartition("/")[2]) for folder in table.superseded_folders()] == numbers
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse, partitioned):
+    table = open_table(warehouse, partitioned=partitioned)
+    for number in range(3):
+        table.append(rows(spark, (number, "a")))
+    table.compact()
+    assert_same_rows(table.read(), [(number, "a") for number in range(3)])
+    assert table.read().select(F.input_file_name()).distinct().count() == 1
+
+
 def test_a_table_refuses_another_partitioning(spark, warehouse):
     table = warehouse.table("dw", "core", "t").create(COLUMNS, partitioning=Partitioning.hashed(["id"], 2))
     table.append(rows(spark, (1, "a")))
