@@ -63,8 +63,7 @@ class Ledger:
         self._closes.create(closing.CLOSES, replace=replace)
         self.log.table.create(ETL_MESSAGE_LOG, replace=replace)
         self.rejected_requests.create(_REJECTED_REQUESTS, replace=replace)
-        query = closing.CURRENT_LEDGER.format(starts=self._starts.name, closes=self._closes.name)
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.etl_task.name} AS {query}")
+        self.etl_task.create_view(closing.CURRENT_LEDGER.format(starts=self._starts.name, closes=self._closes.name))
         return self
 
     def import_history(self, ledger_rows: DataFrame) -> None:

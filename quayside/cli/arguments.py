@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from quayside.audit.ledger import DEFAULT_DATABASE, Ledger
 from quayside.landing.ddl import Layers
 from quayside.schemas import ROUTE, SOURCE
-from quayside.sources.tables import DEFAULT_PARTITIONS, Warehouse
+from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace, Warehouse
 
 Arguments = argparse.Namespace
 Commands = argparse._SubParsersAction
@@ -100,6 +100,12 @@ def warehouse_of(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse(spark, arguments.warehouse)
 
 
+def place_of(spark: SparkSession, arguments: Arguments) -> tuple[Namespace, str]:
+    """The namespace and the name of the table that the arguments name."""
+    database, schema, name = arguments.table
+    return warehouse_of(spark, arguments).namespace(f"{database}__{schema}"), name
+
+
 def ledger_of(spark: SparkSession, arguments: Arguments) -> Ledger:
     """The ledger that the arguments name, set up if need be."""
     checkpoint_by = ROUTE if arguments.own_checkpoints else SOURCE

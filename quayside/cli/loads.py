@@ -19,7 +19,6 @@ from quayside.plans.keyed_merge import KeyedMerge
 from quayside.plans.rollback import Rollback
 from quayside.plans.surrogate_keys import SurrogateKeys, source_rows
 from quayside.sources.datasets import read_dataset
-from quayside.sources.tables import Namespace
 
 _DEFAULT_TARGET = "dw.core.target_rows"
 
@@ -78,14 +77,14 @@ def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _keyed_merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Merge source_changes into each destination on the key columns that its request names."""
-    merge = KeyedMerge(*_place_of(spark, arguments), n_partitions=arguments.partitions)
+    merge = KeyedMerge(*shared.place_of(spark, arguments), n_partitions=arguments.partitions)
     return merge.merge(*_requests_and_changes(spark, arguments))
 
 
 def _surrogate_keys(spark: SparkSession, arguments: Arguments) -> None:
     """Give warehouse keys to the rows in source_changes that have none yet."""
     rows = source_rows(read_dataset(spark, arguments.data, "source_changes"))
-    SurrogateKeys(*_place_of(spark, arguments)).assign(rows, arguments.load_number)
+    SurrogateKeys(*shared.place_of(spark, arguments)).assign(rows, arguments.load_number)
 
 
 def _import(spark: SparkSession, arguments: Arguments) -> None:
@@ -126,12 +125,7 @@ def _superseded(spark: SparkSession, arguments: Arguments) -> None:
 
 def _loader(spark: SparkSession, arguments: Arguments) -> ChangeLoader:
     ledger = shared.ledger_of(spark, arguments)
-    return ChangeLoader(ledger, *_place_of(spark, arguments), n_partitions=arguments.partitions)
-
-
-def _place_of(spark: SparkSession, arguments: Arguments) -> tuple[Namespace, str]:
-    database, schema, name = arguments.table
-    return shared.warehouse_of(spark, arguments).namespace(f"{database}__{schema}"), name
+    return ChangeLoader(ledger, *shared.place_of(spark, arguments), n_partitions=arguments.partitions)
 
 
 def _requests_and_changes(spark: SparkSession, arguments: Arguments) -> list[DataFrame]:

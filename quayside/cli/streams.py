@@ -9,8 +9,9 @@ from quayside.cli import arguments as shared
 from quayside.cli.arguments import Arguments, Commands, Parser, add_command, add_group, table_name
 from quayside.schemas import CLOSE_CALLS, ETL_MESSAGE_LOG, ETL_TASK, SOURCE_CHANGES
 from quayside.sources.datasets import stream_rows
-from quayside.sources.tables import Table
-from quayside.streaming import landing, loads, monitors
+from quayside.streaming import landing, monitors
+from quayside.streaming.audited import AuditedAppend
+from quayside.streaming.latest import LatestState
 from quayside.streaming.options import StreamOptions
 
 
@@ -58,14 +59,14 @@ def _records(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
 def _append(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     """Append arriving changes to a stamped table, with one ledger run per batch."""
     ledger, warehouse = shared.ledger_of(spark, arguments), shared.warehouse_of(spark, arguments)
-    sink = loads.AuditedAppend(ledger, warehouse, arguments.source, arguments.table, SOURCE_CHANGES)
+    sink = AuditedAppend(ledger, warehouse, arguments.source, arguments.table, SOURCE_CHANGES)
     return sink.start(stream_rows(spark, arguments.inbox, SOURCE_CHANGES), _options(arguments))
 
 
 def _upsert(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     """Keep every source row's latest state as changes arrive."""
-    changes, target = stream_rows(spark, arguments.inbox, SOURCE_CHANGES), _table(spark, arguments)
-    return loads.stream_upsert_target(changes, target, _options(arguments), n_partitions=arguments.partitions)
+    sink = LatestState(*shared.place_of(spark, arguments), n_partitions=arguments.partitions)
+    return sink.start(stream_rows(spark, arguments.inbox, SOURCE_CHANGES), _options(arguments))
 
 
 def _completions(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
@@ -78,7 +79,8 @@ def _completions(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
 def _failure_counts(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     """Keep hourly failure counts as log messages arrive."""
     messages = stream_rows(spark, arguments.inbox, ETL_MESSAGE_LOG)
-    return monitors.stream_failure_counts(messages, _table(spark, arguments), _options(arguments))
+    counts = shared.warehouse_of(spark, arguments).table(*arguments.table)
+    return monitors.stream_failure_counts(messages, counts, _options(arguments))
 
 
 def _landed_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -89,7 +91,3 @@ def _landed_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _options(arguments: Arguments) -> StreamOptions:
     return StreamOptions(arguments.checkpoint, arguments.interval)
-
-
-def _table(spark: SparkSession, arguments: Arguments) -> Table:
-    return shared.warehouse_of(spark, arguments).table(*arguments.table)

@@ -126,6 +126,10 @@ class Table:
             self._check_partitioning(self._partition_columns(self.spark.table(self.name)))
         return self
 
+    def create_view(self, query: str) -> None:
+        """Let the name stand for a query instead, unless it is taken. A view can only be read."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
+
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
@@ -161,9 +165,12 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Text too long for a ``varchar`` column is refused."""
+        # Rows of a micro-batch belong to a copy of the session, and neither notices what the other changes.
+        is_foreign = rows.sparkSession is not self.spark
+        if is_foreign:
+            rows.sparkSession.catalog.refreshTable(self.name)
         self._conformed(rows).write.insertInto(self.name)
-        # Rows of a micro-batch belong to a copy of the session, whose writes this one does not notice.
-        if rows.sparkSession is not self.spark:
+        if is_foreign:
             self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:

@@ -1,8 +1,8 @@
-"""Loading a stream of changes into stored targets."""
+"""Appending a stream to a stamped table, with one ledger run per batch."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,12 @@ from quayside.audit.requests import BY_DATE
 from quayside.audit.runs import is_success
 from quayside.audit.stamps import DEFAULT_USER, STAMP_COUNTS, table_stamp_counts, with_stamps
 from quayside.functions.times import wall_clock
-from quayside.operators.aggregates import latest_per_key, total
+from quayside.operators.aggregates import total
 from quayside.operators.joins import lookup
 from quayside.operators.materialize import pin
-from quayside.operators.merge import merge_latest
-from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, ROUTE, RUN_REQUESTS, SOURCE, STAMPS
+from quayside.schemas import DESTINATION, ROUTE, RUN_REQUESTS, STAMPS
 from quayside.sources.datasets import local_rows
-from quayside.sources.tables import DEFAULT_PARTITIONS, Partitioning, Table, Warehouse
+from quayside.sources.tables import Partitioning, Warehouse
 from quayside.streaming.options import StreamOptions
 
 
@@ -81,28 +80,3 @@ class AuditedAppend:
         outcomes = self.ledger.runs().select("task_key", "successful_processing_ind", "extract_row_count")
         outcomes = outcomes.toDF("etl_task_key", "run_succeeded", "run_extract_row_count")
         return lookup(self.target.read(), outcomes, ["etl_task_key"])
-
-
-def stream_upsert_target(
-    changes: DataFrame,
-    target: Table,
-    options: StreamOptions,
-    *,
-    keys: Sequence[str] = ("user_id",),
-    columns: Sequence[str] = tuple(PERSON),
-    n_partitions: int = DEFAULT_PARTITIONS,
-) -> StreamingQuery:
-    """Keep each source row's latest state in ``target``; a deleted row stays, flagged.
-
-    The table itself is the state, and a batch rewrites only the partitions of its sources. Only a
-    higher version replaces a row, so repeats, replays and changes out of order do no harm.
-    """
-    keys = [*keys, *SOURCE]
-    states = changes.select(*SOURCE, *columns, *CHANGE_ORDER, (F.col("operation") == "D").alias("is_deleted"))
-    target.create(dict(states.dtypes), partitioning=Partitioning.hashed(SOURCE, n_partitions))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest, partitions = target.place(latest_per_key(batch, keys, CHANGE_ORDER))
-        target.rewrite(lambda stored: merge_latest(stored, latest, keys, CHANGE_ORDER), partitions)
-
-    return options.start(changes.sparkSession, states.writeStream.foreachBatch(merge))

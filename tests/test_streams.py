@@ -10,7 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.schemas import SOURCE_CHANGES
 from quayside.sources.datasets import SCHEMAS, stream_rows
-from quayside.streaming import landing, loads, monitors
+from quayside.sources.files import list_files
+from quayside.streaming import landing, monitors
+from quayside.streaming.audited import AuditedAppend
+from quayside.streaming.latest import LatestState
 from quayside.streaming.options import StreamOptions
 from tests.awkward_data import arrow_table
 from tests.helpers import assert_same_rows, change, day, land
@@ -19,10 +22,10 @@ from tests.helpers import assert_same_rows, change, day, land
 class Inbox:
     """A folder that the rows of one data set arrive in."""
 
-    def __init__(self, spark, root: Path, name: str):
+    def __init__(self, spark, root: Path, name: str, files_per_batch: int = 100):
         self._folder, self._name = root / name, name
         self._folder.mkdir()
-        self.stream = stream_rows(spark, str(self._folder), SCHEMAS[name])
+        self.stream = stream_rows(spark, str(self._folder), SCHEMAS[name], files_per_batch)
 
     def deliver(self, *rows) -> None:
         number = len(list(self._folder.iterdir()))
@@ -42,7 +45,7 @@ def lose_commit(options: StreamOptions, batch_id: int) -> None:
 
 def test_a_replayed_batch_keeps_its_run_and_adds_no_rows(spark, warehouse, ledger, tmp_path, options, monkeypatch):
     inbox = Inbox(spark, tmp_path, "source_changes")
-    sink = loads.AuditedAppend(ledger, warehouse, ("crm", "dbo", "all"), ("dw", "raw", "all"), SOURCE_CHANGES)
+    sink = AuditedAppend(ledger, warehouse, ("crm", "dbo", "all"), ("dw", "raw", "all"), SOURCE_CHANGES)
     inbox.deliver(change(1, "a", 1, day(1)), change(1, "a", 1, day(1)))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(ledger, "close_runs", None)
@@ -58,14 +61,35 @@ def test_a_replayed_batch_keeps_its_run_and_adds_no_rows(spark, warehouse, ledge
     assert_same_rows(ledger.runs().select("target_initial_row_count", "target_final_row_count"), [(0, 2), (2, 3)])
 
 
-def test_the_latest_state_ignores_late_changes_and_replays(spark, warehouse, tmp_path, options):
-    inbox, target = Inbox(spark, tmp_path, "source_changes"), warehouse.table("dw", "raw", "latest")
-    inbox.deliver(change(5, "a", 1, day(1)), change(6, "a", None, day(1), operation="D"))
-    loads.stream_upsert_target(inbox.stream, target, options).awaitTermination()
-    lose_commit(options, 0)
-    inbox.deliver(change(4, "a", 1, day(2)), change(7, "a", None, day(1)), change(1, "b", 1, day(1), operation="D"))
-    loads.stream_upsert_target(inbox.stream, target, options).awaitTermination()
-    assert_same_rows(target.read().select("change_id", "is_deleted"), [(5, False), (7, False), (1, True)])
+def test_the_latest_state_is_current_whether_a_batch_waits_or_is_merged(spark, warehouse, tmp_path, options):
+    inbox, namespace, at = Inbox(spark, tmp_path, "source_changes"), warehouse.namespace("dw__raw"), day(1)
+
+    def load(*changes) -> LatestState:
+        inbox.deliver(*changes)
+        sink = LatestState(namespace, "latest", pending_share=2)
+        sink.start(inbox.stream, options).awaitTermination()
+        return sink
+
+    load(change(5, "a", 1, at), change(6, "a", None, at, operation="D"), change(2, "a", 2, at))
+    sink = load(change(4, "a", 1, at), change(7, "a", None, at), change(1, "b", 1, at, operation="D"))
+    expected = [(5, False), (7, False), (2, False), (1, True)]
+    assert sink.pending.read().count() == 3
+    assert_same_rows(sink.read().select("change_id", "is_deleted"), expected)
+
+    lose_commit(options, 1)
+    sink = load(change(3, "a", 1, at))
+    assert sink.pending.read().isEmpty()
+    assert_same_rows(sink.read().select("change_id", "is_deleted"), expected)
+
+
+def test_one_running_stream_loses_nothing_between_merges(spark, warehouse, tmp_path, options):
+    inbox = Inbox(spark, tmp_path, "source_changes", files_per_batch=1)
+    for number in range(4):
+        inbox.deliver(change(number, "a", number, day(1)))
+    sink = LatestState(warehouse.namespace("dw__raw"), "latest", pending_share=1)
+    sink.start(inbox.stream, options).awaitTermination()
+    assert (sink.merged.read().count(), sink.pending.read().count()) == (3, 1)
+    assert_same_rows(sink.read().select("user_id"), [(number,) for number in range(4)])
 
 
 def test_each_field_is_announced_once_even_from_an_old_file(spark, tmp_path, options):
@@ -76,6 +100,16 @@ def test_each_field_is_announced_once_even_from_an_old_file(spark, tmp_path, opt
     assert_same_rows(landing.announced_fields(spark, folder), [("users", "a"), ("users", "A")])
 
 
+def test_only_notified_files_are_read_whatever_their_names(spark, tmp_path, options):
+    root = land(tmp_path / "landing", {"users/_a:b": json.dumps({"users": {"7": {}}}), "users/.empty": ""})
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "records")
+    list_files(spark, root).write.parquet(inbox)
+    land(tmp_path / "landing", {"users/not yet": json.dumps({"users": {"8": {}}})})
+    landing.stream_landing_records(landing.follow_notifications(spark, root, inbox), folder, options).awaitTermination()
+    assert [row.source_file for row in landing.landed_records(spark, folder).collect()] == ["users/_a:b"]
+    assert [row.source_file for row in landing.quarantined_files(spark, folder).collect()] == ["users/.empty"]
+
+
 def test_records_and_bad_files_are_each_stored_once(cluster, tmp_path, options):
     files = {"users/a b%20+.json": json.dumps({"users": {"7": {"id": 7, "n": [1.5]}}}), "users/x/cut": '{"users"'}
     root, folder = land(tmp_path / "landing zone", files, day(1, 5)), str(tmp_path / "records")
