@@ -60,6 +60,7 @@ class FromEaster:
 
 Holidays = Mapping[str, Fixed | Floating | FromEaster]
 
+# Each country's holidays through the year, under the names that the calendar shows.
 UK_HOLIDAYS: Holidays = {
     "New Year's Day": Fixed(1, 1),
     "Good Friday": FromEaster(-2),

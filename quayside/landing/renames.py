@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.rows import explode_and_null
-from quayside.landing.records import record_fields
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import lookup
 from quayside.operators.materialize import pin
@@ -35,7 +34,7 @@ def field_rename_suggestions(records: DataFrame, *, min_confidence: float = 0.5)
     settle; it lowers the ``confidence``, which runs from 0 to 1.
     """
     # The records are read twice, and parsing them costs far more than pinning them.
-    records = pin(records.drop("field_names"))
+    records = pin(records.select("entity", "fields"))
     candidates = pin(_candidates(records))
     present = explode_and_null(F.map_keys("fields")).alias("field")
     paired = lookup(records.select("entity", "fields", present), candidates.select(*_FIELD, "merge_into"), _FIELD)
@@ -66,7 +65,8 @@ def field_rename_suggestions(records: DataFrame, *, min_confidence: float = 0.5)
 
 def _candidates(records: DataFrame) -> DataFrame:
     """Each field paired with the commonest field of every bucket that it falls in."""
-    values = record_fields(records).where("kind <> 'null'").withColumn("digest", F.xxhash64("value"))
+    texts = records.select("entity", F.explode("fields").alias("field", "text")).where("text IS NOT NULL")
+    values = texts.withColumns({"kind": _kind_of(F.col("text")), "digest": F.xxhash64("text")})
     profiles = values.groupBy(*_FIELD).agg(
         F.count("*").alias("n_values"),
         F.mode("kind", deterministic=True).alias("kind"),
@@ -93,6 +93,16 @@ def _candidates(records: DataFrame) -> DataFrame:
     )
 
 
+def _kind_of(text: Column) -> Column:
+    """What a text looks like. The columns to be merged hold only texts, so ``"5"`` and ``5`` are alike."""
+    return (
+        F.when(text.isin("true", "false"), "boolean")
+        .when(text.rlike(r"\A-?[0-9.]+\z"), "number")
+        .when(F.substring(text, 1, 1).isin("{", "["), "nested")
+        .otherwise("string")
+    )
+
+
 def _confidence() -> Column:
     """A shared name counts despite conflicts; shared values only if conflicts are far rarer than by chance."""
     overlap, n_conflicts = F.col("value_overlap"), F.col("n_conflicts")

@@ -114,7 +114,10 @@ class LoadSteps:
         return local_rows(self._spark, [{**arguments, **own}], columns)
 
     def _destination(self, arguments: Arguments) -> Table:
-        return self._warehouse.table(*(arguments[name] for name in DESTINATION))
+        """The table of exactly this name if there is one; else case does not matter, as in SQL."""
+        database, schema, name = (arguments[column] for column in DESTINATION)
+        exact = self._warehouse.table(database, schema, name)
+        return exact if exact.exists() else self._warehouse.table(database, schema, name.lower())
 
     def _counts(self, arguments: Arguments) -> DataFrame:
         names = tuple(arguments.get(name) for name in DESTINATION)

@@ -10,6 +10,7 @@ SOURCE = ("source_db", "source_schema", "source_tbl")
 DESTINATION = ("dest_db", "dest_schema", "dest_tbl")
 ROUTE = SOURCE + DESTINATION
 
+# The columns of the run ledger and of the message log, in order.
 ETL_TASK = {
     "task_key": "bigint",
     "parent_task_key": "string",
@@ -48,6 +49,7 @@ ETL_MESSAGE_LOG = {
     "message": "varchar(500)",
 }
 
+# The text arguments of a call to open a run, in order.
 REQUEST_ARGUMENTS = (
     "audit_db",
     *DESTINATION,

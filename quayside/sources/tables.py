@@ -24,6 +24,7 @@ from quayside.sources.locations import Location
 from quayside.sources.snapshots import Snapshots
 
 DEFAULT_PARTITIONS = 8
+MAX_FILES_PER_TASK = 16
 
 _PARTITION_PREFIX = "_quayside_partition_"
 _DIGEST_LENGTH = 12
@@ -84,15 +85,19 @@ class Partitioning:
     """A whole number, worked out from each row, by which a table is partitioned.
 
     The label becomes part of a hidden column's name, so a table refuses any other partitioning later.
+    ``gathered`` shuffles rows to their partitions before a write, so that tasks do not each leave a
+    small file in every one.
     """
 
     label: str
     value: Column
+    gathered: bool = False
 
     @classmethod
     def hashed(cls, columns: Sequence[str], n_partitions: int = DEFAULT_PARTITIONS) -> Partitioning:
         """Rows that agree in the columns share one of ``n_partitions``."""
-        return cls(f"hash_of_{n_partitions}", F.pmod(F.xxhash64(*map(quote, columns)), n_partitions))
+        value = F.pmod(F.xxhash64(*map(quote, columns)), n_partitions)
+        return cls(f"hash_of_{n_partitions}", value, gathered=n_partitions > MAX_FILES_PER_TASK)
 
     @property
     def column(self) -> str:
@@ -225,6 +230,8 @@ class Table:
         missing = sorted(set(schema.names) - set(rows.columns))
         if missing:
             raise ValueError(f"Rows for {self.name} lack the columns {', '.join(missing)}.")
+        if self._partitioning is not None and self._partitioning.gathered:
+            return rows.to(schema).hint("rebalance", self._partitioning.column)
         return rows.to(schema)
 
     def _swap_partitions(self, folder: str, partitions: Sequence[int] | None) -> None:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from quayside.catalog import QUERIES
 from quayside.cli import arguments, main
 from tests.helpers import day, fetch, land
 
@@ -31,6 +32,11 @@ def test_a_query_is_shown_or_written(spark, run, supplied_dir, tmp_path):
     assert [(n_rows,)] == fetch(supplied_dir, "SELECT count(DISTINCT invoice_id) FROM invoice_facts")
 
 
+def test_every_query_is_documented():
+    listed = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listed] == []
+
+
 def test_the_calendar_is_stored(run, warehouse):
     run("calendar @ --start 2024-01-01 --end 2025-01-01")
     assert warehouse.table("dw", "core", "dim_date").read().count() == 367

@@ -37,7 +37,7 @@ def test_a_run_is_opened_and_closed_with_its_tables_counts(spark, ledger, steps,
     assert (context["TaskKey"], context["CDC_MAX_DATE"]) == (1, "2021-03-01 00:00:00.000000")
 
     spark.sql(f"INSERT INTO {target.name} VALUES ('x', 1), ('y', 1)")
-    closed = steps.end_run({**destination("a"), "task_key": "1", "task_name": "people"}, day(2))
+    closed = steps.end_run({**destination("A"), "task_key": "1", "task_name": "people"}, day(2))
     assert closed == {"TaskName": "people", "TaskKey": "1", **SUCCESS}
     run = ledger.runs().first()
     assert (run.target_initial_row_count, run.extract_row_count, run.target_final_row_count) == (1, 2, 3)

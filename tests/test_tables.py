@@ -101,6 +101,12 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse, partitioned)
     assert table.read().select(F.input_file_name()).distinct().count() == 1
 
 
+def test_a_write_to_many_partitions_leaves_one_file_in_each(spark, warehouse):
+    table = warehouse.table("dw", "core", "t").create({"id": "bigint"}, partitioning=Partitioning.hashed(["id"], 20))
+    table.append(spark.range(0, 2000, numPartitions=4))
+    assert table.read().select(F.input_file_name()).distinct().count() == 20
+
+
 def test_a_table_refuses_another_partitioning(spark, warehouse):
     table = warehouse.table("dw", "core", "t").create(COLUMNS, partitioning=Partitioning.hashed(["id"], 2))
     table.append(rows(spark, (1, "a")))
