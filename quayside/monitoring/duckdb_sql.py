@@ -146,8 +146,9 @@ passed AS (
     SELECT change_id, {SOURCE}, user_id, modified_at, arrived_at FROM changes JOIN checkpoints USING ({SOURCE})
     WHERE cdc_type IS DISTINCT FROM 2 AND (modified_at > cdc_max_date) IS NOT TRUE
 )
-SELECT a.*, CASE WHEN max(modified_at) ISNULL THEN 'undated' WHEN count(task_key) > 0 THEN 'late' ELSE
-    'uncovered' END AS reason
+SELECT a.*,
+    CASE WHEN max(modified_at) IS NULL THEN 'undated' WHEN count(task_key) > 0 THEN 'late'
+        ELSE 'uncovered' END AS reason
 FROM passed a
 LEFT JOIN runs b ON {_SAME_SOURCE} AND is_success AND modified_at > cdc_min_date AND modified_at <= cdc_max_date
 GROUP BY ALL HAVING count(*) FILTER (arrived_at <= execution_start_date) = 0"""

@@ -6,11 +6,15 @@ marked as one or the other, so the folders alone tell what the table holds, even
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from quayside.sources.locations import Location
 
 _WHOLE, _PARTIAL = "_WHOLE", "_PARTIAL"
+_NUMBER_IN_PATH = re.compile(r"/([0-9]{10})/(?:[^/]+=[^/]*/)?[^/]+$")
 
 
 class Snapshots:
@@ -55,10 +59,11 @@ class Snapshots:
             if "=" in name
         }
 
-    def superseded(self) -> list[str]:
-        """The snapshots that are older than the newest in use, and hold none of the table's rows."""
+    def superseded(self, files_in_use: Iterable[str]) -> list[str]:
+        """The snapshots older than the newest in use that hold neither current rows nor any of these files."""
         current = self.current()
         in_use = {current[0], *(folder.rpartition("/")[0] for folder in self.partitions(current).values())}
+        in_use |= {self._folder_of(int(match[1])) for file in files_in_use if (match := _NUMBER_IN_PATH.search(file))}
         folders = map(self._folder_of, self._numbers())
         return [folder for folder in folders if folder < max(in_use) and folder not in in_use]
 

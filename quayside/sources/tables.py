@@ -204,7 +204,8 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The snapshot folders that a retention policy may remove once no earlier reader is at work."""
-        return self._snapshots.superseded()
+        # A job that stopped just before marking its snapshot may have left the catalog pointing at it.
+        return self._snapshots.superseded(self.read().inputFiles() if self.exists() else [])
 
     def _register(self, columns: Mapping[str, str]) -> None:
         folders = self._snapshots.current()

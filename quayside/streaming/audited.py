@@ -54,10 +54,9 @@ class AuditedAppend:
 
     def start(self, changes: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Start loading a stream."""
-        return options.start(changes.sparkSession, changes.writeStream.foreachBatch(self.load_batch))
+        return options.start(changes.sparkSession, changes.writeStream.foreachBatch(self._load_batch))
 
-    def load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Load one batch, unless it was loaded before."""
+    def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         spark, is_this_batch = self.ledger.spark, F.col("pipeline_run_id") == label
         runs = self.ledger.runs().where(F.array(*DESTINATION) == F.lit(list(self._destination)))
@@ -66,7 +65,8 @@ class AuditedAppend:
         ).first()
         if n_closed:
             return
-        stored = local_rows(spark, [{**self._request, "n_rows": n_stored}], STAMP_COUNTS)
+        destination = dict(zip(DESTINATION, self._destination, strict=True))
+        stored = local_rows(spark, [{**destination, "n_rows": n_stored}], STAMP_COUNTS)
         request = local_rows(spark, [{**self._request, "pipeline_run_id": label}], RUN_REQUESTS)
         run = pin(runs.where(is_this_batch)) if n_opened else self.ledger.open_runs(request, stored)
         task_key, started = run.select("task_key", "execution_start_date").first()

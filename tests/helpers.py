@@ -26,6 +26,15 @@ from tests.awkward_data import arrow_table
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Stopped(RuntimeError):
+    """A stop staged by a test."""
+
+
+def stop(*args, **kwargs) -> None:
+    """Stands in for the step at which a job is to stop."""
+    raise Stopped
+
+
 def day(number: int, hour: int = 0) -> datetime:
     """A time in March 2021."""
     return datetime(2021, 3, number, hour)

@@ -11,7 +11,18 @@ from quayside.plans.keyed_merge import KeyedMerge
 from quayside.plans.rollback import Rollback
 from quayside.plans.surrogate_keys import SurrogateKeys, source_rows
 from quayside.schemas import RUN_REQUESTS, SOURCE_CHANGES, STAMPS, TARGET_ROWS
-from tests.helpers import assert_same_rows, change, day, destination, failing, frame, request, with_catalog_lost
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    change,
+    day,
+    destination,
+    failing,
+    frame,
+    request,
+    stop,
+    with_catalog_lost,
+)
 
 COUNTS = ("task_key", "target_initial_row_count", "extract_row_count", "target_final_row_count")
 
@@ -50,11 +61,11 @@ def test_a_merge_that_fails_changes_nothing_and_the_next_run_takes_its_window(sp
 
 
 def test_resuming_after_a_stop_loads_no_change_twice(spark, warehouse, loader, monkeypatch):
-    def stop(*_):
+    def interrupt(*_):
         raise KeyboardInterrupt
 
     feed = changes(spark, change(1, "a", 1, day(1)), change(2, "a", 1, day(2)), change(3, "b", 1, day(1)))
-    monkeypatch.setattr(loader.ledger, "close_runs", stop)
+    monkeypatch.setattr(loader.ledger, "close_runs", interrupt)
     with pytest.raises(KeyboardInterrupt):
         loader.append(requests(spark, request(1, "a"), request(2, "b")), feed, day(1))
 
@@ -120,8 +131,8 @@ def test_a_rollback_that_stopped_halfway_can_be_repeated(spark, loader, monkeypa
     rows = [{**destination("a"), "insert_task_key": added, "etl_task_key": written} for added, written in stamps]
     loader.target.append(frame(spark, TARGET_ROWS, *rows))
     rollback = Rollback(frame(spark, {"task_key": "bigint"}, {"task_key": 1}))
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(loader.target, "replace", None)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(loader.target, "replace", stop)
         rollback.apply(loader.target, loader.quarantine)
     assert loader.target.read().count() == 4
     assert [rollback.apply(loader.target, loader.quarantine).count() for _ in range(2)] == [2, 0]

@@ -16,7 +16,7 @@ from quayside.streaming.audited import AuditedAppend
 from quayside.streaming.latest import LatestState
 from quayside.streaming.options import StreamOptions
 from tests.awkward_data import arrow_table
-from tests.helpers import assert_same_rows, change, day, land
+from tests.helpers import assert_same_rows, change, day, land, stop
 
 
 class Inbox:
@@ -47,8 +47,8 @@ def test_a_replayed_batch_keeps_its_run_and_adds_no_rows(spark, warehouse, ledge
     inbox = Inbox(spark, tmp_path, "source_changes")
     sink = AuditedAppend(ledger, warehouse, ("crm", "dbo", "all"), ("dw", "raw", "all"), SOURCE_CHANGES)
     inbox.deliver(change(1, "a", 1, day(1)), change(1, "a", 1, day(1)))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(ledger, "close_runs", None)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(ledger, "close_runs", stop)
         sink.start(inbox.stream, options).awaitTermination()
     assert ledger.log.read().first().task_key == 1
 

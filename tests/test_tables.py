@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.sources.snapshots import Snapshots
 from quayside.sources.tables import Partitioning, catalog_name
-from tests.helpers import assert_same_rows, failing, frame, with_catalog_lost
+from tests.helpers import Stopped, assert_same_rows, failing, frame, stop, with_catalog_lost
 
 COLUMNS = {"id": "bigint", "text": "varchar(5)"}
 
@@ -91,6 +92,16 @@ def test_only_snapshots_without_current_rows_are_superseded(spark, warehouse, pa
     assert [int(folder.rpartition("/")[2]) for folder in table.superseded_folders()] == numbers
 
 
+def test_a_snapshot_that_is_read_but_was_never_marked_is_not_superseded(spark, warehouse, monkeypatch):
+    table = open_table(warehouse, partitioned=True)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Snapshots, "mark_complete", stop)
+        table.replace(rows(spark, (1, "a")), [0])
+    table.replace(rows(spark, (11, "b")), [1])
+    assert table.read().count() == 2
+    assert table.superseded_folders() == []
+
+
 @pytest.mark.parametrize("partitioned", [False, True])
 def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse, partitioned):
     table = open_table(warehouse, partitioned=partitioned)
