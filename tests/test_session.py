@@ -1,10 +1,11 @@
 """The shared folder, temporary settings and concurrent jobs."""
 
 import time
+from unittest.mock import Mock
 
 import pytest
 
-from quayside.session import concurrently, settings_applied, work_folder
+from quayside.session import concurrently, settings_applied, shared_folder, work_folder
 
 
 def test_work_folders_lie_in_the_folder_that_the_cluster_names(cluster, tmp_path):
@@ -14,6 +15,17 @@ def test_work_folders_lie_in_the_folder_that_the_cluster_names(cluster, tmp_path
     assert first.startswith(f"{tmp_path}/stage-") and first != second
 
 
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session_on(master: str) -> Mock:
+        return Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+
+    local = session_on("local[2]")
+    folder = shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        shared_folder(session_on("yarn"))
+
+
 def test_settings_are_put_back_after_an_error(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     with pytest.raises(KeyError), settings_applied(spark, {"spark.sql.shuffle.partitions": "77", "my.setting": "x"}):
