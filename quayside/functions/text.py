@@ -8,6 +8,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Lower-case letters that share their capital with another, such as final sigma, each with that other.
+_VARIANT_LETTERS = {
+    letter: letter.upper().lower()
+    for letter in map(chr, range(0x2000))
+    if letter.islower() and len(letter.upper()) == 1 and letter.upper().lower() != letter
+}
+
 
 def quote(name: str) -> str:
     """Write any name as an identifier."""
@@ -19,6 +26,12 @@ def quoted(name: Column) -> Column:
     return F.format_string("`%s`", F.replace(name, F.lit("`"), F.lit("``")))
 
 
+def without_case(name: Column) -> Column:
+    """A form in which all names agree that Spark takes for the same column."""
+    lowered = F.lower(F.translate(name, "İ", "i"))
+    return F.translate(lowered, "".join(_VARIANT_LETTERS), "".join(_VARIANT_LETTERS.values()))
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A constant array of strings, handed to Spark as one value however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

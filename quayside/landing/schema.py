@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.rows import stacked
+from quayside.functions.text import without_case
 from quayside.landing.records import unwrap_records
 
 # Every discovered table starts with the record's key and its file, and all its columns are text.
@@ -18,6 +19,10 @@ LEADING_COLUMNS = (KEY_COLUMN, "source_file")
 MAX_CELL_LENGTH = 5000
 COLUMN_TYPE = f"varchar({MAX_CELL_LENGTH})"
 
+# A loaded target also keeps, per row, when its file landed and which run wrote it.
+LANDED_AT, TASK_KEY = "_etl_landed_at", "_etl_task_key"
+STAMP_COLUMNS = {LANDED_AT: "timestamp_ntz", TASK_KEY: "bigint"}
+
 COLUMN_LIST = {"entity": "string", "ordinal": "int", "column_name": "string", "field": "string"}
 MAX_CATALOG_COLUMNS = 200_000
 
@@ -80,9 +85,9 @@ def _resolve_collisions(columns: DataFrame) -> DataFrame:
     """Fill in the missing ``column_name`` values, and mark those rows ``is_new``.
 
     Names that are equal ignoring case are rivals for one ``stem``. A name such as ``total_2`` also
-    tells the stem ``total`` that its suffix is taken.
+    tells the stem ``total`` that its suffix is taken. No field gets the bare name of a stamp column.
     """
-    folded = F.lower(F.coalesce("column_name", "name"))
+    folded = without_case(F.coalesce("column_name", "name"))
     rival = F.struct(F.isnull("ordinal").alias("is_new"), "section", "name", "ordinal", "column_name")
     digits = F.regexp_substr(folded, F.lit(r"(?<=_)[1-9][0-9]{0,8}\z"))
     before_digits = F.left(folded, F.length(folded) - F.length(digits) - 1)
@@ -95,7 +100,7 @@ def _resolve_collisions(columns: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("rival")).alias("rivals"), F.collect_set("suffix").alias("taken"))
     )
     free = F.array_except(F.sequence(F.lit(2), 2 + F.size("rivals") + F.size("taken")), "taken")
-    ranked = stems.withColumn("free", free).select("entity", "free", F.posexplode("rivals").alias("rank", "rival"))
-    suffix = F.get("free", F.col("rank") - 1).cast("string")
-    named = F.coalesce("column_name", F.concat_ws("_", "name", suffix))
-    return ranked.select("entity", "free", "rank", "rival.*").withColumn("column_name", named).drop("free", "rank")
+    suffixes = F.when(F.col("stem").isin(*STAMP_COLUMNS), free).otherwise(F.concat(F.array(F.lit(None)), free))
+    ranked = stems.select("entity", suffixes.alias("suffixes"), F.posexplode("rivals").alias("rank", "rival"))
+    suffixed = ranked.select("entity", "rival.*", F.get("suffixes", "rank").cast("string").alias("suffix"))
+    return suffixed.withColumn("column_name", F.coalesce("column_name", F.concat_ws("_", "name", "suffix")))

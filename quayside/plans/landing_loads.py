@@ -18,7 +18,7 @@ from quayside.landing.ddl import DEFAULT_LAYERS, Layers
 from quayside.landing.delivery import Delivery
 from quayside.landing.quarantine import Quarantine
 from quayside.landing.records import require_good
-from quayside.landing.schema import KEY_COLUMN
+from quayside.landing.schema import KEY_COLUMN, LANDED_AT, STAMP_COLUMNS, TASK_KEY
 from quayside.landing.tables import STAGE, TARGET, EntityTables
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import Lookup
@@ -26,10 +26,6 @@ from quayside.session import concurrently
 from quayside.sources.files import list_files, read_files
 from quayside.sources.tables import Warehouse
 
-# A target also keeps, per row, when its file landed and which run wrote it.
-LANDED_AT, TASK_KEY = "_etl_landed_at", "_etl_task_key"
-_STAMPS = {LANDED_AT: "timestamp_ntz", TASK_KEY: "bigint"}
-
 
 class LandingLoader:
     """Loads deliveries of ``(source_file, landed_at, payload)``. Without ``skip_bad_files``, one fails the load."""
@@ -49,10 +45,10 @@ class LandingLoader:
         (delivery,) = self.receive(files)
 
         def load(entity: str) -> None:
-            target = self.tables.ensure(TARGET, entity, _STAMPS)
+            target = self.tables.ensure(TARGET, entity, STAMP_COLUMNS)
             if entity in delivery.filled_entities:
                 stamped = delivery.records(entity).withColumns({LANDED_AT: F.col("landed_at"), TASK_KEY: F.lit(None)})
-                target.append(self.tables.flatten(entity, stamped, _STAMPS))
+                target.append(self.tables.flatten(entity, stamped, STAMP_COLUMNS))
 
         self.tables.for_each(load)
 
@@ -99,8 +95,8 @@ class LandingLoader:
 
     def stored_versions(self) -> DataFrame:
         """``(entity, record_key, source_file, landed_at, etl_task_key)`` for every target row."""
-        self.tables.for_each(lambda entity: self.tables.ensure(TARGET, entity, _STAMPS))
-        stored = self.tables.shared_columns(TARGET, {KEY_COLUMN: "string", "source_file": "string", **_STAMPS})
+        self.tables.for_each(lambda entity: self.tables.ensure(TARGET, entity, STAMP_COLUMNS))
+        stored = self.tables.shared_columns(TARGET, {KEY_COLUMN: "string", "source_file": "string", **STAMP_COLUMNS})
         return stored.toDF("entity", "record_key", "source_file", "landed_at", "etl_task_key")
 
     def _flattened(self, delivery: Delivery, entity: str) -> DataFrame:
@@ -121,18 +117,23 @@ class LandingLoader:
         delivered = delivery.records().select(*key, *version, F.lit(True).alias("is_delivered"))
         stored = self.stored_versions().select(*key, *version, F.lit(False))
         latest = latest_per_key(delivered.union(stored), key, [*version, "is_delivered"])
-        return Lookup(latest.where("is_delivered").select(*key, *version).toDF(*key, LANDED_AT, "_etl_winner"), key)
+        return Lookup(latest.where("is_delivered").select(*key, *version), key)
 
     def _merge(
         self, delivery: Delivery, winners: Lookup, new_rows: Callable[[str], DataFrame], task_keys: Mapping[str, int]
     ) -> None:
-        key, has_won = [KEY_COLUMN, "_etl_entity"], F.col("source_file") == F.col("_etl_winner")
+        has_won = F.col("row.source_file") == F.col("source_file")
 
         def merge(entity: str) -> None:
             target = self.tables.table(TARGET, entity)
-            stored, new = (rows.withColumn("_etl_entity", F.lit(entity)) for rows in (target.read(), new_rows(entity)))
-            written = winners.join(new, "inner", on=key, where=has_won).drop("_etl_winner")
-            stamped = written.withColumn(TASK_KEY, F.lit(task_keys.get(entity)))
-            target.replace(winners.join(stored, "left_anti", on=key).unionByName(stamped))
+            # Inside a struct, columns named by the data cannot clash with those of the join.
+            stored, new = (
+                rows.select(F.struct("*"), KEY_COLUMN, F.lit(entity)).toDF("row", "record_key", "entity")
+                for rows in (target.read(), new_rows(entity))
+            )
+            written = winners.join(new, "inner", where=has_won).select(
+                "row.*", F.col("landed_at").alias(LANDED_AT), F.lit(task_keys.get(entity)).alias(TASK_KEY)
+            )
+            target.replace(winners.join(stored, "left_anti").select("row.*").unionByName(written))
 
         self.tables.for_each(merge, delivery.filled_entities)

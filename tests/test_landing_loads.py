@@ -16,6 +16,7 @@ from quayside.plans.landing_audited import load_new_files, load_new_from_folder
 from quayside.plans.landing_loads import LandingLoader
 from quayside.schemas import LANDED_FILES
 from quayside.sources.datasets import LATEST_PERIOD
+from quayside.sources.tables import Warehouse
 from tests import landing_model as model
 from tests.helpers import assert_same_rows, day, failing, fetch, frame, land, with_catalog_lost
 
@@ -122,6 +123,15 @@ def test_deliveries_may_be_merged_out_of_order_and_twice(spark, warehouse):
     assert_same_rows(field_cells(loader, TARGET), [("a", "Name", "new"), ("b", "name_2", "only")])
 
 
+def test_no_field_name_clashes_with_another_column(any_session):
+    unchanged = ["", "*", "a,b\n", "row", "entity", "landed_at", "_key_0", "_metadata", "ß", "ss", "i", "\u00b5"]
+    columns = {name: name for name in unchanged} | {name: f"{name}_2" for name in ("_ETL_task_key", "İ", "\u03bc")}
+    loader = LandingLoader(Warehouse.scratch(any_session))
+    for key in "ab":
+        loader.merge(delivery(any_session, day(1), {f"users/{key}": users(**{key: {name: name for name in columns}})}))
+    assert_same_rows(field_cells(loader, TARGET), [(key, columns[name], name) for key in "ab" for name in columns])
+
+
 def test_an_audited_load_opens_only_new_files_and_logs_the_bad_ones(warehouse, ledger, tmp_path):
     root = land(tmp_path, {"users/1": users(a={"n": 1}, b={"n": 1}), "users/bad": "{"}, day(1))
     land(tmp_path, {"users/2": users(b={"n": 2})}, day(3))
