@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from typing import Any
+import uuid
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from quayside.session import shared_folder, work_folder
+from quayside.session import settings_applied, shared_folder, work_folder
+from quayside.sources.locations import Location
+
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -31,6 +35,35 @@ def write_out(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result inherits neither the partitions nor the size estimate of the plan
     that made it.
     """
-    folder = work_folder(rows.sparkSession, "rows")
+    return _written(rows, work_folder(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """A new folder for the intermediate tables of one job, which is removed when the job's block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, work_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        Location(self._spark, self._folder).remove()
+
+    def new_folder(self) -> str:
+        """Name an unused folder inside this one."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def write_out(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back.
+
+        The shuffles that made them are released at once, so a job in several steps needs only the disk
+        of its largest step.
+        """
+        with settings_applied(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+            return _written(rows, self.new_folder())
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

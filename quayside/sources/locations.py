@@ -44,6 +44,18 @@ class Location:
         """Create an empty file, unless one exists."""
         self._system.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write one small file."""
+        stream = self._system.create(self._path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def remove(self) -> None:
+        """Remove this folder with all that it holds. Only for folders that the running job made itself."""
+        self._system.delete(self._path, True)
+
     def for_tasks(self) -> tuple[fs.FileSystem, str]:
         """The same location as an Arrow file system and path, which can be sent to Python tasks."""
         uri, path = self._system.getUri(), self.absolute_path()
