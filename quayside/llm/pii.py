@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.pii_detection import GIVEN_NAMES, mention_pattern, parse_mention
 from quayside.llm.pii_surrogates import draw, given_name_swaps, identity_of, spell_like
+from quayside.llm.screens import screen
 from quayside.llm.tasks import unused_name
 from quayside.llm.words import text_digest, whole_text
 from quayside.operators.joins import Lookup, lookup
@@ -55,13 +56,15 @@ def replace_personal_data(docs: DataFrame, key: str, given_names: Mapping[str, S
         by_text = replaced.groupBy("digest").agg(in_order).join(texts.select("digest", "pattern"), "digest")
         changes = Lookup(by_text.toDF(digest, found, pattern), [digest])
 
+    affected, clean = screen(docs, text_digest(), changes.pinned.select(digest))
     # The caller's columns travel in one struct, out of reach of the join's own.
-    joined = changes.join(docs.select(F.struct("*").alias("row"), text_digest().alias(digest)))
+    joined = changes.join(affected.select(F.struct("*").alias("row"), text_digest().alias(digest)))
     between = F.split(whole_text(), F.col(pattern))
     pieces = F.zip_with(between, F.col(found)["text"], lambda kept, new: F.concat_ws("", kept, new))
     text = F.when(F.isnull(found), F.col("text")).otherwise(F.array_join(pieces, ""))
     results = {"text": text, "surrogates": F.coalesce(found, F.array())}
-    return joined.select("row.*", pattern, found).withColumns(results).drop(pattern, found)
+    rewritten = joined.select("row.*", pattern, found).withColumns(results).drop(pattern, found)
+    return rewritten.union(clean.withColumn("surrogates", F.array()))
 
 
 def assign_surrogates(
