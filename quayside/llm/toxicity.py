@@ -14,15 +14,17 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.levenshtein import LexiconTrie
+from quayside.llm.shingle_sets import shingle_set
 from quayside.llm.tasks import flat_map_rows, with_row_results
-from quayside.llm.words import ngram_hashes, whole_text, word_hashes
+from quayside.llm.words import whole_text
 from quayside.operators.aggregates import total
 from quayside.operators.materialize import Scratch
 
@@ -52,7 +54,7 @@ _MAX_TERM_LETTERS = 40
 _MAX_REMEMBERED_WORDS = 500_000
 
 _SCORES = pa.schema({"score": pa.float64(), "toxic_terms": pa.list_(pa.string())})
-_EXAMPLES = pa.schema({"family": pa.int64(), "toxic": pa.bool_(), "words": pa.string()})
+_EXAMPLES = pa.schema({"kin": pa.list_(pa.int64()), "toxic": pa.bool_(), "words": pa.string()})
 _NEIGHBOURS = pa.schema({"term": pa.string(), "word": pa.string(), "n_clean": pa.int64()})
 
 
@@ -86,7 +88,7 @@ def learn_lexicon(
     labels: DataFrame,
     *,
     max_examples: int = 100_000,
-    expected_terms: int = 100,
+    expected_terms: int = 25,
     max_terms: int = 5_000,
     max_innocent: int = 200_000,
 ) -> Lexicon:
@@ -102,7 +104,7 @@ def learn_lexicon(
     both kinds the lexicon is empty.
     """
     with Scratch(docs.sparkSession) as scratch:
-        words = scratch.write_out(_word_counts(docs, labels, max_examples))
+        words = scratch.write_out(_word_counts(scratch.write_out(_examples(docs, labels, max_examples))))
         n_words, n_toxic, n_clean = words.agg(F.count("*"), total("n_toxic"), total("n_clean")).first()
         if not (n_toxic and n_clean):
             return Lexicon({})
@@ -143,24 +145,35 @@ def _plain(word: str) -> str:
     return word if word.isdigit() else _STRETCHED_LETTER.sub(r"\1", word.translate(_LOOKALIKES))
 
 
-def _word_counts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """For each word, the numbers of toxic and of clean examples that hold it."""
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
     sample = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     labelled = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id").drop("doc_id")
-    place_in_family = F.row_number().over(Window.partitionBy("family", "toxic").orderBy(F.xxhash64("words")))
-    examples = flat_map_rows(labelled, _EXAMPLES, _example).withColumn("place", place_in_family).where("place = 1")
-    held = examples.select("toxic", F.explode(F.split("words", " ")).alias("word"))
-    return held.groupBy("word").agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
+    return flat_map_rows(labelled, _EXAMPLES, _example).withColumn("example", F.xxhash64("words", "toxic"))
 
 
 def _example(text: str, toxic: bool) -> Iterator[tuple]:
-    """A text's distinct words, and its family: the least hash of its word runs, which near copies mostly share."""
+    """A text's distinct words, and its ``kin``: pairs of its least word-run hashes, of which near copies share some."""
     words = [word for word in _WORD.findall(text.lower()) if len(word) <= _MAX_TERM_LETTERS]
     if words:
-        family = ngram_hashes(word_hashes(" ".join(words).encode().split()), min(4, len(words))).min()
-        yield int(family >> 1), toxic, " ".join(sorted(set(map(_plain, set(words)))))
+        least = shingle_set(" ".join(words).encode(), 4)[:4].tolist()
+        kin = [(a ^ b) >> 1 for a, b in combinations(least if len(least) > 1 else [*least, 0], 2)]
+        yield kin, toxic, " ".join(sorted(set(map(_plain, set(words)))))
+
+
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """For each word, the numbers of toxic and of clean families of examples that hold it.
+
+    An example belongs to the family of its commonest pair of hashes, and one example stands for each family.
+    """
+    keyed = examples.select("example", "toxic", F.explode("kin").alias("key"))
+    ranked = keyed.join(keyed.groupBy("key").count(), "key")
+    members = ranked.groupBy("example", "toxic").agg(F.max_by("key", F.struct("count", "key")).alias("family"))
+    chosen = members.groupBy("family", "toxic").agg(F.min("example").alias("example")).select("example")
+    distinct = examples.drop("kin").join(chosen, "example", "left_semi").distinct()
+    held = distinct.select("toxic", F.explode(F.split("words", " ")).alias("word"))
+    return held.groupBy("word").agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
 
 
 def _with_neighbours(lexicon: Lexicon, words: DataFrame, max_innocent: int) -> Lexicon:
