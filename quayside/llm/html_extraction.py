@@ -112,33 +112,35 @@ class ScoredPage:
 
     def best_container(self, path: int | None = None) -> Element | None:
         """The container with the highest score, of those on ``path`` if one is given; the inner of equals."""
-        candidates = [
-            element
-            for element in reversed(self._elements)
-            if (element.tag in CONTAINERS or not element.parent) and self._scores[element] > 0
-            if path in (None, element.path)
-        ]
-        best = max(candidates, key=lambda e: self._scores[e] * (NAME_BONUS if e.is_named_article else 1), default=None)
+        totals, members = Counter(), {}
+        for element in reversed(self._elements):
+            if (element.tag in CONTAINERS or not element.parent) and path in (None, element.path):
+                totals[element.family] += self._scores[element] * (NAME_BONUS if element.is_named_article else 1)
+                members[element.family] = element
+        best = next((members[family] for family, score in totals.most_common(1) if score > 0), None)
         return self._with_title(best) if best and path is None else best
 
     def text_of(self, container: Element) -> str:
-        """The article in a container, and in its siblings of the same class, between which it may be divided."""
-        inside = {container}
-        if "." in container.step:
-            inside.update(e for e in self._elements if e.parent is container.parent and e.path == container.path)
+        """The article in a container and the rest of its family."""
+        return "\n\n".join(self._blocks_of(container))
+
+    def _blocks_of(self, container: Element) -> list[str]:
+        family, inside = container.family, set()
         for element in self._elements:
-            if element.parent in inside:
+            if element.parent in inside or element.family == family:
                 inside.add(element)
         inside -= self._left_out
-        return "\n\n".join(block.text for block in self._blocks if block.element in inside)
+        return [block.text for block in self._blocks if block.element in inside]
 
     def _with_title(self, body: Element) -> Element:
         """Widen an article's body to the element that also holds its title, if that adds little else."""
         outer = body
         while outer.parent and outer not in self._titled:
             outer = outer.parent
-        added = len(self.text_of(outer).split("\n\n")) - len(self.text_of(body).split("\n\n")) if outer != body else 0
-        return outer if outer.parent and outer.tag in CONTAINERS and (outer.tag == "article" or added == 1) else body
+        if outer is body or outer.tag not in CONTAINERS:
+            return body
+        adds_only_title = len(self._blocks_of(outer)) == len(self._blocks_of(body)) + 1
+        return outer if adds_only_title or outer.tag == "article" else body
 
     def _find_furniture(self) -> set[Element]:
         """The elements that are or lie in furniture.

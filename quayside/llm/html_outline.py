@@ -42,7 +42,10 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|is|js|no|with|without|and|tag|category|author|status)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_SERIAL = re.compile(r"(?<=[-_])[a-f]*\d[\da-f]*$|\d+")
+
+# The number in "post-12" or "item4711" differs from page to page, but that in "col-8" is a width.
+_SERIAL = re.compile(r"(?<=[-_])[a-f]*\d[\da-f]*$|\d{3,}")
+_GRID_CLASSES = ("col-", "grid", "span-", "small-", "medium-", "large-", "w-")
 
 
 @dataclass(eq=False, slots=True)
@@ -53,9 +56,15 @@ class Element:
     parent: Element | None
     step: str
     path: int
+    classes: str = ""
     is_furniture: bool = False
     is_named_article: bool = False
 
+    @property
+    def family(self) -> object:
+        """What an element shares with its siblings of the same tag and classes, between which a text may be divided."""
+        return (self.parent, self.tag, self.classes) if self.classes else self
+
 
 class Block(NamedTuple):
     """A stretch of text between block tags, and how many of its characters are links."""
@@ -98,7 +107,7 @@ class Outline(HTMLParser):
         self._n_hiding += hides
         if tag in BLOCKS:
             path = xxh3_64_intdigest(step.encode(), self._current.path) >> 1
-            self._current = Element(tag, self._current, step, path, is_furniture, is_named_article)
+            self._current = Element(tag, self._current, step, path, names[0], is_furniture, is_named_article)
             self.elements.append(self._current)
 
     def handle_endtag(self, tag: str) -> None:
@@ -134,7 +143,8 @@ def _describe(tag: str, classes: str, other_names: str) -> tuple[str, bool, bool
     The step is the tag with its sorted classes, less the numbers and descriptions that vary from page to page.
     """
     naming = [name for name in classes.split() if not _DESCRIPTIVE_CLASS.search(name)]
-    step = ".".join([tag, *sorted({_SERIAL.sub("#", name.lower()) for name in naming})])
+    general = {name if name.startswith(_GRID_CLASSES) else _SERIAL.sub("#", name) for name in map(str.lower, naming)}
+    step = ".".join([tag, *sorted(general)])
     # The id of a heading is usually made from its text, and highlighted code has spans named "comment".
     names = " ".join(naming if tag in HEADINGS else [*naming, other_names])
     words = {word.lower() for word in _NAME_WORD.findall(names)} - ({"comment"} if tag == "span" else set())
