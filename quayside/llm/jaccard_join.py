@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
+from quayside.llm.screens import screen
 from quayside.llm.shingle_sets import PREFIX_OVERLAP, ordered_sets
 from quayside.llm.tasks import flat_map_rows, unused_name
 from quayside.llm.words import text_digest
@@ -77,10 +78,12 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     key, place = unused_name(), unused_name()
     groups = similarity_groups(docs, n, threshold)
     later = groups.where("NOT is_first").select(F.struct("digest", "doc_id").alias(key)).distinct()
-    keyed = docs.withColumn(key, F.struct(text_digest().alias("digest"), F.col("doc_id").cast("bigint").alias("doc_id")))
+    doc_id = F.col("doc_id").cast("bigint")
+    in_doubt, unique = screen(docs, doc_id, groups.where("n_links > 0 OR n_shingles = 0").select("doc_id"))
+    keyed = in_doubt.withColumn(key, F.struct(text_digest().alias("digest"), doc_id.alias("doc_id")))
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
     single = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
-    return single.join(later, key, "left_anti").drop(key, place)
+    return single.join(later, key, "left_anti").drop(key, place).union(unique)
 
 
 def cheapest_boundary(subset_costs: Mapping[int, int], scan_costs: Mapping[int, int]) -> int:
