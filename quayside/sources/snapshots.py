@@ -6,15 +6,11 @@ marked as one or the other, so the folders alone tell what the table holds, even
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import SparkSession
 
 from quayside.sources.locations import Location
 
 _WHOLE, _PARTIAL = "_WHOLE", "_PARTIAL"
-_NUMBER_IN_PATH = re.compile(r"/([0-9]{10})/(?:[^/]+=[^/]*/)?[^/]+$")
 
 
 class Snapshots:
@@ -44,12 +40,25 @@ class Snapshots:
         """The latest whole snapshot, followed by the partial ones since, oldest first."""
         partial = []
         for folder in map(self._folder_of, reversed(self._numbers())):
-            if Location(self._spark, f"{folder}/{_WHOLE}").exists():
+            if self.is_whole(folder):
                 return [folder, *reversed(partial)]
             if Location(self._spark, f"{folder}/{_PARTIAL}").exists():
                 partial.append(folder)
         return [self._folder_of(0), *reversed(partial)]
 
+    def are_several(self) -> bool:
+        """Whether anything was written after the table was created."""
+        return any(self._numbers())
+
+    def marked_after(self, folder: str) -> list[str]:
+        """The snapshots that count and are newer than the given one, oldest first."""
+        newer = (self._folder_of(number) for number in self._numbers() if number > int(folder.rpartition("/")[2]))
+        return [later for later in newer if {_WHOLE, _PARTIAL} & set(Location(self._spark, later).names())]
+
+    def is_whole(self, folder: str) -> bool:
+        """Whether a snapshot is marked as holding the whole table."""
+        return Location(self._spark, f"{folder}/{_WHOLE}").exists()
+
     def partitions(self, folders: list[str]) -> dict[str, str]:
         """Where each ``column=value`` partition of some snapshots lies; a later snapshot overrides an earlier."""
         return {
@@ -59,11 +68,10 @@ class Snapshots:
             if "=" in name
         }
 
-    def superseded(self, files_in_use: Iterable[str]) -> list[str]:
-        """The snapshots older than the newest in use that hold neither current rows nor any of these files."""
+    def superseded(self) -> list[str]:
+        """The snapshots older than the newest in use that hold no current rows."""
         current = self.current()
         in_use = {current[0], *(folder.rpartition("/")[0] for folder in self.partitions(current).values())}
-        in_use |= {self._folder_of(int(match[1])) for file in files_in_use if (match := _NUMBER_IN_PATH.search(file))}
         folders = map(self._folder_of, self._numbers())
         return [folder for folder in folders if folder < max(in_use) and folder not in in_use]
 

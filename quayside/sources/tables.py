@@ -1,9 +1,9 @@
 """External Parquet tables in the Spark catalog.
 
-Parquet tables cannot be updated in place. A change is written to a new folder, and only then is
-the table, or each partition concerned, pointed at it. A job that stops halfway therefore leaves the
-earlier rows readable. Earlier folders are never deleted here; that is for a retention policy.
-One job writes to a table at a time.
+Parquet tables cannot be updated in place. A change is written to a new folder, and counts from the
+moment that folder is marked complete. Only then is the catalog pointed at it; if a job stops in between,
+the table's next user finishes that. Earlier folders are never deleted here; that is for a retention
+policy. One job writes to a table at a time.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ MAX_FILES_PER_TASK = 16
 _PARTITION_PREFIX = "_quayside_partition_"
 _DIGEST_LENGTH = 12
 
+# The table property that names the newest snapshot which the catalog has been pointed at.
+_SNAPSHOT_SEEN = "quayside.snapshot"
+
 
 def catalog_name(name: str) -> str:
     """A legal catalog name that differs for different names, even if only in case.
@@ -112,6 +115,12 @@ class Table:
         self.spark, self.name = spark, name
         self._snapshots = Snapshots(spark, folder)
         self._partitioning: Partitioning | None = None
+        self._is_in_step = False
+
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether the table was opened with a partitioning."""
+        return self._partitioning is not None
 
     def create(
         self, columns: Mapping[str, str], *, partitioning: Partitioning | None = None, replace: bool = False
@@ -128,7 +137,7 @@ class Table:
         if not self.exists():
             self._register(columns)
         else:
-            self._check_partitioning(self._partition_columns(self.spark.table(self.name)))
+            self._check_partitioning(self._partition_columns(self._scan()))
         return self
 
     def create_view(self, query: str) -> None:
@@ -139,6 +148,13 @@ class Table:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
+    def stored_in_partitions(self) -> bool | None:
+        """Whether the folders hold the rows in partitions; ``None`` if they hold nothing yet."""
+        folders = self._snapshots.current()
+        if self._snapshots.partitions(folders):
+            return True
+        return False if any(name.startswith("part-") for name in Location(self.spark, folders[0]).names()) else None
+
     def columns(self) -> dict[str, str]:
         """Column names and types as the catalog describes them, in order."""
         return {
@@ -155,7 +171,7 @@ class Table:
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
-        rows = self.spark.table(self.name)
+        rows = self._scan()
         if partitions is not None:
             rows = rows.where(F.col(self._partitioning.column).isin(*partitions))
         hidden = self._partition_columns(rows)
@@ -186,11 +202,12 @@ class Table:
         folder = self._snapshots.new_folder()
         if self._partitioning is None:
             self._conformed(rows).write.parquet(folder)
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(folder)}")
         else:
             self._conformed(rows).write.partitionBy(self._partitioning.column).parquet(folder)
-            self._swap_partitions(folder, partitions)
-        self._snapshots.mark_complete(folder, partial=self._partitioning is not None)
+            self._add_emptied(folder, partitions)
+        self._is_in_step = False
+        self._snapshots.mark_complete(folder, partial=self.is_partitioned)
+        self._point_at([folder])
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: Sequence[int] | None = None) -> None:
         """Replace the rows by ``change(rows)``. Given partitions, no others are read or written."""
@@ -199,13 +216,37 @@ class Table:
 
     def compact(self) -> None:
         """Write the same rows again as fewer, evenly sized files."""
-        rows = self.spark.table(self.name)
+        rows = self._scan()
         self.replace(rows.hint("rebalance", *self._partition_columns(rows)))
 
     def superseded_folders(self) -> list[str]:
         """The snapshot folders that a retention policy may remove once no earlier reader is at work."""
-        # A job that stopped just before marking its snapshot may have left the catalog pointing at it.
-        return self._snapshots.superseded(self.read().inputFiles() if self.exists() else [])
+        if self.exists():
+            self._scan()
+        return self._snapshots.superseded()
+
+    def _scan(self) -> DataFrame:
+        """All columns of the table, once the catalog has caught up with any snapshot that a stopped job marked."""
+        if not self._is_in_step and self._snapshots.are_several():
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            if missed := self._snapshots.marked_after(properties.get(_SNAPSHOT_SEEN, "0")):
+                self._point_at(missed)
+        self._is_in_step = True
+        return self.spark.table(self.name)
+
+    def _point_at(self, folders: list[str]) -> None:
+        """Make the catalog read some marked snapshots. Doing so again, or after half of it, does no harm."""
+        if self._snapshots.is_whole(folders[-1]):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(folders[-1])}")
+        locations = self._snapshots.partitions(folders)
+        self._add_partitions(locations)
+        for name, location in locations.items():
+            self._move_partition(name, location)
+        self.spark.sql(f"ALTER TABLE {self.name} SET {_seen(folders[-1])}")
+        self._is_in_step = True
+
+    def _move_partition(self, name: str, location: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({name}) SET LOCATION {_text(location)}")
 
     def _register(self, columns: Mapping[str, str]) -> None:
         folders = self._snapshots.current()
@@ -218,6 +259,9 @@ class Table:
             f"CREATE TABLE {self.name} ({_definitions(columns)}) USING parquet {layout} LOCATION {_text(folders[0])}"
         )
         self._add_partitions(stored)
+        if self._snapshots.are_several():
+            self.spark.sql(f"ALTER TABLE {self.name} SET {_seen(folders[-1])}")
+        self._is_in_step = True
 
     def _check_partitioning(self, found: Iterable[str]) -> None:
         expected = [self._partitioning.column] if self._partitioning else []
@@ -227,7 +271,7 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if self._partitioning is not None:
             rows = rows.withColumn(self._partitioning.column, self._partitioning.value)
-        schema = self.spark.table(self.name).schema
+        schema = self._scan().schema
         missing = sorted(set(schema.names) - set(rows.columns))
         if missing:
             raise ValueError(f"Rows for {self.name} lack the columns {', '.join(missing)}.")
@@ -235,7 +279,8 @@ class Table:
             return rows.to(schema).hint("rebalance", self._partitioning.column)
         return rows.to(schema)
 
-    def _swap_partitions(self, folder: str, partitions: Sequence[int] | None) -> None:
+    def _add_emptied(self, folder: str, partitions: Sequence[int] | None) -> None:
+        """Give a new snapshot an empty folder for each replaced partition that no row fell in."""
         written = set(self._snapshots.partitions([folder]))
         if partitions is None:
             replaced = written | set(self._snapshots.partitions(self._snapshots.current()))
@@ -245,10 +290,6 @@ class Table:
             raise ValueError(f"Some rows fall outside the partitions of {self.name} that are being replaced.")
         for emptied in replaced - written:
             Location(self.spark, f"{folder}/{emptied}").make_folder()
-        locations = {name: f"{folder}/{name}" for name in sorted(replaced)}
-        self._add_partitions(locations)
-        for name, location in locations.items():
-            self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({name}) SET LOCATION {_text(location)}")
 
     def _add_partitions(self, locations: Mapping[str, str]) -> None:
         if locations:
@@ -265,6 +306,10 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def _seen(folder: str) -> str:
+    return f"TBLPROPERTIES ('{_SNAPSHOT_SEEN}' = {_text(folder)})"
+
+
 def _definitions(columns: Mapping[str, str]) -> str:
     """Column definitions whose names travel as string constants, since they may come from the data."""
     return ", ".join(f"IDENTIFIER({_text(quote(name))}) {kind}" for name, kind in columns.items())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.sources.snapshots import Snapshots
-from quayside.sources.tables import Partitioning, catalog_name
+from quayside.sources.tables import Partitioning, Table, catalog_name
 from tests.helpers import Stopped, assert_same_rows, failing, frame, stop, with_catalog_lost
 
 COLUMNS = {"id": "bigint", "text": "varchar(5)"}
@@ -92,14 +92,33 @@ def test_only_snapshots_without_current_rows_are_superseded(spark, warehouse, pa
     assert [int(folder.rpartition("/")[2]) for folder in table.superseded_folders()] == numbers
 
 
-def test_a_snapshot_that_is_read_but_was_never_marked_is_not_superseded(spark, warehouse, monkeypatch):
-    table = open_table(warehouse, partitioned=True)
+@pytest.mark.parametrize(
+    ("partitioned", "owner", "step", "n_passed", "text"),
+    [
+        (False, Snapshots, "mark_complete", 0, "old"),
+        (False, Table, "_point_at", 0, "new"),
+        (True, Snapshots, "mark_complete", 0, "old"),
+        (True, Table, "_point_at", 0, "new"),
+        (True, Table, "_move_partition", 1, "new"),
+    ],
+)
+@pytest.mark.parametrize("reopened", [False, True])
+def test_a_stopped_rewrite_is_all_old_or_all_new_and_a_later_append_survives(
+    spark, warehouse, monkeypatch, partitioned, owner, step, n_passed, text, reopened
+):
+    table = open_table(warehouse, partitioned=partitioned)
+    table.append(rows(spark, (1, "old"), (11, "old")))
+    steps = iter([*[getattr(owner, step)] * n_passed, stop])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Snapshots, "mark_complete", stop)
-        table.replace(rows(spark, (1, "a")), [0])
-    table.replace(rows(spark, (11, "b")), [1])
-    assert table.read().count() == 2
-    assert table.superseded_folders() == []
+        patch.setattr(owner, step, lambda *arguments, **options: next(steps)(*arguments, **options))
+        table.replace(rows(spark, (1, "new"), (11, "new")))
+
+    (open_table(warehouse, partitioned=partitioned) if reopened else table).append(rows(spark, (12, "more")))
+    expected = [(1, text), (11, text), (12, "more")]
+    assert_same_rows(spark.table(table.name).select("id", "text"), expected)
+    assert_same_rows(open_table(with_catalog_lost(warehouse), partitioned=partitioned).read(), expected)
+    in_use = " ".join(table.read().inputFiles())
+    assert not any(f"/{folder.rpartition('/')[2]}/" in in_use for folder in table.superseded_folders())
 
 
 @pytest.mark.parametrize("partitioned", [False, True])
