@@ -1,18 +1,21 @@
 """Strict, lossless JSON on top of Spark's ``VARIANT`` parser.
 
-Left alone, that parser ignores text after the first value, refuses a name repeated in an object,
-and respells numbers (``10.50`` as ``10.5``, very long ones as rounded doubles). The expressions
-here close those gaps. Members of nested objects come back sorted by name.
+Left alone, that parser ignores text after the first value, and respells numbers (``10.50`` as ``10.5``,
+very long ones as rounded doubles). The expressions here close those gaps, and ``json_fallback`` reads
+what the parser refuses. Members of nested objects come back sorted by name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Marks a number that travels as a string. Unicode reserves this noncharacter for a program's own use.
-_NUMBER_TAG = "\ufdd0number:"
-_TAGGED_NUMBER = rf'\A{_NUMBER_TAG}|"{_NUMBER_TAG}([-+.0-9eE]+)"'
+# Marks a value that travels as a string of its JSON. Unicode reserves this noncharacter for a program's own use.
+VERBATIM_TAG = "\ufdd0json:"
+_TAGS = rf'\A{VERBATIM_TAG}|"{VERBATIM_TAG}([-+.0-9eE]+)"'
+
+# The characters that have a meaning in the path of a nested value, and so get a backslash inside a name.
+PATH_SYNTAX = r"[.\[\\]"
 
 # JSON tokens. A safe number is one that the parser gives back as it was written.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -23,13 +26,8 @@ _NEXT_UNSAFE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SAFE_NUMBER})*+)({_NUMBER}
 # The JSON kind of each variant type. All other types are numbers.
 _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
 
-
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Make a name repeated in one object keep its last value.
-
-    Spark offers this only as a session setting and reads it when a plan runs, so it stays on.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+# The kind of a verbatim value by its first character. All others begin numbers.
+_VERBATIM_KINDS = {"{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def parse_sealed(text: Column, *, exact_numbers: bool = True) -> Column:
@@ -40,7 +38,7 @@ def parse_sealed(text: Column, *, exact_numbers: bool = True) -> Column:
     """
     sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
     if exact_numbers:
-        sealed = F.regexp_replace(sealed, _NEXT_UNSAFE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+        sealed = F.regexp_replace(sealed, _NEXT_UNSAFE_NUMBER, f'$1"{VERBATIM_TAG}$2"')
     return F.try_parse_json(sealed)
 
 
@@ -51,9 +49,9 @@ def is_one_value(sealed: Column, text: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """A parsed value's kind: ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
-    kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
-    by_type = F.coalesce(kinds[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
-    return F.when(value.cast("string").startswith(_NUMBER_TAG), "number").otherwise(by_type)
+    by_type, text = F.substring_index(F.schema_of_variant(value), "<", 1), value.cast("string")
+    verbatim = _kind(_VERBATIM_KINDS, F.substring(text, len(VERBATIM_TAG) + 1, 1))
+    return F.when(text.startswith(VERBATIM_TAG), verbatim).otherwise(_kind(_KINDS, by_type))
 
 
 def json_text(value: Column) -> Column:
@@ -78,5 +76,9 @@ def is_bigint(number: Column) -> Column:
     )
 
 
+def _kind(kinds: dict[str, str], sign: Column) -> Column:
+    return F.coalesce(F.create_map(*(F.lit(word) for pair in kinds.items() for word in pair))[sign], F.lit("number"))
+
+
 def _untagged(text: Column) -> Column:
-    return F.when(text.contains(_NUMBER_TAG), F.regexp_replace(text, _TAGGED_NUMBER, "$1")).otherwise(text)
+    return F.when(text.contains(VERBATIM_TAG), F.regexp_replace(text, _TAGS, "$1")).otherwise(text)

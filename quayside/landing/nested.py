@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import json_kind
+from quayside.functions.json_fallback import count_inner_values
+from quayside.functions.json_values import PATH_SYNTAX, json_kind, json_text
 from quayside.landing.records import field_values
 from quayside.operators.materialize import pin_and_measure
 
-LEVELS_PER_PASS = 8
+LEVELS_IN_SCAN = 5
 
 _PATH = ("entity", "path", "kind", "depth")
 
@@ -19,38 +18,35 @@ _PATH = ("entity", "path", "kind", "depth")
 def nested_field_paths(records: DataFrame) -> DataFrame:
     """Count the values of each JSON kind at every path of every entity, at any depth.
 
-    A member adds ``.name`` to the path and an array element adds ``[]``. The first pass counts the
-    top-level values and keeps each distinct container once. Every further pass opens a few more levels
-    of what is left, so the work shrinks quickly.
+    A member adds ``.name`` to the path and an array element adds ``[]``. The first levels are opened where
+    the files are scanned, so only counts are shuffled. The few containers that lie deeper, or that Spark's
+    parser cannot hold, travel as text, each distinct one once, and are walked to their ends afterwards.
     """
     top_level = _value(_escaped(F.col("field")), F.lit(1), F.col("parsed"))
-    values = field_values(records).select("entity", F.lit(1).alias("n_values"), F.inline(F.array(top_level)))
-    counted = []
-    while True:
-        waiting = F.when(F.col("kind").isin("object", "array"), F.to_json("parsed")).alias("json")
-        found, left = pin_and_measure(
-            values.groupBy(*_PATH, waiting).agg(F.sum("n_values").alias("n_values")), n_unopened=F.count("json")
-        )
-        counted.append(found)
-        if not left["n_unopened"]:
-            return reduce(DataFrame.union, counted).groupBy(*_PATH).agg(F.sum("n_values").alias("n_values"))
-        containers = found.where("json IS NOT NULL").withColumn("parsed", F.parse_json("json"))
-        children = _children()
-        values = containers.select("entity", "n_values", F.inline(children))
-        opened = F.array(F.struct("path", "depth", "kind", F.lit(None).cast("variant").alias("parsed")))
-        for _ in range(LEVELS_PER_PASS - 1):
-            values = values.select("entity", "n_values", F.inline(F.coalesce(F.concat(opened, children), opened)))
+    values = field_values(records).select("entity", F.inline(F.array(top_level)))
+    opened = F.array(F.struct("path", "depth", "kind", F.lit(None).cast("variant").alias("parsed")))
+    next_level = F.coalesce(F.concat(opened, _children()), F.array(F.struct("path", "depth", "kind", "parsed")))
+    for _ in range(LEVELS_IN_SCAN - 1):
+        values = values.select("entity", F.inline(next_level))
+    unopened = F.when(F.col("kind").isin("object", "array"), json_text(F.col("parsed"))).alias("json")
+    counted, left = pin_and_measure(
+        values.groupBy(*_PATH, unopened).agg(F.count("*").alias("n_values")), n_unopened=F.count("json")
+    )
+    if not left["n_unopened"]:
+        return counted.drop("json")
+    deeper = count_inner_values(counted.where("json IS NOT NULL"))
+    return counted.drop("json").union(deeper).groupBy(*_PATH).agg(F.sum("n_values").alias("n_values"))
 
 
 def _children() -> Column:
-    """The values directly inside one that is still ``parsed``; null unless that is a container."""
+    """The values directly inside one that is still ``parsed``; null unless that is a container which Spark can open."""
     parsed, depth = F.col("parsed"), F.col("depth") + 1
     members = F.transform(
-        F.map_entries(parsed.cast("map<string,variant>")),
+        F.map_entries(parsed.try_cast("map<string,variant>")),
         lambda member: _value(F.concat_ws(".", "path", _escaped(member["key"])), depth, member["value"]),
     )
     elements = F.transform(
-        parsed.cast("array<variant>"), lambda element: _value(F.concat("path", F.lit("[]")), depth, element)
+        parsed.try_cast("array<variant>"), lambda element: _value(F.concat("path", F.lit("[]")), depth, element)
     )
     return F.when(F.col("kind") == "object", members).when(F.col("kind") == "array", elements)
 
@@ -60,5 +56,4 @@ def _value(path: Column, depth: Column, parsed: Column) -> Column:
 
 
 def _escaped(name: Column) -> Column:
-    """Put a backslash before each character that has a meaning in a path."""
-    return F.regexp_replace(name, r"[.\[\\]", r"\\$0")
+    return F.regexp_replace(name, PATH_SYNTAX, r"\\$0")

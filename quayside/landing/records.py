@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from quayside.functions import json_values
+from quayside.functions.json_fallback import reread_records
 
 FILE = ("entity", "source_file", "landed_at")
 
@@ -29,8 +30,9 @@ def parse_documents(files: DataFrame, *, names_only: bool = False) -> DataFrame:
     The reason is the first that applies of ``bad_json``, ``missing_member``, ``member_not_object``
     and ``record_not_object``. Members of the document other than the entity's own are ignored.
     ``names_only`` takes half the time, but keeps only the names of a record's members.
+
+    A file that Spark's parser refuses, be it for its size, gets a second reading before it is called bad.
     """
-    json_values.allow_repeated_names(files.sparkSession)
     payload, sealed, document, records = map(F.col, ("payload", "sealed", "document", "records"))
     member, value_type = F.lower("entity"), "struct<>" if names_only else "variant"
     parsed = (
@@ -45,9 +47,15 @@ def parse_documents(files: DataFrame, *, names_only: bool = False) -> DataFrame:
         .when(records.isNull(), "member_not_object")
         .when(F.exists(F.map_values(records), F.isnull), "record_not_object")
     )
+    refused = F.when(sealed.isNull() & F.is_valid_utf8(payload), payload)
+    first = F.struct(F.col("fault").alias("reason"), F.when(F.isnull("fault"), records).alias("records"), "refused")
     # Filters cannot move below a generator, so none on these columns makes Spark parse a second time.
-    outcome = F.struct(F.col("fault").alias("reason"), F.when(F.isnull("fault"), records).alias("records"))
-    return parsed.withColumn("fault", fault).select(*FILE, "payload", F.inline(F.array(outcome)))
+    judged = parsed.withColumns({"fault": fault, "refused": refused}).select(*FILE, "payload", F.inline(F.array(first)))
+    reread = judged.withColumn("second", reread_records(F.col("refused"), member, F.col("source_file")))
+    value = "CAST(NULL AS STRUCT<>)" if names_only else "coalesce(CAST(text AS VARIANT), parse_json('null'))"
+    second = f"transform_values(second.records, (key, record) -> transform_values(record, (name, text) -> {value}))"
+    outcome = F.expr(f"IF(second IS NULL, struct(reason, records), struct(second.reason, {second} AS records))")
+    return reread.select(*FILE, "payload", F.inline(F.array(outcome)))
 
 
 def reject_documents(documents: DataFrame) -> DataFrame:

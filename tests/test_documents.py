@@ -56,8 +56,9 @@ def test_files_are_judged_as_by_a_strict_parser(spark, names_only):
     assert_same_rows(judged, [(payload, model.parse("Users/", payload)[0]) for payload in payloads])
 
 
-def test_values_keep_their_kind_and_every_digit(spark):
-    payload = one_record(VALUES)
+@pytest.mark.parametrize("values", [VALUES[:-1], VALUES], ids=["unique names", "a repeated name"])
+def test_values_keep_their_kind_and_every_digit(spark, values):
+    payload = one_record(values)
     fields, records = model.parse("Users/", payload)[1]["1"], unwrap_records(documents(spark, [payload]))
     expected = [(name, model.kind(value), model.text(value)) for name, value in fields.items()]
     assert_same_rows(record_fields(records).select("field", "kind", "value"), expected)
