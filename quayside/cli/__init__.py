@@ -35,12 +35,16 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit status."""
     arguments = build_parser().parse_args(argv)
+    spark = build_session(settings=dict(arguments.conf))
     try:
-        result = arguments.run(build_session(settings=dict(arguments.conf)), arguments)
+        result = arguments.run(spark, arguments)
     except (BadLandingFile, InvalidRequest) as error:
         print(f"quayside: {error}", file=sys.stderr)
         return 1
-    if isinstance(result, StreamingQuery):
+    if isinstance(result, StreamingQuery) and arguments.interval:
+        # A watched folder is listed by a second stream, whose failure must not go unnoticed.
+        spark.streams.awaitAnyTermination()
+    elif isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and arguments.output:
         result.write.parquet(arguments.output)

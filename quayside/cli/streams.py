@@ -86,7 +86,7 @@ def _failure_counts(spark: SparkSession, arguments: Arguments) -> StreamingQuery
 def _landed_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.notifications:
         return landing.follow_notifications(spark, arguments.inbox, arguments.notifications)
-    return landing.watch_landing(spark, arguments.inbox)
+    return landing.watch_landing(spark, arguments.inbox, _options(arguments))
 
 
 def _options(arguments: Arguments) -> StreamOptions:

@@ -9,8 +9,11 @@ The functions that run in tasks are self-contained, so executors need PyArrow bu
 
 from __future__ import annotations
 
+import os
+from collections import deque
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,49 +26,64 @@ from quayside.schemas import FILE_LISTING, schema_of
 from quayside.sources.datasets import local_rows
 from quayside.sources.locations import Location
 
-FOLDERS_PER_TASK = 256
+FOLDERS_PER_START = 16
+ENTRIES_PER_BATCH = 10_000
 FILES_PER_TASK = 5000
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
 
 
-def list_files(spark: SparkSession, root: str, *, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
+def list_files(spark: SparkSession, root: str, *, folders_per_start: int = FOLDERS_PER_START) -> DataFrame:
     """List ``(source_file, landed_at, n_bytes)`` for every file under a root, at any depth.
 
-    ``source_file`` is relative to the root and ``landed_at`` is the modification time in UTC. A task
-    opens a limited number of folders and hands back the rest, to be shared out in a further pass.
+    ``source_file`` is relative to the root and ``landed_at`` is the modification time in UTC. Subfolders are
+    shared out after each level until there are enough for all cores. From then on a task opens up to
+    ``folders_per_start`` for each that it is given, and hands back the rest for a further pass.
     """
     location = Location(spark, root)
     if not location.exists():
         raise FileNotFoundError(f"There is no folder {root}.")
     system, base = location.for_tasks()
-    columns = pa.schema([("source_file", pa.string()), ("landed_at", pa.timestamp("us")), ("n_bytes", pa.int64())])
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (folder for batch in batches for folder in batch["source_file"].to_pylist()):
-            folders, n_opened = [start], 0
-            while n_opened < min(len(folders), folders_per_task):
-                files = []
-                for entry in system.get_file_info(fs.FileSelector(f"{base}/{folders[n_opened]}".rstrip("/"))):
-                    name = entry.path[len(base) + 1 :]
-                    if entry.is_file:
-                        files.append({"source_file": name, "landed_at": entry.mtime_ns // 1000, "n_bytes": entry.size})
-                    elif entry.type == fs.FileType.Directory:
-                        folders.append(name)
-                n_opened += 1
-                yield pa.RecordBatch.from_pylist(files, schema=columns)
-            yield pa.RecordBatch.from_pylist([{"source_file": name} for name in folders[n_opened:]], schema=columns)
-
-    pending, passes = local_rows(spark, [{"source_file": ""}], {"source_file": "string"}), []
-    is_folder = F.isnull("n_bytes")
+    columns = pa.struct({"source_file": pa.string(), "landed_at": pa.timestamp("us"), "n_bytes": pa.int64()})
+
+    def entries_of(folder: str) -> Iterator[tuple]:
+        """A folder's files and, without time or size, its subfolders. Only a local folder can be read bit by bit."""
+        path = f"{base}/{folder}".rstrip("/")
+        if isinstance(system, fs.LocalFileSystem):
+            entries = (system.get_file_info(entry.path) for entry in os.scandir(path))
+        else:
+            entries = system.get_file_info(fs.FileSelector(path))
+        for entry in entries:
+            if entry.is_file:
+                yield entry.path[len(base) + 1 :], entry.mtime_ns // 1000, entry.size
+            elif entry.type == fs.FileType.Directory:
+                yield entry.path[len(base) + 1 :], None, None
+
+    def below(start: str, allowance: int) -> Iterator[tuple]:
+        folders = deque([start])
+        while folders:
+            for name, landed_at, n_bytes in entries_of(folders.popleft()):
+                if n_bytes is None and allowance > 1:
+                    folders.append(name)
+                    allowance -= 1
+                else:
+                    yield name, landed_at, n_bytes
+
+    def walk(allowance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = (folder for batch in batches for folder in batch["source_file"].to_pylist())
+        for some in batched((entry for start in starts for entry in below(start, allowance)), ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, columns))
+
+    pending, allowance, passes = local_rows(spark, [{"source_file": ""}], {"source_file": "string"}), 1, []
+    is_folder, n_cores = F.isnull("n_bytes"), spark.sparkContext.defaultParallelism
     while True:
-        entries = pending.mapInArrow(walk, schema_of(FILE_LISTING))
+        entries = pending.mapInArrow(partial(walk, allowance), schema_of(FILE_LISTING))
         entries, found = pin_and_measure(entries, n_folders=F.count_if(is_folder))
         passes.append(entries.where(~is_folder))
         if not found["n_folders"]:
             return reduce(DataFrame.union, passes)
-        n_tasks = min(found["n_folders"], 4 * spark.sparkContext.defaultParallelism)
-        pending = entries.where(is_folder).select("source_file").repartition(n_tasks, "source_file")
+        allowance = folders_per_start if found["n_folders"] >= n_cores else 1
+        pending = entries.where(is_folder).select("source_file").repartition(min(found["n_folders"], 4 * n_cores))
 
 
 def read_files(root: str, listing: DataFrame) -> DataFrame:

@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import utc_wall_clock
 from quayside.landing.records import FILE, parse_documents, unwrap_records
 from quayside.landing.schema import distinct_fields
+from quayside.operators.materialize import pin_and_measure
 from quayside.schemas import FILE_LISTING, schema_of
+from quayside.session import work_folder
 from quayside.sources.datasets import stream_rows
-from quayside.sources.files import read_files
+from quayside.sources.files import list_files, read_files
 from quayside.sources.locations import Location
 from quayside.streaming.options import StreamOptions
 
-_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 # Landed files are mostly small, so a task should take many.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 _UNWRAPPED = {
     "entity": "string",
     "source_file": "string",
@@ -42,29 +39,29 @@ def follow_notifications(spark: SparkSession, root: str, inbox: str) -> DataFram
     return read_files(root, stream_rows(spark, inbox, FILE_LISTING))
 
 
-def watch_landing(spark: SparkSession, root: str, *, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that appear under a landing folder, each read whole and only once, however old it is.
+def watch_landing(spark: SparkSession, root: str, options: StreamOptions) -> DataFrame:
+    """The files that appear under a landing folder, each read whole and only once, whatever its name, size or age.
 
-    This needs no notifications, but lists the whole folder for every batch. Spark's file stream also
-    passes over empty files and names that start with ``_`` or ``.``, so a producer can write under
-    such a name and then rename.
+    This needs no notifications, as it lists the whole folder and writes its own beside the checkpoint. It does
+    so now and, if the options have an interval, at that pace in a stream of its own, which runs until it is
+    stopped through ``spark.streams``. Producers should write elsewhere and move finished files in.
     """
-    # The stream looks each batch's files up again, by default with a task for every file. It reads this
-    # limit from the session as it runs, so the limit has to stay set.
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_WHOLE_FILES)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(root)
-    )
-    without_store = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
-    return files.select(
-        F.substr(without_store, F.lit(len(Location(spark, root).absolute_path()) + 2)).alias("source_file"),
-        utc_wall_clock(F.col("modificationTime")).alias("landed_at"),
-        F.col("content").cast("string").alias("payload"),
-    )
+    inbox = f"{options.checkpoint.rstrip('/')}-announced"
+    Location(spark, inbox).make_folder()
+
+    def announce(*tick: object) -> None:
+        announced = spark.read.schema(schema_of(FILE_LISTING)).parquet(inbox)
+        unseen = list_files(spark, root).join(announced, "source_file", "left_anti")
+        new, found = pin_and_measure(unseen, n=F.count("*"))
+        if found["n"]:
+            new.hint("rebalance").write.mode("append").parquet(inbox)
+
+    announce()
+    if options.interval:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+        pace = StreamOptions(work_folder(spark, "listing"), options.interval)
+        pace.start(spark, ticks.writeStream.foreachBatch(announce))
+    return follow_notifications(spark, root, inbox)
 
 
 def stream_discover_fields(files: DataFrame, folder: str, options: StreamOptions) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Listing and reading a landing folder."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.sources import files
 from quayside.sources.locations import Location
@@ -26,10 +27,18 @@ def test_every_file_is_read_whole_under_its_own_name(cluster, tmp_path, spelling
 
 def test_a_wide_tree_is_listed_in_several_passes(spark, tmp_path):
     names = [f"e{a}/m{b}/d{c}/f" for a in range(3) for b in range(3) for c in range(2)]
-    listing = files.list_files(spark, land(tmp_path, dict.fromkeys(names, "abc")), folders_per_task=2)
+    listing = files.list_files(spark, land(tmp_path, dict.fromkeys(names, "abc")), folders_per_start=2)
     assert_same_rows(listing.drop("landed_at"), [(name, 3) for name in names])
 
 
+def test_even_a_small_tree_is_listed_by_several_tasks_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ENTRIES_PER_BATCH", 3)
+    names = [f"entity{folder}/{number}" for folder in range(13) for number in range(7)]
+    listing = files.list_files(spark, land(tmp_path, dict.fromkeys(names, "")))
+    assert_same_rows(listing.select("source_file"), [(name,) for name in names])
+    assert max(n for _, n in listing.groupBy(F.spark_partition_id()).count().collect()) <= len(names) / 4
+
+
 def test_large_files_are_handed_over_in_several_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "BYTES_PER_BATCH", 25)
     contents = {f"users/{n}": str(n) * 10 for n in range(30)}

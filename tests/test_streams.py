@@ -1,6 +1,7 @@
 """Streams that are stopped, restarted and made to replay a batch."""
 
 import json
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -96,7 +97,8 @@ def test_each_field_is_announced_once_even_from_an_old_file(spark, tmp_path, opt
     root, folder = tmp_path / "landing", str(tmp_path / "fields")
     for name, record, at in (("new", {"a": 1, "id": 1}, day(30)), ("old", {"a": 1, "A": None}, day(1))):
         land(root, {f"users/{name}": json.dumps({"users": {"1": record, "2": {}}}), f"users/{name}.bad": "{"}, at)
-        landing.stream_discover_fields(landing.watch_landing(spark, str(root)), folder, options).awaitTermination()
+        files = landing.watch_landing(spark, str(root), options)
+        landing.stream_discover_fields(files, folder, options).awaitTermination()
     assert_same_rows(landing.announced_fields(spark, folder), [("users", "a"), ("users", "A")])
 
 
@@ -110,11 +112,29 @@ def test_only_notified_files_are_read_whatever_their_names(spark, tmp_path, opti
     assert [row.source_file for row in landing.quarantined_files(spark, folder).collect()] == ["users/.empty"]
 
 
+def test_a_watched_folder_gives_every_file_that_lands_whatever_its_name(spark, tmp_path):
+    root = land(tmp_path / "landing", {"users/_x.json": json.dumps({"users": {"7": {}}})})
+    folder, options = str(tmp_path / "records"), StreamOptions(str(tmp_path / "progress"), "1 second")
+    query = landing.stream_landing_records(landing.watch_landing(spark, root, options), folder, options)
+    try:
+        query.processAllAvailable()
+        land(tmp_path / "landing", {"users/.empty": ""})
+        deadline = time.monotonic() + 120
+        while landing.quarantined_files(spark, folder).isEmpty():
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        for running in spark.streams.active:
+            running.stop()
+    assert [row.source_file for row in landing.landed_records(spark, folder).collect()] == ["users/_x.json"]
+    assert [row.source_file for row in landing.quarantined_files(spark, folder).collect()] == ["users/.empty"]
+
+
 def test_records_and_bad_files_are_each_stored_once(cluster, tmp_path, options):
     files = {"users/a b%20+.json": json.dumps({"users": {"7": {"id": 7, "n": [1.5]}}}), "users/x/cut": '{"users"'}
     root, folder = land(tmp_path / "landing zone", files, day(1, 5)), str(tmp_path / "records")
     for _ in range(2):
-        landing.stream_landing_records(landing.watch_landing(cluster, root), folder, options).awaitTermination()
+        watched = landing.watch_landing(cluster, root, options)
+        landing.stream_landing_records(watched, folder, options).awaitTermination()
         lose_commit(options, 0)
     (record,) = landing.landed_records(cluster, folder).collect()
     assert record == ("users", "users/a b%20+.json", day(1, 5), "7", {"n": "[1.5]"}, 1)
