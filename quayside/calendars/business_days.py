@@ -33,8 +33,8 @@ def business_days_to_pay(invoices: DataFrame, calendar: Calendar = DEFAULT_CALEN
     Both are null if a date is missing or outside the calendar, or the payment came first.
     """
     numbers = business_day_numbers(invoices.sparkSession, calendar)
-    issued = _with_number(_with_scheme(invoices), numbers, "invoice_date", "issued_number")
-    paid = _with_number(issued, numbers, "paid_date", "paid_number")
+    issued = _with_number(_with_scheme(invoices), numbers, calendar, "invoice_date", "issued_number")
+    paid = _with_number(issued, numbers, calendar, "paid_date", "paid_number")
     elapsed = F.when(F.col("paid_date") >= F.col("invoice_date"), F.col("paid_number") - F.col("issued_number"))
     return paid.select(
         *invoices.columns, elapsed.cast("int").alias("business_days"), (elapsed > F.col("terms_days")).alias("is_late")
@@ -47,11 +47,11 @@ def due_dates(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Dat
     It is null for missing or negative terms, and if either date lies outside the calendar.
     """
     numbers, terms = business_day_numbers(invoices.sparkSession, calendar), F.col("terms_days")
-    issued = _with_number(_with_scheme(invoices), numbers, "invoice_date", "issued_number")
+    issued = _with_number(_with_scheme(invoices), numbers, calendar, "invoice_date", "issued_number")
     open_days = numbers.where("is_open").select("scheme", "number", F.col("date").alias("open_day"))
     due = issued.withColumn("number", F.col("issued_number") + terms)
     due_date = F.when(terms > 0, F.col("open_day")).when((terms == 0) & F.isnotnull("number"), F.col("invoice_date"))
-    return due.join(F.broadcast(open_days), ["scheme", "number"], "left").select(
+    return due.join(calendar.for_join(open_days), ["scheme", "number"], "left").select(
         *invoices.columns, due_date.alias("due_date")
     )
 
@@ -61,6 +61,6 @@ def _with_scheme(invoices: DataFrame) -> DataFrame:
     return invoices.withColumn("scheme", scheme.cast("int"))
 
 
-def _with_number(invoices: DataFrame, numbers: DataFrame, column: str, name: str) -> DataFrame:
+def _with_number(invoices: DataFrame, numbers: DataFrame, calendar: Calendar, column: str, name: str) -> DataFrame:
     role = numbers.select("scheme", "date", "number").toDF("scheme", column, name)
-    return invoices.join(F.broadcast(role), ["scheme", column], "left")
+    return invoices.join(calendar.for_join(role), ["scheme", column], "left")

@@ -58,8 +58,8 @@ UNKNOWN_KEY = -1
 _UNKNOWN_BY_TYPE = {"int": 0, "string": "NA", "boolean": False, "date": date(1990, 1, 1)}
 _UNKNOWN_BY_NAME = {"date_key": UNKNOWN_KEY, "full_date_uk": "1/1/1990", "full_date_usa": "1/1/1990"}
 
-# Four Gregorian centuries. The limit is what makes a calendar safe to broadcast.
-MAX_DAYS = 146_097
+# Four Gregorian centuries. A calendar of up to so many days is small enough to broadcast unmeasured.
+MAX_BROADCAST_DAYS = 146_097
 
 
 @dataclass(frozen=True)
@@ -73,10 +73,6 @@ class Calendar:
     end: date = date(2020, 1, 1)
     literal_holidays: bool = False
 
-    def __post_init__(self) -> None:
-        if self.n_days > MAX_DAYS:
-            raise ValueError(f"A calendar may span at most {MAX_DAYS} days, not {self.n_days}.")
-
     @property
     def n_days(self) -> int:
         """The number of days; none if the end is not after the start."""
@@ -102,6 +98,10 @@ class Calendar:
         unknown = [F.lit(_UNKNOWN_BY_NAME.get(name, _UNKNOWN_BY_TYPE[kind])) for name, kind in days.dtypes]
         return days.union(spark.range(0, 1, numPartitions=1).select(*unknown))
 
+    def for_join(self, rows: DataFrame) -> DataFrame:
+        """A table about as long as the calendar, marked for broadcast unless the calendar is very long."""
+        return F.broadcast(rows) if self.n_days <= MAX_BROADCAST_DAYS else rows
+
     def attach(self, facts: DataFrame, column: str, columns: Sequence[str], *, prefix: str = "") -> DataFrame:
         """Add ``date_key`` and other calendar columns for a date or time column of the facts.
 
@@ -111,7 +111,7 @@ class Calendar:
         role = self.dimension(facts.sparkSession, ["date_key", *names]).toDF("_member", *(prefix + n for n in names))
         key = prefix + "date_key"
         keyed = facts.withColumn(key, self.key(F.col(quote(column)).cast("date")))
-        return keyed.join(F.broadcast(role), F.col(quote(key)) == F.col("_member"), "left").drop("_member")
+        return keyed.join(self.for_join(role), F.col(quote(key)) == F.col("_member"), "left").drop("_member")
 
     def publish(self, table: Table) -> None:
         """Store the whole dimension in a table, in place of whatever it held."""

@@ -121,7 +121,7 @@ def weekly_year_over_year(invoices: DataFrame, calendar: Calendar = DEFAULT_CALE
     totals = pin(calendar.attach(invoices, "invoice_date", _WEEK).groupBy("country", *_WEEK).agg(total_amount()))
     weeks = calendar.days(invoices.sparkSession, _WEEK).groupBy(*_WEEK).agg(F.count("*").cast("int").alias("n_days"))
     years = F.explode(F.sequence(F.lit(calendar.start.year), F.lit(calendar.end.year)))
-    grid = totals.select("country").distinct().withColumn("year", years).join(F.broadcast(weeks), "year")
+    grid = totals.select("country").distinct().withColumn("year", years).join(calendar.for_join(weeks), "year")
     filled = (
         grid.unionByName(totals, allowMissingColumns=True)
         .groupBy("country", *_WEEK)

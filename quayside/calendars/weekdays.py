@@ -68,7 +68,7 @@ def facts_on_weekdays(
         for name, selection in selections.items()
     ]
     days = reduce(DataFrame.union, chosen).withColumnRenamed("date", column)
-    return facts.where(calendar.covers(F.col(quote(column)))).join(F.broadcast(days), column)
+    return facts.where(calendar.covers(F.col(quote(column)))).join(calendar.for_join(days), column)
 
 
 def day_after_nth_weekday(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.text import quote
 from quayside.operators.skew import row_hash
 from quayside.schemas import DESTINATION
-from quayside.session import shuffle_partitions
+from quayside.session import settings_applied, shuffle_partitions
 
 # Spark numbers its files with five digits, so beyond this many their names no longer sort.
 MAX_SORTED_FILES = 100_000
@@ -24,11 +24,11 @@ def export_target(target_rows: DataFrame, folder: str) -> None:
 
 def export_sorted(rows: DataFrame, order: Sequence[str | Column], folder: str) -> None:
     """Write Parquet files to a new folder so that, read in name order, they give the rows in ``order``."""
-    if shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES:
-        raise ValueError(f"A sorted export needs spark.sql.shuffle.partitions of at most {MAX_SORTED_FILES}.")
+    n_ranges = min(shuffle_partitions(rows.sparkSession), MAX_SORTED_FILES)
     # A last, scattering sort key lets a long stretch of equal rows be split between tasks.
     ordered = rows.withColumn("_scatter", row_hash(rows)).orderBy(*order, "_scatter").drop("_scatter")
-    ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
+    with settings_applied(rows.sparkSession, {"spark.sql.shuffle.partitions": str(n_ranges)}):
+        ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
 
 
 def read_sorted(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from quayside.calendars import queries, weekdays
 from quayside.calendars.dimension import COLUMNS, DEFAULT_CALENDAR, Calendar
 from quayside.functions.dates import with_date_attributes
 from quayside.functions.holidays import MONDAY
-from tests.helpers import assert_same_rows, fetch, frame
+from tests.helpers import assert_same_rows, fetch, frame, plan_of
 
 TWO_CENTURIES = Calendar(date(1900, 1, 1), date(2101, 1, 1))
 
@@ -138,9 +138,13 @@ def test_every_invoice_falls_on_one_calendar_member(spark, awkward_dir):
     assert_same_rows([row for row in members if row.n_invoices], [(key, counts[key], amounts[key]) for key in counts])
 
 
+def test_a_very_long_calendar_is_attached_without_being_broadcast(cluster):
+    facts = cluster.sql("SELECT DATE '2345-06-07' AS day")
+    attached = Calendar(date(1900, 1, 1), date(2400, 1, 1)).attach(facts, "day", ["year"])
+    assert "Broadcast" not in plan_of(attached) and attached.first()[1:] == (23450607, 2345)
+
+
 def test_bad_arguments_are_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        Calendar(date(1, 1, 1), date(9999, 1, 1))
     with pytest.raises(ValueError, match="Unknown calendar attribute"):
         DEFAULT_CALENDAR.days(spark, ["season"])
     with pytest.raises(ValueError, match="month of 1 to 12"):
