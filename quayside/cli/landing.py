@@ -33,6 +33,7 @@ def _with_root(parser: Parser) -> None:
     parser.add_argument("root", help="the landing folder, which holds a folder per entity")
     parser.add_argument("--skip-bad-files", action="store_true", help="go on when a file cannot be loaded")
     shared.with_layers(parser)
+    shared.with_partitions(parser)
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -88,4 +89,4 @@ def _invoices(spark: SparkSession, arguments: Arguments) -> None:
 
 def _loader(spark: SparkSession, arguments: Arguments) -> LandingLoader:
     warehouse, layers = shared.warehouse_of(spark, arguments), shared.layers_of(arguments)
-    return LandingLoader(warehouse, layers, skip_bad_files=arguments.skip_bad_files)
+    return LandingLoader(warehouse, layers, skip_bad_files=arguments.skip_bad_files, n_partitions=arguments.partitions)

@@ -1,10 +1,10 @@
-"""Turning one row into several."""
+"""Turning one row into several, and several DataFrames into one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,9 @@ def explode_and_null(values: Column | str) -> Column:
     One aggregate can then count the rows as well as their elements.
     """
     return F.explode(F.concat(values, F.array(F.lit(None))))
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames, by position. Halving keeps the analysis of many from turning quadratic."""
+    half = len(parts) // 2
+    return union_all(parts[:half]).union(union_all(parts[half:])) if half else parts[0]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quayside.landing.records import FILE, parse_documents, unwrap_records
 from quayside.landing.schema import MAX_CELL_LENGTH, distinct_fields
-from quayside.session import work_folder
 
 TOO_LONG = "cell_too_long"
 
@@ -15,12 +14,12 @@ _IS_LOADABLE = "reason IS NULL AND record_key IS NOT NULL"
 
 
 class Delivery:
-    """The records of some files, set down by entity so that each table's load reads only its part.
+    """The records of some files, set down in ``folder`` by entity so that each table's load reads only its part.
 
-    ``filled_entities`` are the entities that have any record to load.
+    ``entities`` are those that have any file, and ``filled_entities`` those that have any record to load.
     """
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, folder: str):
         cells = F.concat(F.array("record_key", "source_file"), F.map_values("fields"))
         is_too_long = F.exists(cells, lambda cell: F.length(cell) > MAX_CELL_LENGTH)
         records = unwrap_records(parse_documents(files), keep_files=True).withColumn("is_too_long", is_too_long)
@@ -33,11 +32,11 @@ class Delivery:
             F.when(F.col("is_too_long"), F.to_json("fields")).otherwise(F.col("payload")).alias("payload"),
             F.md5("entity").alias("part"),
         )
-        folder, written = work_folder(files.sparkSession, "delivery"), Observation()
-        filled = F.collect_set(F.when(F.expr(_IS_LOADABLE), F.col("entity"))).alias("entities")
+        written, every = Observation(), F.collect_set("entity").alias("every")
+        filled = F.collect_set(F.when(F.expr(_IS_LOADABLE), F.col("entity"))).alias("filled")
         # Rebalancing gives a small entity one file and splits a large one between tasks.
-        rows.hint("rebalance", "part").observe(written, filled).write.partitionBy("part").parquet(folder)
-        self.filled_entities = set(written.get["entities"])
+        rows.hint("rebalance", "part").observe(written, every, filled).write.partitionBy("part").parquet(folder)
+        self.entities, self.filled_entities = sorted(written.get["every"]), set(written.get["filled"])
         self._rows = files.sparkSession.read.schema(rows.schema).parquet(folder)
 
     def records(self, entity: str | None = None) -> DataFrame:

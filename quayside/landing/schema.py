@@ -19,12 +19,7 @@ LEADING_COLUMNS = (KEY_COLUMN, "source_file")
 MAX_CELL_LENGTH = 5000
 COLUMN_TYPE = f"varchar({MAX_CELL_LENGTH})"
 
-# A loaded target also keeps, per row, when its file landed and which run wrote it.
-LANDED_AT, TASK_KEY = "_etl_landed_at", "_etl_task_key"
-STAMP_COLUMNS = {LANDED_AT: "timestamp_ntz", TASK_KEY: "bigint"}
-
 COLUMN_LIST = {"entity": "string", "ordinal": "int", "column_name": "string", "field": "string"}
-MAX_CATALOG_COLUMNS = 200_000
 
 Layout = dict[str, str | None]
 """An entity's column names in order, each with the field it holds; the leading ones hold none."""
@@ -71,12 +66,9 @@ def order_columns(fields: DataFrame, existing: DataFrame | None = None) -> DataF
 
 
 def collect_layouts(columns: DataFrame) -> dict[str, Layout]:
-    """Fetch the column lists for issuing DDL, by entity in code point order."""
-    rows = columns.select(*COLUMN_LIST).orderBy("entity", "ordinal").take(MAX_CATALOG_COLUMNS + 1)
-    if len(rows) > MAX_CATALOG_COLUMNS:
-        raise ValueError(f"Found over {MAX_CATALOG_COLUMNS} columns; such records fit a long table, not wide ones.")
+    """Fetch the column lists of some entities for issuing DDL, by entity in code point order."""
     layouts: dict[str, Layout] = {}
-    for entity, _, column_name, field in rows:
+    for entity, _, column_name, field in sorted(columns.select(*COLUMN_LIST).collect()):
         layouts.setdefault(entity, {})[column_name] = field
     return layouts
 
@@ -85,7 +77,7 @@ def _resolve_collisions(columns: DataFrame) -> DataFrame:
     """Fill in the missing ``column_name`` values, and mark those rows ``is_new``.
 
     Names that are equal ignoring case are rivals for one ``stem``. A name such as ``total_2`` also
-    tells the stem ``total`` that its suffix is taken. No field gets the bare name of a stamp column.
+    tells the stem ``total`` that its suffix is taken.
     """
     folded = without_case(F.coalesce("column_name", "name"))
     rival = F.struct(F.isnull("ordinal").alias("is_new"), "section", "name", "ordinal", "column_name")
@@ -100,7 +92,7 @@ def _resolve_collisions(columns: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("rival")).alias("rivals"), F.collect_set("suffix").alias("taken"))
     )
     free = F.array_except(F.sequence(F.lit(2), 2 + F.size("rivals") + F.size("taken")), "taken")
-    suffixes = F.when(F.col("stem").isin(*STAMP_COLUMNS), free).otherwise(F.concat(F.array(F.lit(None)), free))
+    suffixes = F.concat(F.array(F.lit(None)), free)
     ranked = stems.select("entity", suffixes.alias("suffixes"), F.posexplode("rivals").alias("rank", "rival"))
     suffixed = ranked.select("entity", "rival.*", F.get("suffixes", "rank").cast("string").alias("suffix"))
     return suffixed.withColumn("column_name", F.coalesce("column_name", F.concat_ws("_", "name", "suffix")))

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial, reduce
+from functools import partial
+from itertools import batched, count
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.rows import union_all
 from quayside.functions.text import quote, text_array
 from quayside.landing.ddl import DEFAULT_LAYERS, Layers
 from quayside.landing.schema import COLUMN_LIST, COLUMN_TYPE, KEY_COLUMN, Layout, collect_layouts, order_columns
-from quayside.operators.materialize import pin
+from quayside.operators.materialize import pin_and_measure
 from quayside.session import concurrently
 from quayside.sources.datasets import local_rows
-from quayside.sources.tables import Table, Warehouse
+from quayside.sources.tables import DEFAULT_PARTITIONS, Partitioning, Table, Warehouse
 
 TARGET, STAGE = LAYERS = ("target", "stage")
 
+# The column in which an audited load stamps its rows. It gains underscores if a field has the name.
+STAMP_COLUMN = "_etl_task_key"
+
+ENTITIES_AT_ONCE = 256
+
 _CELLS = dict.fromkeys(("entity", "source_file", "record_key", "column_name", "value"), "string")
 _DESCRIPTION = {
     "layer": "string",
@@ -31,105 +38,172 @@ _DESCRIPTION = {
 
 
 class EntityTables:
-    """All entities' tables, and the stored list that says which field each column holds."""
+    """All entities' tables, and the stored list that says which field each column holds.
 
-    def __init__(self, warehouse: Warehouse, layers: Layers = DEFAULT_LAYERS):
+    Column lists are fetched for a few entities at a time, so a warehouse may have any number of columns.
+    """
+
+    def __init__(self, warehouse: Warehouse, layers: Layers = DEFAULT_LAYERS, n_partitions: int = DEFAULT_PARTITIONS):
         self.spark = warehouse.spark
         self._homes = {
             TARGET: (warehouse.namespace(layers.target_namespace), ""),
             STAGE: (warehouse.namespace(layers.stage_namespace), layers.stage_prefix),
         }
         self.column_list = warehouse.namespace(layers.control_namespace).table("entity_columns").create(COLUMN_LIST)
-        self.layouts: dict[str, Layout] = collect_layouts(self.column_list.read())
-        self._ensured: dict[str, dict[str, str]] = {}
+        self._by_key = Partitioning.hashed([KEY_COLUMN], n_partitions)
+        self._layouts: dict[str, Layout] = {}
+        self._entities: list[str] | None = None
+        self._ensured: dict[tuple[str, str], tuple[Table, int]] = {}
+
+    def entities(self) -> list[str]:
+        """The names of all entities, in order."""
+        if self._entities is None:
+            first_columns = self.column_list.read().where("ordinal = 1")
+            self._entities = sorted(entity for (entity,) in first_columns.select("entity").collect())
+        return self._entities
+
+    def layout(self, entity: str) -> Layout:
+        """An entity's columns."""
+        return self._layouts.get(entity) or self._fetch([entity])[entity]
+
+    def stamp_column(self, entity: str) -> str:
+        """The name of the stamp in an entity's target, which no field of it has."""
+        return _free_stamp(self.layout(entity))
 
     def table(self, layer: str, entity: str) -> Table:
         """An entity's ``TARGET`` or ``STAGE`` table."""
+        if (layer, entity) in self._ensured:
+            return self._ensured[layer, entity][0]
         namespace, prefix = self._homes[layer]
         return namespace.table(prefix + entity)
 
     def for_each(self, action: Callable[[str], Any], entities: Iterable[str] | None = None) -> list[Any]:
         """Run an action for every entity, or for the given ones, side by side."""
-        chosen = self.layouts if entities is None else entities
-        return concurrently(self.spark, *(partial(action, entity) for entity in chosen))
+        results = []
+        for some in batched(self.entities() if entities is None else entities, ENTITIES_AT_ONCE):
+            if not self._layouts.keys() >= set(some):
+                self._layouts = self._fetch(some)
+            results += concurrently(self.spark, *(partial(action, entity) for entity in some))
+        return results
+
+    def stack(
+        self, read: Callable[[str], DataFrame], columns: Mapping[str, str], entities: Iterable[str] | None = None
+    ) -> DataFrame:
+        """What ``read`` gives for every entity, or for the given ones, as one DataFrame with these columns."""
+        parts = self.for_each(read, entities)
+        return union_all(parts).toDF(*columns) if parts else local_rows(self.spark, [], columns)
 
     def provision(self, columns: DataFrame) -> None:
         """Create both tables of every entity in a discovered schema, replacing any that exist by empty ones."""
-        columns = pin(columns)
-        layouts = collect_layouts(columns)
+        columns, found = pin_and_measure(columns, entities=F.collect_set("entity"))
 
-        def recreate(entity: str) -> None:
+        def recreate(entity: str, layout: Layout) -> None:
             for layer in LAYERS:
-                self.table(layer, entity).create(dict.fromkeys(layouts[entity], COLUMN_TYPE), replace=True)
+                self.table(layer, entity).create(dict.fromkeys(layout, COLUMN_TYPE), replace=True)
 
-        self.for_each(recreate, layouts)
+        for some in batched(found["entities"], ENTITIES_AT_ONCE):
+            layouts = collect_layouts(columns.where(F.col("entity").isin(*some)))
+            concurrently(self.spark, *(partial(recreate, *described) for described in layouts.items()))
         self.column_list.rewrite(lambda stored: stored.join(columns, "entity", "left_anti").unionByName(columns))
-        self.layouts |= layouts
-        self._ensured.clear()
+        self._layouts, self._entities, self._ensured = {}, None, {}
 
     def register(self, fields: DataFrame) -> None:
         """Give columns to the ``(entity, field)`` pairs not seen before. No earlier column changes."""
-        added = pin(order_columns(fields, self.column_list.read()))
-        layouts = collect_layouts(added)
-        if layouts:
+        like_stamp = F.when(F.lower("column_name").startswith(STAMP_COLUMN), F.col("entity"))
+        added, found = pin_and_measure(
+            order_columns(fields, self.column_list.read()), n_added=F.count("*"), clashing=F.collect_set(like_stamp)
+        )
+        for entity in found["clashing"]:
+            self._move_stamp(entity, collect_layouts(added.where(F.col("entity") == entity))[entity])
+        if found["n_added"]:
             self.column_list.append(added)
-        for entity, layout in layouts.items():
-            self.layouts[entity] = self.layouts.get(entity, {}) | layout
-
-    def ensure(self, layer: str, entity: str, extra_columns: Mapping[str, str] | None = None) -> Table:
-        """An entity's table, created or widened so that it has all registered columns and the extra ones."""
-        columns = {**dict.fromkeys(self.layouts[entity], COLUMN_TYPE), **(extra_columns or {})}
-        table = self.table(layer, entity)
-        if self._ensured.get(table.name) != columns:
-            if table.exists():
+            self._layouts, self._entities = {}, None
+
+    def ensure(self, layer: str, entity: str, *, keyed: bool = False, stamped: bool = False) -> Table:
+        """An entity's table, created or widened so that it has all registered columns, and a stamp if asked.
+
+        A table that holds rows keeps its partitions. One that holds none gets some if it is to be ``keyed``.
+        """
+        columns = dict.fromkeys([*self.layout(entity), *[self.stamp_column(entity)] * stamped], COLUMN_TYPE)
+        table, wanted = self.table(layer, entity), hash((keyed, *columns))
+        if self._ensured.get((layer, entity)) != (table, wanted):
+            in_partitions, exists = table.stored_in_partitions(), table.exists()
+            partitioning = self._by_key if (keyed if in_partitions is None else in_partitions) else None
+            table.create(columns, partitioning=partitioning, replace=exists and in_partitions is None)
+            if exists:
                 table.add_columns(columns)
-            else:
-                table.create(columns)
-            self._ensured[table.name] = columns
+            self._ensured[layer, entity] = table, wanted
         return table
 
-    def flatten(self, entity: str, records: DataFrame, extra_columns: Iterable[str] = ()) -> DataFrame:
+    def flatten(self, entity: str, records: DataFrame) -> DataFrame:
         """Spread ``(record_key, source_file, fields)`` over the entity's columns; an absent field is null."""
-        layout = self.layouts[entity]
+        layout = self.layout(entity)
         names = [field for field in layout.values() if field is not None]
         listed = records.withColumn("_names", text_array(names))
         cells = [f"fields[_names[{index}]]" for index in range(len(names))]
-        return listed.selectExpr("record_key", "source_file", *cells, *extra_columns).toDF(*layout, *extra_columns)
+        return listed.selectExpr("record_key", "source_file", *cells).toDF(*layout)
 
     def cells(self, layer: str) -> DataFrame:
         """Read a layer back in long form: a row per cell that is not null."""
 
         def of_entity(entity: str) -> DataFrame:
-            names = self.layouts[entity]
+            names = self.layout(entity)
             cells = F.inline(F.arrays_zip(text_array(names), F.array(*map(quote, names))))
-            return self.table(layer, entity).read().select(F.lit(entity), "source_file", KEY_COLUMN, cells)
-
-        no_cells = local_rows(self.spark, [], _CELLS)
-        return reduce(DataFrame.union, self.for_each(of_entity), no_cells).where("value IS NOT NULL")
-
-    def shared_columns(self, layer: str, columns: Mapping[str, str]) -> DataFrame:
-        """All rows of a layer with their ``entity``, cut down to columns that every table has."""
-        if not self.layouts:
-            return local_rows(self.spark, [], {"entity": "string", **columns})
-        selected = "".join(f", {quote(name)}" for name in columns)
-        scans = [
-            f"SELECT {index} AS _table{selected} FROM {self.table(layer, entity).name}"
-            for index, entity in enumerate(self.layouts)
-        ]
-        entity = F.get(text_array(self.layouts), "_table").alias("entity")
-        return self.spark.sql(" UNION ALL ".join(scans)).select(entity, *map(quote, columns))
+            return self._opened(layer, entity).read().select(F.lit(entity), "source_file", KEY_COLUMN, cells)
+
+        return self.stack(of_entity, _CELLS).where("value IS NOT NULL")
+
+    def filled_columns(self, layer: str) -> DataFrame:
+        """``(entity, ordinal, column_name, n_filled)`` for every column that a layer's tables have in the catalog."""
+
+        def of_entity(entity: str) -> DataFrame:
+            rows = self._opened(layer, entity).read()
+            counts = rows.select(F.array(*(F.count(quote(name)) for name in rows.columns)).alias("n"))
+            return counts.select(F.lit(entity), F.posexplode(F.arrays_zip(text_array(rows.columns), "n")))
+
+        listed = self.stack(of_entity, {"entity": "string", "place": "int", "column": "struct<name:string,n:bigint>"})
+        numbered = listed.select("entity", F.col("place") + 1, "column.*")
+        return numbered.toDF("entity", "ordinal", "column_name", "n_filled")
 
     def describe(self) -> DataFrame:
         """Every column of every table as the catalog describes it, with the table's row count."""
 
-        def of_entity(entity: str) -> list[dict]:
-            return [
-                dict(zip(_DESCRIPTION, (layer, entity, self.table(layer, entity).name, ordinal, *column), strict=True))
-                for layer in LAYERS
-                for ordinal, column in enumerate(self.table(layer, entity).columns().items(), start=1)
-            ]
-
-        columns = local_rows(self.spark, (row for rows in self.for_each(of_entity) for row in rows), _DESCRIPTION)
-        targets, stages = (self.shared_columns(layer, {}).withColumn("layer", F.lit(layer)) for layer in LAYERS)
-        counts = targets.union(stages).groupBy("layer", "entity").agg(F.count("*").alias("n_rows"))
-        return columns.join(counts, ["layer", "entity"], "left").fillna({"n_rows": 0})
+        def columns_of(entity: str) -> DataFrame:
+            tables = {layer: self.table(layer, entity) for layer in LAYERS}
+            rows = (
+                dict(zip(_DESCRIPTION, (layer, entity, table.name, ordinal, *column), strict=True))
+                for layer, table in tables.items()
+                for ordinal, column in enumerate(table.columns().items(), start=1)
+            )
+            return local_rows(self.spark, rows, _DESCRIPTION)
+
+        def rows_of(entity: str) -> DataFrame:
+            tables = (self.table(layer, entity) for layer in LAYERS)
+            return union_all([table.read().select(F.lit(table.name)) for table in tables])
+
+        counts = self.stack(rows_of, {"table_name": "string"}).groupBy("table_name").agg(F.count("*").alias("n_rows"))
+        described = self.stack(columns_of, _DESCRIPTION).join(counts, "table_name", "left")
+        return described.select(*_DESCRIPTION, "n_rows").fillna({"n_rows": 0})
+
+    def _opened(self, layer: str, entity: str) -> Table:
+        table = self.table(layer, entity)
+        return table if table.exists() else self.ensure(layer, entity)
+
+    def _fetch(self, entities: Iterable[str]) -> dict[str, Layout]:
+        return collect_layouts(self.column_list.read().where(F.col("entity").isin(*entities)))
+
+    def _move_stamp(self, entity: str, added: Layout) -> None:
+        """Move a target's stamps out of the way of a new field. Until that is registered, this can be repeated."""
+        layout = self._fetch([entity]).get(entity)
+        if layout and (old := _free_stamp(layout)) != (new := _free_stamp(layout | added)):
+            target = self.ensure(TARGET, entity, stamped=True)
+            target.add_columns({new: COLUMN_TYPE})
+            target.rewrite(lambda rows: rows.withColumns({new: F.coalesce(new, old), old: F.lit(None)}))
+            # The catalog forgets the table, so that it is entered again with the field in its proper place.
+            self.spark.sql(f"DROP TABLE {target.name}")
+            del self._ensured[TARGET, entity]
+
+
+def _free_stamp(layout: Layout) -> str:
+    taken = {name.lower() for name in layout}
+    return next(name for n in count() if (name := STAMP_COLUMN + "_" * n) not in taken)

@@ -15,7 +15,10 @@ from quayside.audit.requests import BY_DATE, make_requests
 from quayside.audit.stamps import stamp_counts
 from quayside.functions.times import time_or_now, wall_clock
 from quayside.landing.ddl import Layers
+from quayside.landing.delivery import Delivery
 from quayside.landing.records import with_entity
+from quayside.operators.joins import lookup
+from quayside.operators.materialize import pin
 from quayside.plans.extract import BY_LANDING_TIME, Windows
 from quayside.plans.landing_loads import LandingLoader
 from quayside.schemas import ROUTE
@@ -49,20 +52,25 @@ def load_new_files(
     def counts() -> DataFrame:
         return stamp_counts(loader.stored_versions().withColumns(route))
 
+    def log_bad_files(delivery: Delivery) -> None:
+        message = F.format_string("File set aside as %s: %s", "reason", "source_file")
+        bad_files = lookup(delivery.bad_files(), entities, ["entity"], "inner")
+        ledger.log.log_failures(failure_calls(bad_files, "source_file", message, at))
+
     runs = ledger.open_runs(requests, counts(), until)
     entities = runs.select("task_key", F.col("source_tbl").alias("entity"), "task_name", "pipeline_run_id")
     with ledger.log.reporting_errors(runs, at):
         fresh = Windows(runs, BY_LANDING_TIME).extract(landed).select(*files.columns)
-        (delivery,) = loader.receive(read(fresh) if read else fresh)
-        # Every entity has tables by now, so the limit on catalog columns bounds their number.
-        task_keys = {run.entity: run.task_key for run in entities.collect()}
-        message = F.format_string("File set aside as %s: %s", "reason", "source_file")
-        reports = failure_calls(delivery.bad_files().join(F.broadcast(entities), "entity"), "source_file", message, at)
-        concurrently(
-            loader.spark, partial(loader.merge_stamped, delivery, task_keys), partial(ledger.log.log_failures, reports)
-        )
+        with loader.receive(read(fresh) if read else fresh) as (delivery,):
+            task_keys = dict(entities.select("entity", "task_key").collect())
+            file_counts, *_ = concurrently(
+                loader.spark,
+                lambda: pin(delivery.file_counts()),
+                partial(loader.merge_stamped, delivery, task_keys),
+                partial(log_bad_files, delivery),
+            )
         ledger.close_runs(runs, counts(), at)
-    taken = entities.join(delivery.file_counts(), "entity", "left")
+    taken = entities.join(file_counts, "entity", "left")
     return taken.select("task_key", "entity", "n_files", "n_bad_files").fillna(0)
 
 

@@ -6,51 +6,74 @@ parsed and records that do not fit the columns go to a quarantine instead of fai
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.text import quote
 from quayside.functions.times import wall_clock
 from quayside.landing.ddl import DEFAULT_LAYERS, Layers
 from quayside.landing.delivery import Delivery
 from quayside.landing.quarantine import Quarantine
 from quayside.landing.records import require_good
-from quayside.landing.schema import KEY_COLUMN, LANDED_AT, STAMP_COLUMNS, TASK_KEY
+from quayside.landing.schema import KEY_COLUMN
 from quayside.landing.tables import STAGE, TARGET, EntityTables
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import Lookup
+from quayside.operators.materialize import Scratch
 from quayside.session import concurrently
 from quayside.sources.files import list_files, read_files
-from quayside.sources.tables import Warehouse
+from quayside.sources.tables import DEFAULT_PARTITIONS, Partitioning, Table, Warehouse
 
+_KEY = ["record_key", "entity"]
+_VERSION = ["landed_at", "source_file"]
+_LANDING_TIMES = {"source_file": "string", "landed_at": "timestamp_ntz"}
+_STORED_KEYS = dict.fromkeys((*_KEY, "stored_file"), "string")
 
-class LandingLoader:
-    """Loads deliveries of ``(source_file, landed_at, payload)``. Without ``skip_bad_files``, one fails the load."""
 
-    def __init__(self, warehouse: Warehouse, layers: Layers = DEFAULT_LAYERS, *, skip_bad_files: bool = True):
+class LandingLoader:
+    """Loads deliveries of ``(source_file, landed_at, payload)``. Without ``skip_bad_files``, one fails the load.
+
+    A target that is first filled by a merge gets ``n_partitions`` by a hash of its ``ID``. When each file
+    landed is kept in a table of its own, so targets hold just the discovered columns.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        layers: Layers = DEFAULT_LAYERS,
+        *,
+        skip_bad_files: bool = True,
+        n_partitions: int = DEFAULT_PARTITIONS,
+    ):
         self.spark, self.layers = warehouse.spark, layers
-        self.tables = EntityTables(warehouse, layers)
+        self.tables = EntityTables(warehouse, layers, n_partitions)
         self.quarantine = Quarantine(warehouse, layers)
+        self._times = warehouse.namespace(layers.control_namespace).table("landing_times").create(_LANDING_TIMES)
         self._skip_bad_files = skip_bad_files
+        self._partition = Partitioning.hashed(["record_key"], n_partitions).value
 
     def stage(self, files: DataFrame) -> None:
         """Refill every stage table with one row per record of the files."""
-        self._stage(*self.receive(files))
+        with self.receive(files) as (delivery,):
+            self._stage(delivery)
 
     def append(self, files: DataFrame) -> None:
         """Add one row per record to the targets. Earlier rows read null in columns that are new."""
-        (delivery,) = self.receive(files)
 
         def load(entity: str) -> None:
-            target = self.tables.ensure(TARGET, entity, STAMP_COLUMNS)
+            target = self.tables.ensure(TARGET, entity)
             if entity in delivery.filled_entities:
-                stamped = delivery.records(entity).withColumns({LANDED_AT: F.col("landed_at"), TASK_KEY: F.lit(None)})
-                target.append(self.tables.flatten(entity, stamped, STAMP_COLUMNS))
+                target.append(_padded(self._flattened(delivery, entity), target))
 
-        self.tables.for_each(load)
+        with self.receive(files) as (delivery,):
+            self.tables.for_each(load, delivery.entities)
 
     def merge(self, *sets_of_files: DataFrame) -> None:
         """Stage and merge sets of files in turn, so that the targets hold each record's latest version.
@@ -58,9 +81,10 @@ class LandingLoader:
         Columns are settled over all the sets first. Latest goes by landing time and then by file
         name, so deliveries may be split, repeated or loaded out of order.
         """
-        for delivery in self.receive(*sets_of_files):
-            winners, _ = concurrently(self.spark, partial(self._winners, delivery), partial(self._stage, delivery))
-            self._merge(delivery, winners, lambda entity: self.tables.table(STAGE, entity).read(), {})
+        with self.receive(*sets_of_files) as deliveries:
+            for delivery in deliveries:
+                winners, _ = concurrently(self.spark, partial(self._winners, delivery), partial(self._stage, delivery))
+                self._merge(winners, lambda entity: self.tables.table(STAGE, entity).read())
 
     def merge_folder(self, root: str, *, inventory: DataFrame | None = None, split_at: Sequence[datetime] = ()) -> None:
         """Merge the files under a landing folder, starting a new delivery at each of the times ``split_at``.
@@ -75,29 +99,43 @@ class LandingLoader:
 
     def merge_stamped(self, delivery: Delivery, task_keys: Mapping[str, int]) -> None:
         """Merge a received delivery straight into the targets, stamping each entity's rows with its run's key."""
-        self._merge(delivery, self._winners(delivery), partial(self._flattened, delivery), task_keys)
 
-    def receive(self, *sets_of_files: DataFrame) -> list[Delivery]:
-        """Parse sets of files, give their new fields columns, and set their rejects aside."""
-        deliveries = concurrently(self.spark, *(partial(Delivery, files) for files in sets_of_files))
+        def stamped(entity: str) -> DataFrame:
+            stamp = F.lit(str(task_keys[entity])).alias(self.tables.stamp_column(entity))
+            return self._flattened(delivery, entity).select("*", stamp)
+
+        self._merge(self._winners(delivery, stamped=True), stamped)
+
+    @contextmanager
+    def receive(self, *sets_of_files: DataFrame) -> Iterator[list[Delivery]]:
+        """Parse sets of files for the length of a block, give their new fields columns, and set their rejects aside."""
+        with Scratch(self.spark) as scratch:
+            parse = (partial(Delivery, files, scratch.new_folder()) for files in sets_of_files)
+            deliveries = concurrently(self.spark, *parse)
+
+            def of_all(part: Callable[[Delivery], DataFrame]) -> DataFrame:
+                return reduce(DataFrame.union, map(part, deliveries))
+
+            if not self._skip_bad_files:
+                require_good(of_all(Delivery.bad_files))
+            concurrently(
+                self.spark,
+                lambda: self.tables.register(of_all(Delivery.fields)),
+                lambda: self.quarantine.add(of_all(Delivery.rejects)),
+                lambda: self._times.append(of_all(Delivery.records).select(*_LANDING_TIMES).distinct()),
+            )
+            yield deliveries
 
-        def of_all(part: Callable[[Delivery], DataFrame]) -> DataFrame:
-            return reduce(DataFrame.union, map(part, deliveries))
+    def stored_versions(self) -> DataFrame:
+        """``(entity, record_key, source_file, etl_task_key)`` for every row of the targets of audited loads."""
 
-        if not self._skip_bad_files:
-            require_good(of_all(Delivery.bad_files))
-        concurrently(
-            self.spark,
-            lambda: self.tables.register(of_all(Delivery.fields)),
-            lambda: self.quarantine.add(of_all(Delivery.rejects)),
-        )
-        return deliveries
+        def of_entity(entity: str) -> DataFrame:
+            stamp = F.col(quote(self.tables.stamp_column(entity))).cast("bigint")
+            rows = self.tables.ensure(TARGET, entity, keyed=True, stamped=True).read()
+            return rows.select(F.lit(entity), KEY_COLUMN, "source_file", stamp)
 
-    def stored_versions(self) -> DataFrame:
-        """``(entity, record_key, source_file, landed_at, etl_task_key)`` for every target row."""
-        self.tables.for_each(lambda entity: self.tables.ensure(TARGET, entity, STAMP_COLUMNS))
-        stored = self.tables.shared_columns(TARGET, {KEY_COLUMN: "string", "source_file": "string", **STAMP_COLUMNS})
-        return stored.toDF("entity", "record_key", "source_file", "landed_at", "etl_task_key")
+        columns = {**dict.fromkeys(("entity", "record_key", "source_file"), "string"), "etl_task_key": "bigint"}
+        return self.tables.stack(of_entity, columns)
 
     def _flattened(self, delivery: Delivery, entity: str) -> DataFrame:
         return self.tables.flatten(entity, delivery.records(entity))
@@ -108,32 +146,74 @@ class LandingLoader:
 
         self.tables.for_each(refill)
 
-    def _winners(self, delivery: Delivery) -> Lookup:
-        """The file to take each record from and when it landed, unless the stored version is newer.
+    def _winners(self, delivery: Delivery, *, stamped: bool = False) -> _Keys:
+        """The file to take each record from, unless the stored version is newer.
 
-        This is settled for all entities at once and on keys alone, so no wide row is aggregated.
+        This is settled for all entities at once and on keys alone. Only the partitions that delivered keys
+        fall in are scanned, and only the stored keys that were delivered again leave the scan.
         """
-        key, version = ["record_key", "entity"], ["landed_at", "source_file"]
-        delivered = delivery.records().select(*key, *version, F.lit(True).alias("is_delivered"))
-        stored = self.stored_versions().select(*key, *version, F.lit(False))
-        latest = latest_per_key(delivered.union(stored), key, [*version, "is_delivered"])
-        return Lookup(latest.where("is_delivered").select(*key, *version), key)
-
-    def _merge(
-        self, delivery: Delivery, winners: Lookup, new_rows: Callable[[str], DataFrame], task_keys: Mapping[str, int]
-    ) -> None:
+
+        def has_rows(entity: str) -> bool:
+            return bool(self.tables.ensure(TARGET, entity, keyed=True, stamped=stamped).read().inputFiles())
+
+        def stored_keys(entity: str) -> DataFrame:
+            target = self.tables.table(TARGET, entity)
+            return target.read(delivered.partitions(target, entity)).select(KEY_COLUMN, F.lit(entity), "source_file")
+
+        latest = latest_per_key(delivery.records().select(*_KEY, *_VERSION), _KEY, _VERSION)
+        delivered, filled = concurrently(
+            self.spark,
+            lambda: _Keys(latest.withColumns({"partition": self._partition, "replaces": F.lit(False)})),
+            lambda: dict(zip(delivery.entities, self.tables.for_each(has_rows, delivery.entities), strict=True)),
+        )
+        if not (contested := [entity for entity in delivered.entities if filled[entity]]):
+            return delivered
+        rivals = delivered.lookup.join(self.tables.stack(stored_keys, _STORED_KEYS, contested), "inner")
+        dated = rivals.join(self._times.read().toDF("stored_file", "stored_at"), "stored_file", "left")
+        is_newer = F.expr("(stored_at AS at, stored_file AS file) > (landed_at AS at, source_file AS file)")
+        judged = delivered.lookup.pinned.join(dated.groupBy(_KEY).agg(F.bool_or(is_newer).alias("lost")), _KEY, "left")
+        return _Keys(judged.where("lost IS NOT TRUE").withColumn("replaces", F.isnotnull("lost")).drop("lost"))
+
+    def _merge(self, winners: _Keys, new_rows: Callable[[str], DataFrame]) -> None:
+        """Append an entity's rows if all their keys are new, and else rewrite the partitions that they fall in."""
         has_won = F.col("row.source_file") == F.col("source_file")
 
         def merge(entity: str) -> None:
-            target = self.tables.table(TARGET, entity)
-            # Inside a struct, columns named by the data cannot clash with those of the join.
-            stored, new = (
-                rows.select(F.struct("*"), KEY_COLUMN, F.lit(entity)).toDF("row", "record_key", "entity")
-                for rows in (target.read(), new_rows(entity))
-            )
-            written = winners.join(new, "inner", where=has_won).select(
-                "row.*", F.col("landed_at").alias(LANDED_AT), F.lit(task_keys.get(entity)).alias(TASK_KEY)
-            )
-            target.replace(winners.join(stored, "left_anti").select("row.*").unionByName(written))
+            def keyed(rows: DataFrame) -> DataFrame:
+                """Inside a struct, columns named by the data cannot clash with those of the join."""
+                return rows.select(F.struct("*"), KEY_COLUMN, F.lit(entity)).toDF("row", *_KEY)
 
-        self.tables.for_each(merge, delivery.filled_entities)
+            target = self.tables.table(TARGET, entity)
+            won = _padded(winners.lookup.join(keyed(new_rows(entity)), "inner", where=has_won).select("row.*"), target)
+            if entity in winners.replacing:
+                target.rewrite(
+                    lambda stored: winners.lookup.join(keyed(stored), "left_anti").select("row.*").unionByName(won),
+                    winners.partitions(target, entity),
+                )
+            else:
+                target.append(won)
+
+        self.tables.for_each(merge, winners.entities)
+
+
+class _Keys:
+    """Delivered keys as a ``lookup``, with their ``entities`` and those of them that are ``replacing`` a stored row."""
+
+    def __init__(self, keys: DataFrame):
+        places = F.collect_set(F.to_json(F.struct("entity", "partition", "replaces")))
+        self.lookup = Lookup(keys, _KEY, places=places)
+        self._partitions, self.replacing = defaultdict(set), set()
+        for place in map(json.loads, self.lookup.measured["places"]):
+            self._partitions[place["entity"]].add(place["partition"])
+            if place["replaces"]:
+                self.replacing.add(place["entity"])
+        self.entities = sorted(self._partitions)
+
+    def partitions(self, target: Table, entity: str) -> list[int] | None:
+        """The partitions of an entity's target that its keys fall in, if that has any."""
+        return sorted(self._partitions[entity]) if target.is_partitioned else None
+
+
+def _padded(rows: DataFrame, target: Table) -> DataFrame:
+    """The rows, with null in any stamp column of the target that they lack."""
+    return rows.select("*", *(F.lit(None).alias(name) for name in set(target.read().columns) - set(rows.columns)))

@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from quayside.audit.ledger import Ledger
 from quayside.landing.invoices import load_invoices
 from quayside.landing.quarantine import Quarantine
 from quayside.landing.records import BadLandingFile
-from quayside.landing.tables import LAYERS, STAGE, TARGET
+from quayside.landing.tables import LAYERS, STAGE, TARGET, EntityTables
 from quayside.plans import landing_setup, queries
 from quayside.plans.landing_audited import load_new_files, load_new_from_folder
 from quayside.plans.landing_loads import LandingLoader
@@ -125,13 +127,59 @@ def test_deliveries_may_be_merged_out_of_order_and_twice(spark, warehouse):
 
 def test_no_field_name_clashes_with_another_column(any_session):
     unchanged = ["", "*", "a,b\n", "row", "entity", "landed_at", "_key_0", "_metadata", "ß", "ss", "i", "\u00b5"]
-    columns = {name: name for name in unchanged} | {name: f"{name}_2" for name in ("_ETL_task_key", "İ", "\u03bc")}
+    unchanged += ["_ETL_task_key", "_etl_landed_at"]
+    columns = {name: name for name in unchanged} | {name: f"{name}_2" for name in ("İ", "\u03bc")}
     loader = LandingLoader(Warehouse.scratch(any_session))
     for key in "ab":
         loader.merge(delivery(any_session, day(1), {f"users/{key}": users(**{key: {name: name for name in columns}})}))
     assert_same_rows(field_cells(loader, TARGET), [(key, columns[name], name) for key in "ab" for name in columns])
 
 
+def test_appended_tables_hold_exactly_the_discovered_columns(spark, warehouse):
+    loader = LandingLoader(warehouse)
+    for number, record in enumerate(({"name": "x"}, {"age": 1, "_etl_task_key": "mine"})):
+        loader.append(delivery(spark, day(1), {f"users/{number}": users(a=record)}))
+    stored = spark.table(loader.tables.table(TARGET, "users").name).columns
+    assert stored == ["ID", "source_file", "name", "_etl_task_key", "age"]
+    assert_same_rows(loader.tables.filled_columns(TARGET).select("ordinal", "column_name"), enumerate(stored, start=1))
+
+
+def test_the_stamp_gives_way_to_a_field_of_its_name(spark, warehouse, ledger):
+    loader = LandingLoader(warehouse, n_partitions=2)
+    for number, records in enumerate(({"a": {"n": 1}}, {"b": {"_ETL_task_key": "mine"}}), start=1):
+        load_new_files(loader, ledger, delivery(spark, day(number), {f"users/{number}": users(**records)}), day(number))
+    stored = loader.tables.table(TARGET, "users").read().drop("source_file")
+    assert stored.columns == ["ID", "n", "_ETL_task_key", "_etl_task_key_"]
+    assert_same_rows(stored, [("a", "1", None, "1"), ("b", None, "mine", "2")])
+
+
+def test_a_small_delivery_rewrites_one_partition_and_reads_no_other_entity(spark, warehouse):
+    def files(entity: str) -> set[str]:
+        return set(loader.tables.table(TARGET, entity).read().inputFiles())
+
+    loader, records = LandingLoader(warehouse), {str(key): {"n": 1} for key in range(100)}
+    loader.merge(delivery(spark, day(1), {"users/1": users(**records), "teams/1": json.dumps({"teams": records})}))
+    before = files("users")
+    # The other entity's files are made unreadable on purpose.
+    for file in files("teams"):
+        Path(urlsplit(file).path).write_bytes(b"")
+
+    loader.merge(delivery(spark, day(2), {"users/2": users(new={"n": 2})}))
+    assert before < files("users")
+    loader.merge(delivery(spark, day(3), {"users/3": users(**{"7": {"n": 3}})}))
+    assert len({Path(file).parent for file in before - files("users")}) == 1
+    assert_same_rows(loader.tables.table(TARGET, "users").read().groupBy("n").count(), [("1", 99), ("2", 1), ("3", 1)])
+
+
+def test_a_warehouse_is_reopened_without_fetching_all_its_columns(spark, warehouse, monkeypatch):
+    columns = ("'e' || id DIV 100 AS entity", "int(id % 100 + 1) AS ordinal", "'c' || id AS field")
+    wide = spark.range(300_000).selectExpr(*columns)
+    EntityTables(warehouse).column_list.append(wide.withColumn("column_name", F.col("field")))
+    monkeypatch.setattr("quayside.landing.tables.ENTITIES_AT_ONCE", 1)
+    loader = LandingLoader(with_catalog_lost(warehouse))
+    assert loader.tables.for_each(lambda entity: len(loader.tables.layout(entity)), ["e0", "e2999"]) == [100, 100]
+
+
 def test_an_audited_load_opens_only_new_files_and_logs_the_bad_ones(warehouse, ledger, tmp_path):
     root = land(tmp_path, {"users/1": users(a={"n": 1}, b={"n": 1}), "users/bad": "{"}, day(1))
     land(tmp_path, {"users/2": users(b={"n": 2})}, day(3))
