@@ -6,6 +6,8 @@ for ordinary sources and a tiled one for those with very many runs; see ``operat
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from quayside.operators.intervals import Tiling, by_crowding, holds_point
 from quayside.operators.joins import Lookup, lookup
 from quayside.operators.materialize import pin
 from quayside.operators.ordered import running, running_sum
+from quayside.operators.skew import HotKeys
 from quayside.schemas import SOURCE
 
 # A source has two axes, one of time and one of change versions.
@@ -56,10 +59,11 @@ def missed_changes(runs: DataFrame, changes: DataFrame) -> DataFrame:
     checkpoints = last_success(runs, SOURCE, ["cdc_type", "cdc_max_date"]).where(~_by_version())
     points = changes.select("change_id", *SOURCE, "user_id", F.col("modified_at").alias("point"), "arrived_at")
     is_passed = F.isnull("point") | (F.col("point") <= F.col("cdc_max_date"))
-    passed = Lookup(checkpoints.select(*SOURCE, "cdc_max_date"), SOURCE).join(points, "left_semi", where=is_passed)
+    hot, reached = HotKeys(points, SOURCE), Lookup(checkpoints.select(*SOURCE, "cdc_max_date"), SOURCE)
+    passed = reached.join(points, "left_semi", where=is_passed, hot=hot)
     windows = successful_runs(runs).select(*SOURCE, "task_key", "execution_start_date", "cdc_min_date", "cdc_max_date")
     windows = windows.toDF(*SOURCE, "task_key", "started", "low", "high")
-    unseen = by_crowding(windows, passed, SOURCE, direct=_unseen_directly, tiled=_unseen_by_tile)
+    unseen = by_crowding(windows, passed, SOURCE, direct=partial(_unseen_directly, hot), tiled=_unseen_by_tile)
     reason = F.when(F.isnull("point"), "undated").when(F.isnull("last_look"), "uncovered").otherwise("late")
     return unseen.select(*points.columns, reason.alias("reason")).withColumnRenamed("point", "modified_at")
 
@@ -103,11 +107,12 @@ def _count_by_tile(windows: DataFrame, changes: DataFrame) -> DataFrame:
     return lookup(later.where("task_key IS NOT NULL"), totals, ["tile"], "inner").select("task_key", *_COUNTS)
 
 
-def _unseen_directly(windows: DataFrame, points: DataFrame) -> DataFrame:
+def _unseen_directly(hot: HotKeys, windows: DataFrame, points: DataFrame) -> DataFrame:
     """The distinct changes that no run saw, with the ``last_look`` of any run whose window holds them."""
     table = Lookup(windows.drop("task_key"), SOURCE)
-    unseen = table.join(points, "left_anti", where=holds_point() & (F.col("arrived_at") <= F.col("started")))
-    return table.join(unseen, where=holds_point()).groupBy(*points.columns).agg(F.max("started").alias("last_look"))
+    unseen = table.join(points, "left_anti", where=holds_point() & (F.col("arrived_at") <= F.col("started")), hot=hot)
+    looked_at = table.join(unseen, where=holds_point(), hot=hot)
+    return looked_at.groupBy(*points.columns).agg(F.max("started").alias("last_look"))
 
 
 def _unseen_by_tile(windows: DataFrame, points: DataFrame) -> DataFrame:

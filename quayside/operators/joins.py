@@ -38,12 +38,19 @@ class Lookup:
         self._table, self._aliases = _with_aliased_keys(self.pinned, keys)
 
     def join(
-        self, rows: DataFrame, how: str = "left", *, on: Sequence[str] | None = None, where: Column | None = None
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        *,
+        on: Sequence[str] | None = None,
+        where: Column | None = None,
+        hot: HotKeys | None = None,
     ) -> DataFrame:
         """Join the rows to the table.
 
         ``on`` names their key columns if those differ from the table's, and ``where`` is a further
-        condition for a match.
+        condition for a match. Joins of much the same rows can share their ``hot`` keys, which saves each
+        a pass over them.
         """
         if how not in _JOIN_TYPES:
             raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}.")
@@ -53,7 +60,7 @@ class Lookup:
             condition &= where
         if self.is_broadcast:
             return rows.join(F.broadcast(self._table), condition, how).drop(*self._aliases)
-        rows, table, salts = _salted(rows, keys, self._table, self._aliases, "_row")
+        rows, table, salts = _salted(rows, keys, self._table, self._aliases, "_row", hot)
         if how == "inner" and self.measured["n_rows"] > hot_key_rows(rows.sparkSession):
             table, rows, table_salts = _salted(table, self._aliases, rows, keys, "_table")
             salts += table_salts
@@ -76,13 +83,18 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def _salted(
-    dealt: DataFrame, dealt_keys: Sequence[str], copied: DataFrame, copied_keys: Sequence[str], side: str
+    dealt: DataFrame,
+    dealt_keys: Sequence[str],
+    copied: DataFrame,
+    copied_keys: Sequence[str],
+    side: str,
+    known: HotKeys | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal each hot key's rows on one side out to several salts, and copy its rows on the other for each.
 
     Also returns the two new columns that must agree, or none if no key is hot.
     """
-    hot_keys, salt, copy = HotKeys(dealt, dealt_keys), f"{side}_salt", f"{side}_copy"
+    hot_keys, salt, copy = known or HotKeys(dealt, dealt_keys), f"{side}_salt", f"{side}_copy"
     if not hot_keys.exist:
         return dealt, copied, []
     dealt = hot_keys.mark(dealt, dealt_keys).withColumn(salt, F.pmod(row_hash(dealt), "_ways") + 1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import quote
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import Lookup
+from quayside.operators.skew import HotKeys
 
 
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -35,7 +36,8 @@ def split_by_keys(target: DataFrame, stage: DataFrame, keys: Sequence[str]) -> t
     stage leaves the target unshuffled.
     """
     staged = Lookup(stage.select(*map(quote, keys)), keys, nulls_match=True)
-    return staged.join(target, "left_anti"), staged.join(target, "left_semi")
+    hot = HotKeys(target, keys)
+    return staged.join(target, "left_anti", hot=hot), staged.join(target, "left_semi", hot=hot)
 
 
 def merge_latest(target: DataFrame, stage: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

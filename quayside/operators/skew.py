@@ -6,6 +6,7 @@ A sample finds them. It only decides how the work is divided, never which rows t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,22 +32,32 @@ class HotKeys:
     """The hot keys of some rows, each with the number of tasks that its share calls for.
 
     A hot key has over a quarter of an even partition's worth of all the hot rows. There are thus
-    fewer than four for each shuffle partition, which makes their list safe to broadcast.
+    fewer than four for each shuffle partition, which makes their list safe to broadcast. The rows are
+    sampled when the list is first needed, and only once however many joins share it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        spark = rows.sparkSession
+        self._rows, self._columns = rows, keys
+        self._names = [f"_hot_{index}" for index in range(len(keys))]
+
+    @property
+    def exist(self) -> bool:
+        """Whether any key is hot."""
+        return self._keys is not None
+
+    @cached_property
+    def _keys(self) -> DataFrame | None:
+        spark = self._rows.sparkSession
         limit = hot_key_rows(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-        self._names = [f"_hot_{index}" for index in range(len(keys))]
-        sample = rows.select(*map(quote, keys)).toDF(*self._names).sample(fraction, seed=0)
+        sample = self._rows.select(*map(quote, self._columns)).toDF(*self._names).sample(fraction, seed=0)
         size = F.col("count")
         large, found = pin_and_measure(
             sample.groupBy(*self._names).count().where(size > limit * fraction), n_rows=total(size)
         )
         share = max(limit * fraction, found["n_rows"] / (4 * shuffle_partitions(spark)))
-        self.exist = found["n_rows"] > 0
-        self._keys = large.where(size > share).select(*self._names, F.ceil(size / share).alias("_ways"))
+        hot = large.where(size > share).select(*self._names, F.ceil(size / share).alias("_ways"))
+        return hot if found["n_rows"] else None
 
     def mark(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_ways``, the number of tasks for each row's key; it is 1 unless the key is hot."""

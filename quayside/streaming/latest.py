@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.text import quote
 from quayside.operators.aggregates import latest_per_key
+from quayside.operators.materialize import pin_and_measure
 from quayside.operators.merge import merge_latest
 from quayside.schemas import CHANGE_ORDER, PERSON, SOURCE
 from quayside.session import concurrently
@@ -62,8 +63,8 @@ class LatestState:
         }
         self._keys, self._pending_share = [*keys, *SOURCE], pending_share
         self._sizes: tuple[int, int] | None = None
-        by_source = Partitioning.hashed(SOURCE, n_partitions)
-        self.merged = namespace.table(f"{name}_merged").create(self._columns, partitioning=by_source)
+        self._by_source = Partitioning.hashed(SOURCE, n_partitions)
+        self.merged = namespace.table(f"{name}_merged").create(self._columns, partitioning=self._by_source)
         self.pending = namespace.table(f"{name}_pending").create(self._columns)
         self._view = namespace.table(name)
         self._view.create_view(
@@ -86,12 +87,12 @@ class LatestState:
         return options.start(changes.sparkSession, states.writeStream.foreachBatch(self._load_batch))
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (latest, partitions), (n_merged, n_pending) = concurrently(
+        (latest, found), (n_merged, n_pending) = concurrently(
             batch.sparkSession,
-            lambda: self.merged.place(self._latest(batch)),
+            lambda: pin_and_measure(self._latest(batch), n=F.count("*"), touched=F.collect_set(self._by_source.value)),
             lambda: self._sizes or (self.merged.read().count(), self.pending.read().count()),
         )
-        self._sizes, n_waiting = None, n_pending + latest.count()
+        self._sizes, n_waiting, partitions = None, n_pending + found["n"], sorted(found["touched"])
         if n_waiting <= self._pending_share * n_merged:
             self.pending.append(latest)
             self._sizes = n_merged, n_waiting
