@@ -12,7 +12,8 @@ from quayside.operators.joins import Lookup
 from quayside.schemas import DESTINATION, ETL_TASK
 from quayside.session import concurrently
 
-RESULTS = ("execution_stop_date", "sys_change_version_end", "extract_row_count", "target_final_row_count")
+COUNTS = ("extract_row_count", "target_final_row_count")
+RESULTS = ("execution_stop_date", "sys_change_version_end", *COUNTS)
 CLOSES = {"task_key": "bigint", "call_id": "bigint", **{name: ETL_TASK[name] for name in RESULTS}}
 
 # The 24-column ledger: every started run, overlaid with its latest close.
@@ -73,7 +74,7 @@ class LoadCounts:
         return runs
 
 
-def answer_close_calls(calls: DataFrame, runs: DataFrame, counts: DataFrame) -> DataFrame:
+def answer_close_calls(calls: DataFrame, runs: DataFrame, counts: DataFrame, end_version: int = 0) -> DataFrame:
     """Answer each distinct call with a status and, if it succeeds, the results to record.
 
     A call fails if its key is not a run's, or if it names no destination and is not a Master's.
@@ -87,8 +88,9 @@ def answer_close_calls(calls: DataFrame, runs: DataFrame, counts: DataFrame) ->
     fault = F.when(F.isnull("is_known"), "The ledger has no run with this task key").when(
         ~is_master() & F.concat(*DESTINATION).isNull(), "The destination is not fully named"
     )
+    version = F.lit(end_version).cast("bigint")
     judged = loads.add_to(keyed, F.col("run_key")).withColumns(
-        {"execution_stop_date": F.col("called_at"), "sys_change_version_end": F.lit(0).cast("bigint"), "fault": fault}
+        {"execution_stop_date": F.col("called_at"), "sys_change_version_end": version, "fault": fault}
     )
     succeeded = F.isnull("fault")
     return judged.select(

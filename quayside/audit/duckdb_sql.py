@@ -160,3 +160,30 @@ WITH {RUNS}
 SELECT {SOURCE}, task_key, sys_change_version_start, cdc_min_date,
     CASE WHEN is_success THEN 'success' WHEN is_logged THEN 'failed' ELSE 'open' END AS state
 FROM runs WHERE task_key IN (SELECT max(task_key) FROM runs GROUP BY {SOURCE})"""
+
+ARCHIVE_AUDIT_HISTORY = f"""
+WITH RECURSIVE {RUNS},
+needed AS (
+    SELECT task_key, parent_task_key, CASE
+        WHEN execution_start_date >= TIMESTAMP '2019-12-01' THEN 'recent'
+        WHEN task_key IN (SELECT task_key FROM checkpoints) THEN 'checkpoint'
+        WHEN task_key = max(task_key) OVER (PARTITION BY {SOURCE}) THEN 'newest'
+        WHEN task_key IN (SELECT unnest([insert_task_key, etl_task_key]) FROM target_rows) THEN 'stamped' END AS reason
+    FROM runs
+),
+staying AS (
+    SELECT task_key, parent_task_key FROM needed WHERE reason NOTNULL
+    UNION SELECT p.task_key, p.parent_task_key FROM staying s JOIN runs p ON p.task_key::VARCHAR = s.parent_task_key
+),
+judged AS (
+    SELECT 'run' AS kind, task_key AS row_key,
+        coalesce(reason, if(task_key IN (SELECT task_key FROM staying), 'ancestor', NULL)) AS kept_as
+    FROM needed
+    UNION ALL
+    SELECT 'message', message_log_key, CASE
+        WHEN message_date >= TIMESTAMP '2019-12-01' THEN 'recent'
+        WHEN message_log_key = max(message_log_key) OVER () THEN 'newest'
+        WHEN task_key IN (SELECT task_key FROM staying) THEN 'run' END
+    FROM etl_message_log
+)
+SELECT kind, row_key, kept_as ISNULL AS archived, kept_as FROM judged"""

@@ -7,7 +7,7 @@ since new keys continue from the highest stored one. Wherever ``at`` is left out
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from quayside.audit import closing
 from quayside.audit.checkpoints import source_checkpoints, start_date_after, start_version_after
 from quayside.audit.messages import DEFAULT_LOCATION, MessageLog
 from quayside.audit.requests import invalid_requests, is_full_load, valid_requests
-from quayside.audit.runs import SHORT_NAMES, as_runs
+from quayside.audit.runs import SHORT_NAMES, as_runs, is_master
 from quayside.functions.times import time_or_now, wall_clock
 from quayside.operators.aggregates import or_zero
 from quayside.operators.joins import Lookup
@@ -70,9 +70,14 @@ class Ledger:
         """Take over the rows of another ledger. Keys already stored are left as they are."""
         self._starts.append(ledger_rows.join(self._starts.read(), "task_key", "left_anti"))
 
-    def runs(self) -> DataFrame:
-        """All runs as they now stand."""
-        return as_runs(self.etl_task.read())
+    def runs(self, **values: Column | str) -> DataFrame:
+        """All runs as they now stand, or those that were opened with certain values, such as ``dest_tbl="people"``.
+
+        The values are filters of the scan, and only the closes of the runs that pass them are worked through.
+        """
+        if not values:
+            return as_runs(self.etl_task.read())
+        return self._with_closes(self._starts_with(values))
 
     def start_runs(self, requests: DataFrame, counts: DataFrame, at: datetime | None = None) -> DataFrame:
         """Open the valid requests as :meth:`open_runs` does, and set the others aside."""
@@ -86,15 +91,22 @@ class Ledger:
         """Store the requests for which no run can be opened, each with its reason."""
         self.rejected_requests.append(invalid_requests(requests).withColumn("rejected_at", wall_clock(time_or_now(at))))
 
-    def open_runs(self, requests: DataFrame, counts: DataFrame, at: datetime | None = None) -> DataFrame:
+    def open_runs(
+        self, requests: DataFrame, counts: DataFrame, at: datetime | None = None, **shared_names: str
+    ) -> DataFrame:
         """Open a run for every valid request, with keys in ``request_id`` order.
 
         A run's window reaches from its checkpoint to ``at``; a full load starts at the beginning of
         time. ``counts`` are the targets' stamp counts. The result is the requests with their key,
         window and initial row count: the very rows that were stored, which no later load changes.
+
+        Only the requested sources' checkpoints are worked out. Source names that all requests are known to
+        have, given as ``shared_names``, also let the scan skip the history of the others.
         """
         by, now = self._checkpoint_by, wall_clock(time_or_now(at))
-        loaded = source_checkpoints(self.runs(), by).select(*by, "cdc_max_date", "sys_change_version_end")
+        requested = requests.select(*by).distinct().withColumnsRenamed(_LONG_NAMES)
+        history = self._with_closes(self._starts_with(shared_names).join(requested, requested.columns, "left_semi"))
+        loaded = source_checkpoints(history, by).select(*by, "cdc_max_date", "sys_change_version_end")
         checkpoints, sizes, highest = concurrently(
             self.spark,
             lambda: Lookup(loaded.toDF(*by, "loaded_until", "loaded_version"), by),
@@ -118,29 +130,45 @@ class Ledger:
         return opened
 
     def close_runs(
-        self, opened: DataFrame, counts: DataFrame, at: datetime | None = None, *, end_version: Column | int = 0
+        self, opened: DataFrame, counts: DataFrame | None, at: datetime | None = None, *, end_version: Column | int = 0
     ) -> None:
         """Close runs as successes, given the targets' stamp counts after the load.
 
+        Without ``counts``, the runs bring their own ``extract_row_count`` and ``target_final_row_count``.
         ``end_version`` is the change version that each run reached, if it loads by version.
         """
+        if counts is not None:
+            opened = closing.LoadCounts(counts).add_to(opened, F.col("task_key"))
         closed = opened.select(
             "task_key",
-            "source_type",
-            *DESTINATION,
             F.lit(None).cast("bigint").alias("call_id"),
             wall_clock(time_or_now(at)).alias("execution_stop_date"),
             F.lit(end_version).alias("sys_change_version_end"),
+            *(F.when(is_master(), 0).otherwise(F.col(name)).alias(name) for name in closing.COUNTS),
         )
-        self._closes.append(closing.LoadCounts(counts).add_to(closed, F.col("task_key")))
+        self._closes.append(closed)
 
-    def end_runs(self, calls: DataFrame, counts: DataFrame) -> DataFrame:
+    def end_runs(self, calls: DataFrame, counts: DataFrame, *, end_version: int = 0) -> DataFrame:
         """Apply queued close calls and answer each. A run's latest successful call wins."""
-        answers = pin(closing.answer_close_calls(calls, self._starts.read(), counts))
+        answers = pin(closing.answer_close_calls(calls, self._starts.read(), counts, end_version))
         self._closes.append(closing.closes_of(answers))
         return answers
 
+    def keep_only(self, runs: DataFrame) -> None:
+        """Remove all runs but those with the given ``task_key`` values."""
+        for table in (self._starts, self._closes):
+            table.rewrite(lambda stored: stored.join(runs, "task_key", "left_semi"))
+
     def compact(self) -> None:
         """Merge the small files that many appends leave behind. No row changes."""
         tables = (self._starts, self._closes, self.log.table, self.rejected_requests)
         concurrently(self.spark, *(table.compact for table in tables))
+
+    def _starts_with(self, values: Mapping[str, Column | str]) -> DataFrame:
+        starts = self._starts.read()
+        for name, value in values.items():
+            starts = starts.where(F.col(_LONG_NAMES.get(name, name)) == value)
+        return starts
+
+    def _with_closes(self, starts: DataFrame) -> DataFrame:
+        return as_runs(closing.apply_completions(starts, self._closes.read().join(starts, "task_key", "left_semi")))

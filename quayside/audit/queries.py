@@ -8,29 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.audit import checkpoints, closing, requests
+from quayside.audit.archive import AuditArchive
 from quayside.audit.ledger import Ledger
 from quayside.audit.runs import read_runs
 from quayside.audit.stamps import stamp_counts
 from quayside.functions.text import text_array
 from quayside.schemas import DESTINATION, ROUTE, SOURCE
 from quayside.session import concurrently
-from quayside.sources.datasets import AS_OF, read_dataset
+from quayside.sources.datasets import AS_OF, LATEST_PERIOD, read_dataset
 from quayside.sources.tables import Table, Warehouse
 
 
 def create_audit_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set up the ledger and the log, import their history, set them up again, and describe them."""
     warehouse = Warehouse.scratch(spark)
-    ledger = Ledger(warehouse).create()
-    concurrently(
-        spark,
-        lambda: ledger.import_history(read_dataset(spark, sf_dir, "etl_task")),
-        lambda: ledger.log.import_history(read_dataset(spark, sf_dir, "etl_message_log")),
-    )
+    _imported_ledger(warehouse, sf_dir)
     reopened = Ledger(warehouse).create()
     return _filled_columns("etl_task", reopened.etl_task).union(_filled_columns("etl_message_log", reopened.log.table))
 
 
+def archive_audit_history(spark: SparkSession, sf_dir: str, cutoff: datetime = LATEST_PERIOD) -> DataFrame:
+    """Archive the old runs and messages that nothing needs any more, and tell where each row is and why."""
+    warehouse = Warehouse.scratch(spark)
+    archive = AuditArchive(_imported_ledger(warehouse, sf_dir), warehouse.namespace("dw__audit"))
+    return archive.move_older_than(cutoff, read_dataset(spark, sf_dir, "target_rows"))
+
+
 def start_runs(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Open a run for every valid request: its key, its change window and its destination's row count."""
     return _start_requested_runs(spark, sf_dir, at).select(
@@ -133,3 +136,13 @@ def _filled_columns(name: str, table: Table) -> DataFrame:
         "n_rows",
         "n_filled",
     )
+
+
+def _imported_ledger(warehouse: Warehouse, folder: str) -> Ledger:
+    spark, ledger = warehouse.spark, Ledger(warehouse).create()
+    concurrently(
+        spark,
+        lambda: ledger.import_history(read_dataset(spark, folder, "etl_task")),
+        lambda: ledger.log.import_history(read_dataset(spark, folder, "etl_message_log")),
+    )
+    return ledger

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,10 +78,10 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def first_per_destination(requests: DataFrame) -> DataFrame:
-    """Each destination's earliest valid request; two runs must not write to one table at once."""
+def first_per_destination(requests: DataFrame, by: Sequence[str] = DESTINATION) -> DataFrame:
+    """The earliest valid request of each destination, or each group ``by``; two merges must not share a table."""
     earliest = F.min_by(F.struct("*"), "request_id").alias("request")
-    return valid_requests(requests).groupBy(*DESTINATION).agg(earliest).select("request.*")
+    return valid_requests(requests).groupBy(*by).agg(earliest).select("request.*")
 
 
 def run_contexts(opened: DataFrame) -> DataFrame:

@@ -31,11 +31,12 @@ def add_commands(commands: Commands) -> None:
     on_ledger = (shared.with_ledger, shared.with_time, _with_values)
     add_command(steps, "start", _start_run, *on_ledger)
     add_command(steps, "sql", _run_sql, _with_statement, _with_values)
-    add_command(steps, "end", _end_run, *on_ledger)
+    end = add_command(steps, "end", _end_run, *on_ledger)
+    end.add_argument("--end-version", type=int, default=0, help="the change version that the run reached")
     add_command(steps, "fail", _log_failure, *on_ledger)
-    add_command(steps, "load", _run_load, *on_ledger).add_argument(
-        "--statements", required=True, metavar="FOLDER", help="where the request's statement file is looked for"
-    )
+    load = add_command(steps, "load", _run_load, *on_ledger)
+    load.add_argument("--statements", required=True, metavar="FOLDER", help="where the statement file is looked for")
+    load.add_argument("--version-column", help="the destination's change version, for a load by version")
 
 
 def _with_statement(parser: Parser) -> None:
@@ -102,7 +103,7 @@ def _run_sql(spark: SparkSession, arguments: Arguments) -> Answer:
 
 def _end_run(spark: SparkSession, arguments: Arguments) -> Answer:
     """Close a run with its destination's row counts."""
-    return _steps(spark, arguments).end_run(dict(arguments.values), arguments.at)
+    return _steps(spark, arguments).end_run(dict(arguments.values), arguments.at, end_version=arguments.end_version)
 
 
 def _log_failure(spark: SparkSession, arguments: Arguments) -> Answer:
@@ -112,7 +113,8 @@ def _log_failure(spark: SparkSession, arguments: Arguments) -> Answer:
 
 def _run_load(spark: SparkSession, arguments: Arguments) -> Answer:
     """Open a run, execute its statement, and close it or log its failure."""
-    return _steps(spark, arguments).run_load(dict(arguments.values), arguments.statements, at=arguments.at)
+    steps, request = _steps(spark, arguments), dict(arguments.values)
+    return steps.run_load(request, arguments.statements, at=arguments.at, version_column=arguments.version_column)
 
 
 def _target_counts(spark: SparkSession, arguments: Arguments) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.audit.archive import AuditArchive
 from quayside.audit.runs import failed_runs
 from quayside.calendars.dimension import DEFAULT_CALENDAR, Calendar
 from quayside.cli import arguments as shared
@@ -14,9 +15,12 @@ from quayside.cli.arguments import Arguments, Commands, Parser, add_command, add
 from quayside.operators.merge import update_where
 from quayside.plans.audited import ChangeLoader
 from quayside.plans.batches import run_batches
+from quayside.plans.downstream import load_downstream
 from quayside.plans.export import export_target
 from quayside.plans.keyed_merge import KeyedMerge
 from quayside.plans.rollback import Rollback
+from quayside.plans.row_history import RowHistory
+from quayside.plans.statement_queue import run_statement_queue
 from quayside.plans.surrogate_keys import SurrogateKeys, source_rows
 from quayside.sources.datasets import read_dataset
 
@@ -26,6 +30,7 @@ _MODES = {
     "append": ChangeLoader.append,
     "resume": ChangeLoader.resume,
     "upsert": ChangeLoader.upsert,
+    "on-named-keys": ChangeLoader.upsert_on_named_keys,
     "by-version": ChangeLoader.upsert_by_version,
     "reload": ChangeLoader.reload,
     "batches": run_batches,
@@ -36,11 +41,16 @@ def add_commands(commands: Commands) -> None:
     """Add the commands that write the change feed and the calendar to tables."""
     load = add_command(commands, "load", _load, _with_target, shared.with_data, shared.with_time, shared.with_output)
     load.add_argument("mode", choices=_MODES, help="how the changes are applied")
+    for name, run in (("load-downstream", _load_downstream), ("load-statements", _load_statements)):
+        add_command(commands, name, run, _with_target, shared.with_data, shared.with_time, shared.with_output)
 
     jobs = add_group(commands, "target", "Maintain the stamped target that the audited loads fill.")
     add_command(jobs, "import", _import, _with_target, shared.with_data)
     add_command(jobs, "rollback", _rollback, _with_target, shared.with_output)
     add_command(jobs, "export", _export, _with_target).add_argument("folder", help="a new folder for the files")
+    add_command(jobs, "compact", _compact, _with_target)
+    archive = add_command(jobs, "archive-audit", _archive_audit, _with_target, shared.with_output)
+    archive.add_argument("cutoff", type=datetime.fromisoformat, help="everything from this time on stays")
     update = add_command(jobs, "update", _update, _with_target)
     update.add_argument("--where", required=True, metavar="SQL", help="the condition that rows must meet")
     update.add_argument("assignments", type=assignment, nargs="+", metavar="COLUMN=SQL", help="the new values")
@@ -48,6 +58,8 @@ def add_commands(commands: Commands) -> None:
     from_feed = (shared.with_warehouse, shared.with_data)
     merge = add_command(commands, "keyed-merge", _keyed_merge, *from_feed, shared.with_partitions, shared.with_output)
     shared.add_table(merge, "dw.core.merged_rows")
+    history = add_command(commands, "history", _history, *from_feed, shared.with_partitions)
+    shared.add_table(history, "dw.core.row_history")
     keys = add_command(commands, "surrogate-keys", _surrogate_keys, *from_feed)
     keys.add_argument("load_number", type=int, help="recorded with each new key")
     shared.add_table(keys, "dw.core.surrogate_keys")
@@ -59,7 +71,7 @@ def add_commands(commands: Commands) -> None:
     calendar.add_argument("--literal-holidays", action="store_true", help="let no holiday move from year to year")
 
     superseded = add_command(commands, "superseded", _superseded, shared.with_warehouse)
-    shared.add_table(superseded, _DEFAULT_TARGET)
+    shared.add_table(superseded, f"{_DEFAULT_TARGET}_stored")
 
 
 def _with_target(parser: Parser) -> None:
@@ -75,6 +87,24 @@ def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return _MODES[arguments.mode](loader, requests, changes, arguments.at)
 
 
+def _load_downstream(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run the loads in run_requests that fill one warehouse table from another, layer by layer."""
+    return load_downstream(_loader(spark, arguments), read_dataset(spark, arguments.data, "run_requests"), arguments.at)
+
+
+def _load_statements(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run each request in run_requests by its statement in sql_files; the same --at again retries the failed."""
+    loader, (requests, changes) = _loader(spark, arguments), _requests_and_changes(spark, arguments)
+    inputs = {"source_changes": changes, "target_rows": loader.target.read()}
+    return run_statement_queue(loader, requests, read_dataset(spark, arguments.data, "sql_files"), inputs, arguments.at)
+
+
+def _history(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge source_changes into the history of every source row's versions."""
+    history = RowHistory(*shared.place_of(spark, arguments), n_partitions=arguments.partitions)
+    history.merge(read_dataset(spark, arguments.data, "source_changes"))
+
+
 def _keyed_merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Merge source_changes into each destination on the key columns that its request names."""
     merge = KeyedMerge(*shared.place_of(spark, arguments), n_partitions=arguments.partitions)
@@ -100,6 +130,18 @@ def _rollback(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return rollback.report(loader.target.read(), removed)
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge small files, and drop the rows that rewritten destinations left behind."""
+    _loader(spark, arguments).target.compact()
+
+
+def _archive_audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Archive the old runs and messages that neither the next loads nor this target's stamps need."""
+    loader, namespace = _loader(spark, arguments), f"{arguments.audit_db}__audit"
+    archive = AuditArchive(loader.ledger, shared.warehouse_of(spark, arguments).namespace(namespace))
+    return archive.move_older_than(arguments.cutoff, loader.target.read())
+
+
 def _export(spark: SparkSession, arguments: Arguments) -> None:
     """Write all rows to files in one total order."""
     export_target(_loader(spark, arguments).target.read(), arguments.folder)

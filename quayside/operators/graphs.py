@@ -42,6 +42,24 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     return jumps.pinned.select("node", root.alias("root"), depth.alias("depth"))
 
 
+def with_ancestors(chosen: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of the ``(node, parent)`` rows' nodes that are ``chosen`` or lie above one that is, on a loop or not.
+
+    Every step marks where the marked nodes jump to and then doubles the jumps, until it marks nothing new.
+    """
+    is_marked = F.col("is_marked")
+    state, n_marked = nodes.join(chosen.withColumn("is_marked", F.lit(True)), "node", "left"), None
+    for step in count(1):
+        jumps = Lookup(_carried_over(state, step), ["node"], n_marked=F.count_if(is_marked))
+        if jumps.measured["n_marked"] == n_marked:
+            break
+        n_marked = jumps.measured["n_marked"]
+        landings = jumps.pinned.where(is_marked).select("parent", is_marked).distinct().toDF("node", "is_reached")
+        doubled = jumps.join(jumps.pinned.toDF("node", "via", "was_marked"), on=["via"]).join(landings, "node", "left")
+        state = doubled.select("node", "parent", F.coalesce("was_marked", "is_reached").alias("is_marked"))
+    return jumps.pinned.where(is_marked).select("node")
+
+
 def shortest_paths(links: DataFrame) -> DataFrame:
     """From distinct ``(origin, target)`` links, every reachable pair with its fewest ``hops``.
 

@@ -1,9 +1,8 @@
 """Audited loads from a change feed into stamped targets.
 
-The feed holds many sources and the target table many destinations, so one pass serves every
-request: open all runs, move all windows, close all runs. The target is partitioned by a hash of the
-destination. A load counts and rewrites only the partitions of its destinations, and a destination
-changes all at once or not at all.
+The feed holds many sources and the target many destinations, so one pass serves every request: open
+all runs, move all windows, close all runs. A load reads and rewrites only its own destinations, which
+change all at once or not at all, and its closing counts come from the rows that it moved.
 """
 
 from __future__ import annotations
@@ -11,25 +10,31 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.audit.ledger import Ledger
+from quayside.audit.messages import failure_calls
 from quayside.audit.requests import BY_VERSION, first_per_destination, is_full_load
-from quayside.audit.runs import is_success
+from quayside.audit.runs import is_master, is_success
 from quayside.audit.stamps import DEFAULT_USER, INSERT_STAMP, stamp_counts, with_stamps
 from quayside.functions.text import quote
-from quayside.operators.aggregates import latest_per_key
+from quayside.functions.times import wall_clock
+from quayside.operators.aggregates import latest_per_key, or_zero, total
 from quayside.operators.joins import Lookup, join_matching_nulls, lookup
+from quayside.operators.materialize import pin
 from quayside.operators.merge import split_by_keys
 from quayside.plans.extract import BY_CHANGE_VERSION, BY_TIME, Axis, Windows
+from quayside.plans.named_keys import NamedKeys
 from quayside.plans.rollback import Rollback
 from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, STAMPS
 from quayside.session import concurrently
-from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace, Partitioning
+from quayside.sources.destinations import DestinationTable
+from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace
 
-Load = Callable[[DataFrame], DataFrame | None]
-"""Moves the data of opened runs. It may return ``(task_key, end_version)`` for the versions reached."""
+Load = Callable[[DataFrame], DataFrame]
+"""Moves the data of opened runs, and gives a tally: for each run that moved any, its ``task_key``, ``n_written``
+and ``n_gained``, the growth of its destination; and ``end_version`` if it loads by version."""
 
 
 class ChangeLoader:
@@ -51,101 +56,175 @@ class ChangeLoader:
         user: str = DEFAULT_USER,
         n_partitions: int = DEFAULT_PARTITIONS,
     ):
-        self.ledger = ledger
-        self._columns, self._keys, self._user = [quote(column) for column in columns], list(keys), user
+        self.ledger, self.user = ledger, user
+        self._columns, self._keys = [quote(column) for column in columns], list(keys)
+        self._named_keys = NamedKeys(columns)
         stamped = {**dict.fromkeys(DESTINATION, "string"), **columns, **STAMPS, "is_deleted": "boolean"}
-        self.target = namespace.table(name).create(stamped, partitioning=Partitioning.hashed(DESTINATION, n_partitions))
+        self.target = DestinationTable(namespace, name, stamped, n_partitions)
         self.stage = namespace.table(f"{name}_stage").create({**stamped, "change_version": "bigint"})
         self.quarantine = namespace.table(f"{name}_rolled_back").create(stamped)
 
-    def run(self, requests: DataFrame, load: Load, at: datetime | None = None) -> DataFrame:
-        """Open a run for each of these requests, call ``load`` with the runs, and close them."""
-        requests, partitions = self.target.place(requests)
-        runs = self.ledger.open_runs(requests, stamp_counts(self.target.read(partitions)), at)
-        with self.ledger.log.reporting_errors(runs, at):
-            reached = load(runs)
-            counts = stamp_counts(self.target.read(partitions))
-            if reached is None:
-                self.ledger.close_runs(runs, counts, at)
-            else:
-                version = F.greatest("end_version", "sys_change_version_start")
-                self.ledger.close_runs(runs.join(reached, "task_key", "left"), counts, at, end_version=version)
+    def open(self, requests: DataFrame, at: datetime | None = None) -> DataFrame:
+        """Open a run for each of these requests, with its destination's row count."""
+        return self.ledger.open_runs(requests, stamp_counts(self.target.read(self.target.scope(requests))), at)
+
+    def close(self, runs: DataFrame, tally: DataFrame, at: datetime | None = None) -> None:
+        """Close runs with the tally of their load."""
+        counted = runs.join(tally, "task_key", "left").withColumns(
+            {
+                "extract_row_count": or_zero("n_written"),
+                "target_final_row_count": F.col("target_initial_row_count") + or_zero("n_gained"),
+            }
+        )
+        version = F.greatest("end_version", "sys_change_version_start") if "end_version" in tally.columns else 0
+        self.ledger.close_runs(counted, None, at, end_version=version)
+
+    def fail(self, runs: DataFrame, message: Column, at: datetime | None = None) -> None:
+        """Log a message for each of these runs, which stay unclosed."""
+        self.ledger.log.log_failures(failure_calls(runs, "task_key", message, at))
+
+    def run(
+        self, requests: DataFrame, load: Load, at: datetime | None = None, fault: Column | None = None
+    ) -> DataFrame:
+        """Open a run for each of these requests, call ``load`` with the runs, and close them.
+
+        A run for which ``fault`` gives a message fails with that instead, without holding up the others.
+        """
+        runs = sound = self.open(requests, at)
+        if fault is not None:
+            self.fail(runs.where(fault.isNotNull()), fault, at)
+            sound = runs.where(fault.isNull())
+        with self.ledger.log.reporting_errors(sound, at):
+            self.close(sound, load(sound), at)
         return runs
 
+    def add_rows(self, stamped: DataFrame) -> DataFrame:
+        """Append stamped rows to the target, and give their tally."""
+        stamped = pin(stamped)
+        self.target.append(stamped)
+        written = stamped.groupBy(F.col("etl_task_key").alias("task_key")).agg(F.count("*").alias("n_written"))
+        return written.withColumn("n_gained", F.col("n_written"))
+
     def append(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
         """Append one stamped row for each distinct change in a run's time window."""
 
-        def load(runs: DataFrame) -> None:
-            self.target.append(self._stamped(changes, runs, BY_TIME, lambda taken: taken.distinct()))
+        def load(runs: DataFrame) -> DataFrame:
+            return self.add_rows(self._stamped(changes, runs, BY_TIME, lambda taken: taken.distinct()))
 
         return self.run(first_per_destination(requests), load, at)
 
     def resume(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
-        """Append after a possible stop, first quarantining what unclosed runs added to these destinations.
+        """Append after a possible stop, so that nothing is lost or loaded twice; see :meth:`take_back_unclosed`."""
+        self.take_back_unclosed(first_per_destination(requests))
+        return self.append(requests, changes, at)
 
-        Their windows are taken again, so nothing is lost or loaded twice.
-        """
-        wanted = first_per_destination(requests).select(*DESTINATION)
-        unclosed = lookup(self.ledger.runs().where(~is_success()), wanted, DESTINATION, "left_semi")
+    def take_back_unclosed(self, requests: DataFrame, started_at: datetime | None = None) -> None:
+        """Quarantine what unclosed runs added to the requests' destinations, since their windows are taken again."""
+        runs = self.ledger.runs(**{"execution_start_date": wall_clock(started_at)} if started_at else {})
+        unclosed = lookup(runs.where(~is_success()), requests.select(*DESTINATION), DESTINATION, "left_semi")
         Rollback(unclosed).apply(self.target, self.quarantine)
-        return self.append(requests, changes, at)
 
     def upsert(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
         """Let each key's latest change in a run's time window replace or add its target row."""
-        return self.run(first_per_destination(requests), lambda runs: self._merge(changes, runs, BY_TIME), at)
+
+        def load(runs: DataFrame) -> DataFrame:
+            return self._merge(self._latest_changes(changes, runs, BY_TIME), self._keys).drop("end_version")
+
+        return self.run(first_per_destination(requests), load, at)
 
     def upsert_by_version(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
         """Upsert for the requests that load by change version, which misses no late or undated change."""
 
         def load(runs: DataFrame) -> DataFrame:
-            self._merge(changes, runs, BY_CHANGE_VERSION)
-            by_run = self.stage.read().groupBy(F.col("etl_task_key").alias("task_key"))
-            return by_run.agg(F.max("change_version").alias("end_version"))
+            return self._merge(self._latest_changes(changes, runs, BY_CHANGE_VERSION), self._keys)
 
         return self.run(first_per_destination(requests.where(F.col("cdc_type") == str(BY_VERSION))), load, at)
 
+    def upsert_on_named_keys(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
+        """Upsert each destination on the columns in its request's ``primary_join_keys``.
+
+        A deletion carries only the feed's own key, so it counts only where that is the key named. A Master
+        merges nothing, and any other run without usable key columns is logged as a failure.
+        """
+        named, choice = self._named_keys, [*BY_TIME.window, "key_mask"]
+        counts = (F.col("operation") != "D") | (F.col("key_mask") == named.mask_of(self._keys))
+
+        def load(runs: DataFrame) -> DataFrame:
+            runs = runs.where(~is_master()).withColumn("key_mask", named.requested_mask())
+
+            def condense(taken: DataFrame) -> DataFrame:
+                masked = lookup(taken, runs.select(*choice).distinct(), BY_TIME.window, "inner").where(counts)
+                return latest_per_key(named.with_match_columns(masked), [*named.matched_on, *choice], CHANGE_ORDER)
+
+            latest = self._stamped(changes, runs, BY_TIME, condense, ["key_mask"])
+            masks = Lookup(runs.select(*DESTINATION, "key_mask"), DESTINATION)
+            tally = self._merge(latest, named.matched_on, lambda rows: named.with_match_columns(masks.join(rows)))
+            return tally.drop("end_version")
+
+        return self.run(first_per_destination(requests), load, at, fault=F.when(~is_master(), named.fault()))
+
     def reload(self, requests: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
         """Empty the destinations that ask for a full load, and refill them with each key's latest change."""
 
-        def load(runs: DataFrame) -> None:
-            fresh = self._latest_changes(changes, runs, BY_TIME).drop("change_version")
-            reloaded, partitions = self.target.place(runs.select(*DESTINATION))
-            self.target.rewrite(
-                lambda rows: lookup(rows, reloaded, DESTINATION, "left_anti").unionByName(fresh), partitions
-            )
+        def load(runs: DataFrame) -> DataFrame:
+            self.stage.replace(self._latest_changes(changes, runs, BY_TIME))
+            self.target.replace(self.stage.read(), self.target.scope(runs))
+            written = self.stage.read().groupBy(F.col("etl_task_key").alias("task_key")).count()
+            n_gained = (or_zero("count") - F.col("target_initial_row_count")).alias("n_gained")
+            counted = runs.join(written, "task_key", "left")
+            return counted.select("task_key", F.col("count").alias("n_written"), n_gained)
 
         return self.run(first_per_destination(requests).where(is_full_load()), load, at)
 
     def _stamped(
-        self, changes: DataFrame, runs: DataFrame, axis: Axis, condense: Callable[[DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        runs: DataFrame,
+        axis: Axis,
+        condense: Callable[[DataFrame], DataFrame],
+        condensed_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Target rows for the changes in the runs' windows that ``condense`` keeps."""
+        """Target rows for the changes in the runs' windows that ``condense`` keeps.
+
+        Runs that agree in their window and in the columns ``condensed_by`` share that work.
+        """
+        shared = [*axis.window, *condensed_by]
         windows, takers = concurrently(
             runs.sparkSession,
             lambda: Windows(runs, axis),
-            lambda: Lookup(runs.select(*axis.window, *DESTINATION, "task_key", "execution_start_date"), axis.window),
+            lambda: Lookup(runs.select(*shared, *DESTINATION, "task_key", "execution_start_date"), shared),
         )
         taken = windows.extract(changes).select(*axis.window, *CHANGE_ORDER, "operation", *self._columns)
         copied = takers.join(condense(taken), "inner").withColumn("is_deleted", F.col("operation") == "D")
-        stamped = with_stamps(copied, F.col("task_key"), F.col("execution_start_date"), self._user)
+        stamped = with_stamps(copied, F.col("task_key"), F.col("execution_start_date"), self.user)
         return stamped.select(*DESTINATION, *self._columns, *STAMPS, "is_deleted", "change_version")
 
     def _latest_changes(self, changes: DataFrame, runs: DataFrame, axis: Axis) -> DataFrame:
         keys = [*self._keys, *axis.window]
         return self._stamped(changes, runs, axis, lambda taken: latest_per_key(taken, keys, CHANGE_ORDER))
 
-    def _merge(self, changes: DataFrame, runs: DataFrame, axis: Axis) -> None:
-        self.stage.replace(self._latest_changes(changes, runs, axis))
-        staged = self.stage.read().drop("change_version")
-        _, partitions = self.target.place(staged.select(*DESTINATION).distinct())
-        self.target.rewrite(lambda rows: merge_stamped(rows, staged, [*self._keys, *DESTINATION]), partitions)
-
-
-def merge_stamped(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each staged row replace all target rows of its key, keeping their earliest insert stamp."""
-    untouched, replaced = split_by_keys(target, staged, keys)
-    stamped = replaced.where("insert_task_key IS NOT NULL")
-    origins = stamped.groupBy(*map(quote, keys)).agg(F.min(F.struct(*INSERT_STAMP)).alias("_origin"))
-    origin = F.coalesce("_origin", F.struct(*INSERT_STAMP))
-    merged = join_matching_nulls(staged, origins, keys).withColumns({name: origin[name] for name in INSERT_STAMP})
-    return untouched.unionByName(merged.drop("_origin"))
+    def _merge(
+        self, latest: DataFrame, keys: Sequence[str], with_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Stage rows, and let each replace all of its destination's rows that agree with it in the ``keys``."""
+        self.stage.replace(latest)
+        keys, scope = [*keys, *DESTINATION], self.target.scope(self.stage.read())
+        staged = with_keys(self.stage.read())
+        untouched, replaced = split_by_keys(with_keys(self.target.read(scope)), staged, keys)
+        merged = pin(_inheriting(staged, replaced, keys))
+        self.target.replace(untouched.unionByName(merged.drop("change_version", "n_replaced")), scope)
+        return merged.groupBy(F.col("etl_task_key").alias("task_key")).agg(
+            F.count("*").alias("n_written"),
+            (F.count("*") - total("n_replaced")).alias("n_gained"),
+            F.max("change_version").alias("end_version"),
+        )
+
+
+def _inheriting(staged: DataFrame, replaced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each staged row the earliest insert stamp of the rows that it replaces, and their number."""
+    stamp = F.struct(*INSERT_STAMP)
+    origins = replaced.groupBy(*map(quote, keys)).agg(
+        F.min(F.when(F.isnotnull("insert_task_key"), stamp)).alias("_origin"), F.count("*").alias("n_replaced")
+    )
+    inherited = {name: F.coalesce("_origin", stamp)[name] for name in INSERT_STAMP}
+    return join_matching_nulls(staged, origins, keys).withColumns(inherited).drop("_origin")

@@ -7,6 +7,12 @@ _FIRST_PER_DESTINATION = f"QUALIFY row_number() OVER (PARTITION BY {DESTINATION}
 _LATEST_CHANGE = "ORDER BY change_version DESC, change_id DESC"
 _SAME_DESTINATION = "t.dest_db = s.dest_db AND t.dest_schema = s.dest_schema AND t.dest_tbl = s.dest_tbl"
 _SAME_USER = f"{_SAME_DESTINATION} AND t.user_id IS NOT DISTINCT FROM s.user_id"
+_ONE_PER_NAMED_KEY = f"""
+WINDOW same_key AS (
+    PARTITION BY {DESTINATION}, if('user_id' IN names, user_id, NULL), if('user_name' IN names, user_name, NULL),
+        if('email' IN names, email, NULL)
+)
+QUALIFY count(change_id) OVER same_key = 0 OR row_number() OVER (same_key {_LATEST_CHANGE}) = 1"""
 
 
 def _loads(candidates: str = "true", chosen: str = "true", window: str = "") -> str:
@@ -37,6 +43,62 @@ SELECT {DESTINATION}, user_id, user_name, email,
     coalesce((SELECT min(insert_task_key) FROM target_rows t WHERE {_SAME_USER}), task_key), task_key, operation = 'D'
 FROM staged s"""
 
+AUDITED_KEYED_MERGE = f"""
+WITH {_loads()},
+usable AS (
+    SELECT {DESTINATION}, [lower(trim(k, ' ')) FOR k IN split(primary_join_keys, ',')] AS names FROM opened
+    WHERE source_type IS DISTINCT FROM 'Master' AND list_has_all(['user_id', 'user_name', 'email'], names)
+),
+everything AS (
+    SELECT {DESTINATION}, names, user_id, user_name, email, change_version, change_id, task_key,
+        operation = 'D' AS is_deleted
+    FROM taken JOIN usable USING ({DESTINATION}) WHERE operation <> 'D' OR list_distinct(names) = ['user_id']
+    UNION ALL BY NAME SELECT * FROM target_rows LEFT JOIN usable USING ({DESTINATION})
+)
+SELECT {DESTINATION}, user_id, user_name, email,
+    if(change_id ISNULL, insert_task_key, coalesce(min(insert_task_key) OVER same_key, task_key)) AS insert_task_key,
+    coalesce(task_key, etl_task_key) AS etl_task_key, is_deleted
+FROM everything {_ONE_PER_NAMED_KEY}"""
+
+AUDITED_DOWNSTREAM_LOAD = f"""
+WITH RECURSIVE {REQUESTS},
+opened AS (
+    SELECT [{SOURCE}] AS origin, [{DESTINATION}] AS target, cdc_min_date, {NEXT_KEY} AS task_key FROM (
+        SELECT * FROM requests WHERE is_valid AND source_type = 'Warehouse' AND source_db = dest_db
+        QUALIFY row_number() OVER (PARTITION BY {SOURCE}, {DESTINATION} ORDER BY request_id) = 1
+    )
+),
+reach AS (
+    SELECT origin, target FROM opened
+    UNION SELECT r.origin, o.target FROM reach r JOIN opened o ON o.origin = r.target
+),
+sound AS (
+    SELECT * FROM opened
+    WHERE origin NOT IN (SELECT target FROM reach WHERE origin IN (SELECT origin FROM reach WHERE origin = target))
+),
+flowing AS (
+    SELECT [{DESTINATION}] AS place, user_id, user_name, email, NULL::BIGINT AS task_key, updated_at, is_deleted
+    FROM target_rows
+    UNION ALL
+    SELECT target, user_id, user_name, email, sound.task_key, {NOW}, is_deleted
+    FROM flowing JOIN sound ON origin = place AND updated_at > cdc_min_date AND updated_at <= {NOW}
+)
+SELECT place[1] AS dest_db, place[2] AS dest_schema, place[3] AS dest_tbl, user_id, user_name, email,
+    task_key AS insert_task_key, task_key AS etl_task_key, updated_at, is_deleted
+FROM flowing WHERE task_key NOTNULL"""
+
+ROW_HISTORY = f"""
+WITH starts AS (
+    SELECT {SOURCE}, user_id, change_version, change_id, user_name, email, operation = 'D' AS is_deleted,
+        max(arrived_at) OVER so_far AS valid_from
+    FROM (SELECT DISTINCT * FROM source_changes WHERE user_id NOTNULL)
+    WINDOW so_far AS (PARTITION BY {SOURCE}, user_id ORDER BY change_version, change_id)
+    QUALIFY lag((user_name, email, operation = 'D')) OVER so_far IS DISTINCT FROM (user_name, email, operation = 'D')
+)
+SELECT {SOURCE}, user_id, row_number() OVER in_order AS version_no, change_id, user_name, email, is_deleted,
+    valid_from, lead(valid_from) OVER in_order AS valid_to
+FROM starts WINDOW in_order AS (PARTITION BY {SOURCE}, user_id ORDER BY change_version, change_id)"""
+
 AUDITED_VERSION_LOAD = f"""
 WITH {_loads(candidates="cdc_type = '2'", window="change_version > sys_change_version_start")},
 totals AS (SELECT task_key, count(*) AS n_changes, max(change_version) AS reached FROM taken GROUP BY ALL),
@@ -84,12 +146,7 @@ everything AS (
 SELECT {DESTINATION}, user_id, user_name, email,
     CASE WHEN change_id ISNULL THEN 'kept' WHEN bool_or(change_id ISNULL) OVER same_key THEN 'updated'
         ELSE 'inserted' END AS action
-FROM everything
-WINDOW same_key AS (
-    PARTITION BY {DESTINATION}, if('user_id' IN names, user_id, NULL), if('user_name' IN names, user_name, NULL),
-        if('email' IN names, email, NULL)
-)
-QUALIFY count(change_id) OVER same_key = 0 OR row_number() OVER (same_key {_LATEST_CHANGE}) = 1"""
+FROM everything {_ONE_PER_NAMED_KEY}"""
 
 ASSIGN_SURROGATE_KEYS = f"""
 SELECT {SOURCE}, user_id, min(arrived_at) AS first_arrived_at,
@@ -149,7 +206,7 @@ SELECT entity, cdc_max_date, cdc_min_date, count(DISTINCT source_file) FILTER (i
     count(DISTINCT record_key) AS target_final_row_count
 FROM landed GROUP BY ALL"""
 
-AUDITED_SQL_LOAD = """
+SQL_FEED_ARCHIVE = """
 WITH runs (task_key, cdc_min_date, cdc_max_date) AS (
     VALUES (1::BIGINT, TIMESTAMP '1900-01-01', TIMESTAMP '2019-12-01'),
         (2, TIMESTAMP '2019-12-01', TIMESTAMP '2020-01-01')

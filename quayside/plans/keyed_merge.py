@@ -1,8 +1,4 @@
-"""Merging staged rows into many destinations at once, each on the key columns that its request names.
-
-A row is matched on all candidate columns, with those outside its destination's key blanked out.
-That makes one join serve every choice of key.
-"""
+"""Merging staged rows into many destinations at once, each on the key columns that its request names."""
 
 from __future__ import annotations
 
@@ -12,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.audit.requests import first_per_destination
-from quayside.functions.text import quote, text_array
+from quayside.functions.text import quote
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.joins import Lookup, join_matching_nulls, lookup
 from quayside.operators.materialize import pin
 from quayside.operators.merge import split_by_keys
+from quayside.plans.named_keys import NamedKeys
 from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, SOURCE
 from quayside.session import concurrently
-from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace, Partitioning
+from quayside.sources.destinations import DestinationTable
+from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace
 
 _DESTINATION = dict.fromkeys(DESTINATION, "string")
 _SKIPPED = {**_DESTINATION, "request_id": "bigint", "reason": "string"}
@@ -36,11 +34,8 @@ class KeyedMerge:
         columns: Mapping[str, str] = PERSON,
         n_partitions: int = DEFAULT_PARTITIONS,
     ):
-        self._columns = list(columns)
-        self._matched_on = [f"_match_{index}" for index in range(len(columns))]
-        self.target = namespace.table(name).create(
-            {**_DESTINATION, **columns, "action": "string"}, partitioning=Partitioning.hashed(DESTINATION, n_partitions)
-        )
+        self._columns, self._named = list(columns), NamedKeys(columns)
+        self.target = DestinationTable(namespace, name, {**_DESTINATION, **columns, "action": "string"}, n_partitions)
         self.stage = namespace.table(f"{name}_stage").create({**_DESTINATION, **columns, "key_mask": "bigint"})
         self.skipped = namespace.table(f"{name}_skipped").create(_SKIPPED)
 
@@ -51,51 +46,31 @@ class KeyedMerge:
         added (``inserted``); other rows are ``kept``. A destination whose earliest valid request
         names no key or an unknown column is left untouched and listed in ``skipped``.
         """
-        checked = pin(self._check_keys(first_per_destination(requests)))
+        keys = self._named.requested_mask().alias("key_mask"), self._named.fault().alias("reason")
+        checked = pin(first_per_destination(requests).select("request_id", *SOURCE, *DESTINATION, *keys))
         usable = checked.where("reason IS NULL").select(*SOURCE, *DESTINATION, "key_mask")
-        masks, (_, partitions), *_ = concurrently(
+        masks, scope, *_ = concurrently(
             requests.sparkSession,
             lambda: Lookup(usable.drop(*SOURCE), DESTINATION),
-            lambda: self.target.place(usable),
+            lambda: self.target.scope(usable),
             lambda: self.skipped.replace(checked.where("reason IS NOT NULL")),
             lambda: self.stage.replace(self._latest_changes(changes, usable)),
         )
-        self.target.rewrite(lambda rows: self._merged(masks.join(rows), self.stage.read()), partitions)
-        return masks.join(self.target.read(partitions), "left_semi")
-
-    def _check_keys(self, requests: DataFrame) -> DataFrame:
-        """Add ``key_mask``, with a bit for each key column, and the ``reason`` if the keys are unusable."""
-        names = F.transform(F.split(F.lower("primary_join_keys"), ","), lambda name: F.trim(name))
-        bits = [F.when(F.array_contains(names, name), 1 << bit).otherwise(0) for bit, name in enumerate(self._columns)]
-        unknown = F.array_except(names, text_array(self._columns))
-        reason = F.when(names.isNull(), "No key columns are named").when(
-            F.size(unknown) > 0, F.concat(F.lit("Unknown key columns: "), F.to_json(unknown))
-        )
-        key_mask = sum(bits).cast("bigint")
-        return requests.select("request_id", *SOURCE, *DESTINATION, key_mask.alias("key_mask"), reason.alias("reason"))
-
-    def _with_match_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {
-                self._matched_on[bit]: F.when(F.getbit("key_mask", F.lit(bit)) == 1, F.col(quote(name)))
-                for bit, name in enumerate(self._columns)
-            }
-        )
+        self.target.rewrite(lambda rows: self._merged(masks.join(rows), self.stage.read()), scope)
+        return self.target.read(self.target.scope(usable))
 
     def _latest_changes(self, changes: DataFrame, usable: DataFrame) -> DataFrame:
         """Reduce each source once per choice of key, and only then copy it to its destinations."""
         choice = [*SOURCE, "key_mask"]
         upserts = changes.where("operation <> 'D'").select(*SOURCE, *map(quote, self._columns), *CHANGE_ORDER)
-        keyed = self._with_match_columns(lookup(upserts, usable.select(*choice).distinct(), SOURCE, "inner"))
-        return lookup(latest_per_key(keyed, [*self._matched_on, *choice], CHANGE_ORDER), usable, choice, "inner")
+        keyed = self._named.with_match_columns(lookup(upserts, usable.select(*choice).distinct(), SOURCE, "inner"))
+        return lookup(latest_per_key(keyed, [*self._named.matched_on, *choice], CHANGE_ORDER), usable, choice, "inner")
 
     def _merged(self, stored: DataFrame, staged: DataFrame) -> DataFrame:
-        keys, shown = [*self._matched_on, *DESTINATION], [*DESTINATION, *map(quote, self._columns)]
-        staged = self._with_match_columns(staged)
-        unmatched, replaced = split_by_keys(self._with_match_columns(stored), staged, keys)
+        keys, shown = [*self._named.matched_on, *DESTINATION], [*DESTINATION, *map(quote, self._columns)]
+        staged = self._named.with_match_columns(staged)
+        unmatched, replaced = split_by_keys(self._named.with_match_columns(stored), staged, keys)
         written = join_matching_nulls(staged, replaced.select(*keys, F.lit(True).alias("existed")).distinct(), keys)
-        # Rows without a mask belong to destinations that merely share a partition with a merged one.
-        kept = F.when(F.isnull("key_mask"), F.col("action")).otherwise("kept")
-        return unmatched.select(*shown, kept.alias("action")).union(
+        return unmatched.select(*shown, F.lit("kept").alias("action")).union(
             written.select(*shown, F.when(F.col("existed"), "updated").otherwise("inserted"))
         )

@@ -17,9 +17,10 @@ from quayside.audit.ledger import Ledger
 from quayside.audit.requests import BY_DATE
 from quayside.audit.runs import failed_runs, read_runs
 from quayside.audit.stamps import DEFAULT_USER
+from quayside.functions.rows import union_all
 from quayside.functions.times import wall_clock
 from quayside.landing.records import parse_documents
-from quayside.landing.schema import discover_schema
+from quayside.landing.schema import COLUMN_LIST, discover_schema
 from quayside.landing.tables import TARGET, EntityTables
 from quayside.operators.aggregates import or_zero
 from quayside.operators.joins import lookup
@@ -27,12 +28,15 @@ from quayside.operators.materialize import pin
 from quayside.operators.merge import update_where
 from quayside.plans.audited import ChangeLoader
 from quayside.plans.batches import run_batches
+from quayside.plans.downstream import load_downstream
 from quayside.plans.export import export_target, read_sorted
 from quayside.plans.extract import BY_CHANGE_VERSION, Windows
 from quayside.plans.keyed_merge import KeyedMerge
 from quayside.plans.landing_audited import load_new_files
 from quayside.plans.landing_loads import LandingLoader
 from quayside.plans.rollback import Rollback
+from quayside.plans.row_history import RowHistory
+from quayside.plans.statement_queue import run_statement_queue
 from quayside.plans.steps import LoadSteps, run_sql_step
 from quayside.plans.surrogate_keys import SurrogateKeys, source_rows
 from quayside.schemas import DESTINATION, PERSON, ROUTE, SOURCE, SOURCE_CHANGES, STAMPS, TARGET_ROWS
@@ -59,12 +63,7 @@ _CHANGE_SUMMARY = {
 def audited_append_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Run the next incremental load of every destination, and return the rows it appended."""
     loader, requests, changes = _loading_state(spark, sf_dir)
-    before = read_dataset(spark, sf_dir, "target_rows").select(*loader.target.columns())
-    first_key = loader.append(requests, changes, at).agg(F.min("task_key")).first()[0]
-    # Rows stamped by hand may already bear one of the new keys; they are not this load's.
-    is_recent = F.col("etl_task_key") >= F.lit(first_key)
-    recent, strays = loader.target.read().where(is_recent), before.where(is_recent)
-    return recent if strays.isEmpty() else recent.exceptAll(strays)
+    return _appended_rows(loader, loader.append(requests, changes, at), sf_dir)
 
 
 def audited_upsert_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
@@ -74,6 +73,20 @@ def audited_upsert_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF)
     return loader.target.read().select(*_KEY_STAMPED)
 
 
+def audited_keyed_merge(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
+    """Run the next load of every destination as a merge on its request's own keys, and return all target rows."""
+    loader, requests, changes = _loading_state(spark, sf_dir)
+    loader.upsert_on_named_keys(requests, changes, at)
+    return loader.target.read().select(*_KEY_STAMPED)
+
+
+def audited_downstream_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
+    """Carry new rows through the warehouse's layers in one round, and return the rows appended on the way."""
+    loader, requests, _ = _loading_state(spark, sf_dir)
+    appended = _appended_rows(loader, load_downstream(loader, requests, at), sf_dir)
+    return appended.select(*DESTINATION, *PERSON, "insert_task_key", "etl_task_key", "updated_at", "is_deleted")
+
+
 def audited_version_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Run the loads that go by change version, and return each run's versions and counts."""
     loader, requests, changes = _loading_state(spark, sf_dir)
@@ -103,7 +116,21 @@ def audited_master_batch(spark: SparkSession, sf_dir: str, at: datetime = AS_OF)
     return run_batches(*_loading_state(spark, sf_dir), at)
 
 
-def audited_sql_load(spark: SparkSession, sf_dir: str, times: Sequence[datetime] = (LATEST_PERIOD, AS_OF)) -> DataFrame:
+def audited_sql_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
+    """Run every request by its own statement file, retry those that fail, and return all these runs."""
+    loader, requests, changes = _loading_state(spark, sf_dir, checkpoint_by=ROUTE)
+    inputs = {"source_changes": changes, "target_rows": read_dataset(spark, sf_dir, "target_rows")}
+    files = read_dataset(spark, sf_dir, "sql_files")
+    opened = {attempt: run_statement_queue(loader, requests, files, inputs, at) for attempt in (1, 2)}
+    attempts = [runs.select("task_key", "request_id", F.lit(n).alias("attempt")) for n, runs in opened.items()]
+    logged = loader.ledger.log.read().groupBy("task_key").agg(F.count("*").alias("n_messages"))
+    runs = union_all(attempts).join(loader.ledger.runs(), "task_key").join(logged, "task_key", "left")
+    outcome = ("sys_change_version_end", *_ROW_COUNTS, "successful_processing_ind")
+    n_messages = or_zero("n_messages").alias("n_messages")
+    return runs.select("request_id", "attempt", "task_key", *DESTINATION, *outcome, n_messages)
+
+
+def sql_feed_archive(spark: SparkSession, sf_dir: str, times: Sequence[datetime] = (LATEST_PERIOD, AS_OF)) -> DataFrame:
     """Archive the change feed by a stored statement, one audited run at each time, and return the runs."""
     warehouse = Warehouse.scratch(spark)
     ledger, destination = Ledger(warehouse).create(), ("dw", "raw", "change_archive")
@@ -140,6 +167,15 @@ def upsert_from_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merge.merge(read_dataset(spark, sf_dir, "run_requests"), read_dataset(spark, sf_dir, "source_changes"))
 
 
+def row_history(spark: SparkSession, sf_dir: str, split_at: datetime = LATEST_PERIOD) -> DataFrame:
+    """Merge the change feed in two deliveries into a history of every source row's versions, and return that."""
+    history, changes = RowHistory(_scratch_namespace(spark)), read_dataset(spark, sf_dir, "source_changes")
+    is_early = F.col("arrived_at") < wall_clock(split_at)
+    history.merge(changes.where(is_early))
+    history.merge(changes.where(~is_early))
+    return history.versions.read()
+
+
 def assign_surrogate_keys(spark: SparkSession, sf_dir: str, split_at: datetime = LATEST_PERIOD) -> DataFrame:
     """Key the source rows in two loads, the second continuing from the first, and return the key table."""
     keys = SurrogateKeys(_scratch_namespace(spark))
@@ -189,11 +225,10 @@ def landing_schema_evolution(spark: SparkSession, sf_dir: str, split_at: datetim
     loader.append(files.where(is_early))
     first_widths = pin(loader.tables.column_list.read().groupBy("entity").agg(F.count("*").alias("first_width")))
     loader.append(files.where(~is_early))
-    filled = loader.tables.cells(TARGET).groupBy("entity", "column_name").agg(F.count("*").alias("n_filled"))
-    columns = loader.tables.column_list.read()
-    described = columns.join(first_widths, "entity", "left").join(filled, ["entity", "column_name"], "left")
-    is_added = F.col("ordinal") > or_zero("first_width")
-    return described.select(*columns.columns, is_added.alias("is_added"), or_zero("n_filled").alias("n_filled"))
+    fields = loader.tables.column_list.read().drop("ordinal")
+    stored = loader.tables.filled_columns(TARGET).join(fields, ["entity", "column_name"], "left")
+    is_added = (F.col("ordinal") > or_zero("first_width")).alias("is_added")
+    return stored.join(first_widths, "entity", "left").select(*COLUMN_LIST, is_added, "n_filled")
 
 
 def landing_audited_load(spark: SparkSession, sf_dir: str, times: Sequence[datetime] = MONTHLY_LOADS) -> DataFrame:
@@ -215,10 +250,21 @@ def _stored_target(namespace: Namespace, folder: str) -> Table:
     return target
 
 
-def _loading_state(spark: SparkSession, folder: str) -> tuple[ChangeLoader, DataFrame, DataFrame]:
+def _appended_rows(loader: ChangeLoader, runs: DataFrame, folder: str) -> DataFrame:
+    """Read back what some runs appended. Rows stamped by hand may already bear one of their keys, and are left out."""
+    before = read_dataset(runs.sparkSession, folder, "target_rows").select(*loader.target.columns())
+    is_recent = F.col("etl_task_key") >= F.lit(runs.agg(F.min("task_key")).first()[0])
+    recent, strays = loader.target.read().where(is_recent), before.where(is_recent)
+    return recent if strays.isEmpty() else recent.exceptAll(strays)
+
+
+def _loading_state(
+    spark: SparkSession, folder: str, checkpoint_by: Sequence[str] = SOURCE
+) -> tuple[ChangeLoader, DataFrame, DataFrame]:
     """A loader whose ledger and target hold the folder's history, with the queued requests and the feed."""
     warehouse = Warehouse.scratch(spark)
-    loader = ChangeLoader(Ledger(warehouse).create(), warehouse.namespace(_TARGET_NAMESPACE))
+    ledger = Ledger(warehouse, checkpoint_by=checkpoint_by).create()
+    loader = ChangeLoader(ledger, warehouse.namespace(_TARGET_NAMESPACE))
     concurrently(
         spark,
         lambda: loader.ledger.import_history(read_dataset(spark, folder, "etl_task")),

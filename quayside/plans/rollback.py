@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import Lookup
 from quayside.schemas import DESTINATION
+from quayside.sources.destinations import DestinationTable
 from quayside.sources.tables import Table
 
 
@@ -20,11 +21,11 @@ class Rollback:
         flagged = failed_runs.select("task_key", F.lit(True).alias("failed"))
         self._failed = Lookup(flagged, ["task_key"], first_key=F.min("task_key"))
 
-    def apply(self, target: Table, quarantine: Table) -> DataFrame:
+    def apply(self, target: Table | DestinationTable, quarantine: Table) -> DataFrame:
         """Move the rows from the target to the quarantine, and return them.
 
-        Only partitions that hold such rows are rewritten. Doing it again, also after a stop, moves
-        nothing twice.
+        Only the partitions or destinations that hold such rows are rewritten. Doing it again, also after a
+        stop, moves nothing twice.
         """
         if self._failed.is_empty:
             return target.read().where(F.lit(False))

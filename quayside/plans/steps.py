@@ -11,11 +11,13 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.audit.ledger import Ledger
-from quayside.audit.requests import NO_ERROR, SUCCESS, invalid_requests, run_contexts
+from quayside.audit.requests import BY_VERSION, NO_ERROR, SUCCESS, invalid_requests, run_contexts
 from quayside.audit.runs import MASTER
 from quayside.audit.stamps import STAMP_COUNTS, table_stamp_counts
+from quayside.functions.text import quote
 from quayside.functions.times import time_or_now, wall_clock
 from quayside.schemas import CLOSE_CALLS, DESTINATION, FAILURE_CALLS, RUN_REQUESTS, SOURCE
 from quayside.sources.datasets import local_rows
@@ -61,10 +63,10 @@ class LoadSteps:
             raise InvalidRequest(f"No run was opened: {invalid_requests(request).first().reason}.")
         return json.loads(opened.context)
 
-    def end_run(self, arguments: Arguments, at: datetime | None = None) -> Answer:
-        """Close the run ``task_key`` with its destination's row counts."""
+    def end_run(self, arguments: Arguments, at: datetime | None = None, *, end_version: int = 0) -> Answer:
+        """Close the run ``task_key`` with its destination's row counts and the change version that it reached."""
         call = self._one_row(CLOSE_CALLS, arguments, call_id=0, called_at=time_or_now(at))
-        return _status(arguments, self._ledger.end_runs(call, self._counts(arguments)))
+        return _status(arguments, self._ledger.end_runs(call, self._counts(arguments), end_version=end_version))
 
     def log_failure(self, arguments: Arguments, at: datetime | None = None) -> Answer:
         """Log a ``message`` for the run ``task_key``. A message that cannot be logged is answered, not raised."""
@@ -77,6 +79,8 @@ class LoadSteps:
         statement_root: str,
         parameters: Mapping[str, Any] | None = None,
         at: datetime | None = None,
+        *,
+        version_column: str | None = None,
     ) -> Answer:
         """Open a run, execute the statement that its request names, and close it. Answers with its context.
 
@@ -84,19 +88,30 @@ class LoadSteps:
         Besides ``parameters`` it can use ``:target``, ``:task_key``, ``:cdc_min_date``, ``:cdc_max_date``,
         ``:sys_change_version_start`` and the three source names. If it fails, the error is logged and
         raised, and the run stays unclosed, so the next one takes the same window again.
+
+        A load by change version must name the destination's ``version_column``. The run is closed with its
+        highest value among the rows written, and never below the version that it started from.
         """
+        if arguments.get("cdc_type") == str(BY_VERSION) and not version_column:
+            raise InvalidRequest("No run was opened: a load by change version needs its version column.")
         context = self.start_run(arguments, at)
         run = {"task_key": str(context["TaskKey"]), "task_name": context["TaskName"]}
         statement = "/".join([statement_root.rstrip("/"), *filter(None, map(arguments.get, _STATEMENT_PATH))])
         try:
             run_sql_step(self._spark, statement, {**self._run_parameters(arguments, context), **(parameters or {})})
-            self.end_run({**run, **{name: arguments.get(name) for name in (*DESTINATION, "source_type")}}, at)
+            reached = self._version_reached(arguments, context, version_column) if version_column else 0
+            names = {name: arguments.get(name) for name in (*DESTINATION, "source_type")}
+            self.end_run({**run, **names}, at, end_version=reached)
         except Exception as error:
             message = f"{type(error).__name__}: {error}"
             self.log_failure({**run, "pipeline_id": arguments.get("pipeline_run_id"), "message": message}, at)
             raise
         return context
 
+    def _version_reached(self, arguments: Arguments, context: Answer, column: str) -> int:
+        written = self._destination(arguments).read().where(F.col("etl_task_key") == context["TaskKey"])
+        return written.agg(F.greatest(F.max(quote(column)), F.lit(context["SYS_CHANGE_VERSION_START"]))).first()[0]
+
     def _run_parameters(self, arguments: Arguments, context: Answer) -> dict[str, Any]:
         return {
             "target": self._destination(arguments).name,

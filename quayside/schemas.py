@@ -83,6 +83,11 @@ FAILURE_CALLS = {
     "called_at": "timestamp_ntz",
 }
 
+SQL_FILES = {
+    "upload_id": "bigint",
+    **dict.fromkeys(("sql_container", "sql_directory", "file_name", "statement"), "string"),
+}
+
 PERSON = {"user_id": "bigint", "user_name": "string", "email": "string"}
 
 SOURCE_CHANGES = {

@@ -25,6 +25,8 @@ SCHEMAS = {
     "failure_calls": schemas.FAILURE_CALLS,
     "source_changes": schemas.SOURCE_CHANGES,
     "target_rows": schemas.TARGET_ROWS,
+    "sql_files": schemas.SQL_FILES,
+    "revised_files": schemas.LANDED_FILES,
     "invoice_facts": schemas.INVOICE_FACTS,
     "orders": schemas.ORDERS,
 }
@@ -35,12 +37,12 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.schema_of(SCHEMAS[name])).parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``landed_files`` for parsing.
+def read_landed_files(spark: SparkSession, folder: str, name: str = "landed_files") -> DataFrame:
+    """Read a table of landed files for parsing.
 
     JSON compresses so well that a scan may have fewer tasks than there are cores; it is then spread out.
     """
-    files, n_cores = read_dataset(spark, folder, "landed_files"), spark.sparkContext.defaultParallelism
+    files, n_cores = read_dataset(spark, folder, name), spark.sparkContext.defaultParallelism
     return files if 2 * files.rdd.getNumPartitions() > n_cores else files.repartition(n_cores, "source_file")
 
 

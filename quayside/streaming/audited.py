@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.audit.ledger import Ledger
 from quayside.audit.requests import BY_DATE
 from quayside.audit.runs import is_success
-from quayside.audit.stamps import DEFAULT_USER, STAMP_COUNTS, table_stamp_counts, with_stamps
+from quayside.audit.stamps import DEFAULT_USER, STAMP_COUNTS, with_stamps
 from quayside.functions.times import wall_clock
-from quayside.operators.aggregates import total
+from quayside.operators.aggregates import or_zero
 from quayside.operators.joins import lookup
 from quayside.operators.materialize import pin
-from quayside.schemas import DESTINATION, ROUTE, RUN_REQUESTS, STAMPS
+from quayside.schemas import DESTINATION, ROUTE, RUN_REQUESTS, SOURCE, STAMPS
 from quayside.sources.datasets import local_rows
 from quayside.sources.tables import Partitioning, Warehouse
 from quayside.streaming.options import StreamOptions
@@ -59,21 +59,24 @@ class AuditedAppend:
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         spark, is_this_batch = self.ledger.spark, F.col("pipeline_run_id") == label
-        runs = self.ledger.runs().where(F.array(*DESTINATION) == F.lit(list(self._destination)))
+        destination = dict(zip(DESTINATION, self._destination, strict=True))
+        runs = self.ledger.runs(**destination)
+        last_total = F.max_by("target_final_row_count", F.when(is_success(), F.col("task_key")))
         n_opened, n_closed, n_stored = runs.agg(
-            F.count_if(is_this_batch), F.count_if(is_this_batch & is_success()), total("extract_row_count")
+            F.count_if(is_this_batch), F.count_if(is_this_batch & is_success()), or_zero(last_total)
         ).first()
         if n_closed:
             return
-        destination = dict(zip(DESTINATION, self._destination, strict=True))
         stored = local_rows(spark, [{**destination, "n_rows": n_stored}], STAMP_COUNTS)
         request = local_rows(spark, [{**self._request, "pipeline_run_id": label}], RUN_REQUESTS)
-        run = pin(runs.where(is_this_batch)) if n_opened else self.ledger.open_runs(request, stored)
+        source = {name: self._request[name] for name in SOURCE}
+        run = pin(runs.where(is_this_batch)) if n_opened else self.ledger.open_runs(request, stored, **source)
         task_key, started = run.select("task_key", "execution_start_date").first()
         with self.ledger.log.reporting_errors(run):
             self.target.replace(with_stamps(batch, F.lit(task_key), wall_clock(started), self._user), [task_key])
-            written = table_stamp_counts(self.target.read([task_key]), self._destination)
-            self.ledger.close_runs(run, stored.unionByName(written))
+            n_written = self.target.read([task_key]).count()
+            counts = {"extract_row_count": F.lit(n_written), "target_final_row_count": F.lit(n_stored + n_written)}
+            self.ledger.close_runs(run.withColumns(counts), None)
 
     def rows_with_runs(self) -> DataFrame:
         """The loaded rows, each with its run's success flag and recorded row count."""

@@ -225,7 +225,12 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         ),
         "landed_files": _landed_files(rng),
     }
-    return write_tables(folder, tables)
+    # Loads of tables from one another: a chain with a shortcut and a repeat, and a loop with a table below it.
+    feeds = [("hot", "a"), "ab", "ab", ("hot", "b"), "cd", "dc", "de", "eb"]
+    for number, (origin, target) in enumerate(feeds, start=200):
+        route = dict(zip(ROUTE, ("dw", "raw", origin, "dw", "raw", target)))
+        tables["run_requests"].append({"request_id": number, **route, "cdc_type": "1", "source_type": "Warehouse"})
+    return write_tables(folder, tables | {"revised_files": tables["landed_files"]})
 
 
 def _landed_files(rng: random.Random) -> list[dict]:

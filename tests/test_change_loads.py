@@ -6,6 +6,7 @@ import pytest
 from quayside.audit.ledger import Ledger
 from quayside.plans.audited import ChangeLoader
 from quayside.plans.batches import run_batches
+from quayside.plans.downstream import load_downstream
 from quayside.plans.export import export_sorted
 from quayside.plans.keyed_merge import KeyedMerge
 from quayside.plans.rollback import Rollback
@@ -61,7 +62,7 @@ def test_a_merge_that_fails_changes_nothing_and_the_next_run_takes_its_window(sp
 
 
 def test_resuming_after_a_stop_loads_no_change_twice(spark, warehouse, loader, monkeypatch):
-    def interrupt(*_):
+    def interrupt(*arguments, **options):
         raise KeyboardInterrupt
 
     feed = changes(spark, change(1, "a", 1, day(1)), change(2, "a", 1, day(2)), change(3, "b", 1, day(1)))
@@ -85,6 +86,39 @@ def test_a_version_load_takes_undated_changes_and_then_nothing_more(spark, loade
     assert_same_rows(versions, [(-1, 4, 1), (4, 4, 0)])
 
 
+@pytest.mark.parametrize("load", [ChangeLoader.append, ChangeLoader.upsert_by_version])
+def test_a_row_stamped_by_hand_with_the_new_key_is_not_counted_as_loaded(spark, loader, load):
+    loader.target.append(frame(spark, TARGET_ROWS, {**destination("a"), "user_id": 9, "etl_task_key": 1}))
+    load(loader, requests(spark, request(1, "a", cdc_type="2")), changes(spark, change(1, "a", 1, day(1))), day(2))
+    assert_same_rows(loader.ledger.runs().select(*COUNTS), [(1, 1, 1, 2)])
+
+
+def test_a_run_without_usable_keys_is_logged_while_the_others_merge(spark, loader):
+    stored = [{**destination("a"), "email": "x", "insert_task_key": key} for key in (None, -7)]
+    loader.target.append(frame(spark, TARGET_ROWS, *stored))
+    named = [request(1, "a", primary_join_keys="Email "), request(2, "b", primary_join_keys="fax")]
+    feed = changes(spark, *(change(1, name, 1, day(1), email="x") for name in "abc"))
+    loader.upsert_on_named_keys(requests(spark, *named, request(3, "c", source_type="Master")), feed, day(2))
+    merged = loader.target.read().select("dest_tbl", "insert_task_key", "etl_task_key", "updated_at", "updated_by")
+    assert_same_rows(merged, [("a", -7, 1, day(2), "loader")])
+    assert_same_rows(loader.ledger.runs().select(*COUNTS), [(1, 2, 1, 1), (2, 0, None, None), (3, 0, 0, 0)])
+    assert_same_rows(loader.ledger.log.read().select("task_key", "message"), [(2, 'Unknown key columns: ["fax"]')])
+
+
+def test_rows_flow_down_every_layer_in_one_round_but_not_out_of_a_loop(spark, loader):
+    loader.target.append(frame(spark, TARGET_ROWS, *({**destination(name), "updated_at": day(1)} for name in "ax")))
+    asked = [
+        request(number, target, source_db="dw", source_schema="raw", source_tbl=origin, source_type="Warehouse")
+        for number, (origin, target) in enumerate(["bc", "ac", "ab", "xx", "xc", "ec"])
+    ]
+    load_downstream(loader, requests(spark, *asked), day(2))
+    appended = loader.target.read().select("dest_tbl", "etl_task_key").dropna()
+    assert_same_rows(appended, [("b", 3), ("c", 1), ("c", 2)])
+    closed = loader.ledger.runs().select(*COUNTS).dropna()
+    assert_same_rows(closed, [(1, 0, 1, 2), (2, 0, 1, 2), (3, 0, 1, 1), (6, 0, 0, 2)])
+    assert_same_rows(loader.ledger.log.read().select("task_key"), [(4,), (5,)])
+
+
 def test_a_full_reload_replaces_only_the_destinations_that_ask(spark, loader):
     loader.target.append(frame(spark, TARGET_ROWS, *({**destination(name), "user_name": "old"} for name in "aabcd")))
     asked = requests(spark, request(1, "a", full_load_ind="Y"), request(2, "b", full_load_ind="Y"), request(3, "c"))
@@ -153,3 +187,9 @@ def test_an_export_splits_equal_rows_between_files_that_keep_the_order(cluster,
     parts = [pq.read_table(path)["rank"].to_pylist() for path in sorted((tmp_path / "out").glob("*.parquet"))]
     assert max(map(len, parts)) < 500
     assert sum(parts, []) == sorted(row.rank for row in rows.collect())
+
+
+def test_an_export_makes_no_more_files_than_sort_by_name(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr("quayside.plans.export.MAX_SORTED_FILES", 2)
+    export_sorted(cluster.range(900), ["id"], str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.parquet"))) == 2

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.audit.ledger import Ledger
 from quayside.calendars.dimension import DEFAULT_CALENDAR
 from quayside.catalog import QUERIES
 from quayside.functions.times import wall_clock
@@ -12,7 +13,8 @@ from quayside.landing.records import parse_documents, reject_documents
 from quayside.plans.extract import BY_TIME, Windows
 from quayside.schemas import SOURCE
 from quayside.sources.datasets import read_dataset
-from tests.helpers import day, frame, plan_of, source
+from quayside.sources.tables import Warehouse
+from tests.helpers import day, destination, frame, plan_of, source
 
 
 def count_operators(plan: str, name: str) -> int:
@@ -36,10 +38,10 @@ def test_window_bounds_reach_the_scan_of_an_unshuffled_feed(spark, supplied_dir)
 
 
 @pytest.mark.parametrize("name", ["record_fields", "field_coverage", "field_type_profile", "record_shapes"])
-def test_landed_files_are_scanned_and_parsed_once_inside_the_jvm(spark, supplied_dir, name):
+def test_landed_files_are_scanned_and_parsed_once_and_only_refused_ones_reach_python(spark, supplied_dir, name):
     plan = plan_of(QUERIES[name](spark, supplied_dir))
     assert (count_operators(plan, "Scan parquet"), plan.count("parseJson")) == (1, 1)
-    assert "Python" not in plan
+    assert count_operators(plan, r"\w*(?:Python|Arrow|Pandas)\w*") == 1 and "judged(refused#" in plan
 
 
 def test_filtering_on_the_verdict_does_not_parse_again(spark, supplied_dir):
@@ -50,3 +52,10 @@ def test_filtering_on_the_verdict_does_not_parse_again(spark, supplied_dir):
 @pytest.mark.parametrize("name", ["checkpoint_as_of", "overlapping_runs", "row_lineage", "weekly_year_over_year"])
 def test_no_join_pairs_every_row_with_every_other(cluster, supplied_dir, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition,", plan_of(QUERIES[name](cluster, supplied_dir)))
+
+
+def test_the_names_of_one_destination_reach_the_scan_of_the_ledger(cluster):
+    cluster.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(Ledger(Warehouse.scratch(cluster)).create().runs(**destination("people")))
+    for column, name in (("database", "dw"), ("schema", "raw"), ("table", "people")):
+        assert f"EqualTo(destination_{column}_name,{name})" in plan

@@ -66,3 +66,16 @@ def test_a_failed_statement_is_logged_and_the_next_run_gets_its_window(ledger, s
     steps.run_load(arguments, root, at=day(2))
     assert_same_rows(target.read(), [("a 1900-01-01 2021-03-02", 2)])
     assert_same_rows(ledger.runs().select("task_key", "extract_row_count"), [(1, None), (2, 1)])
+
+
+def test_a_load_by_version_carries_its_version_forward(warehouse, ledger, steps, tmp_path):
+    target = warehouse.table("dw", "raw", "a").create({"version": "bigint", "etl_task_key": "bigint"})
+    statement = """
+        INSERT INTO IDENTIFIER(:target) SELECT id, :task_key FROM range(5) WHERE id > :sys_change_version_start"""
+    arguments, root = {**ROUTE, "cdc_type": "2", "sql_insert_file_name": "a.sql"}, land(tmp_path, {"a.sql": statement})
+    with pytest.raises(InvalidRequest, match="needs its version column"):
+        steps.run_load(arguments, root)
+    for at in (day(1), day(2)):
+        steps.run_load(arguments, root, at=at, version_column="version")
+    assert target.read().count() == 5
+    assert_same_rows(ledger.runs().select("sys_change_version_start", "sys_change_version_end"), [(-1, 4), (4, 4)])
