@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.landing import history, invoices, nested, profiles, records, renames
+from quayside.landing import history, invoices, nested, profiles, records, renames, successors
 from quayside.sources.datasets import read_dataset, read_landed_files
 from quayside.sources.tables import Warehouse
 
@@ -59,6 +59,12 @@ def field_rename_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return renames.field_rename_suggestions(_records(spark, sf_dir))
 
 
+def field_successors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fields of revised_files that were renamed, told by the values that resent records carried over."""
+    documents = records.parse_documents(read_landed_files(spark, sf_dir, "revised_files"))
+    return successors.field_successors(records.unwrap_records(documents))
+
+
 def typed_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the landed invoices as a typed fact table, beside a report of unconverted values."""
     namespace = Warehouse.scratch(spark).namespace("dw__core")

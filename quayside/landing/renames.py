@@ -104,9 +104,9 @@ def _kind_of(text: Column) -> Column:
 
 
 def _confidence() -> Column:
-    """A shared name counts despite conflicts; shared values only if conflicts are far rarer than by chance."""
+    """A shared name counts despite some conflicts; shared values only if these are far rarer than by chance."""
     overlap, n_conflicts = F.col("value_overlap"), F.col("n_conflicts")
     by_chance = F.col("n_values") * (F.col("n_values_of_target") / F.col("n_records"))
-    by_name = (0.9 + 0.1 * overlap) * (1 - 0.4 * n_conflicts / F.col("n_values"))
+    by_name = (0.9 + 0.1 * overlap) * (1 - n_conflicts / F.col("n_values"))
     by_values = 0.9 * overlap * (1 - 4 * n_conflicts / by_chance)
     return F.when(F.col("same_name"), by_name).when(by_chance >= MIN_CHANCE_MEETINGS, by_values)

@@ -11,6 +11,7 @@ from quayside.landing import queries as landing
 from quayside.landing.profiles import approx_field_cardinality
 from quayside.landing.records import parse_documents, unwrap_records
 from quayside.landing.renames import field_rename_suggestions
+from quayside.landing.successors import field_successors
 from quayside.monitoring import queries as monitoring
 from quayside.monitoring.message_groups import failure_message_groups
 from quayside.schemas import ETL_MESSAGE_LOG, LANDED_FILES
@@ -74,6 +75,24 @@ def test_renames_are_suggested_by_name_or_by_values_but_not_for_fields_that_coex
     assert_same_rows(suggestions.select("field", "merge_into", "evidence", "n_conflicts"), expected)
 
 
+def test_fields_of_one_name_that_mostly_conflict_are_not_merged(spark):
+    records = ({"userName": f"a{n}", "user_name": f"b{n}"} for n in range(50))
+    assert field_rename_suggestions(user_records(spark, records)).isEmpty()
+
+
+def test_a_successor_takes_over_values_unlike_a_replacement_or_a_neighbour(spark):
+    def record(key: int, week: int) -> dict:
+        renamed = dict.fromkeys([["zip"], ["zip", "postcode"], ["postcode"], ["area"]][week], f"z{key}")
+        replaced = {"active": key % 2 == 0} if week < 2 else {"is_active": key % 3 == 0}
+        return {"phone": key, **renamed, **replaced, **({"phone_2": key} if week else {})}
+
+    payloads = [json.dumps({"users": {key: record(key, week) for key in range(30)}}) for week in range(4)]
+    files = [{"source_file": f"users/{n}", "landed_at": day(n + 1), "payload": text} for n, text in enumerate(payloads)]
+    found = field_successors(unwrap_records(parse_documents(frame(spark, LANDED_FILES, *files))))
+    expected = [("zip", "postcode"), ("postcode", "area"), ("zip", "area")]
+    assert_same_rows(found, [("users", *pair, 30, 30) for pair in expected])
+
+
 def test_a_suggestion_always_points_to_a_commoner_field(spark, folder):
     suggestions = landing.field_rename_suggestions(spark, folder).collect()
     assert len({row[:2] for row in suggestions}) == len(suggestions)
