@@ -26,7 +26,9 @@ _ENTITY = ["kind", "identity"]
 _MAX_ATTEMPTS = 100
 
 
-def replace_personal_data(docs: DataFrame, key: str, given_names: Mapping[str, Sequence[str]] = GIVEN_NAMES) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: str, given_names: Mapping[str, Sequence[str]] = GIVEN_NAMES
+) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add ``surrogates``: the kind and new text of each mention.
 
     * **Coreference.** An entity gets the same surrogate in every document and every spelling, written in

@@ -57,7 +57,8 @@ def given_name_swaps(given_names: Mapping[str, Sequence[str]], key: str) -> dict
 def identity_of(kind: Column, value: Column) -> Column:
     """What all spellings of an entity share. Addresses keep their dots and colons, and secrets their case too."""
     bare = F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", ""))
-    return F.when(kind == "secret", value).when(kind.isin("email", "ipv4", "ipv6", "name"), F.lower(value)).otherwise(bare)
+    keeps_punctuation = kind.isin("email", "ipv4", "ipv6", "name")
+    return F.when(kind == "secret", value).when(keeps_punctuation, F.lower(value)).otherwise(bare)
 
 
 def draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:

@@ -90,7 +90,8 @@ def judge_quality(
     levels = F.array(*map(_group, (["lang", "source"], ["lang"], [])))
     rows = counts.withColumns({"point": point, "levels": levels, "own_group": levels[0]})
     with Scratch(docs.sparkSession) as scratch:
-        members = rows.where("NOT base_failed").select("own_group", "point", F.posexplode("levels").alias("level", "group"))
+        by_level = F.posexplode("levels").alias("level", "group")
+        members = rows.where("NOT base_failed").select("own_group", "point", by_level)
         judges = scratch.write_out(_judging_groups(members, min_group_rows))
         needed = lookup(members, judges.select("group").distinct(), ["group"], "left_semi")
         estimates = fit_mcd(scratch.write_out(needed.select("group", "point")), list(FEATURES.values()), support)
@@ -98,7 +99,8 @@ def judge_quality(
     # Rounding hides the last bits of the sums, which depend on the order in which tasks finish.
     distance = F.round(F.sqrt(squared_distance(len(FEATURES))), 6)
     is_usual = F.coalesce(F.col("distance") ** 2 <= chi2_quantile(1 - tail, len(FEATURES)), F.lit(True))
-    return judged.select(*counts.columns, distance.alias("distance")).withColumn("kept", ~F.col("base_failed") & is_usual)
+    measured = judged.select(*counts.columns, distance.alias("distance"))
+    return measured.withColumn("kept", ~F.col("base_failed") & is_usual)
 
 
 def _group(columns: Sequence[str]) -> Column:

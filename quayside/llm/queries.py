@@ -48,7 +48,8 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids under merge dropout, and whether they decode to its text."""
     model = tokenizer_file(settings.PIECE_MODEL)
     decoded = decode_pieces(encode_pieces(_documents(spark, folder), model), model)
-    return decoded.select("doc_id", "piece_ids", "n_pieces", (F.col("decoded_text") == whole_text()).alias("round_trip"))
+    round_trip = (F.col("decoded_text") == whole_text()).alias("round_trip")
+    return decoded.select("doc_id", "piece_ids", "n_pieces", round_trip)
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

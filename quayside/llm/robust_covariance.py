@@ -28,7 +28,7 @@ _BINS_PER_E_FOLD = 20
 
 
 def fit_mcd(points: DataFrame, resolutions: Sequence[float], support: float) -> DataFrame:
-    """From rows of a ``group`` and a ``point``, an array of numbers, each group's ``n_points``, ``mean`` and ``precision``.
+    """From rows of a ``group`` and a ``point``, an array, each group's ``n_points``, ``mean`` and ``precision``.
 
     ``precision`` is the inverse covariance, row after row. ``support`` is the share of points that is taken
     to be sound. The squares of the ``resolutions`` are added to the variances; that keeps the covariance
@@ -46,7 +46,8 @@ def fit_mcd(points: DataFrame, resolutions: Sequence[float], support: float) ->
         stepped = refitted.join(earlier, "group").withColumn("is_moving", is_moving).drop("earlier_log_det")
         settled = estimates.pinned.where("NOT is_moving")
         estimates = Lookup(write_out(stepped.unionByName(settled)), ["group"], n_moving=F.count_if("is_moving"))
-    inliers = estimates.join(points, "inner").where(squared_distance(n_axes) <= chi2_quantile(_REWEIGHTED_SHARE, n_axes))
+    is_inlier = squared_distance(n_axes) <= chi2_quantile(_REWEIGHTED_SHARE, n_axes)
+    inliers = estimates.join(points, "inner").where(is_inlier)
     reweighted = _estimates(inliers.groupBy("group").agg(*_moments(n_axes)), resolutions, _REWEIGHTED_SHARE)
     return reweighted.join(estimates.pinned.select("group", "n_points"), "group").drop("log_det")
 
@@ -81,6 +82,7 @@ def _from_quartiles(points: DataFrame, resolutions: Sequence[float]) -> DataFram
     grids = (f"round(point[{i}] / {step / 4}D) * {step / 4}D" for i, step in enumerate(resolutions))
     quartiles = [F.expr(f"percentile({grid}, array(0.25, 0.5, 0.75)) AS q{i}") for i, grid in enumerate(grids)]
     spreads = [f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, 2) + pow({resolutions[i]}, 2)" for i in axes]
+    diagonal = (f"1 / ({spreads[i]})" if i == j else "0D" for i, j in product(axes, axes))
     return (
         points.groupBy("group")
         .agg(F.count("*").alias("n_points"), *quartiles)
@@ -88,7 +90,7 @@ def _from_quartiles(points: DataFrame, resolutions: Sequence[float]) -> DataFram
             "group",
             "n_points",
             f"array({', '.join(f'q{i}[1]' for i in axes)}) AS mean",
-            f"array({', '.join(f'1 / ({spreads[i]})' if i == j else '0D' for i, j in product(axes, axes))}) AS precision",
+            f"array({', '.join(diagonal)}) AS precision",
             "double('Infinity') AS log_det",
             "true AS is_moving",
         )

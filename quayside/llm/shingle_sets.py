@@ -62,7 +62,8 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
         levels = unpack(answers.sort_by("bucket")["packet"], 1, np.uint8)[0]
         levels = levels[np.unique(np.concatenate(sets), return_inverse=True)[1]]
         texts = tuples(block.select(["digest", "first_id", "n_copies"]))
-        rows = zip(texts, sets, np.split(levels, np.cumsum([len(found) for found in sets[:-1]], dtype=int)), strict=True)
+        ends = np.cumsum([len(found) for found in sets])
+        rows = zip(texts, sets, np.split(levels, ends[:-1]), strict=True)
         nodes = enumerate(rows, key[0].as_py() << 32)
         return table_of(((*text, node, *_ordered(*found, threshold)) for node, (text, *found) in nodes), _SETS)
 

@@ -39,15 +39,18 @@ def test_block_max_wand_retrieves_what_scoring_every_item_does(rng, monkeypatch)
 
 def test_an_item_is_split_at_its_question_mark_or_else_before_its_last_quarter(spark):
     split = items(spark, "Why? How? So.", "2 + 2\nAnswer: 4", "a b c d e f g h", "Only this?", None).drop("item_id")
-    assert_same_rows(split, [("Why? How?", "So."), ("2 + 2 Answer:", "4"), ("a b c d e f", "g h"), ("Only this?", ""), ("", "")])
+    marked = [("Why? How?", "So."), ("2 + 2 Answer:", "4")]
+    assert_same_rows(split, [*marked, ("a b c d e f", "g h"), ("Only this?", ""), ("", "")])
 
 
 def test_question_and_answer_are_verified_apart(spark, rng):
     scattered = " and ".join(" ".join(QUESTION.split()[at : at + 3]) for at in range(12))
-    leaks = [f"{QUESTION} {ANSWER}".upper().replace(" ", " |\n"), QUESTION, f"{QUESTION} {ANSWER}".replace("old", "new")]
-    texts = [f"{prose(rng, 90)} {text} {prose(rng, 90)}" for text in (*leaks, scattered, ANSWER, "the old town of Velmora")]
+    item = f"{QUESTION} {ANSWER}"
+    leaks = [item.upper().replace(" ", " |\n"), QUESTION, item.replace("old", "new")]
+    innocent = [scattered, ANSWER, "the old town of Velmora"]
+    texts = [f"{prose(rng, 90)} {text} {prose(rng, 90)}" for text in leaks + innocent]
     searched = find_leaks(documents(spark, texts + ODD_TEXTS), items(spark, f"{QUESTION} {ANSWER}", "a", None))
-    found = searched.selectExpr("doc_id", "inline(leaks)").select("doc_id", "question_overlap", "answer_overlap", "start", "end")
+    found = searched.selectExpr("doc_id", "inline(leaks)").drop("item_id", "bm25", "longest_run")
     assert_same_rows(found, [(0, 1.0, 1.0, 90, 111), (1, 1.0, 0.0, 90, 104), (2, 13 / 14, 1.0, 90, 111)])
 
 

@@ -13,7 +13,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 
 STORY = "The harbour reopened on Monday, after three weeks of repairs to the northern wall."
 BODY, TEXT = f"<h1>Title</h1><p>{STORY}</p><p>{STORY}</p>", f"Title\n\n{STORY}\n\n{STORY}"
-FURNITURE = """<nav><a href=/>Home</a></nav><aside><p>More stories</p></aside><div class="cookie-notice">We use cookies</div>
+FURNITURE = """<nav><a href=/>Home</a></nav><aside><p>More stories</p></aside><div class="cookie-notice">Cookies!</div>
     <div id="adSlot3">Buy now</div><form><label>Search</label><button>Go</button></form><script>x = "<p>no</p>"</script>
     <style>p {}</style><!-- <p>note</p> --><p hidden>unseen</p><ul><li><a href=a>One</a><li><a href=b>Two</a></ul>
     <section class="comments"><article><p>First!</p></article></section><footer>All rights reserved</footer>"""
@@ -57,7 +57,8 @@ def test_a_host_overrules_a_page_whose_discussion_is_longer_than_its_article(any
         return f"<div class='node-{number} box'><p>{article}</div><div class='talk'><p>{talk}<p>Agreed</div>"
 
     short, usual = page(9, STORY, prose(rng, 200)), [page(n, f"{prose(rng, 200)}<p>End", "Nice") for n in range(3)]
-    docs = pages(any_session, ("https://WWW.a.example/9", short), *((f"http://a.example:80/{n}", p) for n, p in enumerate(usual)))
+    others = [(f"http://a.example:80/{number}", page) for number, page in enumerate(usual)]
+    docs = pages(any_session, ("https://WWW.a.example/9", short), *others)
     assert_same_rows(host_paths(docs).select("host", "path", "n_votes"), [("a.example", "body > div.box.node-#", 3)])
     assert text_of(short) != STORY
     assert extract_articles(docs).where("page_id = 0").select("text", "by_consensus").first() == (STORY, True)
@@ -74,7 +75,8 @@ def test_the_supplied_pages_give_their_articles(spark, corpus_dir):
         blocks = re.search("<article>(.*)</article>", page, re.DOTALL)[1].split("<p>")
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", b)).split()) for b in blocks)))
 
-    expected = [(n, url, article(page), len(article(page))) for n, url, page in read_table(spark, corpus_dir, "pages").collect()]
+    supplied = read_table(spark, corpus_dir, "pages").collect()
+    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in supplied]
     assert_same_rows(queries.page_articles(spark, corpus_dir).select("page_id", "url", "text", "n_chars"), expected)
 
 

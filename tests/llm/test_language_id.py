@@ -19,7 +19,7 @@ SAMPLES = {
 
 @pytest.fixture(scope="module")
 def samples(spark):
-    return documents(spark, SAMPLES.values()).withColumn("lang", F.get(F.lit(list(SAMPLES)), F.col("doc_id").cast("int")))
+    return spark.createDataFrame(SAMPLES.items(), "lang string, text string")
 
 
 def vector(text: str) -> np.ndarray:
@@ -33,7 +33,8 @@ def test_the_order_of_letters_makes_unrelated_vectors_of_signs():
 
 @pytest.mark.parametrize("n", [2, 4])
 def test_unseen_texts_of_any_script_and_length_get_their_language(spark, samples, n):
-    texts = ["They are in there", "DIE KINDER SIND SCHÖN", "хорошие друзья", "孩子们很好", "garden " + "die Kinder " * 100_000]
+    very_long = "garden " + "die Kinder " * 100_000
+    texts = ["They are in there", "DIE KINDER SIND SCHÖN", "хорошие друзья", "孩子们很好", very_long]
     identified = identify_languages(documents(spark, texts), learn_profiles(samples, n)).orderBy("doc_id").collect()
     assert [row.lang_pred for row in identified] == [*SAMPLES, "de"]
     assert all(0 < row.score <= 1 for row in identified)

@@ -94,7 +94,8 @@ def test_every_mention_in_a_very_long_text_is_replaced(spark):
 
 def test_only_the_supplied_documents_with_personal_data_change_and_all_in_the_jvm(spark, corpus_dir):
     personal = r"(?i)\S+@\w+\.example\.com|\d{16}|\d+\.\d+\.\d+\.\d+|\(\d+\) 555-\d+|[0-9a-f]{40}"
-    before, result = dict(read_table(spark, corpus_dir, "documents").select("doc_id", "text").collect()), queries.pii_surrogates(spark, corpus_dir)
+    before = dict(read_table(spark, corpus_dir, "documents").select("doc_id", "text").collect())
+    result = queries.pii_surrogates(spark, corpus_dir)
     for doc_id, text, _ in result.collect():
         found = re.findall(personal, before[doc_id])
         assert (text != before[doc_id]) == bool(found) and not any(value in text for value in found)
@@ -102,7 +103,8 @@ def test_only_the_supplied_documents_with_personal_data_change_and_all_in_the_jv
 
 
 def test_nulls_repeats_clashing_columns_and_no_rows(cluster, replaced):
-    result, new = replace_personal_data(awkward_documents(cluster, "SSN 078-05-1120"), "one"), replaced["SSN 078-05-1120"]
+    result = replace_personal_data(awkward_documents(cluster, "SSN 078-05-1120"), "one")
+    new = replaced["SSN 078-05-1120"]
     assert_same_rows(result.select("doc_id", "text"), [(1, new), (1, new), (2, new), (None, new), (3, None), (4, "")])
     assert_passed_through(result, "surrogates")
     assert replace_personal_data(documents(cluster, []), "one").collect() == []

@@ -18,27 +18,32 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 
 def test_statistics_are_those_of_counting_by_hand(spark, rng):
-    chance = ["".join(rng.choices(["a ", "a ", "b ", "\n", "\r\n", "#|<", "😀"], k=rng.randrange(90))) for _ in range(200)]
+    pieces = ["a ", "a ", "b ", "\n", "\r\n", "#|<", "😀"]
+    chance = ["".join(rng.choices(pieces, k=rng.randrange(90))) for _ in range(200)]
     at_the_limit = [f"a b c d e {prose(rng, n_words)} a b c d e" for n_words in (39, 40)]
     texts = [*ODD_TEXTS, *chance, *at_the_limit, "a " * 5, "a " * 6, "x\n \nx\n \nx ", f"{prose(rng, 50_000)}\n" * 2]
     counted = text_statistics(documents(spark, texts))
-    assert_same_rows(counted.select("doc_id", *COUNTS), [(n, *brute_force.text_statistics(t)) for n, t in enumerate(texts)])
+    expected = [(number, *brute_force.text_statistics(text)) for number, text in enumerate(texts)]
+    assert_same_rows(counted.select("doc_id", *COUNTS), expected)
     assert not re.search("Python|Arrow|Pandas", plan_of(counted))
 
 
 def test_chi_square_quantiles_match_the_tables():
-    assert [chi2_quantile(0.975, 1), chi2_quantile(0.5, 4), chi2_quantile(0.999, 7)] == pytest.approx([5.024, 3.357, 24.322], abs=1e-3)
+    quantiles = [chi2_quantile(0.975, 1), chi2_quantile(0.5, 4), chi2_quantile(0.999, 7)]
+    assert quantiles == pytest.approx([5.024, 3.357, 24.322], abs=1e-3)
 
 
 def test_each_groups_estimate_ignores_a_quarter_of_outliers(cluster):
     random, covariance = np.random.default_rng(3), np.array([[1, 0.8, 0], [0.8, 1, 0], [0, 0, 4]])
     means = {"near": np.zeros(3), "far": np.array([50, -20, 5])}
+    outliers = random.normal([4, -4, 0], 0.3, (1000, 3))
     rows = [
         (group, point.tolist())
         for group, mean in means.items()
-        for point in (*random.multivariate_normal(mean, covariance, 3000), *random.normal(mean + [4, -4, 0], 0.3, (1000, 3)))
+        for point in mean + [*random.multivariate_normal([0] * 3, covariance, 3000), *outliers]
     ]
-    for estimate in fit_mcd(cluster.createDataFrame(rows, "group string, point array<double>"), [0.01] * 3, 0.6).collect():
+    points = cluster.createDataFrame(rows, "group string, point array<double>")
+    for estimate in fit_mcd(points, [0.01] * 3, 0.6).collect():
         assert estimate.mean == pytest.approx(means[estimate.group], abs=0.15)
         assert np.linalg.inv(np.reshape(estimate.precision, (3, 3))) == pytest.approx(covariance, rel=0.15, abs=0.1)
 

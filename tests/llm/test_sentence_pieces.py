@@ -59,7 +59,8 @@ def test_dropout_skips_its_share_of_merges(model):
 
 def test_a_seed_fixes_the_ids_and_another_varies_them(spark, rng):
     docs = documents(spark, [prose(rng, 100)] * 5)
-    first, again, other = (encode_pieces(rows, PATH, seed=s) for rows, s in ((docs, 1), (docs.repartition(4), 1), (docs, 2)))
+    first, other = (encode_pieces(docs, PATH, seed=seed) for seed in (1, 2))
+    again = encode_pieces(docs.repartition(4), PATH, seed=1)
     assert ids_by_document(first) == ids_by_document(again)
     assert first.union(other).select("piece_ids").distinct().count() == 10
 

@@ -22,7 +22,8 @@ def test_matching_statistics_are_the_longest_matches_in_earlier_documents(rng):
     automaton = SuffixAutomaton(passages)
     for before in range(5):
         words, earlier = bytes(rng.choices([1, 1, 2, 2, 3, 4], k=200)), [p for doc_id, p in passages if doc_id < before]
-        longest = [max((n for n in range(end + 1) if any(words[end - n : end] in p for p in earlier)), default=0) for end in range(1, 201)]
+        known = {b""} | {passage[start:end] for passage in earlier for start in range(30) for end in range(31)}
+        longest = [max(n for n in range(end + 1) if words[end - n : end] in known) for end in range(1, 201)]
         assert list(automaton.matching_statistics(words, before)) == longest
 
 
