@@ -50,9 +50,9 @@ class Snapshots:
         """Whether anything was written after the table was created."""
         return any(self._numbers())
 
-    def marked_after(self, folder: str) -> list[str]:
-        """The snapshots that count and are newer than the given one, oldest first."""
-        newer = (self._folder_of(number) for number in self._numbers() if number > int(folder.rpartition("/")[2]))
+    def marked_after(self, seen: int) -> list[str]:
+        """The snapshots that count and are newer than the one numbered ``seen``, oldest first."""
+        newer = (self._folder_of(number) for number in self._numbers() if number > seen)
         return [later for later in newer if {_WHOLE, _PARTIAL} & set(Location(self._spark, later).names())]
 
     def is_whole(self, folder: str) -> bool:

@@ -29,7 +29,7 @@ MAX_FILES_PER_TASK = 16
 _PARTITION_PREFIX = "_quayside_partition_"
 _DIGEST_LENGTH = 12
 
-# The table property that names the newest snapshot which the catalog has been pointed at.
+# The table property with the number of the newest snapshot which the catalog has been pointed at.
 _SNAPSHOT_SEEN = "quayside.snapshot"
 
 
@@ -229,7 +229,7 @@ class Table:
         """All columns of the table, once the catalog has caught up with any snapshot that a stopped job marked."""
         if not self._is_in_step and self._snapshots.are_several():
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-            if missed := self._snapshots.marked_after(properties.get(_SNAPSHOT_SEEN, "0")):
+            if missed := self._snapshots.marked_after(int(properties.get(_SNAPSHOT_SEEN, 0))):
                 self._point_at(missed)
         self._is_in_step = True
         return self.spark.table(self.name)
@@ -307,7 +307,7 @@ def _text(value: str) -> str:
 
 
 def _seen(folder: str) -> str:
-    return f"TBLPROPERTIES ('{_SNAPSHOT_SEEN}' = {_text(folder)})"
+    return f"TBLPROPERTIES ('{_SNAPSHOT_SEEN}' = '{folder.rpartition('/')[2]}')"
 
 
 def _definitions(columns: Mapping[str, str]) -> str:
