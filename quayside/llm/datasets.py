@@ -25,7 +25,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has too few tasks for the cores, since the work on texts outweighs moving so few."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > n_cores else rows.repartition(n_cores)
+    if 2 * len(rows.inputFiles()) > n_cores:
+        return rows
+    n_tasks = rows.select(F.spark_partition_id().alias("task")).agg(F.approx_count_distinct("task")).first()[0]
+    return rows if 2 * n_tasks > n_cores else rows.repartition(n_cores)
 
 
 def fold(n_folds: int) -> Column:

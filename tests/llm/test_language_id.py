@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.language_id import DIMENSIONS, bundle, identify_languages, learn_profiles, letter_grams
