@@ -20,7 +20,7 @@ from quayside.llm.words import whole_text
 from quayside.operators.joins import lookup
 
 # What a container's score counts for in the container around it, and what a name such as "post" adds.
-OUTER_SHARE = 0.7
+OUTER_SHARE = 0.5
 NAME_BONUS = 1.5
 
 _PATH_STEPS_SHOWN = 12

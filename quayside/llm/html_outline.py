@@ -31,10 +31,11 @@ _ENDS_BLOCKS = BLOCKS | UNSEEN | {"a"}
 
 # Words of class names, ids and roles that mark a page's furniture, and its article.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo recommended related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad adbox ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion feedback foot footer gdpr
+    header login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination paywall popup
+    promo rail recommended related replies reply respond responses share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar trending widget""".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 

@@ -39,6 +39,8 @@ def pages(spark, *rows):
         f"<div class=x1><h1>Title</h1><div class=x2><p>{STORY}<p>{STORY}</div></div><div class=x3>Imprint</div>",
         f"<div class=part><h1>Title</h1>{STORY}</div><div>Imprint</div><div class=part>{STORY}</div><div>Terms</div>",
         f"<div class=row><div class=col-8>{BODY}</div><div class=col-4><p>About us<p>Imprint</div></div>",
+        f"<main><div>{BODY}</div><div><div>Nice one</div><div>Thanks for writing this</div></div></main>",
+        f"<article><h1>Title</h1><section><p>{STORY}</section><section><p>{STORY}</section></article><div>Terms</div>",
         f"<table><tr><td><a href=/>Home</a><td>{BODY}<tr><td>Imprint</table>",
     ],
 )
