@@ -51,7 +51,8 @@ class Kind(NamedTuple):
 KINDS = {
     "email": Kind(r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     "secret": Kind(
-        r"(?=[A-Za-z_+/-]{0,511}\d)[\w+/-]{8,512}+", rf"{_SECRET_LABEL}|Bearer |AKIA|gh[pous]_|sk[-_]|xox[abp]-"
+        r"(?=[A-Za-z_+/.-]{0,99}\d)[\w+/-]{8,}+(?:\.[\w-]{8,}+){0,4}",
+        rf"{_SECRET_LABEL}|Bearer |AKIA|gh[pous]_|sk[-_]|xox[abp]-",
     ),
     "iban": Kind(r"\d\d ?[A-Z\d]{4}(?: ?\d{4}){2}(?: ?[A-Z\d]{0,3}\d){0,5}", "[A-Z]{2}"),
     "ipv6": Kind(rf"(?:{_HEXTET}:){{7}}{_HEXTET}|[12Ff][0-9A-Fa-f]{{2}}\d(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"),
@@ -66,13 +67,14 @@ KINDS = {
 def mention_pattern(text: Column, given_names: Mapping[str, Sequence[str]]) -> Column:
     """The regular expression that matches every mention in a text, the names of its people included."""
     given = "|".join(rf"\Q{name}\E" for pool in given_names.values() for name in pool) or "(?!)"
-    titled = rf"(?:(?:{_TITLE}) ){{1,3}}+{_NAME}(?: {_NAME})?"
+    titled = rf"(?:(?:{_TITLE}) ){{1,3}}+{_NAME}(?: {_NAME}){{0,2}}"
     full_name = rf"(?:{given})(?: (?:{given}))?(?: \p{{Lu}}\.)? {_NAME}"
     introduction = rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}}){_WORD_START}(?:{titled}|{full_name}){_WORD_END}"
     introductions = F.array_join(F.regexp_extract_all(text, F.lit(introduction), 0), " ")
     names = F.array_distinct(F.regexp_extract_all(introductions, F.lit(rf"(?<!\S)(?!(?:{_TITLE}) ){_NAME}"), 0))
     anywhere = "|".join(f"(?:{kind.label})(?:{kind.value})" for kind in KINDS.values())
-    return F.concat(F.lit(f"{_WORD_START}(?:"), F.concat_ws("|", F.lit(anywhere), names), F.lit(f"){_WORD_END}"))
+    any_name = F.concat_ws("|", F.lit("(?!)"), names)
+    return F.concat(F.lit(rf"{_WORD_START}(?:{anywhere}|(?=\p{{Lu}})(?:"), any_name, F.lit(f")){_WORD_END}"))
 
 
 def parse_mention(mention: Column) -> Column:

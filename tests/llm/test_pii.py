@@ -23,6 +23,7 @@ SHAPES = {
     "from 192.0.2.17:8080": r"from 2[45]\d(\.\d{1,3}){3}:8080",
     "2001:db8::8a2e:370": r"\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{3}",
     'TOKEN = "9F3a77c0deadbeef"': r'TOKEN = "\d[A-F]\d[a-f]\d\d[a-f]\d[a-f]{8}"',
+    "Bearer eyJhbGci.eyJzdWIi0.SflKxwRJ": r"Bearer (?!eyJhbGci)\w{8}\.(?!eyJzdWIi0)\w{9}\.(?!SflKxwRJ)\w{8}",
     "Dr. Jane McAllister-Smith": r"Dr\. [A-Z][a-z]+ [A-Z][a-z][A-Z][a-z]{7}-[A-Z][a-z]{4}",
     "Ольга Петрова и Иван Петров": r"[А-Я][а-я]+ ([А-Я][а-я]{3})ова и [А-Я][а-я]+ \1ов",
 }
