@@ -7,7 +7,7 @@ since new keys continue from the highest stored one. Wherever ``at`` is left out
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -77,7 +77,10 @@ class Ledger:
         """
         if not values:
             return as_runs(self.etl_task.read())
-        return self._with_closes(self._starts_with(values))
+        starts = self._starts.read()
+        for name, value in values.items():
+            starts = starts.where(F.col(_LONG_NAMES.get(name, name)) == value)
+        return as_runs(closing.apply_completions(starts, self._closes.read().join(starts, "task_key", "left_semi")))
 
     def start_runs(self, requests: DataFrame, counts: DataFrame, at: datetime | None = None) -> DataFrame:
         """Open the valid requests as :meth:`open_runs` does, and set the others aside."""
@@ -104,8 +107,7 @@ class Ledger:
         have, given as ``shared_names``, also let the scan skip the history of the others.
         """
         by, now = self._checkpoint_by, wall_clock(time_or_now(at))
-        requested = requests.select(*by).distinct().withColumnsRenamed(_LONG_NAMES)
-        history = self._with_closes(self._starts_with(shared_names).join(requested, requested.columns, "left_semi"))
+        history = self.runs(**shared_names).join(requests.select(*by), list(by), "left_semi")
         loaded = source_checkpoints(history, by).select(*by, "cdc_max_date", "sys_change_version_end")
         checkpoints, sizes, highest = concurrently(
             self.spark,
@@ -163,12 +165,3 @@ class Ledger:
         """Merge the small files that many appends leave behind. No row changes."""
         tables = (self._starts, self._closes, self.log.table, self.rejected_requests)
         concurrently(self.spark, *(table.compact for table in tables))
-
-    def _starts_with(self, values: Mapping[str, Column | str]) -> DataFrame:
-        starts = self._starts.read()
-        for name, value in values.items():
-            starts = starts.where(F.col(_LONG_NAMES.get(name, name)) == value)
-        return starts
-
-    def _with_closes(self, starts: DataFrame) -> DataFrame:
-        return as_runs(closing.apply_completions(starts, self._closes.read().join(starts, "task_key", "left_semi")))

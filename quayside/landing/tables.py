@@ -128,8 +128,9 @@ class EntityTables:
         table, wanted = self.table(layer, entity), hash((keyed, *columns))
         if self._ensured.get((layer, entity)) != (table, wanted):
             in_partitions, exists = table.stored_in_partitions(), table.exists()
-            partitioning = self._by_key if (keyed if in_partitions is None else in_partitions) else None
-            table.create(columns, partitioning=partitioning, replace=exists and in_partitions is None)
+            gains_partitions = keyed and in_partitions is None
+            partitioning = self._by_key if in_partitions or gains_partitions else None
+            table.create(columns, partitioning=partitioning, replace=exists and gains_partitions)
             if exists:
                 table.add_columns(columns)
             self._ensured[layer, entity] = table, wanted

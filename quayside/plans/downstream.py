@@ -25,7 +25,7 @@ def load_downstream(loader: ChangeLoader, requests: DataFrame, at: datetime | No
     """Run the requests that load a table of the target from another in the same database, and return the runs.
 
     Each pair of tables runs its earliest request, and appends the source's rows that were written within its
-    window, those of this very round included. All tables at one depth are loaded and closed together. A run
+    window, those just appended included. All tables at one depth are loaded and closed together. A run
     on a loop or downstream of one could never start; it is logged and stays unclosed.
     """
     internal = requests.where((F.col("source_type") == WAREHOUSE) & (F.col("source_db") == F.col("dest_db")))

@@ -81,7 +81,7 @@ def audited_keyed_merge(spark: SparkSession, sf_dir: str, at: datetime = AS_OF)
 
 
 def audited_downstream_load(spark: SparkSession, sf_dir: str, at: datetime = AS_OF) -> DataFrame:
-    """Carry new rows through the warehouse's layers in one round, and return the rows appended on the way."""
+    """Carry new rows through the warehouse's layers in one go, and return the rows appended on the way."""
     loader, requests, _ = _loading_state(spark, sf_dir)
     appended = _appended_rows(loader, load_downstream(loader, requests, at), sf_dir)
     return appended.select(*DESTINATION, *PERSON, "insert_task_key", "etl_task_key", "updated_at", "is_deleted")

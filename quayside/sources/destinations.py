@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import quote
 from quayside.operators.joins import Lookup, lookup
 from quayside.operators.materialize import pin
 from quayside.schemas import DESTINATION
@@ -23,11 +22,6 @@ from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace, Partitioning
 _HOME = "_home"
 _MOVES = {**dict.fromkeys(DESTINATION, "string"), "_moved_to": "bigint"}
 
-_CURRENT_ROWS = """
-SELECT {columns} FROM {stored} LEFT JOIN {moves} USING (dest_db, dest_schema, dest_tbl)
-WHERE coalesce(_home = _moved_to, _home < {n_hashed})
-"""
-
 
 class Scope(NamedTuple):
     """Some destinations, and the partitions that they live in. It is good until they are rewritten."""
@@ -51,9 +45,7 @@ class DestinationTable:
         by_home = Partitioning(f"home_of_{n_partitions}", F.col(_HOME), self._hashed.gathered)
         self._stored = namespace.table(f"{name}_stored").create({**columns, _HOME: "bigint"}, partitioning=by_home)
         self._moves = namespace.table(f"{name}_moves").create(_MOVES)
-        self._view = namespace.table(name)
-        names = {"columns": ", ".join(map(quote, columns)), "stored": self._stored.name, "moves": self._moves.name}
-        self._view.create_view(_CURRENT_ROWS.format(**names, n_hashed=n_partitions))
+        namespace.table(name).create_view(self._current_rows(self._stored.name, self._moves.name))
 
     def columns(self) -> dict[str, str]:
         """Column names and types, in order."""
@@ -73,7 +65,8 @@ class DestinationTable:
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows of all destinations, or of some; only the partitions of those are scanned."""
         if scope is None:
-            return self._view.read()
+            tables = {"stored": self._stored.read(), "moves": self._moves.read()}
+            return self._stored.spark.sql(self._current_rows("{stored}", "{moves}"), **tables)
         return scope.homes.join(self._stored.read(scope.partitions), "left_semi").drop(_HOME)
 
     def append(self, rows: DataFrame) -> None:
@@ -100,6 +93,11 @@ class DestinationTable:
         """Write the current rows again as fewer files, without those that moves have left behind."""
         self._stored.replace(self._with_home(self.read()).hint("rebalance", _HOME))
 
+    def _current_rows(self, stored: str, moves: str) -> str:
+        return f"""
+            SELECT * EXCEPT (_home, _moved_to) FROM {stored} LEFT JOIN {moves} USING (dest_db, dest_schema, dest_tbl)
+            WHERE coalesce(_home = _moved_to, _home < {self._n_hashed})"""
+
     def _with_home(self, rows: DataFrame) -> DataFrame:
         moves = self._moves.read()
         if not moves.inputFiles():

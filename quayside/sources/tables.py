@@ -149,11 +149,11 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def stored_in_partitions(self) -> bool | None:
-        """Whether the folders hold the rows in partitions; ``None`` if they hold nothing yet."""
+        """Whether the table has partitions; ``None`` if it has neither these nor any rows."""
         folders = self._snapshots.current()
-        if self._snapshots.partitions(folders):
+        if self._snapshots.partitions(folders) or self.exists() and self._partition_columns(self._scan()):
             return True
-        return False if any(name.startswith("part-") for name in Location(self.spark, folders[0]).names()) else None
+        return None if all(name.startswith(("_", ".")) for name in Location(self.spark, folders[0]).names()) else False
 
     def columns(self) -> dict[str, str]:
         """Column names and types as the catalog describes them, in order."""

@@ -139,7 +139,7 @@ def test_every_invoice_falls_on_one_calendar_member(spark, awkward_dir):
 
 
 def test_a_very_long_calendar_is_attached_without_being_broadcast(cluster):
-    facts = cluster.sql("SELECT DATE '2345-06-07' AS day")
+    facts = cluster.sql("SELECT DATE '2345-06-07' + int(id) AS day FROM range(1)")
     attached = Calendar(date(1900, 1, 1), date(2400, 1, 1)).attach(facts, "day", ["year"])
     assert "Broadcast" not in plan_of(attached) and attached.first()[1:] == (23450607, 2345)
 

@@ -105,7 +105,7 @@ def test_a_run_without_usable_keys_is_logged_while_the_others_merge(spark, loade
     assert_same_rows(loader.ledger.log.read().select("task_key", "message"), [(2, 'Unknown key columns: ["fax"]')])
 
 
-def test_rows_flow_down_every_layer_in_one_round_but_not_out_of_a_loop(spark, loader):
+def test_rows_flow_down_every_layer_in_one_call_but_not_out_of_a_loop(spark, loader):
     loader.target.append(frame(spark, TARGET_ROWS, *({**destination(name), "updated_at": day(1)} for name in "ax")))
     asked = [
         request(number, target, source_db="dw", source_schema="raw", source_tbl=origin, source_type="Warehouse")

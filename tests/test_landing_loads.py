@@ -78,6 +78,16 @@ def test_provisioning_empties_filled_tables_which_refuse_long_text(spark, wareho
         spark.sql(f"INSERT INTO {tables.table(STAGE, 'Users').name} VALUES ('a', 'f', repeat('x', 5001))")
 
 
+def test_a_provisioned_target_is_partitioned_by_its_first_merge_but_an_appended_one_stays_whole(warehouse, tmp_path):
+    root = land(tmp_path, {"users/1": users(a={"n": 2}), "teams/1": '{"teams": {"a": {"n": 2}}}'}, day(2))
+    landing_setup.provision_tables(warehouse, root)
+    loader = LandingLoader(warehouse)
+    loader.append(delivery(warehouse.spark, day(1), {"users/0": users(a={"n": 1})}))
+    loader.merge_folder(root)
+    assert [loader.tables.table(TARGET, entity).is_partitioned for entity in ("teams", "users")] == [True, False]
+    assert_same_rows(field_cells(loader, TARGET), [("a", "n", "2")] * 2)
+
+
 def test_provisioned_columns_match_the_model(spark, awkward_dir):
     expected = [
         (layer, entity, ordinal, name, "varchar(5000)", 0)

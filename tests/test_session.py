@@ -5,7 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
+from quayside.operators.materialize import Scratch, write_out
 from quayside.session import concurrently, settings_applied, shared_folder, work_folder
+from quayside.sources.locations import Location
+from tests.helpers import Stopped, stop
 
 
 def test_work_folders_lie_in_the_folder_that_the_cluster_names(cluster, tmp_path):
@@ -45,3 +48,11 @@ def test_concurrent_actions_have_all_ended_when_one_raises(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, slow)
     assert ended == ["slow"]
+
+
+def test_a_scratch_folder_goes_with_its_job_and_takes_nothing_else_along(spark):
+    kept = write_out(spark.range(3))
+    with pytest.raises(Stopped), Scratch(spark) as scratch:
+        folder = scratch.write_out(spark.range(3)).inputFiles()[0].rpartition("/")[0]
+        stop()
+    assert not Location(spark, folder).exists() and kept.count() == 3
