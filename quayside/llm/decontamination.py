@@ -32,7 +32,7 @@ STRIDE_WORDS = 64
 
 # Between words: whatever is no letter or digit, and the gaps between Chinese and Japanese characters.
 _NOT_A_WORD = re.compile(r"[^\w ]+|_")
-_IDEOGRAPH = re.compile("[぀-ヿ㐀-鿿]")
+_IDEOGRAPH = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 
 _LEAK = pa.struct(
     {"item_id": pa.int64(), "bm25": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}

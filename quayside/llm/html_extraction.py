@@ -8,7 +8,7 @@ an unlabelled discussion or sidebar has more text.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -92,23 +92,16 @@ class ScoredPage:
     def __init__(self, html: str):
         outline = Outline(html)
         self._elements, self._blocks = outline.elements, outline.blocks
-        self._prose, self._links, self._n_blocks, self._titled = Counter(), Counter(), Counter(), set()
-        for element, text, n_link_chars in self._blocks:
-            self._prose[element] += len(text) - n_link_chars
-            self._links[element] += n_link_chars
-            self._n_blocks[element] += 1
-        own_prose = self._prose.copy()
-        for element in reversed(self._elements[1:]):
-            for totals in (self._prose, self._links, self._n_blocks):
-                totals[element.parent] += totals[element]
-            if element.tag in ("h1", "main") or element in self._titled:
-                self._titled.update((element, element.parent))
+        self._titled = self._totals((element, 1) for element in self._elements if element.tag in ("h1", "main"))
         self._left_out = self._find_furniture()
-        self._scores = Counter({element: own_prose[element] for element in own_prose.keys() - self._left_out})
-        for element in reversed(self._elements[1:]):
-            is_mere_wrapper = self._n_blocks[element] in (1, self._n_blocks[element.parent])
-            share = OUTER_SHARE if element.tag in CONTAINERS and not is_mere_wrapper else 1
-            self._scores[element.parent] += share * self._scores[element]
+        n_blocks = self._totals((block.element, 1) for block in self._blocks)
+
+        def share_passed_up(element: Element) -> float:
+            is_mere_wrapper = n_blocks[element] in (1, n_blocks[element.parent])
+            return OUTER_SHARE if element.tag in CONTAINERS and not is_mere_wrapper else 1
+
+        counted = (block for block in self._blocks if block.element not in self._left_out)
+        self._scores = self._totals(((block.element, block.n_prose_chars) for block in counted), share_passed_up)
 
     def best_container(self, path: int | None = None) -> Element | None:
         """The container with the highest score, of those on ``path`` if one is given; the inner of equals."""
@@ -124,6 +117,18 @@ class ScoredPage:
         """The article in a container and the rest of its family."""
         return "\n\n".join(self._blocks_of(container))
 
+    def _totals(
+        self, amounts: Iterable[tuple[Element, int]], share: Callable[[Element], float] = lambda element: 1
+    ) -> Counter:
+        """Add up amounts over each element and all inside it; an element passes a ``share`` of its total up."""
+        totals = Counter()
+        for element, amount in amounts:
+            totals[element] += amount
+        for element in reversed(self._elements[1:]):
+            if element in totals:
+                totals[element.parent] += share(element) * totals[element]
+        return totals
+
     def _blocks_of(self, container: Element) -> list[str]:
         family, inside = container.family, set()
         for element in self._elements:
@@ -148,16 +153,18 @@ class ScoredPage:
         A form or a "sidebar-layout" that holds the title and most of the page is no furniture, a list of
         links is, and an article's own header keeps its headings.
         """
-        left_out, in_article, article_headers = set(), set(), set()
+        prose = self._totals((block.element, block.n_prose_chars) for block in self._blocks)
+        links = self._totals((block.element, block.n_link_chars) for block in self._blocks if block.n_link_chars)
+        body, left_out, in_article, article_headers = self._elements[0], set(), set(), set()
         for element in self._elements[1:]:
-            parent, prose = element.parent, self._prose[element]
+            parent, is_header = element.parent, "header" in element.step
             if element.is_named_article and not element.is_furniture or parent in in_article:
                 in_article.add(element)
-            is_header = element.tag == "header" or "header" in element.step
             if parent in article_headers or is_header and parent in in_article and parent not in left_out:
                 article_headers.add(element)
-            wraps_page = element in self._titled and not is_header and 2 * prose > self._prose[self._elements[0]]
-            is_menu = element.tag in ("div", "ul", "td") and self._links[element] > 3 * prose
+            may_wrap = element.tag in CONTAINERS and not is_header and element in self._titled
+            wraps_page = may_wrap and 2 * prose[element] > prose[body]
+            is_menu = element.tag in ("div", "ul", "td") and links[element] > 3 * prose[element]
             is_furniture = element.is_furniture and not wraps_page or is_menu and element not in self._titled
             if is_furniture or parent in left_out and not (element.tag in HEADINGS and element in article_headers):
                 left_out.add(element)

@@ -74,6 +74,11 @@ class Block(NamedTuple):
     text: str
     n_link_chars: int
 
+    @property
+    def n_prose_chars(self) -> int:
+        """The characters outside links."""
+        return len(self.text) - self.n_link_chars
+
 
 class Outline(HTMLParser):
     """The ``elements`` and ``blocks`` of a page, both in page order. Broken markup is read as far as it goes."""
@@ -85,7 +90,7 @@ class Outline(HTMLParser):
         self._open: list[tuple[str, bool]] = []
         self._n_open, self._n_hiding, self._parts, self._n_link_chars = Counter(), 0, [], 0
         # Outside SVG a marked section is a comment, but some versions of the parser refuse it.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
         self.close()
         self._end_block()
 
@@ -149,5 +154,6 @@ def _describe(tag: str, classes: str, other_names: str) -> tuple[str, bool, bool
     # The id of a heading is usually made from its text, and highlighted code has spans named "comment".
     names = " ".join(naming if tag in HEADINGS else [*naming, other_names])
     words = {word.lower() for word in _NAME_WORD.findall(names)} - ({"comment"} if tag == "span" else set())
-    is_furniture = tag in FURNITURE or tag not in ("main", "h1", "a") and not FURNITURE_WORDS.isdisjoint(words)
+    is_exempt = tag in ("main", "h1", "a") or tag == "article" and not ARTICLE_WORDS.isdisjoint(naming)
+    is_furniture = tag in FURNITURE or not (is_exempt or FURNITURE_WORDS.isdisjoint(words))
     return step, is_furniture, tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words)

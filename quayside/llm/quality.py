@@ -67,9 +67,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return counts.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
-def judge_quality(
-    docs: DataFrame, *, support: float = 0.6, tail: float = 1e-4, min_group_rows: int = 50
-) -> DataFrame:
+def judge_quality(docs: DataFrame, *, support: float = 0.6, tail: float = 1e-4, min_group_rows: int = 50) -> DataFrame:
     """Give the :func:`text_statistics` of each row, its Mahalanobis ``distance`` and whether it is ``kept``.
 
     The estimates rest on the most concentrated share ``support`` of each language and source, so the rest

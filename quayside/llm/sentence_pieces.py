@@ -67,7 +67,7 @@ class PieceModel:
     def __init__(self, serialized: bytes):
         model = SentencePieceProcessor(model_proto=serialized)
         pieces = [piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(list(range(len(model))))]
-        spellings = {model.unk_id(): "�".encode()} | {i: b"" for i in range(len(model)) if model.is_control(i)}
+        spellings = {model.unk_id(): "\ufffd".encode()} | {i: b"" for i in range(len(model)) if model.is_control(i)}
         self._unknown = model.unk_id()
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         spellings |= {piece_id: bytes([byte]) for byte, piece_id in enumerate(self._byte_ids.tolist())}

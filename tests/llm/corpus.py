@@ -12,8 +12,9 @@ from quayside.llm.datasets import DOCUMENTS
 from tests.helpers import frame
 
 ODD_TEXTS = [
-    *(None, "", " ", "\n\t \r\x0b\x0c", "a", "  two  spaces ", "12 345 !!!", "\x00\x1c\x85\xa0 　"),
-    *("It's they'LL we've", "Ünï çödé İ ß ǅ", "😀👩‍👩‍👧 漢字かな 한글", "é ﬁ ½", "<s> </s> <unk> <0x41>", "\U00013000"),
+    *(None, "", " ", "\n\t \r\x0b\x0c", "a", "  two  spaces ", "12 345 !!!", "\x00\x1c\x85\xa0\u2028\u3000"),
+    *("It's they'LL we've", "Ünï çödé İ ß ǅ", "😀👩\u200d👩\u200d👧 漢字かな 한글", "e\u0301 ﬁ ½"),
+    *("<s> </s> <unk> <0x41>", "\U00013000"),
 ]
 
 # Names that the operators use for their results and for their work.

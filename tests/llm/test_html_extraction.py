@@ -41,6 +41,7 @@ def pages(spark, *rows):
         f"<div class=row><div class=col-8>{BODY}</div><div class=col-4><p>About us<p>Imprint</div></div>",
         f"<main><div>{BODY}</div><div><div>Nice one</div><div>Thanks for writing this</div></div></main>",
         f"<article><h1>Title</h1><section><p>{STORY}</section><section><p>{STORY}</section></article><div>Terms</div>",
+        f"<article class='post comments-open'>{BODY}</article><aside><h1>About</h1>{3 * STORY}</aside>",
         f"<table><tr><td><a href=/>Home</a><td>{BODY}<tr><td>Imprint</table>",
     ],
 )

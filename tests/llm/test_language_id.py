@@ -47,7 +47,7 @@ def test_profiles_do_not_depend_on_the_partitions_and_ties_go_by_name(spark, sam
 
 def test_only_texts_without_letters_are_undetermined(samples):
     profiles = learn_profiles(samples, 4)
-    assert {profiles.identify(text) for text in ("", " 12 ½ !?", "😀", "́")} == {("und", 0)}
+    assert {profiles.identify(text) for text in ("", " 12 ½ !?", "😀", "\u0301")} == {("und", 0)}
     assert all(profiles.identify(text)[0] in SAMPLES for text in ("x", "1 ª", "\U00013000"))
 
 

@@ -72,7 +72,7 @@ def test_all_supplied_documents_make_the_round_trip(spark, corpus_dir):
 def test_odd_ids_decode_to_something_defined(spark):
     ids = [None, [], [LIBRARY.bos_id(), *LIBRARY.encode("Hi"), LIBRARY.eos_id()], [None, -1, 10**6, 0, 3 + 0xFF]]
     decoded = decode_pieces(spark.createDataFrame([(row,) for row in ids], "piece_ids array<int>"), PATH)
-    assert [row.decoded_text for row in decoded.collect()] == [None, "", "Hi", "�" * 5]
+    assert [row.decoded_text for row in decoded.collect()] == [None, "", "Hi", "\ufffd" * 5]
 
 
 def test_nulls_repeats_clashing_columns_and_no_rows(spark, rng):

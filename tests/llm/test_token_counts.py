@@ -35,7 +35,7 @@ def test_the_supplied_documents_are_counted_as_by_the_library(spark, supplied_di
 
 def test_odd_and_very_long_texts_are_counted_whole(spark, rng):
     special = ["<|endoftext|>", "a <|endoftext|><|endoftext|> b", "<|endoftext"]
-    texts = [*ODD_TEXTS, *special, "a࢏b ꟎'s", "x" * 50_000, prose(rng, 200_000)]
+    texts = [*ODD_TEXTS, *special, "a\u088fb \ua7ce's", "x" * 50_000, prose(rng, 200_000)]
     counted = count_tokens(documents(spark, texts), PATH).select("doc_id", "n_tokens")
     assert_same_rows(counted, enumerate(map(library_count, texts)))
 
