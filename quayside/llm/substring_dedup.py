@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.llm.packets import BUCKET_TEXT_BYTES, bucket_count, pack, unpack
+from quayside.llm.packets import bucket_count, pack, unpack
+from quayside.llm.screens import screen
 from quayside.llm.suffix_automaton import SuffixAutomaton, merged_spans
 from quayside.llm.tasks import flat_map_rows, ship_package, slices, table_of, tuples, unused_name, with_row_results
 from quayside.llm.words import WORD, combine, ngram_hashes, whole_text, word_hashes, words_of
@@ -32,6 +33,7 @@ from quayside.operators.materialize import Scratch, write_out
 # A passage holds this many windows, so it overlaps the next by one word less than a window.
 PASSAGE_WINDOWS = 256
 
+_BATCH_TEXT_BYTES = 3 << 20
 _NEIGHBOURS_PER_SHARD = 8
 _VISITS_PER_TASK = 10_000
 _WORD = re.compile(WORD.encode())
@@ -77,7 +79,8 @@ def remove_repeated_spans(
         spans = write_out(by_text.agg(F.collect_set(F.array("start", "end")).alias("spans")))
     doc_id, text_hash, found = names = [unused_name() for _ in spans.columns]
     same_row = (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64(whole_text()) == F.col(text_hash))
-    joined = docs.join(spans.toDF(*names), same_row, "left")
+    matched, others = screen(docs, F.col("doc_id").cast("bigint"), spans.select("doc_id"))
+    joined = matched.join(spans.toDF(*names), same_row, "left").union(others.select("*", *[F.lit(None)] * len(names)))
     return with_row_results(joined, [whole_text().cast("binary"), F.col(found)], _CUT, _cut).drop(*names)
 
 
@@ -93,7 +96,7 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
         return [(bucket, None, packet) for bucket, packet in pack(routes, _passage_hashes(routes) % n_buckets)]
 
     def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, BUCKET_TEXT_BYTES):
+        for batch in slices(batches, _BATCH_TEXT_BYTES):
             firsts, routes = _settle(np.hstack([_windows(text, doc_id, min_words) for text, doc_id in tuples(batch)]))
             onward = [(bucket, packet, None) for bucket, packet in pack(firsts, firsts[0] % n_buckets)]
             yield from table_of(onward + route_packets(routes), _PACKETS).to_batches()
@@ -105,7 +108,8 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
     def distinct_routes(packets: pa.Table) -> pa.Table:
         return pa.table(list(_distinct(unpack(packets["routes"], 4))), schema=_ROUTES)
 
-    encoded = texts.withColumn("text", F.col("text").cast("binary"))
+    # What a batch settles depends on its rows, so a task that runs again must form the same batches.
+    encoded = texts.withColumn("text", F.col("text").cast("binary")).sortWithinPartitions("doc_id", "text")
     packets = encoded.mapInArrow(within_batches, from_arrow_schema(_PACKETS))
     packets = packets.groupBy("bucket").applyInArrow(across_batches, from_arrow_schema(_PACKETS))
     return packets.groupBy("bucket").applyInArrow(distinct_routes, from_arrow_schema(_ROUTES))
@@ -119,12 +123,15 @@ def _windows(text: bytes, doc_id: int, min_words: int) -> np.ndarray:
 
 def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each fingerprint's windows in the first document that has it, and routes there from later documents."""
-    by_document = np.argsort(windows[1], kind="stable")
-    _, first, group = np.unique(windows[0, by_document], return_index=True, return_inverse=True)
-    earliest = by_document[first[group]]
-    is_later = windows[1, by_document] > windows[1, earliest]
-    routes = np.vstack([windows[1:, by_document[is_later]], windows[1:, earliest[is_later]]])
-    return windows[:, by_document[~is_later]], _distinct(routes)
+    order = np.argsort(windows[0])
+    has_twin = np.flatnonzero(np.diff(windows[0, order]) == 0)
+    repeated = order[np.union1d(has_twin, has_twin + 1)]
+    repeated = repeated[np.lexsort(windows[::-1, repeated])]
+    _, first, group = np.unique(windows[0, repeated], return_index=True, return_inverse=True)
+    earliest = repeated[first[group]]
+    is_later = windows[1, repeated] > windows[1, earliest]
+    routes = np.vstack([windows[1:, repeated[is_later]], windows[1:, earliest[is_later]]])
+    return np.delete(windows, repeated[is_later], axis=1), _distinct(routes)
 
 
 def _distinct(routes: np.ndarray) -> np.ndarray:
@@ -142,7 +149,8 @@ def _passages(texts: DataFrame, routes: DataFrame, min_words: int, n_shards: int
     ends = "stack(2, doc_id, passage, false, earlier_id, earlier_passage, true) AS (doc_id, passage, is_reference)"
     uses = routes.select(F.pmod(neighbourhood, F.lit(n_shards)).alias("shard"), F.expr(ends)).distinct()
     wanted = uses.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "passage", "is_reference")).alias("uses"))
-    split = texts.join(wanted, "doc_id").distinct().select(
+    routed, _ = screen(texts, F.col("doc_id"), routes.select(F.explode(F.array("doc_id", "earlier_id"))))
+    split = routed.join(wanted, "doc_id").distinct().select(
         "doc_id", "uses", F.xxhash64("text").alias("text_hash"), F.explode(F.array(words_of(F.col("text"))))
     )
     offset = F.col("passage") * PASSAGE_WINDOWS
