@@ -150,7 +150,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
     sample = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     labelled = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id").drop("doc_id")
-    return flat_map_rows(labelled, _EXAMPLES, _example).withColumn("example", F.xxhash64("words", "toxic"))
+    return flat_map_rows(labelled, _EXAMPLES, _example).distinct().withColumn("example", F.xxhash64(*_EXAMPLES.names))
 
 
 def _example(text: str, toxic: bool) -> Iterator[tuple]:
@@ -171,8 +171,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     ranked = keyed.join(keyed.groupBy("key").count(), "key")
     members = ranked.groupBy("example", "toxic").agg(F.max_by("key", F.struct("count", "key")).alias("family"))
     chosen = members.groupBy("family", "toxic").agg(F.min("example").alias("example")).select("example")
-    distinct = examples.drop("kin").join(chosen, "example", "left_semi").distinct()
-    held = distinct.select("toxic", F.explode(F.split("words", " ")).alias("word"))
+    held = examples.join(chosen, "example", "left_semi").select("toxic", F.explode(F.split("words", " ")).alias("word"))
     return held.groupBy("word").agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
 
 
