@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tasks import ship_package, slices, tuples, with_row_results
+from quayside.llm.tasks import prepare_workers, slices, tuples, with_row_results
 from quayside.llm.words import combine, whole_text
 
 DIMENSIONS = 2048
@@ -59,7 +59,7 @@ def learn_profiles(docs: DataFrame, n: int = 3) -> LanguageProfiles:
     """
     if not 1 <= n <= 64 // _LETTER_BITS:
         raise ValueError(f"n must be between 1 and {64 // _LETTER_BITS}, not {n}.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(slices(batches, 2 << 20), "text"):

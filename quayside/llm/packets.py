@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 from quayside.operators.aggregates import total
 from quayside.session import shuffle_partitions
 
-# How much text's worth of numbers a task holds at a time.
-BUCKET_TEXT_BYTES = 8 << 20
 
-
-def bucket_count(docs: DataFrame) -> int:
-    """How many buckets it takes for each to fit a task, given the size of all texts."""
+def bucket_count(docs: DataFrame, text_bytes: int = 8 << 20) -> int:
+    """How many buckets it takes for each to hold the numbers of at most about ``text_bytes`` of all texts."""
     n_bytes = docs.agg(total(F.octet_length("text"))).first()[0]
-    return max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / BUCKET_TEXT_BYTES))
+    return max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / text_bytes))
 
 
 def pack(fields: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, bytes]]:

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.llm.packets import BUCKET_TEXT_BYTES, bucket_count, pack, unpack
-from quayside.llm.tasks import ship_package, slices, table_of, tuples
+from quayside.llm.packets import bucket_count, pack, unpack
+from quayside.llm.tasks import prepare_workers, slices, table_of, tuples
 from quayside.llm.words import ngram_hashes, text_digest, whole_text, word_hashes
 
 # Two linked sets have at least this many shingles in common within their prefixes.
 PREFIX_OVERLAP = 2
 
+BLOCK_TEXT_BYTES = 4 << 20
+
 _SKETCH_SHINGLES = 3
 
 _PACKETS = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "packet": pa.binary()})
@@ -46,8 +48,8 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     A text that has enough shingles in common with others to reach the threshold also has these ``shared``
     shingles, a ``prefix`` of the rarest of them, and a ``sketch`` that its near copies mostly have too.
     """
-    ship_package(docs.sparkSession)
-    n_blocks = bucket_count(docs)
+    prepare_workers(docs.sparkSession)
+    n_blocks = bucket_count(docs, BLOCK_TEXT_BYTES)
 
     def ask(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
         sets = [shingle_set(text, n) for text in _distinct_texts(block)["text"].to_pylist()]
@@ -68,7 +70,7 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
         return table_of(((*text, node, *_ordered(*found, threshold)) for node, (text, *found) in nodes), _SETS)
 
     def collapsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, BUCKET_TEXT_BYTES):
+        for batch in slices(batches, BLOCK_TEXT_BYTES):
             yield from _distinct_texts(pa.table(batch)).to_batches()
 
     rows = docs.select(whole_text().cast("binary"), text_digest(), F.col("doc_id").cast("bigint"), F.expr("1L"))

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside.llm.packets import bucket_count, pack, unpack
 from quayside.llm.screens import screen
 from quayside.llm.suffix_automaton import SuffixAutomaton, merged_spans
-from quayside.llm.tasks import flat_map_rows, ship_package, slices, table_of, tuples, unused_name, with_row_results
+from quayside.llm.tasks import flat_map_rows, prepare_workers, slices, table_of, tuples, unused_name, with_row_results
 from quayside.llm.words import WORD, combine, ngram_hashes, whole_text, word_hashes, words_of
 from quayside.operators.joins import Lookup
 from quayside.operators.materialize import Scratch, write_out
@@ -66,7 +66,7 @@ def remove_repeated_spans(
     """
     if min_words < 1:
         raise ValueError(f"min_words must be positive, not {min_words}.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("bigint")).where("doc_id IS NOT NULL")
     with Scratch(docs.sparkSession) as scratch:
         routes = scratch.write_out(_routes(texts, min_words))

@@ -18,13 +18,27 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside.session import work_folder
 from quayside.sources.locations import Location
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 256 << 10
+
+# Spark's own batches hold up to 64 MB, in several copies outside the heap, which is too much beside a full one.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready for running this package's functions in tasks.
+
+    Unless the session has a size for Arrow batches, it gets a small one. Spark reads that setting only when
+    a plan runs, so it has to stay; it changes no result.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable by the Python workers, whether or not it is installed beside them.
 
     A library that was itself imported from an archive has been shipped by its submitter.
@@ -60,9 +74,10 @@ def with_batch_results(
     ``compute`` gets one Arrow array per input, the bulky one first, and gives one sequence per column.
     The other columns never leave the JVM.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_unused_memory()
         for part in slices(map(pa.RecordBatch.from_struct_array, batches)):
             yield pa.record_batch(list(compute(*part.columns)), schema=schema).to_struct_array()
 
@@ -86,9 +101,10 @@ def with_row_results(
 
 def flat_map_rows(rows: DataFrame, schema: pa.Schema, compute: Callable[..., Iterable[tuple]]) -> DataFrame:
     """Replace each row by the rows that ``compute`` gives for its values."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_unused_memory()
         for batch in batches:
             step = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
             for start in range(0, batch.num_rows, step):
@@ -111,3 +127,9 @@ def table_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
 def unused_name() -> str:
     """A name for a temporary column, which clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"
+
+
+def _release_unused_memory() -> None:
+    """Workers are reused, and their allocators hold on to what the greediest task so far has freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -51,7 +51,7 @@ _LABEL_NOISE = 0.03
 _MIN_TERM_WEIGHT = 0.01
 _TRUST_IN_MISSPELLINGS = 0.9
 _MAX_TERM_LETTERS = 40
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 200_000
 
 _SCORES = pa.schema({"score": pa.float64(), "toxic_terms": pa.list_(pa.string())})
 _EXAMPLES = pa.schema({"kin": pa.list_(pa.int64()), "toxic": pa.bool_(), "words": pa.string()})
