@@ -1,6 +1,7 @@
 """Shuffling one number per word of a corpus without spending one Spark row on each.
 
-The numbers that a task sends to one bucket travel together, as one binary value.
+The numbers that a task sends to one bucket travel together, as one binary value. It holds all their
+first bytes, then all their second bytes and so on, so that the bytes which hardly vary compress to nothing.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ def pack(fields: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, bytes]]
     order = np.argsort(buckets, kind="stable")
     names, starts = np.unique(buckets[order], return_index=True)
     for name, members in zip(names.tolist(), np.split(order, starts)[1:], strict=True):
-        yield name, fields[:, members].tobytes()
+        yield name, fields.take(members, axis=1)[..., None].view(np.uint8).swapaxes(1, 2).tobytes()
 
 
 def unpack(packets: pa.ChunkedArray, n_fields: int, dtype: type = np.int64) -> np.ndarray:
     """Put packets side by side again, as one matrix. Nulls are passed over."""
-    parts = [np.frombuffer(packet.as_buffer(), dtype).reshape(n_fields, -1) for packet in packets if packet.is_valid]
-    return np.hstack([np.empty((n_fields, 0), dtype), *parts])
+    shape = n_fields, np.dtype(dtype).itemsize
+    parts = [np.frombuffer(packet.as_buffer(), np.uint8).reshape(*shape, -1) for packet in packets if packet.is_valid]
+    planes = np.concatenate([np.empty((*shape, 0), np.uint8), *parts], axis=2)
+    return np.stack(list(planes.swapaxes(0, 1)), axis=2).view(dtype)[..., 0]

@@ -33,6 +33,9 @@ from quayside.operators.materialize import Scratch, write_out
 # A passage holds this many windows, so it overlaps the next by one word less than a window.
 PASSAGE_WINDOWS = 256
 
+# A bucket holds about a million fingerprints at any scale, so their upper 48 bits tell them apart there.
+_BITS_SENT = -1 << 16
+
 _BATCH_TEXT_BYTES = 3 << 20
 _NEIGHBOURS_PER_SHARD = 8
 _VISITS_PER_TASK = 10_000
@@ -98,7 +101,9 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
     def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _BATCH_TEXT_BYTES):
             firsts, routes = _settle(np.hstack([_windows(text, doc_id, min_words) for text, doc_id in tuples(batch)]))
-            onward = [(bucket, packet, None) for bucket, packet in pack(firsts, firsts[0] % n_buckets)]
+            buckets = firsts[0] % n_buckets
+            firsts[0] &= _BITS_SENT
+            onward = [(bucket, packet, None) for bucket, packet in pack(firsts, buckets)]
             yield from table_of(onward + route_packets(routes), _PACKETS).to_batches()
 
     def across_batches(packets: pa.Table) -> pa.Table:
@@ -124,8 +129,8 @@ def _windows(text: bytes, doc_id: int, min_words: int) -> np.ndarray:
 def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each fingerprint's windows in the first document that has it, and routes there from later documents."""
     order = np.argsort(windows[0])
-    has_twin = np.flatnonzero(np.diff(windows[0, order]) == 0)
-    repeated = order[np.union1d(has_twin, has_twin + 1)]
+    ordered = windows[0, order]
+    repeated = order[(ordered == np.roll(ordered, 1)) | (ordered == np.roll(ordered, -1))]
     repeated = repeated[np.lexsort(windows[::-1, repeated])]
     _, first, group = np.unique(windows[0, repeated], return_index=True, return_inverse=True)
     earliest = repeated[first[group]]
