@@ -6,7 +6,8 @@ that list the same pair, while a heavy set, which would have too many pairs, sca
 lists and counts. The boundary between them is the size at which the two together cost least.
 
 Alike sets are gathered in cells of a bounded size, and candidates are found and verified cell by cell. A
-large group of near copies is thus spread over many tasks, and its pairs never become rows.
+large group of near copies is thus spread over many tasks, and its pairs never become rows. Those of its
+sets that provably all link with one another make a clique, inside which nothing is compared at all.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.cliques import with_cliques
 from quayside.llm.components import connected_components
 from quayside.llm.screens import screen
 from quayside.llm.shingle_sets import PREFIX_OVERLAP, ordered_sets
@@ -53,9 +55,9 @@ def similarity_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, *, bo
         raise ValueError(f"n must be positive and threshold in (0, 1], not {n} and {threshold}.")
     with Scratch(docs.sparkSession) as scratch:
         sets = scratch.write_out(ordered_sets(docs, n, ratio))
-        members = _with_cells(sets.where("sketch IS NOT NULL"))
-        candidates = scratch.write_out(_candidate_cells(members, ratio, boundary, scratch))
-        links = scratch.write_out(_verified_links(members, candidates, ratio))
+        members = _with_cells(with_cliques(sets.where("sketch IS NOT NULL"), ratio, CELL_SETS, scratch))
+        candidates = scratch.write_out(_cells_to_compare(members, ratio, boundary, scratch))
+        links = scratch.write_out(_verified_links(members, candidates, ratio).union(_links_in_cliques(members)))
         groups = Lookup(_groups_by_text(sets, links, scratch), ["digest"])
     rows = write_out(docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest")))
     has_words = F.col("size") > 0
@@ -97,11 +99,29 @@ def cheapest_boundary(subset_costs: Mapping[int, int], scan_costs: Mapping[int,
 
 
 def _with_cells(sets: DataFrame) -> DataFrame:
-    """Sets with one sketch make one ``cell``, or as many as it takes to keep each small."""
+    """A clique, or else the sets with one sketch, is a ``family``, with a ``cell`` or enough to keep each small."""
+    sets = sets.withColumn("family", F.when(F.isnull("clique"), F.col("sketch")).otherwise(F.xxhash64("clique")))
     weight = F.greatest("size", F.lit(CELL_SHINGLES // CELL_SETS))
-    families = sets.groupBy("sketch").agg(F.ceil(F.sum(weight) / CELL_SHINGLES).alias("n_cells"))
+    families = sets.groupBy("family").agg(F.ceil(F.sum(weight) / CELL_SHINGLES).alias("n_cells"))
     salt = F.pmod(F.xxhash64("node"), F.coalesce("n_cells", F.lit(1)))
-    return lookup(sets, families.where("n_cells > 1"), ["sketch"]).withColumn("cell", F.xxhash64("sketch", salt))
+    return lookup(sets, families.where("n_cells > 1"), ["family"]).withColumn("cell", F.xxhash64("family", salt))
+
+
+def _cells_to_compare(members: DataFrame, ratio: Fraction, boundary: int | None, scratch: Scratch) -> DataFrame:
+    """The pairs of cells that may hold a link which lies in no clique.
+
+    A clique looks for candidates as if it were one cell. What it finds is then paired with each of its cells.
+    """
+    merged = members.withColumn("cell", F.when(F.isnull("clique"), F.col("cell")).otherwise(F.col("family")))
+    in_cliques = members.where("clique IS NOT NULL").select("family", F.col("cell").alias("part"))
+    parts, pairs = Lookup(in_cliques.distinct(), ["family"]), _candidate_cells(merged, ratio, boundary, scratch)
+    if parts.is_empty:
+        return pairs
+    cliques = F.broadcast(parts.pinned.select("family").distinct())
+    pairs = scratch.write_out(pairs.join(cliques, F.expr("cell = family AND other_cell = family"), "left_anti"))
+    for end in pairs.columns:
+        pairs = parts.join(pairs, on=[end]).withColumn(end, F.coalesce("part", end)).drop("part")
+    return pairs
 
 
 def _candidate_cells(members: DataFrame, ratio: Fraction, boundary: int | None, scratch: Scratch) -> DataFrame:
@@ -151,11 +171,33 @@ def _boundary_by_cost(members: DataFrame, lists: DataFrame) -> int:
 def _verified_links(members: DataFrame, candidates: DataFrame, ratio: Fraction) -> DataFrame:
     cells = members.groupBy("cell").agg(F.collect_list(F.struct("node", "n_copies", "size", "shared")).alias("sets"))
     within = cells.join(candidates.where("cell = other_cell"), "cell", "left_semi").select("sets", F.lit(None))
-    across = candidates.where("cell <> other_cell").join(cells, "cell")
-    across = across.join(cells.toDF("other_cell", "others"), "other_cell").select("sets", "others")
+    across = _paired_sets(candidates.where("cell <> other_cell"), cells)
     return flat_map_rows(across.union(within), _LINKS, lambda sets, others: _links(sets, others, ratio))
 
 
+def _paired_sets(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The sets of both cells of each pair. A cell with many partners is copied to several lanes, which share them."""
+    ends = pairs.select(F.explode(F.array("cell", "other_cell")).alias("cell"))
+    lanes = ends.groupBy("cell").agg(F.floor(F.sqrt(F.count("*"))).alias("n_lanes"))
+    busy, n_lanes = Lookup(lanes.where("n_lanes > 1"), ["cell"]), F.coalesce("n_lanes", F.lit(1))
+    copies = cells.join(lanes, "cell").select("cell", F.explode(F.sequence(F.lit(0), n_lanes - 1)), "sets")
+    sides = [("cell", "lane", "sets"), ("other_cell", "other_lane", "others")]
+    for (end, lane, _), partner in zip(sides, ("other_cell", "cell"), strict=True):
+        pairs = busy.join(pairs, on=[end]).withColumn(lane, F.pmod(partner, n_lanes)).drop("n_lanes")
+    for end, lane, sets in sides:
+        pairs = pairs.join(copies.toDF(end, lane, sets), [end, lane])
+    return pairs.select("sets", "others")
+
+
+def _links_in_cliques(members: DataFrame) -> DataFrame:
+    """Rows as :func:`_links` gives them. A set leads to the least of its cell, and that to the least of its clique."""
+    sets, node = members.where("clique IS NOT NULL"), F.col("node")
+    totals = sets.groupBy("clique").agg(F.min(node).alias("least"), F.sum("n_copies").alias("n_rows"))
+    head = F.min(node).over(Window.partitionBy("cell"))
+    other = F.when(node == head, F.col("least")).otherwise(head)
+    return sets.join(F.broadcast(totals), "clique").select(node, other, F.col("n_rows") - F.col("n_copies"))
+
+
 def _links(sets: list[dict], others: list[dict] | None, ratio: Fraction) -> Iterator[tuple]:
     """Compare two cells, or one with itself.
 

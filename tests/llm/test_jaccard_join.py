@@ -2,7 +2,7 @@
 
 import pytest
 
-from quayside.llm import jaccard_join
+from quayside.llm import cliques, jaccard_join
 from quayside.llm.components import connected_components
 from quayside.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, similarity_groups
 from quayside.operators.materialize import Scratch
@@ -35,6 +35,27 @@ def test_groups_and_links_are_those_of_comparing_all_pairs(cluster, rng, monkeyp
     assert_same_rows(groups.select(*RESULT), brute_force.similarity_groups(texts, n, threshold))
 
 
+def test_sets_inside_and_around_cliques_link_as_when_all_pairs_are_compared(spark, rng, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_SETS", 8)
+    # There is room for the centre of one of the two large groups.
+    monkeypatch.setattr(cliques, "MAX_CENTRE_SHINGLES", 200)
+    texts = dict(enumerate(edited(rng, edited(rng, text)) for text in [prose(rng, 60), prose(rng, 70)] * 120))
+    groups = similarity_groups(documents(spark, texts), 3, 0.8)
+    assert_same_rows(groups.select(*RESULT), brute_force.similarity_groups(texts, 3, "0.8"))
+
+
+def test_a_large_group_of_close_copies_is_linked_without_comparing_any(spark, rng, monkeypatch):
+    def verify(members, candidates, ratio, verify=jaccard_join._verified_links):
+        assert candidates.isEmpty()
+        return verify(members, candidates, ratio)
+
+    monkeypatch.setattr(jaccard_join, "_verified_links", verify)
+    words = prose(rng, 200).split()
+    texts = [" ".join([*words[: n % 200], f"edit{n % 1400}", *words[n % 200 + 1 :]]) for n in range(2000)]
+    groups = similarity_groups(documents(spark, texts), 3, 0.9)
+    assert_same_rows(groups.groupBy("component_id", "n_links").count(), [(0, 1999, 2000)])
+
+
 def test_very_long_texts_link_at_exactly_the_threshold_and_not_below(spark):
     def text(letter: str, n_shingles: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(n_shingles + 2))
