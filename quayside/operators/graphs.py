@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from quayside.operators.joins import Lookup, lookup
 from quayside.operators.materialize import pin, pin_and_measure, write_out
 
 _STEPS_PER_FRESH_START = 5
+_TRIALS_PER_KNOWN_PATH = 2
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -64,18 +65,21 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """From distinct ``(origin, target)`` links, every reachable pair with its fewest ``hops``.
 
     Once all paths of up to n hops are known, any longer shortest path starts with one of exactly
-    n hops. Extending only those doubles n in each step.
+    n hops. Extending only those by known paths can double n in each step. In a densely linked group that
+    would find each pair many times over, so there they are extended by shorter paths, or by single links.
     """
-    paths = links.where("origin <> target").withColumn("hops", F.lit(1))
+    paths, reach = links.where("origin <> target").withColumn("hops", F.lit(1)), 1
     for step in count(1):
-        reach = 2 ** (step - 1)
-        paths, found = pin_and_measure(_carried_over(paths, step), longest=or_zero(F.max("hops")))
+        paths, found = pin_and_measure(_carried_over(paths, step), longest=or_zero(F.max("hops")), n=F.count("*"))
         if found["longest"] < reach:
             break
         heads = paths.where(F.col("hops") == reach).select("origin", F.col("target").alias("via"))
-        tails = paths.select(F.col("origin").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
+        tails = paths.withColumnRenamed("origin", "via")
+        stride = min(reach, _affordable_hops(heads, tails, _TRIALS_PER_KNOWN_PATH * found["n"])) if reach > 1 else 1
+        tails = tails.where(F.col("hops") <= stride).withColumn("hops", F.col("hops") + reach)
         longer = lookup(tails, heads, ["via"], "inner").where("origin <> target").drop("via")
         paths = paths.unionByName(longer).groupBy("origin", "target").agg(F.min("hops").alias("hops"))
+        reach += stride
     return paths
 
 
@@ -111,6 +115,15 @@ def longest_chains(links: DataFrame) -> DataFrame:
     return known.pinned.select("target", F.when(n_awaited == 0, F.col("reached")).alias("length"))
 
 
+def _affordable_hops(heads: DataFrame, tails: DataFrame, max_rows: int) -> int:
+    """How long, as a power of two, the tails may be for their join with the heads to stay within ``max_rows``."""
+    lengths = tails.groupBy("via", F.expr("shiftleft(1L, int(ceil(log2(hops))))").alias("up_to")).count()
+    meetings = lengths.join(heads.groupBy("via").agg(F.count("*").alias("n_heads")), "via")
+    costs = sorted(meetings.groupBy("up_to").agg(F.sum(F.col("count") * F.col("n_heads"))).collect())
+    totals = zip(costs, accumulate(n_rows for _, n_rows in costs), strict=True)
+    return max((up_to for (up_to, _), n_rows in totals if n_rows <= max_rows), default=1)
+
+
 def _carried_over(state: DataFrame, step: int) -> DataFrame:
     """The state for the next step, written out every so often.
 

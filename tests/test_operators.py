@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.times import seconds_between, start_of_hour, wall_clock
+from quayside.operators import graphs
 from quayside.operators.graphs import find_roots, longest_chains, shortest_paths
 from quayside.operators.intervals import Tiling
 from quayside.operators.joins import Lookup
@@ -133,6 +134,20 @@ def test_shortest_paths(spark, links):
     assert_same_rows(found, [(*pair, n) for pair, n in hops.items()])
 
 
+def test_no_step_through_dense_layers_costs_more_than_joining_links_to_links(spark, monkeypatch):
+    def counted(*arguments, join=graphs.lookup):
+        joined = join(*arguments)
+        n_trials.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(graphs, "lookup", counted)
+    n_trials, width, nodes = [], 8, range(48)
+    expected = [(a, b, b // width - a // width) for a in nodes for b in nodes if a // width < b // width]
+    links = frame(spark, LINKS, *({"origin": a, "target": b} for a, b, hops in expected if hops == 1))
+    assert_same_rows(shortest_paths(links), expected)
+    assert max(n_trials) == n_trials[0] == 4 * width**3
+
+
 def test_longest_chains(spark, links):
     found = longest_chains(frame(spark, LINKS, *({"origin": a, "target": b} for a, b in links)))
     assert_same_rows(found, [*((n, n) for n in range(1, 71)), *((n, None) for n in range(200, 204))])
