@@ -25,21 +25,23 @@ _COMPLETIONS = {
 
 
 def stream_run_completions(
-    starts: DataFrame, calls: DataFrame, folder: str, options: StreamOptions, *, max_hours: int = 24, spread: int = 4
+    starts: DataFrame, calls: DataFrame, folder: str, options: StreamOptions, *, max_hours: int = 24, spread: int = 1024
 ) -> StreamingQuery:
     """Append to ``folder`` each distinct close call made within ``max_hours`` of its run's start.
 
     Either side may come first, however late, so both are kept as state. A run's calls are salted
     over ``spread`` keys, in case a caller repeats itself under ever new ids; like the number of
-    state partitions, that must stay the same across restarts.
+    state partitions, that must stay the same across restarts. A start is copied only to the salts that
+    a call has come for, so a wide spread costs nothing.
     """
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("salt")
     own_salt = F.pmod(F.hash("call_id"), spread).alias("salt")
-    started = starts.select("task_key", "task_name", "execution_start_date", every_salt)
     called = calls.select("call_id", key_from_text("task_key").alias("task_key"), "called_at", own_salt)
+    called = called.where("task_key IS NOT NULL")
+    salts_in_use = called.select("task_key", "salt").distinct()
+    started = starts.select("task_key", "task_name", "execution_start_date").join(salts_in_use, "task_key")
     seconds = seconds_between(F.col("execution_start_date"), F.col("called_at"))
     matches = (
-        started.join(called.where("task_key IS NOT NULL").distinct(), ["task_key", "salt"])
+        started.join(called.distinct(), ["task_key", "salt"])
         .where(seconds.between(0, 3600 * max_hours))
         .withColumn("seconds", seconds.cast("double"))
         .select(*_COMPLETIONS)
