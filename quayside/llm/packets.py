@@ -26,6 +26,8 @@ def bucket_count(docs: DataFrame, text_bytes: int = 8 << 20) -> int:
 
 def pack(fields: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Deal out the columns of a matrix, in their order, giving each bucket with its packet."""
+    # Narrow numbers are sorted by radix, in linear time.
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
     order = np.argsort(buckets, kind="stable")
     names, starts = np.unique(buckets[order], return_index=True)
     for name, members in zip(names.tolist(), np.split(order, starts)[1:], strict=True):

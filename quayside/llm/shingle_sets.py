@@ -7,7 +7,7 @@ back in the order of the questions. A block asks once per shingle, so a very com
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.packets import bucket_count, pack, unpack
 from quayside.llm.tasks import prepare_workers, slices, table_of, tuples
-from quayside.llm.words import ngram_hashes, text_digest, whole_text, word_hashes
+from quayside.llm.words import hash_texts, ngram_hashes, text_digest, whole_text
 
 # Two linked sets have at least this many shingles in common within their prefixes.
 PREFIX_OVERLAP = 2
@@ -35,11 +35,11 @@ _SETS = pa.schema(
 )
 
 
-def shingle_set(text: bytes, n: int) -> np.ndarray:
-    """The sorted hashes of a text's distinct runs of ``n`` words, A to Z lower-cased; fewer words make one run."""
-    words = text.lower().split()
-    shingles = np.sort(ngram_hashes(word_hashes(words), min(n, len(words))))
-    return np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
+def shingle_sets(texts: Iterable[bytes], n: int) -> Iterator[np.ndarray]:
+    """The sorted hashes of each text's distinct runs of ``n`` words, A to Z lower-cased; fewer words make one run."""
+    for words, runs in hash_texts(map(bytes.lower, texts), n):
+        shingles = np.sort(runs if len(runs) else ngram_hashes(words, len(words)))
+        yield np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
 
 def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
@@ -52,7 +52,7 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     n_blocks = bucket_count(docs, BLOCK_TEXT_BYTES)
 
     def ask(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        sets = [shingle_set(text, n) for text in _distinct_texts(block)["text"].to_pylist()]
+        sets = list(shingle_sets(_distinct_texts(block)["text"].to_pylist(), n))
         shingles, n_holders = np.unique(np.concatenate(sets), return_counts=True)
         # The high half of a hash picks the bucket and the low half is sent. A clash only overstates a count.
         questions = pack(np.array([shingles, n_holders.view(np.uint64)], np.uint32), (shingles >> 32) * n_blocks >> 32)
@@ -60,7 +60,7 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
 
     def order(key: tuple[pa.Scalar], block: pa.Table, answers: pa.Table) -> pa.Table:
         block = _distinct_texts(block).sort_by("digest")
-        sets = [shingle_set(text, n) for text in block["text"].to_pylist()]
+        sets = list(shingle_sets(block["text"].to_pylist(), n))
         levels = unpack(answers.sort_by("bucket")["packet"], 1, np.uint8)[0]
         levels = levels[np.unique(np.concatenate(sets), return_inverse=True)[1]]
         texts = tuples(block.select(["digest", "first_id", "n_copies"]))

@@ -26,7 +26,7 @@ from quayside.llm.packets import bucket_count, pack, unpack
 from quayside.llm.screens import screen
 from quayside.llm.suffix_automaton import SuffixAutomaton, merged_spans
 from quayside.llm.tasks import flat_map_rows, prepare_workers, slices, table_of, tuples, unused_name, with_row_results
-from quayside.llm.words import WORD, combine, ngram_hashes, whole_text, word_hashes, words_of
+from quayside.llm.words import WORD, combine, hash_texts, whole_text, word_hashes, words_of
 from quayside.operators.joins import Lookup
 from quayside.operators.materialize import Scratch, write_out
 
@@ -100,7 +100,7 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
 
     def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _BATCH_TEXT_BYTES):
-            firsts, routes = _settle(np.hstack([_windows(text, doc_id, min_words) for text, doc_id in tuples(batch)]))
+            firsts, routes = _settle(_windows(batch, min_words))
             buckets = firsts[0] % n_buckets
             firsts[0] &= _BITS_SENT
             onward = [(bucket, packet, None) for bucket, packet in pack(firsts, buckets)]
@@ -120,10 +120,12 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
     return packets.groupBy("bucket").applyInArrow(distinct_routes, from_arrow_schema(_ROUTES))
 
 
-def _windows(text: bytes, doc_id: int, min_words: int) -> np.ndarray:
-    """A column for each window of a text: its fingerprint, its document and its passage."""
-    fingerprints = ngram_hashes(word_hashes(text.split()), min_words).view(np.int64)
-    return np.stack([fingerprints, np.full_like(fingerprints, doc_id), np.arange(len(fingerprints)) // PASSAGE_WINDOWS])
+def _windows(texts: pa.RecordBatch, min_words: int) -> np.ndarray:
+    """A column for each window of some texts: its fingerprint, its document and its passage."""
+    fingerprints = [runs.view(np.int64) for _, runs in hash_texts(texts["text"].to_pylist(), min_words)]
+    counts = list(map(len, fingerprints))
+    passages = np.concatenate(list(map(np.arange, counts))) // PASSAGE_WINDOWS
+    return np.stack([np.concatenate(fingerprints), np.repeat(texts["doc_id"].to_numpy(), counts), passages])
 
 
 def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,14 +17,14 @@ from functools import cached_property
 from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.levenshtein import LexiconTrie
-from quayside.llm.shingle_sets import shingle_set
 from quayside.llm.tasks import flat_map_rows, with_row_results
-from quayside.llm.words import whole_text
+from quayside.llm.words import ngram_hashes, whole_text, word_hashes
 from quayside.operators.aggregates import total
 from quayside.operators.materialize import Scratch
 
@@ -157,7 +157,8 @@ def _example(text: str, toxic: bool) -> Iterator[tuple]:
     """A text's distinct words, and its ``kin``: pairs of its least word-run hashes, of which near copies share some."""
     words = [word for word in _WORD.findall(text.lower()) if len(word) <= _MAX_TERM_LETTERS]
     if words:
-        least = shingle_set(" ".join(words).encode(), 4)[:4].tolist()
+        runs = np.sort(ngram_hashes(word_hashes(list(map(str.encode, words))), min(4, len(words))))
+        least = runs[np.append(True, runs[1:] != runs[:-1])][:4].tolist()
         kin = [(a ^ b) >> 1 for a, b in combinations(least if len(least) > 1 else [*least, 0], 2)]
         yield kin, toxic, " ".join(sorted(set(map(_plain, set(words)))))
 

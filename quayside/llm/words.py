@@ -5,7 +5,8 @@ A word is a run of characters other than ASCII white space, which is also what `
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 from pyspark.sql import Column
@@ -19,6 +20,9 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MIXER = np.uint64(0x94D049BB133111EB)
 
+_TEXTS_AT_ONCE = 64
+_FIRST_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+
 
 def whole_text(column: str = "text") -> Column:
     """A text that every operator can work on: null is empty, and invalid UTF-8 becomes U+FFFD."""
@@ -60,3 +64,29 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
         step = min(width, n - width)
         hashes, width = combine(hashes[:-step], hashes[step:]), width + step
     return hashes
+
+
+def hash_texts(texts: Iterable[bytes], n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the hashes of its words and those of its runs of ``n`` words.
+
+    Many texts are hashed as one array, without an object per word. The numbers differ from :func:`word_hashes`.
+    """
+    for some in batched(texts, _TEXTS_AT_ONCE):
+        starts, words = _hash_in_place(b" ".join(some))
+        runs, ends = ngram_hashes(words, n), np.cumsum([len(text) + 1 for text in some])
+        for first, last in pairwise([0, *np.searchsorted(starts, ends).tolist()]):
+            yield words[first:last], runs[first : max(first, last - n + 1)]
+
+
+def _hash_in_place(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its hash. A word of up to 16 bytes is read as two numbers."""
+    codes = np.frombuffer(text, np.uint8)
+    is_space = (codes == 0x20) | (codes >= 0x09) & (codes <= 0x0D)
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True, append=True)).reshape(-1, 2).T
+    lengths, numbers = ends - starts, np.ndarray(len(text) + 8, "<u8", text + bytes(16), strides=(1,))
+    hashes = lengths.view(np.uint64)
+    for offset in (0, 8):
+        hashes = combine(hashes, numbers[starts + offset] & _FIRST_BYTES[np.clip(lengths - offset, 0, 8)])
+    longer = np.flatnonzero(lengths > 16)
+    hashes[longer] = word_hashes([text[part] for part in map(slice, starts[longer].tolist(), ends[longer].tolist())])
+    return starts, hashes
