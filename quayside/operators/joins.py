@@ -45,12 +45,13 @@ class Lookup:
         on: Sequence[str] | None = None,
         where: Column | None = None,
         hot: HotKeys | None = None,
+        is_even: bool = False,
     ) -> DataFrame:
         """Join the rows to the table.
 
         ``on`` names their key columns if those differ from the table's, and ``where`` is a further
         condition for a match. Joins of much the same rows can share their ``hot`` keys, which saves each
-        a pass over them.
+        a pass over them. ``is_even`` says that the rows have no hot keys, which saves that pass altogether.
         """
         if how not in _JOIN_TYPES:
             raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}.")
@@ -60,7 +61,9 @@ class Lookup:
             condition &= where
         if self.is_broadcast:
             return rows.join(F.broadcast(self._table), condition, how).drop(*self._aliases)
-        rows, table, salts = _salted(rows, keys, self._table, self._aliases, "_row", hot)
+        table, salts = self._table, []
+        if not is_even:
+            rows, table, salts = _salted(rows, keys, table, self._aliases, "_row", hot)
         if how == "inner" and self.measured["n_rows"] > hot_key_rows(rows.sparkSession):
             table, rows, table_salts = _salted(table, self._aliases, rows, keys, "_table")
             salts += table_salts
@@ -69,6 +72,29 @@ class Lookup:
         return rows.join(table, condition, how).drop(*self._aliases, *salts)
 
 
+class Selection:
+    """The ``chosen`` among the keys of some rows, for filtering those rows or any part of them.
+
+    Where the chosen keys are too many to broadcast, the others may be few enough. The rows then stay in place too.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], chosen: Lookup):
+        self._listed, self._lists_chosen, self._hot = chosen, True, HotKeys(rows, keys)
+        if not chosen.is_broadcast:
+            present = rows.select(*map(quote, keys)).distinct()
+            others = Lookup(chosen.join(present, "left_anti", is_even=True), keys, nulls_match=True)
+            if others.is_broadcast:
+                self._listed, self._lists_chosen = others, False
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a chosen key."""
+        return self._listed.join(rows, "left_semi" if self._lists_chosen else "left_anti", hot=self._hot)
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none."""
+        return self._listed.join(rows, "left_anti" if self._lists_chosen else "left_semi", hot=self._hot)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:

@@ -64,14 +64,17 @@ class HotKeys:
         marked = rows.join(F.broadcast(self._keys), keys_equal(keys, self._names, nulls_match=True), "left")
         return marked.drop(*self._names).withColumn("_ways", F.coalesce("_ways", F.lit(1)))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Of any rows with these key columns, those of ordinary keys, and those of hot keys if there are any."""
+        if not self.exist:
+            return rows, None
+        marked = self.mark(rows, self._columns)
+        return marked.where("_ways = 1").drop("_ways"), marked.where("_ways > 1").drop("_ways")
+
 
 def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups if there are any."""
-    hot_keys = HotKeys(rows, by)
-    if not hot_keys.exist:
-        return rows, None
-    marked = hot_keys.mark(rows, by)
-    return marked.where("_ways = 1").drop("_ways"), marked.where("_ways > 1").drop("_ways")
+    return HotKeys(rows, by).split(rows)
 
 
 def row_hash(rows: DataFrame) -> Column:

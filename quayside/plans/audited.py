@@ -24,12 +24,11 @@ from quayside.operators.aggregates import latest_per_key, or_zero, total
 from quayside.operators.joins import Lookup, join_matching_nulls, lookup
 from quayside.operators.materialize import pin
 from quayside.operators.merge import split_by_keys
-from quayside.plans.extract import BY_CHANGE_VERSION, BY_TIME, Axis, Windows
+from quayside.plans.extract import BY_CHANGE_VERSION, BY_TIME, Axis, Takers
 from quayside.plans.named_keys import NamedKeys
 from quayside.plans.rollback import Rollback
 from quayside.schemas import CHANGE_ORDER, DESTINATION, PERSON, STAMPS
-from quayside.session import concurrently
-from quayside.sources.destinations import DestinationTable
+from quayside.sources.destinations import HOME, DestinationTable
 from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace
 
 Load = Callable[[DataFrame], DataFrame]
@@ -66,6 +65,7 @@ class ChangeLoader:
 
     def open(self, requests: DataFrame, at: datetime | None = None) -> DataFrame:
         """Open a run for each of these requests, with its destination's row count."""
+        requests = pin(requests)
         return self.ledger.open_runs(requests, stamp_counts(self.target.read(self.target.scope(requests))), at)
 
     def close(self, runs: DataFrame, tally: DataFrame, at: datetime | None = None) -> None:
@@ -184,20 +184,18 @@ class ChangeLoader:
         condense: Callable[[DataFrame], DataFrame],
         condensed_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Target rows for the changes in the runs' windows that ``condense`` keeps.
+        """Target rows for the changes in the runs' windows that ``condense`` keeps, located in the target.
 
         Runs that agree in their window and in the columns ``condensed_by`` share that work.
         """
-        shared = [*axis.window, *condensed_by]
-        windows, takers = concurrently(
-            runs.sparkSession,
-            lambda: Windows(runs, axis),
-            lambda: Lookup(runs.select(*shared, *DESTINATION, "task_key", "execution_start_date"), shared),
+        located = self.target.locate(
+            runs.select(*axis.window, *condensed_by, *DESTINATION, "task_key", "execution_start_date")
         )
-        taken = windows.extract(changes).select(*axis.window, *CHANGE_ORDER, "operation", *self._columns)
-        copied = takers.join(condense(taken), "inner").withColumn("is_deleted", F.col("operation") == "D")
+        carried = [*axis.window, *CHANGE_ORDER, "operation", *self._columns]
+        takers = Takers(located, axis, lambda taken: condense(taken.select(*carried)), condensed_by)
+        copied = takers.take(changes).withColumn("is_deleted", F.col("operation") == "D")
         stamped = with_stamps(copied, F.col("task_key"), F.col("execution_start_date"), self.user)
-        return stamped.select(*DESTINATION, *self._columns, *STAMPS, "is_deleted", "change_version")
+        return stamped.select(*DESTINATION, *self._columns, *STAMPS, "is_deleted", "change_version", HOME)
 
     def _latest_changes(self, changes: DataFrame, runs: DataFrame, axis: Axis) -> DataFrame:
         keys = [*self._keys, *axis.window]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import Lookup
+from quayside.operators.skew import HotKeys
 from quayside.schemas import SOURCE
+from quayside.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class Windows:
     """The distinct windows of runs that were opened together.
 
     Such runs share their source's window, so a source with a thousand destinations is extracted
-    once. Join the result to the runs on ``axis.window``, after any reduction, to copy it out to them.
+    once. :class:`Takers` copies the result out to the runs, after any reduction.
     """
 
     def __init__(self, runs: DataFrame, axis: Axis):
@@ -53,11 +56,63 @@ class Windows:
         )
 
     def extract(self, feed: DataFrame) -> DataFrame:
-        """The feed's rows in each window, with that window's bounds.
+        """The feed's rows in each window, with that window's bounds."""
+        return self._windows.join(self.candidates(feed), "inner", where=self._axis.between(*self._bounds))
 
-        The outermost bounds are also applied as constants, which lets the scan skip files and row groups.
+    def gather(self, candidates: DataFrame) -> DataFrame:
+        """Extract from candidates without a hot source, and leave each source's rows together in one task."""
+        taken = self._windows.join(candidates, "inner", where=self._axis.between(*self._bounds), is_even=True)
+        return taken.repartition(*SOURCE) if self._windows.is_broadcast else taken
+
+    def candidates(self, feed: DataFrame) -> DataFrame:
+        """The feed's rows that may lie in a window, found without a shuffle.
+
+        The outermost bounds are applied as constants, which lets the scan skip files and row groups.
         """
         kind = feed.schema[self._axis.column].dataType
         outermost = (F.lit(self._windows.measured[end]).cast(kind) for end in ("lowest", "highest"))
-        candidates = feed.where(self._axis.between(*outermost))
-        return self._windows.join(candidates, "inner", where=self._axis.between(*self._bounds))
+        return feed.where(self._axis.between(*outermost))
+
+
+class Takers:
+    """Runs that each take a copy of what ``condense`` keeps of their window's rows.
+
+    Runs that agree in their window and in the columns ``condensed_by`` share that work. ``condense`` must
+    treat each source on its own.
+    """
+
+    def __init__(
+        self, runs: DataFrame, axis: Axis, condense: Callable[[DataFrame], DataFrame], condensed_by: Sequence[str] = ()
+    ):
+        self._runs, self._axis, self._condense, self._condensed_by = runs, axis, condense, condensed_by
+        self._choice = [name for name in (*axis.window, *condensed_by) if name not in SOURCE]
+        self._windows, self._takers = concurrently(
+            runs.sparkSession,
+            lambda: Windows(runs, axis),
+            lambda: Lookup(runs.withColumn("_choice", F.struct(*self._choice)).drop(*self._choice), SOURCE),
+        )
+
+    def take(self, feed: DataFrame) -> DataFrame:
+        """The condensed rows of each run, with that run's columns.
+
+        Where the runs are too many to broadcast, one shuffle by source serves the extraction, the reduction
+        and the copying. Hot sources must not meet in one task, but they are few, so they are taken apart.
+        """
+        if self._takers.is_broadcast:
+            return self._take_spread(feed)
+        candidates = self._windows.candidates(feed)
+        hot = HotKeys(candidates, SOURCE)
+        (ordinary, hot_rows), (_, hot_runs) = hot.split(candidates), hot.split(self._runs)
+        taken = self._copied(self._windows.gather(ordinary), is_even=True)
+        if not hot.exist:
+            return taken
+        hot_takers = Takers(hot_runs, self._axis, self._condense, self._condensed_by)
+        return taken.unionByName(hot_takers._take_spread(hot_rows))
+
+    def _take_spread(self, feed: DataFrame) -> DataFrame:
+        return self._copied(self._windows.extract(feed), is_even=False)
+
+    def _copied(self, taken: DataFrame, *, is_even: bool) -> DataFrame:
+        # An equality would become part of the join's key, and make Spark shuffle gathered rows again.
+        is_chosen = F.struct(*self._choice).between(F.col("_choice"), F.col("_choice"))
+        return self._takers.join(self._condense(taken), "inner", where=is_chosen, is_even=is_even).drop("_choice")

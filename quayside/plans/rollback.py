@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import Lookup
+from quayside.operators.joins import Lookup, Selection
 from quayside.schemas import DESTINATION
 from quayside.sources.destinations import DestinationTable
 from quayside.sources.tables import Table
 
+_RUN_KEYS = ("insert_task_key", "etl_task_key")
+
 
 class Rollback:
     """Removes the rows that the given runs both added and wrote last.
@@ -30,10 +32,19 @@ class Rollback:
         if self._failed.is_empty:
             return target.read().where(F.lit(False))
         # Keys rise with time, so this lets the scan skip the files written before the first failure.
-        recent = target.read().where(F.col("insert_task_key") >= self._failed.measured["first_key"])
-        removed, partitions = target.place(self._judged(recent).where("verdict = 'removed'").drop("verdict"))
-        quarantine.append(removed.select(*quarantine.columns()).exceptAll(quarantine.read()))
-        target.rewrite(lambda rows: self._judged(rows).where("verdict <> 'removed'"), partitions)
+        is_recent = F.isnotnull("insert_task_key") & (F.col("insert_task_key") >= self._failed.measured["first_key"])
+        recent, moved_before = target.read().where(is_recent), quarantine.read().where(is_recent)
+        # Many rows share a pair of keys. Judging the pairs leaves one join for the rows instead of two.
+        pairs = self._judged(recent.select(*_RUN_KEYS).distinct()).where("verdict = 'removed'").drop("verdict")
+        condemned = Selection(recent, _RUN_KEYS, Lookup(pairs, _RUN_KEYS))
+
+        def remaining(rows: DataFrame) -> DataFrame:
+            return rows.where(~is_recent).unionByName(condemned.drop(rows.where(is_recent)))
+
+        removed, partitions = target.place(condemned.keep(recent))
+        moving = removed.select(*quarantine.columns())
+        quarantine.append(moving if moved_before.isEmpty() else moving.exceptAll(moved_before))
+        target.rewrite(remaining, partitions)
         return removed
 
     def report(self, remaining: DataFrame, removed: DataFrame) -> DataFrame:

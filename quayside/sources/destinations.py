@@ -14,12 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import Lookup, lookup
+from quayside.operators.joins import Lookup, Selection, lookup
 from quayside.operators.materialize import pin
 from quayside.schemas import DESTINATION
 from quayside.sources.tables import DEFAULT_PARTITIONS, Namespace, Partitioning
 
-_HOME = "_home"
+HOME = "_home"
 _MOVES = {**dict.fromkeys(DESTINATION, "string"), "_moved_to": "bigint"}
 
 
@@ -42,8 +42,8 @@ class DestinationTable:
     ):
         self._columns, self._n_hashed = dict(columns), n_partitions
         self._hashed = Partitioning.hashed(DESTINATION, n_partitions)
-        by_home = Partitioning(f"home_of_{n_partitions}", F.col(_HOME), self._hashed.gathered)
-        self._stored = namespace.table(f"{name}_stored").create({**columns, _HOME: "bigint"}, partitioning=by_home)
+        by_home = Partitioning(f"home_of_{n_partitions}", F.col(HOME), self._hashed.gathered)
+        self._stored = namespace.table(f"{name}_stored").create({**columns, HOME: "bigint"}, partitioning=by_home)
         self._moves = namespace.table(f"{name}_moves").create(_MOVES)
         namespace.table(name).create_view(self._current_rows(self._stored.name, self._moves.name))
 
@@ -51,10 +51,18 @@ class DestinationTable:
         """Column names and types, in order."""
         return dict(self._columns)
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add ``HOME``, the partition of each row's destination. It is good until that is rewritten."""
+        moves = self._moves.read()
+        if not moves.inputFiles():
+            return rows.withColumn(HOME, self._hashed.value)
+        located = lookup(rows, moves, DESTINATION).withColumn(HOME, F.coalesce("_moved_to", self._hashed.value))
+        return located.drop("_moved_to")
+
     def scope(self, rows: DataFrame) -> Scope:
         """Find the destinations that some rows name."""
-        named = self._with_home(rows.select(*DESTINATION).distinct())
-        homes = Lookup(named, [*DESTINATION, _HOME], partitions=F.collect_set(_HOME))
+        named = self.locate(rows.select(*DESTINATION).distinct())
+        homes = Lookup(named, [*DESTINATION, HOME], partitions=F.collect_set(HOME))
         return Scope(homes, sorted(homes.measured["partitions"]))
 
     def place(self, rows: DataFrame) -> tuple[DataFrame, Scope]:
@@ -67,19 +75,20 @@ class DestinationTable:
         if scope is None:
             tables = {"stored": self._stored.read(), "moves": self._moves.read()}
             return self._stored.spark.sql(self._current_rows("{stored}", "{moves}"), **tables)
-        return scope.homes.join(self._stored.read(scope.partitions), "left_semi").drop(_HOME)
+        rows = self._stored.read(scope.partitions)
+        return Selection(rows, [*DESTINATION, HOME], scope.homes).keep(rows).drop(HOME)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their destinations."""
-        self._stored.append(self._with_home(rows))
+        """Add rows to their destinations. Rows that come from :meth:`locate` need no further join."""
+        self._stored.append(rows if HOME in rows.columns else self.locate(rows))
 
     def replace(self, rows: DataFrame, scope: Scope | None = None) -> None:
         """Make the rows the content of all destinations, or of some. No file of the others is then touched."""
         if scope is None:
-            self._stored.replace(self._with_home(rows))
+            self._stored.replace(self.locate(rows))
         elif scope.partitions:
             home = time.time_ns() // 1000
-            self._stored.replace(rows.withColumn(_HOME, F.lit(home)), [home])
+            self._stored.replace(rows.withColumn(HOME, F.lit(home)), [home])
             moved = scope.homes.pinned.select(*DESTINATION, F.lit(home).alias("_moved_to"))
             self._moves.rewrite(lambda moves: moves.join(moved, list(DESTINATION), "left_anti").union(moved))
             self._empty_vacated({partition for partition in scope.partitions if partition >= self._n_hashed})
@@ -91,20 +100,13 @@ class DestinationTable:
 
     def compact(self) -> None:
         """Write the current rows again as fewer files, without those that moves have left behind."""
-        self._stored.replace(self._with_home(self.read()).hint("rebalance", _HOME))
+        self._stored.replace(self.locate(self.read()).hint("rebalance", HOME))
 
     def _current_rows(self, stored: str, moves: str) -> str:
         return f"""
             SELECT * EXCEPT (_home, _moved_to) FROM {stored} LEFT JOIN {moves} USING (dest_db, dest_schema, dest_tbl)
             WHERE coalesce(_home = _moved_to, _home < {self._n_hashed})"""
 
-    def _with_home(self, rows: DataFrame) -> DataFrame:
-        moves = self._moves.read()
-        if not moves.inputFiles():
-            return rows.withColumn(_HOME, self._hashed.value)
-        located = lookup(rows, moves, DESTINATION).withColumn(_HOME, F.coalesce("_moved_to", self._hashed.value))
-        return located.drop("_moved_to")
-
     def _empty_vacated(self, left: set[int]) -> None:
         if left:
             inhabited = self._moves.read().where(F.col("_moved_to").isin(*left)).agg(F.collect_set("_moved_to"))
