@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import Lookup
+from quayside.operators.materialize import pin
 from quayside.operators.skew import HotKeys
 from quayside.schemas import SOURCE
 from quayside.session import concurrently
 
+# Windows that are too many to broadcast are summed up in at most so many lower bounds, which is some megabytes.
+SOURCE_BUCKETS = 1 << 19
+
 
 @dataclass(frozen=True)
 class Axis:
@@ -42,14 +46,15 @@ class Windows:
     """The distinct windows of runs that were opened together.
 
     Such runs share their source's window, so a source with a thousand destinations is extracted
-    once. :class:`Takers` copies the result out to the runs, after any reduction.
+    once. :class:`Takers` copies the result out to the runs, after any reduction. Runs that differ in the
+    further columns ``apart_by`` have a window each, which brings those columns along.
     """
 
-    def __init__(self, runs: DataFrame, axis: Axis):
+    def __init__(self, runs: DataFrame, axis: Axis, apart_by: Sequence[str] = ()):
         self._axis = axis
         self._bounds = F.col(axis.low), F.col(axis.high or axis.low)
         self._windows = Lookup(
-            runs.select(*axis.window).distinct(),
+            runs.select(*axis.window, *apart_by).distinct(),
             SOURCE,
             lowest=F.min(self._bounds[0]).cast("string"),
             highest=F.max(self._bounds[1]).cast("string"),
@@ -67,11 +72,19 @@ class Windows:
     def candidates(self, feed: DataFrame) -> DataFrame:
         """The feed's rows that may lie in a window, found without a shuffle.
 
-        The outermost bounds are applied as constants, which lets the scan skip files and row groups.
+        The outermost bounds are applied as constants, which lets the scan skip files and row groups. But a
+        single first load puts the lowest at the beginning of time. So where the rows are about to be shuffled,
+        each must also be above the lowest bound of the sources that share its hash bucket.
         """
         kind = feed.schema[self._axis.column].dataType
         outermost = (F.lit(self._windows.measured[end]).cast(kind) for end in ("lowest", "highest"))
-        return feed.where(self._axis.between(*outermost))
+        within = feed.where(self._axis.between(*outermost))
+        if self._windows.is_broadcast:
+            return within
+        bucket = F.pmod(F.xxhash64(*SOURCE), SOURCE_BUCKETS)
+        floors = pin(self._windows.pinned.groupBy(bucket.alias("_bucket")).agg(F.min(self._bounds[0]).alias("_floor")))
+        is_above = (bucket == F.col("_bucket")) & (F.col(self._axis.column) > F.col("_floor"))
+        return within.join(F.broadcast(floors), is_above, "left_semi")
 
 
 class Takers:
@@ -88,7 +101,7 @@ class Takers:
         self._choice = [name for name in (*axis.window, *condensed_by) if name not in SOURCE]
         self._windows, self._takers = concurrently(
             runs.sparkSession,
-            lambda: Windows(runs, axis),
+            lambda: Windows(runs, axis, condensed_by),
             lambda: Lookup(runs.withColumn("_choice", F.struct(*self._choice)).drop(*self._choice), SOURCE),
         )
 

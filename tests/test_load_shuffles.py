@@ -5,9 +5,21 @@ import pytest
 from quayside.audit.ledger import Ledger
 from quayside.operators.skew import HOT_KEY_ROWS
 from quayside.plans.audited import ChangeLoader
-from quayside.schemas import RUN_REQUESTS, SOURCE_CHANGES
+from quayside.plans.extract import BY_TIME, Windows
+from quayside.schemas import RUN_REQUESTS, SOURCE, SOURCE_CHANGES, TARGET_ROWS
 from quayside.sources.tables import Warehouse
-from tests.helpers import Stopped, assert_same_rows, change, day, frame, request, shuffled_rows, stop
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    change,
+    day,
+    destination,
+    frame,
+    request,
+    shuffled_rows,
+    source,
+    stop,
+)
 
 SIZES = {"hot": 3000, **{f"source{number}": 300 for number in range(30)}}
 
@@ -34,3 +46,38 @@ def test_resuming_many_sources_shuffles_each_change_once(cluster, loader, monkey
     assert_same_rows(loader.target.read().select("dest_tbl", "user_id", "inserted_at"), loaded)
     assert loader.quarantine.read().count() == len(rows) * 2 // 3
     assert len(rows) <= moved < 1.5 * len(rows)
+
+
+def test_merging_many_destinations_on_named_keys_shuffles_each_row_about_once(cluster, loader):
+    """Every stored row comes twice. The users from 50 on have changes, and those from 100 on are new."""
+    rows = [change(n, name, n, day(1), email=f"e{n}") for name, size in SIZES.items() for n in range(50, size)]
+    stored = [
+        {**destination(name), "user_id": n, "email": f"e{n}", "user_name": "old", "insert_task_key": key}
+        for name in (*SIZES, "unasked")
+        for n in range(100)
+        for key in (None, -7)
+    ]
+    loader.target.append(frame(cluster, TARGET_ROWS, *stored))
+    named = (request(n, name, primary_join_keys=("email", "user_id")[n % 2]) for n, name in enumerate(SIZES))
+    asked, feed = frame(cluster, RUN_REQUESTS, *named), frame(cluster, SOURCE_CHANGES, *rows)
+
+    moved = shuffled_rows(cluster, lambda: loader.upsert_on_named_keys(asked, feed, day(2)))
+    kept = [row for row in stored if row["user_id"] < 50 or row["dest_tbl"] == "unasked"]
+    expected = [(row["dest_tbl"], row["user_id"], "old", row["insert_task_key"]) for row in kept]
+    for key, (name, size) in enumerate(SIZES.items(), start=1):
+        expected += [(name, n, f"v{n}", -7 if n < 100 else key) for n in range(50, size)]
+    assert_same_rows(loader.target.read().select("dest_tbl", "user_id", "user_name", "insert_task_key"), expected)
+    counts = loader.ledger.runs().select("dest_tbl", "extract_row_count", "target_final_row_count")
+    assert_same_rows(counts, [(name, size - 50, size + 50) for name, size in SIZES.items()])
+    assert len(rows) <= moved < 1.4 * (2 * len(rows) + len(stored))
+
+
+def test_one_first_load_does_not_send_the_history_of_all_sources_through_a_shuffle(cluster):
+    columns = {**dict.fromkeys(SOURCE, "string"), "cdc_min_date": "timestamp_ntz", "cdc_max_date": "timestamp_ntz"}
+    rows = [change(n, name, n, day(2 + n % 10)) for name in SIZES for n in range(200)]
+    since = {name: day(1 if name == "hot" else 10) for name in SIZES}
+    runs = ({**source(name), "cdc_min_date": low, "cdc_max_date": day(11)} for name, low in since.items())
+    taken = Windows(frame(cluster, columns, *runs), BY_TIME).extract(frame(cluster, SOURCE_CHANGES, *rows))
+    due = [(row["source_tbl"], row["change_id"]) for row in rows if row["modified_at"] > since[row["source_tbl"]]]
+    moved = shuffled_rows(cluster, lambda: assert_same_rows(taken.select("source_tbl", "change_id"), due))
+    assert len(due) <= moved < len(rows) / 4
