@@ -54,8 +54,13 @@ def reread_records(payload: Column, member: Column, source_file: Column) -> Colu
             raise ValueError(f"The file {file!r} is nested too deeply to be read.") from None
 
     def judged(texts: pa.Array, names: pa.Array, files: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), names.to_pylist(), files.to_pylist(), strict=True)
-        return pa.array([None if row[0] is None else judge(*row) for row in rows], outcome)
+        """Python's objects take many times the room of the text, so only one document at a time is held as such."""
+        outcomes, places = [pa.array([], outcome)], [None] * len(texts)
+        for row, text in enumerate(texts):
+            if text.is_valid:
+                places[row] = len(outcomes) - 1
+                outcomes.append(pa.array([judge(text.as_py(), names[row].as_py(), files[row].as_py())], outcome))
+        return pa.concat_arrays(outcomes).take(pa.array(places, pa.int32()))
 
     return F.arrow_udf(judged, "reason string, records map<string,map<string,string>>")(payload, member, source_file)
 

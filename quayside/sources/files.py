@@ -30,7 +30,9 @@ FOLDERS_PER_START = 16
 ENTRIES_PER_BATCH = 10_000
 FILES_PER_TASK = 5000
 BYTES_PER_TASK = 128 << 20
-BYTES_PER_BATCH = 16 << 20
+
+# A worker holds a batch in several copies, and keeps that memory for its later tasks.
+BYTES_PER_BATCH = 1 << 20
 
 
 def list_files(spark: SparkSession, root: str, *, folders_per_start: int = FOLDERS_PER_START) -> DataFrame:
